@@ -1,0 +1,76 @@
+"""Vectorized inner loops that run inside tasks, on blocks that Spark has sized and shuffled."""
+
+from __future__ import annotations
+
+import sys
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+# Tasks receive these functions by value, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _run_starts(*keys: np.ndarray) -> np.ndarray:
+    """Mark the positions at which sorted keys take a new value."""
+    starts = np.ones(len(keys[0]), dtype=bool)
+    starts[1:] = np.logical_or.reduce([key[1:] != key[:-1] for key in keys])
+    return starts
+
+
+def _order_within(group: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """Stable order by ``key`` inside each run of ``group``; far faster than a two-key sort."""
+    codes, distinct = pd.factorize(key, sort=True)
+    return np.argsort(group * len(distinct) + codes, kind="stable")
+
+
+def leading_sums(block: pa.Table, n: int) -> pa.Table:
+    """Add up the sparse vectors of each visitor and lane; keep what may be among the ``n`` best.
+
+    A row of ``block`` adds ``weight * values`` to ``items``; minus infinity bars an item. A sum
+    may still grow by the visitor's ``total_slack`` less the ``slack`` of the rows that hold the
+    item, in which case it ``is_open``. An item is left out only if ``n`` others beat it whatever
+    it gains. ``rank`` is given where nothing open remains to change the order.
+    """
+    block = block.sort_by([("visitorid", "ascending"), ("lane", "ascending")])
+    visitor, lane, weight, slack, total_slack = (
+        block[name].to_numpy() for name in ("visitorid", "lane", "weight", "slack", "total_slack")
+    )
+    first_rows = _run_starts(visitor, lane)
+    row = np.repeat(np.arange(len(block)), pc.list_value_length(block["items"]).to_numpy())
+    group = (np.cumsum(first_rows) - 1)[row]
+    item = pc.list_flatten(block["items"]).to_numpy()
+    value = pc.list_flatten(block["values"]).to_numpy() * weight[row]
+
+    order = _order_within(group, item)
+    item = item[order]
+    cells = np.flatnonzero(_run_starts(group, item))
+    group, item = group[cells], item[cells]
+    score = np.add.reduceat(value[order], cells)
+    may_gain = np.maximum.reduceat(total_slack, np.flatnonzero(first_rows))[group]
+    may_gain -= np.add.reduceat(slack[row[order]], cells)
+
+    order = _order_within(group, -np.rint(score * 1e12))
+    item, score, may_gain = item[order], score[order], may_gain[order]
+    starts = np.flatnonzero(_run_starts(group))
+    rank = np.arange(1, len(group) + 1) - starts[group]
+    last_place = (np.minimum(starts + n, np.append(starts[1:], len(group))) - 1)[group]
+    lead = score + may_gain
+    may_overtake = (may_gain > 0) & (
+        (lead > score[last_place]) | ((lead == score[last_place]) & (item < item[last_place]))
+    )
+    kept = np.flatnonzero(((rank <= n) | may_overtake) & (score > 0))
+
+    group, is_open = group[kept], may_gain[kept] > 0
+    unsettled = lane[first_rows] > 0
+    unsettled[group[is_open]] = True
+    return pa.table({
+        "visitorid": visitor[first_rows][group],
+        "itemid": item[kept],
+        "score": score[kept],
+        "is_open": is_open,
+        "rank": pa.array(rank[kept].astype(np.int32), mask=unsettled[group]),
+    })
