@@ -1,0 +1,135 @@
+"""Watching visitors: their visits, and the moment at which one turns out to be a robot."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from shelfrank.config import DEFAULTS, PURCHASE
+from shelfrank.functions.events import MINUTE_MS, period_number
+from shelfrank.operators.groups import top_n
+from shelfrank.operators.signals import PAIR, identified_signals
+from shelfrank.sources.scratch import materialize
+from shelfrank.sources.stored import KeyedTable, StoredTable
+from shelfrank.streaming.job import BatchwiseJob
+
+TOUCHES_SCHEMA = (
+    "visitorid bigint, period bigint, itemid bigint, start_ms bigint, end_ms bigint, "
+    "signal_count bigint, weight_sum double, has_purchase boolean"
+)
+SESSIONS_SCHEMA = (
+    "visitorid bigint, start_ms bigint, end_ms bigint, signal_count bigint, item_count bigint, "
+    "weight_sum double, has_purchase boolean"
+)
+SIGHTINGS_SCHEMA = "visitorid bigint, itemid bigint, received_at timestamp, place int"
+
+
+class VisitorSessions(BatchwiseJob):
+    """Groups signals into visits that end after a pause longer than ``gap_ms``.
+
+    Spark's ``session_window`` needs a watermark, and would hold a visit's distinct items in one
+    state row. Here signals are totalled per item and period of one gap's length. A period belongs
+    to a single visit, so visits are found among a visitor's periods, whose number the calendar
+    bounds, and only the visits that a batch reaches are totalled again.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, gap_ms: int = 30 * MINUTE_MS):
+        super().__init__(spark, output)
+        self._gap_ms = gap_ms
+        self._touches = StoredTable(spark, f"{output}/touches", TOUCHES_SCHEMA)
+        keys = ["visitorid", "start_ms"]
+        self._sessions = KeyedTable(spark, f"{output}/sessions", SESSIONS_SCHEMA, keys)
+
+    def changes(self, events: DataFrame) -> DataFrame:
+        period = period_number(F.col("timestamp_ms"), self._gap_ms).alias("period")
+        return identified_signals(events).select(
+            *PAIR, period, "timestamp_ms", "event", "interaction_weight"
+        )
+
+    def apply(self, changes: DataFrame, label: str) -> None:
+        touches = changes.groupBy("visitorid", "period", "itemid").agg(
+            F.min("timestamp_ms").alias("start_ms"),
+            F.max("timestamp_ms").alias("end_ms"),
+            F.count("*").alias("signal_count"),
+            F.sum("interaction_weight").alias("weight_sum"),
+            F.bool_or(F.col("event") == PURCHASE).alias("has_purchase"),
+        )
+        self._touches.append(touches, label)
+        spans = materialize(self._joined_spans(self._touches.written_by(label)), "spans")
+        absorbed = spans.where(~F.col("is_new") & (F.col("start_ms") != F.col("session_start")))
+        self._sessions.upsert(self._totalled_again(spans), label, absorbed)
+
+    def result(self) -> DataFrame:
+        return self._sessions.read()
+
+    def _joined_spans(self, touches: DataFrame) -> DataFrame:
+        """The new periods and their visitors' stored visits, each with its ``session_start``."""
+        periods = touches.groupBy("visitorid", "period").agg(
+            F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms")
+        )
+        stored = self._sessions.read(only=touches.select("visitorid").distinct())
+        span = ("visitorid", "start_ms", "end_ms")
+        spans = periods.selectExpr(*span, "true is_new").union(stored.selectExpr(*span, "false"))
+        in_order = Window.partitionBy("visitorid").orderBy("start_ms")
+        reached = F.max("end_ms").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        opens = reached.isNull() | (F.col("start_ms") - reached > self._gap_ms)
+        return spans.withColumn("opening", F.when(opens, F.col("start_ms"))).withColumn(
+            "session_start", F.max("opening").over(in_order)
+        )
+
+    def _totalled_again(self, spans: DataFrame) -> DataFrame:
+        """The features of every visit that holds a new period."""
+        first, last = (period_number(F.col(ms), self._gap_ms) for ms in ("session_start", "until"))
+        periods = (
+            spans.groupBy("visitorid", "session_start")
+            .agg(F.max("end_ms").alias("until"), F.bool_or("is_new").alias("is_new"))
+            .where("is_new")
+            .select("visitorid", "session_start", F.explode(F.sequence(first, last)).alias("period"))
+        )
+        return (
+            self._touches.read()
+            .join(periods, ["visitorid", "period"])
+            .groupBy("visitorid", "session_start")
+            .agg(
+                F.min("start_ms").alias("start_ms"),
+                F.max("end_ms").alias("end_ms"),
+                F.sum("signal_count").alias("signal_count"),
+                F.count_distinct("itemid").alias("item_count"),
+                F.sum("weight_sum").alias("weight_sum"),
+                F.bool_or("has_purchase").alias("has_purchase"),
+            )
+        )
+
+
+class RobotAlerts(BatchwiseJob):
+    """Raises one alert per visitor, in the batch that takes them past the robot guard.
+
+    Only a visitor's earliest sightings are kept, one more than the guard allows, and a flagged
+    visitor's later events are dropped unread.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, robot_guard: int = DEFAULTS.robot_guard):
+        super().__init__(spark, output)
+        self._limit = robot_guard + 1
+        self._sightings = KeyedTable(spark, f"{output}/sightings", SIGHTINGS_SCHEMA, ["visitorid"])
+        schema = "visitorid bigint, flagged_at timestamp"
+        self._alerts = StoredTable(spark, f"{output}/alerts", schema)
+
+    def changes(self, events: DataFrame) -> DataFrame:
+        return identified_signals(events).select(*PAIR, "received_at")
+
+    def apply(self, changes: DataFrame, label: str) -> None:
+        unflagged = changes.join(self._alerts.read(), "visitorid", "left_anti")
+        known = self._sightings.read(only=unflagged.select("visitorid").distinct())
+        earliest = (
+            unflagged.unionByName(known.drop("place"))
+            .groupBy(*PAIR)
+            .agg(F.min("received_at").alias("received_at"))
+        )
+        first = top_n(earliest, ["visitorid"], ["received_at", "itemid"], self._limit, "place")
+        self._sightings.upsert(first, label)
+        passed = self._sightings.written_by(label).where(F.col("place") == self._limit)
+        self._alerts.append(passed.withColumnRenamed("received_at", "flagged_at"), label)
+
+    def result(self) -> DataFrame:
+        return self._alerts.read()
