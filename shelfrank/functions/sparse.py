@@ -1,4 +1,4 @@
-"""Vectorized inner loops that run inside tasks, on blocks that Spark has sized and shuffled."""
+"""Sums of sparse vectors, inside tasks, on blocks that Spark has sized and shuffled."""
 
 from __future__ import annotations
 

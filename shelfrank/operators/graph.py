@@ -1,0 +1,199 @@
+"""Structure in the item graph: connected families, communities, centrality and random walks.
+
+Every step of an iteration is a join and an aggregate over edges, so a best seller's neighbors are
+never gathered in one place, and each step's result is written out to cut the lineage.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from shelfrank.operators.cooccurrence import EDGE, both_ways
+from shelfrank.operators.neighbors import settle, sum_vectors
+from shelfrank.sources.scratch import materialize
+
+SOURCE, TARGET = EDGE
+
+
+def _at(end: str, per_item: DataFrame, /, **columns: str) -> DataFrame:
+    """Columns of a per-item table, renamed for a join on one end of the edges."""
+    renamed = (F.col(old).alias(new) for new, old in columns.items())
+    return per_item.select(F.col("itemid").alias(end), *renamed)
+
+
+def _total_strengths(edges: DataFrame) -> DataFrame:
+    return edges.groupBy(F.col(SOURCE).alias("itemid")).agg(F.sum("strength").alias("total"))
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Label each linked item with the least id that it can reach, and count those it can.
+
+    Alternates the large-star and small-star steps of Kiveris et al. (2014) until every component
+    is a star around its least item. A chain of ``n`` items takes about ``log n`` passes.
+    """
+    low, high = F.col("low"), F.col("high")
+    stars = materialize(
+        links.select(F.least(*EDGE).alias("low"), F.greatest(*EDGE).alias("high")), "stars"
+    )
+
+    def least_neighbors(edges: DataFrame, end: str) -> DataFrame:
+        return edges.groupBy(high.alias(end)).agg(F.min(low).alias("least"))
+
+    def is_finished(edges: DataFrame) -> bool:
+        roles = edges.select(F.posexplode(F.array(low, high)).alias("is_leaf", "itemid"))
+        counts = roles.groupBy("itemid").agg(F.max("is_leaf").alias("leaf"), F.count("*").alias("n"))
+        return counts.where("leaf = 1 AND n > 1").isEmpty()
+
+    while not is_finished(stars):
+        lifted = stars.join(least_neighbors(stars, "low"), "low", "left").select(
+            F.coalesce("least", low).alias("low"), high
+        )
+        regrouped = lifted.join(least_neighbors(lifted, "high"), "high").select(
+            F.col("least").alias("low"), F.when(low == F.col("least"), high).otherwise(low)
+        )
+        stars = materialize(regrouped.toDF("low", "high").distinct(), "stars")
+
+    sizes = stars.groupBy("low").agg((F.count("*") + 1).alias("component_size"))
+    members = stars.join(sizes, "low").unionByName(sizes.withColumn("high", low))
+    return members.select(high.alias("itemid"), low.alias("component_id"), "component_size")
+
+
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
+    """Weighted PageRank of a symmetric graph, each ``centrality`` within ``tolerance`` of its limit.
+
+    Iteration stops when no item moves by more than ``tolerance`` times its teleport share. Errors
+    spread through the graph exactly as those shares do, so that bounds every relative error.
+    """
+    edges = materialize(edges, "edges")
+    totals = _total_strengths(edges)
+    # Ranks average 1 until the end. Total strength, the limit without damping, is a close start.
+    ranks = totals.withColumn("rank", F.col("total") / totals.agg(F.avg("total")).scalar())
+    ranks = materialize(ranks, "ranks")
+    while True:
+        shares = _at(SOURCE, ranks, rank="rank", total="total")
+        inflow = edges.join(shares, SOURCE).select(
+            F.col(TARGET).alias("itemid"), F.expr("rank * strength / total").alias("inflow")
+        )
+        updated = (
+            inflow.unionByName(ranks.select("itemid", "total", "rank"), allowMissingColumns=True)
+            .groupBy("itemid")
+            .agg(
+                F.max("total").alias("total"),
+                F.max("rank").alias("previous"),
+                (1 - damping + damping * F.sum("inflow")).alias("rank"),
+            )
+        )
+        ranks = materialize(updated, "ranks")
+        if ranks.where(F.expr("abs(rank - previous)") > tolerance * (1 - damping)).isEmpty():
+            centrality = F.col("rank") / ranks.agg(F.sum("rank")).scalar()
+            return ranks.select("itemid", centrality.alias("centrality"))
+
+
+def communities(edges: DataFrame, moves_per_level: int = 2, min_gain: float = 0.02) -> DataFrame:
+    """Divide a symmetric graph into communities of high modularity, by the Louvain method.
+
+    Items move to the best neighboring community, then communities become the nodes of the next
+    level, until a level gains less than ``min_gain`` in modularity. A community is named after its
+    least item. Sums are over integers and chance comes from hashes, so a rerun gives the same.
+    """
+    graph = materialize(edges, "edges")
+    nodes = materialize(_total_strengths(graph).withColumn("community", F.col("itemid")), "nodes")
+    membership = nodes.select("itemid", "community")
+    weight = nodes.agg(F.sum("total")).first()[0]
+    quality = float("-inf")
+    while weight:
+        for move in range(moves_per_level):
+            nodes = materialize(_move_to_best_community(graph, nodes, weight, move), "nodes")
+        graph = materialize(_contract(graph, nodes), "edges")
+        merged = membership.join(_at("community", nodes, merged="community"), "community")
+        inside = F.sum(F.when(F.col(SOURCE) == F.col(TARGET), F.col("strength")).otherwise(0))
+        nodes = graph.groupBy(F.col(SOURCE).alias("itemid")).agg(
+            F.sum("strength").alias("total"), inside.alias("inside")
+        )
+        nodes = materialize(nodes.withColumn("community", F.col("itemid")), "nodes")
+        modularity = F.sum(F.col("inside") / weight - (F.col("total") / weight) ** 2)
+        previous, quality = quality, round(nodes.agg(modularity).first()[0], 9)
+        if quality > previous:
+            membership = merged.select("itemid", F.col("merged").alias("community"))
+        if quality - previous < min_gain:
+            break
+    membership = materialize(membership, "membership")
+    names = membership.groupBy("community").agg(F.min("itemid").alias("community_id"))
+    return membership.join(names, "community").select("itemid", "community_id")
+
+
+def _move_to_best_community(graph: DataFrame, nodes: DataFrame, weight: int, move: int) -> DataFrame:
+    """Let all nodes at once join the neighboring community that raises modularity most."""
+    pulls = graph.where(F.col(SOURCE) != F.col(TARGET)).join(
+        _at(TARGET, nodes, option="community"), TARGET
+    )
+    options = (
+        pulls.select(F.col(SOURCE).alias("itemid"), "option", "strength")
+        .union(nodes.select("itemid", "community", F.lit(0)))
+        .groupBy("itemid", "option")
+        .agg(F.sum("strength").alias("pull"))
+    )
+    sizes = nodes.groupBy(F.col("community").alias("option")).agg(F.sum("total").alias("size"))
+    total, is_own = F.col("total"), F.col("option") == F.col("community")
+    others = F.col("size") - F.when(is_own, total).otherwise(0)
+    gain = F.col("pull") - total * (others / weight)
+    chosen = (
+        options.join(nodes.select("itemid", "total", "community"), "itemid")
+        .join(sizes, "option")
+        .groupBy("itemid", "total", "community")
+        .agg(
+            F.max(F.struct(gain, is_own, "size", "option")).alias("best"),
+            F.bool_or(is_own & (others == 0)).alias("is_alone"),
+        )
+    )
+    # Simultaneous moves can swap forever. A lone node therefore only joins something larger, and
+    # a fifth of the other nodes sit each move out.
+    joins_larger = F.array("best.size", "best.option") > F.array("total", "community")
+    takes_part = F.pmod(F.xxhash64("itemid", F.lit(move)), F.lit(5)) > 0
+    moves = F.when(F.col("is_alone"), joins_larger).otherwise(takes_part)
+    community = F.when(moves, F.col("best.option")).otherwise(F.col("community"))
+    return chosen.select("itemid", "total", community.alias("community"))
+
+
+def _contract(graph: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The graph of communities. Edges inside one become a loop."""
+    return (
+        graph.join(_at(SOURCE, nodes, start="community"), SOURCE)
+        .join(_at(TARGET, nodes, end="community"), TARGET)
+        .groupBy(F.col("start").alias(SOURCE), F.col("end").alias(TARGET))
+        .agg(F.sum("strength").alias("strength"))
+    )
+
+
+def _share_of(amount: str, key: str) -> Column:
+    return F.col(amount) / F.sum(amount).over(Window.partitionBy(key))
+
+
+def walk(seeds: DataFrame, touched: DataFrame, shelves: DataFrame, steps: int, n: int) -> DataFrame:
+    """The ``n`` untouched items on which most of a visitor's interest lands within ``steps`` steps.
+
+    Interest starts on the ``seeds`` in proportion to preference, and flows along ``shelves``, each
+    item's few strongest edges, in proportion to strength. The flow is linear, so it is traced once
+    per item and then mixed per visitor.
+    """
+    step = materialize(shelves.select(*EDGE, _share_of("strength", SOURCE).alias("mass")), "step")
+    first_step = step.toDF(SOURCE, "via", "first_mass")
+    reach = step
+    for _ in range(steps - 1):
+        onward = first_step.join(reach.toDF("via", TARGET, "mass"), "via").select(
+            *EDGE, (F.col("first_mass") * F.col("mass")).alias("mass")
+        )
+        # Both frames hold boundedly many rows per item, so one shuffle by item serves all that follows.
+        by_item = onward.union(step).repartition(SOURCE)
+        reach = by_item.groupBy(*EDGE).agg(F.sum("mass").alias("mass"))
+    reach = reach.groupBy(F.col(SOURCE).alias("itemid")).agg(
+        F.collect_list(TARGET).alias("items"),
+        F.collect_list("mass").alias("values"),
+        F.count("*").alias("entries"),
+    )
+    weighted = seeds.withColumn("weight", _share_of("user_preference_score", "visitorid"))
+    vectors = weighted.join(materialize(reach, "reach"), "itemid").withColumns(
+        {"slack": F.lit(0), "total_slack": F.lit(0), "load": F.col("touched")}
+    )
+    return settle(materialize(sum_vectors(vectors, vectors, touched, n), "walk-sums"), n)

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.functions.kernels import leading_sums
+from shelfrank.functions.sparse import leading_sums
 from shelfrank.functions.scores import comparable
 from shelfrank.operators.groups import max_group_rows, rank_rows, top_n
 from shelfrank.operators.signals import PAIR

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.config import DEFAULTS, Settings
 from shelfrank.functions.events import has_ids
+from shelfrank.operators.cooccurrence import both_ways, count_links, item_sets
 from shelfrank.operators.groups import top_n
 from shelfrank.operators.signals import identified_signals, pair_totals
 from shelfrank.sources.scratch import materialize
@@ -62,3 +63,7 @@ class Profiles:
     def guarded(self, robot_guard: int) -> DataFrame:
         """All pairs of the visitors who touched no more than ``robot_guard`` items."""
         return self.favorites.where(F.col("touched") <= robot_guard)
+
+    def edges(self, robot_guard: int) -> DataFrame:
+        """The item graph of those visitors, each edge in both directions."""
+        return both_ways(count_links(item_sets(self.guarded(robot_guard))))

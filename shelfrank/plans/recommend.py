@@ -24,7 +24,6 @@ from shelfrank.operators.candidates import (
     merge_sources,
     most_popular,
 )
-from shelfrank.operators.cooccurrence import both_ways, count_links, item_sets
 from shelfrank.operators.decision import decision_score, reorder, with_standing
 from shelfrank.operators.groups import Groups
 from shelfrank.operators.neighbors import NeighborIndex, strongest_related
@@ -53,7 +52,7 @@ def index_neighbors(
 ) -> NeighborIndex:
     """Index the item graph of ``profiles``; with ``seeds``, only the lists of those items."""
     guarded = profiles.guarded(settings.robot_guard)
-    edges = both_ways(count_links(item_sets(guarded)))
+    edges = profiles.edges(settings.robot_guard)
     item_id = F.col("itemid").alias("item_id")
     if seeds is not None:
         edges = edges.join(seeds.select(item_id), "item_id", "left_semi")
