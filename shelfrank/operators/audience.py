@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators.cooccurrence import EDGE
 from shelfrank.operators.groups import Groups, by_group_size
-from shelfrank.operators.signals import PAIR
+from shelfrank.operators.signals import distinct_pairs
 from shelfrank.sources.scratch import materialize
 
 
@@ -25,7 +25,7 @@ def _at_least(fraction: Fraction, size: Column) -> Column:
 
 def _ordered_audiences(signals: DataFrame, min_audience: int) -> DataFrame:
     """The visitors of each eligible item, with their ``place`` and the audience's ``size``."""
-    pairs = materialize(signals.select(*PAIR).distinct(), "pairs")
+    pairs = materialize(distinct_pairs(signals), "pairs")
     activity = pairs.groupBy("visitorid").agg(F.count("*").alias("touched"))
 
     def order(rows: DataFrame, items: Groups) -> DataFrame:

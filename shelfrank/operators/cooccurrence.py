@@ -14,15 +14,10 @@ from shelfrank.sources.scratch import materialize
 EDGE = ["item_id", "related_item_id"]
 
 
-def item_sets(pairs: DataFrame) -> DataFrame:
-    """Gather distinct pairs, boundedly many per visitor, into sorted arrays of ``items``."""
-    return pairs.groupBy("visitorid").agg(F.sort_array(F.collect_list("itemid")).alias("items"))
-
-
-def capped_item_sets(rows: DataFrame, robot_guard: int) -> DataFrame:
-    """Each visitor's distinct items, cut off at the one that proves them over the guard."""
-    distinct = rows.select(*PAIR).distinct()
-    return item_sets(top_n(distinct, ["visitorid"], ["itemid"], robot_guard + 1))
+def item_sets(pairs: DataFrame, robot_guard: int) -> DataFrame:
+    """Gather distinct pairs into sorted ``items``, cut off at the one that exceeds the guard."""
+    capped = top_n(pairs.select(*PAIR), ["visitorid"], ["itemid"], robot_guard + 1)
+    return capped.groupBy("visitorid").agg(F.sort_array(F.collect_list("itemid")).alias("items"))
 
 
 def count_links(sets: DataFrame, amount: Column | None = None) -> DataFrame:
@@ -41,12 +36,12 @@ def count_links(sets: DataFrame, amount: Column | None = None) -> DataFrame:
     )
 
 
-def links(signals: DataFrame, robot_guard: int = DEFAULTS.robot_guard) -> DataFrame:
-    """How many visitors touched both items of a pair, the lesser id first.
+def links(pairs: DataFrame, robot_guard: int = DEFAULTS.robot_guard) -> DataFrame:
+    """From distinct visitor-item pairs, how many visitors touched both of two items, lesser id first.
 
     Visitors with more than ``robot_guard`` items are taken for robots and count for nothing.
     """
-    sets = capped_item_sets(signals, robot_guard)
+    sets = item_sets(pairs, robot_guard)
     return count_links(sets.where(F.size("items") <= robot_guard))
 
 

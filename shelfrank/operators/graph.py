@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.operators.cooccurrence import EDGE, both_ways
-from shelfrank.operators.neighbors import settle, sum_vectors
+from shelfrank.operators.cooccurrence import EDGE
+from shelfrank.operators.profiles import leading
+from shelfrank.operators.vector_sums import measure_loads, top_sums
 from shelfrank.sources.scratch import materialize
 
 SOURCE, TARGET = EDGE
@@ -170,12 +171,11 @@ def _share_of(amount: str, key: str) -> Column:
     return F.col(amount) / F.sum(amount).over(Window.partitionBy(key))
 
 
-def walk(seeds: DataFrame, touched: DataFrame, shelves: DataFrame, steps: int, n: int) -> DataFrame:
-    """The ``n`` untouched items on which most of a visitor's interest lands within ``steps`` steps.
+def item_reach(shelves: DataFrame, steps: int) -> DataFrame:
+    """Where a unit of interest in each item lands, summed over ``steps`` steps, as a sparse vector.
 
-    Interest starts on the ``seeds`` in proportion to preference, and flows along ``shelves``, each
-    item's few strongest edges, in proportion to strength. The flow is linear, so it is traced once
-    per item and then mixed per visitor.
+    Interest flows along ``shelves``, each item's few strongest edges, in proportion to strength.
+    An item therefore reaches boundedly many others, which are grouped in one task.
     """
     step = materialize(shelves.select(*EDGE, _share_of("strength", SOURCE).alias("mass")), "step")
     first_step = step.toDF(SOURCE, "via", "first_mass")
@@ -184,16 +184,24 @@ def walk(seeds: DataFrame, touched: DataFrame, shelves: DataFrame, steps: int, n
         onward = first_step.join(reach.toDF("via", TARGET, "mass"), "via").select(
             *EDGE, (F.col("first_mass") * F.col("mass")).alias("mass")
         )
-        # Both frames hold boundedly many rows per item, so one shuffle by item serves all that follows.
         by_item = onward.union(step).repartition(SOURCE)
         reach = by_item.groupBy(*EDGE).agg(F.sum("mass").alias("mass"))
-    reach = reach.groupBy(F.col(SOURCE).alias("itemid")).agg(
+    return reach.groupBy(F.col(SOURCE).alias("itemid")).agg(
         F.collect_list(TARGET).alias("items"),
         F.collect_list("mass").alias("values"),
         F.count("*").alias("entries"),
     )
-    weighted = seeds.withColumn("weight", _share_of("user_preference_score", "visitorid"))
-    vectors = weighted.join(materialize(reach, "reach"), "itemid").withColumns(
-        {"slack": F.lit(0), "total_slack": F.lit(0), "load": F.col("touched")}
+
+
+def walk(profiles: DataFrame, reach: DataFrame, seed_count: int, n: int) -> DataFrame:
+    """The ``n`` untouched items on which most of each visitor's interest lands.
+
+    Interest starts on the visitor's seeds in proportion to preference. Its flow is linear, so the
+    visitor's walk is a mix of the seeds' :func:`item_reach`.
+    """
+    seeds = leading(profiles, seed_count)
+    loads = seeds.join(reach, "itemid", "left").groupBy("visitorid").agg(
+        (F.coalesce(F.sum("entries"), F.lit(0)) + F.max("touched")).alias("load")
     )
-    return settle(materialize(sum_vectors(vectors, vectors, touched, n), "walk-sums"), n)
+    weighted = seeds.withColumn("weight", _share_of("user_preference_score", "visitorid"))
+    return top_sums(weighted.join(reach, "itemid"), profiles, n, *measure_loads(loads))

@@ -19,12 +19,25 @@ Order = Sequence[Column | str]
 
 MAX_GROUP_ROWS_OPTION = "spark.shelfrank.maxGroupRows"
 
+ROWS_PER_TASK = 2_000_000
+MAX_WAVES = 64
+
 
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one group that a single task is given."""
     return int(spark.conf.get(MAX_GROUP_ROWS_OPTION, "200000"))
 
 
+def spread(rows: DataFrame, key: str, expected_rows: int) -> DataFrame:
+    """Partition by ``key`` for work that will come to ``expected_rows``.
+
+    Adaptive execution sizes tasks by the bytes that enter them, too few where rows then multiply.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    waves = min(expected_rows // (cores * ROWS_PER_TASK) + 1, MAX_WAVES)
+    return rows.repartition(cores * waves, key)
+
+
 class Groups:
     """Groups that are known to be small. All steps share one shuffle on the keys."""
 
@@ -129,8 +142,8 @@ def by_group_size(
 ) -> DataFrame:
     """Apply ``transform`` to ordinary groups as :class:`Groups`, to hot ones as large groups.
 
-    ``sizes`` has the keys and a ``count`` that is at least the group's size. Pass it where that
-    is cheaper to get than ``rows`` are to compute.
+    ``sizes`` has the keys and a ``count`` that bounds the group's size. Pass it where that is
+    cheaper to get than ``rows`` are to compute.
     """
     keys = list(keys)
     if sizes is None:

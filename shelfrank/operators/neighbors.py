@@ -14,75 +14,74 @@ here gives the same result while reading only the heads of long neighbor lists.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.functions.sparse import leading_sums
-from shelfrank.functions.scores import comparable
-from shelfrank.operators.groups import max_group_rows, rank_rows, top_n
+from shelfrank.config import DEFAULTS, Settings
+from shelfrank.operators.cooccurrence import both_ways, links
+from shelfrank.operators.groups import max_group_rows, rank_rows
+from shelfrank.operators.profiles import leading
 from shelfrank.operators.signals import PAIR
+from shelfrank.operators.vector_sums import measure_loads, settle, sum_vectors, top_sums
 from shelfrank.sources.scratch import materialize
 
 # Neighbor lists travel in chunks of this many entries.
 CHUNK_ENTRIES = 64
-# Entries added up in one go: large enough to amortize a call, small enough to stay in cache.
-BLOCK_ENTRIES = 100_000
+# Up to this many tasks' worth of entries, reading whole lists is faster than planning not to.
+UNPLANNED_TASKS = 50
 
 
-@dataclass(frozen=True)
-class NeighborIndex:
-    """The item graph, laid out for reading lists from their strongest end.
+def index_neighbors(
+    pairs: DataFrame, robot_guard: int = DEFAULTS.robot_guard, only: DataFrame | None = None
+) -> DataFrame:
+    """Lay out the item graph of distinct pairs for reading lists from their strongest end.
 
-    Attributes:
-        chunks: Per ``item_id`` and ``chunk`` number, the neighbors as ``items``, their strengths
-            as ``values``, and the chunk's ``strongest`` value and number of ``entries``.
+    A row is one numbered ``chunk`` of the list of ``item_id``: the neighbors as ``items``, their
+    strengths as ``values``, the ``strongest`` of those and the number of ``entries``. With
+    ``only``, just the lists of the items in that frame are kept.
     """
-
-    chunks: DataFrame
-
-    @classmethod
-    def build(cls, edges: DataFrame, degree_bounds: DataFrame | None = None) -> NeighborIndex:
-        """Index directed edges. ``degree_bounds`` spares a pass to find the longest lists."""
-        order = [F.desc("strength"), "related_item_id"]
-        ranked = rank_rows(edges, ["item_id"], order, "rank", degree_bounds)
-        chunk = F.floor((F.col("rank") - 1) / CHUNK_ENTRIES).alias("chunk")
-        chunks = ranked.groupBy("item_id", chunk).agg(
+    item_id = F.col("itemid").alias("item_id")
+    edges = both_ways(links(pairs, robot_guard))
+    if only is not None:
+        edges = edges.join(only.select(item_id).distinct(), "item_id", "left_semi")
+    # The guard bounds the neighbors that one visitor adds, so long lists have large audiences.
+    audiences = pairs.groupBy(item_id).count()
+    order = [F.desc("strength"), "related_item_id"]
+    return (
+        rank_rows(edges, ["item_id"], order, "rank", audiences)
+        .groupBy("item_id", F.floor((F.col("rank") - 1) / CHUNK_ENTRIES).alias("chunk"))
+        .agg(
             F.collect_list("related_item_id").alias("items"),
             F.collect_list("strength").alias("values"),
             F.max("strength").alias("strongest"),
             F.count("*").alias("entries"),
         )
-        return cls(materialize(chunks, "neighbors"))
-
-    def outlines(self) -> DataFrame:
-        """Each item's ``degree``, and as ``marks`` the strength left after 1, 2, 4... chunks."""
-        mark = F.when(F.bit_count("chunk") == 1, F.col("strongest"))
-        return self.chunks.groupBy("item_id").agg(
-            F.sum("entries").alias("degree"),
-            F.sort_array(F.collect_list(mark), asc=False).alias("marks"),
-        )
+    )
 
 
 def strongest_related(
-    seeds: DataFrame, touched: DataFrame, index: NeighborIndex, n: int
+    profiles: DataFrame, index: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each visitor's ``n`` untouched items of greatest strength summed over their seeds.
+    """Each visitor's untouched items of greatest strength, summed over their seeds.
 
-    ``seeds`` has ``visitorid``, ``itemid`` and the visitor's number of items ``touched``, all of
-    which the frame ``touched`` lists. The result has ``score`` and ``rank``, ties by item id.
+    The result has ``n_per_source`` items per visitor, with ``score`` and ``rank``, ties by item id.
+    Both inputs are read several times and should be written out.
     """
+    n, seeds = settings.n_per_source, _seeds(profiles, settings)
+    entries = _entries_of_whole_lists(profiles, index, settings)
+    if entries <= UNPLANNED_TASKS * max_group_rows(profiles.sparkSession):
+        return top_sums(seeds.join(index, "item_id"), profiles, n, entries)
+
     reads = _plan_reads(seeds, index, n, exact=True)
-    sums = materialize(_sum_heads(reads, touched, index, n), "head-sums")
-    cut_lists = reads.where(F.col("slack") > 0).select("visitorid", "item_id", "chunks")
-    tails = index.chunks.where(F.col("chunk") > 0).select(
+    sums = sum_vectors(_heads(reads, index), profiles, n, *measure_loads(_loads(reads)))
+    sums = materialize(sums, "sums")
+    tails = index.where(F.col("chunk") > 0).select(
         "item_id", "chunk", F.inline(F.arrays_zip("items", "values")).alias("itemid", "score")
     )
     unread = (
         sums.where("is_open")
         .select(*PAIR)
-        .join(cut_lists, "visitorid")
+        .join(reads.where(F.col("slack") > 0), "visitorid")
         .join(tails, ["item_id", "itemid"])
         .where(F.col("chunk") >= F.col("chunks"))
     )
@@ -90,122 +89,77 @@ def strongest_related(
 
 
 def nearly_strongest_related(
-    seeds: DataFrame, touched: DataFrame, index: NeighborIndex, n: int
+    profiles: DataFrame, index: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Like :func:`strongest_related`, from only the first ``2 * n`` untouched entries per seed.
+    """Like :func:`strongest_related`, from just enough of each list to fill the result by itself.
 
     Nothing is looked up afterwards, so a score may fall short of the true one, never exceed it.
     """
-    reads = _plan_reads(seeds, index, 2 * n, exact=False)
-    return settle(materialize(_sum_heads(reads, touched, index, n), "head-sums"), n)
+    n = settings.n_per_source
+    reads = _plan_reads(_seeds(profiles, settings), index, n, exact=False)
+    return top_sums(_heads(reads, index), profiles, n, *measure_loads(_loads(reads)))
+
 
+def _seeds(profiles: DataFrame, settings: Settings) -> DataFrame:
+    seeds = leading(profiles, settings.seed_count)
+    return seeds.selectExpr("visitorid", "itemid AS item_id", "touched", "1D AS weight")
 
-def _plan_reads(seeds: DataFrame, index: NeighborIndex, depth: int, exact: bool) -> DataFrame:
-    """Decide per seed how many ``chunks`` to read; ``slack`` is the most an unread entry adds."""
-    needed_chunks = (depth + F.col("touched")) / CHUNK_ENTRIES
-    lists = (
-        seeds.select("visitorid", F.col("itemid").alias("item_id"), "touched")
-        .join(index.outlines(), "item_id")
-        .withColumn("level", F.greatest(F.ceil(F.log2(needed_chunks)), F.lit(0)).cast("int"))
+
+def _entries_of_whole_lists(profiles: DataFrame, index: DataFrame, settings: Settings) -> int:
+    """How many entries the seeds' whole lists and the touched items come to."""
+    uses = profiles.selectExpr("itemid", f"favorite_rank <= {settings.seed_count} AS is_seed", "0 n")
+    per_item = uses.union(index.selectExpr("item_id", "NULL", "entries")).groupBy("itemid").agg(
+        (F.count_if("is_seed") * F.sum("n").cast("double") + F.count("is_seed")).alias("entries")
+    )
+    return int(per_item.agg(F.sum("entries")).first()[0] or 0)
+
+
+def _heads(reads: DataFrame, index: DataFrame) -> DataFrame:
+    chunks = reads.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+    return chunks.join(index, ["item_id", "chunk"])
+
+
+def _loads(reads: DataFrame) -> DataFrame:
+    load = F.sum("chunks") * CHUNK_ENTRIES + F.max("touched")
+    return reads.groupBy("visitorid").agg(load.alias("load"))
+
+
+def _plan_reads(seeds: DataFrame, index: DataFrame, n: int, exact: bool) -> DataFrame:
+    """Decide per seed how many ``chunks`` to read; ``slack`` is the most an unread entry adds.
+
+    A list is read to ``2 ** level`` chunks, and ``marks[level]`` is the strength left after them.
+    """
+    mark = F.when(F.bit_count("chunk") == 1, F.col("strongest"))
+    outlines = index.groupBy("item_id").agg(
+        F.count("*").alias("length"), F.sort_array(F.collect_list(mark), False).alias("marks")
+    )
+    least_level = F.greatest(F.ceil(F.log2((n + F.col("touched")) / CHUNK_ENTRIES)), F.lit(0))
+    lists = seeds.join(outlines, "item_id", "left").withColumns(
+        {"length": F.coalesce("length", F.lit(1)), "level": least_level.cast("int")}
     )
-    left_after_level = F.coalesce(F.get("marks", F.col("level")), F.lit(0))
+    left_unread = F.coalesce(F.get("marks", F.col("level")), F.lit(0))
     if exact:
-        lists = lists.withColumn("allowed", _allowed_slack(left_after_level))
+        lists = lists.withColumn("allowed", _allowed_slack(left_unread))
         too_strong = F.size(F.filter("marks", lambda mark: mark > F.col("allowed")))
         lists = lists.withColumn("level", F.greatest("level", too_strong))
-    entries = F.least("degree", (CHUNK_ENTRIES * F.pow(2, "level")).cast("long"))
-    visitor = Window.partitionBy("visitorid")
     reads = lists.select(
-        "visitorid",
-        "item_id",
-        F.ceil(entries / CHUNK_ENTRIES).alias("chunks"),
-        left_after_level.alias("slack"),
-        F.sum(left_after_level).over(visitor).alias("total_slack"),
-        entries.alias("entries"),
-        (F.sum(entries).over(visitor) + F.col("touched")).alias("load"),
+        *seeds.columns,
+        F.least("length", F.pow(2, "level").cast("long")).alias("chunks"),
+        left_unread.alias("slack"),
+        F.sum(left_unread).over(Window.partitionBy("visitorid")).alias("total_slack"),
     )
     return materialize(reads, "reads")
 
 
 def _allowed_slack(seed_floor: Column) -> Column:
-    """Deal half the visitor's floor out to their seeds, in whole units and by degree.
+    """Deal half the visitor's floor out to their seeds, in whole units and by length.
 
     A floor of 1 still yields one unit, which goes to the longest list. That is safe: it is then
     the only list cut, and what is unread there ties at best with entries of lesser id in its head.
     """
     visitor = Window.partitionBy("visitorid")
-    longest_first = visitor.orderBy(F.desc("degree"), "item_id")
+    longest_first = visitor.orderBy(F.desc("length"), "item_id")
     budget = F.greatest(F.floor(F.max(seed_floor).over(visitor) / 2), F.lit(1))
-    through, total = F.sum("degree").over(longest_first), F.sum("degree").over(visitor)
-    before = through - F.col("degree")
+    through, total = F.sum("length").over(longest_first), F.sum("length").over(visitor)
+    before = through - F.col("length")
     return F.ceil(budget * (through / total)) - F.ceil(budget * (before / total))
-
-
-def _sum_heads(reads: DataFrame, touched: DataFrame, index: NeighborIndex, n: int) -> DataFrame:
-    chunk = F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1))
-    heads = reads.withColumn("chunk", chunk).join(
-        index.chunks.select("item_id", "chunk", "items", "values"), ["item_id", "chunk"]
-    )
-    return sum_vectors(heads.withColumn("weight", F.lit(1.0)), reads, touched, n)
-
-
-def sum_vectors(vectors: DataFrame, reads: DataFrame, touched: DataFrame, n: int) -> DataFrame:
-    """Add up each visitor's sparse vectors, keeping untouched items that may be in the top ``n``.
-
-    See :func:`leading_sums` for the columns. ``reads`` announces the work: the ``entries`` of each
-    list and the visitor's whole ``load``. A visitor whose load exceeds one task's share is split
-    by item into lanes, numbered from 1; lane 0 is an undivided visitor.
-    """
-    lane_entries = max_group_rows(vectors.sparkSession)
-    total, heaviest = reads.agg(F.sum("entries"), F.max("load")).fillna(0).first()
-    barred = touched.select(
-        "visitorid",
-        F.array("itemid").alias("items"),
-        F.array(F.lit(1)).alias("values"),
-        F.lit(float("-inf")).alias("weight"),
-        F.lit(0).alias("slack"),
-        F.lit(0).alias("total_slack"),
-    ).join(reads, "visitorid", "left_semi")
-    rows = vectors.select(*barred.columns).union(barred)
-    if heaviest > lane_entries:
-        rows = _split_into_lanes(rows, reads, lane_entries)
-    else:
-        rows = rows.withColumn("lane", F.lit(0))
-    block = F.pmod(F.xxhash64("visitorid", "lane"), F.lit(total // BLOCK_ENTRIES + 1))
-    return rows.withColumn("block", block).groupBy("block").applyInArrow(
-        lambda table: leading_sums(table, n),
-        "visitorid bigint, itemid bigint, score double, is_open boolean, rank int",
-    )
-
-
-def _split_into_lanes(rows: DataFrame, reads: DataFrame, lane_entries: int) -> DataFrame:
-    heavy = (
-        reads.where(F.col("load") > lane_entries)
-        .select("visitorid", F.ceil(F.col("load") / lane_entries).alias("lanes"))
-        .distinct()
-    )
-
-    def piece(lane: Column, items: Column, values: Column) -> Column:
-        return F.struct(lane.cast("int").alias("lane"), items.alias("items"), values.alias("values"))
-
-    def entry(item: Column, value: Column) -> Column:
-        return piece(1 + F.pmod(F.xxhash64(item), "lanes"), F.array(item), F.array(value))
-
-    undivided = F.array(piece(F.lit(0), F.col("items"), F.col("values")))
-    pieces = F.when(F.col("lanes").isNull(), undivided).otherwise(
-        F.zip_with("items", "values", entry)
-    )
-    return rows.join(materialize(heavy, "heavy-visitors"), "visitorid", "left").select(
-        "visitorid", "weight", "slack", "total_slack", F.inline(pieces)
-    )
-
-
-def settle(sums: DataFrame, n: int, additions: DataFrame | None = None) -> DataFrame:
-    """Rank the visitors that :func:`sum_vectors` left unranked, after adding what it missed."""
-    ranked = sums.where(F.col("rank").isNotNull()).select(*PAIR, "score", "rank")
-    pending = sums.where(F.col("rank").isNull()).select(*PAIR, "score")
-    if additions is not None:
-        pending = pending.union(additions.select(*pending.columns))
-        pending = pending.groupBy(*PAIR).agg(F.sum("score").alias("score"))
-    order = [comparable(F.col("score")).desc(), "itemid"]
-    return ranked.unionByName(top_n(pending, ["visitorid"], order, n, "rank"))

@@ -1,69 +1,36 @@
-"""A bounded summary of each visitor, and the item graph that follows from it."""
+"""Each visitor's items in order of preference: the starting point of personal retrieval."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.config import DEFAULTS, Settings
-from shelfrank.functions.events import has_ids
-from shelfrank.operators.cooccurrence import both_ways, count_links, item_sets
-from shelfrank.operators.groups import top_n
-from shelfrank.operators.signals import identified_signals, pair_totals
-from shelfrank.sources.scratch import materialize
+from shelfrank.operators.groups import Groups, by_group_size, top_n
+
+
+def _by_preference() -> list[Column]:
+    return [F.desc("user_preference_score"), F.asc("itemid")]
 
 
 def favorites(pairs: DataFrame, n: int) -> DataFrame:
     """Each visitor's ``n`` most preferred items, numbered by ``favorite_rank``."""
-    order = [F.desc("user_preference_score"), "itemid"]
-    return top_n(pairs, ["visitorid"], order, n, "favorite_rank")
+    return top_n(pairs, ["visitorid"], _by_preference(), n, "favorite_rank")
 
 
-@dataclass(frozen=True)
-class Profiles:
-    """What is known about visitors.
+def build_profiles(pairs: DataFrame) -> DataFrame:
+    """Complete pair totals, all of them, each with its ``favorite_rank``.
 
-    Attributes:
-        pairs: Preference and last contact for every item that a visitor touched.
-        favorites: The leading pairs of each visitor, enough for history, seeds and the item graph,
-            with the number of items ``touched`` in all.
+    Every row also tells how many items its visitor ``touched`` and when they were ``last_seen_ms``.
     """
 
-    pairs: DataFrame
-    favorites: DataFrame
-
-    @classmethod
-    def from_totals(cls, totals: DataFrame, settings: Settings = DEFAULTS) -> Profiles:
-        """Summarize pair totals, which should be cheap to read more than once."""
-        pairs = totals.where(has_ids())
-        depth = max(settings.n_per_source, settings.seed_count, settings.robot_guard)
-        touched = pairs.groupBy("visitorid").agg(F.count("*").alias("touched"))
-        leading = favorites(pairs, depth).join(touched, "visitorid")
-        return cls(pairs, materialize(leading, "favorites"))
-
-    @classmethod
-    def from_events(cls, events: DataFrame, settings: Settings = DEFAULTS) -> Profiles:
-        """Summarize an event log."""
-        totals = pair_totals(identified_signals(events, settings.event_weights))
-        return cls.from_totals(materialize(totals, "pairs"), settings)
-
-    def of(self, visitors: DataFrame) -> Profiles:
-        """The profiles of just these visitors."""
-        return Profiles(
-            self.pairs.join(visitors, "visitorid", "left_semi"),
-            self.favorites.join(visitors, "visitorid", "left_semi"),
-        )
+    def describe(rows: DataFrame, visitors: Groups) -> DataFrame:
+        ranked = visitors.with_rank(rows, _by_preference(), "favorite_rank")
+        overall = {"touched": F.count("*"), "last_seen_ms": F.max("last_ms")}
+        return visitors.with_aggregates(ranked, overall)
 
-    def leading(self, n: int) -> DataFrame:
-        """Each visitor's first ``n`` favorites."""
-        return self.favorites.where(F.col("favorite_rank") <= n)
+    return by_group_size(pairs, ["visitorid"], describe)
 
-    def guarded(self, robot_guard: int) -> DataFrame:
-        """All pairs of the visitors who touched no more than ``robot_guard`` items."""
-        return self.favorites.where(F.col("touched") <= robot_guard)
 
-    def edges(self, robot_guard: int) -> DataFrame:
-        """The item graph of those visitors, each edge in both directions."""
-        return both_ways(count_links(item_sets(self.guarded(robot_guard))))
+def leading(profiles: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` favorites in each profile."""
+    return profiles.where(F.col("favorite_rank") <= n)

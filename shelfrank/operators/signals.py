@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.config import DEFAULTS, EVENT_WEIGHTS
@@ -32,6 +32,11 @@ def identified_signals(
     return to_signals(events, weights).where(has_ids())
 
 
+def distinct_pairs(signals: DataFrame) -> DataFrame:
+    """Who touched what, however often."""
+    return signals.select(*PAIR).distinct()
+
+
 def with_event_time(events: DataFrame) -> DataFrame:
     """Show ``timestamp_ms`` as the instant ``event_time``, in the same position."""
     instants = events.withColumn("timestamp_ms", F.timestamp_millis("timestamp_ms"))
@@ -55,14 +60,14 @@ def preferences(signals: DataFrame) -> DataFrame:
     return pair_totals(signals.where(has_ids())).drop("last_ms")
 
 
-def latest_time(totals: DataFrame) -> Column:
-    """The time of the log's last signal, which stands for 'now' so that reruns agree."""
-    return totals.agg(F.max("last_ms")).scalar()
+def latest_time(totals: DataFrame) -> DataFrame:
+    """One row: the time of the log's last signal, which stands for 'now' so that reruns agree."""
+    return totals.agg(F.max("last_ms"))
 
 
 def with_recency(totals: DataFrame, half_life_days: float = DEFAULTS.half_life_days) -> DataFrame:
     """The complete pairs among ``totals``, with the ``recency_score`` of their latest signal."""
-    age_ms = latest_time(totals) - F.col("last_ms")
+    age_ms = latest_time(totals).scalar() - F.col("last_ms")
     return totals.where(has_ids()).withColumn("recency_score", decay(age_ms, half_life_days))
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from shelfrank.operators.metrics import BASELINE, DECISION
 from shelfrank.operators.signals import pair_totals, to_signals, with_margin
 from shelfrank.operators.split import Split, first_visitors, split_by_time, truth_pairs
 from shelfrank.plans.recommend import LIST_COLUMNS, Recommendations, retrieve
+from shelfrank.session import side_by_side
 from shelfrank.sources.scratch import materialize
 
 
@@ -134,7 +135,13 @@ def hold_out_split(
     """Like :func:`hold_out` for a given split. Pass its train rows' pair ``totals`` if known."""
     if totals is None:
         totals = pair_totals(to_signals(split.train, settings.event_weights))
-    truth = materialize(with_margin(truth_pairs(split.test), catalog), "truth")
-    visitors = truth.select("visitorid").distinct()
+
+    def collect_truth() -> tuple[DataFrame, DataFrame]:
+        truth = materialize(with_margin(truth_pairs(split.test), catalog), "truth")
+        return truth, materialize(truth.select("visitorid").distinct(), "visitors")
+
+    totals, (truth, visitors) = side_by_side(
+        totals.sparkSession, partial(materialize, totals, "pairs"), collect_truth
+    )
     offers = retrieve(totals, catalog, visitors, settings)
     return Holdout(split, truth, visitors, Recommendations(offers, settings))

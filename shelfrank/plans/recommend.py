@@ -8,26 +8,28 @@ that partitioning.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.config import DEFAULTS, Settings
+from shelfrank.functions.events import has_ids
 from shelfrank.functions.scores import decay
 from shelfrank.operators.candidates import (
     COOCCURRENCE,
     GLOBAL,
     HISTORY,
+    SOURCES,
     as_candidates,
     cap_categories,
     merge_sources,
     most_popular,
 )
 from shelfrank.operators.decision import decision_score, reorder, with_standing
-from shelfrank.operators.groups import Groups
-from shelfrank.operators.neighbors import NeighborIndex, strongest_related
-from shelfrank.operators.profiles import Profiles
+from shelfrank.operators.groups import Groups, spread
+from shelfrank.operators.neighbors import index_neighbors, strongest_related
+from shelfrank.operators.profiles import build_profiles, leading
 from shelfrank.operators.ranking import rank_scaled, scale_features
 from shelfrank.operators.signals import (
     latest_time,
@@ -37,7 +39,7 @@ from shelfrank.operators.signals import (
     with_attributes,
 )
 from shelfrank.session import side_by_side
-from shelfrank.sources.scratch import materialize
+from shelfrank.sources.scratch import materialize, materialize_all
 from shelfrank.sources.stored import publish_all, read_published
 
 LIST_COLUMNS = [
@@ -47,102 +49,91 @@ LIST_COLUMNS = [
 ITEM_FEATURES = ["popularity_score", "margin", "category_id"]
 
 
-def index_neighbors(
-    profiles: Profiles, settings: Settings = DEFAULTS, seeds: DataFrame | None = None
-) -> NeighborIndex:
-    """Index the item graph of ``profiles``; with ``seeds``, only the lists of those items."""
-    guarded = profiles.guarded(settings.robot_guard)
-    edges = profiles.edges(settings.robot_guard)
-    item_id = F.col("itemid").alias("item_id")
-    if seeds is not None:
-        edges = edges.join(seeds.select(item_id), "item_id", "left_semi")
-    degree_bounds = guarded.groupBy(item_id).agg(F.sum("touched").alias("count"))
-    return NeighborIndex.build(edges, degree_bounds)
-
-
 @dataclass(frozen=True)
 class ItemModel:
     """All that one visitor's list owes to the behavior of others.
 
     Attributes:
-        items: Margin and category per item, with weight and popularity if it has a signal.
-        neighbors: The item graph.
+        items: Margin and category per item, and its popularity if it has a signal.
+        popular: The rows of the most popular items, with their ``popularity_rank``.
+        neighbors: The item graph, as :func:`index_neighbors` lays it out.
     """
 
     items: DataFrame
-    neighbors: NeighborIndex
+    popular: DataFrame
+    neighbors: DataFrame
 
     @classmethod
-    def learn(cls, events: DataFrame, catalog: DataFrame, settings: Settings = DEFAULTS):
+    def learn(
+        cls, events: DataFrame, catalog: DataFrame, settings: Settings = DEFAULTS
+    ) -> ItemModel:
         """Learn a model that can serve later events too, since it knows the whole catalog."""
         totals = materialize(pair_totals(to_signals(events, settings.event_weights)), "pairs")
-        listed = catalog.select("itemid", "margin", "category_id")
-        items = popularity(totals, "user_preference_score").join(listed, "itemid", "full")
-        return cls(items, index_neighbors(Profiles.from_totals(totals, settings), settings))
+        scored = popularity(totals, "user_preference_score")
+        items = scored.join(catalog.select("itemid", "margin", "category_id"), "itemid", "full")
+        return cls(
+            items,
+            most_popular(items.dropna(subset="weight_sum"), settings.n_per_source),
+            index_neighbors(totals.where(has_ids()), settings.robot_guard),
+        )
 
     def save(self, path: str) -> None:
         """Publish the model, so that it can be served from without the log."""
-        publish_all({"items": self.items, "neighbors": self.neighbors.chunks}, path)
+        publish_all(vars(self), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ItemModel:
         """Read a saved model."""
-        chunks = read_published(spark, f"{path}/neighbors")
-        return cls(read_published(spark, f"{path}/items"), NeighborIndex(chunks))
+        return cls(*(read_published(spark, f"{path}/{table.name}") for table in fields(cls)))
 
     def offer(
-        self, visitors: DataFrame, profiles: Profiles, now_ms: Column, settings: Settings
+        self, visitors: DataFrame, profiles: DataFrame, now_ms: Column, settings: Settings
     ) -> DataFrame:
         """What each source offers each of the distinct ``visitors``, whose ``profiles`` are given.
 
         An offer has its ``source_rank``, its item's features, and the visitor's preference for the
-        item with the ``age_ms`` of their last contact. The result is partitioned by visitor.
+        item with the ``age_ms`` of their last contact. A popular item that the visitor has touched
+        is offered twice, with and without that contact. The result is partitioned by visitor.
         """
-        n = settings.n_per_source
-        age_ms = (now_ms - F.col("last_ms")).alias("age_ms")
-        popular = most_popular(self.items.dropna(subset="weight_sum"), n)
 
         def offers(rows: DataFrame, source: str, score: str, rank: str, *extra) -> DataFrame:
             return as_candidates(rows, source, score, F.col(rank).alias("source_rank"), *extra)
 
-        related = strongest_related(
-            profiles.leading(settings.seed_count), profiles.pairs, self.neighbors, n
-        )
-        contact = ("user_preference_score", age_ms)
-        history = offers(profiles.leading(n), HISTORY, contact[0], "favorite_rank", *contact)
-        # A popular item that the visitor knows is offered a second time, with what they think of it.
-        known_popular = offers(
-            profiles.pairs.join(popular, "itemid"),
-            GLOBAL, "popularity_score", "popularity_rank", *contact,
+        related, audience = side_by_side(
+            visitors.sparkSession,
+            lambda: strongest_related(profiles, self.neighbors, settings),
+            visitors.count,
         )
+        contact = ("user_preference_score", (now_ms - F.col("last_ms")).alias("age_ms"))
+        by_popularity = (GLOBAL, "popularity_score", "popularity_rank")
+        favorites = leading(profiles, settings.n_per_source)
         personal = (
-            history.unionByName(known_popular)
+            offers(favorites, HISTORY, "user_preference_score", "favorite_rank", *contact)
+            .union(offers(profiles.join(self.popular, "itemid"), *by_popularity, *contact))
             .unionByName(offers(related, COOCCURRENCE, "score", "rank"), allowMissingColumns=True)
             .join(self.items.select("itemid", *ITEM_FEATURES), "itemid", "left")
         )
-        shared = offers(
-            popular.withColumn("visitorid", F.lit(None)),
-            GLOBAL, "popularity_score", "popularity_rank", *ITEM_FEATURES,
-        )
-        return _with_shared_rows(personal, shared, visitors).fillna(
+        for_anyone = self.popular.withColumn("visitorid", F.lit(None))
+        shared = offers(for_anyone, *by_popularity, *ITEM_FEATURES)
+        expected_rows = audience * len(SOURCES) * settings.n_per_source
+        return _with_shared_rows(personal, shared, visitors, expected_rows).fillna(
             0.0, ["user_preference_score", "popularity_score", "margin"]
         )
 
 
-def _with_shared_rows(personal: DataFrame, shared: DataFrame, visitors: DataFrame) -> DataFrame:
+def _with_shared_rows(
+    personal: DataFrame, shared: DataFrame, visitors: DataFrame, expected_rows: int
+) -> DataFrame:
     """Partition ``personal`` by visitor and add the few ``shared`` rows for each of ``visitors``.
 
     One placeholder per visitor crosses the shuffle and is expanded after it.
     """
-    row = F.struct(*(name for name in personal.columns if name != "visitorid"))
-    aligned = personal.limit(0).unionByName(shared, allowMissingColumns=True)
-    shared_rows = aligned.agg(F.collect_list(row)).scalar()
-    expansion = F.when(F.col("itemid").isNull(), shared_rows).otherwise(F.array(row))
-    return (
-        personal.unionByName(visitors, allowMissingColumns=True)
-        .repartition("visitorid")
-        .select("visitorid", F.inline(expansion))
-    )
+    names = [name for name in personal.columns if name != "visitorid"]
+    aligned = (name if name in shared.columns else F.lit(None).alias(name) for name in names)
+    shared_rows = shared.agg(F.collect_list(F.struct(*aligned))).scalar()
+    expansion = F.when(F.col("itemid").isNull(), shared_rows).otherwise(F.array(F.struct(*names)))
+    rows = personal.unionByName(visitors, allowMissingColumns=True)
+    return spread(rows, "visitorid", expected_rows).select("visitorid", F.inline(expansion))
 
 
 def retrieve(
@@ -152,25 +143,31 @@ def retrieve(
     settings: Settings = DEFAULTS,
     everyone: bool = False,
 ) -> DataFrame:
-    """Learn from a log's pair totals and make offers to ``visitors``.
+    """Learn from a log's pair totals and make offers to ``visitors``. Both should be written out.
 
     ``everyone`` promises that they include all visitors of the log, which spares selecting them.
     """
-    totals = materialize(totals, "pairs")
-
-    def learn_visitors() -> tuple[Profiles, NeighborIndex]:
-        profiles = Profiles.from_totals(totals, settings)
-        if everyone:
-            return profiles, index_neighbors(profiles, settings)
-        served = profiles.of(visitors)
-        return served, index_neighbors(profiles, settings, served.leading(settings.seed_count))
+    pairs = totals.where(has_ids())
+    served = pairs if everyone else pairs.join(visitors, "visitorid", "left_semi")
 
-    def learn_items() -> DataFrame:
+    def learn_items() -> tuple[DataFrame, DataFrame]:
         scored = popularity(totals, "user_preference_score")
-        return materialize(with_attributes(scored, catalog, "margin", "category_id"), "items")
-
-    (served, neighbors), items = side_by_side(totals.sparkSession, learn_visitors, learn_items)
-    return ItemModel(items, neighbors).offer(visitors, served, latest_time(totals), settings)
+        items = materialize(with_attributes(scored, catalog, "margin", "category_id"), "items")
+        return items, materialize(most_popular(items, settings.n_per_source), "popular")
+
+    def learn_graph() -> DataFrame:
+        index = index_neighbors(pairs, settings.robot_guard, only=None if everyone else served)
+        return materialize(index, "neighbors")
+
+    neighbors, (items, popular), profiles, now_ms = side_by_side(
+        totals.sparkSession,
+        learn_graph,
+        learn_items,
+        lambda: materialize(build_profiles(served), "profiles"),
+        lambda: latest_time(totals).first()[0],
+    )
+    model = ItemModel(items, popular, neighbors)
+    return model.offer(visitors, profiles, F.lit(now_ms).cast("long"), settings)
 
 
 def build_pools(offers: DataFrame, category_limit: int, keys: Sequence[str] = ("visitorid",)):
@@ -234,5 +231,6 @@ def recommend(
     """
     totals = pair_totals(to_signals(events, settings.event_weights))
     served = (events if visitors is None else visitors).select("visitorid").dropna().distinct()
+    totals, served = materialize_all(pairs=totals, visitors=served)
     offers = retrieve(totals, catalog, served, settings, everyone=visitors is None)
     return Recommendations(offers, settings)

@@ -15,6 +15,8 @@ SESSION_OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
     # Best sellers skew every join on the item id; split them even if that costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A run has more stages than the default cache holds, and later runs and batches repeat them.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -12,9 +12,11 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.session import side_by_side
 from shelfrank.sources.files import Folder
 
 
@@ -78,3 +80,9 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     path = scratch_path(rows.sparkSession, label)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_all(**tables: DataFrame) -> list[DataFrame]:
+    """Materialize independent tables side by side, each labeled by its keyword."""
+    spark = next(iter(tables.values())).sparkSession
+    return side_by_side(spark, *(partial(materialize, rows, name) for name, rows in tables.items()))
