@@ -7,11 +7,12 @@ already marked is skipped, and no file is ever overwritten. A table has one writ
 
 from __future__ import annotations
 
+import hashlib
+import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
-from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,13 @@ from shelfrank.sources.scratch import materialize
 CHANGES_PER_SNAPSHOT = 16
 
 
+def _as_file_name(label: str) -> str:
+    """A label itself if it is short and plain, otherwise its digest."""
+    if re.fullmatch(r"[A-Za-z0-9_.=-]{1,100}", label):
+        return label
+    return hashlib.sha256(label.encode()).hexdigest()
+
+
 class Commit(NamedTuple):
     """One finished write. A snapshot replaces all commits before it."""
 
@@ -37,25 +45,28 @@ class CommitLog:
     """The record of which writes to a folder have finished."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = str(path)
         self._markers = Folder(spark, path) / "_commits"
         fields = (name.split(".", 2) for name in self._markers.names())
-        self.commits = [
-            Commit(commit_id, kind == "snapshot", unquote(label))
-            for commit_id, kind, label in fields
-        ]
+        self.commits = [Commit(id_, kind == "snapshot", label) for id_, kind, label in fields]
+        self._by_label = {commit.label: commit for commit in self.commits}
 
     def __contains__(self, label: str) -> bool:
-        return any(commit.label == label for commit in self.commits)
+        return _as_file_name(label) in self._by_label
+
+    def __getitem__(self, label: str) -> Commit:
+        return self._by_label[_as_file_name(label)]
 
     def write_once(self, label: str, write: Callable[[str], None], snapshot: bool = False) -> None:
         """Call ``write`` with a fresh commit id and mark it finished, unless ``label`` is."""
         if label in self:
             return
-        commit = Commit(f"{len(self.commits):010d}-{uuid.uuid4().hex[:8]}", snapshot, label)
+        commit_id = f"{len(self.commits):010d}-{uuid.uuid4().hex[:8]}"
+        commit = Commit(commit_id, snapshot, _as_file_name(label))
         write(commit.id)
-        kind = "snapshot" if snapshot else "change"
-        self._markers.touch(f"{commit.id}.{kind}.{quote(label, safe='')}")
+        self._markers.touch(f"{commit.id}.{'snapshot' if snapshot else 'change'}.{commit.label}")
         self.commits.append(commit)
+        self._by_label[commit.label] = commit
 
     def live(self) -> list[Commit]:
         """The latest snapshot and the changes after it."""
@@ -86,7 +97,7 @@ class StoredTable:
 
     def written_by(self, label: str) -> DataFrame:
         """The rows that one write added."""
-        written = self._scan([commit for commit in self.log.commits if commit.label == label])
+        written = self._scan([self.log[label]])
         return written.where(F.col("_deleted").isNull()).select(*self.schema.names)
 
     def superseded_paths(self) -> list[str]:
