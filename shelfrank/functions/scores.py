@@ -32,6 +32,11 @@ def discount(position: Column) -> Column:
     return 1.0 / F.log2(position + 1)
 
 
+def vector_length(vector: Column) -> Column:
+    """The Euclidean length of an array."""
+    return F.aggregate(vector, F.lit(0.0), lambda length, value: F.hypot(length, value))
+
+
 def share(part: Column, whole: Column) -> Column:
     """``part / whole``, or 0 where there is nothing to divide."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))

@@ -22,9 +22,14 @@ def _run_starts(*keys: np.ndarray) -> np.ndarray:
 
 
 def _order_within(group: np.ndarray, key: np.ndarray) -> np.ndarray:
-    """Stable order by ``key`` inside each run of ``group``; far faster than a two-key sort."""
-    codes, distinct = pd.factorize(key, sort=True)
-    return np.argsort(group * len(distinct) + codes, kind="stable")
+    """Stable order by a whole-numbered ``key`` inside each run of ``group``.
+
+    Both are packed into one integer, which sorts several times faster than two keys do.
+    """
+    if (int(key.max()) - int(key.min()) + 1) * int(group[-1] + 1) >= 2**63:
+        key, _ = pd.factorize(key, sort=True)
+    key = (key - key.min()).astype(np.int64)
+    return np.argsort(group * (key.max() + 1) + key, kind="stable")
 
 
 def leading_sums(block: pa.Table, n: int) -> pa.Table:
@@ -49,7 +54,7 @@ def leading_sums(block: pa.Table, n: int) -> pa.Table:
     item = item[order]
     cells = np.flatnonzero(_run_starts(group, item))
     group, item = group[cells], item[cells]
-    score = np.add.reduceat(value[order], cells)
+    score = np.maximum(np.add.reduceat(value[order], cells), 0)
     may_gain = np.maximum.reduceat(total_slack, np.flatnonzero(first_rows))[group]
     may_gain -= np.add.reduceat(slack[row[order]], cells)
 

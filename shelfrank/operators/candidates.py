@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.operators.groups import Order, first_n, top_n
+from shelfrank.operators.groups import Order, first_n, spread, top_n
 from shelfrank.operators.signals import PAIR
 from shelfrank.sources.scratch import materialize
 
@@ -19,6 +19,8 @@ MARGIN = "margin"
 # The sources from most to least trusted. Any other source comes after them.
 SOURCES = (HISTORY, COOCCURRENCE, GLOBAL)
 
+CANDIDATE_COLUMNS = [*PAIR, "source", "candidate_score"]
+
 
 def source_priority() -> Column:
     """1 for the most trusted ``source``, counting up."""
@@ -42,7 +44,7 @@ def as_candidates(rows: DataFrame, source: str, score: str, *extra: Column | str
 
 def most_popular(item_popularity: DataFrame, n: int) -> DataFrame:
     """The ``n`` heaviest items, numbered by ``popularity_rank``: the offer made to everyone."""
-    return first_n(item_popularity, [F.desc("weight_sum"), "itemid"], n, "popularity_rank")
+    return first_n(item_popularity, [-F.col("weight_sum"), "itemid"], n, "popularity_rank")
 
 
 def merge_sources(
@@ -79,5 +81,6 @@ def most_profitable_nearby(signals: DataFrame, catalog: DataFrame, n: int) -> Da
     order = [F.desc("margin"), "itemid"]
     best = top_n(listed.dropna(subset="margin"), ["category_id"], order, n)
     footprints = signals.join(listed, "itemid").select("visitorid", "category_id").distinct()
-    eligible = footprints.repartition("visitorid").join(materialize(best, "best"), "category_id")
-    return as_candidates(top_n(eligible, ["visitorid"], order, n), MARGIN, "margin")
+    eligible = spread(footprints, "visitorid").join(materialize(best, "best"), "category_id")
+    offered = top_n(eligible, ["visitorid"], order, n, "source_rank")
+    return as_candidates(offered, MARGIN, "margin", "source_rank", "margin", "category_id")

@@ -36,7 +36,7 @@ def _reaches(value: str, threshold: str) -> Column:
 
 
 def with_standing(rows: DataFrame, scope: Groups, high_margin_quantile: float) -> DataFrame:
-    """Judge each row against its scope: ``normalized_margin``, ``is_high_margin``, and why."""
+    """Measure each row against its scope: ``normalized_margin``, ``is_high_margin``, and why."""
     bounds = {"least_margin": F.min("margin"), "greatest_margin": F.max("margin")}
     thresholds = {
         "high_margin": ("margin", high_margin_quantile),

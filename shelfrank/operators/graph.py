@@ -6,10 +6,13 @@ never gathered in one place, and each step's result is written out to cut the li
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.operators.cooccurrence import EDGE
+from shelfrank.operators.groups import spread
 from shelfrank.operators.profiles import leading
 from shelfrank.operators.vector_sums import measure_loads, top_sums
 from shelfrank.sources.scratch import materialize
@@ -60,35 +63,46 @@ def connected_components(links: DataFrame) -> DataFrame:
     return members.select(high.alias("itemid"), low.alias("component_id"), "component_size")
 
 
+def _chebyshev_strides(damping: float) -> Iterator[float]:
+    """How far each pass overshoots its plain update, so that all errors fade at the best rate."""
+    yield 1.0
+    stride = 2.0
+    while True:
+        stride = 1 / (1 - damping**2 * stride / 4)
+        yield stride
+
+
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
-    """Weighted PageRank of a symmetric graph, each ``centrality`` within ``tolerance`` of its limit.
+    """Weighted PageRank of a symmetric graph, each ``centrality`` within a relative ``tolerance``.
 
-    Iteration stops when no item moves by more than ``tolerance`` times its teleport share. Errors
-    spread through the graph exactly as those shares do, so that bounds every relative error.
+    Symmetry allows Chebyshev acceleration, which halves the passes of plain power iteration. It
+    also gives a sure stopping rule. With ranks scaled to average 1, let ``steady`` be the rank
+    without damping. If no item moves by more than ``e * (1 - damping) * (1 + steady)``, then none is
+    further than ``e * (rank + steady)`` from its limit.
     """
     edges = materialize(edges, "edges")
     totals = _total_strengths(edges)
-    # Ranks average 1 until the end. Total strength, the limit without damping, is a close start.
-    ranks = totals.withColumn("rank", F.col("total") / totals.agg(F.avg("total")).scalar())
-    ranks = materialize(ranks, "ranks")
-    while True:
-        shares = _at(SOURCE, ranks, rank="rank", total="total")
-        inflow = edges.join(shares, SOURCE).select(
-            F.col(TARGET).alias("itemid"), F.expr("rank * strength / total").alias("inflow")
+    teleport, rank, steady = 1 - damping, F.col("rank"), F.col("steady")
+    ranks = totals.withColumn("steady", F.col("total") / totals.agg(F.avg("total")).scalar())
+    start = teleport + damping * steady
+    ranks = materialize(ranks.withColumns({"rank": start, "earlier": start}), "ranks")
+
+    for stride in _chebyshev_strides(damping):
+        inflow = edges.join(_at(SOURCE, ranks, rank="rank", total="total"), SOURCE).select(
+            F.col(TARGET).alias("itemid"), (rank * F.col("strength") / F.col("total")).alias("flow")
         )
-        updated = (
-            inflow.unionByName(ranks.select("itemid", "total", "rank"), allowMissingColumns=True)
-            .groupBy("itemid")
-            .agg(
-                F.max("total").alias("total"),
-                F.max("rank").alias("previous"),
-                (1 - damping + damping * F.sum("inflow")).alias("rank"),
-            )
+        carried = (F.max(name).alias(name) for name in ("total", "steady", "rank", "earlier"))
+        updated = inflow.unionByName(ranks, allowMissingColumns=True).groupBy("itemid").agg(
+            *carried, (teleport + damping * F.sum("flow")).alias("update")
         )
-        ranks = materialize(updated, "ranks")
-        if ranks.where(F.expr("abs(rank - previous)") > tolerance * (1 - damping)).isEmpty():
-            centrality = F.col("rank") / ranks.agg(F.sum("rank")).scalar()
-            return ranks.select("itemid", centrality.alias("centrality"))
+        updated, update = materialize(updated, "ranks"), F.col("update")
+        movement = F.max(F.abs(update - rank) / (teleport * (1 + steady)))
+        worst_error = movement * (1 + F.max(steady / F.greatest(update, F.lit(teleport))))
+        error, mass = updated.agg(worst_error, F.sum(update)).first()
+        if (error or 0) <= tolerance:
+            return updated.select("itemid", (update / mass).alias("centrality"))
+        overshot = F.col("earlier") + stride * (update - F.col("earlier"))
+        ranks = updated.withColumns({"rank": overshot, "earlier": rank})
 
 
 def communities(edges: DataFrame, moves_per_level: int = 2, min_gain: float = 0.02) -> DataFrame:
@@ -178,19 +192,26 @@ def item_reach(shelves: DataFrame, steps: int) -> DataFrame:
     An item therefore reaches boundedly many others, which are grouped in one task.
     """
     step = materialize(shelves.select(*EDGE, _share_of("strength", SOURCE).alias("mass")), "step")
-    first_step = step.toDF(SOURCE, "via", "first_mass")
-    reach = step
-    for _ in range(steps - 1):
-        onward = first_step.join(reach.toDF("via", TARGET, "mass"), "via").select(
-            *EDGE, (F.col("first_mass") * F.col("mass")).alias("mass")
+    paths, width = step.groupBy(SOURCE).count().agg(F.sum("count"), F.max("count")).fillna(0).first()
+
+    def as_vectors(masses: DataFrame) -> DataFrame:
+        return masses.groupBy(F.col(SOURCE).alias("itemid")).agg(
+            F.collect_list(TARGET).alias("items"),
+            F.collect_list("mass").alias("values"),
+            F.count("*").alias("entries"),
         )
-        by_item = onward.union(step).repartition(SOURCE)
-        reach = by_item.groupBy(*EDGE).agg(F.sum("mass").alias("mass"))
-    return reach.groupBy(F.col(SOURCE).alias("itemid")).agg(
-        F.collect_list(TARGET).alias("items"),
-        F.collect_list("mass").alias("values"),
-        F.count("*").alias("entries"),
-    )
+
+    reach = as_vectors(step)
+    for taken in range(1, steps):
+        # One step, to an item that counts itself, and from there as far as is known.
+        onward = F.arrays_zip(F.array_append("items", F.col("itemid")), F.array_append("values", 1.0))
+        reach = as_vectors(
+            spread(step.join(reach, F.col(TARGET) == F.col("itemid")), SOURCE, paths * width**taken)
+            .select(SOURCE, "mass", F.inline(onward).alias(TARGET, "onward_mass"))
+            .groupBy(*EDGE)
+            .agg(F.sum(F.col("mass") * F.col("onward_mass")).alias("mass"))
+        )
+    return reach
 
 
 def walk(profiles: DataFrame, reach: DataFrame, seed_count: int, n: int) -> DataFrame:

@@ -28,12 +28,16 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS_OPTION, "200000"))
 
 
-def spread(rows: DataFrame, key: str, expected_rows: int) -> DataFrame:
-    """Partition by ``key`` for work that will come to ``expected_rows``.
+def spread(rows: DataFrame, key: str, expected_rows: int = 0) -> DataFrame:
+    """Partition by ``key`` ahead of a step that multiplies rows, to ``expected_rows`` if known.
 
-    Adaptive execution sizes tasks by the bytes that enter them, too few where rows then multiply.
+    Adaptive execution would merge the partitions by the few bytes that enter them. Here their
+    number is fixed: the session's, or more where the work calls for it.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if not expected_rows:
+        return rows.repartition(max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))), key)
     waves = min(expected_rows // (cores * ROWS_PER_TASK) + 1, MAX_WAVES)
     return rows.repartition(cores * waves, key)
 
@@ -181,6 +185,16 @@ def top_n(
     return ranked.where(F.col(rank) <= n).drop("_rank")
 
 
-def first_n(rows: DataFrame, order: Order, n: int, name: str) -> DataFrame:
+def first_n(rows: DataFrame, ascending: Order, n: int, name: str) -> DataFrame:
     """The first ``n`` rows of a whole table, numbered. Only each partition's first ``n`` move."""
-    return Groups().with_rank(rows.orderBy(*order).limit(n), order, name)
+    keyed = rows.select(F.struct(*ascending).alias("key"), F.struct("*").alias("row"))
+    head = keyed.orderBy("key").limit(n).agg(F.collect_list(F.struct("key", "row")).alias("rows"))
+    numbered = head.select(F.posexplode(F.sort_array("rows")["row"]).alias("index", "row"))
+    return numbered.select("row.*", (F.col("index") + 1).alias(name))
+
+
+def with_overall(summary: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
+    """Attach aggregates over a summary of a few rows to each, computing the summary only once."""
+    named = (value.alias(name) for name, value in aggregates.items())
+    gathered = summary.agg(F.collect_list(F.struct("*")).alias("_rows"), *named)
+    return gathered.select(F.inline("_rows"), *aggregates)

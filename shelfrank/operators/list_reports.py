@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.scores import discount, share
 from shelfrank.operators.decision import list_heads
-from shelfrank.operators.groups import Groups, by_group_size
+from shelfrank.operators.groups import by_group_size, with_overall
 from shelfrank.sources.scratch import materialize
 
 
@@ -19,8 +19,7 @@ def _items_by(position: str, among: Column) -> Column:
 def source_shares(lists: DataFrame) -> DataFrame:
     """How many listed rows each candidate source supplied, and which share of all that is."""
     counts = lists.groupBy("source").agg(F.count("*").alias("item_count"))
-    # One row per source is left, so a window over all of them is small.
-    totalled = Groups().with_aggregates(counts, {"total": F.sum("item_count")})
+    totalled = with_overall(counts, {"total": F.sum("item_count")})
     return totalled.withColumn("item_share", F.col("item_count") / F.col("total")).drop("total")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.config import DEFAULTS, Settings
 from shelfrank.operators.cooccurrence import both_ways, links
-from shelfrank.operators.groups import max_group_rows, rank_rows
+from shelfrank.operators.groups import max_group_rows, rank_rows, spread
 from shelfrank.operators.profiles import leading
 from shelfrank.operators.signals import PAIR
 from shelfrank.operators.vector_sums import measure_loads, settle, sum_vectors, top_sums
@@ -78,14 +78,16 @@ def strongest_related(
     tails = index.where(F.col("chunk") > 0).select(
         "item_id", "chunk", F.inline(F.arrays_zip("items", "values")).alias("itemid", "score")
     )
+    open_sums = sums.where("is_open").select(*PAIR, "score")
     unread = (
-        sums.where("is_open")
-        .select(*PAIR)
+        open_sums.drop("score")
         .join(reads.where(F.col("slack") > 0), "visitorid")
         .join(tails, ["item_id", "itemid"])
         .where(F.col("chunk") >= F.col("chunks"))
+        .select(*PAIR, "score")
     )
-    return settle(sums, n, unread)
+    completed = open_sums.union(unread).groupBy(*PAIR).agg(F.sum("score").alias("score"))
+    return settle(sums, n, completed)
 
 
 def nearly_strongest_related(
@@ -134,7 +136,7 @@ def _plan_reads(seeds: DataFrame, index: DataFrame, n: int, exact: bool) -> Data
         F.count("*").alias("length"), F.sort_array(F.collect_list(mark), False).alias("marks")
     )
     least_level = F.greatest(F.ceil(F.log2((n + F.col("touched")) / CHUNK_ENTRIES)), F.lit(0))
-    lists = seeds.join(outlines, "item_id", "left").withColumns(
+    lists = spread(seeds.join(outlines, "item_id", "left"), "visitorid").withColumns(
         {"length": F.coalesce("length", F.lit(1)), "level": least_level.cast("int")}
     )
     left_unread = F.coalesce(F.get("marks", F.col("level")), F.lit(0))

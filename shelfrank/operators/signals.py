@@ -66,9 +66,10 @@ def latest_time(totals: DataFrame) -> DataFrame:
 
 
 def with_recency(totals: DataFrame, half_life_days: float = DEFAULTS.half_life_days) -> DataFrame:
-    """The complete pairs among ``totals``, with the ``recency_score`` of their latest signal."""
+    """The complete pairs of ``totals``, with their last signal's ``age_ms`` and ``recency_score``."""
     age_ms = latest_time(totals).scalar() - F.col("last_ms")
-    return totals.where(has_ids()).withColumn("recency_score", decay(age_ms, half_life_days))
+    aged = totals.where(has_ids()).withColumn("age_ms", age_ms)
+    return aged.withColumn("recency_score", decay(F.col("age_ms"), half_life_days))
 
 
 def popularity(rows: DataFrame, weight: str = "interaction_weight") -> DataFrame:

@@ -66,13 +66,15 @@ def _split_into_lanes(rows: DataFrame, heavy: DataFrame) -> DataFrame:
     )
 
 
-def settle(sums: DataFrame, n: int, additions: DataFrame | None = None) -> DataFrame:
-    """Rank the visitors that written-out ``sums`` leave unranked, after adding what they missed."""
-    ranked = sums.where(F.col("rank").isNotNull()).select(*PAIR, "score", "rank")
-    pending = sums.where(F.col("rank").isNull()).select(*PAIR, "score")
-    if additions is not None:
-        pending = pending.union(additions.select(*pending.columns))
-        pending = pending.groupBy(*PAIR).agg(F.sum("score").alias("score"))
+def settle(sums: DataFrame, n: int, completed: DataFrame | None = None) -> DataFrame:
+    """Rank the visitors that written-out ``sums`` leave unranked.
+
+    ``completed`` has the final ``score`` of every open sum, if there are any.
+    """
+    ranked = sums.where("rank IS NOT NULL").select(*PAIR, "score", "rank")
+    pending = sums.where("rank IS NULL AND NOT is_open").select(*PAIR, "score")
+    if completed is not None:
+        pending = pending.unionByName(completed)
     order = [comparable(F.col("score")).desc(), "itemid"]
     return ranked.union(top_n(pending, ["visitorid"], order, n, "rank"))
 

@@ -14,15 +14,15 @@ from shelfrank.config import DEFAULTS, PURCHASE, Settings, Weights
 from shelfrank.functions.events import MAX_ABS_MS, is_purchase
 from shelfrank.functions.scores import lift_percent, reported, share
 from shelfrank.operators import metrics
-from shelfrank.operators.candidates import GLOBAL, SOURCES
+from shelfrank.operators.candidates import GLOBAL, MARGIN, SOURCES, most_profitable_nearby
 from shelfrank.operators.decision import boosted_score, decision_score, reorder, with_standing
-from shelfrank.operators.groups import Groups, LargeGroups
+from shelfrank.operators.groups import Groups, LargeGroups, spread, with_overall
 from shelfrank.operators.metrics import BASELINE, DECISION, METRICS
-from shelfrank.operators.ranking import FEATURES
+from shelfrank.operators.ranking import FEATURES, assemble_features
 from shelfrank.operators.signals import PAIR, pair_totals, to_signals, with_attributes
 from shelfrank.operators.split import Split, time_positions, timed_log
 from shelfrank.plans.holdout import Holdout, hold_out, hold_out_split
-from shelfrank.plans.recommend import decide
+from shelfrank.plans.recommend import Recommendations, decide
 from shelfrank.plans.scenarios import Scenario, evaluate_scenarios
 from shelfrank.session import side_by_side
 from shelfrank.sources.scratch import materialize
@@ -68,7 +68,7 @@ def sweep_alpha(run: Holdout, alphas: Sequence[float] = ALPHAS) -> DataFrame:
 
     is_swept, earned = F.col("alpha").isNotNull(), F.col("position_weighted_yield")
     own = F.struct(reported(F.col("ndcg"), 4).alias("ndcg"), reported(earned, 2).alias("earned"))
-    compared = Groups().with_aggregates(
+    compared = with_overall(
         metrics.summarize(scores, ["alpha"]),
         {"base": F.max(F.when(~is_swept, earned)), "rivals": F.collect_list(F.when(is_swept, own))},
     )
@@ -124,6 +124,21 @@ def ablate_sources(run: Holdout) -> DataFrame:
     )
 
 
+def try_margin_source(run: Holdout, catalog: DataFrame) -> DataFrame:
+    """Score both orders without and with a fourth, least trusted source of high-margin items.
+
+    It shows whether margin belongs in retrieval, or only in the reordering of relevant items.
+    """
+    settings = run.settings
+    touched = run.totals.join(run.visitors, "visitorid", "left_semi")
+    extra = most_profitable_nearby(touched, catalog, settings.n_per_source)
+    offers = run.recommendations.offers
+    offers = offers.union(assemble_features(extra, run.totals).select(*offers.columns))
+    scenarios = [Scenario("three", settings, left_out=MARGIN), Scenario("with_margin", settings)]
+    widened = Recommendations(spread(offers, "visitorid"), settings)
+    return evaluate_scenarios(widened, run.truth, scenarios).withColumnRenamed("name", "sources")
+
+
 def compare_scoring_variants(run: Holdout) -> DataFrame:
     """Set the reorder-only rule against bolder formulas that pick their own list from the pool.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfrank.config import DEFAULTS, Settings
 from shelfrank.functions.scores import reported, share
 from shelfrank.operators import list_reports, metrics, significance
+from shelfrank.operators.groups import spread
 from shelfrank.operators.metrics import BASELINE, DECISION
 from shelfrank.operators.signals import pair_totals, to_signals, with_margin
 from shelfrank.operators.split import Split, first_visitors, split_by_time, truth_pairs
@@ -25,12 +26,14 @@ class Holdout:
 
     Attributes:
         split: The events on either side of the split time.
+        totals: The pair totals of the train rows.
         truth: The evaluated visitors' held-out pairs, each with its item's ``margin``.
         visitors: The evaluated visitors.
         recommendations: Their offers, pools and lists.
     """
 
     split: Split
+    totals: DataFrame
     truth: DataFrame
     visitors: DataFrame
     recommendations: Recommendations
@@ -42,7 +45,7 @@ class Holdout:
 
     def reusable(self) -> Holdout:
         """The same run with its offers written out, for callers that derive several results."""
-        offers = materialize(self.recommendations.offers, "offers").repartition("visitorid")
+        offers = spread(materialize(self.recommendations.offers, "offers"), "visitorid")
         return replace(self, recommendations=Recommendations(offers, self.settings))
 
     def evaluation(self) -> Evaluation:
@@ -144,4 +147,4 @@ def hold_out_split(
         totals.sparkSession, partial(materialize, totals, "pairs"), collect_truth
     )
     offers = retrieve(totals, catalog, visitors, settings)
-    return Holdout(split, truth, visitors, Recommendations(offers, settings))
+    return Holdout(split, totals, truth, visitors, Recommendations(offers, settings))

@@ -29,7 +29,7 @@ from shelfrank.operators.candidates import (
 from shelfrank.operators.decision import decision_score, reorder, with_standing
 from shelfrank.operators.groups import Groups, spread
 from shelfrank.operators.neighbors import index_neighbors, strongest_related
-from shelfrank.operators.profiles import build_profiles, leading
+from shelfrank.operators.profiles import build_profiles, favorites, leading
 from shelfrank.operators.ranking import rank_scaled, scale_features
 from shelfrank.operators.signals import (
     latest_time,
@@ -106,9 +106,9 @@ class ItemModel:
         )
         contact = ("user_preference_score", (now_ms - F.col("last_ms")).alias("age_ms"))
         by_popularity = (GLOBAL, "popularity_score", "popularity_rank")
-        favorites = leading(profiles, settings.n_per_source)
+        history = leading(profiles, settings.n_per_source)
         personal = (
-            offers(favorites, HISTORY, "user_preference_score", "favorite_rank", *contact)
+            offers(history, HISTORY, "user_preference_score", "favorite_rank", *contact)
             .union(offers(profiles.join(self.popular, "itemid"), *by_popularity, *contact))
             .unionByName(offers(related, COOCCURRENCE, "score", "rank"), allowMissingColumns=True)
             .join(self.items.select("itemid", *ITEM_FEATURES), "itemid", "left")
@@ -156,8 +156,8 @@ def retrieve(
         return items, materialize(most_popular(items, settings.n_per_source), "popular")
 
     def learn_graph() -> DataFrame:
-        index = index_neighbors(pairs, settings.robot_guard, only=None if everyone else served)
-        return materialize(index, "neighbors")
+        seeds = None if everyone else favorites(served, settings.seed_count)
+        return materialize(index_neighbors(pairs, settings.robot_guard, only=seeds), "neighbors")
 
     neighbors, (items, popular), profiles, now_ms = side_by_side(
         totals.sparkSession,

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfrank.config import DEFAULTS, Settings, Weights
+from shelfrank.operators.groups import spread
 from shelfrank.operators.metrics import BASELINE, DECISION
 from shelfrank.operators.ranking import FEATURES
 from shelfrank.operators.signals import PAIR
@@ -56,7 +57,7 @@ class _Judge:
     def __init__(self, run: Holdout):
         pools = materialize(run.recommendations.pools(), "pools")
         winnable = pools.join(run.truth, PAIR, "left_semi").select("visitorid").distinct()
-        offers = materialize(pools.join(winnable, "visitorid"), "winnable").repartition("visitorid")
+        offers = spread(materialize(pools.join(winnable, "visitorid"), "winnable"), "visitorid")
         self._run = Recommendations(offers, run.settings)
         self._truth = run.truth
         self._audience = F.lit(pools.select("visitorid").distinct().count())

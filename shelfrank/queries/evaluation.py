@@ -71,6 +71,12 @@ def source_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.ablate_sources(inputs.holdout(spark, data_dir))
 
 
+def margin_source_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metrics if high-margin items were retrieved as a fourth source."""
+    catalog = inputs.catalog(spark, data_dir)
+    return experiments.try_margin_source(inputs.holdout(spark, data_dir), catalog)
+
+
 def candidate_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stage at which later purchases get lost."""
     return experiments.recall_by_stage(inputs.holdout(spark, data_dir))

@@ -9,6 +9,7 @@ from shelfrank.queries.inputs_sql import (
     STANDARD_RUN,
     decided_from,
     lists_for,
+    margin_offers_for,
     report_of,
     scores_of,
     signals_of,
@@ -138,6 +139,17 @@ SOURCE_ABLATION = statement(
     FROM runs LEFT JOIN everyone USING (run) GROUP BY left_out""",
 )
 
+MARGIN_SOURCE_TRIAL = statement(
+    SPLIT,
+    signals_of("train"),
+    lists_for("truth", further_source=margin_offers_for("truth"), runs=f"""
+        SELECT standard.* REPLACE (name AS run, lacking AS left_out) FROM ({STANDARD_RUN}) standard,
+            (VALUES ('three', 'margin'), ('with_margin', 'none')) trials(name, lacking)"""),
+    _SCORES,
+    f"""SELECT run AS sources, list_order, count(visitorid) AS visitor_count, {SIX_METRICS}
+    FROM (FROM runs, {_ORDERS}) LEFT JOIN scores USING (run, list_order) GROUP BY ALL""",
+)
+
 CANDIDATE_RECALL = statement(_holdout(), """
     staged AS (
         SELECT source AS stage, visitorid, itemid FROM offers

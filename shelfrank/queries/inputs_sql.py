@@ -74,6 +74,17 @@ def related_for(visitors: str, pairs: str = "pairs") -> str:
         ) ANTI JOIN {pairs} USING (visitorid, itemid))"""
 
 
+def margin_offers_for(visitors: str) -> str:
+    """The select of the best earners in the categories that the visitors have touched."""
+    return f"""
+    SELECT visitorid, itemid, 'margin' AS source, margin AS candidate_score,
+        row_number() OVER (PARTITION BY visitorid ORDER BY margin DESC, itemid) AS place
+    FROM (SELECT DISTINCT visitorid, category_id FROM pairs JOIN item_catalog USING (itemid))
+        JOIN item_catalog USING (category_id)
+    WHERE margin IS NOT NULL AND visitorid IN (SELECT visitorid FROM {visitors})
+    QUALIFY place <= 50"""
+
+
 def split_of(log: str) -> str:
     """``by_position``, ``split``, ``train``, ``test`` and ``truth`` of a log."""
     return f"""
@@ -155,7 +166,11 @@ def reranked(name: str, catalog: str = "item_catalog", scope: str = "ranker, vis
 
 
 def lists_for(
-    visitors: str, runs: str = STANDARD_RUN, catalog: str = "item_catalog", pairs: str = "pairs"
+    visitors: str,
+    runs: str = STANDARD_RUN,
+    catalog: str = "item_catalog",
+    pairs: str = "pairs",
+    further_source: str = "",
 ) -> str:
     """``offers``, ``pools``, ``ranked`` and ``lists`` of the visitors, once per row of ``runs``."""
     heads = "(FROM ranked WHERE behavioral_rank <= top_k)"
@@ -169,6 +184,7 @@ def lists_for(
             UNION ALL SELECT visitorid, itemid, 'cooccurrence', score, place FROM related
             UNION ALL SELECT visitorid, itemid, 'global', popularity_score, place
             FROM served, (FROM popularity WHERE place <= (SELECT max(n_per_source) FROM runs))
+            {further_source and f"UNION ALL ({further_source})"}
         ) ON place <= n_per_source AND source <> left_out),
     pools AS (
         SELECT merged.*, coalesce(margin, 0) AS margin

@@ -5,6 +5,7 @@ from shelfrank.queries.inputs_sql import (
     LIST_COLUMNS,
     SIGNALS,
     lists_for,
+    margin_offers_for,
     related_for,
     statement,
 )
@@ -27,12 +28,9 @@ COOCCURRENCE_CANDIDATES = f"""
     SELECT visitorid, itemid, 'cooccurrence' AS source, score AS candidate_score
     FROM ({ALL_COOCCURRENCE_SCORES}) WHERE place <= 50"""
 
-MARGIN_CANDIDATES = statement(SIGNALS, """
-    SELECT visitorid, itemid, 'margin' AS source, margin AS candidate_score
-    FROM (SELECT DISTINCT visitorid, category_id FROM pairs JOIN item_catalog USING (itemid))
-        JOIN item_catalog USING (category_id)
-    WHERE margin IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY visitorid ORDER BY margin DESC, itemid) <= 50""")
+MARGIN_CANDIDATES = statement(
+    SIGNALS, f"SELECT * EXCLUDE (place) FROM ({margin_offers_for('pairs')})"
+)
 
 CANDIDATE_POOL = statement(_LISTS, "SELECT visitorid, itemid, source, candidate_score FROM pools")
 

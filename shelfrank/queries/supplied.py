@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.config import DEFAULTS
 from shelfrank.operators import candidates, decision, ranking, signals
+from shelfrank.operators.candidates import CANDIDATE_COLUMNS
 from shelfrank.operators.groups import by_group_size
-from shelfrank.operators.signals import PAIR
 from shelfrank.queries import inputs
 from shelfrank.sources.scratch import materialize
 from shelfrank.sources.tables import read_table
 
-CANDIDATE_COLUMNS = [*PAIR, "source", "candidate_score"]
 SLOT_COLUMNS = [*decision.LIST_KEYS, "slot", "itemid"]
 
 

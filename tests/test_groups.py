@@ -60,7 +60,7 @@ def test_top_n_keeps_the_head_of_every_group(rows, n):
 
 
 def test_first_n_numbers_the_head_of_a_table(rows):
-    first = first_n(rows, [F.desc("id")], 2, "rank")
+    first = first_n(rows, [-F.col("id")], 2, "rank")
     assert sorted(first.select("rank", "id").collect()) == [(1, 302), (2, 301)]
 
 

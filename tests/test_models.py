@@ -95,7 +95,7 @@ def test_embedding_neighbors_are_truly_near_and_share_categories(spark, shops, e
 
 
 def test_search_fills_every_list_through_crowded_cells_and_barred_items(spark, monkeypatch):
-    for name, size in (("ITEMS_PER_CELL", 20), ("TILE_ITEMS", 16), ("TILE_QUERIES", 8)):
+    for name, size in (("CELLS_PER_ROOT_OF_ITEMS", 0.6), ("TILE_ITEMS", 16), ("TILE_QUERIES", 8)):
         monkeypatch.setattr(vector_search, name, size)
     points = np.random.default_rng(1).normal(size=(150, 4))
     points[:50] = points[0]
