@@ -4,36 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.operators.groups import RUNNING_MAX, Groups, by_group_size
+from shelfrank.sources.scratch import materialize
+
 
 def with_latest(
-    rows: DataFrame, facts: DataFrame, keys: Sequence[str], time: str, value: str, span: int
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], time: str, value: str
 ) -> DataFrame:
-    """Attach to each row the ``value`` of its key's latest fact at or before the row's time.
+    """Attach to each row the ``value`` of its key's latest fact at or before the row's ``time``.
 
-    ``facts`` holds one non-null value per key and ``time``, an integer in both frames. Rows and
-    facts are sorted together rather than paired. A key's timeline is cut into stretches of ``span``
-    that are handled apart, each starting from what the stretches before it leave, so even a key
-    with most of the rows is spread over many tasks.
+    ``facts`` holds one value per key and time. Rows and facts are put on one timeline rather than
+    paired, so a key with many of both costs their sum and not their product.
     """
-    stretch = [*keys, "_stretch"]
-    timeline = (
-        facts.select(*keys, time, value, F.lit(False).alias("_is_row"))
-        .unionByName(rows.withColumn("_is_row", F.lit(True)), allowMissingColumns=True)
-        .withColumn("_stretch", F.floor(F.col(time) / span))
-    )
-    closing = F.max_by(value, F.when(~F.col("_is_row"), F.col(time)))
-    earlier = Window.partitionBy(*keys).orderBy("_stretch")
-    inherited = F.last(closing, True).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-    openings = timeline.groupBy(*stretch).agg(inherited.alias("_opening"))
-
-    so_far = Window.partitionBy(*stretch).orderBy(time, "_is_row")
-    latest = F.last(value, True).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
-    return (
-        timeline.withColumn(value, latest)
-        .where("_is_row")
-        .join(openings, stretch)
-        .select(*rows.columns, F.coalesce(value, "_opening").alias(value))
-    )
+    fact = F.struct(time, value).alias("_fact")
+    timeline = rows.unionByName(facts.select(*keys, time, fact), allowMissingColumns=True)
+    is_row = F.col("_fact").isNull()
+
+    def carry_forward(part: DataFrame, groups: Groups) -> DataFrame:
+        return groups.with_running(part, [time, is_row], F.col("_fact"), "_latest", RUNNING_MAX)
+
+    carried = by_group_size(materialize(timeline, "timeline"), keys, carry_forward)
+    return carried.where(is_row).select(*rows.columns, F.col("_latest")[value].alias(value))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators.cooccurrence import EDGE
 from shelfrank.operators.groups import Groups, by_group_size
+from shelfrank.operators.shuffles import join_skewed
 from shelfrank.operators.signals import distinct_pairs
 from shelfrank.sources.scratch import materialize
 
@@ -34,7 +35,7 @@ def _ordered_audiences(signals: DataFrame, min_audience: int) -> DataFrame:
         return items.with_rank(eligible, ["touched", "visitorid"], "place")
 
     sizes = pairs.groupBy("itemid").count()
-    placed = by_group_size(pairs.join(activity, "visitorid"), ["itemid"], order, sizes)
+    placed = by_group_size(join_skewed(pairs, activity, "visitorid"), ["itemid"], order, sizes)
     # A visitor of a single item fills a place but can't be shared.
     return materialize(placed.where(F.col("touched") > 1).drop("touched"), "audiences")
 

@@ -1,4 +1,4 @@
-"""The item graph: which items the same people look at, or buy in one order."""
+"""The item graph: which items the same people look at."""
 
 from __future__ import annotations
 
@@ -6,10 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.config import DEFAULTS
-from shelfrank.functions.events import is_purchase
 from shelfrank.operators.groups import top_n
 from shelfrank.operators.signals import PAIR
-from shelfrank.sources.scratch import materialize
 
 EDGE = ["item_id", "related_item_id"]
 
@@ -56,64 +54,3 @@ def both_ways(one_way: DataFrame) -> DataFrame:
 def strongest_neighbors(edges: DataFrame, n: int) -> DataFrame:
     """Each item's ``n`` strongest edges, numbered by ``related_rank``."""
     return top_n(edges, ["item_id"], [F.desc("strength"), "related_item_id"], n, "related_rank")
-
-
-def basket_rules(events: DataFrame) -> DataFrame:
-    """Cross-selling rules: the ordered item pairs that share at least two orders.
-
-    No order's size is limited, yet a huge order never has its pairs listed. With orders ranked by
-    size, an item's largest is set aside. Two items that share two orders still meet in the lesser
-    one, and the only shared order that can be missing from their count is the lesser of the two
-    set aside, which is looked up.
-    """
-    lines = materialize(
-        events.where(is_purchase()).select("transactionid", "itemid").dropna().distinct(), "lines"
-    )
-    sizes = lines.groupBy("transactionid").agg(F.count("*").alias("size"))
-    ranked = lines.join(sizes, "transactionid").withColumn(
-        "basket", F.struct("size", "transactionid")
-    )
-    items = ranked.groupBy("itemid").agg(
-        F.count("*").alias("baskets"), F.max("basket").alias("largest")
-    )
-    lesser = materialize(
-        ranked.join(items, "itemid")
-        .where(F.col("basket") != F.col("largest"))
-        .select("transactionid", "itemid", "baskets", F.col("largest.size").alias("largest_size"),
-                F.col("largest.transactionid").alias("largest_id")),
-        "lesser-lines",
-    )
-
-    def standing(side: str) -> Column:
-        return F.struct(f"{side}.largest_size", f"{side}.largest_id", f"{side}.itemid")
-
-    met = (
-        lesser.alias("a")
-        .join(lesser.alias("b"), "transactionid")
-        .where(standing("a") < standing("b"))
-        .groupBy(
-            F.col("a.itemid").alias("item_id"),
-            F.col("b.itemid").alias("related_item_id"),
-            F.col("a.largest_id").alias("transactionid"),
-            F.col("a.baskets").alias("first_baskets"),
-            F.col("b.baskets").alias("second_baskets"),
-        )
-        .count()
-    )
-    set_aside = lines.select(
-        "transactionid", F.col("itemid").alias("related_item_id"), F.lit(1).alias("also")
-    )
-    shared = (
-        met.join(set_aside, ["transactionid", "related_item_id"], "left")
-        .withColumn("basket_count", F.col("count") + F.coalesce("also", F.lit(0)))
-        .where(F.col("basket_count") >= 2)
-        .withColumn("first_item", F.col("item_id"))
-    )
-    is_forward = F.col("item_id") == F.col("first_item")
-    own = F.when(is_forward, F.col("first_baskets")).otherwise(F.col("second_baskets"))
-    other = F.when(is_forward, F.col("second_baskets")).otherwise(F.col("first_baskets"))
-    confidence = F.col("basket_count") / own
-    lift = confidence * sizes.agg(F.count("*")).scalar() / other
-    return both_ways(shared).select(
-        *EDGE, "basket_count", confidence.alias("confidence"), lift.alias("lift")
-    )

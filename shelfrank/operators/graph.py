@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.operators.cooccurrence import EDGE
-from shelfrank.operators.groups import spread
 from shelfrank.operators.profiles import leading
+from shelfrank.operators.shuffles import join_skewed, spread
 from shelfrank.operators.vector_sums import measure_loads, top_sums
 from shelfrank.sources.scratch import materialize
 
@@ -50,16 +50,16 @@ def connected_components(links: DataFrame) -> DataFrame:
         return counts.where("leaf = 1 AND n > 1").isEmpty()
 
     while not is_finished(stars):
-        lifted = stars.join(least_neighbors(stars, "low"), "low", "left").select(
+        lifted = join_skewed(stars, least_neighbors(stars, "low"), "low", "left").select(
             F.coalesce("least", low).alias("low"), high
         )
-        regrouped = lifted.join(least_neighbors(lifted, "high"), "high").select(
+        regrouped = join_skewed(lifted, least_neighbors(lifted, "high"), "high").select(
             F.col("least").alias("low"), F.when(low == F.col("least"), high).otherwise(low)
         )
         stars = materialize(regrouped.toDF("low", "high").distinct(), "stars")
 
     sizes = stars.groupBy("low").agg((F.count("*") + 1).alias("component_size"))
-    members = stars.join(sizes, "low").unionByName(sizes.withColumn("high", low))
+    members = join_skewed(stars, sizes, "low").unionByName(sizes.withColumn("high", low))
     return members.select(high.alias("itemid"), low.alias("component_id"), "component_size")
 
 
@@ -135,7 +135,7 @@ def communities(edges: DataFrame, moves_per_level: int = 2, min_gain: float = 0.
             break
     membership = materialize(membership, "membership")
     names = membership.groupBy("community").agg(F.min("itemid").alias("community_id"))
-    return membership.join(names, "community").select("itemid", "community_id")
+    return join_skewed(membership, names, "community").select("itemid", "community_id")
 
 
 def _move_to_best_community(graph: DataFrame, nodes: DataFrame, weight: int, move: int) -> DataFrame:
@@ -155,7 +155,7 @@ def _move_to_best_community(graph: DataFrame, nodes: DataFrame, weight: int, mov
     gain = F.col("pull") - total * (others / weight)
     chosen = (
         options.join(nodes.select("itemid", "total", "community"), "itemid")
-        .join(sizes, "option")
+        .transform(join_skewed, sizes, "option")
         .groupBy("itemid", "total", "community")
         .agg(
             F.max(F.struct(gain, is_own, "size", "option")).alias("best"),

@@ -9,37 +9,33 @@ fatal for a robot that holds a third of the rows. :class:`Groups` is the window
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfrank.operators.shuffles import join_skewed
 from shelfrank.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
 MAX_GROUP_ROWS_OPTION = "spark.shelfrank.maxGroupRows"
 
-ROWS_PER_TASK = 2_000_000
-MAX_WAVES = 64
-
 
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one group that a single task is given."""
     return int(spark.conf.get(MAX_GROUP_ROWS_OPTION, "200000"))
 
 
-def spread(rows: DataFrame, key: str, expected_rows: int = 0) -> DataFrame:
-    """Partition by ``key`` ahead of a step that multiplies rows, to ``expected_rows`` if known.
+class Accumulator(NamedTuple):
+    """An aggregate function, and the way to combine two of its results, either possibly null."""
 
-    Adaptive execution would merge the partitions by the few bytes that enter them. Here their
-    number is fixed: the session's, or more where the work calls for it.
-    """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if not expected_rows:
-        return rows.repartition(max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))), key)
-    waves = min(expected_rows // (cores * ROWS_PER_TASK) + 1, MAX_WAVES)
-    return rows.repartition(cores * waves, key)
+    aggregate: Callable[[Column | str], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+RUNNING_TOTAL = Accumulator(F.sum, lambda first, second: F.coalesce(first + second, first, second))
+RUNNING_MAX = Accumulator(F.max, F.greatest)
 
 
 class Groups:
@@ -64,14 +60,18 @@ class Groups:
             rows, {name: F.percentile(column, q) for name, (column, q) in wanted.items()}
         )
 
-    def with_running_total(
-        self, rows: DataFrame, order: Order, amount: Column, name: str
+    def with_running(
+        self,
+        rows: DataFrame,
+        order: Order,
+        value: Column,
+        name: str,
+        accumulator: Accumulator = RUNNING_TOTAL,
     ) -> DataFrame:
-        """Attach the sum of ``amount`` over the group up to and including each row."""
+        """Attach ``value`` as accumulated over the group up to and including each row."""
         so_far = Window.partitionBy(*self.keys).orderBy(*order)
-        return rows.withColumn(
-            name, F.sum(amount).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
-        )
+        so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return rows.withColumn(name, accumulator.aggregate(value).over(so_far))
 
     def with_rank(self, rows: DataFrame, order: Order, name: str) -> DataFrame:
         """Number each group's rows from 1."""
@@ -95,7 +95,8 @@ class LargeGroups(Groups):
             .groupBy(*series.keys, "_value")
             .count()
         )
-        counts = series.with_running_total(counts, ["_value"], F.col("count"), "_through", "_size")
+        counts = series.with_aggregates(materialize(counts, "values"), {"_size": F.sum("count")})
+        counts = series.with_running(counts, ["_value"], F.col("count"), "_through")
 
         def quantile(column: str, fraction: float) -> Column:
             position = F.when(F.col("_column") == column, fraction * (F.col("_size") - 1))
@@ -106,34 +107,29 @@ class LargeGroups(Groups):
         named = (quantile(*which).alias(name) for name, which in wanted.items())
         return self._attach(rows, counts.groupBy(*self.keys).agg(*named))
 
-    def with_running_total(self, rows, order, amount, name, total_name: str | None = None):
-        """Cut the order into ranges, total each range, and run inside ranges from their offsets.
-
-        ``total_name`` attaches the group's whole total too, at no further cost.
-        """
+    def with_running(self, rows, order, value, name, accumulator=RUNNING_TOTAL):
+        """Cut the order into ranges, and run inside each from what the earlier ranges come to."""
         ranged = rows.repartitionByRange(*self.keys, *order)
         # Range bounds come from a sample, so both readers below must see one written copy.
         ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()), "ranges")
-        ranges, groups = Groups(*self.keys, "_range"), Groups(*self.keys)
+        ranges, (aggregate, combine) = Groups(*self.keys, "_range"), accumulator
 
-        offsets = ranged.groupBy(*ranges.keys).agg(F.sum(amount).alias("_own"))
-        offsets = groups.with_running_total(offsets, ["_range"], F.col("_own"), "_end")
-        if total_name:
-            offsets = groups.with_aggregates(offsets, {total_name: F.sum("_own")})
+        earlier = Window.partitionBy(*self.keys).orderBy("_range")
+        before = aggregate(aggregate(value)).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
         return (
-            ranges.with_running_total(ranged, order, amount, name)
-            .join(offsets, ranges.keys)
-            .withColumn(name, F.col(name) + (F.col("_end") - F.col("_own")))
-            .drop("_range", "_own", "_end")
+            ranges.with_running(ranged, order, value, name, accumulator)
+            .join(ranged.groupBy(*ranges.keys).agg(before.alias("_before")), ranges.keys)
+            .withColumn(name, combine(F.col("_before"), F.col(name)))
+            .drop("_range", "_before")
         )
 
     def with_rank(self, rows, order, name):
-        counted = self.with_running_total(rows, order, F.lit(1), name)
+        counted = self.with_running(rows, order, F.lit(1), name)
         return counted.withColumn(name, F.col(name).cast("int"))
 
     def _attach(self, rows: DataFrame, per_group: DataFrame) -> DataFrame:
         if self.keys:
-            return rows.join(materialize(per_group, "group-stats"), self.keys, "left")
+            return join_skewed(rows, materialize(per_group, "group-stats"), self.keys, "left")
         only_row = per_group.select(F.struct("*")).scalar()
         return rows.withColumn("_stats", only_row).select(*rows.columns, "_stats.*")
 

@@ -9,6 +9,7 @@ from shelfrank.config import CART, DEFAULTS, PURCHASE, VIEW
 from shelfrank.functions.events import has_ids, has_valid_time, rejection_reason
 from shelfrank.functions.scores import comparable, decay
 from shelfrank.operators.groups import top_n
+from shelfrank.operators.shuffles import join_skewed
 from shelfrank.operators.signals import PAIR, with_attributes
 from shelfrank.sources.scratch import materialize
 
@@ -100,11 +101,13 @@ def funnel(signals: DataFrame, catalog: DataFrame) -> DataFrame:
         .agg(F.min(time_of(VIEW)).alias("first_view"), F.max(time_of(PURCHASE)).alias("last_buy"))
         .dropna(subset="first_view")
     )
-    carts = signals.where(F.col("event") == CART).select(*PAIR, "timestamp_ms")
+    viewed = materialize(viewed, "viewed")
+    carts = signals.where(F.col("event") == CART).select(*PAIR, "timestamp_ms").distinct()
     is_carted = F.col("timestamp_ms") >= F.col("first_view")
     is_bought = is_carted & (F.col("timestamp_ms") <= F.col("last_buy"))
     steps = (
-        viewed.join(carts, PAIR, "left")
+        join_skewed(carts, viewed, PAIR)
+        .unionByName(viewed, allowMissingColumns=True)
         .groupBy(*PAIR)
         .agg(F.bool_or(is_carted).alias("carted"), F.bool_or(is_bought).alias("bought"))
     )

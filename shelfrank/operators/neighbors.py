@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from shelfrank.config import DEFAULTS, Settings
 from shelfrank.operators.cooccurrence import both_ways, links
-from shelfrank.operators.groups import max_group_rows, rank_rows, spread
+from shelfrank.operators.groups import max_group_rows, rank_rows
 from shelfrank.operators.profiles import leading
+from shelfrank.operators.shuffles import join_skewed, spread
 from shelfrank.operators.signals import PAIR
 from shelfrank.operators.vector_sums import measure_loads, settle, sum_vectors, top_sums
 from shelfrank.sources.scratch import materialize
@@ -43,7 +44,7 @@ def index_neighbors(
     item_id = F.col("itemid").alias("item_id")
     edges = both_ways(links(pairs, robot_guard))
     if only is not None:
-        edges = edges.join(only.select(item_id).distinct(), "item_id", "left_semi")
+        edges = join_skewed(edges, only.select(item_id).distinct(), "item_id", "left_semi")
     # The guard bounds the neighbors that one visitor adds, so long lists have large audiences.
     audiences = pairs.groupBy(item_id).count()
     order = [F.desc("strength"), "related_item_id"]
@@ -136,7 +137,7 @@ def _plan_reads(seeds: DataFrame, index: DataFrame, n: int, exact: bool) -> Data
         F.count("*").alias("length"), F.sort_array(F.collect_list(mark), False).alias("marks")
     )
     least_level = F.greatest(F.ceil(F.log2((n + F.col("touched")) / CHUNK_ENTRIES)), F.lit(0))
-    lists = spread(seeds.join(outlines, "item_id", "left"), "visitorid").withColumns(
+    lists = spread(join_skewed(seeds, outlines, "item_id", "left"), "visitorid").withColumns(
         {"length": F.coalesce("length", F.lit(1)), "level": least_level.cast("int")}
     )
     left_unread = F.coalesce(F.get("marks", F.col("level")), F.lit(0))

@@ -12,6 +12,7 @@ from shelfrank.config import DEFAULTS, Weights
 from shelfrank.functions.scores import comparable, min_max
 from shelfrank.operators.candidates import pool_order
 from shelfrank.operators.groups import Groups, LargeGroups, by_group_size
+from shelfrank.operators.shuffles import join_skewed
 from shelfrank.operators.signals import PAIR, popularity, with_recency
 from shelfrank.sources.scratch import materialize
 
@@ -31,11 +32,8 @@ def assemble_features(
     """Attach preference, recency and popularity from a log's pair totals, 0 where it has none."""
     pairs = with_recency(totals, half_life_days).drop("last_ms")
     items = popularity(totals, "user_preference_score").drop("weight_sum")
-    return (
-        candidates.join(pairs, PAIR, "left")
-        .join(items, "itemid", "left")
-        .fillna(0.0, ["user_preference_score", "recency_score", "popularity_score"])
-    )
+    features = join_skewed(candidates.join(pairs, PAIR, "left"), items, "itemid", "left")
+    return features.fillna(0.0, ["user_preference_score", "recency_score", "popularity_score"])
 
 
 def scale_features(candidates: DataFrame, scope: Groups) -> DataFrame:

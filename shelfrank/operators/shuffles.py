@@ -1,0 +1,41 @@
+"""Two places where adaptive execution needs help: hot join keys, and rows that multiply."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+ROWS_PER_TASK = 2_000_000
+MAX_PARTITIONS = 200_000
+
+
+def join_skewed(
+    rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows``, most of which may share one key, with a table of few rows per key.
+
+    Spark broadcasts ``per_key`` if it proves small, and otherwise splits a hot key's partition over
+    many tasks. But it won't split where the join inherits its partitioning from an aggregate, or
+    hands it on to the next step. Passing the keys through an identity function prevents both.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    identities = {key: F.greatest(key, key) for key in keys}
+    return rows.join(per_key.withColumns(identities), keys, how).withColumns(identities)
+
+
+def spread(rows: DataFrame, key: str, expected_rows: int | None = None) -> DataFrame:
+    """Partition by ``key`` ahead of a step that multiplies rows, to ``expected_rows`` if known.
+
+    Spark would merge the partitions by the few bytes that enter them. Here their number is fixed:
+    enough for the expected rows, or else the session's, and a whole multiple of the cores.
+    """
+    spark = rows.sparkSession
+    if expected_rows is None:
+        wanted = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    else:
+        wanted = min(expected_rows // ROWS_PER_TASK + 1, MAX_PARTITIONS)
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(math.ceil(wanted / cores) * cores, key)

@@ -125,7 +125,7 @@ def split_by_position(events: DataFrame, test_ratio: float = DEFAULTS.test_ratio
     tied = by_group_size(
         log.where(F.col("timestamp_ms") == cut_ms).groupBy(*LOG_COLUMNS).count(),
         ["timestamp_ms"],
-        lambda rows, groups: groups.with_running_total(rows, [key], F.col("count"), "through"),
+        lambda rows, groups: groups.with_running(rows, [key], F.col("count"), "through"),
     )
     edge = tied.where(F.col("through") > offset).orderBy("through").first()
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.scores import comparable
 from shelfrank.functions.sparse import leading_sums
-from shelfrank.operators.groups import max_group_rows, spread, top_n
+from shelfrank.operators.groups import max_group_rows, top_n
+from shelfrank.operators.shuffles import spread
 from shelfrank.operators.signals import PAIR
 from shelfrank.sources.scratch import materialize
 

@@ -16,9 +16,10 @@ from shelfrank.functions.scores import lift_percent, reported, share
 from shelfrank.operators import metrics
 from shelfrank.operators.candidates import GLOBAL, MARGIN, SOURCES, most_profitable_nearby
 from shelfrank.operators.decision import boosted_score, decision_score, reorder, with_standing
-from shelfrank.operators.groups import Groups, LargeGroups, spread, with_overall
+from shelfrank.operators.groups import Groups, LargeGroups, with_overall
 from shelfrank.operators.metrics import BASELINE, DECISION, METRICS
 from shelfrank.operators.ranking import FEATURES, assemble_features
+from shelfrank.operators.shuffles import spread
 from shelfrank.operators.signals import PAIR, pair_totals, to_signals, with_attributes
 from shelfrank.operators.split import Split, time_positions, timed_log
 from shelfrank.plans.holdout import Holdout, hold_out, hold_out_split

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.config import DEFAULTS
-from shelfrank.functions.events import HOUR_MS, has_ids
+from shelfrank.functions.events import has_ids
 from shelfrank.operators import metrics
 from shelfrank.operators.as_of import with_latest
 from shelfrank.operators.decision import list_heads
 from shelfrank.operators.metrics import BASELINE, DECISION
+from shelfrank.operators.shuffles import join_skewed
 from shelfrank.operators.signals import PAIR, with_margin
 from shelfrank.operators.split import truth_pairs
 from shelfrank.sources.scratch import materialize
@@ -27,7 +28,8 @@ def _rankers(lists: DataFrame) -> DataFrame:
 
 
 def _buyers_heads(lists: DataFrame, truth: DataFrame, k: int) -> DataFrame:
-    return list_heads(lists.join(truth.select("visitorid").distinct(), "visitorid", "left_semi"), k)
+    buyers = truth.select("visitorid").distinct()
+    return list_heads(join_skewed(lists, buyers, "visitorid", "left_semi"), k)
 
 
 def _marked_heads(lists: DataFrame, truth: DataFrame, k: int) -> DataFrame:
@@ -104,7 +106,7 @@ def truth_at_purchase_margin(test: DataFrame, catalog: DataFrame, changes: DataF
     purchases = test.where(has_ids()).groupBy(*PAIR).agg(
         (F.min("timestamp_ms") * 1000).alias("micros")
     )
-    dated = with_latest(purchases, history, ["itemid"], "micros", "changed_margin", HOUR_MS * 1000)
+    dated = with_latest(purchases, history, ["itemid"], "micros", "changed_margin")
     return with_margin(dated, catalog).select(
         *PAIR, F.coalesce("changed_margin", "margin").alias("margin")
     )

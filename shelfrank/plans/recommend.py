@@ -27,10 +27,11 @@ from shelfrank.operators.candidates import (
     most_popular,
 )
 from shelfrank.operators.decision import decision_score, reorder, with_standing
-from shelfrank.operators.groups import Groups, spread
+from shelfrank.operators.groups import Groups
 from shelfrank.operators.neighbors import index_neighbors, strongest_related
 from shelfrank.operators.profiles import build_profiles, favorites, leading
 from shelfrank.operators.ranking import rank_scaled, scale_features
+from shelfrank.operators.shuffles import join_skewed, spread
 from shelfrank.operators.signals import (
     latest_time,
     pair_totals,
@@ -148,7 +149,7 @@ def retrieve(
     ``everyone`` promises that they include all visitors of the log, which spares selecting them.
     """
     pairs = totals.where(has_ids())
-    served = pairs if everyone else pairs.join(visitors, "visitorid", "left_semi")
+    served = pairs if everyone else join_skewed(pairs, visitors, "visitorid", "left_semi")
 
     def learn_items() -> tuple[DataFrame, DataFrame]:
         scored = popularity(totals, "user_preference_score")

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfrank.config import DEFAULTS, Settings, Weights
-from shelfrank.operators.groups import spread
 from shelfrank.operators.metrics import BASELINE, DECISION
 from shelfrank.operators.ranking import FEATURES
+from shelfrank.operators.shuffles import spread
 from shelfrank.operators.signals import PAIR
 from shelfrank.operators.split import split_by_time
 from shelfrank.plans.holdout import Holdout, hold_out, hold_out_split

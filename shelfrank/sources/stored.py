@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfrank.operators.shuffles import join_skewed
 from shelfrank.session import side_by_side
 from shelfrank.sources.files import Folder
 from shelfrank.sources.scratch import materialize
@@ -167,11 +168,11 @@ class KeyedTable(StoredTable):
         self._change(changes.to(self.schema).withColumn("_deleted", deleted), label)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``only``, a frame of key columns, just those that match it."""
+        """The current rows; with ``only``, distinct values of key columns, just those rows."""
         live = self.log.live()
         rows = self._scan(live)
         if only is not None:
-            rows = rows.join(only, only.columns, "left_semi")
+            rows = join_skewed(rows, only, only.columns, "left_semi")
         if len(live) > 1:
             latest = F.max("commit").over(Window.partitionBy(*self.keys))
             rows = rows.withColumn("_latest", latest).where(F.col("commit") == F.col("_latest"))

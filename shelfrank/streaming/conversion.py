@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.config import CART, DEFAULTS, PURCHASE
-from shelfrank.functions.events import DAY_MS, HOUR_MS, has_ids, is_purchase, utc_date
+from shelfrank.functions.events import DAY_MS, has_ids, is_purchase, utc_date
 from shelfrank.functions.scores import discount
 from shelfrank.operators.as_of import with_latest
 from shelfrank.operators.decision import LIST_KEYS, list_heads
+from shelfrank.operators.shuffles import join_skewed
 from shelfrank.operators.signals import PAIR, identified_signals, with_margin
 from shelfrank.sources.scratch import materialize
 from shelfrank.sources.stored import KeyedTable, StoredTable
@@ -51,19 +52,21 @@ class ListYield(BatchwiseJob):
         return events.where(is_purchase() & has_ids()).select(*PAIR, "timestamp_ms")
 
     def apply(self, changes: DataFrame, label: str) -> None:
+        copies, earned = F.col("count"), F.col("count") * F.col("margin")
         totals = {
-            "purchase_count": F.count("*"),
-            "hit_count": F.count("position"),
-            "margin_yield": F.sum("margin"),
-            "position_weighted_yield": F.sum(F.col("margin") * discount(F.col("position"))),
+            "purchase_count": F.sum(copies),
+            "hit_count": F.sum(F.when(F.col("position").isNotNull(), copies)),
+            "margin_yield": F.sum(earned),
+            "position_weighted_yield": F.sum(earned * discount(F.col("position"))),
         }
+        purchases = changes.groupBy(*changes.columns).count()
+        listed = join_skewed(purchases, self._completed, "visitorid")
+        counted = listed.where(F.timestamp_millis("timestamp_ms") > F.col("made_at"))
         gains = (
-            changes.join(self._completed, "visitorid")
-            .where(F.timestamp_millis("timestamp_ms") > F.col("made_at"))
-            .join(self._places, [*LIST_KEYS, "itemid"], "left")
+            join_skewed(counted, self._places, [*LIST_KEYS, "itemid"], "left")
             .groupBy("ranker", utc_date(F.col("timestamp_ms")).alias("purchase_date"))
             .agg(*(total.alias(name) for name, total in totals.items()))
-            .fillna(0.0)
+            .fillna(0)
         )
         self._days.merge(gains, label, dict.fromkeys(totals, F.sum))
 
@@ -96,12 +99,12 @@ class CartConversion(BatchwiseJob):
         self._purchases.append(arrived(PURCHASE, "purchase_ms").distinct(), label)
         touched = changes.select(*PAIR).distinct()
         carts = self._carts.read(only=touched).drop("purchase_ms").union(arrived(CART, "cart_ms"))
-        purchases = self._purchases.read().join(touched, PAIR, "left_semi")
+        purchases = join_skewed(self._purchases.read(), touched, PAIR, "left_semi")
         # With time running backwards, the latest purchase so far is the next one.
         matched = with_latest(
             carts.distinct().withColumn("backwards", -F.col("cart_ms")),
             purchases.distinct().withColumn("backwards", -F.col("purchase_ms")),
-            PAIR, "backwards", "purchase_ms", HOUR_MS,
+            PAIR, "backwards", "purchase_ms",
         )
         in_time = F.col("purchase_ms") - F.col("cart_ms") <= self._within_ms
         settled = matched.withColumn("purchase_ms", F.when(in_time, F.col("purchase_ms")))

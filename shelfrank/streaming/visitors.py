@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfrank.config import DEFAULTS, PURCHASE
 from shelfrank.functions.events import MINUTE_MS, period_number
 from shelfrank.operators.groups import top_n
+from shelfrank.operators.shuffles import join_skewed
 from shelfrank.operators.signals import PAIR, identified_signals
 from shelfrank.sources.scratch import materialize
 from shelfrank.sources.stored import KeyedTable, StoredTable
@@ -119,7 +120,7 @@ class RobotAlerts(BatchwiseJob):
         return identified_signals(events).select(*PAIR, "received_at")
 
     def apply(self, changes: DataFrame, label: str) -> None:
-        unflagged = changes.join(self._alerts.read(), "visitorid", "left_anti")
+        unflagged = join_skewed(changes, self._alerts.read(), "visitorid", "left_anti")
         known = self._sightings.read(only=unflagged.select("visitorid").distinct())
         earliest = (
             unflagged.unionByName(known.drop("place"))

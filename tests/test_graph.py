@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.operators import graph
-from shelfrank.operators.cooccurrence import basket_rules, both_ways
+from shelfrank.operators.baskets import basket_rules
+from shelfrank.operators.cooccurrence import both_ways
 from shelfrank.queries.graph_sql import COOCCURRENCE_EDGES
 from tests.sql_check import run_sql
 

@@ -26,7 +26,7 @@ def rows(strained_spark):
 
 STEPS = {
     "rank": lambda rows, groups: groups.with_rank(rows, [F.desc("value"), "id"], "out"),
-    "running": lambda rows, groups: groups.with_running_total(rows, ["id"], F.col("id"), "out"),
+    "running": lambda rows, groups: groups.with_running(rows, ["id"], F.col("id"), "out"),
     "aggregates": lambda rows, groups: groups.with_aggregates(rows, {"out": F.max("value")}),
     "quantiles": lambda rows, groups: groups.with_quantiles(
         rows, {f"q{index}": ("value", q) for index, q in enumerate((0.0, 0.33, 0.5, 0.9, 1.0))}
@@ -64,15 +64,14 @@ def test_first_n_numbers_the_head_of_a_table(rows):
     assert sorted(first.select("rank", "id").collect()) == [(1, 302), (2, 301)]
 
 
-@pytest.mark.parametrize("span", [1, 7, 1000])
-def test_latest_fact_is_found_across_stretches(spark, span):
-    chance = random.Random(span)
+def test_the_latest_fact_is_found_for_ordinary_and_hot_keys(rows):
+    spark, chance = rows.sparkSession, random.Random(1)
     facts = {(chance.choice("ab"), chance.randrange(-50, 50)): value for value in range(12)}
-    asked = [(chance.choice("abc"), chance.randrange(-60, 60)) for _ in range(80)] + list(facts)
+    asked = [(chance.choice("aaaabc"), chance.randrange(-60, 60)) for _ in range(99)] + list(facts)
     found = with_latest(
         spark.createDataFrame(asked, "key string, time long"),
-        spark.createDataFrame([(*at, v) for at, v in facts.items()], "key string, time long, v int"),
-        ["key"], "time", "v", span,
+        spark.createDataFrame([(*at, v) for at, v in facts.items()], ["key", "time", "value"]),
+        ["key"], "time", "value",
     )
 
     def latest(key, time):
