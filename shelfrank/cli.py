@@ -8,6 +8,7 @@ import pkgutil
 import sys
 from collections.abc import Callable, Mapping, Sequence
 from importlib import import_module
+from numbers import Real
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,7 +44,7 @@ STREAMS = {
     "robot-alerts": RobotAlerts,
     "cart-conversion": CartConversion,
 }
-NUMERIC_SETTINGS = [name for name, value in vars(DEFAULTS).items() if isinstance(value, int | float)]
+NUMERIC_SETTINGS = [name for name, value in vars(DEFAULTS).items() if isinstance(value, Real)]
 
 Tables = Mapping[str, DataFrame]
 

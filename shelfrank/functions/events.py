@@ -51,7 +51,7 @@ def event_weight(weights: Mapping[str, float] = EVENT_WEIGHTS) -> Column:
 
 
 def rejection_reason() -> Column:
-    """Why the row is no signal, the time being judged first; null for a signal."""
+    """Why the row is no signal, the time being checked first; null for a signal."""
     return F.when(~has_valid_time(), BAD_TIME).when(event_weight().isNull(), UNKNOWN_EVENT)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.config import DEFAULTS, Settings
 from shelfrank.operators.decision import LIST_KEYS, rerank_lists
+from shelfrank.shuffles import join_skewed
 from shelfrank.sources.scratch import materialize
 from shelfrank.sources.stored import KeyedTable
 
@@ -45,7 +46,8 @@ class DecidedListStore:
         repriced = materialize(repriced_items(before, after), "repriced")
         affected = lists.join(repriced, "itemid", "left_semi").select(*LIST_KEYS).distinct()
         affected = materialize(affected, "affected")
-        decided = rerank_lists(lists.join(affected, LIST_KEYS, "left_semi"), after, self._settings)
+        stale = join_skewed(lists, affected, LIST_KEYS, "left_semi")
+        decided = rerank_lists(stale, after, self._settings)
         earlier = self._table.read(only=affected).select(
             *LIST_KEYS, "slot", F.col("decision_rank").alias("previous_rank")
         )

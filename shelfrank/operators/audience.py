@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators.cooccurrence import EDGE
 from shelfrank.operators.groups import Groups, by_group_size
-from shelfrank.operators.shuffles import join_skewed
 from shelfrank.operators.signals import distinct_pairs
+from shelfrank.shuffles import join_skewed
 from shelfrank.sources.scratch import materialize
 
 

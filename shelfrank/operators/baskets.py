@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.events import is_purchase
-from shelfrank.operators.shuffles import join_skewed
+from shelfrank.shuffles import join_skewed
 from shelfrank.sources.scratch import materialize
 
 
@@ -41,7 +41,7 @@ def _shared_orders(lines: DataFrame) -> DataFrame:
     )
     is_set_aside = F.expr("a.largest.transactionid = transactionid AND b.itemid = itemid")
     basket_count = F.col("count") + F.col("itemid").isNotNull().cast("long")
-    return met.join(lines, is_set_aside, "left").select("a", "b", basket_count.alias("basket_count"))
+    return met.join(lines, is_set_aside, "left").withColumn("basket_count", basket_count)
 
 
 def basket_rules(events: DataFrame) -> DataFrame:

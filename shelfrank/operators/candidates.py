@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.operators.groups import Order, first_n, top_n
-from shelfrank.operators.shuffles import spread
 from shelfrank.operators.signals import PAIR
+from shelfrank.shuffles import spread
 from shelfrank.sources.scratch import materialize
 
 HISTORY = "history"

@@ -35,9 +35,10 @@ def count_links(sets: DataFrame, amount: Column | None = None) -> DataFrame:
 
 
 def links(pairs: DataFrame, robot_guard: int = DEFAULTS.robot_guard) -> DataFrame:
-    """From distinct visitor-item pairs, how many visitors touched both of two items, lesser id first.
+    """How many visitors touched both of two items, the lesser id first.
 
-    Visitors with more than ``robot_guard`` items are taken for robots and count for nothing.
+    ``pairs`` are distinct. Visitors with more than ``robot_guard`` of them are taken for robots and
+    count for nothing, which also bounds the links that one visitor makes.
     """
     sets = item_sets(pairs, robot_guard)
     return count_links(sets.where(F.size("items") <= robot_guard))

@@ -37,15 +37,16 @@ def _reaches(value: str, threshold: str) -> Column:
 
 def with_standing(rows: DataFrame, scope: Groups, high_margin_quantile: float) -> DataFrame:
     """Measure each row against its scope: ``normalized_margin``, ``is_high_margin``, and why."""
-    bounds = {"least_margin": F.min("margin"), "greatest_margin": F.max("margin")}
-    thresholds = {
+    quantiles = {
+        "least": ("margin", 0.0),
+        "greatest": ("margin", 1.0),
         "high_margin": ("margin", high_margin_quantile),
         "fair_score": ("behavioral_score", RELEVANT_IF_PROFITABLE_QUANTILE),
         "high_score": ("behavioral_score", RELEVANT_QUANTILE),
     }
     is_high = _reaches("margin", "high_margin")
     standing = {
-        "normalized_margin": min_max(F.col("margin"), *map(F.col, bounds)),
+        "normalized_margin": min_max(F.col("margin"), F.col("least"), F.col("greatest")),
         "is_high_margin": is_high,
         "explanation": F.when(F.col("behavioral_score").isNull(), UNSCORED)
         .when(is_high & _reaches("behavioral_score", "fair_score"), RELEVANT_AND_PROFITABLE)
@@ -53,8 +54,7 @@ def with_standing(rows: DataFrame, scope: Groups, high_margin_quantile: float) -
         .when(_reaches("behavioral_score", "high_score"), RELEVANT)
         .otherwise(STANDARD),
     }
-    measured = scope.with_aggregates(scope.with_quantiles(rows, thresholds), bounds)
-    return measured.withColumns(standing).drop(*bounds, *thresholds)
+    return scope.with_quantiles(rows, quantiles).withColumns(standing).drop(*quantiles)
 
 
 def boosted_score(multiplier: Column, high_margin_bonus: float) -> Column:
@@ -82,8 +82,8 @@ def rerank_lists(
 ) -> DataFrame:
     """Reorder supplied lists of any length by margin and keep the first ``top_k`` of each.
 
-    Margins and scores are judged within each list. With ``scope``, they are judged over all rows
-    that share those columns instead, such as ``["ranker"]``, or over the whole table for ``[]``.
+    Margins and scores are compared within each list. With ``scope``, they are compared over all
+    rows that share those columns instead, such as ``["ranker"]``, or the whole table for ``[]``.
     """
     rows = with_margin(lists, catalog)
     if scope is not None:

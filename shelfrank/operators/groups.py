@@ -8,13 +8,14 @@ fatal for a robot that holds a third of the rows. :class:`Groups` is the window
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfrank.operators.shuffles import join_skewed
+from shelfrank.shuffles import join_skewed
 from shelfrank.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -56,9 +57,16 @@ class Groups:
 
         They interpolate linearly and skip nulls.
         """
-        return self.with_aggregates(
-            rows, {name: F.percentile(column, q) for name, (column, q) in wanted.items()}
-        )
+        fractions = defaultdict(list)
+        for column, fraction in wanted.values():
+            fractions[column].append(fraction)
+        # One aggregate per column finds all of its quantiles from one sort.
+        arrays = {f"_{column}": F.percentile(column, of) for column, of in fractions.items()}
+        picked = {
+            name: F.col(f"_{column}")[fractions[column].index(fraction)]
+            for name, (column, fraction) in wanted.items()
+        }
+        return self.with_aggregates(rows, arrays).withColumns(picked).drop(*arrays)
 
     def with_running(
         self,
@@ -83,10 +91,12 @@ class LargeGroups(Groups):
     """Groups of unbounded size, down to a whole table when there is no key."""
 
     def with_aggregates(self, rows, aggregates):
+        """Aggregate first, which combines before the shuffle, and join the results back."""
         named = (value.alias(name) for name, value in aggregates.items())
         return self._attach(rows, rows.groupBy(*self.keys).agg(*named))
 
     def with_quantiles(self, rows, wanted):
+        """Count the rows per value, and find each quantile's neighbors in the running count."""
         columns = sorted({column for column, _ in wanted.values()})
         series = LargeGroups(*self.keys, "_column")
         counts = (
@@ -115,7 +125,8 @@ class LargeGroups(Groups):
         ranges, (aggregate, combine) = Groups(*self.keys, "_range"), accumulator
 
         earlier = Window.partitionBy(*self.keys).orderBy("_range")
-        before = aggregate(aggregate(value)).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+        earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+        before = aggregate(aggregate(value)).over(earlier)
         return (
             ranges.with_running(ranged, order, value, name, accumulator)
             .join(ranged.groupBy(*ranges.keys).agg(before.alias("_before")), ranges.keys)
@@ -124,6 +135,7 @@ class LargeGroups(Groups):
         )
 
     def with_rank(self, rows, order, name):
+        """A rank is the running count of rows."""
         counted = self.with_running(rows, order, F.lit(1), name)
         return counted.withColumn(name, F.col(name).cast("int"))
 
@@ -153,7 +165,8 @@ def by_group_size(
         return transform(rows, Groups(*keys))
     hot, rows = materialize(hot, "hot-keys"), materialize(rows, "mixed-groups")
     ordinary = transform(rows.join(hot, keys, "left_anti"), Groups(*keys))
-    return ordinary.unionByName(transform(rows.join(hot, keys, "left_semi"), LargeGroups(*keys)))
+    large = transform(join_skewed(rows, hot, keys, "left_semi"), LargeGroups(*keys))
+    return ordinary.unionByName(large)
 
 
 def rank_rows(

@@ -9,8 +9,8 @@ from shelfrank.config import CART, DEFAULTS, PURCHASE, VIEW
 from shelfrank.functions.events import has_ids, has_valid_time, rejection_reason
 from shelfrank.functions.scores import comparable, decay
 from shelfrank.operators.groups import top_n
-from shelfrank.operators.shuffles import join_skewed
 from shelfrank.operators.signals import PAIR, with_attributes
+from shelfrank.shuffles import join_skewed
 from shelfrank.sources.scratch import materialize
 
 

@@ -6,9 +6,9 @@ under comparison are told apart by key columns and scored in the same pass.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.scores import discount, reported, share
@@ -37,7 +37,15 @@ def mark_hits(lists: DataFrame, truth: DataFrame) -> DataFrame:
     return lists.join(truth.select(*PAIR, F.col("margin").alias("earned")), PAIR, "left")
 
 
-def stack(rows: DataFrame, label: str, value: str, choices: Mapping[str, Column | str]):
+def combinations(spark: SparkSession, **values: Iterable) -> DataFrame:
+    """One row per combination of a few labels: the rows that a report shows even without data."""
+    rows = spark.range(1, numPartitions=1)
+    return rows.select(*(F.explode(F.lit(list(of))).alias(name) for name, of in values.items()))
+
+
+def stack(
+    rows: DataFrame, label: str, value: str, choices: Mapping[str, Column | str]
+) -> DataFrame:
     """Repeat each row once per choice, with the choice's name and its value."""
     entries = (part for name, column in choices.items() for part in (F.lit(name), column))
     return rows.select("*", F.explode(F.create_map(*entries)).alias(label, value))

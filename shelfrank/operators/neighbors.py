@@ -21,15 +21,15 @@ from shelfrank.config import DEFAULTS, Settings
 from shelfrank.operators.cooccurrence import both_ways, links
 from shelfrank.operators.groups import max_group_rows, rank_rows
 from shelfrank.operators.profiles import leading
-from shelfrank.operators.shuffles import join_skewed, spread
 from shelfrank.operators.signals import PAIR
-from shelfrank.operators.vector_sums import measure_loads, settle, sum_vectors, top_sums
+from shelfrank.operators.vector_sums import Workload, settle, sum_vectors, top_sums
+from shelfrank.shuffles import join_skewed, spread
 from shelfrank.sources.scratch import materialize
 
 # Neighbor lists travel in chunks of this many entries.
 CHUNK_ENTRIES = 64
 # Up to this many tasks' worth of entries, reading whole lists is faster than planning not to.
-UNPLANNED_TASKS = 50
+UNPLANNED_TASKS = 300
 
 
 def index_neighbors(
@@ -69,12 +69,13 @@ def strongest_related(
     Both inputs are read several times and should be written out.
     """
     n, seeds = settings.n_per_source, _seeds(profiles, settings)
-    entries = _entries_of_whole_lists(profiles, index, settings)
-    if entries <= UNPLANNED_TASKS * max_group_rows(profiles.sparkSession):
-        return top_sums(seeds.join(index, "item_id"), profiles, n, entries)
+    degrees = index.groupBy("item_id").agg(F.sum("entries").alias("entries"))
+    whole = Workload.measure(join_skewed(seeds, degrees, "item_id", "left"))
+    if whole.entries <= UNPLANNED_TASKS * max_group_rows(profiles.sparkSession):
+        return top_sums(seeds.join(index, "item_id"), profiles, n, whole)
 
     reads = _plan_reads(seeds, index, n, exact=True)
-    sums = sum_vectors(_heads(reads, index), profiles, n, *measure_loads(_loads(reads)))
+    sums = sum_vectors(_heads(reads, index), profiles, n, Workload.measure(reads))
     sums = materialize(sums, "sums")
     tails = index.where(F.col("chunk") > 0).select(
         "item_id", "chunk", F.inline(F.arrays_zip("items", "values")).alias("itemid", "score")
@@ -100,7 +101,7 @@ def nearly_strongest_related(
     """
     n = settings.n_per_source
     reads = _plan_reads(_seeds(profiles, settings), index, n, exact=False)
-    return top_sums(_heads(reads, index), profiles, n, *measure_loads(_loads(reads)))
+    return top_sums(_heads(reads, index), profiles, n, Workload.measure(reads))
 
 
 def _seeds(profiles: DataFrame, settings: Settings) -> DataFrame:
@@ -108,25 +109,11 @@ def _seeds(profiles: DataFrame, settings: Settings) -> DataFrame:
     return seeds.selectExpr("visitorid", "itemid AS item_id", "touched", "1D AS weight")
 
 
-def _entries_of_whole_lists(profiles: DataFrame, index: DataFrame, settings: Settings) -> int:
-    """How many entries the seeds' whole lists and the touched items come to."""
-    uses = profiles.selectExpr("itemid", f"favorite_rank <= {settings.seed_count} AS is_seed", "0 n")
-    per_item = uses.union(index.selectExpr("item_id", "NULL", "entries")).groupBy("itemid").agg(
-        (F.count_if("is_seed") * F.sum("n").cast("double") + F.count("is_seed")).alias("entries")
-    )
-    return int(per_item.agg(F.sum("entries")).first()[0] or 0)
-
-
 def _heads(reads: DataFrame, index: DataFrame) -> DataFrame:
     chunks = reads.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
     return chunks.join(index, ["item_id", "chunk"])
 
 
-def _loads(reads: DataFrame) -> DataFrame:
-    load = F.sum("chunks") * CHUNK_ENTRIES + F.max("touched")
-    return reads.groupBy("visitorid").agg(load.alias("load"))
-
-
 def _plan_reads(seeds: DataFrame, index: DataFrame, n: int, exact: bool) -> DataFrame:
     """Decide per seed how many ``chunks`` to read; ``slack`` is the most an unread entry adds.
 
@@ -151,7 +138,7 @@ def _plan_reads(seeds: DataFrame, index: DataFrame, n: int, exact: bool) -> Data
         left_unread.alias("slack"),
         F.sum(left_unread).over(Window.partitionBy("visitorid")).alias("total_slack"),
     )
-    return materialize(reads, "reads")
+    return materialize(reads, "reads").withColumn("entries", F.col("chunks") * CHUNK_ENTRIES)
 
 
 def _allowed_slack(seed_floor: Column) -> Column:

@@ -12,8 +12,8 @@ from shelfrank.config import DEFAULTS, Weights
 from shelfrank.functions.scores import comparable, min_max
 from shelfrank.operators.candidates import pool_order
 from shelfrank.operators.groups import Groups, LargeGroups, by_group_size
-from shelfrank.operators.shuffles import join_skewed
 from shelfrank.operators.signals import PAIR, popularity, with_recency
+from shelfrank.shuffles import join_skewed
 from shelfrank.sources.scratch import materialize
 
 # Each ranking feature and the column of its raw value. Its scaled value is ``scaled_<feature>``.
@@ -48,14 +48,16 @@ def scale_features(candidates: DataFrame, scope: Groups) -> DataFrame:
     return scope.with_aggregates(candidates, bounds).withColumns(scaled).drop(*bounds)
 
 
-def behavioral_score(weights: Weights | Mapping[str, Column] | Column) -> Column:
-    """The weighted sum of the scaled features. Weights may vary by row, given as a struct."""
+def behavioral_score(weights: Weights | Mapping[str, Column]) -> Column:
+    """The weighted sum of the scaled features. Weights given as columns may vary by row."""
     by_feature = asdict(weights) if isinstance(weights, Weights) else weights
     first, *others = (F.col(f"scaled_{name}") * by_feature[name] for name in FEATURES)
     return sum(others, first)
 
 
-def rank_scaled(scaled: DataFrame, pools: Groups, weights: Weights | Column) -> DataFrame:
+def rank_scaled(
+    scaled: DataFrame, pools: Groups, weights: Weights | Mapping[str, Column]
+) -> DataFrame:
     """Attach ``behavioral_score`` and ``behavioral_rank``. Ties go to the more trusted offer."""
     scored = scaled.withColumn("behavioral_score", behavioral_score(weights))
     order = [comparable(F.col("behavioral_score")).desc(), *pool_order()]

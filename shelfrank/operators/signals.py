@@ -55,6 +55,14 @@ def pair_totals(signals: DataFrame, *also_by: str) -> DataFrame:
     )
 
 
+def add_totals(parts: DataFrame) -> DataFrame:
+    """Combine the pair totals of several parts of a log into those of the whole."""
+    return parts.groupBy(*PAIR).agg(
+        F.sum("user_preference_score").alias("user_preference_score"),
+        F.max("last_ms").alias("last_ms"),
+    )
+
+
 def preferences(signals: DataFrame) -> DataFrame:
     """The sparse visitor-item matrix of summed weights."""
     return pair_totals(signals.where(has_ids())).drop("last_ms")
@@ -66,7 +74,7 @@ def latest_time(totals: DataFrame) -> DataFrame:
 
 
 def with_recency(totals: DataFrame, half_life_days: float = DEFAULTS.half_life_days) -> DataFrame:
-    """The complete pairs of ``totals``, with their last signal's ``age_ms`` and ``recency_score``."""
+    """The complete pairs, with the ``age_ms`` and ``recency_score`` of their last signal."""
     age_ms = latest_time(totals).scalar() - F.col("last_ms")
     aged = totals.where(has_ids()).withColumn("age_ms", age_ms)
     return aged.withColumn("recency_score", decay(F.col("age_ms"), half_life_days))

@@ -21,7 +21,7 @@ QUANTILE_ACCURACY = 10_000
 
 
 def weekly_audiences(signals: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per category and ``week``, named by its Monday, the signals and a sketch of their visitors."""
+    """Per category and ``week``, named by its Monday, the signals and a sketch of visitors."""
     date = utc_date(F.col("timestamp_ms"))
     return (
         signals.join(catalog.select("itemid", "category_id").dropna(), "itemid")
@@ -96,5 +96,5 @@ def decision_thresholds(lists: DataFrame, catalog: DataFrame | None) -> DataFram
         for name, (column, fractions) in wanted.items()
         for index, fraction in enumerate(fractions)
     )
-    per_ranker = with_margin(lists, catalog).groupBy("ranker").agg(F.array(*thresholds).alias("all"))
-    return per_ranker.select("ranker", F.inline("all"))
+    by_ranker = with_margin(lists, catalog).groupBy("ranker")
+    return by_ranker.agg(F.array(*thresholds).alias("all")).select("ranker", F.inline("all"))

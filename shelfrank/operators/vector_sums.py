@@ -6,51 +6,61 @@ As rows of a grouped sum, the same entries would cost several times as much.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.scores import comparable
 from shelfrank.functions.sparse import leading_sums
 from shelfrank.operators.groups import max_group_rows, top_n
-from shelfrank.operators.shuffles import spread
 from shelfrank.operators.signals import PAIR
+from shelfrank.shuffles import spread
 from shelfrank.sources.scratch import materialize
 
 # Entries added up in one go: large enough to amortize a call, small enough to stay in cache.
 BLOCK_ENTRIES = 50_000
 
 
-def sum_vectors(
-    vectors: DataFrame, touched: DataFrame, n: int, entries: int, heavy: DataFrame | None = None
-) -> DataFrame:
+class Workload(NamedTuple):
+    """How many ``entries`` there are, and the ``load`` of visitors with too many for one task."""
+
+    entries: int
+    heavy: DataFrame | None
+
+    @classmethod
+    def measure(cls, seeds: DataFrame) -> Workload:
+        """Total the ``entries`` of the seeds' vectors and the items that visitors ``touched``."""
+        load = F.coalesce(F.sum("entries"), F.lit(0)) + F.max("touched")
+        loads = seeds.groupBy("visitorid").agg(load.alias("load"))
+        limit = max_group_rows(seeds.sparkSession)
+        total, heaviest = loads.agg(F.sum("load"), F.max("load")).first()
+        if not total or heaviest <= limit:
+            return cls(total or 0, None)
+        return cls(total, loads.where(F.col("load") > limit))
+
+
+def sum_vectors(vectors: DataFrame, touched: DataFrame, n: int, work: Workload) -> DataFrame:
     """Keep the untouched items that may be among a visitor's ``n`` greatest sums.
 
-    :func:`leading_sums` describes the columns of ``vectors`` and of the result. ``entries`` is about
-    how many there are in all. ``heavy`` has the ``load`` of the visitors whose entries are too many
-    for one task. They are split by item into lanes, numbered from 1; lane 0 is an undivided visitor.
+    :func:`leading_sums` describes the columns of ``vectors`` and of the result. Heavy visitors are
+    split by item into lanes, numbered from 1; lane 0 is an undivided visitor.
     """
     barred = touched.selectExpr(
         "visitorid", "array(itemid) AS items", "array(1) AS values", "double('-inf') AS weight",
         "0 AS slack", "0 AS total_slack",
     )
-    rows = vectors.select(*barred.columns).union(barred)
-    rows = rows.withColumn("lane", F.lit(0)) if heavy is None else _split_into_lanes(rows, heavy)
-    block = F.pmod(F.xxhash64("visitorid", "lane"), F.lit(entries // BLOCK_ENTRIES + 1))
-    return spread(rows.withColumn("block", block), "block", entries).groupBy("block").applyInArrow(
+    rows = vectors.select(*barred.columns).union(barred).withColumn("lane", F.lit(0))
+    if work.heavy is not None:
+        rows = _split_into_lanes(rows, materialize(work.heavy, "heavy-visitors"))
+    block = F.pmod(F.xxhash64("visitorid", "lane"), F.lit(work.entries // BLOCK_ENTRIES + 1))
+    blocks = spread(rows.withColumn("block", block), "block", work.entries).groupBy("block")
+    return blocks.applyInArrow(
         lambda table: leading_sums(table, n),
         "visitorid bigint, itemid bigint, score double, is_open boolean, rank int",
     )
 
 
-def measure_loads(loads: DataFrame) -> tuple[int, DataFrame | None]:
-    """The ``entries`` and ``heavy`` of :func:`sum_vectors`, from each visitor's ``load``."""
-    limit = max_group_rows(loads.sparkSession)
-    total, heaviest = loads.agg(F.sum("load"), F.max("load")).first()
-    if not total or heaviest <= limit:
-        return total or 0, None
-    return total, materialize(loads.where(F.col("load") > limit), "heavy-visitors")
-
-
 def _split_into_lanes(rows: DataFrame, heavy: DataFrame) -> DataFrame:
     lanes = F.ceil(F.col("load") / max_group_rows(rows.sparkSession))
 
@@ -80,10 +90,8 @@ def settle(sums: DataFrame, n: int, completed: DataFrame | None = None) -> DataF
     return ranked.union(top_n(pending, ["visitorid"], order, n, "rank"))
 
 
-def top_sums(
-    vectors: DataFrame, touched: DataFrame, n: int, entries: int, heavy: DataFrame | None = None
-) -> DataFrame:
+def top_sums(vectors: DataFrame, touched: DataFrame, n: int, work: Workload) -> DataFrame:
     """Each visitor's ``n`` best untouched items by ``score`` and ``rank``, from whole vectors."""
     whole = vectors.withColumns({"slack": F.lit(0), "total_slack": F.lit(0)})
-    sums = sum_vectors(whole, touched, n, entries, heavy)
-    return sums.drop("is_open") if heavy is None else settle(materialize(sums, "sums"), n)
+    sums = sum_vectors(whole, touched, n, work)
+    return sums.drop("is_open") if work.heavy is None else settle(materialize(sums, "sums"), n)

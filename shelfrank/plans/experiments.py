@@ -14,18 +14,18 @@ from shelfrank.config import DEFAULTS, PURCHASE, Settings, Weights
 from shelfrank.functions.events import MAX_ABS_MS, is_purchase
 from shelfrank.functions.scores import lift_percent, reported, share
 from shelfrank.operators import metrics
-from shelfrank.operators.candidates import GLOBAL, MARGIN, SOURCES, most_profitable_nearby
+from shelfrank.operators.candidates import MARGIN, SOURCES, most_profitable_nearby
 from shelfrank.operators.decision import boosted_score, decision_score, reorder, with_standing
 from shelfrank.operators.groups import Groups, LargeGroups, with_overall
 from shelfrank.operators.metrics import BASELINE, DECISION, METRICS
 from shelfrank.operators.ranking import FEATURES, assemble_features
-from shelfrank.operators.shuffles import spread
-from shelfrank.operators.signals import PAIR, pair_totals, to_signals, with_attributes
+from shelfrank.operators.signals import PAIR, add_totals, pair_totals, to_signals, with_attributes
 from shelfrank.operators.split import Split, time_positions, timed_log
 from shelfrank.plans.holdout import Holdout, hold_out, hold_out_split
 from shelfrank.plans.recommend import Recommendations, decide
 from shelfrank.plans.scenarios import Scenario, evaluate_scenarios
 from shelfrank.session import side_by_side
+from shelfrank.shuffles import join_skewed, spread
 from shelfrank.sources.scratch import materialize
 
 ALPHAS = (0.0, 0.05, 0.15, 0.25, 0.3, 0.5, 1.0)
@@ -40,13 +40,6 @@ HIGH_VALUE_QUANTILE = 0.9
 MAX_PARAMETER_SETS = 10_000
 
 
-def _each(like: DataFrame, name: str, values: Sequence) -> DataFrame:
-    """A one-column frame of the groups that a report must show even if they are empty."""
-    return like.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(values))).alias(name)
-    )
-
-
 def sweep_alpha(run: Holdout, alphas: Sequence[float] = ALPHAS) -> DataFrame:
     """Ranking quality and yield for each strength of the margin boost.
 
@@ -54,13 +47,13 @@ def sweep_alpha(run: Holdout, alphas: Sequence[float] = ALPHAS) -> DataFrame:
     at the precision of a report.
     """
     settings = run.settings
-    judged = with_standing(
+    measured = with_standing(
         metrics.mark_hits(run.recommendations.behavioral_lists(), run.truth),
         Groups("visitorid"),
         settings.high_margin_quantile,
     )
     # A null alpha gives null scores, which leaves the behavioral order: the base of the lift.
-    swept = judged.withColumn("alpha", F.explode(F.lit([None, *map(float, alphas)])))
+    swept = measured.withColumn("alpha", F.explode(F.lit([None, *map(float, alphas)])))
     score = decision_score(F.col("alpha"), settings.high_margin_bonus)
     lists = reorder(swept, Groups("visitorid", "alpha"), score, "behavioral_rank")
     scores = metrics.score_lists(
@@ -131,7 +124,7 @@ def try_margin_source(run: Holdout, catalog: DataFrame) -> DataFrame:
     It shows whether margin belongs in retrieval, or only in the reordering of relevant items.
     """
     settings = run.settings
-    touched = run.totals.join(run.visitors, "visitorid", "left_semi")
+    touched = join_skewed(run.totals, run.visitors, "visitorid", "left_semi")
     extra = most_profitable_nearby(touched, catalog, settings.n_per_source)
     offers = run.recommendations.offers
     offers = offers.union(assemble_features(extra, run.totals).select(*offers.columns))
@@ -157,9 +150,9 @@ def compare_scoring_variants(run: Holdout) -> DataFrame:
         "squared": boosted_score(1.0 + margin * margin, high_margin_bonus=1.3),
         "defensive": boosted_score(0.7 + 0.3 * margin, high_margin_bonus=1.0),
     }
-    judged = with_standing(pools, visitors, settings.high_margin_quantile)
+    measured = with_standing(pools, visitors, settings.high_margin_quantile)
     bold = reorder(
-        metrics.stack(judged, "variant", "score", formulas),
+        metrics.stack(measured, "variant", "score", formulas),
         Groups("visitorid", "variant"),
         F.col("score"),
         "behavioral_rank",
@@ -174,24 +167,22 @@ def compare_scoring_variants(run: Holdout) -> DataFrame:
     lists = bold.where(F.col("position") <= settings.top_k).select(*columns)
     lists = materialize(lists.union(careful.select(*columns)), "lists")
     scores = metrics.score_lists(lists, ["variant"], settings.top_k)
-    summary = metrics.summarize(scores, ["variant"], _each(pools, "variant", [*orders, *formulas]))
+    every = metrics.combinations(lists.sparkSession, variant=[*orders, *formulas])
     swaps = lists.groupBy("variant").agg(F.count_if(~is_relevant).alias("swapped_in"))
-    return summary.join(swaps, "variant", "left").fillna(0).select("variant", "swapped_in", *METRICS)
+    summary = metrics.summarize(scores, ["variant"], every).join(swaps, "variant", "left")
+    return summary.fillna(0).select("variant", "swapped_in", *METRICS)
 
 
 def recall_by_stage(run: Holdout) -> DataFrame:
     """How many held-out pairs each source retrieves, the pool keeps and the final list shows."""
     run = run.reusable()
     shown = f"top{run.settings.top_k}"
-    is_second_offer = (F.col("source") == GLOBAL) & F.col("age_ms").isNotNull()
-    retrieved = run.recommendations.offers.where(~is_second_offer).select(
-        *PAIR, F.col("source").alias("stage")
-    )
+    retrieved = run.recommendations.retrieved().select(*PAIR, F.col("source").alias("stage"))
     is_shown = F.col("behavioral_rank") <= run.settings.top_k
     kept = run.recommendations.ranked_pools().select(
         *PAIR, F.explode(F.when(is_shown, F.lit(["pool", shown])).otherwise(F.lit(["pool"])))
     )
-    stages = _each(run.truth, "stage", [*SOURCES, "pool", shown])
+    stages = metrics.combinations(kept.sparkSession, stage=[*SOURCES, "pool", shown])
     return (
         metrics.mark_hits(retrieved.union(kept), run.truth)
         .unionByName(stages, allowMissingColumns=True)
@@ -253,14 +244,11 @@ def backtest(
     by_fold = materialize(pair_totals(signals.where(first_fold <= len(starts)), "fold"), "folds")
 
     def evaluate(fold: int, start: int, end: int) -> DataFrame:
-        totals = by_fold.where(F.col("fold") <= fold).groupBy(*PAIR).agg(
-            F.sum("user_preference_score").alias("user_preference_score"),
-            F.max("last_ms").alias("last_ms"),
-        )
+        totals = add_totals(by_fold.where(F.col("fold") <= fold))
         split = Split(log.where(time <= start), purchases.where((time > start) & (time <= end)))
         scores = hold_out_split(split, catalog, settings, totals).evaluation().scores
-        summary = metrics.summarize(scores, ["list_order"], _each(log, "list_order", metrics.ORDERS))
-        return materialize(summary, "fold").select(
+        every = metrics.combinations(log.sparkSession, list_order=metrics.ORDERS)
+        return materialize(metrics.summarize(scores, ["list_order"], every), "fold").select(
             F.lit(fold).alias("fold"),
             "list_order",
             F.lit(start).cast("long").alias("split_ms"),

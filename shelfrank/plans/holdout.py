@@ -12,11 +12,11 @@ from shelfrank.config import DEFAULTS, Settings
 from shelfrank.functions.scores import reported, share
 from shelfrank.operators import list_reports, metrics, significance
 from shelfrank.operators.metrics import BASELINE, DECISION
-from shelfrank.operators.shuffles import spread
 from shelfrank.operators.signals import pair_totals, to_signals, with_margin
 from shelfrank.operators.split import Split, first_visitors, split_by_time, truth_pairs
 from shelfrank.plans.recommend import LIST_COLUMNS, Recommendations, retrieve
 from shelfrank.session import side_by_side
+from shelfrank.shuffles import spread
 from shelfrank.sources.scratch import materialize
 
 

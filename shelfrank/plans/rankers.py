@@ -17,9 +17,9 @@ from shelfrank.operators import metrics
 from shelfrank.operators.as_of import with_latest
 from shelfrank.operators.decision import list_heads
 from shelfrank.operators.metrics import BASELINE, DECISION
-from shelfrank.operators.shuffles import join_skewed
 from shelfrank.operators.signals import PAIR, with_margin
 from shelfrank.operators.split import truth_pairs
+from shelfrank.shuffles import join_skewed
 from shelfrank.sources.scratch import materialize
 
 
@@ -52,12 +52,12 @@ def compare_lists(
     catalog: DataFrame | None,
     k: int = DEFAULTS.top_k,
 ) -> dict[str, DataFrame]:
-    """Compare two sets of lists: the six-metric ``report`` and each side's evaluated ``visitors``."""
+    """Compare two sets of lists: the six-metric ``report`` and each side's ``visitors``."""
     first, second = (
         rows.select(F.lit(name).alias("ranker"), "visitorid", "slot", "itemid")
         for name, rows in ((BASELINE, baseline), (DECISION, decision))
     )
-    sides = test.sparkSession.range(1).select(F.explode(F.lit([BASELINE, DECISION])).alias("ranker"))
+    sides = metrics.combinations(test.sparkSession, ranker=[BASELINE, DECISION])
     scores = score_rankers(first.union(second), test, catalog, k)
     summary = materialize(metrics.summarize(scores, ["ranker"], every=sides), "summary")
     return {

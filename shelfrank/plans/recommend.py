@@ -1,177 +1,36 @@
 """Recommending to all visitors at once: retrieve, pool, rank, decide.
 
-The log is read once, into pair totals. Retrieval hands each visitor a bounded set of offers, which
-are shuffled by visitor a single time; merging, capping, scaling, ranking and deciding all reuse
-that partitioning.
+Offers arrive partitioned by visitor. Merging, capping, scaling, ranking and deciding are windows
+within a visitor, so together they need no further shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.config import DEFAULTS, Settings
-from shelfrank.functions.events import has_ids
 from shelfrank.functions.scores import decay
-from shelfrank.operators.candidates import (
-    COOCCURRENCE,
-    GLOBAL,
-    HISTORY,
-    SOURCES,
-    as_candidates,
-    cap_categories,
-    merge_sources,
-    most_popular,
-)
+from shelfrank.operators.candidates import GLOBAL, cap_categories, merge_sources
 from shelfrank.operators.decision import decision_score, reorder, with_standing
 from shelfrank.operators.groups import Groups
-from shelfrank.operators.neighbors import index_neighbors, strongest_related
-from shelfrank.operators.profiles import build_profiles, favorites, leading
 from shelfrank.operators.ranking import rank_scaled, scale_features
-from shelfrank.operators.shuffles import join_skewed, spread
-from shelfrank.operators.signals import (
-    latest_time,
-    pair_totals,
-    popularity,
-    to_signals,
-    with_attributes,
-)
-from shelfrank.session import side_by_side
-from shelfrank.sources.scratch import materialize, materialize_all
-from shelfrank.sources.stored import publish_all, read_published
+from shelfrank.operators.signals import pair_totals, to_signals
+from shelfrank.plans.retrieval import retrieve
+from shelfrank.sources.scratch import materialize_all
 
 LIST_COLUMNS = [
     "visitorid", "itemid", "source", "behavioral_rank", "decision_rank", "behavioral_score",
     "normalized_margin", "decision_score", "explanation",
 ]
-ITEM_FEATURES = ["popularity_score", "margin", "category_id"]
 
 
-@dataclass(frozen=True)
-class ItemModel:
-    """All that one visitor's list owes to the behavior of others.
-
-    Attributes:
-        items: Margin and category per item, and its popularity if it has a signal.
-        popular: The rows of the most popular items, with their ``popularity_rank``.
-        neighbors: The item graph, as :func:`index_neighbors` lays it out.
-    """
-
-    items: DataFrame
-    popular: DataFrame
-    neighbors: DataFrame
-
-    @classmethod
-    def learn(
-        cls, events: DataFrame, catalog: DataFrame, settings: Settings = DEFAULTS
-    ) -> ItemModel:
-        """Learn a model that can serve later events too, since it knows the whole catalog."""
-        totals = materialize(pair_totals(to_signals(events, settings.event_weights)), "pairs")
-        scored = popularity(totals, "user_preference_score")
-        items = scored.join(catalog.select("itemid", "margin", "category_id"), "itemid", "full")
-        return cls(
-            items,
-            most_popular(items.dropna(subset="weight_sum"), settings.n_per_source),
-            index_neighbors(totals.where(has_ids()), settings.robot_guard),
-        )
-
-    def save(self, path: str) -> None:
-        """Publish the model, so that it can be served from without the log."""
-        publish_all(vars(self), path)
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> ItemModel:
-        """Read a saved model."""
-        return cls(*(read_published(spark, f"{path}/{table.name}") for table in fields(cls)))
-
-    def offer(
-        self, visitors: DataFrame, profiles: DataFrame, now_ms: Column, settings: Settings
-    ) -> DataFrame:
-        """What each source offers each of the distinct ``visitors``, whose ``profiles`` are given.
-
-        An offer has its ``source_rank``, its item's features, and the visitor's preference for the
-        item with the ``age_ms`` of their last contact. A popular item that the visitor has touched
-        is offered twice, with and without that contact. The result is partitioned by visitor.
-        """
-
-        def offers(rows: DataFrame, source: str, score: str, rank: str, *extra) -> DataFrame:
-            return as_candidates(rows, source, score, F.col(rank).alias("source_rank"), *extra)
-
-        related, audience = side_by_side(
-            visitors.sparkSession,
-            lambda: strongest_related(profiles, self.neighbors, settings),
-            visitors.count,
-        )
-        contact = ("user_preference_score", (now_ms - F.col("last_ms")).alias("age_ms"))
-        by_popularity = (GLOBAL, "popularity_score", "popularity_rank")
-        history = leading(profiles, settings.n_per_source)
-        personal = (
-            offers(history, HISTORY, "user_preference_score", "favorite_rank", *contact)
-            .union(offers(profiles.join(self.popular, "itemid"), *by_popularity, *contact))
-            .unionByName(offers(related, COOCCURRENCE, "score", "rank"), allowMissingColumns=True)
-            .join(self.items.select("itemid", *ITEM_FEATURES), "itemid", "left")
-        )
-        for_anyone = self.popular.withColumn("visitorid", F.lit(None))
-        shared = offers(for_anyone, *by_popularity, *ITEM_FEATURES)
-        expected_rows = audience * len(SOURCES) * settings.n_per_source
-        return _with_shared_rows(personal, shared, visitors, expected_rows).fillna(
-            0.0, ["user_preference_score", "popularity_score", "margin"]
-        )
-
-
-def _with_shared_rows(
-    personal: DataFrame, shared: DataFrame, visitors: DataFrame, expected_rows: int
-) -> DataFrame:
-    """Partition ``personal`` by visitor and add the few ``shared`` rows for each of ``visitors``.
-
-    One placeholder per visitor crosses the shuffle and is expanded after it.
-    """
-    names = [name for name in personal.columns if name != "visitorid"]
-    aligned = (name if name in shared.columns else F.lit(None).alias(name) for name in names)
-    shared_rows = shared.agg(F.collect_list(F.struct(*aligned))).scalar()
-    expansion = F.when(F.col("itemid").isNull(), shared_rows).otherwise(F.array(F.struct(*names)))
-    rows = personal.unionByName(visitors, allowMissingColumns=True)
-    return spread(rows, "visitorid", expected_rows).select("visitorid", F.inline(expansion))
-
-
-def retrieve(
-    totals: DataFrame,
-    catalog: DataFrame | None,
-    visitors: DataFrame,
-    settings: Settings = DEFAULTS,
-    everyone: bool = False,
+def build_pools(
+    offers: DataFrame, category_limit: int, keys: Sequence[str] = ("visitorid",)
 ) -> DataFrame:
-    """Learn from a log's pair totals and make offers to ``visitors``. Both should be written out.
-
-    ``everyone`` promises that they include all visitors of the log, which spares selecting them.
-    """
-    pairs = totals.where(has_ids())
-    served = pairs if everyone else join_skewed(pairs, visitors, "visitorid", "left_semi")
-
-    def learn_items() -> tuple[DataFrame, DataFrame]:
-        scored = popularity(totals, "user_preference_score")
-        items = materialize(with_attributes(scored, catalog, "margin", "category_id"), "items")
-        return items, materialize(most_popular(items, settings.n_per_source), "popular")
-
-    def learn_graph() -> DataFrame:
-        seeds = None if everyone else favorites(served, settings.seed_count)
-        return materialize(index_neighbors(pairs, settings.robot_guard, only=seeds), "neighbors")
-
-    neighbors, (items, popular), profiles, now_ms = side_by_side(
-        totals.sparkSession,
-        learn_graph,
-        learn_items,
-        lambda: materialize(build_profiles(served), "profiles"),
-        lambda: latest_time(totals).first()[0],
-    )
-    model = ItemModel(items, popular, neighbors)
-    return model.offer(visitors, profiles, F.lit(now_ms).cast("long"), settings)
-
-
-def build_pools(offers: DataFrame, category_limit: int, keys: Sequence[str] = ("visitorid",)):
     """Merge offers into one pool per visitor and keep it varied."""
     merged = merge_sources(offers, keys, tie_break=[F.asc_nulls_last("age_ms")])
     return cap_categories(merged, category_limit, keys)
@@ -183,11 +42,13 @@ def scale_pools(pools: DataFrame, groups: Groups, half_life_days: float | Column
     return scale_features(pools.withColumn("recency_score", recency), groups)
 
 
-def decide(ranked: DataFrame, groups: Groups, alpha: float | Column, settings: Settings):
+def decide(
+    ranked: DataFrame, groups: Groups, alpha: float | Column, settings: Settings
+) -> DataFrame:
     """Reorder behavioral lists by margin, adding and removing nothing."""
-    judged = with_standing(ranked, groups, settings.high_margin_quantile)
+    measured = with_standing(ranked, groups, settings.high_margin_quantile)
     score = decision_score(alpha, settings.high_margin_bonus)
-    return reorder(judged, groups, score, "behavioral_rank")
+    return reorder(measured, groups, score, "behavioral_rank")
 
 
 @dataclass(frozen=True)
@@ -197,6 +58,11 @@ class Recommendations:
     offers: DataFrame
     settings: Settings = DEFAULTS
 
+    def retrieved(self) -> DataFrame:
+        """One offer per visitor, item and source."""
+        repeats_a_popular_item = (F.col("source") == GLOBAL) & F.col("age_ms").isNotNull()
+        return self.offers.where(~repeats_a_popular_item)
+
     def pools(self) -> DataFrame:
         """Each visitor's candidates, merged and capped."""
         return build_pools(self.offers, self.settings.category_limit)

@@ -39,7 +39,7 @@ def _parameter(scenarios: Sequence[Scenario], read: Callable[[Scenario], Any]) -
     return F.lit(values[0]) if len(set(values)) == 1 else F.lit(values)[F.col("scenario")]
 
 
-def scenario_lists(run: Recommendations, scenarios: Sequence[Scenario]) -> DataFrame:
+def _scenario_lists(run: Recommendations, scenarios: Sequence[Scenario]) -> DataFrame:
     """The final lists of every scenario, told apart by its index in the column ``scenario``."""
     if any(s.settings.n_per_source > run.settings.n_per_source for s in scenarios):
         raise ValueError("A scenario asks for more candidates per source than were retrieved")
@@ -74,12 +74,11 @@ def evaluate_scenarios(
 ) -> DataFrame:
     """The six metrics per scenario ``name`` and ``list_order``; zeros where nobody got a list."""
     keys = ["scenario", "list_order"]
-    marked = metrics.mark_hits(scenario_lists(run, scenarios), truth)
+    marked = metrics.mark_hits(_scenario_lists(run, scenarios), truth)
     cutoff = _parameter(scenarios, lambda scenario: scenario.settings.top_k)
     scores = metrics.score_lists(metrics.in_both_orders(marked), keys, cutoff)
-    every = truth.sparkSession.range(len(scenarios), numPartitions=1).select(
-        F.col("id").cast("int").alias("scenario"),
-        F.explode(F.lit(list(metrics.ORDERS))).alias("list_order"),
+    every = metrics.combinations(
+        truth.sparkSession, scenario=range(len(scenarios)), list_order=metrics.ORDERS
     )
     return metrics.summarize(scores, keys, every, audience).select(
         _parameter(scenarios, lambda scenario: scenario.name).alias("name"),

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from shelfrank.config import DEFAULTS, Settings, Weights
 from shelfrank.operators.metrics import BASELINE, DECISION
 from shelfrank.operators.ranking import FEATURES
-from shelfrank.operators.shuffles import spread
 from shelfrank.operators.signals import PAIR
 from shelfrank.operators.split import split_by_time
 from shelfrank.plans.holdout import Holdout, hold_out, hold_out_split
 from shelfrank.plans.recommend import Recommendations
 from shelfrank.plans.scenarios import Scenario, evaluate_scenarios
 from shelfrank.session import side_by_side
+from shelfrank.shuffles import spread
 from shelfrank.sources.scratch import materialize
 
 # The size of the first moves. Half-life moves by a factor.
@@ -47,7 +47,7 @@ def neighbors_of(settings: Settings, scale: float) -> list[Settings]:
     return moves
 
 
-class _Judge:
+class _Scorer:
     """Scores settings on one run, many at a time.
 
     A visitor whose pool holds none of their purchases scores 0 under any settings, so only the
@@ -82,8 +82,8 @@ def tune(
     spark, split = events.sparkSession, split_by_time(events, start.test_ratio)
     validation, test = side_by_side(
         spark,
-        lambda: _Judge(hold_out(split.train, catalog, start)),
-        lambda: _Judge(hold_out_split(split, catalog, start)),
+        lambda: _Scorer(hold_out(split.train, catalog, start)),
+        lambda: _Scorer(hold_out_split(split, catalog, start)),
     )
     known = {}
 

@@ -15,7 +15,8 @@ RELATED_ITEMS = statement(SIGNALS, EDGES, _SHELVES, "SELECT * FROM shelves")
 BOUGHT_TOGETHER = statement(SIGNALS, """
     lines AS (
         SELECT transactionid, itemid, count(*) OVER (PARTITION BY itemid) AS baskets
-        FROM signals WHERE event = 'transaction' AND transactionid IS NOT NULL AND itemid IS NOT NULL
+        FROM signals
+        WHERE event = 'transaction' AND transactionid IS NOT NULL AND itemid IS NOT NULL
         GROUP BY transactionid, itemid)""", """
     SELECT a.itemid AS item_id, b.itemid AS related_item_id, count(*) AS basket_count,
         count(*) / a.baskets AS confidence,

@@ -40,8 +40,8 @@ YIELD_AT_PURCHASE_MARGIN = statement(SPLIT, HEADS, """
             SELECT if(is_removed, 0, coalesce(c.margin, 0)) FROM catalog_changes c
             WHERE c.itemid = bought.itemid AND epoch_us(changed_at) <= bought_ms * 1000
             ORDER BY changed_at DESC, change_id DESC LIMIT 1), margin, 0) AS earned
-        FROM (SELECT visitorid, itemid, min(timestamp_ms) AS bought_ms FROM test GROUP BY ALL) bought
-            LEFT JOIN item_catalog USING (itemid))""", """
+        FROM (SELECT visitorid, itemid, min(timestamp_ms) AS bought_ms FROM test GROUP BY ALL)
+            bought LEFT JOIN item_catalog USING (itemid))""", """
     SELECT ranker, count(earned) AS hits, coalesce(sum(earned), 0) AS margin_yield,
         coalesce(sum(earned / log2(position + 1)), 0) AS position_weighted_yield
     FROM heads LEFT JOIN valued USING (visitorid, itemid) GROUP BY ranker""")

@@ -28,7 +28,9 @@ SESSION_OPTIONS = {
 }
 
 
-def get_session(app_name: str = "shelfrank", options: Mapping[str, str] | None = None):
+def get_session(
+    app_name: str = "shelfrank", options: Mapping[str, str] | None = None
+) -> SparkSession:
     """Get or create a session. The master and the cluster's size are left to ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map={**SESSION_OPTIONS, **(options or {})}).getOrCreate()

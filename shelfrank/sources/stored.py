@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfrank.operators.shuffles import join_skewed
 from shelfrank.session import side_by_side
+from shelfrank.shuffles import join_skewed
 from shelfrank.sources.files import Folder
 from shelfrank.sources.scratch import materialize
 

@@ -10,8 +10,8 @@ from shelfrank.functions.events import DAY_MS, has_ids, is_purchase, utc_date
 from shelfrank.functions.scores import discount
 from shelfrank.operators.as_of import with_latest
 from shelfrank.operators.decision import LIST_KEYS, list_heads
-from shelfrank.operators.shuffles import join_skewed
 from shelfrank.operators.signals import PAIR, identified_signals, with_margin
+from shelfrank.shuffles import join_skewed
 from shelfrank.sources.scratch import materialize
 from shelfrank.sources.stored import KeyedTable, StoredTable
 from shelfrank.streaming.job import BatchwiseJob

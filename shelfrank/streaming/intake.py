@@ -32,11 +32,11 @@ class Ingest(StreamJob):
     """
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
-        judged = events.withColumns({
+        sorted_out = events.withColumns({
             "interaction_weight": F.when(has_valid_time(), event_weight()),
             "outcome": F.coalesce(rejection_reason(), F.lit(SIGNAL)),
         })
-        sink = judged.writeStream.format("parquet").option("path", f"{self.output}/events")
+        sink = sorted_out.writeStream.format("parquet").option("path", f"{self.output}/events")
         return sink.partitionBy("outcome")
 
     def signals(self) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from shelfrank.config import DEFAULTS, PURCHASE
 from shelfrank.functions.events import MINUTE_MS, period_number
 from shelfrank.operators.groups import top_n
-from shelfrank.operators.shuffles import join_skewed
 from shelfrank.operators.signals import PAIR, identified_signals
+from shelfrank.shuffles import join_skewed
 from shelfrank.sources.scratch import materialize
 from shelfrank.sources.stored import KeyedTable, StoredTable
 from shelfrank.streaming.job import BatchwiseJob
@@ -58,7 +58,7 @@ class VisitorSessions(BatchwiseJob):
         self._touches.append(touches, label)
         spans = materialize(self._joined_spans(self._touches.written_by(label)), "spans")
         absorbed = spans.where(~F.col("is_new") & (F.col("start_ms") != F.col("session_start")))
-        self._sessions.upsert(self._totalled_again(spans), label, absorbed)
+        self._sessions.upsert(self._totalled_again(spans), label, clear=absorbed)
 
     def result(self) -> DataFrame:
         return self._sessions.read()
@@ -85,7 +85,7 @@ class VisitorSessions(BatchwiseJob):
             spans.groupBy("visitorid", "session_start")
             .agg(F.max("end_ms").alias("until"), F.bool_or("is_new").alias("is_new"))
             .where("is_new")
-            .select("visitorid", "session_start", F.explode(F.sequence(first, last)).alias("period"))
+            .withColumn("period", F.explode(F.sequence(first, last)))
         )
         return (
             self._touches.read()

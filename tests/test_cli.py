@@ -35,7 +35,8 @@ def test_process_and_audit_account_for_all_lines(spark, export, tmp_path):
 
 
 def test_a_store_and_a_stream_agree(spark, table, tmp_path, capsys):
-    table("shop_events", [(1, 2, "view", 5), (1, 2, "addtocart", 9)]).write.parquet(f"{tmp_path}/in")
+    events = table("shop_events", [(1, 2, "view", 5), (1, 2, "addtocart", 9)])
+    events.write.parquet(f"{tmp_path}/in")
     for command in ("apply", "apply", "stream", "stream"):
         arguments = [command, "preferences", f"{tmp_path}/in", "--output", f"{tmp_path}/{command}"]
         assert main(arguments) == 0

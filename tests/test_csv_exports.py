@@ -13,7 +13,7 @@ from shelfrank.sources.tables import read_table
 
 @pytest.fixture
 def folder(tmp_path):
-    (tmp_path / "a b.csv").write_text("timestamp,visitorid,event,itemid\r\n5,1,view,2\r\nsoon,1\r\n")
+    (tmp_path / "a b.csv").write_text("timestamp,visitorid,event,itemid\r\n5,1,view,2\r\nsoon,1")
     (tmp_path / "wrong.csv").write_text("timestamp,visitor,event,itemid\n6,1,view,2\n")
     (tmp_path / "older").mkdir()
     with gzip.open(tmp_path / "older" / "c.csv.gz", "wt") as packed:
@@ -22,7 +22,8 @@ def folder(tmp_path):
 
 
 def test_each_file_is_read_by_its_own_header(spark, folder, caplog):
-    assert set(read_events(spark, folder).collect()) == {(1, 2, "view", 5), (None, 3, "addtocart", 7)}
+    events = read_events(spark, folder)
+    assert set(events.collect()) == {(1, 2, "view", 5), (None, 3, "addtocart", 7)}
     assert "wrong.csv; expected visitorid, itemid, event, timestamp" in caplog.text
 
 
@@ -59,4 +60,4 @@ def test_unpacking_in_small_parts_loses_no_line(spark, shops, tmp_path):
         unpack_archive(archive, f"{tmp_path}/{lines_per_part}", lines_per_part)
         logs.append(Counter(read_events(spark, f"{tmp_path}/{lines_per_part}").collect()))
     assert logs[0] == logs[1]
-    assert logs[0].total() == sum(row.loaded_lines for row in Exports.in_archive(archive).audit().collect())
+    assert logs[0].total() == Exports.in_archive(archive).audit().toPandas().loaded_lines.sum()

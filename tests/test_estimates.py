@@ -20,7 +20,8 @@ def test_reach_is_within_five_percent(result_of, shops, shop):
         FROM signals JOIN item_catalog USING (itemid),
             unnest(['all', date_trunc('week', {EVENT_DATE})::DATE::VARCHAR]) periods(period)
         WHERE category_id IS NOT NULL AND visitorid IS NOT NULL GROUP BY ALL"""), shops[shop])
-    both = exact.to_pandas().merge(result_of("approx_category_reach", shop), "outer", validate="1:1")
+    found = result_of("approx_category_reach", shop)
+    both = exact.to_pandas().merge(found, "outer", validate="1:1")
     assert (both.signal_count == both.signals).all()
     error = (both.visitor_estimate - both.visitors).abs()
     assert (error <= np.maximum(0.05 * both.visitors, 2)).all()
@@ -70,7 +71,7 @@ def test_the_bootstrap_interval_surrounds_the_exact_lift(result_of, shops):
     yields = run_sql(PAIRED_YIELDS, shops["sample"]).to_pandas()
     [found] = result_of("bootstrap_lift_interval", "sample").itertuples()
     assert found.visitor_count == len(yields)
-    assert found.lift_pct == pytest.approx(100 * (yields.decision.sum() / yields.baseline.sum() - 1))
+    assert 1 + found.lift_pct / 100 == pytest.approx(yields.decision.sum() / yields.baseline.sum())
     assert found.lower_pct < found.lift_pct < found.upper_pct
 
 

@@ -10,7 +10,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from shelfrank.operators import graph
+from shelfrank.graph.communities import communities
+from shelfrank.graph.components import connected_components
 from shelfrank.operators.baskets import basket_rules
 from shelfrank.operators.cooccurrence import both_ways
 from shelfrank.queries.graph_sql import COOCCURRENCE_EDGES
@@ -28,7 +29,7 @@ def modularity(edges: pd.DataFrame, group: pd.Series) -> float:
 def test_a_long_chain_is_one_component(spark):
     chain = random.Random(1).sample(range(-100, 900), 300)
     links = [(a, b, 1) for a, b in zip(chain, chain[1:])] + [(1001, 1000, 1)]
-    found = graph.connected_components(spark.createDataFrame(links, LINKS)).collect()
+    found = connected_components(spark.createDataFrame(links, LINKS)).collect()
     expected = [(item, min(chain), 300) for item in chain] + [(1000, 1000, 2), (1001, 1000, 2)]
     assert sorted(found) == sorted(expected)
 
@@ -51,7 +52,7 @@ def test_communities_recover_planted_groups_on_any_partitioning(spark):
     edges = both_ways(spark.createDataFrame([*links, (0, 10, 1), (11, 21, 1), (40, 41, 1)], LINKS))
     expected = {item: group[0] for group in [*groups, (40, 41)] for item in group}
     for partitions in (1, 5):
-        assert dict(graph.communities(edges.repartition(partitions)).collect()) == expected
+        assert dict(communities(edges.repartition(partitions)).collect()) == expected
 
 
 @pytest.mark.parametrize("shop", ["sample", "awkward"])

@@ -77,8 +77,8 @@ def test_factor_candidates_are_untouched_and_beat_popularity(result_of, exact):
 def test_embedding_neighbors_are_truly_near_and_share_categories(spark, shops, exact):
     learned = materialize(vectors.sequence_vectors(inputs.signals(spark, shops["sample"]), 5), "v")
     found, table = vectors.nearest_items(learned, 10).toPandas(), learned.toPandas()
-    eligible = exact(statement(SIGNALS, "SELECT itemid FROM pairs GROUP BY ALL HAVING count(*) >= 5"))
-    assert set(found.item_id) == set(table.itemid) == set(eligible.itemid)
+    audiences = exact(statement(SIGNALS, "FROM pairs")).itemid.value_counts()
+    assert set(found.item_id) == set(table.itemid) == set(audiences.index[audiences >= 5])
     assert_ranked(found, "item_id", "neighbor_rank", "similarity", 10)
 
     matrix, items = np.vstack(table.vector), pd.Index(table.itemid)
@@ -102,10 +102,9 @@ def test_search_fills_every_list_through_crowded_cells_and_barred_items(spark, m
     rows = spark.createDataFrame(enumerate(points.tolist()), "itemid long, vector array<double>")
     barred = [(60, item) for item in range(147)] + [(61, item) for item in range(150)]
     barred += [(0, item) for item in range(48)]
-    found = vector_search.top_matches(
-        rows.toDF("query", "vector"), rows, spark.createDataFrame(barred, "query long, itemid long"),
-        n=5, recall=0.9,
-    ).toPandas()
+    queries = rows.toDF("query", "vector")
+    excluded = spark.createDataFrame(barred, "query long, itemid long")
+    found = vector_search.top_matches(queries, rows, excluded, n=5, recall=0.9).toPandas()
     pairs = list(zip(found["query"], found.itemid))
     assert len(set(pairs)) == len(pairs) == 148 * 5 + 3 and not set(pairs) & set(barred)
     np.testing.assert_allclose(found.score, [points[query] @ points[item] for query, item in pairs])
@@ -143,7 +142,8 @@ def test_visitor_clusters_are_a_good_k_means_solution(result_of, exact):
 
 def test_fewer_distinct_points_than_clusters_get_one_each(spark):
     rows = [(visitor, 1 + visitor % 2 * 40, 0, 0, 1, 1) for visitor in range(6)]
-    found = segments.cluster_visitors(spark.createDataFrame(rows, ["visitorid", *segments.COUNTS]), 5)
+    counts = spark.createDataFrame(rows, ["visitorid", *segments.COUNTS])
+    found = segments.cluster_visitors(counts, 5)
     assert set(found.select("view_count", "cluster_id").collect()) == {(1, 0), (41, 1)}
 
 

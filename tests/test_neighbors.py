@@ -32,7 +32,7 @@ def best_sellers_shop() -> dict[int, set[int]]:
 
 def flat_shop() -> dict[int, set[int]]:
     """Two hubs whose links nearly all tie, so that item ids decide."""
-    touched = {visitor: {visitor % 2, 10 + visitor // 3 * 7 % 1009} for visitor in range(0, 2400, 3)}
+    touched = {visitor: {visitor % 2, 10 + visitor * 7 % 1009} for visitor in range(800)}
     return {**touched, -1: {0, 1}, -2: {0}, -3: {1, 900, 5000}}
 
 
@@ -63,8 +63,11 @@ def search(session, touched: dict[int, set[int]], run: Settings) -> set[tuple]:
     return set(map(tuple, found))
 
 
-@pytest.mark.parametrize(("shop", "n"), [(best_sellers_shop, 50), (best_sellers_shop, 3), (flat_shop, 50)])
-def test_pruned_search_is_exact(spark, shop, n):
+@pytest.mark.parametrize(
+    ("shop", "n"), [(best_sellers_shop, 50), (best_sellers_shop, 3), (flat_shop, 50)]
+)
+def test_pruned_search_is_exact(spark, monkeypatch, shop, n):
+    monkeypatch.setattr(neighbors, "UNPLANNED_TASKS", 0)
     session = spark.newSession()
     session.conf.set("spark.shelfrank.maxGroupRows", "1500")
     run = Settings(n_per_source=n)
@@ -83,20 +86,23 @@ def test_approximate_search_is_nearly_as_good_and_never_overstates(result_of, sh
     assert (found.groupby("visitorid").score.sum() / best).fillna(0).mean() >= 0.95
 
 
-heads = st.tuples(st.dictionaries(st.integers(-3, 9), st.integers(1, 4), min_size=1), st.integers(0, 2))
+item_ids = st.integers(-3, 9) | st.sampled_from([-(2**63), 2**63 - 1])
+heads = st.tuples(st.dictionaries(item_ids, st.integers(1, 4), min_size=1), st.integers(0, 2))
 
 
 @settings(deadline=None, derandomize=True)
-@given(st.lists(heads, min_size=1, max_size=5), st.sets(st.integers(-3, 9)), st.integers(1, 4))
+@given(st.lists(heads, min_size=1, max_size=5), st.sets(item_ids), st.integers(1, 4))
 def test_an_item_is_dropped_only_if_enough_others_surely_beat_it(lists, barred, n):
     total_slack = sum(slack for _, slack in lists)
     rows = [
         {"items": list(head), "values": list(head.values()), "weight": 1.0, "slack": slack}
         for head, slack in lists
     ] + [{"items": [item], "values": [1], "weight": float("-inf"), "slack": 0} for item in barred]
-    block = pa.Table.from_pylist(
-        [{"visitorid": v, "lane": 0, "total_slack": total_slack, **row} for row in rows for v in (2, 1)]
-    )
+    block = pa.Table.from_pylist([
+        {"visitorid": visitor, "lane": 0, "total_slack": total_slack, **row}
+        for row in rows
+        for visitor in (2, 1)
+    ])
     least = sum((Counter(head) for head, _ in lists), Counter())
     least = {item: score for item, score in least.items() if item not in barred}
     most = {item: sum(head.get(item, slack) for head, slack in lists) for item in least}

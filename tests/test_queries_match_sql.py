@@ -18,6 +18,8 @@ def _statement(name: str, query) -> str | None:
 
 STATEMENTS = {name: _statement(name, query) for name, query in available_queries().items()}
 EXACT = [name for name, sql in STATEMENTS.items() if sql]
+# Tuning reports its starting settings even if there is nothing to learn from.
+ESTIMATED = sorted(set(STATEMENTS) - set(EXACT) - {"tune_relevance_and_yield"})
 SPLIT_BY_POSITION = [
     "chronological_split", "ground_truth", "first_test_visitors", "offline_evaluation_report",
     "rolling_backtest", "segment_evaluation", "yield_at_purchase_margin",
@@ -39,6 +41,6 @@ def test_query_matches_its_sql(name, shop, start_query, shops):
 
 
 @pytest.mark.parametrize("shop", ["empty"])
-@pytest.mark.parametrize("name", sorted(set(STATEMENTS) - set(EXACT) - {"tune_relevance_and_yield"}))
+@pytest.mark.parametrize("name", ESTIMATED)
 def test_estimates_and_models_of_nothing_are_empty(name, shop, start_query):
     assert start_query(name, shop).result().num_rows == 0

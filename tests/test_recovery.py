@@ -13,7 +13,7 @@ from shelfrank.incremental.event_store import EventStore
 from shelfrank.incremental.item_graph import ItemGraphStore
 from shelfrank.incremental.preferences import PreferenceStore
 from shelfrank.operators.split import split_by_time
-from shelfrank.plans.recommend import ItemModel
+from shelfrank.plans.retrieval import ItemModel
 from shelfrank.queries import inputs, stores_sql, streams_sql
 from shelfrank.session import side_by_side
 from shelfrank.sources.deliveries import cut_into_deliveries, event_deliveries

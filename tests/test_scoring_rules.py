@@ -19,7 +19,7 @@ from shelfrank.plans.recommend import LIST_COLUMNS, recommend
 
 
 def one_list(table, scores, ranker="a", visitor=1):
-    rows = [(ranker, visitor, item, item, None, score) for item, score in enumerate(scores, start=1)]
+    rows = [(ranker, visitor, item, item, None, score) for item, score in enumerate(scores, 1)]
     return table("ranker_lists", rows)
 
 
@@ -29,7 +29,8 @@ def margins(table, *values):
 
 def test_equally_popular_items_all_score_one(table):
     events = table("shop_events", [(1, 1, "view", 0), (None, 2, "view", 0), (1, 3, "View", 0)])
-    assert sorted(signals.popularity(signals.to_signals(events)).collect()) == [(1, 1, 1), (2, 1, 1)]
+    scores = signals.popularity(signals.to_signals(events))
+    assert sorted(scores.collect()) == [(1, 1, 1), (2, 1, 1)]
 
 
 def test_recency_halves_from_the_last_signal_even_an_anonymous_one(table):
@@ -79,16 +80,16 @@ def test_margin_lifts_a_close_runner_up_but_not_a_distant_one(table):
 
 
 def test_equal_margins_are_all_high_and_keep_the_order(table):
-    decided = decision.rerank_lists(
-        one_list(table, [0.5, 0.5, 0.2]), margins(table, 4.0, 4.0, 4.0), Settings(alpha=3.0, top_k=2)
-    )
-    rows = decided.select("decision_rank", "itemid", "normalized_margin", "decision_score").collect()
-    assert sorted(rows) == [(1, 1, 0.0, approx(0.525)), (2, 2, 0.0, approx(0.525))]
+    lists, catalog = one_list(table, [0.5, 0.5, 0.2]), margins(table, 4.0, 4.0, 4.0)
+    decided = decision.rerank_lists(lists, catalog, Settings(alpha=3.0, top_k=2))
+    rows = decided.select("decision_rank", "itemid", "normalized_margin", "decision_score")
+    assert sorted(rows.collect()) == [(1, 1, 0.0, approx(0.525)), (2, 2, 0.0, approx(0.525))]
 
 
 def test_metrics_of_a_short_list_with_two_hits(table):
     bought = table("shop_events", [(1, item, "transaction", 0) for item in (1, 3, 3, 77)])
-    scores = score_rankers(one_list(table, [0.3, 0.2, 0.1]), bought, margins(table, 10.0, 99.0, 4.0))
+    lists, catalog = one_list(table, [0.3, 0.2, 0.1]), margins(table, 10.0, 99.0, 4.0)
+    scores = score_rankers(lists, bought, catalog)
     assert scores.collect() == [("a", 1, 2, 0.1, approx(1.5 / (1 + 1 / log2(3))), 1.0, 14.0, 12.0)]
 
 

@@ -17,7 +17,7 @@ def times(rows) -> list[int]:
 
 def test_purchases_tied_at_the_split_time_all_train(table):
     purchases = [(1, 1, "transaction", time) for time in (10, 20, 20, 20, 30)]
-    others = [(1, 1, "view", 20), (1, 1, "view", 21), (None, None, "scroll", 5), (1, 1, "view", None)]
+    others = [(1, 1, "view", 20), (1, 1, "view", 21), (None, 1, "scroll", 5), (1, 1, "view", None)]
     split = split_by_time(table("shop_events", purchases + others), test_ratio=0.8)
     assert times(split.train) == [5, 10, 20, 20, 20, 20]
     assert times(split.test) == [30]
