@@ -27,7 +27,8 @@ from shelfrank.streaming.conversion import CartConversion
 from shelfrank.streaming.intake import DropRepeats, Ingest
 from shelfrank.streaming.popularity import WindowPopularity
 from shelfrank.streaming.preferences import LivePreferences
-from shelfrank.streaming.visitors import RobotAlerts, VisitorSessions
+from shelfrank.streaming.robots import RobotAlerts
+from shelfrank.streaming.sessions import VisitorSessions
 
 STORES = {
     "events": EventStore,
@@ -81,6 +82,11 @@ def _process(spark: SparkSession, args: argparse.Namespace) -> Tables:
     return jobs.process_log(spark, *_job_arguments(args))
 
 
+def _split(spark: SparkSession, args: argparse.Namespace) -> Tables:
+    """Split a log into train events and held-out purchases."""
+    return jobs.split_log(spark, *_job_arguments(args))
+
+
 def _evaluate(spark: SparkSession, args: argparse.Namespace) -> Tables:
     """Compare behavioral and margin-aware lists on held-out purchases."""
     return jobs.evaluate_log(spark, *_job_arguments(args), args.catalog, args.max_visitors)
@@ -129,8 +135,8 @@ def build_parser() -> argparse.ArgumentParser:
         sub.set_defaults(run=run)
         return sub
 
-    process, evaluate, recommend = map(command, (_process, _evaluate, _recommend))
-    for sub in (process, evaluate, recommend):
+    process, split, evaluate, recommend = map(command, (_process, _split, _evaluate, _recommend))
+    for sub in (process, split, evaluate, recommend):
         sub.add_argument("log", help="file or folder of events")
         sub.add_argument("--format", choices=jobs.FORMATS, default="csv")
         sub.set_defaults(**vars(DEFAULTS))
@@ -140,6 +146,7 @@ def build_parser() -> argparse.ArgumentParser:
         for name in NUMERIC_SETTINGS:
             kind = type(getattr(DEFAULTS, name))
             sub.add_argument(f"--{name.replace('_', '-')}", type=kind, help="default: %(default)s")
+    split.add_argument("--test-ratio", type=float, help="default: %(default)s")
     evaluate.add_argument("--max-visitors", type=int, help="evaluate only the first buyers")
 
     command(_audit).add_argument("exports", help="file or folder of CSV exports")

@@ -124,6 +124,7 @@ class LargeGroups(Groups):
         ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()), "ranges")
         ranges, (aggregate, combine) = Groups(*self.keys, "_range"), accumulator
 
+        # This window sees one row per range, so it is small even without keys.
         earlier = Window.partitionBy(*self.keys).orderBy("_range")
         earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
         before = aggregate(aggregate(value)).over(earlier)

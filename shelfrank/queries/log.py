@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.functions.events import LOG_COLUMNS
 from shelfrank.operators import log_reports, signals, split
+from shelfrank.plans import jobs
 from shelfrank.queries import inputs
 from shelfrank.sources.scratch import materialize, scratch_path
 from shelfrank.sources.stored import publish
+from shelfrank.sources.tables import table_path
 
 TRENDING_PER_CATEGORY = 10
 PANEL_SIZE = 50
@@ -74,8 +76,9 @@ def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events to train on and the later purchases to test on, labeled."""
-    return split.split_by_time(inputs.events(spark, data_dir)).labeled()
+    """The events to train on and the later purchases to test on, published apart and labeled."""
+    log_path, output = table_path(data_dir, "shop_events"), scratch_path(spark, "split")
+    return split.Split(**jobs.split_log(spark, log_path, output, log_format="parquet")).labeled()
 
 
 def positional_split(spark: SparkSession, data_dir: str) -> DataFrame:

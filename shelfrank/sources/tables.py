@@ -58,9 +58,14 @@ def _read(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFra
     return rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in columns.items()))
 
 
+def table_path(data_dir: str, table: str) -> str:
+    """Where a table lies in a folder of shop tables."""
+    return f"{data_dir}/{table}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``<data_dir>/<table>.parquet`` with the table's declared columns."""
-    return _read(spark, f"{data_dir}/{table}.parquet", COLUMNS[table])
+    """Read a table's declared columns from a folder of shop tables."""
+    return _read(spark, table_path(data_dir, table), COLUMNS[table])
 
 
 def read_event_log(spark: SparkSession, path: str) -> DataFrame:

@@ -27,10 +27,12 @@ def test_evaluate_publishes_and_prints_every_report(spark, export, tmp_path, cap
     assert read_published(spark, f"{tmp_path}/out/lists").count() == 15
 
 
-def test_process_and_audit_account_for_all_lines(spark, export, tmp_path):
-    for command in ("process", "audit"):
+def test_process_split_and_audit_account_for_all_lines(spark, export, tmp_path):
+    for command in ("process", "split", "audit"):
         assert main([command, export, "--output", f"{tmp_path}/out", "--show", "0"]) == 0
     assert read_published(spark, f"{tmp_path}/out/interactions").count() == 100
+    assert read_published(spark, f"{tmp_path}/out/train").count() == 93
+    assert read_published(spark, f"{tmp_path}/out/test").count() == 7
     assert read_published(spark, f"{tmp_path}/out/audit").first().loaded_lines == 100
 
 

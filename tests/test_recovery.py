@@ -24,7 +24,8 @@ from shelfrank.streaming.conversion import CartConversion, ListYield
 from shelfrank.streaming.intake import DropRepeats, Ingest
 from shelfrank.streaming.popularity import WindowPopularity
 from shelfrank.streaming.preferences import LivePreferences, LiveRecommendations
-from shelfrank.streaming.visitors import RobotAlerts, VisitorSessions
+from shelfrank.streaming.robots import RobotAlerts
+from shelfrank.streaming.sessions import VisitorSessions
 from tests.sql_check import assert_matches_sql
 
 
