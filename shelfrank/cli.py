@@ -72,9 +72,9 @@ def weights(text: str) -> Weights:
     return Weights(**{name: float(value) for name, value in named})
 
 
-def _job_arguments(args: argparse.Namespace) -> tuple[str, str, Settings, str]:
+def _job_arguments(args: argparse.Namespace) -> tuple[jobs.Shop, str, Settings]:
     settings = Settings(**{name: getattr(args, name) for name in (*NUMERIC_SETTINGS, "weights")})
-    return args.log, args.output, settings, args.format
+    return jobs.Shop(args.log, args.format, args.catalog, args.skip_refused), args.output, settings
 
 
 def _process(spark: SparkSession, args: argparse.Namespace) -> Tables:
@@ -89,12 +89,12 @@ def _split(spark: SparkSession, args: argparse.Namespace) -> Tables:
 
 def _evaluate(spark: SparkSession, args: argparse.Namespace) -> Tables:
     """Compare behavioral and margin-aware lists on held-out purchases."""
-    return jobs.evaluate_log(spark, *_job_arguments(args), args.catalog, args.max_visitors)
+    return jobs.evaluate_log(spark, *_job_arguments(args), args.max_visitors)
 
 
 def _recommend(spark: SparkSession, args: argparse.Namespace) -> Tables:
     """Build every visitor's list for serving."""
-    return jobs.recommend_from_log(spark, *_job_arguments(args), args.catalog)
+    return jobs.recommend_from_log(spark, *_job_arguments(args))
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> Tables:
@@ -139,7 +139,8 @@ def build_parser() -> argparse.ArgumentParser:
     for sub in (process, split, evaluate, recommend):
         sub.add_argument("log", help="file or folder of events")
         sub.add_argument("--format", choices=jobs.FORMATS, default="csv")
-        sub.set_defaults(**vars(DEFAULTS))
+        sub.add_argument("--skip-refused", action="store_true", help="skip CSVs that lack a column")
+        sub.set_defaults(catalog=None, **vars(DEFAULTS))
     for sub in (evaluate, recommend):
         sub.add_argument("--catalog", help="Parquet item catalog; default: stand-in margins")
         sub.add_argument("--weights", type=weights, help="such as preference=0.6,recency=0.4")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -32,50 +33,67 @@ def _order_within(group: np.ndarray, key: np.ndarray) -> np.ndarray:
     return np.argsort(group * (key.max() + 1) + key, kind="stable")
 
 
+class _Sums(NamedTuple):
+    """Parallel arrays with one entry per group and item, groups in ascending order."""
+
+    group: np.ndarray
+    item: np.ndarray
+    score: np.ndarray
+    may_gain: np.ndarray
+
+    def take(self, positions: np.ndarray) -> _Sums:
+        return self._make(column[positions] for column in self)
+
+
+def _add_up(block: pa.Table, first_rows: np.ndarray) -> _Sums:
+    """Sum the entries of a sorted block per group and item, in item order. A barred item gets 0."""
+    weight, slack, total_slack = (block[c].to_numpy() for c in ("weight", "slack", "total_slack"))
+    row = np.repeat(np.arange(len(block)), pc.list_value_length(block["items"]).to_numpy())
+    group = (np.cumsum(first_rows) - 1)[row]
+    item, value = (pc.list_flatten(block[column]).to_numpy() for column in ("items", "values"))
+
+    order = _order_within(group, item)
+    item, value, row = item[order], value[order], row[order]
+    runs = np.flatnonzero(_run_starts(group, item))
+    score = np.maximum(np.add.reduceat(value * weight[row], runs), 0)
+    group_slack = np.maximum.reduceat(total_slack, np.flatnonzero(first_rows))
+    may_gain = group_slack[group[runs]] - np.add.reduceat(slack[row], runs)
+    return _Sums(group[runs], item[runs], score, may_gain)
+
+
+def _contenders(sums: _Sums, n: int) -> tuple[_Sums, np.ndarray]:
+    """Each group's first ``n`` sums and those that may yet pass the last of them, with ranks."""
+    sums = sums.take(_order_within(sums.group, -np.rint(sums.score * 1e12)))
+    starts = np.flatnonzero(_run_starts(sums.group))
+    ends = np.append(starts[1:], len(sums.group))
+    rank = np.arange(1, len(sums.group) + 1) - starts[sums.group]
+
+    last = (np.minimum(starts + n, ends) - 1)[sums.group]
+    lead = sums.score + sums.may_gain - sums.score[last]
+    may_pass = (sums.may_gain > 0) & ((lead > 0) | ((lead == 0) & (sums.item < sums.item[last])))
+    kept = np.flatnonzero(((rank <= n) | may_pass) & (sums.score > 0))
+    return sums.take(kept), rank[kept]
+
+
 def leading_sums(block: pa.Table, n: int) -> pa.Table:
     """Add up the sparse vectors of each visitor and lane; keep what may be among the ``n`` best.
 
     A row of ``block`` adds ``weight * values`` to ``items``; minus infinity bars an item. A sum
     may still grow by the visitor's ``total_slack`` less the ``slack`` of the rows that hold the
     item, in which case it ``is_open``. An item is left out only if ``n`` others beat it whatever
-    it gains. ``rank`` is given where nothing open remains to change the order.
+    it gains. ``rank`` is given where nothing open, and no other lane, can change the order. Scores
+    that agree to 12 decimals rank by item id.
     """
     block = block.sort_by([("visitorid", "ascending"), ("lane", "ascending")])
-    visitor, lane, weight, slack, total_slack = (
-        block[name].to_numpy() for name in ("visitorid", "lane", "weight", "slack", "total_slack")
-    )
+    visitor, lane = block["visitorid"].to_numpy(), block["lane"].to_numpy()
     first_rows = _run_starts(visitor, lane)
-    row = np.repeat(np.arange(len(block)), pc.list_value_length(block["items"]).to_numpy())
-    group = (np.cumsum(first_rows) - 1)[row]
-    item = pc.list_flatten(block["items"]).to_numpy()
-    value = pc.list_flatten(block["values"]).to_numpy() * weight[row]
-
-    order = _order_within(group, item)
-    item = item[order]
-    cells = np.flatnonzero(_run_starts(group, item))
-    group, item = group[cells], item[cells]
-    score = np.maximum(np.add.reduceat(value[order], cells), 0)
-    may_gain = np.maximum.reduceat(total_slack, np.flatnonzero(first_rows))[group]
-    may_gain -= np.add.reduceat(slack[row[order]], cells)
-
-    order = _order_within(group, -np.rint(score * 1e12))
-    item, score, may_gain = item[order], score[order], may_gain[order]
-    starts = np.flatnonzero(_run_starts(group))
-    rank = np.arange(1, len(group) + 1) - starts[group]
-    last_place = (np.minimum(starts + n, np.append(starts[1:], len(group))) - 1)[group]
-    lead = score + may_gain
-    may_overtake = (may_gain > 0) & (
-        (lead > score[last_place]) | ((lead == score[last_place]) & (item < item[last_place]))
-    )
-    kept = np.flatnonzero(((rank <= n) | may_overtake) & (score > 0))
-
-    group, is_open = group[kept], may_gain[kept] > 0
-    unsettled = lane[first_rows] > 0
-    unsettled[group[is_open]] = True
+    sums, rank = _contenders(_add_up(block, first_rows), n)
+    is_open, unsettled = sums.may_gain > 0, lane[first_rows] > 0
+    unsettled[sums.group[is_open]] = True
     return pa.table({
-        "visitorid": visitor[first_rows][group],
-        "itemid": item[kept],
-        "score": score[kept],
+        "visitorid": visitor[first_rows][sums.group],
+        "itemid": sums.item,
+        "score": sums.score,
         "is_open": is_open,
-        "rank": pa.array(rank[kept].astype(np.int32), mask=unsettled[group]),
+        "rank": pa.array(rank.astype(np.int32), mask=unsettled[sums.group]),
     })

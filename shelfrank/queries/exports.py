@@ -6,15 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators.signals import with_event_time
 from shelfrank.plans import jobs
-from shelfrank.queries import inputs
-from shelfrank.sources.csv_exports import Exports, read_events
+from shelfrank.sources.csv_exports import Exports, read_events, unpack_archive
 from shelfrank.sources.scratch import scratch_path
 from shelfrank.sources.tables import read_table
 
 
+def _unpacked(spark: SparkSession, data_dir: str) -> str:
+    """Unpack the archived exports and return the folder that holds them."""
+    path = scratch_path(spark, "exports")
+    unpack_archive(read_table(spark, data_dir, "event_csv_lines"), path)
+    return path
+
+
 def load_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validly timed lines of all acceptable exports, as one typed log."""
-    return with_event_time(read_events(spark, inputs.export_folder(spark, data_dir)))
+    return with_event_time(read_events(spark, _unpacked(spark, data_dir), skip_refused=True))
 
 
 def event_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,11 +31,11 @@ def event_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_to_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The preference matrix of the exports, published together with their interaction log."""
-    folder = inputs.export_folder(spark, data_dir)
-    return jobs.process_log(spark, folder, scratch_path(spark, "processed"))["preferences"]
+    shop = jobs.Shop(_unpacked(spark, data_dir), skip_refused=True)
+    return jobs.process_log(spark, shop, scratch_path(spark, "processed"))["preferences"]
 
 
 def csv_to_evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole way from exports to the six-metric report, with stand-in margins."""
-    folder = inputs.export_folder(spark, data_dir)
-    return jobs.evaluate_log(spark, folder, scratch_path(spark, "evaluation"))["report"]
+    shop = jobs.Shop(_unpacked(spark, data_dir), skip_refused=True)
+    return jobs.evaluate_log(spark, shop, scratch_path(spark, "evaluation"))["report"]

@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfrank.operators.signals import identified_signals
 from shelfrank.operators.split import split_by_time
 from shelfrank.plans.holdout import Holdout, hold_out
-from shelfrank.sources.csv_exports import unpack_archive
-from shelfrank.sources.scratch import scratch_path
 from shelfrank.sources.tables import read_table
 
 
@@ -40,10 +38,3 @@ def held_out_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout(spark: SparkSession, data_dir: str) -> Holdout:
     """The standard evaluation run."""
     return hold_out(events(spark, data_dir), catalog(spark, data_dir))
-
-
-def export_folder(spark: SparkSession, data_dir: str) -> str:
-    """Unpack the archived CSV exports and return the folder that holds them."""
-    path = scratch_path(spark, "exports")
-    unpack_archive(read_table(spark, data_dir, "event_csv_lines"), path)
-    return path

@@ -77,8 +77,8 @@ def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events to train on and the later purchases to test on, published apart and labeled."""
-    log_path, output = table_path(data_dir, "shop_events"), scratch_path(spark, "split")
-    return split.Split(**jobs.split_log(spark, log_path, output, log_format="parquet")).labeled()
+    shop = jobs.Shop(table_path(data_dir, "shop_events"), "parquet")
+    return split.Split(**jobs.split_log(spark, shop, scratch_path(spark, "split"))).labeled()
 
 
 def positional_split(spark: SparkSession, data_dir: str) -> DataFrame:

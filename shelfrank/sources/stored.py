@@ -88,9 +88,9 @@ class StoredTable:
         """Add rows, once per label."""
         self._write(rows.to(self.schema), label)
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> None:
-        """Make ``rows`` the whole table; with a label, only once."""
-        self._write(rows.to(self.schema), label or uuid.uuid4().hex, snapshot=True)
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        self._write(rows.to(self.schema), uuid.uuid4().hex, snapshot=True)
 
     def read(self) -> DataFrame:
         """The table as of its last finished write."""

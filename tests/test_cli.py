@@ -50,3 +50,7 @@ def test_bad_input_ends_with_a_message(export, tmp_path, capsys):
     assert "does not exist" in capsys.readouterr().err
     assert main(["evaluate", export, "--output", f"{tmp_path}/out", "--test-ratio", "0"]) == 1
     assert "test_ratio must lie in (0, 1]" in capsys.readouterr().err
+    (tmp_path / "other.csv").write_text("time,visitorid,event,itemid\n1,2,view,3\n")
+    assert main(["process", f"{tmp_path}/other.csv", "--output", f"{tmp_path}/out"]) == 1
+    assert "expected visitorid, itemid, event, timestamp" in capsys.readouterr().err
+    assert not (tmp_path / "out").exists()

@@ -22,14 +22,14 @@ def folder(tmp_path):
 
 
 def test_each_file_is_read_by_its_own_header(spark, folder, caplog):
-    events = read_events(spark, folder)
+    events = read_events(spark, folder, skip_refused=True)
     assert set(events.collect()) == {(1, 2, "view", 5), (None, 3, "addtocart", 7)}
     assert "wrong.csv; expected visitorid, itemid, event, timestamp" in caplog.text
 
 
-def test_strict_reading_stops_at_a_refused_file(spark, folder):
+def test_a_refused_file_stops_the_reading_by_default(spark, folder):
     with pytest.raises(ValueError, match="expected visitorid, itemid, event, timestamp"):
-        read_events(spark, folder, strict=True)
+        read_events(spark, folder)
 
 
 def test_a_missing_path_is_named(spark, tmp_path):
@@ -57,7 +57,8 @@ def test_unpacking_in_small_parts_loses_no_line(spark, shops, tmp_path):
     archive = read_table(spark, shops["awkward"], "event_csv_lines")
     logs = []
     for lines_per_part in (700, 10**9):
-        unpack_archive(archive, f"{tmp_path}/{lines_per_part}", lines_per_part)
-        logs.append(Counter(read_events(spark, f"{tmp_path}/{lines_per_part}").collect()))
+        path = f"{tmp_path}/{lines_per_part}"
+        unpack_archive(archive, path, lines_per_part)
+        logs.append(Counter(read_events(spark, path, skip_refused=True).collect()))
     assert logs[0] == logs[1]
     assert logs[0].total() == Exports.in_archive(archive).audit().toPandas().loaded_lines.sum()
