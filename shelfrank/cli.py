@@ -23,6 +23,7 @@ from shelfrank.session import get_session
 from shelfrank.sources.csv_exports import Exports
 from shelfrank.sources.files import require_path
 from shelfrank.sources.stored import publish
+from shelfrank.sources.tables import read_catalog
 from shelfrank.streaming.conversion import CartConversion
 from shelfrank.streaming.intake import DropRepeats, Ingest
 from shelfrank.streaming.popularity import WindowPopularity
@@ -106,6 +107,8 @@ def _apply(spark: SparkSession, args: argparse.Namespace) -> Tables:
     """Merge one Parquet delivery into a store. The same path again changes nothing."""
     require_path(spark, args.delivery)
     store = STORES[args.store](spark, args.output)
+    if args.opening and isinstance(store, CatalogStore):
+        store.open_with(read_catalog(spark, args.opening))
     store.apply(spark.read.parquet(args.delivery), args.name or args.delivery.rstrip("/"))
     return {args.store: store.read()}
 
@@ -155,6 +158,7 @@ def build_parser() -> argparse.ArgumentParser:
     apply = command(_apply)
     apply.add_argument("store", choices=STORES)
     apply.add_argument("delivery", help="file or folder of new rows")
+    apply.add_argument("--opening", help="Parquet catalog that the catalog store starts from")
     apply.add_argument("--name", help="identifies the delivery in place of its path")
 
     stream = command(_stream)

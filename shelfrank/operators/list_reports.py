@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.scores import discount, share
+from shelfrank.functions.scores import discount, reported, share
 from shelfrank.operators.decision import list_heads
 from shelfrank.operators.groups import by_group_size, with_overall
 from shelfrank.sources.scratch import materialize
@@ -16,6 +16,18 @@ def _items_by(position: str, among: Column) -> Column:
     return F.sort_array(F.collect_list(F.when(among, F.struct(position, "itemid"))))["itemid"]
 
 
+def pool_sizes(rows: DataFrame, visitors: DataFrame) -> DataFrame:
+    """How many of ``visitors`` were served, and from how many candidates, by ``pool_size``."""
+    sizes = rows.groupBy("visitorid").agg(F.max("pool_size").alias("pool_size"))
+    served, candidates = F.count("*"), F.coalesce(F.sum("pool_size"), F.lit(0))
+    return sizes.agg(
+        served.alias("visitors_evaluated"),
+        (visitors.agg(F.count("*")).scalar() - served).alias("visitors_skipped"),
+        candidates.alias("total_candidates"),
+        reported(share(candidates, served), 1).alias("avg_candidates"),
+    )
+
+
 def source_shares(lists: DataFrame) -> DataFrame:
     """How many listed rows each candidate source supplied, and which share of all that is."""
     counts = lists.groupBy("source").agg(F.count("*").alias("item_count"))

@@ -22,7 +22,7 @@ from shelfrank.operators.ranking import FEATURES, assemble_features
 from shelfrank.operators.signals import PAIR, add_totals, pair_totals, to_signals, with_attributes
 from shelfrank.operators.split import Split, time_positions, timed_log
 from shelfrank.plans.holdout import Holdout, hold_out, hold_out_split
-from shelfrank.plans.recommend import Recommendations, decide
+from shelfrank.plans.recommend import VISITORS, Recommendations, decide
 from shelfrank.plans.scenarios import Scenario, evaluate_scenarios
 from shelfrank.session import side_by_side
 from shelfrank.shuffles import join_skewed, spread
@@ -49,7 +49,7 @@ def sweep_alpha(run: Holdout, alphas: Sequence[float] = ALPHAS) -> DataFrame:
     settings = run.settings
     measured = with_standing(
         metrics.mark_hits(run.recommendations.behavioral_lists(), run.truth),
-        Groups("visitorid"),
+        VISITORS,
         settings.high_margin_quantile,
     )
     # A null alpha gives null scores, which leaves the behavioral order: the base of the lift.
@@ -138,7 +138,7 @@ def compare_scoring_variants(run: Holdout) -> DataFrame:
 
     ``swapped_in`` counts the listed rows that relevance alone would not have shown.
     """
-    settings, visitors = run.settings, Groups("visitorid")
+    settings = run.settings
     pools = metrics.mark_hits(run.recommendations.ranked_pools(), run.truth)
     pools = materialize(
         pools.select("visitorid", "behavioral_rank", "behavioral_score", "margin", "earned"),
@@ -150,7 +150,7 @@ def compare_scoring_variants(run: Holdout) -> DataFrame:
         "squared": boosted_score(1.0 + margin * margin, high_margin_bonus=1.3),
         "defensive": boosted_score(0.7 + 0.3 * margin, high_margin_bonus=1.0),
     }
-    measured = with_standing(pools, visitors, settings.high_margin_quantile)
+    measured = with_standing(pools, VISITORS, settings.high_margin_quantile)
     bold = reorder(
         metrics.stack(measured, "variant", "score", formulas),
         Groups("visitorid", "variant"),
@@ -160,7 +160,7 @@ def compare_scoring_variants(run: Holdout) -> DataFrame:
 
     is_relevant = F.col("behavioral_rank") <= settings.top_k
     orders = {BASELINE: "behavioral_rank", "reorder_only": "decision_rank"}
-    reordered = decide(pools.where(is_relevant), visitors, settings.alpha, settings)
+    reordered = decide(pools.where(is_relevant), VISITORS, settings.alpha, settings)
     careful = metrics.stack(reordered, "variant", "position", orders)
 
     columns = ["variant", "visitorid", "position", "behavioral_rank", "earned"]

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.config import DEFAULTS, Settings
-from shelfrank.functions.scores import reported, share
 from shelfrank.operators import list_reports, metrics, significance
 from shelfrank.operators.metrics import BASELINE, DECISION
 from shelfrank.operators.signals import pair_totals, to_signals, with_margin
@@ -55,27 +54,19 @@ class Holdout:
 
     def telemetry(self) -> DataFrame:
         """One row on the run's health: visitors served and skipped, and the size of their pools."""
-        sizes = self.recommendations.pools().groupBy("visitorid").count()
-        served, candidates = F.count("*"), F.coalesce(F.sum("count"), F.lit(0))
-        return sizes.agg(
-            served.alias("visitors_evaluated"),
-            (self.visitors.agg(F.count("*")).scalar() - served).alias("visitors_skipped"),
-            candidates.alias("total_candidates"),
-            reported(share(candidates, served), 1).alias("avg_candidates"),
-        )
+        return list_reports.pool_sizes(self.recommendations.scaled_pools(), self.visitors)
 
     def all_reports(self) -> dict[str, DataFrame]:
         """Everything that a run has to say, by table name, from one computation of its lists."""
-        run = self.reusable()
-        evaluation = run.evaluation()
-        evaluation = replace(evaluation, lists=materialize(evaluation.lists, "lists"))
+        lists = materialize(self.evaluation().lists, "lists")
+        evaluation = Evaluation(lists, self.settings.top_k)
         return {
             "report": evaluation.report(),
             "lift": evaluation.lift(),
-            "telemetry": run.telemetry(),
-            "source_mix": list_reports.source_shares(evaluation.lists),
-            "order_changes": list_reports.reorderings(evaluation.lists),
-            "lists": evaluation.lists.select(*LIST_COLUMNS),
+            "telemetry": list_reports.pool_sizes(lists, self.visitors),
+            "source_mix": list_reports.source_shares(lists),
+            "order_changes": list_reports.reorderings(lists),
+            "lists": lists.select(*LIST_COLUMNS),
         }
 
 

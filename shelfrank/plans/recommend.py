@@ -27,6 +27,9 @@ LIST_COLUMNS = [
     "normalized_margin", "decision_score", "explanation",
 ]
 
+# A visitor's offers are few, so every step may gather them in one task.
+VISITORS = Groups("visitorid")
+
 
 def build_pools(
     offers: DataFrame, category_limit: int, keys: Sequence[str] = ("visitorid",)
@@ -53,7 +56,7 @@ def decide(
 
 @dataclass(frozen=True)
 class Recommendations:
-    """The stages that lead from offers to final lists. A pool is bounded by the offers made."""
+    """The stages that lead from offers to final lists."""
 
     offers: DataFrame
     settings: Settings = DEFAULTS
@@ -68,12 +71,13 @@ class Recommendations:
         return build_pools(self.offers, self.settings.category_limit)
 
     def scaled_pools(self) -> DataFrame:
-        """The pools with their four scaled features."""
-        return scale_pools(self.pools(), Groups("visitorid"), self.settings.half_life_days)
+        """The pools with their four scaled features and their ``pool_size``."""
+        sized = VISITORS.with_aggregates(self.pools(), {"pool_size": F.count("*")})
+        return scale_pools(sized, VISITORS, self.settings.half_life_days)
 
     def ranked_pools(self) -> DataFrame:
         """The whole pools in behavioral order."""
-        return rank_scaled(self.scaled_pools(), Groups("visitorid"), self.settings.weights)
+        return rank_scaled(self.scaled_pools(), VISITORS, self.settings.weights)
 
     def behavioral_lists(self) -> DataFrame:
         """The baseline: each pool's ``top_k`` most relevant items."""
@@ -81,8 +85,7 @@ class Recommendations:
 
     def lists(self) -> DataFrame:
         """The baseline's items with their margin-aware order and its explanation."""
-        ranked = self.behavioral_lists()
-        return decide(ranked, Groups("visitorid"), self.settings.alpha, self.settings)
+        return decide(self.behavioral_lists(), VISITORS, self.settings.alpha, self.settings)
 
 
 def recommend(

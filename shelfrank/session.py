@@ -15,6 +15,8 @@ SESSION_OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
     # Best sellers skew every join on the item id; split them even if that costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Shuffled rows are narrow and compress well, so a megabyte of them is a lot of work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Streaming state never expires, so it must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -23,7 +25,8 @@ SESSION_OPTIONS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # A run has more stages than the default cache holds, and later runs and batches repeat them.
     "spark.sql.codegen.cache.maxEntries": "4000",
-    # Recording the Python call site of every column expression slows the building of plans.
+    # Planning is slowed by formatting every revised plan and recording every Python call site.
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

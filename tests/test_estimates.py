@@ -6,8 +6,13 @@ import numpy as np
 import pytest
 
 from shelfrank.operators.significance import bootstrap_lift
+from shelfrank.queries.estimates_sql import (
+    EXACT_CATEGORY_REACH,
+    LISTED_MARGINS_AND_SCORES,
+    TIMED_EVENTS,
+)
 from shelfrank.queries.evaluation_sql import PAIRED_YIELDS
-from shelfrank.queries.inputs_sql import EVENT_DATE, SIGNALS, SPLIT, statement
+from shelfrank.queries.log_sql import ITEM_POPULARITY
 from tests.sql_check import run_sql
 
 on_both_shops = pytest.mark.parametrize("shop", ["sample", "awkward"])
@@ -15,11 +20,7 @@ on_both_shops = pytest.mark.parametrize("shop", ["sample", "awkward"])
 
 @on_both_shops
 def test_reach_is_within_five_percent(result_of, shops, shop):
-    exact = run_sql(statement(SIGNALS, f"""
-        SELECT category_id, period, count(*) AS signals, count(DISTINCT visitorid) AS visitors
-        FROM signals JOIN item_catalog USING (itemid),
-            unnest(['all', date_trunc('week', {EVENT_DATE})::DATE::VARCHAR]) periods(period)
-        WHERE category_id IS NOT NULL AND visitorid IS NOT NULL GROUP BY ALL"""), shops[shop])
+    exact = run_sql(EXACT_CATEGORY_REACH, shops[shop])
     found = result_of("approx_category_reach", shop)
     both = exact.to_pandas().merge(found, "outer", validate="1:1")
     assert (both.signal_count == both.signals).all()
@@ -29,7 +30,7 @@ def test_reach_is_within_five_percent(result_of, shops, shop):
 
 @on_both_shops
 def test_heavy_items_are_all_found_and_light_ones_never(result_of, shops, shop):
-    exact = run_sql(statement(SIGNALS, "FROM popularity"), shops[shop]).to_pandas()
+    exact = run_sql(ITEM_POPULARITY, shops[shop]).to_pandas()
     weight, found = exact.set_index("itemid").weight_sum, result_of("approx_popular_items", shop)
     total = weight.sum()
     assert set(weight.index[weight >= total / 1000]) <= set(found.itemid)
@@ -40,7 +41,7 @@ def test_heavy_items_are_all_found_and_light_ones_never(result_of, shops, shop):
 
 @on_both_shops
 def test_split_times_are_near_their_targets_with_exact_counts(result_of, shops, shop):
-    log = run_sql(statement(SPLIT, "FROM timed"), shops[shop]).to_pandas()
+    log = run_sql(TIMED_EVENTS, shops[shop]).to_pandas()
     purchases = np.sort(log.timestamp_ms[log.event == "transaction"])
     found = result_of("approx_split_time", shop)
     assert sorted(found.test_percent) == [10, 20, 30]
@@ -54,9 +55,7 @@ def test_split_times_are_near_their_targets_with_exact_counts(result_of, shops,
 
 @on_both_shops
 def test_thresholds_are_near_their_quantiles(result_of, shops, shop):
-    rows = run_sql("""
-        SELECT ranker, coalesce(margin, 0) AS margin, behavioral_score AS score
-        FROM ranker_lists LEFT JOIN item_catalog USING (itemid)""", shops[shop]).to_pandas()
+    rows = run_sql(LISTED_MARGINS_AND_SCORES, shops[shop]).to_pandas()
     found = result_of("approx_decision_thresholds", shop)
     assert len(found) == 3 * rows.ranker.nunique()
     for row in found.itertuples():

@@ -10,19 +10,34 @@ from shelfrank import Settings
 from shelfrank.models import segments, vectors
 from shelfrank.models.purchase import L2_PENALTY
 from shelfrank.operators import vector_search
+from shelfrank.operators.signals import PAIR
 from shelfrank.plans.tuning import neighbors_of
 from shelfrank.queries import inputs
 from shelfrank.queries.evaluation_sql import HOLDOUT_RECOMMENDATIONS, LABELED_POOLS, PAIRED_YIELDS
-from shelfrank.queries.inputs_sql import EVENT_DATE, HAS_IDS, SIGNALS, SPLIT, signals_of, statement
+from shelfrank.queries.learning_sql import (
+    ITEM_AUDIENCES,
+    POPULAR_UNTOUCHED_ITEMS,
+    TRAIN_PREFERENCES,
+    VISITOR_ACTIVITY,
+)
 from shelfrank.queries.log_sql import GROUND_TRUTH
 from shelfrank.sources.scratch import materialize
 from tests.sql_check import run_sql
 
-PAIR = ["visitorid", "itemid"]
+TRAINED = (
+    "fit_behavioral_weights",
+    "learned_ranker",
+    "factor_model_candidates",
+    "visitor_clusters",
+    "tune_relevance_and_yield",
+)
 
 
 @pytest.fixture(scope="module")
-def exact(shops):
+def exact(shops, start_query):
+    """Run SQL on the sample. The models start training meanwhile, side by side."""
+    for name in TRAINED:
+        start_query(name, "sample")
     return lambda sql: run_sql(sql, shops["sample"]).to_pandas()
 
 
@@ -60,24 +75,18 @@ def test_the_learned_ranker_holds_up_against_the_hand_set_weights(result_of, exa
 
 def test_factor_candidates_are_untouched_and_beat_popularity(result_of, exact):
     found, truth = result_of("factor_model_candidates", "sample"), exact(GROUND_TRUTH)
-    matrix = exact(statement(SPLIT, signals_of("train"), "FROM pairs"))
+    matrix = exact(TRAIN_PREFERENCES)
     assert_ranked(found, "visitorid", "candidate_rank", "model_score", 20)
     assert set(found.visitorid) == set(matrix.visitorid)
     assert found.merge(matrix, on=PAIR, validate="1:1").empty
-    popular = exact(statement(SPLIT, signals_of("train"), """
-        SELECT visitorid, itemid
-        FROM (
-            FROM (SELECT DISTINCT visitorid FROM truth SEMI JOIN pairs USING (visitorid)),
-                (SELECT itemid, sum(preference) AS total FROM pairs GROUP BY itemid)
-        ) ANTI JOIN pairs USING (visitorid, itemid)
-        QUALIFY row_number() OVER (PARTITION BY visitorid ORDER BY total DESC, itemid) <= 20"""))
+    popular = exact(POPULAR_UNTOUCHED_ITEMS)
     assert visitors_with_a_hit(found, truth) > visitors_with_a_hit(popular, truth)
 
 
 def test_embedding_neighbors_are_truly_near_and_share_categories(spark, shops, exact):
     learned = materialize(vectors.sequence_vectors(inputs.signals(spark, shops["sample"]), 5), "v")
     found, table = vectors.nearest_items(learned, 10).toPandas(), learned.toPandas()
-    audiences = exact(statement(SIGNALS, "FROM pairs")).itemid.value_counts()
+    audiences = exact(ITEM_AUDIENCES).set_index("itemid").visitors
     assert set(found.item_id) == set(table.itemid) == set(audiences.index[audiences >= 5])
     assert_ranked(found, "item_id", "neighbor_rank", "similarity", 10)
 
@@ -110,13 +119,20 @@ def test_search_fills_every_list_through_crowded_cells_and_barred_items(spark, m
     np.testing.assert_allclose(found.score, [points[query] @ points[item] for query, item in pairs])
 
 
+def test_ids_with_too_many_entries_for_one_task_still_get_one_vector(strained_spark):
+    robot, best_seller = 2**40, -(2**40)
+    entries = [(robot, item, 1.0) for item in range(200)]
+    entries += [(visitor, best_seller, 1.0) for visitor in range(200)]
+    matrix = strained_spark.createDataFrame(entries, "visitorid long, itemid long, strength double")
+    visitors, items = (side.toPandas().set_index("id").vector for side in vectors.factorize(matrix))
+    assert len(visitors) == len(items) == 201
+    assert np.dot(visitors[3], items[best_seller]) > np.dot(visitors[3], items[3])
+    assert np.dot(visitors[robot], items[3]) > np.dot(visitors[robot], items[best_seller])
+
+
 def test_visitor_clusters_are_a_good_k_means_solution(result_of, exact):
     found = result_of("visitor_clusters", "sample").sort_values("visitorid")
-    counts = exact(statement(SIGNALS, f"""
-        SELECT visitorid, count(*) FILTER (event = 'view'), count(*) FILTER (event = 'addtocart'),
-            count(*) FILTER (event = 'transaction'), count(DISTINCT itemid),
-            count(DISTINCT {EVENT_DATE})
-        FROM signals WHERE {HAS_IDS} GROUP BY ALL ORDER BY ALL"""))
+    counts = exact(VISITOR_ACTIVITY).sort_values("visitorid")
     assert (found[["visitorid", *segments.COUNTS]].to_numpy() == counts.to_numpy()).all()
     points = np.log1p(found[segments.COUNTS].to_numpy())
 

@@ -8,7 +8,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from shelfrank import Settings
 from shelfrank.incremental.catalog import CatalogStore
+from shelfrank.incremental.decided_lists import DecidedListStore
 from shelfrank.incremental.event_store import EventStore
 from shelfrank.incremental.item_graph import ItemGraphStore
 from shelfrank.incremental.preferences import PreferenceStore
@@ -85,13 +87,34 @@ def test_stores_count_each_delivery_once(spark, shops, tmp_path, store, result,
     assert_matches_sql(result(store(spark, tmp_path)), sql, shops["awkward"])
 
 
+@pytest.mark.usefixtures("stop_around_every_commit")
 def test_catalog_changes_may_be_delivered_in_any_order(spark, shops, tmp_path):
-    store = CatalogStore(spark, tmp_path)
+    store = partial(CatalogStore, spark, tmp_path)
     changes = read_table(spark, shops["awkward"], "catalog_changes")
-    for name, folder in reversed(cut_into_deliveries(changes, F.col("change_id"), 4).items()):
-        store.open_with(inputs.catalog(spark, shops["awkward"]))
-        store.apply(spark.read.parquet(folder.path), name)
-    assert_matches_sql(store.read(), stores_sql.CATALOG_UPSERT, shops["awkward"])
+    for name, folder in reversed(cut_into_deliveries(changes, F.col("change_id")).items()):
+        assert until_it_finishes(lambda: store().apply(spark.read.parquet(folder.path), name)) == 2
+    until_it_finishes(lambda: store().open_with(inputs.catalog(spark, shops["awkward"])))
+    assert_matches_sql(store().read(), stores_sql.CATALOG_UPSERT, shops["awkward"])
+
+
+@pytest.mark.usefixtures("stop_around_every_commit")
+def test_a_stopped_refresh_leaves_lists_whole_and_a_repeated_one_keeps_history(
+    spark, table, tmp_path
+):
+    rows = [("a", 1, 1, 10, None, 1.0), ("a", 1, 2, 20, None, 0.9), ("a", 2, 1, 10, None, 1.0)]
+    lists = table("ranker_lists", rows)
+    before, after = (table("item_catalog", [(10, 1, 5.0), (20, 1, m)]) for m in (1.0, 9.0))
+    store = partial(DecidedListStore, spark, tmp_path, Settings(top_k=1))
+
+    def stored() -> list[tuple]:
+        return sorted(store().read().select("visitorid", "itemid", "previous_rank").collect())
+
+    store().decide_all(lists, before)
+    with pytest.raises(Stopped):
+        store().refresh(lists, before, after, "repriced")
+    assert stored() == [(1, 10, 1), (2, 10, 1)]
+    until_it_finishes(lambda: store().refresh(lists, before, after, "repriced"))
+    assert stored() == [(1, 20, None), (2, 10, 1)]
 
 
 def test_the_event_store_accounts_for_every_row_and_checks_columns(spark, shops, tmp_path):
