@@ -65,12 +65,13 @@ EDGES = """
 def related_for(visitors: str, pairs: str = "pairs") -> str:
     """``related``: all co-occurrence scores of the visitors, with their place."""
     return f"""
+    seeds AS MATERIALIZED (
+        FROM {pairs} WHERE place <= 30 AND visitorid IN (SELECT visitorid FROM {visitors})),
     related AS (
         SELECT *, row_number() OVER (PARTITION BY visitorid ORDER BY score DESC, itemid) AS place
         FROM (
             SELECT visitorid, related_item_id AS itemid, sum(strength)::DOUBLE AS score
-            FROM {pairs} seeds JOIN edges ON seeds.itemid = item_id
-            WHERE place <= 30 AND visitorid IN (SELECT visitorid FROM {visitors}) GROUP BY ALL
+            FROM seeds JOIN edges ON seeds.itemid = item_id GROUP BY ALL
         ) ANTI JOIN {pairs} USING (visitorid, itemid))"""
 
 
