@@ -19,8 +19,8 @@ SCHEMA = (
 
 def repriced_items(before: DataFrame, after: DataFrame) -> DataFrame:
     """The items whose margin differs between two catalogs, counting unknown margins as 0."""
-    margins = before.selectExpr("itemid", "margin old").join(
-        after.selectExpr("itemid", "margin new"), "itemid", "full"
+    margins = before.selectExpr("itemid", "margin AS old").join(
+        after.selectExpr("itemid", "margin AS new"), "itemid", "full"
     )
     return margins.fillna(0.0, ["old", "new"]).where("old != new").select("itemid")
 

@@ -75,8 +75,8 @@ def similar_items(signals: DataFrame, min_jaccard: float, min_audience: int) ->
     )
     shared = F.col("count")
     return (
-        candidates.join(audiences.selectExpr("itemid smaller", "visitorid"), "smaller")
-        .join(audiences.selectExpr("itemid larger", "visitorid"), ["larger", "visitorid"])
+        candidates.join(audiences.selectExpr("itemid AS smaller", "visitorid"), "smaller")
+        .join(audiences.selectExpr("itemid AS larger", "visitorid"), ["larger", "visitorid"])
         .groupBy("smaller", "larger", "sizes", "needed")
         .count()
         .where(shared >= F.col("needed"))

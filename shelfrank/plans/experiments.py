@@ -1,41 +1,29 @@
-"""Offline experiments: what each design choice is worth, for whom, and whether that lasts."""
+"""Offline experiments: what each design choice is worth."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from fractions import Fraction
-from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from shelfrank.config import DEFAULTS, PURCHASE, Settings, Weights
-from shelfrank.functions.events import MAX_ABS_MS, is_purchase
-from shelfrank.functions.scores import lift_percent, reported, share
+from shelfrank.config import DEFAULTS, Settings, Weights
+from shelfrank.functions.scores import lift_percent, reported
 from shelfrank.operators import metrics
 from shelfrank.operators.candidates import MARGIN, SOURCES, most_profitable_nearby
 from shelfrank.operators.decision import boosted_score, decision_score, reorder, with_standing
-from shelfrank.operators.groups import Groups, LargeGroups, with_overall
+from shelfrank.operators.groups import Groups, with_overall
 from shelfrank.operators.metrics import BASELINE, DECISION, METRICS
 from shelfrank.operators.ranking import FEATURES, assemble_features
-from shelfrank.operators.signals import PAIR, add_totals, pair_totals, to_signals, with_attributes
-from shelfrank.operators.split import Split, time_positions, timed_log
-from shelfrank.plans.holdout import Holdout, hold_out, hold_out_split
+from shelfrank.plans.holdout import Holdout, hold_out
 from shelfrank.plans.recommend import VISITORS, Recommendations, decide
 from shelfrank.plans.scenarios import Scenario, evaluate_scenarios
-from shelfrank.session import side_by_side
 from shelfrank.shuffles import join_skewed, spread
 from shelfrank.sources.scratch import materialize
 
 ALPHAS = (0.0, 0.05, 0.15, 0.25, 0.3, 0.5, 1.0)
 
-# Shares of the purchases after which the folds of a backtest are cut.
-FOLD_CUTS = tuple(Fraction(tenths, 10) for tenths in (6, 7, 8, 9))
-
-# Buyers from this quantile of spend up count as high-value.
-HIGH_VALUE_QUANTILE = 0.9
-
 # Parameter sets are configuration that becomes part of the query plan, so there is a limit.
 MAX_PARAMETER_SETS = 10_000
 
@@ -171,93 +159,3 @@ def compare_scoring_variants(run: Holdout) -> DataFrame:
     swaps = lists.groupBy("variant").agg(F.count_if(~is_relevant).alias("swapped_in"))
     summary = metrics.summarize(scores, ["variant"], every).join(swaps, "variant", "left")
     return summary.fillna(0).select("variant", "swapped_in", *METRICS)
-
-
-def recall_by_stage(run: Holdout) -> DataFrame:
-    """How many held-out pairs each source retrieves, the pool keeps and the final list shows."""
-    run = run.reusable()
-    shown = f"top{run.settings.top_k}"
-    retrieved = run.recommendations.retrieved().select(*PAIR, F.col("source").alias("stage"))
-    is_shown = F.col("behavioral_rank") <= run.settings.top_k
-    kept = run.recommendations.ranked_pools().select(
-        *PAIR, F.explode(F.when(is_shown, F.lit(["pool", shown])).otherwise(F.lit(["pool"])))
-    )
-    stages = metrics.combinations(kept.sparkSession, stage=[*SOURCES, "pool", shown])
-    return (
-        metrics.mark_hits(retrieved.union(kept), run.truth)
-        .unionByName(stages, allowMissingColumns=True)
-        .groupBy("stage")
-        .agg(F.count("itemid").alias("candidate_count"), F.count("earned").alias("found_count"))
-        .withColumn("recall", share(F.col("found_count"), run.truth.agg(F.count("*")).scalar()))
-    )
-
-
-def spending_segments(events: DataFrame, catalog: DataFrame | None) -> DataFrame:
-    """Class each visitor with a signal as ``high_value`` or ``casual`` buyer, or ``browser``."""
-    bought = F.col("event") == PURCHASE
-    per_item = (
-        to_signals(events)
-        .dropna(subset="visitorid")
-        .groupBy("visitorid", F.when(bought, F.col("itemid")).alias("itemid"))
-        .agg(F.count_if(bought).alias("units"))
-    )
-    # Rows without an item would all meet in one task of the join, and have no price anyway.
-    priced = with_attributes(per_item.dropna(subset="itemid"), catalog, "price").unionByName(
-        per_item.where(F.col("itemid").isNull()), allowMissingColumns=True
-    )
-    cost = F.col("units") * F.coalesce("price", F.lit(0.0))
-    spend = priced.groupBy("visitorid").agg(F.sum(F.when(F.col("units") > 0, cost)).alias("spend"))
-    measured = LargeGroups().with_quantiles(
-        materialize(spend, "spend"), {"high_spend": ("spend", HIGH_VALUE_QUANTILE)}
-    )
-    segment = (
-        F.when(F.col("spend").isNull(), "browser")
-        .when(F.col("spend") >= F.col("high_spend"), "high_value")
-        .otherwise("casual")
-    )
-    return measured.select("visitorid", segment.alias("segment"))
-
-
-def evaluate_segments(run: Holdout, catalog: DataFrame | None) -> DataFrame:
-    """Both orders' metrics by what visitors were before the split; the unseen ones are ``new``."""
-    segments = spending_segments(run.split.train, catalog)
-    scores = run.evaluation().scores.join(segments, "visitorid", "left").fillna("new", "segment")
-    return metrics.summarize(scores, ["segment", "list_order"])
-
-
-def backtest(
-    events: DataFrame,
-    catalog: DataFrame | None,
-    settings: Settings = DEFAULTS,
-    cuts: Sequence[Fraction] = FOLD_CUTS,
-) -> DataFrame:
-    """Evaluate at successive split times, each fold on the purchases up to the next.
-
-    The log is totalled once, by the first fold that may see an event. Folds then run side by side,
-    each from the totals up to its own cut.
-    """
-    log, time = timed_log(events), F.col("timestamp_ms")
-    purchases = materialize(log.where(is_purchase()), "purchases")
-    starts = [position.time_ms for position in time_positions(purchases, sorted(cuts))]
-    first_fold = sum(((time > start).cast("int") for start in starts), F.lit(1))
-    signals = to_signals(log, settings.event_weights).withColumn("fold", first_fold)
-    by_fold = materialize(pair_totals(signals.where(first_fold <= len(starts)), "fold"), "folds")
-
-    def evaluate(fold: int, start: int, end: int) -> DataFrame:
-        totals = add_totals(by_fold.where(F.col("fold") <= fold))
-        split = Split(log.where(time <= start), purchases.where((time > start) & (time <= end)))
-        scores = hold_out_split(split, catalog, settings, totals).evaluation().scores
-        every = metrics.combinations(log.sparkSession, list_order=metrics.ORDERS)
-        return materialize(metrics.summarize(scores, ["list_order"], every), "fold").select(
-            F.lit(fold).alias("fold"),
-            "list_order",
-            F.lit(start).cast("long").alias("split_ms"),
-            "visitor_count",
-            *METRICS,
-        )
-
-    if not starts:
-        return evaluate(0, 0, 0).limit(0)
-    periods = enumerate(zip(starts, [*starts[1:], MAX_ABS_MS]), start=1)
-    folds = (partial(evaluate, fold, start, end) for fold, (start, end) in periods)
-    return reduce(DataFrame.union, side_by_side(log.sparkSession, *folds))

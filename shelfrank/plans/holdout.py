@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
@@ -13,9 +13,9 @@ from shelfrank.operators import list_reports, metrics, significance
 from shelfrank.operators.metrics import BASELINE, DECISION
 from shelfrank.operators.signals import pair_totals, to_signals, with_margin
 from shelfrank.operators.split import Split, first_visitors, split_by_time, truth_pairs
-from shelfrank.plans.recommend import LIST_COLUMNS, Recommendations, retrieve
+from shelfrank.plans.recommend import LIST_COLUMNS, Recommendations
+from shelfrank.plans.retrieval import retrieve
 from shelfrank.session import side_by_side
-from shelfrank.shuffles import spread
 from shelfrank.sources.scratch import materialize
 
 
@@ -42,11 +42,6 @@ class Holdout:
         """The parameters that the recommendations were made with."""
         return self.recommendations.settings
 
-    def reusable(self) -> Holdout:
-        """The same run with its offers written out, for callers that derive several results."""
-        offers = spread(materialize(self.recommendations.offers, "offers"), "visitorid")
-        return replace(self, recommendations=Recommendations(offers, self.settings))
-
     def evaluation(self) -> Evaluation:
         """The run's lists with their hits marked."""
         marked = metrics.mark_hits(self.recommendations.lists(), self.truth)

@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators import list_reports, significance
-from shelfrank.plans import experiments
+from shelfrank.operators.split import split_by_time
+from shelfrank.plans import breakdowns, experiments
+from shelfrank.plans.backtest import backtest
+from shelfrank.plans.holdout import hold_out_split
 from shelfrank.plans.recommend import LIST_COLUMNS
 from shelfrank.queries import inputs
+from shelfrank.session import side_by_side
+from shelfrank.sources.scratch import materialize
 from shelfrank.sources.tables import read_table
 
 
@@ -79,15 +84,20 @@ def margin_source_trial(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidate_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stage at which later purchases get lost."""
-    return experiments.recall_by_stage(inputs.holdout(spark, data_dir))
+    return breakdowns.recall_by_stage(inputs.holdout(spark, data_dir))
 
 
 def segment_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics for new visitors, browsers, casual buyers and high-value buyers."""
-    catalog = inputs.catalog(spark, data_dir)
-    return experiments.evaluate_segments(inputs.holdout(spark, data_dir), catalog)
+    split, catalog = split_by_time(inputs.events(spark, data_dir)), inputs.catalog(spark, data_dir)
+    run, segments = side_by_side(
+        spark,
+        lambda: hold_out_split(split, catalog),
+        lambda: materialize(breakdowns.spending_segments(split.train, catalog), "segments"),
+    )
+    return breakdowns.evaluate_segments(run, segments)
 
 
 def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evaluation repeated at four successive split times."""
-    return experiments.backtest(inputs.events(spark, data_dir), inputs.catalog(spark, data_dir))
+    return backtest(inputs.events(spark, data_dir), inputs.catalog(spark, data_dir))
