@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from shelfrank.config import DEFAULTS, Settings
 from shelfrank.operators.decision import LIST_KEYS, rerank_lists
 from shelfrank.shuffles import join_skewed
+from shelfrank.sources.keyed import ReplacingTable
 from shelfrank.sources.scratch import materialize
-from shelfrank.sources.stored import KeyedTable
 
 SCHEMA = (
     "ranker string, visitorid bigint, slot int, itemid bigint, decision_score double, "
@@ -30,7 +30,7 @@ class DecidedListStore:
 
     def __init__(self, spark: SparkSession, path: str, settings: Settings = DEFAULTS):
         self._settings = settings
-        self._table = KeyedTable(spark, path, SCHEMA, LIST_KEYS)
+        self._table = ReplacingTable(spark, path, SCHEMA, LIST_KEYS)
 
     def decide_all(self, lists: DataFrame, catalog: DataFrame) -> None:
         """Replace the store's contents with fresh decisions."""

@@ -28,6 +28,10 @@ class Folder:
         entries = self._system.listStatus(self._location)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._system.getContentSummary(self._location).getLength()
+
     def create(self) -> Folder:
         """Make the folder and its parents."""
         self._system.mkdirs(self._location)

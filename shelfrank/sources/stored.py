@@ -14,17 +14,12 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfrank.session import side_by_side
-from shelfrank.shuffles import join_skewed
 from shelfrank.sources.files import Folder
-from shelfrank.sources.scratch import materialize
-
-# A keyed table is rewritten whole after this many changes, which bounds the work of reading it.
-CHANGES_PER_SNAPSHOT = 16
 
 
 def _as_file_name(label: str) -> str:
@@ -94,15 +89,14 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as of its last finished write."""
-        return self._scan(self.log.live()).select(*self.schema.names)
+        return self._visible(self._scan(self.log.live()))
 
     def written_by(self, label: str) -> DataFrame:
         """The rows that one write added."""
-        written = self._scan([self.log[label]])
-        return written.where(F.col("_deleted").isNull()).select(*self.schema.names)
+        return self._visible(self._scan([self.log[label]]))
 
     def superseded_paths(self) -> list[str]:
-        """Folders that no read needs any more, for the operator's retention policy."""
+        """Folders that a retention job may remove, once the jobs running now have finished."""
         superseded = self.log.commits[: len(self.log.commits) - len(self.log.live())]
         return [self._folder(commit.id) for commit in superseded]
 
@@ -112,7 +106,11 @@ class StoredTable:
     def _write(self, rows: DataFrame, label: str, snapshot: bool = False) -> None:
         self.log.write_once(label, lambda id_: rows.write.parquet(self._folder(id_)), snapshot)
 
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("_deleted").isNull()).select(*self.schema.names)
+
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
+        """What the commits wrote, with its ``commit`` id and any ``_deleted`` markers."""
         schema = StructType(list(self.schema)).add("_deleted", "boolean").add("commit", "string")
         if not commits:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
@@ -121,69 +119,6 @@ class StoredTable:
         return reader.parquet(*(self._folder(commit.id) for commit in commits))
 
 
-class KeyedTable(StoredTable):
-    """A table in which a write replaces all rows of the keys it names.
-
-    A write costs as much as the rows it changes, not as the table; reads pick each key's latest
-    version. A key may have several rows, such as a visitor's list, but only boundedly many.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        super().__init__(spark, path, schema)
-        self.keys = list(keys)
-
-    def upsert(self, rows: DataFrame, label: str, clear: DataFrame | None = None) -> None:
-        """Insert or replace the keys of ``rows``, once per label.
-
-        The keys in ``clear`` lose their stored rows even if ``rows`` has none for them.
-        """
-        rows = rows.to(self.schema)
-        if clear is not None:
-            markers = clear.select(*self.keys, F.lit(True).alias("_deleted"))
-            rows = rows.unionByName(markers, allowMissingColumns=True)
-        self._change(rows, label)
-
-    def merge(
-        self,
-        changes: DataFrame,
-        label: str,
-        combine: Mapping[str, Callable[[str], Column]],
-        delete_if: str = "false",
-    ) -> None:
-        """Upsert ``changes``, one row per key, after combining each with the stored row.
-
-        ``combine`` names the aggregate function for every column that is not a key. A combined row
-        that meets the SQL condition ``delete_if`` is deleted instead.
-        """
-        if label in self.log:
-            return
-        if self.log.commits:
-            changes = materialize(changes, "changes")
-            changes = (
-                changes.unionByName(self.read(only=changes.select(*self.keys)))
-                .groupBy(*self.keys)
-                .agg(*(function(name).alias(name) for name, function in combine.items()))
-            )
-        deleted = F.when(F.expr(delete_if), True)
-        self._change(changes.to(self.schema).withColumn("_deleted", deleted), label)
-
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``only``, distinct values of key columns, just those rows."""
-        live = self.log.live()
-        rows = self._scan(live)
-        if only is not None:
-            rows = join_skewed(rows, only, only.columns, "left_semi")
-        if len(live) > 1:
-            latest = F.max("commit").over(Window.partitionBy(*self.keys))
-            rows = rows.withColumn("_latest", latest).where(F.col("commit") == F.col("_latest"))
-        return rows.where(F.col("_deleted").isNull()).select(*self.schema.names)
-
-    def _change(self, rows: DataFrame, label: str) -> None:
-        self._write(rows, label)
-        if len(self.log.live()) > CHANGES_PER_SNAPSHOT:
-            self.replace(self.read())
-
-
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``rows`` and return it as stored."""
     table = StoredTable(rows.sparkSession, path, rows.schema)

@@ -12,14 +12,16 @@ from shelfrank.operators.as_of import with_latest
 from shelfrank.operators.decision import LIST_KEYS, list_heads
 from shelfrank.operators.signals import PAIR, identified_signals, with_margin
 from shelfrank.shuffles import join_skewed
+from shelfrank.sources.keyed import MergingTable, ReplacingTable
 from shelfrank.sources.scratch import materialize
-from shelfrank.sources.stored import KeyedTable, StoredTable
+from shelfrank.sources.stored import StoredTable
 from shelfrank.streaming.job import BatchwiseJob
 
 YIELD_SCHEMA = (
     "ranker string, purchase_date date, purchase_count bigint, hit_count bigint, "
     "margin_yield double, position_weighted_yield double"
 )
+YIELD_TOTALS = ("purchase_count", "hit_count", "margin_yield", "position_weighted_yield")
 PURCHASES_SCHEMA = "visitorid bigint, itemid bigint, purchase_ms bigint"
 CARTS_SCHEMA = "visitorid bigint, itemid bigint, cart_ms bigint, purchase_ms bigint"
 
@@ -46,29 +48,24 @@ class ListYield(BatchwiseJob):
         )
         self._completed = materialize(completed, "completed")
         self._places = materialize(with_margin(places, catalog), "places")
-        self._days = KeyedTable(spark, f"{output}/yield", YIELD_SCHEMA, ["ranker", "purchase_date"])
+        keys, sums = ["ranker", "purchase_date"], dict.fromkeys(YIELD_TOTALS, F.sum)
+        self._days = MergingTable(spark, f"{output}/yield", YIELD_SCHEMA, keys, sums)
 
     def changes(self, events: DataFrame) -> DataFrame:
         return events.where(is_purchase() & has_ids()).select(*PAIR, "timestamp_ms")
 
     def apply(self, changes: DataFrame, label: str) -> None:
-        copies, earned = F.col("count"), F.col("count") * F.col("margin")
-        totals = {
-            "purchase_count": F.sum(copies),
-            "hit_count": F.sum(F.when(F.col("position").isNotNull(), copies)),
-            "margin_yield": F.sum(earned),
-            "position_weighted_yield": F.sum(earned * discount(F.col("position"))),
-        }
-        purchases = changes.groupBy(*changes.columns).count()
+        purchases = changes.groupBy(*changes.columns).agg(F.count("*").alias("purchase_count"))
         listed = join_skewed(purchases, self._completed, "visitorid")
         counted = listed.where(F.timestamp_millis("timestamp_ms") > F.col("made_at"))
-        gains = (
-            join_skewed(counted, self._places, [*LIST_KEYS, "itemid"], "left")
-            .groupBy("ranker", utc_date(F.col("timestamp_ms")).alias("purchase_date"))
-            .agg(*(total.alias(name) for name, total in totals.items()))
-            .fillna(0)
-        )
-        self._days.merge(gains, label, dict.fromkeys(totals, F.sum))
+        copies, position = F.col("purchase_count"), F.col("position")
+        gains = join_skewed(counted, self._places, [*LIST_KEYS, "itemid"], "left").withColumns({
+            "purchase_date": utc_date(F.col("timestamp_ms")),
+            "hit_count": F.when(position.isNotNull(), copies),
+            "margin_yield": copies * F.col("margin"),
+            "position_weighted_yield": copies * F.col("margin") * discount(position),
+        })
+        self._days.upsert(gains.fillna(0, YIELD_TOTALS), label)
 
     def result(self) -> DataFrame:
         return self._days.read()
@@ -85,7 +82,7 @@ class CartConversion(BatchwiseJob):
         super().__init__(spark, output)
         self._within_ms = within_ms
         self._purchases = StoredTable(spark, f"{output}/purchases", PURCHASES_SCHEMA)
-        self._carts = KeyedTable(spark, f"{output}/carts", CARTS_SCHEMA, [*PAIR, "cart_ms"])
+        self._carts = ReplacingTable(spark, f"{output}/carts", CARTS_SCHEMA, [*PAIR, "cart_ms"])
 
     def changes(self, events: DataFrame) -> DataFrame:
         relevant = identified_signals(events).where(F.col("event").isin(CART, PURCHASE))

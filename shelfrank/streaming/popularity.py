@@ -9,7 +9,7 @@ from shelfrank.config import DEFAULTS
 from shelfrank.functions.events import utc_date
 from shelfrank.operators.groups import top_n
 from shelfrank.operators.signals import to_signals
-from shelfrank.sources.stored import KeyedTable
+from shelfrank.sources.keyed import ReplacingTable
 from shelfrank.streaming.job import BatchwiseJob
 
 SCHEMA = "window_start date, itemid bigint, weight_sum double, popularity_rank int"
@@ -28,7 +28,7 @@ class WindowPopularity(BatchwiseJob):
         super().__init__(spark, output)
         self._days = days
         self._n = n
-        self._tops = KeyedTable(spark, f"{output}/windows", SCHEMA, ["window_start"])
+        self._tops = ReplacingTable(spark, f"{output}/windows", SCHEMA, ["window_start"])
 
     def changes(self, events: DataFrame) -> DataFrame:
         date = utc_date(F.col("timestamp_ms"))

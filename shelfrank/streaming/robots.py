@@ -9,7 +9,8 @@ from shelfrank.config import DEFAULTS
 from shelfrank.operators.groups import top_n
 from shelfrank.operators.signals import PAIR, identified_signals
 from shelfrank.shuffles import join_skewed
-from shelfrank.sources.stored import KeyedTable, StoredTable
+from shelfrank.sources.keyed import ReplacingTable
+from shelfrank.sources.stored import StoredTable
 from shelfrank.streaming.job import BatchwiseJob
 
 SIGHTINGS_SCHEMA = "visitorid bigint, itemid bigint, received_at timestamp, place int"
@@ -26,7 +27,9 @@ class RobotAlerts(BatchwiseJob):
     def __init__(self, spark: SparkSession, output: str, robot_guard: int = DEFAULTS.robot_guard):
         super().__init__(spark, output)
         self._limit = robot_guard + 1
-        self._sightings = KeyedTable(spark, f"{output}/sightings", SIGHTINGS_SCHEMA, ["visitorid"])
+        self._sightings = ReplacingTable(
+            spark, f"{output}/sightings", SIGHTINGS_SCHEMA, ["visitorid"]
+        )
         self._alerts = StoredTable(spark, f"{output}/alerts", ALERTS_SCHEMA)
 
     def changes(self, events: DataFrame) -> DataFrame:

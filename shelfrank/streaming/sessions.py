@@ -15,8 +15,9 @@ from shelfrank.config import PURCHASE
 from shelfrank.functions.events import DAY_MS, MINUTE_MS, period_number
 from shelfrank.operators.signals import PAIR, identified_signals
 from shelfrank.shuffles import join_skewed
+from shelfrank.sources.keyed import ReplacingTable
 from shelfrank.sources.scratch import materialize
-from shelfrank.sources.stored import KeyedTable, StoredTable
+from shelfrank.sources.stored import StoredTable
 from shelfrank.streaming.job import BatchwiseJob
 
 TOUCHES_SCHEMA = (
@@ -50,7 +51,7 @@ class VisitorSessions(BatchwiseJob):
         self._gap_ms = gap_ms
         self._touches = StoredTable(spark, f"{output}/touches", TOUCHES_SCHEMA)
         keys = ["visitorid", "start_ms"]
-        self._sessions = KeyedTable(spark, f"{output}/sessions", SESSIONS_SCHEMA, keys)
+        self._sessions = ReplacingTable(spark, f"{output}/sessions", SESSIONS_SCHEMA, keys)
 
     def changes(self, events: DataFrame) -> DataFrame:
         return identified_signals(events).select(

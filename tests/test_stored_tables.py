@@ -8,11 +8,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from shelfrank.sources import stored
+from shelfrank.sources import keyed
+from shelfrank.sources.keyed import MergingTable, ReplacingTable
 from shelfrank.sources.scratch import materialize, scratch_scope, shared_root
-from shelfrank.sources.stored import KeyedTable, StoredTable, publish, read_published
+from shelfrank.sources.stored import StoredTable, publish, read_published
 
-SCHEMA = "key int, value int"
+SCHEMA = "key bigint, value bigint"
 
 
 @pytest.fixture
@@ -31,25 +32,47 @@ def test_a_label_is_applied_once_even_by_a_new_process(spark, rows, tmp_path):
     assert contents(StoredTable(spark, tmp_path, SCHEMA).read()) == [(1, 1)]
 
 
-def test_an_upsert_replaces_all_rows_of_its_keys_and_clears_others(spark, rows, tmp_path):
-    table = KeyedTable(spark, tmp_path, SCHEMA, ["key"])
-    table.upsert(rows((1, 1), (1, 2), (2, 1), (3, 1)), "first")
+@pytest.fixture
+def many(spark):
+    """Rows enough that a few small changes don't outweigh them."""
+    return spark.range(100, 5000).selectExpr("id AS key", "1 AS value")
+
+
+def test_an_upsert_replaces_all_rows_of_its_keys_and_clears_others(spark, rows, many, tmp_path):
+    table = ReplacingTable(spark, tmp_path, SCHEMA, ["key"])
+    table.upsert(rows((1, 1), (1, 2), (2, 1), (3, 1)).union(many), "first")
     table.upsert(rows((1, 9), (4, 1)), "second", clear=rows((1, 0), (2, 0)))
-    assert contents(table.read()) == [(1, 9), (3, 1), (4, 1)]
+    assert not table.superseded_paths()
+    assert contents(table.read().where("key < 100")) == [(1, 9), (3, 1), (4, 1)]
     assert contents(table.read(only=rows((1, 0), (2, 0)).select("key"))) == [(1, 9)]
 
 
-def test_merging_survives_compaction(spark, rows, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored, "CHANGES_PER_SNAPSHOT", 2)
-    table = KeyedTable(spark, tmp_path, SCHEMA, ["key"])
-    for label, change in zip("abcda", (2, -1, -1, 5, 2)):
-        table.merge(rows((1, change), (2, 1)), label, {"value": F.sum}, "value = 0")
-        if label == "c":
-            assert contents(table.read()) == [(2, 3)]
-    assert contents(table.read()) == [(1, 5), (2, 4)]
-    superseded = table.superseded_paths()
-    assert len(superseded) == 3
-    assert not any(path in file for path in superseded for file in table.read().inputFiles())
+def test_merged_rows_are_the_same_before_and_after_a_snapshot(
+    spark, rows, many, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(keyed, "MAX_CHANGES_PER_SNAPSHOT", 2)
+    table = MergingTable(spark, tmp_path, SCHEMA, ["key"], {"value": F.sum}, "value = 0")
+    table.upsert(many, "opening")
+    steps = [
+        ("a", 2, [(1, 2), (2, 2)], 0),
+        ("b", -2, [(2, 4)], 0),
+        ("c", 5, [(1, 5), (2, 6)], 4),
+        ("a", 2, [(1, 5), (2, 6)], 4),
+    ]
+    for label, change, expected, superseded in steps:
+        table.upsert(rows((1, change), (2, 1), (2, 1)), label)
+        assert contents(table.read().where("key < 100")) == expected
+        assert len(table.superseded_paths()) == superseded
+    needed = table.read().inputFiles()
+    assert not any(path in file for path in table.superseded_paths() for file in needed)
+
+
+def test_changes_that_outweigh_the_snapshot_are_folded_in(spark, rows, many, tmp_path):
+    table = ReplacingTable(spark, tmp_path, SCHEMA, ["key"])
+    table.upsert(rows((1, 1), (100, 7)), "first")
+    table.upsert(many, "second", clear=rows((1, 0)))
+    assert len(table.superseded_paths()) == 2
+    assert contents(table.read()) == contents(many)
 
 
 def test_a_failed_write_leaves_the_published_table_as_it_was(spark, rows, tmp_path):
