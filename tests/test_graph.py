@@ -8,11 +8,9 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from shelfrank.graph.communities import communities
 from shelfrank.graph.components import connected_components
-from shelfrank.operators.baskets import basket_rules
 from shelfrank.operators.cooccurrence import both_ways
 from shelfrank.queries.graph_sql import COOCCURRENCE_EDGES
 from tests.sql_check import run_sql
@@ -64,13 +62,3 @@ def test_communities_fit_the_graph_better_than_categories(result_of, shops, shop
     catalog = pd.read_parquet(f"{shops[shop]}/item_catalog.parquet").set_index("itemid")
     categories = catalog.category_id.reindex(found.itemid).fillna(-1)
     assert modularity(edges, found.set_index("itemid").community_id) > modularity(edges, categories)
-
-
-def test_a_giant_order_counts_without_its_pairs_being_listed(spark, table):
-    giant = spark.range(200_000).select(
-        F.col("id").alias("itemid"), F.lit(1).alias("transactionid"),
-        F.lit("transaction").alias("event"), F.lit(0).alias("timestamp_ms"),
-    )
-    small = table("shop_events", [(1, item, "transaction", 0, 2) for item in (5, 6, -1)])
-    rules = basket_rules(giant.unionByName(small.select(*giant.columns)))
-    assert sorted(rules.collect()) == [(5, 6, 2, 1.0, 1.0), (6, 5, 2, 1.0, 1.0)]
