@@ -19,15 +19,16 @@ from shelfrank.incremental.event_store import EventStore
 from shelfrank.incremental.item_graph import ItemGraphStore
 from shelfrank.incremental.preferences import PreferenceStore
 from shelfrank.plans import jobs
+from shelfrank.plans.retrieval import ItemModel
 from shelfrank.session import get_session
 from shelfrank.sources.csv_exports import Exports
 from shelfrank.sources.files import require_path
 from shelfrank.sources.stored import publish
-from shelfrank.sources.tables import read_catalog
-from shelfrank.streaming.conversion import CartConversion
+from shelfrank.sources.tables import read_as
+from shelfrank.streaming.conversion import CartConversion, ListYield
 from shelfrank.streaming.intake import DropRepeats, Ingest
 from shelfrank.streaming.popularity import WindowPopularity
-from shelfrank.streaming.preferences import LivePreferences
+from shelfrank.streaming.preferences import LivePreferences, LiveRecommendations
 from shelfrank.streaming.robots import RobotAlerts
 from shelfrank.streaming.sessions import VisitorSessions
 
@@ -45,6 +46,8 @@ STREAMS = {
     "sessions": VisitorSessions,
     "robot-alerts": RobotAlerts,
     "cart-conversion": CartConversion,
+    "list-yield": ListYield,
+    "recommendations": LiveRecommendations,
 }
 NUMERIC_SETTINGS = [name for name, value in vars(DEFAULTS).items() if isinstance(value, Real)]
 
@@ -98,6 +101,11 @@ def _recommend(spark: SparkSession, args: argparse.Namespace) -> Tables:
     return jobs.recommend_from_log(spark, *_job_arguments(args))
 
 
+def _freeze(spark: SparkSession, args: argparse.Namespace) -> Tables:
+    """Save the item statistics that the stream of recommendations serves from."""
+    return jobs.freeze_item_model(spark, *_job_arguments(args))
+
+
 def _audit(spark: SparkSession, args: argparse.Namespace) -> Tables:
     """Account for every line of CSV exports and quarantine the rejected ones."""
     return jobs.audit_exports(Exports.in_folder(spark, args.exports), args.output)
@@ -108,14 +116,30 @@ def _apply(spark: SparkSession, args: argparse.Namespace) -> Tables:
     require_path(spark, args.delivery)
     store = STORES[args.store](spark, args.output)
     if args.opening and isinstance(store, CatalogStore):
-        store.open_with(read_catalog(spark, args.opening))
+        store.open_with(read_as(spark, args.opening, "item_catalog"))
     store.apply(spark.read.parquet(args.delivery), args.name or args.delivery.rstrip("/"))
     return {args.store: store.read()}
 
 
+def _side_inputs(spark: SparkSession, args: argparse.Namespace) -> list:
+    """What the chosen streaming job needs besides events."""
+
+    def path(option: str) -> str:
+        if not getattr(args, option):
+            raise ValueError(f"The {args.job} stream needs --{option}")
+        return getattr(args, option)
+
+    if STREAMS[args.job] is LiveRecommendations:
+        return [ItemModel.load(spark, path("model"))]
+    if STREAMS[args.job] is ListYield:
+        lists = read_as(spark, path("lists"), "ranker_lists")
+        return [lists, read_as(spark, path("catalog"), "item_catalog")]
+    return []
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> Tables:
     """Run a streaming job over a folder of arriving Parquet event files."""
-    job = STREAMS[args.job](spark, args.output)
+    job = STREAMS[args.job](spark, args.output, *_side_inputs(spark, args))
     job.start(args.inbox, args.every).awaitTermination()
     return {args.job: job.result()}
 
@@ -138,13 +162,15 @@ def build_parser() -> argparse.ArgumentParser:
         sub.set_defaults(run=run)
         return sub
 
-    process, split, evaluate, recommend = map(command, (_process, _split, _evaluate, _recommend))
-    for sub in (process, split, evaluate, recommend):
+    process, split, evaluate, recommend, freeze = map(
+        command, (_process, _split, _evaluate, _recommend, _freeze)
+    )
+    for sub in (process, split, evaluate, recommend, freeze):
         sub.add_argument("log", help="file or folder of events")
         sub.add_argument("--format", choices=jobs.FORMATS, default="csv")
         sub.add_argument("--skip-refused", action="store_true", help="skip CSVs that lack a column")
         sub.set_defaults(catalog=None, **vars(DEFAULTS))
-    for sub in (evaluate, recommend):
+    for sub in (evaluate, recommend, freeze):
         sub.add_argument("--catalog", help="Parquet item catalog; default: stand-in margins")
         sub.add_argument("--weights", type=weights, help="such as preference=0.6,recency=0.4")
         for name in NUMERIC_SETTINGS:
@@ -165,6 +191,9 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("inbox", help="folder in which event files arrive")
     stream.add_argument("--every", help="such as '5 minutes'; default: catch up and stop")
+    stream.add_argument("--model", help="for recommendations: the output of the freeze command")
+    stream.add_argument("--lists", help="for list-yield: Parquet lists of the rankers")
+    stream.add_argument("--catalog", help="for list-yield: Parquet item catalog")
 
     query = command(_query)
     query.add_argument("name", choices=available_queries(), metavar="name", help="%(choices)s")

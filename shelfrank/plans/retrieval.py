@@ -65,9 +65,9 @@ class ItemModel:
             index_neighbors(totals.where(has_ids()), settings.robot_guard),
         )
 
-    def save(self, path: str) -> None:
-        """Publish the model, so that it can be served from without the log."""
-        publish_all(vars(self), path)
+    def save(self, path: str) -> dict[str, DataFrame]:
+        """Publish the model's tables, so that it can be served from without the log."""
+        return publish_all(vars(self), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ItemModel:

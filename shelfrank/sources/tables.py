@@ -65,7 +65,7 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table's declared columns from a folder of shop tables."""
-    return _read(spark, table_path(data_dir, table), COLUMNS[table])
+    return read_as(spark, table_path(data_dir, table), table)
 
 
 def read_event_log(spark: SparkSession, path: str) -> DataFrame:
@@ -73,6 +73,6 @@ def read_event_log(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, {name: COLUMNS["shop_events"][name] for name in LOG_COLUMNS})
 
 
-def read_catalog(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet item catalog."""
-    return _read(spark, path, COLUMNS["item_catalog"])
+def read_as(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read Parquet from any path with a table's declared columns."""
+    return _read(spark, path, COLUMNS[table])

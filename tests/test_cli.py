@@ -45,6 +45,19 @@ def test_a_store_and_a_stream_agree(spark, table, tmp_path, capsys):
         assert "|4.0 " in capsys.readouterr().out
 
 
+def test_a_stream_serves_a_new_item_from_a_frozen_model(export, table, tmp_path, capsys):
+    catalog, model, inbox = (f"{tmp_path}/{name}" for name in ("catalog", "model", "inbox"))
+    table("item_catalog", [(1, 10, 2.0, 0), (777, 10, 3.0, 0)]).write.parquet(catalog)
+    table("shop_events", [(99, 777, "view", 500)]).write.parquet(inbox)
+    assert main(["freeze", export, "--catalog", catalog, "--output", model, "--show", "0"]) == 0
+    stream = ["stream", "recommendations", inbox, "--output", f"{tmp_path}/live"]
+    assert main(stream) == 1
+    assert "needs --model" in capsys.readouterr().err
+    assert main([*stream, "--model", model]) == 0
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "|99|777|history|1|1|" in printed and "|99|1|global|2|2|" in printed
+
+
 def test_bad_input_ends_with_a_message(export, tmp_path, capsys):
     assert main(["evaluate", f"{tmp_path}/absent.csv", "--output", f"{tmp_path}/out"]) == 1
     assert "does not exist" in capsys.readouterr().err
