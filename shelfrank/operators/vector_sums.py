@@ -34,10 +34,10 @@ class Workload(NamedTuple):
         load = F.coalesce(F.sum("entries"), F.lit(0)) + F.max("touched")
         loads = seeds.groupBy("visitorid").agg(load.alias("load"))
         limit = max_group_rows(seeds.sparkSession)
-        total, heaviest = loads.agg(F.sum("load"), F.max("load")).first()
-        if not total or heaviest <= limit:
-            return cls(total or 0, None)
-        return cls(total, loads.where(F.col("load") > limit))
+        # Visitors times degree can exceed 64 bits.
+        overall = loads.agg(F.sum(F.col("load").cast("double")), F.max("load"))
+        total, heaviest = (value or 0 for value in overall.first())
+        return cls(int(total), loads.where(F.col("load") > limit) if heaviest > limit else None)
 
 
 def sum_vectors(vectors: DataFrame, touched: DataFrame, n: int, work: Workload) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from shelfrank.operators.significance import bootstrap_lift
+from shelfrank.operators.sketches import heavy_items
 from shelfrank.queries.estimates_sql import (
     EXACT_CATEGORY_REACH,
     LISTED_MARGINS_AND_SCORES,
@@ -39,6 +40,13 @@ def test_heavy_items_are_all_found_and_light_ones_never(result_of, shops, shop):
     assert set(found.total_weight) == {total}
 
 
+def test_heavy_items_stand_out_among_more_items_than_the_sketch_has_counters(spark):
+    item = "CASE WHEN id % 1000 = 0 THEN -1 WHEN id % 2100 = 1 THEN -2 ELSE id END AS itemid"
+    signals = spark.range(600_000, numPartitions=6).selectExpr(item, "3D AS interaction_weight")
+    [found] = heavy_items(signals, min_share=0.001).collect()
+    assert found == (-1, pytest.approx(1800, abs=900), 1_800_000)
+
+
 @on_both_shops
 def test_split_times_are_near_their_targets_with_exact_counts(result_of, shops, shop):
     log = run_sql(TIMED_EVENTS, shops[shop]).to_pandas()

@@ -156,6 +156,16 @@ def test_visitor_clusters_are_a_good_k_means_solution(result_of, exact):
     assert own.sum() <= 1.05 * min(map(cost_from_random_start, range(20)))
 
 
+def test_clusters_seeded_from_a_sample_still_find_planted_groups(spark):
+    size = "pow(10, 1 + id % 5)"
+    noisy = (
+        f"bigint({size} * (1 + pmod(hash(id, '{name}'), 100) / 100)) AS {name}"
+        for name in segments.COUNTS
+    )
+    counts = spark.range(3 * segments.SAMPLE_POINTS).selectExpr("id AS visitorid", *noisy)
+    assert segments.cluster_visitors(counts, 5).where("cluster_id != visitorid % 5").isEmpty()
+
+
 def test_fewer_distinct_points_than_clusters_get_one_each(spark):
     rows = [(visitor, 1 + visitor % 2 * 40, 0, 0, 1, 1) for visitor in range(6)]
     counts = spark.createDataFrame(rows, ["visitorid", *segments.COUNTS])
