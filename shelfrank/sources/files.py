@@ -17,6 +17,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The path with its file system spelled out, for readers that don't know Spark's default."""
+        return self._system.makeQualified(self._location).toUri().toString()
+
     def exists(self) -> bool:
         """Whether the path, which may be a glob, names anything."""
         return bool(self._system.globStatus(self._location))
