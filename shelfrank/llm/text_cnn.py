@@ -19,7 +19,7 @@ from shelfrank.llm.words import Words
 BUCKET_BITS = 28
 IN_WORD = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 WINDOWS_AT_ONCE = 8192
-CRED = 0.5
+TEXTS_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -29,11 +29,13 @@ class CnnSettings:
     dimensions: int = 12
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
+    maxima: int = 2
     steps: int = 500
     batch_size: int = 32
-    learning_rate: float = 0.02
+    learning_rate: float = 0.05
     embedding_rate: float = 0.5
-    word_dropout: float = 0.2
+    decay: float = 0.0005
+    word_dropout: float = 0.05
     seed: int = 0
 
 
@@ -49,8 +51,9 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 class TextCnn:
-    """Embeddings, filters of several widths, ReLU, the maximum over the text, and a logistic unit.
+    """Embeddings, filters of several widths, ReLU, max pooling over the text, and a logistic unit.
 
+    Pooling keeps each filter's few greatest responses, which tells one stray word from a pattern.
     Only buckets that two training texts share have an embedding. All others, like padding, take
     the last row, which stays zero. A filter spans the widest window, with zeros past its own width.
     """
@@ -63,19 +66,19 @@ class TextCnn:
         self._taps = np.repeat(np.arange(self._span) < widths[:, None], settings.dimensions, axis=1)
         self.filters = (random.normal(0, 0.1, self._taps.shape) * self._taps).astype(np.float32)
         self.biases = np.zeros(len(widths), np.float32)
-        self.weights = np.zeros(len(widths), np.float32)
+        self.weights = np.zeros((settings.maxima, len(widths)), np.float32)
         self.intercept = np.log([(labels.sum() + 0.5) / ((1 - labels).sum() + 1)], dtype=np.float32)
 
         self._buckets, log_odds = self._word_evidence(texts, labels)
         shape = (len(log_odds) + 1, settings.dimensions)
-        self.embeddings = random.normal(0, 0.02, shape).astype(np.float32)
+        self.embeddings = random.normal(0, 0.01, shape).astype(np.float32)
         self.embeddings[:-1, 0], self.embeddings[-1] = log_odds, 0
         if 0 < labels.sum() < len(labels):
             self._train([self._buckets.get_indexer(text) for text in texts], labels, settings, random)
 
     @staticmethod
     def _word_evidence(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[pd.Index, np.ndarray]:
-        """The shared buckets and their smoothed log odds ratios.
+        """The shared buckets and their log odds ratios, shrunk to 0 where chance would explain them.
 
         Starting one dimension from these lets pooling find the telling words of long texts.
         """
@@ -89,7 +92,7 @@ class TextCnn:
         own_rate = (positive + rate) / (seen + 1)
         surprise = positive * np.log(own_rate / rate)
         surprise += (seen - positive) * np.log((1 - own_rate) / (1 - rate))
-        credible = _sigmoid(surprise - CRED * np.log(len(seen) + 1))
+        credible = _sigmoid(surprise - np.log(len(seen) + 1))
         return pd.Index(buckets[seen > 1]), (credible * log_odds)[seen > 1]
 
     def _windows(self, rows: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -103,25 +106,28 @@ class TextCnn:
         return self.filters @ self.embeddings.take(windows, axis=0).reshape(len(windows), -1).T
 
     def _strongest(self, rows: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """For each text and filter, the embedding rows of the window that responds most."""
+        """By text, rank and filter, the embedding rows of the windows that respond most."""
         windows, bounds = self._windows(rows, bounds)
-        filters = np.arange(len(self.filters))
-        best = np.full((len(bounds) - 1, len(filters)), -np.inf, np.float32)
+        maxima, filters = len(self.weights), np.arange(len(self.filters))
+        best = np.full((len(bounds) - 1, 2 * maxima, len(filters)), -np.inf, np.float32)
         places = np.zeros(best.shape, np.int64)
         for start in range(0, len(windows), WINDOWS_AT_ONCE):
             responses = self._responses(windows[start : start + WINDOWS_AT_ONCE])
             for text, first, last in _overlaps(bounds, start, start + responses.shape[1]):
-                place = responses[:, first - start : last - start].argmax(axis=1) + first
-                response = responses[filters, place - start]
-                np.copyto(places[text], place, where=response > best[text])
-                np.maximum(best[text], response, out=best[text])
-        return windows[places]
+                own = responses[:, first - start : last - start]
+                for spare in range(maxima, 2 * maxima):
+                    place = own.argmax(axis=1)
+                    best[text, spare], places[text, spare] = own[filters, place], first + place
+                    own[filters, place] = -np.inf
+                order = np.argsort(-best[text], axis=0, kind="stable")
+                best[text], places[text] = best[text, order, filters], places[text, order, filters]
+        return windows[places[:, :maxima]]
 
     def _forward(self, strongest: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The pooled windows' vectors, the pooled activations and the scores."""
-        vectors = self.embeddings[strongest].reshape(len(strongest), *self.filters.shape)
-        pooled = np.maximum((vectors * self.filters).sum(axis=2) + self.biases, 0)
-        logits = (pooled * self.weights).sum(axis=1, dtype=np.float64) + self.intercept
+        vectors = self.embeddings[strongest].reshape(*strongest.shape[:3], -1)
+        pooled = np.maximum((vectors * self.filters).sum(axis=3) + self.biases, 0)
+        logits = (pooled * self.weights).sum(axis=(1, 2), dtype=np.float64) + self.intercept
         return vectors, pooled, _sigmoid(logits)
 
     def _train(
@@ -143,12 +149,12 @@ class TextCnn:
             vectors, pooled, scores = self._forward(strongest)
 
             errors = (scores - labels[batch]) / len(batch)
-            at_filters = (errors[:, None] * self.weights * (pooled > 0))[:, :, None]
+            at_filters = (errors[:, None, None] * self.weights * (pooled > 0))[..., None]
             at_words = (at_filters * self.filters).reshape(strongest.size, -1)
             gradients = [
-                (at_filters * vectors).sum(axis=0) * self._taps,
-                at_filters.sum(axis=(0, 2)),
-                errors @ pooled,
+                (at_filters * vectors).sum(axis=(0, 1)) * self._taps + settings.decay * self.filters,
+                at_filters.sum(axis=(0, 1, 3)),
+                np.tensordot(errors, pooled, 1) + settings.decay * self.weights,
                 errors.sum(keepdims=True),
             ]
             pace = 1 - (step - 1) / settings.steps
@@ -162,7 +168,11 @@ class TextCnn:
 
     def scores(self, buckets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """How likely label 1 is for each text, from 0 to 1."""
-        return self._forward(self._strongest(self._buckets.get_indexer(buckets), bounds))[2]
+        rows, scores = self._buckets.get_indexer(buckets), []
+        for first in range(0, len(bounds) - 1, TEXTS_AT_ONCE):
+            own = bounds[first : first + TEXTS_AT_ONCE + 1]
+            scores.append(self._forward(self._strongest(rows[own[0] : own[-1]], own - own[0]))[2])
+        return np.concatenate(scores)
 
 
 def _overlaps(bounds: np.ndarray, start: int, end: int) -> Iterator[tuple[int, int, int]]:
