@@ -75,19 +75,33 @@ def _contenders(sums: _Sums, n: int) -> tuple[_Sums, np.ndarray]:
     return sums.take(kept), rank[kept]
 
 
-def leading_sums(block: pa.Table, n: int) -> pa.Table:
+def _good_enough(sums: _Sums, rank: np.ndarray, n: int, quality: float) -> np.ndarray:
+    """For each sum, whether its group's first ``n`` have ``quality`` of the most that any can."""
+    most = sums.score + sums.may_gain
+    leads = np.arange(len(rank)) - np.searchsorted(sums.group, sums.group) < n
+    ceiling = np.bincount(sums.group, most[np.lexsort((-most, sums.group))] * leads)
+    return (np.bincount(sums.group, sums.score * (rank <= n)) >= quality * ceiling)[sums.group]
+
+
+def leading_sums(block: pa.Table, n: int, quality: float = 1.0) -> pa.Table:
     """Add up the sparse vectors of each visitor and lane; keep what may be among the ``n`` best.
 
     A row of ``block`` adds ``weight * values`` to ``items``; minus infinity bars an item. A sum
     may still grow by the visitor's ``total_slack`` less the ``slack`` of the rows that hold the
     item, in which case it ``is_open``. An item is left out only if ``n`` others beat it whatever
     it gains. ``rank`` is given where nothing open, and no other lane, can change the order. Scores
-    that agree to 12 decimals rank by item id.
+    that agree to 12 decimals rank by item id. With a ``quality`` under 1, an undivided visitor whose
+    first ``n`` sums are good enough is closed with those.
     """
     block = block.sort_by([("visitorid", "ascending"), ("lane", "ascending")])
     visitor, lane = block["visitorid"].to_numpy(), block["lane"].to_numpy()
     first_rows = _run_starts(visitor, lane)
     sums, rank = _contenders(_add_up(block, first_rows), n)
+    if quality < 1:
+        closed = _good_enough(sums, rank, n, quality) & (lane[first_rows] == 0)[sums.group]
+        sums.may_gain[closed] = 0
+        kept = np.flatnonzero(~closed | (rank <= n))
+        sums, rank = sums.take(kept), rank[kept]
     is_open, unsettled = sums.may_gain > 0, lane[first_rows] > 0
     unsettled[sums.group[is_open]] = True
     return pa.table({

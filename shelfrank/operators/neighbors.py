@@ -1,33 +1,25 @@
 """Finding the untouched items that are most strongly linked with a visitor's seeds.
 
-Joining seeds with the item graph costs visitors times degree, and both grow with the shop: a best
-seller is the seed of a large share of all visitors and the neighbor of most items. The search
-here gives the same result while reading only the heads of long neighbor lists.
-
-1. A seed's list alone proves a floor under the visitor's last place: the strength found ``n``
-   untouched entries down.
-2. Up to half of that floor is dealt out as slack, the longest lists first. A list is read until
-   its strengths fall to its slack, so an item met in no head cannot reach the floor.
-3. The heads are added up. Few items come close enough to last place for an unread entry to
-   matter, and just those entries are looked up.
+The heads of the seeds' neighbor lists are added up, as far as ``neighbor_lists`` plans to read
+them. Few items then come close enough to last place for an unread entry to matter, and just those
+entries are looked up.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.config import DEFAULTS, Settings
 from shelfrank.operators.cooccurrence import both_ways, links
-from shelfrank.operators.groups import max_group_rows, rank_rows
+from shelfrank.operators.groups import max_group_rows
+from shelfrank.operators.neighbor_lists import index_edges, plan_reads
 from shelfrank.operators.profiles import leading
 from shelfrank.operators.signals import PAIR
 from shelfrank.operators.vector_sums import Workload, settle, sum_vectors, top_sums
-from shelfrank.shuffles import join_skewed, spread
+from shelfrank.shuffles import join_skewed
 from shelfrank.sources.scratch import materialize
 
-# Neighbor lists travel in chunks of this many entries.
-CHUNK_ENTRIES = 64
 # Up to this many tasks' worth of entries, reading whole lists is faster than planning not to.
 UNPLANNED_TASKS = 300
 
@@ -35,29 +27,21 @@ UNPLANNED_TASKS = 300
 def index_neighbors(
     pairs: DataFrame, robot_guard: int = DEFAULTS.robot_guard, only: DataFrame | None = None
 ) -> DataFrame:
-    """Lay out the item graph of distinct pairs for reading lists from their strongest end.
+    """The item graph of distinct pairs, as :func:`index_edges` lays it out.
 
-    A row is one numbered ``chunk`` of the list of ``item_id``: the neighbors as ``items``, their
-    strengths as ``values``, the ``strongest`` of those and the number of ``entries``. With
-    ``only``, just the lists of the items in that frame are kept.
+    With ``only``, just the lists of the items in that frame are kept.
     """
     item_id = F.col("itemid").alias("item_id")
     edges = both_ways(links(pairs, robot_guard))
     if only is not None:
         edges = join_skewed(edges, only.select(item_id).distinct(), "item_id", "left_semi")
     # The guard bounds the neighbors that one visitor adds, so long lists have large audiences.
-    audiences = pairs.groupBy(item_id).count()
-    order = [F.desc("strength"), "related_item_id"]
-    return (
-        rank_rows(edges, ["item_id"], order, "rank", audiences)
-        .groupBy("item_id", F.floor((F.col("rank") - 1) / CHUNK_ENTRIES).alias("chunk"))
-        .agg(
-            F.collect_list("related_item_id").alias("items"),
-            F.collect_list("strength").alias("values"),
-            F.max("strength").alias("strongest"),
-            F.count("*").alias("entries"),
-        )
-    )
+    return index_edges(edges, pairs.groupBy(item_id).count())
+
+
+def seeds_of(profiles: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The favorites from which each visitor's search starts."""
+    return leading(profiles, settings.seed_count).selectExpr("visitorid", "itemid AS item_id", "touched")
 
 
 def strongest_related(
@@ -68,88 +52,28 @@ def strongest_related(
     The result has ``n_per_source`` items per visitor, with ``score`` and ``rank``, ties by item id.
     Both inputs are read several times and should be written out.
     """
-    n, seeds = settings.n_per_source, _seeds(profiles, settings)
+    seeds = seeds_of(profiles, settings)
     degrees = index.groupBy("item_id").agg(F.sum("entries").alias("entries"))
     whole = Workload.measure(join_skewed(seeds, degrees, "item_id", "left"))
-    if whole.entries <= UNPLANNED_TASKS * max_group_rows(profiles.sparkSession):
-        return top_sums(seeds.join(index, "item_id"), profiles, n, whole)
-
-    reads = _plan_reads(seeds, index, n, exact=True)
-    sums = sum_vectors(_heads(reads, index), profiles, n, Workload.measure(reads))
-    sums = materialize(sums, "sums")
-    tails = index.where(F.col("chunk") > 0).select(
-        "item_id", "chunk", F.inline(F.arrays_zip("items", "values")).alias("itemid", "score")
-    )
-    open_sums = sums.where("is_open").select(*PAIR, "score")
-    unread = (
-        open_sums.drop("score")
-        .join(reads.where(F.col("slack") > 0), "visitorid")
-        .join(tails, ["item_id", "itemid"])
-        .where(F.col("chunk") >= F.col("chunks"))
-        .select(*PAIR, "score")
-    )
-    completed = open_sums.union(unread).groupBy(*PAIR).agg(F.sum("score").alias("score"))
-    return settle(sums, n, completed)
+    if whole.entries > UNPLANNED_TASKS * max_group_rows(profiles.sparkSession):
+        return nearly_strongest_related(profiles, index, settings, quality=1.0)
+    lists = seeds.join(index, "item_id").withColumn("weight", F.lit(1.0))
+    return top_sums(lists, profiles, settings.n_per_source, whole)
 
 
 def nearly_strongest_related(
-    profiles: DataFrame, index: DataFrame, settings: Settings = DEFAULTS
+    profiles: DataFrame, index: DataFrame, settings: Settings = DEFAULTS, quality: float = 0.95
 ) -> DataFrame:
-    """Like :func:`strongest_related`, from just enough of each list to fill the result by itself.
+    """Like :func:`strongest_related`, but content with a share of the best possible total.
 
-    Nothing is looked up afterwards, so a score may fall short of the true one, never exceed it.
+    For every visitor, the true scores of the returned items add up to at least ``quality`` times
+    those of the exact result. Where the heads alone prove that, nothing is looked up, and a score
+    may fall short of the true one.
     """
     n = settings.n_per_source
-    reads = _plan_reads(_seeds(profiles, settings), index, n, exact=False)
-    return top_sums(_heads(reads, index), profiles, n, Workload.measure(reads))
-
-
-def _seeds(profiles: DataFrame, settings: Settings) -> DataFrame:
-    seeds = leading(profiles, settings.seed_count)
-    return seeds.selectExpr("visitorid", "itemid AS item_id", "touched", "1D AS weight")
-
-
-def _heads(reads: DataFrame, index: DataFrame) -> DataFrame:
-    chunks = reads.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-    return chunks.join(index, ["item_id", "chunk"])
-
-
-def _plan_reads(seeds: DataFrame, index: DataFrame, n: int, exact: bool) -> DataFrame:
-    """Decide per seed how many ``chunks`` to read; ``slack`` is the most an unread entry adds.
-
-    A list is read to ``2 ** level`` chunks, and ``marks[level]`` is the strength left after them.
-    """
-    mark = F.when(F.bit_count("chunk") == 1, F.col("strongest"))
-    outlines = index.groupBy("item_id").agg(
-        F.count("*").alias("length"), F.sort_array(F.collect_list(mark), False).alias("marks")
-    )
-    least_level = F.greatest(F.ceil(F.log2((n + F.col("touched")) / CHUNK_ENTRIES)), F.lit(0))
-    lists = spread(join_skewed(seeds, outlines, "item_id", "left"), "visitorid").withColumns(
-        {"length": F.coalesce("length", F.lit(1)), "level": least_level.cast("int")}
-    )
-    left_unread = F.coalesce(F.get("marks", F.col("level")), F.lit(0))
-    if exact:
-        lists = lists.withColumn("allowed", _allowed_slack(left_unread))
-        too_strong = F.size(F.filter("marks", lambda mark: mark > F.col("allowed")))
-        lists = lists.withColumn("level", F.greatest("level", too_strong))
-    reads = lists.select(
-        *seeds.columns,
-        F.least("length", F.pow(2, "level").cast("long")).alias("chunks"),
-        left_unread.alias("slack"),
-        F.sum(left_unread).over(Window.partitionBy("visitorid")).alias("total_slack"),
-    )
-    return materialize(reads, "reads").withColumn("entries", F.col("chunks") * CHUNK_ENTRIES)
-
-
-def _allowed_slack(seed_floor: Column) -> Column:
-    """Deal half the visitor's floor out to their seeds, in whole units and by length.
-
-    A floor of 1 still yields one unit, which goes to the longest list. That is safe: it is then
-    the only list cut, and what is unread there ties at best with entries of lesser id in its head.
-    """
-    visitor = Window.partitionBy("visitorid")
-    longest_first = visitor.orderBy(F.desc("length"), "item_id")
-    budget = F.greatest(F.floor(F.max(seed_floor).over(visitor) / 2), F.lit(1))
-    through, total = F.sum("length").over(longest_first), F.sum("length").over(visitor)
-    before = through - F.col("length")
-    return F.ceil(budget * (through / total)) - F.ceil(budget * (before / total))
+    plan = plan_reads(seeds_of(profiles, settings), index, n)
+    heads = plan.heads().withColumn("weight", F.lit(1.0))
+    sums = materialize(sum_vectors(heads, profiles, n, Workload.measure(plan.reads), quality), "sums")
+    open_sums = sums.where("is_open").select(*PAIR, "score")
+    parts = open_sums.union(plan.unread(open_sums.drop("score")))
+    return settle(sums, n, parts.groupBy(*PAIR).agg(F.sum("score").alias("score")))

@@ -40,7 +40,9 @@ class Workload(NamedTuple):
         return cls(int(total), loads.where(F.col("load") > limit) if heaviest > limit else None)
 
 
-def sum_vectors(vectors: DataFrame, touched: DataFrame, n: int, work: Workload) -> DataFrame:
+def sum_vectors(
+    vectors: DataFrame, touched: DataFrame, n: int, work: Workload, quality: float = 1.0
+) -> DataFrame:
     """Keep the untouched items that may be among a visitor's ``n`` greatest sums.
 
     :func:`leading_sums` describes the columns of ``vectors`` and of the result. Heavy visitors are
@@ -56,7 +58,7 @@ def sum_vectors(vectors: DataFrame, touched: DataFrame, n: int, work: Workload)
     block = F.pmod(F.xxhash64("visitorid", "lane"), F.lit(work.entries // BLOCK_ENTRIES + 1))
     blocks = spread(rows.withColumn("block", block), "block", work.entries).groupBy("block")
     return blocks.applyInArrow(
-        lambda table: leading_sums(table, n),
+        lambda table: leading_sums(table, n, quality),
         "visitorid bigint, itemid bigint, score double, is_open boolean, rank int",
     )
 

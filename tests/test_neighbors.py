@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from collections.abc import Iterator
+from functools import partial
 from itertools import permutations
 
 import pyarrow as pa
@@ -14,6 +16,7 @@ from hypothesis import strategies as st
 from shelfrank import Settings
 from shelfrank.functions.sparse import leading_sums
 from shelfrank.operators import neighbors
+from shelfrank.operators.neighbor_lists import plan_reads
 from shelfrank.operators.profiles import build_profiles
 from shelfrank.queries.recommendations_sql import ALL_COOCCURRENCE_SCORES
 from shelfrank.sources.scratch import materialize
@@ -36,35 +39,62 @@ def flat_shop() -> dict[int, set[int]]:
     return {**touched, -1: {0, 1}, -2: {0}, -3: {1, 900, 5000}}
 
 
-def brute_force(touched: dict[int, set[int]], run: Settings) -> set[tuple]:
+def shared_hubs_shop(hubs: int, visitors: int) -> dict[int, set[int]]:
+    """Everyone touches the same best sellers and one item of their own."""
+    return {visitor: {*range(-hubs, 0), visitor * 7 % 10_007} for visitor in range(visitors)}
+
+
+def mixed_hubs_shop() -> dict[int, set[int]]:
+    """Everyone touches some of five best sellers, one of a few lesser ones and one of their own."""
+    chance = random.Random(3)
+    return {
+        visitor: {*chance.sample(range(-5, 0), chance.randint(1, 4)), -10 - visitor % 3, visitor}
+        for visitor in range(1500)
+    }
+
+
+def true_scores(touched: dict[int, set[int]], run: Settings) -> Iterator[tuple[int, Counter]]:
     strengths = defaultdict(Counter)
     for items in touched.values():
         for first, second in permutations(items if len(items) <= run.robot_guard else (), 2):
             strengths[first][second] += 1
-    best = set()
     for visitor, items in touched.items():
-        scores = sum((strengths[seed] for seed in sorted(items)[: run.seed_count]), Counter())
-        ranked = sorted(scores.keys() - items, key=lambda item: (-scores[item], item))
-        top = enumerate(ranked[: run.n_per_source], start=1)
-        best |= {(visitor, item, scores[item], rank) for rank, item in top}
-    return best
+        scores = Counter()
+        for seed in sorted(items)[: run.seed_count]:
+            scores.update(strengths[seed])
+        yield visitor, Counter({item: scores[item] for item in sorted(scores.keys() - items)})
 
 
-def search(session, touched: dict[int, set[int]], run: Settings) -> set[tuple]:
+def brute_force(touched: dict[int, set[int]], run: Settings) -> set[tuple]:
+    return {
+        (visitor, item, score, rank)
+        for visitor, scores in true_scores(touched, run)
+        for rank, (item, score) in enumerate(scores.most_common(run.n_per_source), start=1)
+    }
+
+
+def profiles_and_index(session, touched: dict[int, set[int]]):
     pairs = session.createDataFrame(
         [(visitor, item, 1.0, 0) for visitor, items in touched.items() for item in items],
         "visitorid long, itemid long, user_preference_score double, last_ms long",
     )
     pairs = materialize(pairs, "pairs")
     profiles = materialize(build_profiles(pairs), "profiles")
-    index = materialize(neighbors.index_neighbors(pairs, run.robot_guard), "index")
-    found = neighbors.strongest_related(profiles, index, run).collect()
+    return profiles, materialize(neighbors.index_neighbors(pairs), "index")
+
+
+def search(session, touched: dict[int, set[int]], run: Settings) -> set[tuple]:
+    found = neighbors.strongest_related(*profiles_and_index(session, touched), run).collect()
     assert len(found) == len(set(found))
     return set(map(tuple, found))
 
 
 @pytest.mark.parametrize(
-    ("shop", "n"), [(best_sellers_shop, 50), (best_sellers_shop, 3), (flat_shop, 50)]
+    ("shop", "n"),
+    [
+        (best_sellers_shop, 50), (best_sellers_shop, 3), (flat_shop, 50), (mixed_hubs_shop, 50),
+        (partial(shared_hubs_shop, 2, 900), 50), (partial(shared_hubs_shop, 5, 900), 50),
+    ],
 )
 def test_pruned_search_is_exact(spark, monkeypatch, shop, n):
     monkeypatch.setattr(neighbors, "UNPLANNED_TASKS", 0)
@@ -74,6 +104,26 @@ def test_pruned_search_is_exact(spark, monkeypatch, shop, n):
     assert search(session, shop(), run) == brute_force(shop(), run)
 
 
+@pytest.mark.parametrize("hubs", [2, 5])
+def test_twice_the_visitors_of_shared_best_sellers_read_about_twice_the_entries(spark, hubs):
+    def entries_read(visitors: int) -> int:
+        profiles, index = profiles_and_index(spark, shared_hubs_shop(hubs, visitors))
+        plan = plan_reads(neighbors.seeds_of(profiles), index, 50)
+        return plan.merged_entries + plan.reads.groupBy().sum("entries").first()[0]
+
+    assert entries_read(10_000) <= 2.5 * entries_read(5_000)
+
+
+def test_approximate_search_keeps_its_quality_where_all_lists_are_flat(spark):
+    chance = random.Random(0)
+    touched = {visitor: set(chance.sample(range(2000), 12)) for visitor in range(3000)}
+    found = neighbors.nearly_strongest_related(*profiles_and_index(spark, touched)).toPandas()
+    returned = found.groupby("visitorid").itemid.agg(list)
+    for visitor, scores in true_scores(touched, Settings()):
+        best = sum(score for _, score in scores.most_common(50))
+        assert sum(scores[item] for item in returned[visitor]) >= 0.95 * best
+
+
 @pytest.mark.parametrize("shop", ["sample", "awkward"])
 def test_approximate_search_is_nearly_as_good_and_never_overstates(result_of, shops, shop):
     true = run_sql(ALL_COOCCURRENCE_SCORES, shops[shop]).to_pandas()
@@ -83,7 +133,7 @@ def test_approximate_search_is_nearly_as_good_and_never_overstates(result_of, sh
     assert found.score_estimate.between(1, found.score).all()
     assert found.groupby("visitorid").size().max() <= 50
     best = true[true.place <= 50].groupby("visitorid").score.sum()
-    assert (found.groupby("visitorid").score.sum() / best).fillna(0).mean() >= 0.95
+    assert (found.groupby("visitorid").score.sum() / best).fillna(0).min() >= 0.95
 
 
 item_ids = st.integers(-3, 9) | st.sampled_from([-(2**63), 2**63 - 1])
