@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -53,6 +54,18 @@ def test_communities_recover_planted_groups_on_any_partitioning(spark):
         assert dict(communities(edges.repartition(partitions)).collect()) == expected
 
 
+def test_communities_beat_categories_that_visitors_only_loosely_keep_to(spark):
+    chance, strengths = random.Random(0), Counter()
+    for _ in range(8000):
+        first = chance.randrange(1000)
+        nearby = first // 100 * 100 + chance.randrange(100)
+        second = nearby if chance.random() < 0.6 else chance.randrange(1000)
+        strengths.update([(first, second), (second, first)] * (first != second))
+    edges = spark.createDataFrame([(*edge, strength) for edge, strength in strengths.items()], LINKS)
+    found = communities(edges).toPandas().set_index("itemid").community_id
+    assert modularity(edges.toPandas(), found) > modularity(edges.toPandas(), pd.Series(range(1000)) // 100)
+
+
 @pytest.mark.parametrize("shop", ["sample", "awkward"])
 def test_communities_fit_the_graph_better_than_categories(result_of, shops, shop):
     edges = run_sql(COOCCURRENCE_EDGES, shops[shop]).to_pandas()
