@@ -3,7 +3,8 @@
 This is a set-similarity join by prefix filtering (Xiao et al., 2008). Every audience is ordered
 from its least to its most active visitor. Two audiences that overlap enough must already meet in
 their first parts, so only those are joined, and the robots who touch everything, standing last,
-pair up nothing. Unlike hashing, the filter misses no pair.
+seldom pair up anything. Where they do, their pairs are made in tiles, by many tasks. Unlike
+hashing, the filter misses no pair.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from shelfrank.operators.cooccurrence import EDGE
 from shelfrank.operators.groups import Groups, by_group_size
 from shelfrank.operators.signals import distinct_pairs
+from shelfrank.operators.tiled_join import join_in_tiles
 from shelfrank.shuffles import join_skewed
 from shelfrank.sources.scratch import materialize
 
@@ -54,14 +56,14 @@ def similar_items(signals: DataFrame, min_jaccard: float, min_audience: int) ->
 
     size = F.col("size")
     smallest_partner = F.greatest(_at_least(threshold, size), F.lit(min_audience))
-    as_smaller = prefixes(overlap_needed(size, size)).alias("a")
-    as_larger = prefixes(overlap_needed(size, smallest_partner)).alias("b")
+    as_smaller = prefixes(overlap_needed(size, size))
+    as_larger = prefixes(overlap_needed(size, smallest_partner))
     # Shared visitors that the prefixes miss come after all that they hold, inside one suffix.
     still_possible = F.least(
         F.expr("a.size - a.place"), F.expr("b.size - b.place"), F.greatest("a.suffix", "b.suffix")
     )
     candidates = (
-        as_smaller.join(as_larger, "visitorid")
+        join_in_tiles(as_smaller, as_larger, "visitorid")
         .where(F.array("a.size", "a.itemid") < F.array("b.size", "b.itemid"))
         .where(F.col("a.size") >= _at_least(threshold, F.col("b.size")))
         .groupBy(

@@ -3,7 +3,7 @@
 No order's size is limited, yet a huge order never has its pairs listed. With orders ranked by size,
 each item's largest is set aside. Two items that share two orders still meet in the lesser one, and
 the only shared order that can then be missing from their count is the lesser of the two set aside,
-which is looked up.
+which is looked up. Where bulk orders overlap, their pairs are made in tiles, by many tasks.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.events import is_purchase
+from shelfrank.operators.tiled_join import join_in_tiles
 from shelfrank.shuffles import join_skewed
 from shelfrank.sources.scratch import materialize
 
@@ -33,8 +34,8 @@ def _shared_orders(lines: DataFrame) -> DataFrame:
     """The ``basket_count`` of items ``a`` and ``b``, for at least all pairs that share two."""
     lesser = materialize(_without_largest_orders(lines), "lesser-lines")
     met = (
-        lesser.toDF("transactionid", "a")
-        .join(lesser.toDF("transactionid", "b"), "transactionid")
+        join_in_tiles(lesser, lesser, "transactionid")
+        .selectExpr("a.item AS a", "b.item AS b")
         .where(F.col("a") < F.col("b"))
         .groupBy("a", "b")
         .count()

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from itertools import combinations, permutations
+
+import pytest
 from pyspark.sql import functions as F
 
 from shelfrank import Settings
@@ -10,19 +13,21 @@ from shelfrank.operators.audience import similar_items
 from shelfrank.operators.baskets import basket_rules
 from shelfrank.operators.neighbors import index_neighbors, strongest_related
 from shelfrank.operators.profiles import build_profiles
+from shelfrank.operators.tiled_join import join_in_tiles
 from shelfrank.sources.scratch import materialize_all
 
 MANY = 100_000
 
 
-def test_an_item_that_everyone_touched(spark):
+@pytest.mark.parametrize("shared", [1, 2, 5])
+def test_items_that_everyone_touched(spark, shared):
     pairs = spark.range(MANY).selectExpr(
-        "id AS visitorid", "explode(array(-1, id)) AS itemid",
+        "id AS visitorid", f"explode(array_append(sequence(-{shared}L, -1L), id)) AS itemid",
         "1D AS user_preference_score", "0 AS last_ms",
     )
     profiles, index = materialize_all(profiles=build_profiles(pairs), index=index_neighbors(pairs))
     found = strongest_related(profiles, index, Settings(n_per_source=3))
-    least_other_item = F.expr("itemid = rank - IF(visitorid < rank, 0, 1) AND score = 1")
+    least_other_item = F.expr(f"itemid = rank - IF(visitorid < rank, 0, 1) AND score = {shared}")
     assert found.agg(F.count("*"), F.bool_and(least_other_item)).first() == (3 * MANY, True)
 
 
@@ -43,6 +48,32 @@ def test_an_order_that_holds_everything(spark, table):
     assert sorted(rules.collect()) == [(5, 6, 2, 1.0, 1.0), (6, 5, 2, 1.0, 1.0)]
 
 
+def test_one_keys_pairs_are_made_once_each_by_many_tasks(strained_spark):
+    rows = strained_spark.range(600).selectExpr("IF(id < 500, 0, id) AS key", "id")
+    pairs = join_in_tiles(rows, rows, "key").selectExpr("a.id", "b.id AS other", "spark_partition_id() AS task")
+    pairs = pairs.toPandas()
+    assert len(pairs) == len(pairs.drop_duplicates(["id", "other"])) == 500**2 + 100
+    assert pairs.task.value_counts().max() < len(pairs) / min(4, strained_spark.sparkContext.defaultParallelism / 2)
+
+
+def test_two_bulk_orders_that_overlap(strained_spark):
+    events = strained_spark.range(900).selectExpr(
+        "id % 500 + IF(id < 500, 0, 200) AS itemid", "id DIV 500 AS transactionid",
+        "'transaction' AS event", "0 AS timestamp_ms",
+    )
+    shared = permutations(range(200, 500), 2)
+    assert sorted(basket_rules(events).collect()) == [(*pair, 2, 1.0, 1.0) for pair in shared]
+
+
+def test_audiences_made_mostly_of_robots(strained_spark):
+    own_visitors = "sequence(20 * id, 20 * id + IF(id < 200, 0, 11))"
+    signals = strained_spark.range(300).selectExpr(
+        "id AS itemid", f"explode(concat(sequence(-4L, -1L), {own_visitors})) AS visitorid"
+    )
+    found = similar_items(signals, min_jaccard=0.3, min_audience=5).collect()
+    assert sorted(found) == [(*pair, 4, 4 / 6) for pair in combinations(range(200), 2)]
+
+
 def test_an_item_that_changes_as_often_as_it_sells(spark):
     rows = spark.range(2 * MANY).selectExpr("1 AS itemid", "id AS time")
     facts = spark.range(MANY).selectExpr("1 AS itemid", "2 * id AS time", "id AS margin")
