@@ -7,8 +7,10 @@ from collections import Counter
 
 import pytest
 
+from shelfrank.queries.exports import event_file_audit, load_event_files
 from shelfrank.sources.csv_exports import Exports, read_events, unpack_archive
 from shelfrank.sources.tables import read_table
+from tests.shops import write_shop
 
 
 @pytest.fixture
@@ -62,3 +64,21 @@ def test_unpacking_in_small_parts_loses_no_line(spark, shops, tmp_path):
         logs.append(Counter(read_events(spark, path, skip_refused=True).collect()))
     assert logs[0] == logs[1]
     assert logs[0].total() == Exports.in_archive(archive).audit().toPandas().loaded_lines.sum()
+
+
+def test_a_byte_order_mark_that_opens_a_file_is_not_part_of_its_header(spark, tmp_path):
+    (tmp_path / "sheet.csv").write_text("timestamp,visitorid,event,itemid\n5,1,view,2\n", "utf-8-sig")
+    assert read_events(spark, str(tmp_path)).count() == 1
+    assert Exports.in_folder(spark, str(tmp_path)).audit().first().loaded_lines == 1
+
+
+def test_loader_and_audit_agree_on_archived_headers_that_start_with_a_mark(spark, tmp_path):
+    files = {
+        "marked name": ["\ufefftimestamp,visitorid,event,itemid", "5,1,view,2"],
+        "marked note": ["\ufeffnote,timestamp,visitorid,event,itemid", "a,6,1,view,2", "\ufeff,7,1,view,2"],
+    }
+    lines = [(name, number, line) for name, own in files.items() for number, line in enumerate(own)]
+    shop = write_shop(tmp_path, {"event_csv_lines": lines})
+    audit = event_file_audit(spark, shop).select("file_name", "missing_columns", "loaded_lines")
+    assert sorted(audit.collect()) == [("marked name", "timestamp", 0), ("marked note", "", 2)]
+    assert load_event_files(spark, shop).count() == 2
