@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.scores import lift_percent, reported
 from shelfrank.operators.metrics import BASELINE, DECISION
+from shelfrank.shuffles import spread
 from shelfrank.sources.scratch import materialize
 
-# Visitors are resampled in this many random cells, which bounds the work at any audience size.
-RESAMPLED_CELLS = 2**16
+# Draws are summed where they are made, so this many cost about as much as one shuffled row.
+DRAWS_PER_ROW = 50
 
 
 def paired_lift(yields: DataFrame) -> DataFrame:
@@ -45,29 +46,23 @@ def _poisson_draw(uniform: Column) -> Column:
 def bootstrap_lift(yields: DataFrame, confidence: float = 0.95, resamples: int = 4000) -> DataFrame:
     """The exact lift with a percentile bootstrap interval around it.
 
-    Each resample takes every cell of visitors a Poisson number of times, which needs no
+    Each resample takes every visitor a Poisson number of times, which needs no
     coordination between tasks. Draws are hashes, so a rerun or a retried task repeats them.
     """
-    cell = F.pmod(F.xxhash64("visitorid"), F.lit(RESAMPLED_CELLS)).alias("cell")
-    cells = materialize(
-        yields.groupBy(cell).agg(
-            F.count("*").alias("visitors"), *(F.sum(c).alias(c) for c in (BASELINE, DECISION))
-        ),
-        "cells",
-    )
+    yields = materialize(yields, "yields")
+    earning = yields.where((F.col(BASELINE) != 0) | (F.col(DECISION) != 0))
     draws = (
-        cells.where((F.col(BASELINE) != 0) | (F.col(DECISION) != 0))
-        .repartition(yields.sparkSession.sparkContext.defaultParallelism, "cell")
+        spread(earning, "visitorid", earning.count() * resamples // DRAWS_PER_ROW)
         .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-        .withColumn("uniform", F.xxhash64("cell", "resample") / 2.0**64 + 0.5)
+        .withColumn("uniform", F.xxhash64("visitorid", "resample") / 2.0**64 + 0.5)
         .withColumn("times", _poisson_draw(F.col("uniform")))
     )
     resampled = (F.sum(F.col("times") * F.col(order)) for order in (BASELINE, DECISION))
     lifts = draws.groupBy("resample").agg(lift_percent(*resampled).alias("lift"))
     tail = (1 - confidence) / 2
     ends = lifts.agg(F.percentile("lift", [tail, 1 - tail])).scalar()
-    overall = cells.agg(
-        F.sum("visitors").alias("visitor_count"),
+    overall = yields.agg(
+        F.count("*").alias("visitor_count"),
         lift_percent(F.sum(BASELINE), F.sum(DECISION)).alias("lift_pct"),
     )
     return overall.where(F.col("visitor_count") > 0).withColumns({

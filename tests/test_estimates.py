@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfrank.operators.significance import bootstrap_lift
@@ -96,3 +97,14 @@ def test_the_bootstrap_agrees_with_plain_resampling_and_repeats(spark):
     found = bootstrap_lift(yields).first()
     assert found[2:] == pytest.approx((lower, upper), abs=(upper - lower) / 10)
     assert bootstrap_lift(yields.repartition(3)).first()[2:] == found[2:]
+
+
+def test_the_bootstrap_of_a_large_audience_agrees_with_the_normal_interval(spark):
+    chance, visitors = np.random.default_rng(1), 100_000
+    baseline = chance.exponential(30, visitors) * (chance.random(visitors) < 0.7)
+    decision = baseline * chance.lognormal(0.02, 0.2, visitors)
+    ratio = decision.sum() / baseline.sum()
+    reach = 196 * np.linalg.norm(decision - ratio * baseline) / baseline.sum()
+    yields = pa.table({"visitorid": range(visitors), "baseline": baseline, "decision": decision})
+    found = bootstrap_lift(spark.createDataFrame(yields)).first()
+    assert found[2:] == pytest.approx(100 * (ratio - 1) + np.array([-reach, reach]), abs=reach / 10)
