@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-import numpy as np
+import json
+from collections.abc import Mapping
+from itertools import count, groupby
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,13 +15,14 @@ from shelfrank.sources.scratch import materialize
 
 COUNTS = ["view_count", "cart_count", "purchase_count", "item_count", "active_days"]
 
-# Starting centers are the best of several trials on a weighted sample of this many points.
-SAMPLE_POINTS = 4096
-SAMPLE_TRIALS = 12
-MAX_PASSES = 100
+# This many runs from different starting centers share each pass over the points.
+TRIALS = 12
 # Centers have settled once no more than this share of the visitors changes group.
 SETTLED_SHARE = 0.002
 
+CENTERS = "array<array<double>>"
+Centers = list[list[float]]
+
 
 def activity(signals: DataFrame) -> DataFrame:
     """Per visitor: signals of each kind, distinct items and distinct days."""
@@ -32,74 +36,76 @@ def activity(signals: DataFrame) -> DataFrame:
     )
 
 
-def _nearest(centers: np.ndarray) -> Column:
-    """The number of the center nearest to the row's point, the logarithms of its counts."""
-    distances = ", ".join(
-        " + ".join(f"pow(log1p({name}) - {float(at)!r}D, 2)" for name, at in zip(COUNTS, center))
-        for center in centers
-    )
-    return F.expr(f"int(array_position(array({distances}), array_min(array({distances})))) - 1")
-
-
-def _starting_centers(points: DataFrame, k: int) -> np.ndarray:
-    """Run k-means++ several times on a priority sample, whose weights estimate all visitors."""
-    priority = F.col("count") / (F.xxhash64(*COUNTS) / 2.0**64 + 0.5)
-    drawn = points.select(*map(F.log1p, COUNTS), "count", priority.alias("priority"))
-    sample = np.array(drawn.orderBy(F.desc("priority")).take(SAMPLE_POINTS))
-    if len(sample) <= k:
-        return sample.reshape(-1, len(COUNTS) + 2)[:, : len(COUNTS)]
-    at, weight = sample[:, :-2], sample[:, -2]
-    if len(sample) == SAMPLE_POINTS:
-        weight = np.maximum(weight, sample[-1, -1])
-
-    def distances(centers: np.ndarray) -> np.ndarray:
-        return ((at[:, None] - centers) ** 2).sum(axis=2)
-
-    def trial(seed: int) -> np.ndarray:
-        chance, odds, centers = np.random.default_rng(seed), weight, at[:0]
-        for _ in range(k):
-            centers = np.vstack([centers, at[chance.choice(len(at), p=odds / odds.sum())]])
-            odds = weight * distances(centers).min(axis=1)
-        group = distances(centers).argmin(axis=1)
-        for _ in range(MAX_PASSES):
-            members = (group == np.arange(k)[:, None]) * weight
-            moved = members @ at / members.sum(axis=1, keepdims=True)
-            previous, group = group, distances(moved).argmin(axis=1)
-            if len(set(group)) < k:
-                break
-            centers = moved
-            if (previous == group).all():
-                break
-        return centers
-
-    return min(map(trial, range(SAMPLE_TRIALS)), key=lambda c: weight @ distances(c).min(axis=1))
+def _literal(value: object, kind: str) -> Column:
+    """A constant that generated code only refers to, so that no pass compiles it anew."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
+def _distances(centers: str, k: int) -> str:
+    """SQL for the squared distances of the row's ``point`` from up to ``k`` centers."""
+    axes = range(len(COUNTS))
+    squares = ([f"pow(point[{axis}] - get({centers}, {n})[{axis}], 2)" for axis in axes] for n in range(k))
+    return f"array({', '.join(map(' + '.join, squares))})"
+
+
+def _nearest(centers: str, k: int) -> Column:
+    distances = _distances(centers, k)
+    return F.expr(f"int(array_position({distances}, array_min({distances}))) - 1")
+
+
+def _per_trial(points: DataFrame, centers: Mapping[int, Centers], earlier: Mapping[int, Centers]) -> DataFrame:
+    trials = [{"trial": n, "centers": own, "earlier": earlier.get(n, [])} for n, own in centers.items()]
+    kind = f"array<struct<trial: int, centers: {CENTERS}, earlier: {CENTERS}>>"
+    return points.select("*", F.inline(_literal(trials, kind)))
+
+
+def _fill_up(points: DataFrame, centers: dict[int, Centers], k: int, draws: count) -> None:
+    """Give every trial ``k`` centers by k-means++: draw points by weight times squared distance."""
+    while short := {trial: own for trial, own in centers.items() if len(own) < k}:
+        odds = F.expr(f"count * coalesce(array_min({_distances('centers', k)}), 1)")
+        uniform = (F.pmod(F.xxhash64("point", "trial", F.lit(next(draws))), F.lit(2**50)) + 0.5) / 2**50
+        drawn = _per_trial(points, short, {}).groupBy("trial").agg(F.max_by("point", odds / -F.log(uniform)))
+        for trial, point in drawn.collect():
+            centers[trial].append(point)
+
+
+def _best_centers(points: DataFrame, k: int) -> Centers:
+    """Run Lloyd's passes for all trials until each has settled, and take the one of least cost."""
+    weight, draws = F.col("count"), count()
+    mean = F.array(*(F.sum(weight * F.col("point")[axis]) / F.sum(weight) for axis in range(len(COUNTS))))
+    centers, earlier, settled = {trial: [] for trial in range(TRIALS)}, {}, []
+    while centers:
+        _fill_up(points, centers, k, draws)
+        placed = _per_trial(points, centers, earlier).withColumn("group", _nearest("centers", k))
+        has_moved = ~F.col("group").eqNullSafe(_nearest("earlier", k))
+        groups = placed.groupBy("trial", "group").agg(
+            mean.alias("mean"),
+            F.sum(weight).alias("size"),
+            F.sum(weight * has_moved.cast("int")).alias("moved"),
+            F.sum(weight * F.expr(f"array_min({_distances('centers', k)})")).alias("cost"),
+        )
+        earlier, centers = centers, {}
+        for trial, own in groupby(sorted(groups.collect()), lambda row: row.trial):
+            _, _, means, sizes, moved, costs = zip(*own)
+            if len(means) == k and sum(moved) <= SETTLED_SHARE * sum(sizes):
+                settled.append((float(f"{sum(costs):.9g}"), trial, earlier[trial]))
+            else:
+                centers[trial] = list(means)
+    return min(settled)[2]
 
 
 def cluster_visitors(counts: DataFrame, k: int) -> DataFrame:
     """Attach a ``cluster_id`` from 0, the least active group, up to ``k - 1``.
 
     Most visitors share their counts with thousands of others, so k-means runs over the distinct
-    points, weighted. It is written out because MLlib's seeding ignores weights and would spend its
-    centers on a few robots.
+    points, weighted; MLlib's seeding ignores weights and would spend its centers on a few robots.
+    A group that loses all its points gets a newly drawn center.
     """
-    counts = materialize(counts, "activity")
-    points = materialize(counts.groupBy(*COUNTS).count(), "points")
-    centers = proposed = _starting_centers(points, k)
-    if not len(centers):
+    located = materialize(counts, "activity").withColumn("point", F.array(*map(F.log1p, COUNTS)))
+    points = materialize(located.groupBy("point").count(), "points")
+    k = min(k, points.count())
+    if not k:
         return counts.withColumn("cluster_id", F.lit(0))
-    weight = F.col("count")
-    for passes in range(MAX_PASSES):
-        grouped = points.withColumns({"old": _nearest(centers), "new": _nearest(proposed)})
-        groups = np.array(sorted(
-            grouped.groupBy("new").agg(
-                F.sum(weight),
-                F.sum(F.when(F.col("old") != F.col("new"), weight).otherwise(0)),
-                *(F.sum(weight * F.log1p(name)) / F.sum(weight) for name in COUNTS),
-            ).collect()
-        ))
-        if len(groups) < len(centers):
-            break
-        centers, proposed = proposed, groups[:, 3:]
-        if passes and groups[:, 2].sum() <= SETTLED_SHARE * groups[:, 1].sum():
-            break
-    return counts.withColumn("cluster_id", _nearest(centers[np.argsort(centers.sum(axis=1))]))
+    centers = _literal(sorted(_best_centers(points, k), key=sum), CENTERS)
+    nearest = _nearest("centers", k).alias("cluster_id")
+    return located.withColumn("centers", centers).select(*counts.columns, nearest)

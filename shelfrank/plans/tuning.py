@@ -23,11 +23,14 @@ from shelfrank.sources.scratch import materialize
 WEIGHT_STRIDE = 0.2
 ALPHA_STRIDE = 0.3
 HALF_LIFE_FACTOR = 4.0
+# The search has converged when no move of this share of the first size is better.
+MIN_SCALE = 0.25
 
 SCHEMA = (
     "step int, w_preference double, w_popularity double, w_recency double, w_candidate double, "
     "half_life_days double, alpha double, validation_ndcg double, validation_yield double, "
-    "keeps_quality boolean, test_ndcg double, test_yield double, is_chosen boolean"
+    "keeps_quality boolean, test_ndcg double, test_yield double, move_scale double, "
+    "is_chosen boolean"
 )
 
 
@@ -70,14 +73,20 @@ class _Scorer:
 
 
 def tune(
-    events: DataFrame, catalog: DataFrame | None, start: Settings = DEFAULTS, steps: int = 4
+    events: DataFrame,
+    catalog: DataFrame | None,
+    start: Settings = DEFAULTS,
+    min_scale: float = MIN_SCALE,
 ) -> DataFrame:
     """Climb from ``start`` toward the highest position-weighted yield, one row per step.
 
     Each step tries all neighbors of the best settings so far in a single Spark job, and halves its
-    moves if none is better. Settings qualify if their NDCG is at least that of the starting
-    behavioral order. The search sees only a validation split inside the train rows; the held-out
-    purchases score the visited settings afterwards, which shows whether a gain is real.
+    moves if none is better. The search ends when they would fall under ``min_scale``: the last row,
+    which ``is_chosen``, has no better neighbor at its ``move_scale``.
+
+    Settings qualify if their NDCG is at least that of the starting behavioral order. The search sees
+    only a validation split inside the train rows; the held-out purchases score the visited settings
+    afterwards, which shows whether a gain is real.
     """
     spark, split = events.sparkSession, split_by_time(events, start.test_ratio)
     validation, test = side_by_side(
@@ -93,11 +102,13 @@ def tune(
         shortfall = min(0.0, scores.ndcg - known[start, BASELINE].ndcg)
         return round(shortfall, 9), round(scores.position_weighted_yield, 6)
 
-    path, scale = [start], 1.0
-    for _ in range(max(steps, 1)):
+    path, scales, scale = [start], [1.0], 1.0
+    while scale >= min(min_scale, 1.0):
         trials = list(dict.fromkeys([path[-1], *neighbors_of(path[-1], scale)]))
-        known |= validation.score(trials)
+        if untried := [trial for trial in trials if (trial, DECISION) not in known]:
+            known |= validation.score(untried)
         path.append(max(trials, key=merit))
+        scales.append(scale)
         if path[-1] == path[-2]:
             scale /= 2
 
@@ -109,7 +120,7 @@ def tune(
         return (
             step, *map(float, parameters), seen.ndcg, seen.position_weighted_yield,
             merit(settings)[0] == 0, unseen.ndcg, unseen.position_weighted_yield,
-            step == len(path) - 1,
+            scales[step], step == len(path) - 1,
         )
 
     return spark.createDataFrame([report(*visited) for visited in enumerate(path)], SCHEMA)

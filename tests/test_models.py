@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import random
+from functools import partial
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from shelfrank import Settings
 from shelfrank.models import segments, vectors
+from shelfrank.models.factorization import factorize
 from shelfrank.models.purchase import L2_PENALTY
 from shelfrank.operators import vector_search
-from shelfrank.operators.signals import PAIR
-from shelfrank.plans.tuning import neighbors_of
+from shelfrank.operators.signals import PAIR, preferences
+from shelfrank.plans.tuning import MIN_SCALE, neighbors_of
 from shelfrank.queries import inputs
 from shelfrank.queries.evaluation_sql import HOLDOUT_RECOMMENDATIONS, LABELED_POOLS, PAIRED_YIELDS
+from shelfrank.queries.learning import item_embedding_neighbors, learned_ranker
 from shelfrank.queries.learning_sql import (
     ITEM_AUDIENCES,
     POPULAR_UNTOUCHED_ITEMS,
@@ -21,7 +27,9 @@ from shelfrank.queries.learning_sql import (
     VISITOR_ACTIVITY,
 )
 from shelfrank.queries.log_sql import GROUND_TRUTH
+from shelfrank.session import side_by_side
 from shelfrank.sources.scratch import materialize
+from tests.shops import write_shop
 from tests.sql_check import run_sql
 
 TRAINED = (
@@ -103,8 +111,9 @@ def test_embedding_neighbors_are_truly_near_and_share_categories(spark, shops, e
     assert same[rows, columns].mean() >= 2 * same.mean()
 
 
-def test_search_fills_every_list_through_crowded_cells_and_barred_items(spark, monkeypatch):
-    for name, size in (("CELLS_PER_ROOT_OF_ITEMS", 0.6), ("TILE_ITEMS", 16), ("TILE_QUERIES", 8)):
+@pytest.mark.parametrize("recall", [0.9, 1.0])
+def test_search_fills_every_list_through_crowded_cells_and_barred_items(spark, monkeypatch, recall):
+    for name, size in (("CELLS_PER_ROOT_OF_ITEMS", 1.5), ("TILE_ITEMS", 16), ("TILE_QUERIES", 8)):
         monkeypatch.setattr(vector_search, name, size)
     points = np.random.default_rng(1).normal(size=(150, 4))
     points[:50] = points[0]
@@ -113,23 +122,79 @@ def test_search_fills_every_list_through_crowded_cells_and_barred_items(spark, m
     barred += [(0, item) for item in range(48)]
     queries = rows.toDF("query", "vector")
     excluded = spark.createDataFrame(barred, "query long, itemid long")
-    found = vector_search.top_matches(queries, rows, excluded, n=5, recall=0.9).toPandas()
+    found = vector_search.top_matches(queries, rows, excluded, 5, recall).ranked.toPandas()
     pairs = list(zip(found["query"], found.itemid))
     assert len(set(pairs)) == len(pairs) == 148 * 5 + 3 and not set(pairs) & set(barred)
     np.testing.assert_allclose(found.score, [points[query] @ points[item] for query, item in pairs])
-
-
-def test_ids_with_too_many_entries_for_one_task_still_get_one_vector(strained_spark):
+    scores = points @ points.T
+    scores[tuple(zip(*barred))] = -np.inf
+    true_last = np.sort(scores)[found["query"], -5]
+    assert (found.score >= true_last - 1e-12).mean() >= recall - 0.05 * (recall < 1)
+
+
+def test_factor_candidates_equal_brute_force(spark, shops):
+    matrix = materialize(preferences(inputs.signals(spark, shops["small"])), "matrix")
+    tables = vectors.visitor_and_item_vectors(matrix)
+    found = vectors.untouched_matches(**tables, touched=matrix, n=20).toPandas()
+    visitors, items = (rows.toPandas().set_index(rows.columns[0]).sort_index() for rows in tables.values())
+    scores = np.vstack(visitors.vector).astype(float) @ np.vstack(items.vector).T
+    touched = matrix.toPandas()
+    scores[visitors.index.get_indexer(touched.visitorid), items.index.get_indexer(touched.itemid)] = -np.inf
+    in_order = found.sort_values(["visitorid", "candidate_rank"]).model_score
+    best = -np.sort(-scores)[:, :20]
+    np.testing.assert_allclose(in_order, best[np.isfinite(best)], atol=1e-12)
+
+
+@pytest.mark.parametrize("recall", [0.95, 1.0])
+def test_the_share_of_pairs_scored_falls_as_the_catalog_grows(spark, recall):
+    def share_scored(size: int) -> float:
+        chance = np.random.default_rng(0)
+        points = chance.normal(size=(size // 50, 32)).repeat(50, axis=0) + chance.normal(0, 0.3, (size, 32))
+        points /= np.linalg.norm(points, axis=1, keepdims=True)
+        items = spark.createDataFrame(pa.table({"itemid": range(size), "vector": list(points)}))
+        items, itself = materialize(items, "items"), items.selectExpr("itemid AS query", "itemid")
+        matches = vector_search.top_matches(items.toDF("query", "vector"), items, itself, 10, recall)
+        return matches.pairs_scored() / size**2
+
+    small, large = side_by_side(spark, partial(share_scored, 1500), partial(share_scored, 6000))
+    assert small < 0.2 and large < 0.7 * small
+
+
+def test_vectors_do_not_depend_on_how_many_entries_a_task_takes(spark, strained_spark):
     robot, best_seller = 2**40, -(2**40)
     entries = [(robot, item, 1.0) for item in range(200)]
-    entries += [(visitor, best_seller, 1.0) for visitor in range(200)]
-    matrix = strained_spark.createDataFrame(entries, "visitorid long, itemid long, strength double")
-    visitors, items = (side.toPandas().set_index("id").vector for side in vectors.factorize(matrix))
-    assert len(visitors) == len(items) == 201
+    entries += [(visitor, item, 1.0) for visitor in range(200) for item in (best_seller, 500 + visitor % 7)]
+
+    def fit(session) -> list[pd.Series]:
+        matrix = session.createDataFrame(entries, "visitorid long, itemid long, strength double")
+        return [side.toPandas().set_index("id").vector.sort_index() for side in factorize(matrix)]
+
+    whole, (visitors, items) = side_by_side(spark, partial(fit, spark), partial(fit, strained_spark))
+    for undivided, divided in zip(whole, (visitors, items)):
+        np.testing.assert_allclose(np.vstack(divided), np.vstack(undivided), atol=1e-5)
+    assert (len(visitors), len(items)) == (201, 208)
     assert np.dot(visitors[3], items[best_seller]) > np.dot(visitors[3], items[3])
     assert np.dot(visitors[robot], items[3]) > np.dot(visitors[robot], items[best_seller])
 
 
+def test_embedding_neighbors_follow_returns_to_an_item(spark, tmp_path):
+    """Everyone first skims all items in order, and only then goes back and forth in one aisle."""
+    chance, events = random.Random(0), []
+    for visitor in range(30):
+        visits = [*range(80), *chance.choices(range(visitor % 2, 80, 2), k=150)]
+        events += [(visitor, item, "view", time) for time, item in enumerate(visits)]
+    found = item_embedding_neighbors(spark, write_shop(tmp_path, {"shop_events": events})).toPandas()
+    assert_ranked(found, "item_id", "neighbor_rank", "similarity", 10)
+    assert len(found) == 800 and (found.item_id % 2 == found.related_item_id % 2).mean() > 0.9
+
+
+def test_the_learned_ranker_repeats_itself(spark, shops, result_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    runs = result_of("learned_ranker", "sample"), learned_ranker(session, shops["sample"]).toPandas()
+    pd.testing.assert_frame_equal(*(run.sort_values(PAIR, ignore_index=True) for run in runs))
+
+
 def test_visitor_clusters_are_a_good_k_means_solution(result_of, exact):
     found = result_of("visitor_clusters", "sample").sort_values("visitorid")
     counts = exact(VISITOR_ACTIVITY).sort_values("visitorid")
@@ -156,13 +221,13 @@ def test_visitor_clusters_are_a_good_k_means_solution(result_of, exact):
     assert own.sum() <= 1.05 * min(map(cost_from_random_start, range(20)))
 
 
-def test_clusters_seeded_from_a_sample_still_find_planted_groups(spark):
+def test_clusters_of_many_distinct_points_find_planted_groups(spark):
     size = "pow(10, 1 + id % 5)"
     noisy = (
         f"bigint({size} * (1 + pmod(hash(id, '{name}'), 100) / 100)) AS {name}"
         for name in segments.COUNTS
     )
-    counts = spark.range(3 * segments.SAMPLE_POINTS).selectExpr("id AS visitorid", *noisy)
+    counts = spark.range(12_000).selectExpr("id AS visitorid", *noisy)
     assert segments.cluster_visitors(counts, 5).where("cluster_id != visitorid % 5").isEmpty()
 
 
@@ -179,6 +244,8 @@ def test_tuning_gains_yield_without_losing_quality(result_of, exact):
     assert chosen.keeps_quality
     assert chosen.validation_yield == steps.validation_yield[steps.keeps_quality].max()
     assert chosen.validation_yield > steps.validation_yield.iloc[0]
+    assert chosen.move_scale / 2 < MIN_SCALE <= chosen.move_scale
+    assert chosen.validation_yield == steps.validation_yield.iloc[-2]
     assert steps.test_yield.iloc[0] == pytest.approx(exact(PAIRED_YIELDS).decision.sum())
 
 
