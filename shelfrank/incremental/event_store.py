@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.events import LOG_COLUMNS, has_valid_time, received_date, utc_date
+from shelfrank.shuffles import join_skewed
 from shelfrank.sources.files import Folder
-from shelfrank.sources.stored import CommitLog, StoredTable
+from shelfrank.sources.stored import StoredTable
 from shelfrank.sources.tables import COLUMNS, require_columns, schema_of
 
 
 class EventStore:
-    """Keeps ``events/event_date=<date>/commit=<id>``, and a ``quarantine`` for invalid times.
+    """Keeps ``events/event_date=<date>/load_id=<id>``, and a ``quarantine`` for invalid times.
 
     A delivery adds a folder under each date that it touches, so late rows join their day without
-    any earlier file being rewritten.
+    any earlier file being rewritten. Its rows count once the table ``finished`` has their id.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._events = Folder(spark, f"{path}/events").create()
-        self._log = CommitLog(spark, self._events.path)
+        self._finished = StoredTable(spark, f"{path}/finished", "load_id string")
         self.quarantine = StoredTable(spark, f"{path}/quarantine", schema_of("shop_events"))
 
     def apply(self, delivery: DataFrame, name: str) -> None:
@@ -32,21 +35,20 @@ class EventStore:
             for column, kind in COLUMNS["shop_events"].items()
         ))
         dated = rows.where(has_valid_time()).withColumn("event_date", utc_date(rows.timestamp_ms))
-
-        def write(commit_id: str) -> None:
-            # Rebalancing gives a quiet day one file and spreads a busy one over several tasks.
-            balanced = dated.hint("rebalance", "event_date").withColumn("commit", F.lit(commit_id))
-            balanced.write.partitionBy("event_date", "commit").parquet(self._events.path, "append")
-
         self.quarantine.append(rows.where(~has_valid_time()), name)
-        self._log.write_once(name, write)
+        if self._finished.log.find(name):
+            return
+        load_id = F.lit(f"load-{uuid.uuid4().hex}").alias("load_id")
+        # Rebalancing gives a quiet day one file and spreads a busy one over several tasks.
+        balanced = dated.hint("rebalance", "event_date").select("*", load_id)
+        balanced.write.partitionBy("event_date", "load_id").parquet(self._events.path, "append")
+        self._finished.append(self._spark.range(1, numPartitions=1).select(load_id), name)
 
     def read(self) -> DataFrame:
         """The stored events. A filter on ``event_date`` skips the folders of other days."""
-        schema = f"{schema_of('shop_events')}, event_date date, commit string"
+        schema = f"{schema_of('shop_events')}, event_date date, load_id string"
         rows = self._spark.read.schema(schema).parquet(self._events.path)
-        finished = [commit.id for commit in self._log.commits]
-        return rows.where(F.col("commit").isin(finished)).drop("commit")
+        return join_skewed(rows, self._finished.read(), "load_id", "left_semi").drop("load_id")
 
     def daily_summary(self) -> DataFrame:
         """Per date: its events, its visitors, and the events that arrived on a later date."""

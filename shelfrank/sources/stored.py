@@ -1,122 +1,140 @@
 """Parquet output tables whose writes are atomic and safe to repeat.
 
-Every write goes to a ``commit=<id>`` folder of its own and counts only once an empty marker file
-in ``_commits`` names it. A job that stops midway leaves nothing visible, a write whose label is
-already marked is skipped, and no file is ever overwritten. A table has one writer at a time.
+Every write goes to a folder of its own and counts only once it is marked finished. A job that stops
+midway leaves nothing visible, a write whose label is already marked is skipped, and no file is ever
+overwritten. A table has one writer at a time.
+
+The latest writes are folded together when they become many, along with only those earlier ones that
+they outweigh, so a row is rewritten about as often as the table doubles. Large folders are divided
+by a hash of the key, and reading a few keys opens only their buckets.
 """
 
 from __future__ import annotations
 
-import hashlib
-import re
-import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfrank.session import side_by_side
+from shelfrank.shuffles import join_skewed
+from shelfrank.sources.commits import Commit, CommitLog, number_of
 from shelfrank.sources.files import Folder
 
+MAX_LIVE_COMMITS = 16
+BUCKET_BYTES = 128 << 20
+MAX_BUCKETS = 1 << 14
+UNDIVIDED = "bucket=0"
 
-def _as_file_name(label: str) -> str:
-    """A label itself if it is short and plain, otherwise its digest."""
-    if re.fullmatch(r"[A-Za-z0-9_.=-]{1,100}", label):
-        return label
-    return hashlib.sha256(label.encode()).hexdigest()
-
-
-class Commit(NamedTuple):
-    """One finished write. A snapshot replaces all commits before it."""
-
-    id: str
-    is_snapshot: bool
-    label: str
-
-
-class CommitLog:
-    """The record of which writes to a folder have finished."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.path = str(path)
-        self._markers = Folder(spark, path) / "_commits"
-        fields = (name.split(".", 2) for name in self._markers.names())
-        self.commits = [Commit(id_, kind == "snapshot", label) for id_, kind, label in fields]
-        self._by_label = {commit.label: commit for commit in self.commits}
 
-    def __contains__(self, label: str) -> bool:
-        return _as_file_name(label) in self._by_label
+def _write_undivided(rows: DataFrame, folder: str) -> None:
+    rows.write.parquet(f"{folder}/{UNDIVIDED}")
 
-    def __getitem__(self, label: str) -> Commit:
-        return self._by_label[_as_file_name(label)]
 
-    def write_once(self, label: str, write: Callable[[str], None], snapshot: bool = False) -> None:
-        """Call ``write`` with a fresh commit id and mark it finished, unless ``label`` is."""
-        if label in self:
-            return
-        commit_id = f"{len(self.commits):010d}-{uuid.uuid4().hex[:8]}"
-        commit = Commit(commit_id, snapshot, _as_file_name(label))
-        write(commit.id)
-        self._markers.touch(f"{commit.id}.{'snapshot' if snapshot else 'change'}.{commit.label}")
-        self.commits.append(commit)
-        self._by_label[commit.label] = commit
-
-    def live(self) -> list[Commit]:
-        """The latest snapshot and the changes after it."""
-        snapshots = [index for index, commit in enumerate(self.commits) if commit.is_snapshot]
-        return self.commits[max(snapshots, default=0):]
+def _commits_to_fold(live: Sequence[Commit]) -> Sequence[Commit]:
+    """All commits if the later ones outweigh the first, a tail if they are many, else the last."""
+    sizes = [commit.size for commit in live]
+    if sum(sizes[1:]) > sizes[0]:
+        return live
+    if len(live) <= MAX_LIVE_COMMITS:
+        return live[-1:]
+    first = MAX_LIVE_COMMITS - 1
+    while first and sizes[first - 1] <= sum(sizes[first:]):
+        first -= 1
+    return live[first:]
 
 
 class StoredTable:
-    """A table that grows by appends or is replaced whole."""
+    """A table that grows by appends or is replaced whole.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
-        self.spark = spark
-        self.path = str(path)
+    Folded rows are sorted by ``keys``, and divided by visitor if that is one, or else by the first.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str] = ()
+    ):
+        self.spark, self.path, self.keys = spark, str(path), list(keys)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.log = CommitLog(spark, self.path)
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add rows, once per label."""
-        self._write(rows.to(self.schema), label)
+        self._change(rows.to(self.schema), label)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows.to(self.schema), uuid.uuid4().hex, snapshot=True)
+        self.log.rewrite(0, 1, partial(_write_undivided, rows.to(self.schema)))
+        self._fold()
 
-    def read(self) -> DataFrame:
-        """The table as of its last finished write."""
-        return self._visible(self._scan(self.log.live()))
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows; with ``only``, distinct values of key columns, just those rows."""
+        rows = self._scan(self._folders_for(only))
+        if only is not None:
+            rows = join_skewed(rows, only, only.columns, "left_semi")
+        return self._visible(self._resolve(rows) if len(self.log.live) > 1 else rows)
 
     def written_by(self, label: str) -> DataFrame:
         """The rows that one write added."""
-        return self._visible(self._scan([self.log[label]]))
+        return self._visible(self._scan([self.log.folder(self.log.find(label).id)]))
 
     def superseded_paths(self) -> list[str]:
         """Folders that a retention job may remove, once the jobs running now have finished."""
-        superseded = self.log.commits[: len(self.log.commits) - len(self.log.live())]
-        return [self._folder(commit.id) for commit in superseded]
-
-    def _folder(self, commit_id: str) -> str:
-        return f"{self.path}/commit={commit_id}"
+        names, live = Folder(self.spark, self.path).names(), {commit.id for commit in self.log.live}
+        ids = {name.removeprefix("commit=") for name in names if name.startswith("commit=")}
+        return [self.log.folder(id_).path for id_ in sorted(ids - live) if number_of(id_) < self.log.count]
 
-    def _write(self, rows: DataFrame, label: str, snapshot: bool = False) -> None:
-        self.log.write_once(label, lambda id_: rows.write.parquet(self._folder(id_)), snapshot)
+    def _resolve(self, versions: DataFrame) -> DataFrame:
+        """Reduce the rows of several commits to one commit's worth."""
+        return versions
 
     def _visible(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col("_deleted").isNull()).select(*self.schema.names)
 
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        """What the commits wrote, with its ``commit`` id and any ``_deleted`` markers."""
+    def _change(self, rows: DataFrame, label: str) -> None:
+        self.log.write_once(label, partial(_write_undivided, rows))
+        self._fold()
+
+    def _bucket(self, buckets: int) -> Column:
+        key = "visitorid" if "visitorid" in self.keys else self.keys[0]
+        return F.pmod(F.xxhash64(F.col(key).cast(self.schema[key].dataType)), F.lit(buckets))
+
+    def _folders_for(self, only: DataFrame | None) -> list[Folder]:
+        finest = max((commit.buckets for commit in self.log.live), default=1)
+        if only is None or finest == 1:
+            return [self.log.folder(commit.id) for commit in self.log.live]
+        wanted = [row[0] for row in only.select(self._bucket(finest)).distinct().collect()]
+        folders = []
+        for commit in self.log.live:
+            own, folder = {bucket % commit.buckets for bucket in wanted}, self.log.folder(commit.id)
+            is_most = 2 * len(own) > commit.buckets
+            folders += [folder] if is_most else [folder / f"bucket={bucket}" for bucket in own]
+        return [folder for folder in folders if folder.exists()]
+
+    def _fold(self) -> None:
+        folded = _commits_to_fold(self.log.live)
+        doublings = (sum(commit.size for commit in folded) // BUCKET_BYTES).bit_length()
+        buckets = min(1 << doublings, MAX_BUCKETS) if self.keys else 1
+        if len(folded) == 1 and (buckets == 1 or folded[0].buckets > 1):
+            return
+
+        rows = self._resolve(self._scan([self.log.folder(commit.id) for commit in folded]))
+        # Deletions must stay on record while older commits are left.
+        rows = rows.drop("commit") if folded[0].since else self._visible(rows)
+        divided = rows.withColumn("bucket", self._bucket(buckets) if self.keys else F.lit(0))
+        balanced = divided.hint("rebalance", "bucket") if buckets > 1 else divided.hint("rebalance")
+        writer = balanced.sortWithinPartitions("bucket", *self.keys).write.partitionBy("bucket")
+        self.log.rewrite(folded[0].since, buckets, writer.parquet)
+
+    def _scan(self, folders: Sequence[Folder]) -> DataFrame:
+        """What the folders hold, with its ``commit`` id and any ``_deleted`` markers."""
         schema = StructType(list(self.schema)).add("_deleted", "boolean").add("commit", "string")
-        if not commits:
+        if not folders:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self.spark.range(0).select(*nulls).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(self._folder(commit.id) for commit in commits))
+        return reader.parquet(*(folder.path for folder in folders)).select(*schema.names)
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
@@ -135,7 +153,7 @@ def publish_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataF
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """Read the latest version of a table that :func:`publish` wrote."""
-    live = CommitLog(spark, path).live()
-    if len(live) != 1 or not live[0].is_snapshot:
+    log = CommitLog(spark, path)
+    if len(log.live) != 1 or log.live[0].label:
         raise FileNotFoundError(f"No published table at {path}")
-    return spark.read.parquet(f"{path}/commit={live[0].id}")
+    return spark.read.parquet(log.folder(log.live[0].id).path, recursiveFileLookup=True)

@@ -81,7 +81,7 @@ class CartConversion(BatchwiseJob):
     def __init__(self, spark: SparkSession, output: str, within_ms: int = DAY_MS):
         super().__init__(spark, output)
         self._within_ms = within_ms
-        self._purchases = StoredTable(spark, f"{output}/purchases", PURCHASES_SCHEMA)
+        self._purchases = StoredTable(spark, f"{output}/purchases", PURCHASES_SCHEMA, PAIR)
         self._carts = ReplacingTable(spark, f"{output}/carts", CARTS_SCHEMA, [*PAIR, "cart_ms"])
 
     def changes(self, events: DataFrame) -> DataFrame:
@@ -96,7 +96,7 @@ class CartConversion(BatchwiseJob):
         self._purchases.append(arrived(PURCHASE, "purchase_ms").distinct(), label)
         touched = changes.select(*PAIR).distinct()
         carts = self._carts.read(only=touched).drop("purchase_ms").union(arrived(CART, "cart_ms"))
-        purchases = join_skewed(self._purchases.read(), touched, PAIR, "left_semi")
+        purchases = self._purchases.read(only=touched)
         # With time running backwards, the latest purchase so far is the next one.
         matched = with_latest(
             carts.distinct().withColumn("backwards", -F.col("cart_ms")),

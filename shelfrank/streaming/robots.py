@@ -30,13 +30,14 @@ class RobotAlerts(BatchwiseJob):
         self._sightings = ReplacingTable(
             spark, f"{output}/sightings", SIGHTINGS_SCHEMA, ["visitorid"]
         )
-        self._alerts = StoredTable(spark, f"{output}/alerts", ALERTS_SCHEMA)
+        self._alerts = StoredTable(spark, f"{output}/alerts", ALERTS_SCHEMA, ["visitorid"])
 
     def changes(self, events: DataFrame) -> DataFrame:
         return identified_signals(events).select(*PAIR, "received_at")
 
     def apply(self, changes: DataFrame, label: str) -> None:
-        unflagged = join_skewed(changes, self._alerts.read(), "visitorid", "left_anti")
+        flagged = self._alerts.read(only=changes.select("visitorid").distinct())
+        unflagged = join_skewed(changes, flagged, "visitorid", "left_anti")
         known = self._sightings.read(only=unflagged.select("visitorid").distinct())
         earliest = (
             unflagged.unionByName(known.drop("place"))

@@ -49,7 +49,9 @@ class VisitorSessions(BatchwiseJob):
     def __init__(self, spark: SparkSession, output: str, gap_ms: int = 30 * MINUTE_MS):
         super().__init__(spark, output)
         self._gap_ms = gap_ms
-        self._touches = StoredTable(spark, f"{output}/touches", TOUCHES_SCHEMA)
+        self._touches = StoredTable(
+            spark, f"{output}/touches", TOUCHES_SCHEMA, ["day", "visitorid"]
+        )
         keys = ["visitorid", "start_ms"]
         self._sessions = ReplacingTable(spark, f"{output}/sessions", SESSIONS_SCHEMA, keys)
 
@@ -104,7 +106,8 @@ class VisitorSessions(BatchwiseJob):
         )
         # Named outright, the days let the scan skip the stored rows of all others.
         days = [row.day for row in periods.select(self._day_of_period()).distinct().collect()]
-        touches = self._touches.read().where(F.col("day").isin(days))
+        visitors = spans.select("visitorid").distinct()
+        touches = self._touches.read(only=visitors).where(F.col("day").isin(days))
         return (
             join_skewed(touches, periods, ["visitorid", "period"])
             .groupBy("visitorid", "session_start")

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelfrank.sources import keyed
+from shelfrank.session import side_by_side
+from shelfrank.sources import stored
+from shelfrank.sources.commits import number_of
+from shelfrank.sources.files import Folder
 from shelfrank.sources.keyed import MergingTable, ReplacingTable
 from shelfrank.sources.scratch import materialize, scratch_scope, shared_root
 from shelfrank.sources.stored import StoredTable, publish, read_published
@@ -47,17 +51,17 @@ def test_an_upsert_replaces_all_rows_of_its_keys_and_clears_others(spark, rows,
     assert contents(table.read(only=rows((1, 0), (2, 0)).select("key"))) == [(1, 9)]
 
 
-def test_merged_rows_are_the_same_before_and_after_a_snapshot(
+def test_merged_rows_are_the_same_before_and_after_their_changes_are_folded(
     spark, rows, many, tmp_path, monkeypatch
 ):
-    monkeypatch.setattr(keyed, "MAX_CHANGES_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(stored, "MAX_LIVE_COMMITS", 3)
     table = MergingTable(spark, tmp_path, SCHEMA, ["key"], {"value": F.sum}, "value = 0")
     table.upsert(many, "opening")
     steps = [
         ("a", 2, [(1, 2), (2, 2)], 0),
         ("b", -2, [(2, 4)], 0),
-        ("c", 5, [(1, 5), (2, 6)], 4),
-        ("a", 2, [(1, 5), (2, 6)], 4),
+        ("c", 5, [(1, 5), (2, 6)], 3),
+        ("a", 2, [(1, 5), (2, 6)], 3),
     ]
     for label, change, expected, superseded in steps:
         table.upsert(rows((1, change), (2, 1), (2, 1)), label)
@@ -75,6 +79,41 @@ def test_changes_that_outweigh_the_snapshot_are_folded_in(spark, rows, many, tmp
     assert contents(table.read()) == contents(many)
 
 
+def test_a_deletion_survives_folding_the_changes_without_the_base(spark, rows, many, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_LIVE_COMMITS", 2)
+    table = ReplacingTable(spark, tmp_path, SCHEMA, ["key"])
+    table.upsert(many, "opening")
+    table.upsert(rows((101, 5)), "first", clear=rows((100, 0)))
+    table.upsert(rows((101, 6)), "second")
+    assert [commit.label for commit in table.log.live] == ["opening", ""]
+    assert contents(table.read().where("key < 103")) == [(101, 6), (102, 1)]
+
+
+def test_after_100_batches_one_key_opens_few_files_and_folders(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "BUCKET_BYTES", 50_000)
+    base = spark.range(200_000).selectExpr("id AS key", "xxhash64(id) AS value")
+
+    def fill(kind, write) -> None:
+        table = kind(spark, tmp_path / kind.__name__, SCHEMA, ["key"])
+        write(table, base, "opening")
+        for batch in range(100):
+            write(table, rows((7, batch)), f"batch-{batch}")
+
+    side_by_side(
+        spark, partial(fill, StoredTable, StoredTable.append), partial(fill, ReplacingTable, ReplacingTable.upsert)
+    )
+    listed, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda folder: listed.extend(names(folder)) or names(folder))
+    for kind, n_rows in ((StoredTable, 101), (ReplacingTable, 1)):
+        listed.clear()
+        table = kind(spark, tmp_path / kind.__name__, SCHEMA, ["key"])
+        one_key = table.read(only=rows((7, 0)).select("key"))
+        assert len(contents(one_key)) == n_rows and (7, 99) in contents(one_key)
+        assert len(one_key.inputFiles()) <= stored.MAX_LIVE_COMMITS < table.log.live[0].buckets
+        assert table.log.find("batch-3") and len(listed) < 40
+        assert number_of(table.log.live[0].id) == 1, "the base was divided once and never rewritten"
+
+
 def test_a_failed_write_leaves_the_published_table_as_it_was(spark, rows, tmp_path):
     (tmp_path / "notes.txt").write_text("not the library's")
     publish(rows((1, 1)), tmp_path)
