@@ -18,6 +18,7 @@ from shelfrank.incremental.catalog import CatalogStore
 from shelfrank.incremental.event_store import EventStore
 from shelfrank.incremental.item_graph import ItemGraphStore
 from shelfrank.incremental.preferences import PreferenceStore
+from shelfrank.incremental.shop import ShopStore
 from shelfrank.plans import jobs
 from shelfrank.plans.retrieval import ItemModel
 from shelfrank.session import get_session
@@ -37,6 +38,7 @@ STORES = {
     "preferences": PreferenceStore,
     "item-graph": ItemGraphStore,
     "catalog": CatalogStore,
+    "shop": ShopStore,
 }
 STREAMS = {
     "ingest": Ingest,
@@ -76,9 +78,13 @@ def weights(text: str) -> Weights:
     return Weights(**{name: float(value) for name, value in named})
 
 
+def _settings(args: argparse.Namespace) -> Settings:
+    return Settings(**{name: getattr(args, name) for name in (*NUMERIC_SETTINGS, "weights")})
+
+
 def _job_arguments(args: argparse.Namespace) -> tuple[jobs.Shop, str, Settings]:
-    settings = Settings(**{name: getattr(args, name) for name in (*NUMERIC_SETTINGS, "weights")})
-    return jobs.Shop(args.log, args.format, args.catalog, args.skip_refused), args.output, settings
+    shop = jobs.Shop(args.log, args.format, args.catalog, args.skip_refused)
+    return shop, args.output, _settings(args)
 
 
 def _process(spark: SparkSession, args: argparse.Namespace) -> Tables:
@@ -101,6 +107,11 @@ def _recommend(spark: SparkSession, args: argparse.Namespace) -> Tables:
     return jobs.recommend_from_log(spark, *_job_arguments(args))
 
 
+def _rebuild(spark: SparkSession, args: argparse.Namespace) -> Tables:
+    """Build every visitor's list from the tables of a shop store, without the log."""
+    return jobs.recommend_from_store(spark, args.store, args.output, _settings(args))
+
+
 def _freeze(spark: SparkSession, args: argparse.Namespace) -> Tables:
     """Save the item statistics that the stream of recommendations serves from."""
     return jobs.freeze_item_model(spark, *_job_arguments(args))
@@ -172,8 +183,14 @@ def build_parser() -> argparse.ArgumentParser:
         sub.set_defaults(catalog=None, **vars(DEFAULTS))
     for sub in (evaluate, recommend, freeze):
         sub.add_argument("--catalog", help="Parquet item catalog; default: stand-in margins")
+    rebuild = command(_rebuild)
+    rebuild.add_argument("store", help="the output folder of 'apply shop'")
+    rebuild.set_defaults(**vars(DEFAULTS))
+    # A command offers only the settings that it acts on.
+    unused = {evaluate: (), recommend: ("test_ratio",), freeze: ("test_ratio",)}
+    for sub, left_out in {**unused, rebuild: ("test_ratio", "robot_guard")}.items():
         sub.add_argument("--weights", type=weights, help="such as preference=0.6,recency=0.4")
-        for name in NUMERIC_SETTINGS:
+        for name in (name for name in NUMERIC_SETTINGS if name not in left_out):
             kind = type(getattr(DEFAULTS, name))
             sub.add_argument(f"--{name.replace('_', '-')}", type=kind, help="default: %(default)s")
     split.add_argument("--test-ratio", type=float, help="default: %(default)s")

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 VIEW = "view"
 CART = "addtocart"
@@ -76,5 +77,13 @@ class Settings:
             raise ValueError("event_weights must name at least one kind of event")
         check_test_ratio(self.test_ratio)
 
+    def to_json(self) -> str:
+        return json.dumps(asdict(self))
+
+    @classmethod
+    def from_json(cls, text: str) -> Settings:
+        values = json.loads(text)
+        return cls(**{**values, "weights": Weights(**values["weights"])})
+
 
 DEFAULTS = Settings()

@@ -26,12 +26,28 @@ FEATURES = {
 SCALED_FEATURES = [f"scaled_{feature}" for feature in FEATURES]
 
 
+def attach_features(
+    candidates: DataFrame, preferences: DataFrame, recency: DataFrame, items: DataFrame
+) -> DataFrame:
+    """Attach ``user_preference_score``, ``recency_score`` and ``popularity_score`` from tables.
+
+    The tables have one row per pair or item. A candidate without a row gets 0.
+    """
+    pairs = preferences.select(*PAIR, "user_preference_score")
+    pairs = pairs.join(recency.select(*PAIR, "recency_score"), PAIR, "full")
+    return _attach(candidates, pairs, items)
+
+
 def assemble_features(
     candidates: DataFrame, totals: DataFrame, half_life_days: float = DEFAULTS.half_life_days
 ) -> DataFrame:
-    """Attach preference, recency and popularity from a log's pair totals, 0 where it has none."""
+    """Attach the same features, worked out from a log's pair totals."""
     pairs = with_recency(totals, half_life_days).drop("last_ms")
-    items = popularity(totals, "user_preference_score").drop("weight_sum")
+    return _attach(candidates, pairs, popularity(totals, "user_preference_score"))
+
+
+def _attach(candidates: DataFrame, pairs: DataFrame, items: DataFrame) -> DataFrame:
+    items = items.select("itemid", "popularity_score")
     features = join_skewed(candidates.join(pairs, PAIR, "left"), items, "itemid", "left")
     return features.fillna(0.0, ["user_preference_score", "recency_score", "popularity_score"])
 

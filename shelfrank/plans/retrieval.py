@@ -5,7 +5,7 @@ Offers carry all that ranking needs and are shuffled by visitor a single time.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +20,11 @@ from shelfrank.operators.candidates import (
     as_candidates,
     most_popular,
 )
+from shelfrank.operators.neighbor_lists import index_edges
 from shelfrank.operators.neighbors import index_neighbors, strongest_related
 from shelfrank.operators.profiles import build_profiles, favorites, leading
 from shelfrank.operators.signals import (
+    PAIR,
     latest_time,
     pair_totals,
     popularity,
@@ -31,7 +33,7 @@ from shelfrank.operators.signals import (
 )
 from shelfrank.session import side_by_side
 from shelfrank.shuffles import join_skewed, spread
-from shelfrank.sources.scratch import materialize
+from shelfrank.sources.scratch import materialize, materialize_all
 from shelfrank.sources.stored import publish_all, read_published
 
 ITEM_FEATURES = ["popularity_score", "margin", "category_id"]
@@ -45,11 +47,13 @@ class ItemModel:
         items: Margin and category per item, and its popularity if it has a signal.
         popular: The rows of the most popular items, with their ``popularity_rank``.
         neighbors: The item graph, as :func:`index_neighbors` lays it out.
+        settings: The parameters that the model was made with, and is served with.
     """
 
     items: DataFrame
     popular: DataFrame
     neighbors: DataFrame
+    settings: Settings
 
     @classmethod
     def learn(
@@ -63,26 +67,31 @@ class ItemModel:
             items,
             most_popular(items.dropna(subset="weight_sum"), settings.n_per_source),
             index_neighbors(totals.where(has_ids()), settings.robot_guard),
+            settings,
         )
 
     def save(self, path: str) -> dict[str, DataFrame]:
-        """Publish the model's tables, so that it can be served from without the log."""
-        return publish_all(vars(self), path)
+        """Publish the model's tables and settings, so that it can be served from without the log."""
+        settings = self.items.sparkSession.range(1, numPartitions=1).select(
+            F.lit(self.settings.to_json()).alias("settings")
+        )
+        return publish_all({**vars(self), "settings": settings}, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ItemModel:
         """Read a saved model."""
-        return cls(*(read_published(spark, f"{path}/{table.name}") for table in fields(cls)))
+        names = ("items", "popular", "neighbors", "settings")
+        *tables, settings = (read_published(spark, f"{path}/{name}") for name in names)
+        return cls(*tables, Settings.from_json(settings.first()[0]))
 
-    def offer(
-        self, visitors: DataFrame, profiles: DataFrame, now_ms: Column, settings: Settings
-    ) -> DataFrame:
+    def offer(self, visitors: DataFrame, profiles: DataFrame, now_ms: Column) -> DataFrame:
         """What each source offers each of the distinct ``visitors``, whose ``profiles`` are given.
 
         An offer has its ``source_rank``, its item's features, and the visitor's preference for the
         item with the ``age_ms`` of their last contact. A popular item that the visitor has touched
         is offered twice, with and without that contact. The result is partitioned by visitor.
         """
+        settings = self.settings
 
         def offers(rows: DataFrame, source: str, score: str, rank: str, *extra) -> DataFrame:
             return as_candidates(rows, source, score, F.col(rank).alias("source_rank"), *extra)
@@ -154,5 +163,40 @@ def retrieve(
         lambda: materialize(build_profiles(served), "profiles"),
         lambda: latest_time(totals).first()[0],
     )
-    model = ItemModel(items, popular, neighbors)
-    return model.offer(visitors, profiles, F.lit(now_ms).cast("long"), settings)
+    model = ItemModel(items, popular, neighbors, settings)
+    return model.offer(visitors, profiles, F.lit(now_ms).cast("long"))
+
+
+@dataclass(frozen=True)
+class FeatureTables:
+    """Tables that stand in for the event log, each with one row per key.
+
+    Attributes:
+        visitors: The ``visitorid`` of everyone to serve.
+        preferences: ``user_preference_score`` per visitor and item.
+        recency: The ``age_ms`` of each pair's last contact, to which a run applies its half-life.
+        items: ``weight_sum``, ``popularity_score``, ``margin`` and ``category_id`` per item.
+        edges: The ``strength`` from ``item_id`` to ``related_item_id``, taken as given if positive.
+    """
+
+    visitors: DataFrame
+    preferences: DataFrame
+    recency: DataFrame
+    items: DataFrame
+    edges: DataFrame
+
+    def offers(self, settings: Settings = DEFAULTS) -> DataFrame:
+        """What :meth:`ItemModel.offer` gives for these tables."""
+        contacts = self.recency.selectExpr(*PAIR, "-age_ms AS last_ms")
+        visitors, pairs, items, edges = materialize_all(
+            visitors=self.visitors.select("visitorid"),
+            pairs=self.preferences.select(*PAIR, "user_preference_score").join(contacts, PAIR, "left"),
+            items=self.items,
+            edges=self.edges.where(F.col("strength") > 0),
+        )
+        profiles, popular, neighbors = materialize_all(
+            profiles=build_profiles(pairs),
+            popular=most_popular(items.dropna(subset="weight_sum"), settings.n_per_source),
+            neighbors=index_edges(edges),
+        )
+        return ItemModel(items, popular, neighbors, settings).offer(visitors, profiles, F.lit(0))

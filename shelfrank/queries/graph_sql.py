@@ -1,6 +1,6 @@
 """The queries over the item graph, stated in DuckDB SQL."""
 
-from shelfrank.queries.inputs_sql import EDGES, SIGNALS, statement
+from shelfrank.queries.inputs_sql import EDGES, HAS_IDS, SIGNALS, decided_from, statement
 
 _SHELVES = """
     shelves AS (
@@ -24,6 +24,27 @@ BOUGHT_TOGETHER = statement(SIGNALS, """
     FROM lines a JOIN lines b ON a.transactionid = b.transactionid AND a.itemid <> b.itemid
     GROUP BY a.itemid, b.itemid, a.baskets, b.baskets HAVING count(*) >= 2""")
 
+CART_CROSS_SELL = statement(f"rules AS ({BOUGHT_TOGETHER})", SIGNALS, f"""
+    carts AS (
+        SELECT DISTINCT visitorid, itemid FROM signals added
+        WHERE event = 'addtocart' AND {HAS_IDS} AND NOT EXISTS (
+            FROM signals WHERE event = 'transaction' AND visitorid = added.visitorid
+                AND itemid = added.itemid AND timestamp_ms >= added.timestamp_ms)),
+    offers AS (
+        SELECT visitorid, related_item_id AS itemid, item_id AS cart_item_id, confidence
+        FROM carts JOIN rules ON carts.itemid = item_id
+        QUALIFY row_number() OVER (
+            PARTITION BY visitorid, related_item_id ORDER BY round(confidence, 12) DESC, item_id) = 1),
+    chosen AS (
+        SELECT offers.*, confidence AS behavioral_score, coalesce(margin, 0) AS margin,
+            0.15::DOUBLE AS alpha, row_number() OVER (
+                PARTITION BY visitorid ORDER BY round(confidence, 12) DESC, itemid)::INT AS place
+        FROM offers JOIN item_catalog USING (itemid) ANTI JOIN carts USING (visitorid, itemid)
+        QUALIFY place <= 20)""", decided_from("lists", "chosen", "visitorid", "visitorid", "place"), """
+    SELECT visitorid, itemid, cart_item_id, confidence, place AS confidence_rank, decision_score,
+        decision_rank
+    FROM lists""")
+
 ITEM_COMPONENTS = statement(SIGNALS, EDGES, """
     strong AS (FROM edges WHERE strength >= 5),
     reachable AS (

@@ -4,9 +4,11 @@ from shelfrank.queries.inputs_sql import (
     EDGES,
     EVENT_DATE,
     HAS_IDS,
+    LIST_COLUMNS,
     RECEIVED_DATE,
     SIGNALS,
     VALID_TIME,
+    lists_for,
     reranked,
     statement,
 )
@@ -40,3 +42,9 @@ REFRESH_LISTS_AFTER_MARGIN_CHANGES = statement(
         if(earlier.decision_rank <= 20, earlier.decision_rank, NULL) AS previous_rank
     FROM later JOIN earlier USING (ranker, visitorid, slot) WHERE later.decision_rank <= 20""",
 )
+
+RECOMMEND_FROM_STORED_TABLES = statement(
+    SIGNALS,
+    lists_for("shop_events", catalog=f"({CATALOG_UPSERT})"),
+    f"SELECT {LIST_COLUMNS} FROM lists",
+)

@@ -58,6 +58,28 @@ def test_a_stream_serves_a_new_item_from_a_frozen_model(export, table, tmp_path,
     assert "|99|777|history|1|1|" in printed and "|99|1|global|2|2|" in printed
 
 
+def test_a_stream_serves_with_the_settings_that_were_frozen(export, table, tmp_path, capsys):
+    catalog, model, inbox = (f"{tmp_path}/{name}" for name in ("catalog", "model", "inbox"))
+    table("item_catalog", [(item, 10, 2.0, 0) for item in range(11)]).write.parquet(catalog)
+    table("shop_events", [(99, 3, "view", 500)]).write.parquet(inbox)
+    assert main(["freeze", export, "--catalog", catalog, "--output", model, "--top-k", "5"]) == 0
+    capsys.readouterr()
+    assert main(["stream", "recommendations", inbox, "--output", f"{tmp_path}/live", "--model", model]) == 0
+    assert capsys.readouterr().out.count("\n|99 ") == 5
+
+
+def test_lists_are_rebuilt_from_a_shop_store_and_replaced_whole(spark, table, tmp_path):
+    events, changes, store, out = (f"{tmp_path}/{name}" for name in ("events", "changes", "store", "out"))
+    table("shop_events", [(1, item, "view", 0) for item in range(4)] + [(2,)]).write.parquet(events)
+    table("catalog_changes", [(item, item, 0, item == 3, 10, 2.0, 0) for item in range(4)]).write.parquet(changes)
+    assert main(["apply", "shop", events, "--output", store]) == 0
+    assert main(["apply", "catalog", changes, "--output", f"{store}/catalog"]) == 0
+    for top_k, items in (("20", range(3)), ("1", [0])):
+        assert main(["rebuild", store, "--output", out, "--top-k", top_k, "--show", "0"]) == 0
+        lists = read_published(spark, f"{out}/recommendations").select("visitorid", "itemid")
+        assert sorted(lists.collect()) == [(visitor, item) for visitor in (1, 2) for item in items]
+
+
 def test_bad_input_ends_with_a_message(export, tmp_path, capsys):
     assert main(["evaluate", f"{tmp_path}/absent.csv", "--output", f"{tmp_path}/out"]) == 1
     assert "does not exist" in capsys.readouterr().err

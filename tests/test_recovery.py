@@ -14,13 +14,15 @@ from shelfrank.incremental.decided_lists import DecidedListStore
 from shelfrank.incremental.event_store import EventStore
 from shelfrank.incremental.item_graph import ItemGraphStore
 from shelfrank.incremental.preferences import PreferenceStore
+from shelfrank.incremental.shop import ShopStore
 from shelfrank.operators.split import split_by_time
+from shelfrank.plans.jobs import recommend_from_store
 from shelfrank.plans.retrieval import ItemModel
-from shelfrank.queries import inputs, stores_sql, streams_sql
+from shelfrank.queries import inputs, recommendations_sql, stores_sql, streams_sql
 from shelfrank.session import side_by_side
+from shelfrank.sources.commits import CommitLog
 from shelfrank.sources.deliveries import cut_into_deliveries, event_deliveries
 from shelfrank.sources.files import Folder
-from shelfrank.sources.stored import CommitLog
 from shelfrank.sources.tables import read_table
 from shelfrank.streaming.conversion import CartConversion, ListYield
 from shelfrank.streaming.intake import DropRepeats, Ingest
@@ -45,13 +47,11 @@ def stop_around_every_commit(monkeypatch):
             seen.add(where)
             raise Stopped
 
-    def faulty(log, label, write, snapshot=False):
-        def write_and_stop(commit_id):
-            write(commit_id)
+    def faulty(log, label, write):
+        def write_and_stop(folder):
+            write(folder)
             stop_once(log.path, label, "before")
 
-        if snapshot:
-            return write_once(log, label, write, snapshot)
         write_once(log, label, write_and_stop)
         stop_once(log.path, label, "after")
 
@@ -117,6 +117,17 @@ def test_a_stopped_refresh_leaves_lists_whole_and_a_repeated_one_keeps_history(
     assert stored() == [(1, 20, None), (2, 10, 1)]
 
 
+@pytest.mark.usefixtures("stop_around_every_commit")
+def test_lists_from_a_shop_store_equal_those_from_the_log(spark, shops, tmp_path):
+    shop, store = shops["awkward"], partial(ShopStore, spark, f"{tmp_path}/store")
+    deliveries = list(event_deliveries(inputs.events(spark, shop), 2).items())
+    for name, folder in deliveries + deliveries[:1]:
+        until_it_finishes(lambda: store().apply(spark.read.parquet(folder.path), name))
+    until_it_finishes(lambda: store().catalog.open_with(inputs.catalog(spark, shop)))
+    lists = recommend_from_store(spark, f"{tmp_path}/store", f"{tmp_path}/out")["recommendations"]
+    assert_matches_sql(lists, recommendations_sql.BATCH_RECOMMENDATIONS, shop)
+
+
 def test_the_event_store_accounts_for_every_row_and_checks_columns(spark, shops, tmp_path):
     store, events = EventStore(spark, tmp_path), inputs.events(spark, shops["awkward"])
     with pytest.raises(ValueError, match="lacks itemid"):
