@@ -90,8 +90,8 @@ def leading_sums(block: pa.Table, n: int, quality: float = 1.0) -> pa.Table:
     may still grow by the visitor's ``total_slack`` less the ``slack`` of the rows that hold the
     item, in which case it ``is_open``. An item is left out only if ``n`` others beat it whatever
     it gains. ``rank`` is given where nothing open, and no other lane, can change the order. Scores
-    that agree to 12 decimals rank by item id. With a ``quality`` under 1, an undivided visitor whose
-    first ``n`` sums are good enough is closed with those.
+    that agree to 12 decimals rank by item id. With a ``quality`` under 1, an undivided visitor
+    whose first ``n`` sums are good enough is closed with those.
     """
     block = block.sort_by([("visitorid", "ascending"), ("lane", "ascending")])
     visitor, lane = block["visitorid"].to_numpy(), block["lane"].to_numpy()

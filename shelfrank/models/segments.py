@@ -14,6 +14,7 @@ from shelfrank.functions.events import DAY_MS, period_number
 from shelfrank.sources.scratch import materialize
 
 COUNTS = ["view_count", "cart_count", "purchase_count", "item_count", "active_days"]
+AXES = range(len(COUNTS))
 
 # This many runs from different starting centers share each pass over the points.
 TRIALS = 12
@@ -43,8 +44,9 @@ def _literal(value: object, kind: str) -> Column:
 
 def _distances(centers: str, k: int) -> str:
     """SQL for the squared distances of the row's ``point`` from up to ``k`` centers."""
-    axes = range(len(COUNTS))
-    squares = ([f"pow(point[{axis}] - get({centers}, {n})[{axis}], 2)" for axis in axes] for n in range(k))
+    squares = (
+        [f"pow(point[{axis}] - get({centers}, {n})[{axis}], 2)" for axis in AXES] for n in range(k)
+    )
     return f"array({', '.join(map(' + '.join, squares))})"
 
 
@@ -53,8 +55,12 @@ def _nearest(centers: str, k: int) -> Column:
     return F.expr(f"int(array_position({distances}, array_min({distances}))) - 1")
 
 
-def _per_trial(points: DataFrame, centers: Mapping[int, Centers], earlier: Mapping[int, Centers]) -> DataFrame:
-    trials = [{"trial": n, "centers": own, "earlier": earlier.get(n, [])} for n, own in centers.items()]
+def _per_trial(
+    points: DataFrame, centers: Mapping[int, Centers], earlier: Mapping[int, Centers]
+) -> DataFrame:
+    trials = [
+        {"trial": n, "centers": own, "earlier": earlier.get(n, [])} for n, own in centers.items()
+    ]
     kind = f"array<struct<trial: int, centers: {CENTERS}, earlier: {CENTERS}>>"
     return points.select("*", F.inline(_literal(trials, kind)))
 
@@ -63,8 +69,9 @@ def _fill_up(points: DataFrame, centers: dict[int, Centers], k: int, draws: coun
     """Give every trial ``k`` centers by k-means++: draw points by weight times squared distance."""
     while short := {trial: own for trial, own in centers.items() if len(own) < k}:
         odds = F.expr(f"count * coalesce(array_min({_distances('centers', k)}), 1)")
-        uniform = (F.pmod(F.xxhash64("point", "trial", F.lit(next(draws))), F.lit(2**50)) + 0.5) / 2**50
-        drawn = _per_trial(points, short, {}).groupBy("trial").agg(F.max_by("point", odds / -F.log(uniform)))
+        bits = F.pmod(F.xxhash64("point", "trial", F.lit(next(draws))), F.lit(2**50))
+        winner = F.max_by("point", odds / -F.log((bits + 0.5) / 2**50))
+        drawn = _per_trial(points, short, {}).groupBy("trial").agg(winner)
         for trial, point in drawn.collect():
             centers[trial].append(point)
 
@@ -72,7 +79,7 @@ def _fill_up(points: DataFrame, centers: dict[int, Centers], k: int, draws: coun
 def _best_centers(points: DataFrame, k: int) -> Centers:
     """Run Lloyd's passes for all trials until each has settled, and take the one of least cost."""
     weight, draws = F.col("count"), count()
-    mean = F.array(*(F.sum(weight * F.col("point")[axis]) / F.sum(weight) for axis in range(len(COUNTS))))
+    mean = F.array(*(F.sum(weight * F.col("point")[axis]) / F.sum(weight) for axis in AXES))
     centers, earlier, settled = {trial: [] for trial in range(TRIALS)}, {}, []
     while centers:
         _fill_up(points, centers, k, draws)

@@ -59,7 +59,7 @@ class ReadPlan(NamedTuple):
     """What to read of which lists.
 
     Attributes:
-        reads: Per visitor and list, how many ``chunks``; ``slack`` is the most an unread entry adds.
+        reads: Per visitor and list, the ``chunks``, and as ``slack`` the most an unread entry adds.
         index: The lists of all tiers.
         merged_entries: How many entries were added up to make the higher tiers.
     """
@@ -78,7 +78,8 @@ class ReadPlan(NamedTuple):
         entries = F.inline(F.arrays_zip("items", "values")).alias("itemid", "score")
         tails = self.index.where(F.col("chunk") > 0).select(*LIST, "chunk", entries)
         cut = pairs.join(self.reads.where(F.col("slack") > 0), "visitorid")
-        return cut.join(tails, [*LIST, "itemid"]).where("chunk >= chunks").select(*pairs.columns, "score")
+        unread = cut.join(tails, [*LIST, "itemid"]).where("chunk >= chunks")
+        return unread.select(*pairs.columns, "score")
 
 
 def plan_reads(seeds: DataFrame, index: DataFrame, n: int) -> ReadPlan:
@@ -100,15 +101,20 @@ def plan_reads(seeds: DataFrame, index: DataFrame, n: int) -> ReadPlan:
         merged_entries += entries
         sums = materialize(_sum_lists(bundles, index, entries), "summed-lists")
         index = index.unionByName(sums.withColumn("tier", F.lit(tier)))
-        served = join_skewed(wishes, bundles, "lists").selectExpr("visitorid", "true AS is_long", "bundle")
+        served = join_skewed(wishes, bundles, "lists").selectExpr(
+            "visitorid", "true AS is_long", "bundle"
+        )
         seeds = reads.join(served, ["visitorid", "is_long"], "left").selectExpr(
-            "visitorid", "touched", f"nvl2(bundle, {tier}, tier) AS tier", "nvl(bundle, item_id) AS item_id"
+            "visitorid", "touched",
+            f"nvl2(bundle, {tier}, tier) AS tier", "nvl(bundle, item_id) AS item_id",
         ).distinct()
 
 
 def _bundles_that_pay(wishes: DataFrame) -> DataFrame:
     """The sets of ``lists`` that cost less to add up than to read, with a ``count`` of entries."""
-    demand = wishes.where(F.size("lists") > 1).groupBy("lists", "length").agg(F.sum("chunks").alias("read"))
+    demand = wishes.where(F.size("lists") > 1).groupBy("lists", "length").agg(
+        F.sum("chunks").alias("read")
+    )
     return demand.where(F.col("read") > ROW_COST * F.col("length")).select(
         "lists",
         F.monotonically_increasing_id().alias("bundle"),
@@ -119,8 +125,8 @@ def _bundles_that_pay(wishes: DataFrame) -> DataFrame:
 def _sum_lists(bundles: DataFrame, index: DataFrame, n_entries: int) -> DataFrame:
     chunks = bundles.select("bundle", F.inline("lists")).join(index, LIST)
     chunks = spread(chunks.withColumn("lot", F.xxhash64("bundle", "chunk")), "lot", n_entries)
-    entries = chunks.select("bundle", F.inline(F.arrays_zip("items", "values"))).toDF(*EDGE, "value")
-    edges = entries.groupBy(*EDGE).agg(F.sum("value").alias("strength"))
+    entries = chunks.select("bundle", F.inline(F.arrays_zip("items", "values")))
+    edges = entries.toDF(*EDGE, "value").groupBy(*EDGE).agg(F.sum("value").alias("strength"))
     return index_edges(edges, bundles.selectExpr("bundle AS item_id", "count"))
 
 

@@ -41,7 +41,9 @@ def index_neighbors(
 
 def seeds_of(profiles: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The favorites from which each visitor's search starts."""
-    return leading(profiles, settings.seed_count).selectExpr("visitorid", "itemid AS item_id", "touched")
+    return leading(profiles, settings.seed_count).selectExpr(
+        "visitorid", "itemid AS item_id", "touched"
+    )
 
 
 def strongest_related(
@@ -73,7 +75,8 @@ def nearly_strongest_related(
     n = settings.n_per_source
     plan = plan_reads(seeds_of(profiles, settings), index, n)
     heads = plan.heads().withColumn("weight", F.lit(1.0))
-    sums = materialize(sum_vectors(heads, profiles, n, Workload.measure(plan.reads), quality), "sums")
+    sums = sum_vectors(heads, profiles, n, Workload.measure(plan.reads), quality)
+    sums = materialize(sums, "sums")
     open_sums = sums.where("is_open").select(*PAIR, "score")
     parts = open_sums.union(plan.unread(open_sums.drop("score")))
     return settle(sums, n, parts.groupBy(*PAIR).agg(F.sum("score").alias("score")))

@@ -20,16 +20,19 @@ def join_in_tiles(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     tile with a join key of its own.
     """
     block_rows = math.isqrt(max_group_rows(left.sparkSession))
-    counts = (rows.groupBy(key).agg(F.count("*").alias(side)) for side, rows in zip("ab", (left, right)))
-    sizes = materialize(next(counts).join(next(counts), key), "tile-sizes")
+    sizes = left.groupBy(key).count().join(right.groupBy(key).count(), key).toDF(key, "a", "b")
+    sizes = materialize(sizes, "tile-sizes")
     n_pairs = int(sizes.agg(F.sum(F.col("a").cast("double") * F.col("b"))).first()[0] or 0)
-    blocks = sizes.select(key, *(F.ceil(F.col(side) / block_rows).alias(f"{side}_blocks") for side in "ab"))
+    blocks = sizes.select(
+        key, *(F.ceil(F.col(side) / block_rows).alias(f"{side}_blocks") for side in "ab")
+    )
 
     def tiled(rows: DataFrame, side: str, other: str) -> DataFrame:
         placed = join_skewed(rows.select(key, F.struct("*").alias(side)), blocks, key)
         placed = placed.withColumn(f"{side}_block", F.pmod(F.xxhash64(side), f"{side}_blocks"))
         every_other = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1))
         tile = F.concat_ws(" ", key, "a_block", "b_block").alias("tile")
-        return spread(placed.withColumn(f"{other}_block", every_other).select(tile, side), "tile", n_pairs)
+        copies = placed.withColumn(f"{other}_block", every_other).select(tile, side)
+        return spread(copies, "tile", n_pairs)
 
     return tiled(left, "a", "b").join(tiled(right, "b", "a"), "tile").drop("tile")

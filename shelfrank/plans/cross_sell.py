@@ -33,7 +33,8 @@ def _ranked_rules(events: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     listed = join_skewed(rules, catalog.select("itemid", "margin").fillna(0.0, "margin"), "itemid")
     order = [comparable(F.col("confidence")).desc(), "itemid"]
-    return materialize(rank_rows(materialize(listed, "rules"), ["cart_item_id"], order, "place"), "rules")
+    ranked = rank_rows(materialize(listed, "rules"), ["cart_item_id"], order, "place")
+    return materialize(ranked, "ranked-rules")
 
 
 def cross_sell(events: DataFrame, catalog: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -51,15 +52,21 @@ def cross_sell(events: DataFrame, catalog: DataFrame, settings: Settings = DEFAU
     lengths = rules.groupBy("cart_item_id").agg(F.max("place").alias("length"))
     sized = join_skewed(carts, carts.groupBy("visitorid").count(), "visitorid")
     reads = join_skewed(sized.withColumnRenamed("itemid", "cart_item_id"), lengths, "cart_item_id")
-    places = F.sequence(F.lit(1), F.least("length", F.col("count") - 1 + settings.top_k).cast("int"))
+    places = F.sequence(
+        F.lit(1), F.least("length", F.col("count") - 1 + settings.top_k).cast("int")
+    )
     reads = spread(reads.withColumn("lot", F.xxhash64("visitorid", "cart_item_id")), "lot")
-    met = join_skewed(reads.withColumn("place", F.explode(places)), rules, ["cart_item_id", "place"])
+    met = join_skewed(
+        reads.withColumn("place", F.explode(places)), rules, ["cart_item_id", "place"]
+    )
 
     rounded = comparable(F.col("confidence"))
     rule = F.min(F.struct(-rounded, "cart_item_id", "confidence", "margin")).alias("rule")
     offers = met.groupBy(*PAIR).agg(rule).join(carts, PAIR, "left_anti")
     offers = offers.select(*PAIR, "rule.cart_item_id", "rule.confidence", "rule.margin")
-    chosen = top_n(offers, ["visitorid"], [rounded.desc(), "itemid"], settings.top_k, "behavioral_rank")
+    chosen = top_n(
+        offers, ["visitorid"], [rounded.desc(), "itemid"], settings.top_k, "behavioral_rank"
+    )
     scored = chosen.withColumn("behavioral_score", F.col("confidence"))
     return decide(scored, VISITORS, settings.alpha, settings).selectExpr(
         *PAIR, "cart_item_id", "confidence", "behavioral_rank AS confidence_rank", "decision_score",

@@ -71,7 +71,7 @@ class ItemModel:
         )
 
     def save(self, path: str) -> dict[str, DataFrame]:
-        """Publish the model's tables and settings, so that it can be served from without the log."""
+        """Publish the model's tables and settings, to be served from without the log."""
         settings = self.items.sparkSession.range(1, numPartitions=1).select(
             F.lit(self.settings.to_json()).alias("settings")
         )
@@ -190,7 +190,9 @@ class FeatureTables:
         contacts = self.recency.selectExpr(*PAIR, "-age_ms AS last_ms")
         visitors, pairs, items, edges = materialize_all(
             visitors=self.visitors.select("visitorid"),
-            pairs=self.preferences.select(*PAIR, "user_preference_score").join(contacts, PAIR, "left"),
+            pairs=self.preferences.select(
+                *PAIR, "user_preference_score"
+            ).join(contacts, PAIR, "left"),
             items=self.items,
             edges=self.edges.where(F.col("strength") > 0),
         )

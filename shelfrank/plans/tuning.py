@@ -84,9 +84,9 @@ def tune(
     moves if none is better. The search ends when they would fall under ``min_scale``: the last row,
     which ``is_chosen``, has no better neighbor at its ``move_scale``.
 
-    Settings qualify if their NDCG is at least that of the starting behavioral order. The search sees
-    only a validation split inside the train rows; the held-out purchases score the visited settings
-    afterwards, which shows whether a gain is real.
+    Settings qualify if their NDCG is at least that of the starting behavioral order. The search
+    sees only a validation split inside the train rows; the held-out purchases score the visited
+    settings afterwards, which shows whether a gain is real.
     """
     spark, split = events.sparkSession, split_by_time(events, start.test_ratio)
     validation, test = side_by_side(

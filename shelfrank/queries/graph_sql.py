@@ -34,13 +34,15 @@ CART_CROSS_SELL = statement(f"rules AS ({BOUGHT_TOGETHER})", SIGNALS, f"""
         SELECT visitorid, related_item_id AS itemid, item_id AS cart_item_id, confidence
         FROM carts JOIN rules ON carts.itemid = item_id
         QUALIFY row_number() OVER (
-            PARTITION BY visitorid, related_item_id ORDER BY round(confidence, 12) DESC, item_id) = 1),
+            PARTITION BY visitorid, related_item_id
+            ORDER BY round(confidence, 12) DESC, item_id) = 1),
     chosen AS (
         SELECT offers.*, confidence AS behavioral_score, coalesce(margin, 0) AS margin,
             0.15::DOUBLE AS alpha, row_number() OVER (
                 PARTITION BY visitorid ORDER BY round(confidence, 12) DESC, itemid)::INT AS place
         FROM offers JOIN item_catalog USING (itemid) ANTI JOIN carts USING (visitorid, itemid)
-        QUALIFY place <= 20)""", decided_from("lists", "chosen", "visitorid", "visitorid", "place"), """
+        QUALIFY place <= 20)""",
+    decided_from("lists", "chosen", "visitorid", "visitorid", "place"), """
     SELECT visitorid, itemid, cart_item_id, confidence, place AS confidence_rank, decision_score,
         decision_rank
     FROM lists""")

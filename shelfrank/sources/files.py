@@ -18,7 +18,7 @@ class Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
     def uri(self) -> str:
-        """The path with its file system spelled out, for readers that don't know Spark's default."""
+        """The path with its file system spelled out, for readers other than Spark's."""
         return self._system.makeQualified(self._location).toUri().toString()
 
     def exists(self) -> bool:

@@ -83,7 +83,11 @@ class StoredTable:
         """Folders that a retention job may remove, once the jobs running now have finished."""
         names, live = Folder(self.spark, self.path).names(), {commit.id for commit in self.log.live}
         ids = {name.removeprefix("commit=") for name in names if name.startswith("commit=")}
-        return [self.log.folder(id_).path for id_ in sorted(ids - live) if number_of(id_) < self.log.count]
+        return [
+            self.log.folder(id_).path
+            for id_ in sorted(ids - live)
+            if number_of(id_) < self.log.count
+        ]
 
     def _resolve(self, versions: DataFrame) -> DataFrame:
         """Reduce the rows of several commits to one commit's worth."""

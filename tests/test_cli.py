@@ -64,14 +64,20 @@ def test_a_stream_serves_with_the_settings_that_were_frozen(export, table, tmp_p
     table("shop_events", [(99, 3, "view", 500)]).write.parquet(inbox)
     assert main(["freeze", export, "--catalog", catalog, "--output", model, "--top-k", "5"]) == 0
     capsys.readouterr()
-    assert main(["stream", "recommendations", inbox, "--output", f"{tmp_path}/live", "--model", model]) == 0
+    assert main(
+        ["stream", "recommendations", inbox, "--output", f"{tmp_path}/live", "--model", model]
+    ) == 0
     assert capsys.readouterr().out.count("\n|99 ") == 5
 
 
 def test_lists_are_rebuilt_from_a_shop_store_and_replaced_whole(spark, table, tmp_path):
-    events, changes, store, out = (f"{tmp_path}/{name}" for name in ("events", "changes", "store", "out"))
+    events, changes, store, out = (
+        f"{tmp_path}/{name}" for name in ("events", "changes", "store", "out")
+    )
     table("shop_events", [(1, item, "view", 0) for item in range(4)] + [(2,)]).write.parquet(events)
-    table("catalog_changes", [(item, item, 0, item == 3, 10, 2.0, 0) for item in range(4)]).write.parquet(changes)
+    table(
+        "catalog_changes", [(item, item, 0, item == 3, 10, 2.0, 0) for item in range(4)]
+    ).write.parquet(changes)
     assert main(["apply", "shop", events, "--output", store]) == 0
     assert main(["apply", "catalog", changes, "--output", f"{store}/catalog"]) == 0
     for top_k, items in (("20", range(3)), ("1", [0])):

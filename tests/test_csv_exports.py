@@ -67,7 +67,9 @@ def test_unpacking_in_small_parts_loses_no_line(spark, shops, tmp_path):
 
 
 def test_a_byte_order_mark_that_opens_a_file_is_not_part_of_its_header(spark, tmp_path):
-    (tmp_path / "sheet.csv").write_text("timestamp,visitorid,event,itemid\n5,1,view,2\n", "utf-8-sig")
+    (tmp_path / "sheet.csv").write_text(
+        "timestamp,visitorid,event,itemid\n5,1,view,2\n", "utf-8-sig"
+    )
     assert read_events(spark, str(tmp_path)).count() == 1
     assert Exports.in_folder(spark, str(tmp_path)).audit().first().loaded_lines == 1
 
@@ -75,7 +77,9 @@ def test_a_byte_order_mark_that_opens_a_file_is_not_part_of_its_header(spark, tm
 def test_loader_and_audit_agree_on_archived_headers_that_start_with_a_mark(spark, tmp_path):
     files = {
         "marked name": ["\ufefftimestamp,visitorid,event,itemid", "5,1,view,2"],
-        "marked note": ["\ufeffnote,timestamp,visitorid,event,itemid", "a,6,1,view,2", "\ufeff,7,1,view,2"],
+        "marked note": [
+            "\ufeffnote,timestamp,visitorid,event,itemid", "a,6,1,view,2", "\ufeff,7,1,view,2"
+        ],
     }
     lines = [(name, number, line) for name, own in files.items() for number, line in enumerate(own)]
     shop = write_shop(tmp_path, {"event_csv_lines": lines})

@@ -22,7 +22,9 @@ def test_published_feature_tables_rank_like_the_log(spark, shops):
 def test_supplied_strengths_are_taken_as_given(spark):
     pairs = spark.sql("VALUES (1L, 10L, 2D, 0L), (1L, 11L, 1D, 0L)")
     pairs = pairs.toDF("visitorid", "itemid", "user_preference_score", "age_ms")
-    edges = spark.sql("VALUES (10L, 20L, 0.25D), (11, 20, 0.5), (10, 21, 0.6), (22, 10, 9), (10, 11, 9)")
+    edges = spark.sql(
+        "VALUES (10L, 20L, 0.25D), (11, 20, 0.5), (10, 21, 0.6), (22, 10, 9), (10, 11, 9)"
+    )
     items = spark.range(10, 23).selectExpr(
         "id AS itemid", "double(NULL) AS weight_sum", "0D AS popularity_score", "1D AS margin",
         "id AS category_id",

@@ -61,9 +61,13 @@ def test_communities_beat_categories_that_visitors_only_loosely_keep_to(spark):
         nearby = first // 100 * 100 + chance.randrange(100)
         second = nearby if chance.random() < 0.6 else chance.randrange(1000)
         strengths.update([(first, second), (second, first)] * (first != second))
-    edges = spark.createDataFrame([(*edge, strength) for edge, strength in strengths.items()], LINKS)
+    edges = spark.createDataFrame(
+        [(*edge, strength) for edge, strength in strengths.items()], LINKS
+    )
     found = communities(edges).toPandas().set_index("itemid").community_id
-    assert modularity(edges.toPandas(), found) > modularity(edges.toPandas(), pd.Series(range(1000)) // 100)
+    assert modularity(edges.toPandas(), found) > modularity(
+        edges.toPandas(), pd.Series(range(1000)) // 100
+    )
 
 
 @pytest.mark.parametrize("shop", ["sample", "awkward"])

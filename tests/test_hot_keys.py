@@ -50,10 +50,13 @@ def test_an_order_that_holds_everything(spark, table):
 
 def test_one_keys_pairs_are_made_once_each_by_many_tasks(strained_spark):
     rows = strained_spark.range(600).selectExpr("IF(id < 500, 0, id) AS key", "id")
-    pairs = join_in_tiles(rows, rows, "key").selectExpr("a.id", "b.id AS other", "spark_partition_id() AS task")
+    pairs = join_in_tiles(rows, rows, "key").selectExpr(
+        "a.id", "b.id AS other", "spark_partition_id() AS task"
+    )
     pairs = pairs.toPandas()
     assert len(pairs) == len(pairs.drop_duplicates(["id", "other"])) == 500**2 + 100
-    assert pairs.task.value_counts().max() < len(pairs) / min(4, strained_spark.sparkContext.defaultParallelism / 2)
+    cores = strained_spark.sparkContext.defaultParallelism
+    assert pairs.task.value_counts().max() < len(pairs) * 1.5 / cores
 
 
 def test_two_bulk_orders_that_overlap(strained_spark):

@@ -136,10 +136,14 @@ def test_factor_candidates_equal_brute_force(spark, shops):
     matrix = materialize(preferences(inputs.signals(spark, shops["small"])), "matrix")
     tables = vectors.visitor_and_item_vectors(matrix)
     found = vectors.untouched_matches(**tables, touched=matrix, n=20).toPandas()
-    visitors, items = (rows.toPandas().set_index(rows.columns[0]).sort_index() for rows in tables.values())
+    visitors, items = (
+        rows.toPandas().set_index(rows.columns[0]).sort_index() for rows in tables.values()
+    )
     scores = np.vstack(visitors.vector).astype(float) @ np.vstack(items.vector).T
     touched = matrix.toPandas()
-    scores[visitors.index.get_indexer(touched.visitorid), items.index.get_indexer(touched.itemid)] = -np.inf
+    scores[
+        visitors.index.get_indexer(touched.visitorid), items.index.get_indexer(touched.itemid)
+    ] = -np.inf
     in_order = found.sort_values(["visitorid", "candidate_rank"]).model_score
     best = -np.sort(-scores)[:, :20]
     np.testing.assert_allclose(in_order, best[np.isfinite(best)], atol=1e-12)
@@ -149,11 +153,15 @@ def test_factor_candidates_equal_brute_force(spark, shops):
 def test_the_share_of_pairs_scored_falls_as_the_catalog_grows(spark, recall):
     def share_scored(size: int) -> float:
         chance = np.random.default_rng(0)
-        points = chance.normal(size=(size // 50, 32)).repeat(50, axis=0) + chance.normal(0, 0.3, (size, 32))
+        points = chance.normal(
+            size=(size // 50, 32)
+        ).repeat(50, axis=0) + chance.normal(0, 0.3, (size, 32))
         points /= np.linalg.norm(points, axis=1, keepdims=True)
         items = spark.createDataFrame(pa.table({"itemid": range(size), "vector": list(points)}))
         items, itself = materialize(items, "items"), items.selectExpr("itemid AS query", "itemid")
-        matches = vector_search.top_matches(items.toDF("query", "vector"), items, itself, 10, recall)
+        matches = vector_search.top_matches(
+            items.toDF("query", "vector"), items, itself, 10, recall
+        )
         return matches.pairs_scored() / size**2
 
     small, large = side_by_side(spark, partial(share_scored, 1500), partial(share_scored, 6000))
@@ -163,13 +171,17 @@ def test_the_share_of_pairs_scored_falls_as_the_catalog_grows(spark, recall):
 def test_vectors_do_not_depend_on_how_many_entries_a_task_takes(spark, strained_spark):
     robot, best_seller = 2**40, -(2**40)
     entries = [(robot, item, 1.0) for item in range(200)]
-    entries += [(visitor, item, 1.0) for visitor in range(200) for item in (best_seller, 500 + visitor % 7)]
+    entries += [
+        (visitor, item, 1.0) for visitor in range(200) for item in (best_seller, 500 + visitor % 7)
+    ]
 
     def fit(session) -> list[pd.Series]:
         matrix = session.createDataFrame(entries, "visitorid long, itemid long, strength double")
         return [side.toPandas().set_index("id").vector.sort_index() for side in factorize(matrix)]
 
-    whole, (visitors, items) = side_by_side(spark, partial(fit, spark), partial(fit, strained_spark))
+    whole, (visitors, items) = side_by_side(
+        spark, partial(fit, spark), partial(fit, strained_spark)
+    )
     for undivided, divided in zip(whole, (visitors, items)):
         np.testing.assert_allclose(np.vstack(divided), np.vstack(undivided), atol=1e-5)
     assert (len(visitors), len(items)) == (201, 208)
@@ -183,7 +195,9 @@ def test_embedding_neighbors_follow_returns_to_an_item(spark, tmp_path):
     for visitor in range(30):
         visits = [*range(80), *chance.choices(range(visitor % 2, 80, 2), k=150)]
         events += [(visitor, item, "view", time) for time, item in enumerate(visits)]
-    found = item_embedding_neighbors(spark, write_shop(tmp_path, {"shop_events": events})).toPandas()
+    found = item_embedding_neighbors(
+        spark, write_shop(tmp_path, {"shop_events": events})
+    ).toPandas()
     assert_ranked(found, "item_id", "neighbor_rank", "similarity", 10)
     assert len(found) == 800 and (found.item_id % 2 == found.related_item_id % 2).mean() > 0.9
 
@@ -191,7 +205,9 @@ def test_embedding_neighbors_follow_returns_to_an_item(spark, tmp_path):
 def test_the_learned_ranker_repeats_itself(spark, shops, result_of):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "3")
-    runs = result_of("learned_ranker", "sample"), learned_ranker(session, shops["sample"]).toPandas()
+    runs = result_of(
+        "learned_ranker", "sample"
+    ), learned_ranker(session, shops["sample"]).toPandas()
     pd.testing.assert_frame_equal(*(run.sort_values(PAIR, ignore_index=True) for run in runs))
 
 

@@ -79,7 +79,9 @@ def test_changes_that_outweigh_the_snapshot_are_folded_in(spark, rows, many, tmp
     assert contents(table.read()) == contents(many)
 
 
-def test_a_deletion_survives_folding_the_changes_without_the_base(spark, rows, many, tmp_path, monkeypatch):
+def test_a_deletion_survives_folding_the_changes_without_the_base(
+    spark, rows, many, tmp_path, monkeypatch
+):
     monkeypatch.setattr(stored, "MAX_LIVE_COMMITS", 2)
     table = ReplacingTable(spark, tmp_path, SCHEMA, ["key"])
     table.upsert(many, "opening")
@@ -100,10 +102,13 @@ def test_after_100_batches_one_key_opens_few_files_and_folders(spark, rows, tmp_
             write(table, rows((7, batch)), f"batch-{batch}")
 
     side_by_side(
-        spark, partial(fill, StoredTable, StoredTable.append), partial(fill, ReplacingTable, ReplacingTable.upsert)
+        spark, partial(fill, StoredTable, StoredTable.append),
+        partial(fill, ReplacingTable, ReplacingTable.upsert),
     )
     listed, names = [], Folder.names
-    monkeypatch.setattr(Folder, "names", lambda folder: listed.extend(names(folder)) or names(folder))
+    monkeypatch.setattr(
+        Folder, "names", lambda folder: listed.extend(names(folder)) or names(folder)
+    )
     for kind, n_rows in ((StoredTable, 101), (ReplacingTable, 1)):
         listed.clear()
         table = kind(spark, tmp_path / kind.__name__, SCHEMA, ["key"])

@@ -4,8 +4,8 @@ In the main shop everything up to the split happens at time 0. Item A weighs 7,
 their popularity is 1, 5/6 and 0; D is not seen. Afterwards two visitors buy:
 
 - The browser, who viewed A, is offered A (0.9), B (1/6) and C (0), and buys C and D.
-- The newcomer is offered A (0.3), B (0.25) and C (0), and buys B. As B has the list's top margin, it
-  passes A once (1 + alpha) * 1.05 exceeds 1.2, which is from alpha = 0.143 on.
+- The newcomer is offered A (0.3), B (0.25) and C (0), and buys B. As B has the list's top margin,
+  it passes A once (1 + alpha) * 1.05 exceeds 1.2, which is from alpha = 0.143 on.
 """
 
 from __future__ import annotations
@@ -38,7 +38,8 @@ SHOPS = {
     "main": {
         "item_catalog": CATALOG,
         "shop_events": [
-            (BROWSER, A, VIEW, 0), (2, A, VIEW, 0), (2, B, VIEW, 0), (3, A, BUY, 0), (3, C, VIEW, 0),
+            (BROWSER, A, VIEW, 0), (2, A, VIEW, 0), (2, B, VIEW, 0), (3, A, BUY, 0),
+            (3, C, VIEW, 0),
             (None, B, BUY, 0), *ANONYMOUS_PURCHASES,
             (NEWCOMER, B, BUY, 10), (BROWSER, C, BUY, 20), (BROWSER, D, BUY, 20),
         ],
@@ -55,9 +56,12 @@ SHOPS = {
     },
     # Items 1 to 21 have popularity 1.00 down to 0.80. Only the last three items have a margin.
     "long pool": {
-        "item_catalog": [(n, 9, {20: 5.0, 21: 10.0, 22: 5.0}.get(n, 0.0), n % 2) for n in range(1, 23)],
+        "item_catalog": [
+            (n, 9, {20: 5.0, 21: 10.0, 22: 5.0}.get(n, 0.0), n % 2) for n in range(1, 23)
+        ],
         "shop_events": [
-            *((None, n, VIEW, 0) for n in range(1, 22) for _ in range(102 - n)), (None, 22, VIEW, 0),
+            *((None, n, VIEW, 0) for n in range(1, 22) for _ in range(102 - n)),
+            (None, 22, VIEW, 0),
             *ANONYMOUS_PURCHASES, (NEWCOMER, 20, BUY, 10), (NEWCOMER, 21, BUY, 10),
         ],
     },
@@ -79,8 +83,13 @@ SHOPS = {
     "orders": {
         "item_catalog": CATALOG,
         "shop_events": [
-            *((None, item, BUY, 0, order) for order, other in enumerate([C, C, C, B, B]) for item in (A, other)),
-            (7, A, BUY, 1), (7, A, CART, 2), (8, A, CART, 2), (8, A, BUY, 2), (9, A, CART, 1), (9, C, CART, 1),
+            *(
+                (None, item, BUY, 0, order)
+                for order, other in enumerate([C, C, C, B, B])
+                for item in (A, other)
+            ),
+            (7, A, BUY, 1), (7, A, CART, 2), (8, A, CART, 2), (8, A, BUY, 2), (9, A, CART, 1),
+            (9, C, CART, 1),
         ],
     },
 }
@@ -159,10 +168,12 @@ ANSWERS = {
         (1, A, 7 / 4 + 11 / 2, 2), (1, B, 1 / 4 + 5 / 2 + 6, 1), (2, C, 1 / 4, 1),
     ]),
     "category_cap": ("crowded feed", "true", [
-        (1, 0, "history", -5, 1), *((1, n, "global", n, 1) for n in range(3, 27)), (1, 30, "global", 30, 2),
+        (1, 0, "history", -5, 1), *((1, n, "global", n, 1) for n in range(3, 27)),
+        (1, 30, "global", 30, 2),
     ]),
     "cart_cross_sell": ("orders", "true", [
-        (7, B, A, 0.4, 2, 0.4 * 1.15 * 1.05, 2), (7, C, A, 0.6, 1, 0.6, 1), (9, B, A, 0.4, 1, 0.4 * 1.05, 1),
+        (7, B, A, 0.4, 2, 0.4 * 1.15 * 1.05, 2), (7, C, A, 0.6, 1, 0.6, 1),
+        (9, B, A, 0.4, 1, 0.4 * 1.05, 1),
     ]),
 }
 
