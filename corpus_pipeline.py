@@ -38,7 +38,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out what earlier documents have, recount ``n_chars``, and drop texts that lose all words."""
+    """Cut out what earlier documents have, recount ``n_chars``, and drop emptied texts."""
     cut = remove_repeated_windows(_shielded(docs)).where("n_removed = 0 OR n_removed < n_words")
     document = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -68,7 +68,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, writing what each keeps as Parquet for the next."""
+    """Apply the stages to the folder's documents, writing what each keeps for the next."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)

@@ -34,7 +34,7 @@ CROWD_SHARE = 0.8
 
 
 def embed(elements: np.ndarray, bounds: np.ndarray) -> Arrays:
-    """The min-hash ``tokens`` of non-empty sets, with a byte of each and a bit of the first ones."""
+    """The min-hash ``tokens`` of non-empty sets, a byte of each, and a bit of the first ones."""
     tokens = np.empty((len(bounds) - 1, N_TOKENS), np.uint32)
     for sets in slabs(bounds, VALUES_IN_CACHE):
         values = elements[bounds[sets.start] : bounds[sets.stop]].astype(np.uint32)
@@ -115,7 +115,9 @@ def _survey(large: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _compare_sketches(min_shared: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare_sketches(
+    min_shared: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Brute force in many small buckets at once: each member against the one ``gap`` further on."""
     for batch in batches:
         keys, sketches = batch["members"].flatten().flatten()
@@ -133,7 +135,9 @@ def _compare_sketches(min_shared: int, batches: Iterator[pa.RecordBatch]) -> Ite
         yield pa.record_batch({"leader": keys[labels[grouped]], "key": keys[grouped]})
 
 
-def candidate_groups(sets: DataFrame, threshold: float, recall: float, bucket_limit: int) -> DataFrame:
+def candidate_groups(
+    sets: DataFrame, threshold: float, recall: float, bucket_limit: int
+) -> DataFrame:
     """Groups of sets, as rows of ``leader`` and ``key``, such that similar sets share a group.
 
     ``sets`` has a unique ``key`` and the columns that ``embed`` makes. A set may be in several.

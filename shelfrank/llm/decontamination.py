@@ -114,7 +114,8 @@ class _PieceIndex:
         """For each hit whose group matches too: its position, its item and the item's start."""
         classes = _classes(text)
         for groups, ends, ends_in_item in self._hits(text):
-            lengths, budgets, origins = self._lengths[groups], self._budgets[groups], ends - ends_in_item
+            lengths, budgets = self._lengths[groups], self._budgets[groups]
+            origins = ends - ends_in_item
             rows, starts = groups * CHARACTER_CLASSES, origins + self._starts[groups] - budgets
             equal_at = (
                 self._places[rows + classes.take(starts + step, mode="clip")]
@@ -158,7 +159,9 @@ def _item_blocks(
     benchmark: DataFrame, min_chars: int, block_chars: int
 ) -> Iterator[dict[str, list[int]]]:
     """The normalized items with their ids, fetched about ``block_chars`` characters at a time."""
-    items = benchmark.selectExpr("CAST(item_id AS long)", "make_valid_utf8(text) AS text").distinct()
+    items = benchmark.selectExpr(
+        "CAST(item_id AS long)", "make_valid_utf8(text) AS text"
+    ).distinct()
     count = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / block_chars)
     for number in range(count):
         block: dict[str, list[int]] = {}
@@ -176,7 +179,7 @@ def find_benchmark_items(
     min_chars: int = 20,
     block_chars: int = 2_000_000,
 ) -> DataFrame:
-    """Add ``matches``: by ``item_id``, the items in the text, each with its least edit ``distance``.
+    """Add ``matches``: by ``item_id``, the items in the text with their least edit ``distance``.
 
     An item of ``n`` characters matches with up to ``floor(error_rate * n)`` characters inserted,
     deleted or replaced. Null items, and those under ``min_chars``, which ordinary prose would hold

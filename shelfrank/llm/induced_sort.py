@@ -262,7 +262,7 @@ class _Level:
             yield names.pop_below(limit)["name"].take(codes.take()["code"]).to_numpy()
 
     def _ranked_seeds(self) -> DiskQueue:
-        """Tuples of the seeds, with the first substrings in which they differ from each neighbor."""
+        """Tuples of the seeds, with the first substrings that differ from each neighbor's."""
         ranks, seen = DiskQueue(self._disk), 0
         for seeds, above, below in sort_suffixes(self._reduced_pages(), self._depth, self._disk):
             rank = MAX_TURN - seen - np.arange(len(seeds), dtype=np.int32)

@@ -138,17 +138,19 @@ def fit_language_model(
     if len(census) > MAX_LANGUAGES:
         raise ValueError(f"The column lang holds more than {MAX_LANGUAGES} different values")
 
-    log_probabilities = np.full((len(census), len(vocabulary)), -np.log(len(vocabulary)), np.float32)
+    uniform = -np.log(len(vocabulary))
+    log_probabilities = np.full((len(census), len(vocabulary)), uniform, np.float32)
     if len(census):
         shares = spark.createDataFrame(census.append_column("language", [np.arange(len(census))]))
         chosen = labelled.join(F.broadcast(shares), "lang").where(draw <= F.col("share"))
         parts = chosen.select("language", "text").distinct().mapInArrow(
             partial(_count_parts, vocabulary), "language long, part binary, n long"
         )
+        parts = parts.groupBy("language", "part").agg(F.sum("n").alias("n"))
         with scratch_scope(spark):
-            parts = materialize(parts.groupBy("language", "part").agg(F.sum("n").alias("n")), "parts")
+            parts = materialize(parts, "parts")
             for _ in range(steps):
                 log_probabilities = _reestimate(parts, trie, log_probabilities)
-    n_docs = census["n_docs"].to_numpy()
+    languages, n_docs = census["lang"].to_pylist(), census["n_docs"].to_numpy()
     log_priors = np.log(n_docs / n_docs.sum())
-    return LanguageModel(vocabulary, trie, census["lang"].to_pylist(), log_priors, log_probabilities)
+    return LanguageModel(vocabulary, trie, languages, log_priors, log_probabilities)

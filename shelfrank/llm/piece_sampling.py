@@ -64,7 +64,8 @@ def _sample(
         chances = lattice.backward_chances(weights)
         # A node's last edge also takes what rounding leaves over.
         chances[lattice.edge_bounds[1:] - 1] = np.inf
-        nodes, ends, origin = lattice.last_nodes[which], tokens.cuts[1:][slab], origins[text_of[slab]]
+        nodes, ends = lattice.last_nodes[which], tokens.cuts[1:][slab]
+        origin = origins[text_of[slab]]
         while len(nodes):
             counters = (origin + ends.view(np.uint64)) * GOLDEN_RATIO
             edges = _draw_edges(lattice.edge_bounds[nodes], chances, counters)
@@ -92,7 +93,8 @@ def sample_pieces(
     weights = piece_log_weights(vocabulary, alpha)
     sample = partial(_sample, vocabulary, PieceTrie(vocabulary), weights)
     row_seed = F.xxhash64(F.lit(seed), F.col(key).cast("string"))
-    return with_computed(docs, sample, "piece_ids array<int>, n_pieces long", F.col("text"), row_seed)
+    columns = "piece_ids array<int>, n_pieces long"
+    return with_computed(docs, sample, columns, F.col("text"), row_seed)
 
 
 def _spell(spellings: pa.Array, ids: pa.Array) -> Arrays:

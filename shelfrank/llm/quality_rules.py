@@ -110,8 +110,8 @@ def _weigh_conditions(histogram: Sequence[Row]) -> Iterator[tuple[float, float,
             middle = _two_digits((lower.value + upper.value) // 2)
             threshold = middle if middle > lower.value else upper.value
             gap = (upper.value + 1) / (lower.value + 1)
-            sides = {False: (bad_under, good_under), True: (all_bad - bad_under, all_good - good_under)}
-            for at_least, (bad, good) in sides.items():
+            under, over = (bad_under, good_under), (all_bad - bad_under, all_good - good_under)
+            for at_least, (bad, good) in ((False, under), (True, over)):
                 if bad * all_good > all_bad * good:
                     gain = bad * math.log2(bad * (all_bad + all_good) / (all_bad * (bad + good)))
                     yield gain, gap, good, Condition(feature, at_least, threshold)
@@ -151,13 +151,14 @@ def learn_decision_list(
     A rule must reject more bad than good examples, by two and by ``min_share`` of all examples,
     and must not lose on the pruning third. Learning ends when too few bad examples are left, or
     after ``patience`` rules failed, each on another division of the examples. Among equal gains
-    the threshold in the widest gap wins, then the first feature; among equal prunings, the shortest.
+    the threshold in the widest gap wins, then the first feature; of equal prunings, the shortest.
 
     Null labels and ids are ignored, and an id with several labels takes the lowest. Without bad
     examples the list is empty and only the base rule applies.
     """
     verdicts = labels.groupBy("doc_id").agg((F.min("quality") == 0).alias("is_bad")).dropna()
-    examples = statistics.drop("text", "is_bad").where(f"NOT ({BASE_FAILED})").join(verdicts, "doc_id")
+    passing = statistics.drop("text", "is_bad").where(f"NOT ({BASE_FAILED})")
+    examples = passing.join(verdicts, "doc_id")
     rules: list[Rule] = []
     with scratch_scope(statistics.sparkSession):
         left = materialize(examples, "examples")

@@ -104,7 +104,7 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_window_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words each text loses to earlier documents' 13-word windows; a digest of the rest."""
+    """How many words each text loses to earlier texts' 13-word windows; a digest of the rest."""
     kept_sha256 = F.sha2(F.concat_ws(" ", words_of("text")), 256).alias("kept_sha256")
     cut = remove_repeated_windows(_documents(spark, data_dir))
     return cut.select("doc_id", "n_words", "n_removed", kept_sha256)

@@ -18,7 +18,8 @@ windows AS (
     WINDOW ahead AS (PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
 ),
 judged AS (
-    SELECT *, size = 13 AND coalesce(doc_id > min(doc_id) OVER (PARTITION BY sequence), false) AS seen
+    SELECT *,
+           size = 13 AND coalesce(doc_id > min(doc_id) OVER (PARTITION BY sequence), false) AS seen
     FROM windows
 ),
 marked AS (
@@ -26,7 +27,8 @@ marked AS (
     FROM judged
 )
 SELECT texts.doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
 FROM texts LEFT JOIN marked USING (row_no)
 GROUP BY row_no, texts.doc_id
 """
@@ -37,7 +39,9 @@ windows AS (
     SELECT *, word || ' ' || lead(word) OVER own || ' ' || lead(word, 2) OVER own AS sequence
     FROM words WINDOW own AS (PARTITION BY row_no ORDER BY place)
 ),
-judged AS (SELECT *, count(sequence) OVER (PARTITION BY row_no, sequence) > 1 AS twice FROM windows),
+judged AS (
+    SELECT *, count(sequence) OVER (PARTITION BY row_no, sequence) > 1 AS twice FROM windows
+),
 repeats AS (
     SELECT row_no FROM judged
     QUALIFY bool_or(twice) OVER (PARTITION BY row_no ORDER BY place ROWS 2 PRECEDING)

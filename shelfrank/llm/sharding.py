@@ -23,6 +23,7 @@ ROW_OVERHEAD_BYTES = 8
 POSITION = "decimal(38, 0)"
 TIE_RANGE = 2**32
 PART_BYTES = 256 << 20
+PART_TOLERANCE = 0.25
 MAX_PARTS = 50_000
 PROBES_PER_PASS = 4096
 
@@ -127,10 +128,10 @@ def assign_shards(
         tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total / PART_BYTES)
         per_shard = math.ceil(min(tasks, MAX_PARTS) / n_shards)
         part_bytes = total / (n_shards * per_shard)
-        splitters = _find_splitters(sizes, bins, [
-            (part_bytes * index, part_bytes * (0.25 if index % per_shard else tolerance * per_shard))
-            for index in range(n_shards * per_shard)
-        ])
+        # Only the cuts between shards have to be precise.
+        errors = [tolerance * per_shard, *[PART_TOLERANCE] * (per_shard - 1)] * n_shards
+        wanted = [(part_bytes * index, part_bytes * error) for index, error in enumerate(errors)]
+        splitters = _find_splitters(sizes, bins, wanted)
 
     first_slots = [
         splitter.rows_below - splitters[index - index % per_shard].rows_below

@@ -74,17 +74,21 @@ class TextCnn:
         self.embeddings = random.normal(0, 0.01, shape).astype(np.float32)
         self.embeddings[:-1, 0], self.embeddings[-1] = log_odds, 0
         if 0 < labels.sum() < len(labels):
-            self._train([self._buckets.get_indexer(text) for text in texts], labels, settings, random)
+            rows = [self._buckets.get_indexer(text) for text in texts]
+            self._train(rows, labels, settings, random)
 
     @staticmethod
-    def _word_evidence(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[pd.Index, np.ndarray]:
-        """The shared buckets and their log odds ratios, shrunk to 0 where chance would explain them.
+    def _word_evidence(
+        texts: Sequence[np.ndarray], labels: np.ndarray
+    ) -> tuple[pd.Index, np.ndarray]:
+        """The shared buckets and their log odds ratios, shrunk to 0 where chance explains them.
 
         Starting one dimension from these lets pooling find the telling words of long texts.
         """
         distinct = [np.unique(text) for text in texts]
         buckets, which, seen = np.unique(
-            np.concatenate([np.empty(0, np.int32), *distinct]), return_inverse=True, return_counts=True
+            np.concatenate([np.empty(0, np.int32), *distinct]), return_inverse=True,
+            return_counts=True,
         )
         positive = np.bincount(which, np.repeat(labels, [len(own) for own in distinct]), len(seen))
         rate = (labels.sum() + 1) / (len(labels) + 2)
@@ -137,12 +141,14 @@ class TextCnn:
         settings: CnnSettings,
         random: np.random.Generator,
     ) -> None:
-        """Minimize cross-entropy on balanced batches: Adam, and plain descent for the embeddings."""
+        """Minimize cross-entropy on balanced batches: Adam, but plain descent for embeddings."""
         dense = [self.filters, self.biases, self.weights, self.intercept]
         moments = [np.zeros((2, *values.shape)) for values in dense]
         classes = [np.flatnonzero(labels == label) for label in (0, 1)]
         for step in range(1, settings.steps + 1):
-            batch = np.concatenate([random.choice(own, settings.batch_size // 2) for own in classes])
+            batch = np.concatenate(
+                [random.choice(own, settings.batch_size // 2) for own in classes]
+            )
             rows = np.concatenate([texts[text] for text in batch])
             rows[random.random(len(rows)) < settings.word_dropout] = -1
             strongest = self._strongest(rows, bounds_of([len(texts[text]) for text in batch]))
@@ -152,13 +158,16 @@ class TextCnn:
             at_filters = (errors[:, None, None] * self.weights * (pooled > 0))[..., None]
             at_words = (at_filters * self.filters).reshape(strongest.size, -1)
             gradients = [
-                (at_filters * vectors).sum(axis=(0, 1)) * self._taps + settings.decay * self.filters,
+                (at_filters * vectors).sum(axis=(0, 1)) * self._taps
+                + settings.decay * self.filters,
                 at_filters.sum(axis=(0, 1, 3)),
                 np.tensordot(errors, pooled, 1) + settings.decay * self.weights,
                 errors.sum(keepdims=True),
             ]
             pace = 1 - (step - 1) / settings.steps
-            np.subtract.at(self.embeddings, strongest.ravel(), pace * settings.embedding_rate * at_words)
+            np.subtract.at(
+                self.embeddings, strongest.ravel(), pace * settings.embedding_rate * at_words
+            )
             self.embeddings[-1] = 0
             for values, (mean, square), gradient in zip(dense, moments, gradients):
                 mean += 0.1 * (gradient - mean)

@@ -62,8 +62,8 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
 
     ``n_words`` and ``n_distinct_words`` count runs without ASCII white space, and ``word_chars``
     their code points. ``n_symbols`` counts the characters ``#*$%&|<>``, beside ``n_capitals`` and
-    ``n_digits``. ``n_lines`` counts lines with a word, and ``n_dup_lines`` those equal to an earlier
-    one. ``n_repeat_words`` counts the words in any three-word window that the text has twice.
+    ``n_digits``. ``n_lines`` counts lines with a word, and ``n_dup_lines`` those equal to an
+    earlier one. ``n_repeat_words`` counts the words in three-word windows that the text has twice.
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_PATTERN))

@@ -61,7 +61,9 @@ def fit_toxicity_model(
         labelled = materialize(sizes.join(_verdicts(labels), "doc_id"), "labelled")
         classes = (labelled.where(F.col("toxic") == label) for label in (0, 1))
         chosen = [
-            row for own in classes for row in _choose_examples(own, max_examples // 2, max_bytes // 2)
+            row
+            for own in classes
+            for row in _choose_examples(own, max_examples // 2, max_bytes // 2)
         ]
     wanted = spark.createDataFrame(pa.table(
         list(zip(*chosen)) or [[]] * 3,
@@ -117,4 +119,5 @@ def flag_toxic(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
     sized = materialize(thresholds.select("lang", F.col("threshold").alias(own)), "thresholds")
     threshold = F.coalesce(own, F.lit(DEFAULT_THRESHOLD))
     joined = join_skewed(scored, sized, "lang", "left")
-    return joined.withColumns({"threshold": threshold, "flagged": F.col("score") >= threshold}).drop(own)
+    verdict = {"threshold": threshold, "flagged": F.col("score") >= threshold}
+    return joined.withColumns(verdict).drop(own)

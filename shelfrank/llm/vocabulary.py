@@ -55,7 +55,8 @@ class Vocabulary:
         self.is_text = ~self.is_byte & ~np.any(unspelled, axis=0)
 
         probe = " ﬁ  A\t① "
-        if not self.is_byte.any() or processor.normalize(probe).replace(SPACE_MARK, " ")[1:] != probe:
+        normalized = processor.normalize(probe).replace(SPACE_MARK, " ")
+        if not self.is_byte.any() or normalized != f" {probe}":
             raise ValueError("Expected a model with byte fallback, a leading space and no folding")
 
         spellings = [b""] * len(ids)

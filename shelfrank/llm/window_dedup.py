@@ -55,7 +55,7 @@ class CountMinSketch:
 
 
 def _group(high: np.ndarray, low: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Number equal fingerprints in order: each one's group, and each group's member and least id."""
+    """Number equal fingerprints in order: each one's group, each group's member and least id."""
     order = np.argsort(high)
     is_first = changes(high[order])
     if (changes(low[order]) & ~is_first).any():
@@ -92,7 +92,8 @@ class _Windows:
 
 def _replies(requests: pa.Table, flags: np.ndarray, bounds: np.ndarray) -> Arrays:
     needed = np.logical_or.reduceat(flags, bounds[:-1])
-    return [each.filter(needed) for each in (requests["block"], requests["first"], pack(flags, bounds))]
+    columns = (requests["block"], requests["first"], pack(flags, bounds))
+    return [column.filter(needed) for column in columns]
 
 
 def _sketch_block(size: int, n_slices: int, block: pa.Table) -> Arrays:
@@ -121,7 +122,9 @@ def _send_suspects(size: int, n_slices: int, block: pa.Table, replies: pa.Table)
 
 
 def _find_followers(suspects: pa.Table) -> Arrays:
-    high, low, doc_ids = (unpack(suspects[name], np.int64)[0] for name in ("high", "low", "doc_ids"))
+    high, low, doc_ids = (
+        unpack(suspects[name], np.int64)[0] for name in ("high", "low", "doc_ids")
+    )
     groups, _, first_ids = _group(high, low, doc_ids)
     sent, bounds = unpack(suspects["flags"], bool)
     follows = np.zeros(len(sent), bool)
@@ -166,7 +169,8 @@ def remove_repeated_windows(
     sketches = blocks.ask(partial(_sketch_block, window_words, blocks.n_slices), SKETCH_PART)
     merge = partial(_merge_sketches, sketch_depth, counters_per_window)
     estimates = reply_by_slice(sketches, merge, REPLY)
-    suspects = blocks.ask(partial(_send_suspects, window_words, blocks.n_slices), SUSPECTS, estimates)
+    send = partial(_send_suspects, window_words, blocks.n_slices)
+    suspects = blocks.ask(send, SUSPECTS, estimates)
     followers = reply_by_slice(suspects, _find_followers, REPLY)
     columns = "text binary, n_words long, n_removed long"
     cut = blocks.finish(partial(_cut_block, window_words), columns, followers)

@@ -18,7 +18,9 @@ def corpora(tmp_path_factory) -> dict[str, str]:
     """The folder of each corpus: a sample, and two made-up ones."""
     documents = awkward_documents()
     labels = [(n, n % 2, n % 3 // 2) for n in range(28)] + [(3, 0, 1), (100,), (None, 1, 1)]
-    benchmark = [(1, documents[19][1][:150]), (1, documents[19][1][:150]), (2,), (3, ""), (None, "x" * 40)]
+    benchmark = [
+        (1, documents[19][1][:150]), (1, documents[19][1][:150]), (2,), (3, ""), (None, "x" * 40)
+    ]
     awkward = {"documents": documents, "labels": labels, "benchmark": benchmark}
     return {
         "sample": f"{os.environ['TEST_DATA_DIR']}/sf0.01",

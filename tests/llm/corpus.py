@@ -46,17 +46,23 @@ def awkward_documents() -> list[tuple]:
     """Odd and very long texts, copies, shared passages, and null, extreme and repeated ids."""
     rng = random.Random(1)
     passage, base = prose(rng, 70), prose(rng, 150, "south")
-    texts = [*ODD_TEXTS, base, base, edited(rng, base, 1), edited(rng, base, 2), edited(rng, base, 30)]
+    texts = [
+        *ODD_TEXTS, base, base, edited(rng, base, 1), edited(rng, base, 2), edited(rng, base, 30)
+    ]
     texts += [f"{prose(rng, 30)} {passage} {prose(rng, 30)}" for _ in range(5)]
     texts += [passage, f"{prose(rng, 20)}\n{passage}\n", prose(rng, 30_000)]
     texts += [f"{own} and {own}" for own in [prose(rng, 60, "east")]]
     rows = [
-        (doc_id, text, rng.choice([*SYLLABLES, None]), rng.choice(["web", None]), text and len(text) or 0)
+        (
+            doc_id, text, rng.choice([*SYLLABLES, None]), rng.choice(["web", None]),
+            text and len(text) or 0,
+        )
         for doc_id, text in enumerate(texts)
     ]
     twice = (100, prose(rng, 80), "north")
     return [
-        *rows, twice, twice, (100, prose(rng, 60)), (None, base), (None, prose(rng, 60)), (None, None),
+        *rows, twice, twice, (100, prose(rng, 60)), (None, base), (None, prose(rng, 60)),
+        (None, None),
         (2**63 - 1, passage), (-(2**63), prose(rng, 55)),
     ]
 

@@ -22,8 +22,12 @@ def test_every_stage_takes_effect(spark, tokenizer, tmp_path):
     }
     documents = [*clean, *((doc_id, text, "north") for doc_id, text in planted.items())]
     rows = run(spark, write_corpus(tmp_path, documents=documents, benchmark=[(1, item)])).collect()
-    assert {row.doc_id: row.text for row in rows} == {**{row[0]: row[1] for row in clean}, 104: opening}
-    assert all(row.n_chars == len(row.text) and tokenizer.decode(row.piece_ids) == row.text for row in rows)
+    assert {row.doc_id: row.text for row in rows} == {
+        **{row[0]: row[1] for row in clean}, 104: opening
+    }
+    assert all(
+        row.n_chars == len(row.text) and tokenizer.decode(row.piece_ids) == row.text for row in rows
+    )
 
 
 @pytest.mark.parametrize(("stage", "dropped_ids"), [

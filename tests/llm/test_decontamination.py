@@ -57,14 +57,20 @@ def test_every_match_within_the_budget_is_found(frame, error_rate, block_chars):
 
 def test_the_samples_leaks_are_found_and_nothing_else(rows_from, corpora):
     items = [text for _, text in read_rows(corpora["sample"], "benchmark")]
-    leaks = {row[0] for row in read_rows(corpora["sample"]) if any(item in row[1] for item in items)}
-    assert leaks == {row.doc_id for row in rows_from(benchmark_matches, "sample") if row.contaminated}
+    leaks = {
+        row[0] for row in read_rows(corpora["sample"]) if any(item in row[1] for item in items)
+    }
+    assert leaks == {
+        row.doc_id for row in rows_from(benchmark_matches, "sample") if row.contaminated
+    }
 
 
 def test_null_empty_and_repeated_items_and_documents(rows_from, corpora):
     rows = rows_from(benchmark_matches, "awkward")
     assert len(rows) == len(read_rows(corpora["awkward"]))
-    assert {tuple(row) for row in rows if row.contaminated} == {(19, True, 1, 1, 0), (11, True, 1, None, 0)}
+    assert {
+        tuple(row) for row in rows if row.contaminated
+    } == {(19, True, 1, 1, 0), (11, True, 1, None, 0)}
     assert rows_from(benchmark_matches, "empty") == []
 
 

@@ -35,7 +35,8 @@ REPLACED = {
     "pieces": {"piece_ids"}, "toxicity": {"score", "threshold"}, "language": {"score"},
     "benchmark": {"matches"}, "tokens": {"n_tokens"}, "shards": {"size", "slot"},
     "links": {"class_id"}, "windows": {"n_words", "n_removed"}, "quality": {"n_words", "kept"},
-    "bytes": {"n_removed"}, "language_id": set(), "near_duplicates": set(), "substring_dedup": set(),
+    "bytes": {"n_removed"}, "language_id": set(), "near_duplicates": set(),
+    "substring_dedup": set(),
     "decontamination": set(), "piece_encoding": {"piece_ids"},
 }
 
@@ -66,10 +67,15 @@ def results(spark, frame, vocabulary, corpora):
         "windows": lambda: remove_repeated_windows(docs),
         "quality": quality,
         "bytes": lambda: remove_repeated_bytes(docs),
-        **{name: lambda stage=stage: stage(spark, docs, corpora["awkward"]) for name, stage in STAGES},
+        **{
+            name: lambda stage=stage: stage(spark, docs, corpora["awkward"])
+            for name, stage in STAGES
+        },
     }
     with ThreadPoolExecutor(5) as pool:
-        yield {name: pool.submit(lambda run=run: run().collect()) for name, run in operators.items()}
+        yield {
+            name: pool.submit(lambda run=run: run().collect()) for name, run in operators.items()
+        }
 
 
 @pytest.mark.parametrize("name", REPLACED)

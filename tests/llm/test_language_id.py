@@ -31,7 +31,9 @@ def test_held_out_documents_are_identified(rows_from, corpora):
 
 def test_short_and_shouted_texts_are_identified_from_a_bounded_sample(model, frame):
     rng = random.Random(1)
-    rows = [(n, prose(rng, 6, lang).upper() + "!!", lang) for n, lang in enumerate([*SYLLABLES] * 30)]
+    rows = [
+        (n, prose(rng, 6, lang).upper() + "!!", lang) for n, lang in enumerate([*SYLLABLES] * 30)
+    ]
     assert model.languages == sorted(SYLLABLES)
     assert model.identify(frame(rows)).where("lang_pred != lang OR score < 0.9").isEmpty()
 

@@ -1,4 +1,4 @@
-"""The piece lattice, sampled segmentations and token counts, against enumeration and the tokenizer."""
+"""Lattices, sampled segmentations and token counts, against enumeration and the tokenizer."""
 
 from __future__ import annotations
 
@@ -54,7 +54,9 @@ def test_segmentations_are_drawn_in_proportion_to_their_weight(frame, vocabulary
     sampled = sample_pieces(frame((n, "then, a") for n in range(draws)), vocabulary, alpha)
     seen = Counter(map(tuple, sampled.toArrow()["piece_ids"].to_pylist()))
     ways = segmentations(vocabulary, " then, a")
-    masses = np.array([np.exp(piece_log_weights(vocabulary, alpha)[list(way)].sum()) for way in ways])
+    masses = np.array(
+        [np.exp(piece_log_weights(vocabulary, alpha)[list(way)].sum()) for way in ways]
+    )
     expected = draws * masses / masses.sum()
     assert set(seen) <= set(ways)
     assert (np.abs([seen[way] for way in ways] - expected) < 4.5 * np.sqrt(expected) + 2).all()
@@ -64,7 +66,10 @@ def test_a_draw_depends_on_seed_and_key_but_not_on_partitions(frame, corpora, vo
     docs = frame(read_rows(corpora["sample"])[:60])
 
     def drawn(rows, seed):
-        return {row.doc_id: row.piece_ids for row in sample_pieces(rows, vocabulary, seed=seed).collect()}
+        return {
+            row.doc_id: row.piece_ids
+            for row in sample_pieces(rows, vocabulary, seed=seed).collect()
+        }
 
     assert drawn(docs.coalesce(1), 7) == drawn(docs.repartition(5), 7) != drawn(docs, 8)
 
@@ -83,7 +88,9 @@ def test_every_text_comes_back_here_and_from_the_tokenizer(rows_from, corpora, t
 def test_control_and_null_ids_spell_nothing(spark, vocabulary, tokenizer):
     ids = [tokenizer.bos_id(), *tokenizer.encode("So  be it"), None, tokenizer.eos_id()]
     rows = spark.createDataFrame(pa.table({"piece_ids": [ids, [], None]}))
-    assert [row.decoded for row in decode_pieces(rows, vocabulary).collect()] == ["So  be it", "", None]
+    assert [
+        row.decoded for row in decode_pieces(rows, vocabulary).collect()
+    ] == ["So  be it", "", None]
 
 
 @pytest.mark.parametrize("corpus", CORPORA)
@@ -97,7 +104,9 @@ def test_counts_equal_the_tokenizers(rows_from, corpora, tokenizer, corpus):
 
 @settings(max_examples=4, deadline=None, database=None)
 @given(st.lists(st.text() | st.text(" ▁\n\r;)theinsé漢0"), min_size=150, max_size=150))
-def test_any_text_is_counted_exactly_and_survives_the_round_trip(frame, vocabulary, tokenizer, texts):
+def test_any_text_is_counted_exactly_and_survives_the_round_trip(
+    frame, vocabulary, tokenizer, texts
+):
     counted = count_tokens(frame(enumerate(texts)), vocabulary)
     for row in decode_pieces(sample_pieces(counted, vocabulary), vocabulary).collect():
         assert (row.n_tokens, row.decoded) == (len(tokenizer.encode(row.text)), row.text)

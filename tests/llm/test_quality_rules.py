@@ -22,7 +22,9 @@ def test_statistics_match_sql(rows_from, corpora, corpus):
     rows = rows_from(quality_verdicts, corpus)
     expected = documents.query("documents", BASE_QUALITY_STATISTICS).fetchall()
     assert Counter(row[:7] for row in rows) == Counter(expected)
-    assert all(row.kept == (row.rejected_by is None) and not (row.kept and row.base_failed) for row in rows)
+    assert all(
+        row.kept == (row.rejected_by is None) and not (row.kept and row.base_failed) for row in rows
+    )
 
 
 def test_statistics_of_a_worked_example(frame):
@@ -32,10 +34,17 @@ def test_statistics_of_a_worked_example(frame):
 
 def test_a_conjunction_and_a_second_rule_are_recovered_from_noisy_labels(spark, frame):
     rng = random.Random(0)
-    fixed = {"n_words": 1000, "word_chars": 1000, "n_lines": 10, "n_dup_lines": 0, "n_repeat_words": 0}
+    fixed = {
+        "n_words": 1000, "word_chars": 1000, "n_lines": 10, "n_dup_lines": 0, "n_repeat_words": 0
+    }
     varied = ("n_symbols", "n_capitals", "n_digits", "n_distinct_words")
-    rows = [{"doc_id": n, **fixed, **{name: rng.randrange(100) for name in varied}} for n in range(6000)]
-    good = [not (row["n_symbols"] >= 60 and row["n_capitals"] < 50 or row["n_digits"] >= 90) for row in rows]
+    rows = [
+        {"doc_id": n, **fixed, **{name: rng.randrange(100) for name in varied}} for n in range(6000)
+    ]
+    good = [
+        not (row["n_symbols"] >= 60 and row["n_capitals"] < 50 or row["n_digits"] >= 90)
+        for row in rows
+    ]
     labels = frame([(n, int(good[n] != (rng.random() < 0.02))) for n in range(4000)], "labels")
     statistics = spark.createDataFrame(pa.Table.from_pylist(rows))
 
@@ -48,10 +57,14 @@ def test_a_conjunction_and_a_second_rule_are_recovered_from_noisy_labels(spark,
 
 
 def test_held_out_documents_are_judged_as_labelled(spark, corpora):
-    docs, labels = (read_corpus_table(spark, corpora["sample"], name) for name in ("documents", "labels"))
+    docs, labels = (
+        read_corpus_table(spark, corpora["sample"], name) for name in ("documents", "labels")
+    )
     statistics = with_text_statistics(docs)
     judged = learn_decision_list(statistics, labels.where("doc_id % 4 > 0")).judge(statistics)
-    unseen = judged.where("NOT base_failed").join(labels.where("doc_id % 4 = 0"), "doc_id").collect()
+    unseen = judged.where("NOT base_failed").join(
+        labels.where("doc_id % 4 = 0"), "doc_id"
+    ).collect()
     assert sum(row.kept == row.quality for row in unseen) >= 0.97 * len(unseen)
 
 

@@ -23,13 +23,16 @@ from tests.llm.corpus import edited, prose, read_rows
 
 STRINGS = st.builds(
     lambda part, times, tail: part * times + tail,
-    st.lists(st.integers(1, 3), max_size=9), st.integers(1, 6), st.lists(st.integers(1, 4), max_size=20),
+    st.lists(st.integers(1, 3), max_size=9), st.integers(1, 6),
+    st.lists(st.integers(1, 4), max_size=20),
 )
 
 
 def brute_force(rows: list[tuple], length: int) -> Counter:
     texts = [(row[0], (row[1] or "").encode()) for row in rows]
-    hashes = [[hash(text[n : n + length]) for n in range(len(text) - length + 1)] for _, text in texts]
+    hashes = [
+        [hash(text[n : n + length]) for n in range(len(text) - length + 1)] for _, text in texts
+    ]
     counts = Counter(window for own in hashes for window in own)
     result = Counter()
     for (doc_id, text), own in zip(texts, hashes):
@@ -55,7 +58,9 @@ def test_the_queue_returns_what_it_spilled_in_order_and_cleans_up(tmp_path):
 
 
 @settings(max_examples=60, deadline=None, database=None)
-@given(st.lists(STRINGS, max_size=5), st.sampled_from([2, 200, 300]), st.sampled_from([6000, 1 << 24]))
+@given(
+    st.lists(STRINGS, max_size=5), st.sampled_from([2, 200, 300]), st.sampled_from([6000, 1 << 24])
+)
 def test_suffixes_and_common_prefixes_equal_a_plain_sort(tmp_path_factory, strings, depth, memory):
     strings, suffixes, offset = strings + strings[:1], [], 0
     for string in strings:
@@ -78,7 +83,9 @@ def test_memory_follows_the_budget_and_not_the_shard(tmp_path):
         start, most, count = pa.total_allocated_bytes(), 0, 0
         with Disk(str(tmp_path), 2 << 20) as disk:
             for batch in sort_suffixes(pages, 200, disk):
-                most, count = max(most, pa.total_allocated_bytes() - start), count + len(batch.positions)
+                most, count = max(
+                    most, pa.total_allocated_bytes() - start
+                ), count + len(batch.positions)
         most += tracemalloc.get_traced_memory()[1]
         tracemalloc.stop()
         assert count == 9999 * n_pages and disk.files_written
@@ -98,9 +105,13 @@ def test_hot_passages_and_crowds_in_many_small_shards(frame, length, hot_count):
     rng = random.Random(0)
     passage, base = prose(rng, 15, "east"), prose(rng, 50)
     texts = [f"{prose(rng, 9)} {passage} {prose(rng, 9)}" for _ in range(80)]
-    texts += [edited(rng, base, rng.randint(0, 2)) for _ in range(80)] + texts[:9] + ["ab" * 31, "c" * 60]
+    texts += [
+        edited(rng, base, rng.randint(0, 2)) for _ in range(80)
+    ] + texts[:9] + ["ab" * 31, "c" * 60]
     rows = list(enumerate(texts))
-    cut = remove_repeated_bytes(frame(rows), length, 2000, 200_000, hot_count, block_bytes=3000).collect()
+    cut = remove_repeated_bytes(
+        frame(rows), length, 2000, 200_000, hot_count, block_bytes=3000
+    ).collect()
     assert brute_force(rows, length) == Counter(
         (row.doc_id, row.n_bytes, row.n_removed, len(row.removed_spans),
          hashlib.sha256(row.kept_bytes).hexdigest())
@@ -109,7 +120,9 @@ def test_hot_passages_and_crowds_in_many_small_shards(frame, length, hot_count):
 
 
 def test_spans_and_text_when_a_cut_splits_a_character(frame):
-    cut = remove_repeated_bytes(frame([(1, "1abcdé"), (2, "abcdè2"), (3, None)]), 5).orderBy("doc_id")
+    cut = remove_repeated_bytes(
+        frame([(1, "1abcdé"), (2, "abcdè2"), (3, None)]), 5
+    ).orderBy("doc_id")
     assert [(row.text, [*map(tuple, row.removed_spans)]) for row in cut.collect()] == [
         ("1�", [(1, 6)]), ("�2", [(0, 5)]), (None, []),
     ]

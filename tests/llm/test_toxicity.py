@@ -25,7 +25,10 @@ INSULTS = ["blorf", "snargle", "grütz"]
 @pytest.fixture(scope="module")
 def model(frame):
     rng = random.Random(0)
-    texts = [f"{prose(rng, 30)} {rng.choice(INSULTS) * (n % 8 == 0)} {prose(rng, 30)}" for n in range(900)]
+    texts = [
+        f"{prose(rng, 30)} {rng.choice(INSULTS) * (n % 8 == 0)} {prose(rng, 30)}"
+        for n in range(900)
+    ]
     labels = frame([(n, None, int(n % 8 == 0)) for n in range(900)], "labels")
     return fit_toxicity_model(frame(enumerate(texts)), labels, max_examples=600)
 
@@ -46,7 +49,9 @@ def test_a_score_does_not_depend_on_the_neighboring_texts(model):
 def test_wide_filters_learn_word_order():
     rng = random.Random(2)
     labels = np.arange(600) % 2
-    texts = [f"{prose(rng, 8)} {'go away' if label else 'away go'} {prose(rng, 8)}" for label in labels]
+    texts = [
+        f"{prose(rng, 8)} {'go away' if label else 'away go'} {prose(rng, 8)}" for label in labels
+    ]
     buckets, bounds = hash_words(pa.array(texts))
     model = TextCnn(np.split(buckets, bounds[1:])[:500], labels[:500], CnnSettings())
     assert ((model.scores(buckets, bounds) >= 0.5) == labels)[500:].mean() >= 0.97
@@ -57,7 +62,11 @@ def test_held_out_documents_are_classified(rows_from, corpora):
     rows = rows_from(toxicity_scores, "sample")
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     for label, least in ((0, 0.93), (1, 0.65)):
-        right = [row.predicted == label for row in rows if row.held_out and truth.get(row.doc_id) == label]
+        right = [
+            row.predicted == label
+            for row in rows
+            if row.held_out and truth.get(row.doc_id) == label
+        ]
         assert sum(right) >= least * len(right)
 
 
@@ -84,7 +93,9 @@ def test_odd_and_empty_corpora_keep_their_rows(rows_from, corpora):
 @pytest.mark.parametrize(("labels", "toxic"), [([], False), ([0, 0], False), ([1], True)])
 def test_one_class_gives_one_score_on_its_side(labels, toxic):
     buckets, bounds = hash_words(pa.array(["a b", "a c"]))
-    model = TextCnn(np.split(buckets, bounds[1:])[: len(labels)], np.array(labels, int), CnnSettings())
+    model = TextCnn(
+        np.split(buckets, bounds[1:])[: len(labels)], np.array(labels, int), CnnSettings()
+    )
     (score,) = set(model.scores(buckets, bounds))
     assert (score > 0.5) == toxic
 
@@ -94,7 +105,9 @@ def test_each_language_gets_the_threshold_that_separates_its_classes(spark, fram
     rows = [(lang, scores[toxic], toxic) for lang, scores in ranges.items() for toxic in [0, 1] * 5]
     rows += [("rare", 0.1, 0), ("rare", 0.3, 1)]
     langs, scores, truth = zip(*rows)
-    scored = spark.createDataFrame(pa.table({"doc_id": range(len(rows)), "lang": langs, "score": scores}))
+    scored = spark.createDataFrame(
+        pa.table({"doc_id": range(len(rows)), "lang": langs, "score": scores})
+    )
     labels = frame([(n, None, toxic) for n, toxic in enumerate(truth)], "labels")
     flagged = flag_toxic(scored, calibrate_thresholds(scored, labels)).collect()
     expected = {"shy": 0.3, "loud": 0.701, "plain": 0.5, "rare": 0.5, None: 0.5}

@@ -27,8 +27,12 @@ def test_a_passage_in_a_third_of_all_documents_stays_in_the_first(frame, counter
     rng = random.Random(0)
     passage = prose(rng, 55)
     rows = [(n, f"{prose(rng, 20)} {passage * (n % 3 == 1)} {prose(rng, 20)}") for n in range(600)]
-    cut = remove_repeated_windows(frame(rows), counters_per_window=counters_per_window, block_bytes=5000)
-    expected = duckdb.from_arrow(as_table("documents", rows)).query("documents", REPEATED_WINDOW_REMOVAL)
+    cut = remove_repeated_windows(
+        frame(rows), counters_per_window=counters_per_window, block_bytes=5000
+    )
+    expected = duckdb.from_arrow(as_table("documents", rows)).query(
+        "documents", REPEATED_WINDOW_REMOVAL
+    )
     removed = {row.doc_id: row.n_removed for row in cut.collect()}
     assert removed == {row[0]: row[2] for row in expected.fetchall()}
     assert removed[1] == 0 and removed[4] >= 55
@@ -36,7 +40,9 @@ def test_a_passage_in_a_third_of_all_documents_stays_in_the_first(frame, counter
 
 def test_what_stays_keeps_its_spacing(frame):
     texts = ["a b c", " x\ty a  b\nc\n\nz ", "x\na b c\n", "a b c z", "a b c", "p q r p q r", None]
-    cut = remove_repeated_windows(frame(enumerate(texts)), window_words=3).orderBy("doc_id").collect()
+    cut = remove_repeated_windows(
+        frame(enumerate(texts)), window_words=3
+    ).orderBy("doc_id").collect()
     assert [row.text for row in cut] == ["a b c", " x\ty z ", "x\n", "", "", "p q r p q r", None]
 
 
