@@ -84,12 +84,19 @@ class ItemModel:
         *tables, settings = (read_published(spark, f"{path}/{name}") for name in names)
         return cls(*tables, Settings.from_json(settings.first()[0]))
 
-    def offer(self, visitors: DataFrame, profiles: DataFrame, now_ms: Column) -> DataFrame:
+    def offer(
+        self,
+        visitors: DataFrame,
+        profiles: DataFrame,
+        now_ms: Column,
+        related: DataFrame | None = None,
+    ) -> DataFrame:
         """What each source offers each of the distinct ``visitors``, whose ``profiles`` are given.
 
         An offer has its ``source_rank``, its item's features, and the visitor's preference for the
         item with the ``age_ms`` of their last contact. A popular item that the visitor has touched
         is offered twice, with and without that contact. The result is partitioned by visitor.
+        Pass the result of :func:`strongest_related` as ``related`` if it is known.
         """
         settings = self.settings
 
@@ -98,7 +105,7 @@ class ItemModel:
 
         related, audience = side_by_side(
             visitors.sparkSession,
-            lambda: strongest_related(profiles, self.neighbors, settings),
+            lambda: related or strongest_related(profiles, self.neighbors, settings),
             visitors.count,
         )
         contact = ("user_preference_score", (now_ms - F.col("last_ms")).alias("age_ms"))

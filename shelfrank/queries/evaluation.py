@@ -10,6 +10,7 @@ from shelfrank.plans import breakdowns, experiments
 from shelfrank.plans.backtest import backtest
 from shelfrank.plans.holdout import hold_out_split
 from shelfrank.plans.recommend import LIST_COLUMNS
+from shelfrank.plans.replay import replay_purchases
 from shelfrank.queries import inputs
 from shelfrank.session import side_by_side
 from shelfrank.sources.scratch import materialize
@@ -101,3 +102,8 @@ def segment_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evaluation repeated at four successive split times."""
     return backtest(inputs.events(spark, data_dir), inputs.catalog(spark, data_dir))
+
+
+def live_list_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether lists rebuilt after every action would have shown later purchases in time."""
+    return replay_purchases(inputs.events(spark, data_dir), inputs.catalog(spark, data_dir))

@@ -4,6 +4,7 @@ from shelfrank.queries.inputs_sql import (
     BOTH_ORDERS,
     HAS_IDS,
     LIST_COLUMNS,
+    SIGNALS,
     SIX_METRICS,
     SPLIT,
     STANDARD_RUN,
@@ -194,3 +195,31 @@ def _fold(number: int) -> str:
 
 
 ROLLING_BACKTEST = statement(SPLIT, " UNION ALL ".join(f"({_fold(n)})" for n in (1, 2, 3, 4)))
+
+LIVE_LIST_REPLAY = statement(
+    f"frozen AS ({HOLDOUT_RECOMMENDATIONS})",
+    f"all_signals AS ({statement(SIGNALS, f'FROM signals WHERE {HAS_IDS}')})",
+    SPLIT,
+    """
+    contacts AS (
+        SELECT visitorid, itemid, min(timestamp_ms) AS contact_ms,
+            dense_rank() OVER (ORDER BY visitorid, min(timestamp_ms)) AS moment
+        FROM all_signals SEMI JOIN truth USING (visitorid, itemid)
+        WHERE timestamp_ms > (SELECT timestamp_ms FROM purchases WHERE number = 4 * n // 5)
+        GROUP BY visitorid, itemid),
+    live AS (
+        SELECT moment AS visitorid, itemid, sum(weight) AS preference,
+            (max(max(timestamp_ms)) OVER (PARTITION BY moment) - max(timestamp_ms)) / 86400000
+                AS age_days,
+            row_number() OVER (PARTITION BY moment ORDER BY sum(weight) DESC, itemid) AS place
+        FROM (SELECT DISTINCT visitorid, contact_ms, moment FROM contacts)
+            JOIN all_signals USING (visitorid)
+        WHERE timestamp_ms < contact_ms GROUP BY moment, itemid)""",
+    signals_of("train"),
+    lists_for("(SELECT moment AS visitorid FROM contacts)", pairs="live"),
+    """
+    SELECT c.visitorid, c.itemid, contact_ms, frozen.decision_rank AS frozen_decision_rank,
+        lists.behavioral_rank AS live_behavioral_rank, lists.decision_rank AS live_decision_rank
+    FROM contacts c LEFT JOIN frozen USING (visitorid, itemid)
+        LEFT JOIN lists ON lists.visitorid = moment AND lists.itemid = c.itemid""",
+)

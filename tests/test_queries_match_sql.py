@@ -22,7 +22,7 @@ EXACT = [name for name, sql in STATEMENTS.items() if sql]
 ESTIMATED = sorted(set(STATEMENTS) - set(EXACT) - {"tune_relevance_and_yield"})
 SPLIT_BY_POSITION = [
     "chronological_split", "ground_truth", "first_test_visitors", "offline_evaluation_report",
-    "rolling_backtest", "segment_evaluation", "yield_at_purchase_margin",
+    "rolling_backtest", "segment_evaluation", "yield_at_purchase_margin", "live_list_replay",
 ]
 CASES = [(name, shop) for shop in ("sample", "awkward", "empty") for name in EXACT]
 CASES += [(name, "no_purchases") for name in SPLIT_BY_POSITION]

@@ -93,6 +93,10 @@ SHOPS = {
         ],
     },
 }
+SHOPS["late look"] = {
+    "item_catalog": CATALOG,
+    "shop_events": [*SHOPS["main"]["shop_events"], (NEWCOMER, C, VIEW, 5), (NEWCOMER, B, VIEW, 8)],
+}
 
 
 def two_hits(of_20: int, of_21: int) -> tuple:
@@ -145,6 +149,10 @@ ANSWERS = {
         (3, "baseline", 0, 2, *BEHAVIORAL), (3, "decision", 0, 2, *DECIDED),
         (4, "baseline", 20, *NOBODY), (4, "decision", 20, *NOBODY),
     ]),
+    # The newcomer's look at C comes after the frozen list, and leaves B behind C and A.
+    "live_list_replay": ("late look", "true", [
+        (BROWSER, C, 20, 3, 3, 3), (BROWSER, D, 20, None, None, None), (NEWCOMER, B, 8, 1, 3, 3),
+    ]),
     # The challenger gives A, B, C and D exposures of 1.5, 1 + SECOND, SECOND and 1.
     "exposure_concentration": ("main", "ranker = 'challenger'", [
         ("challenger", 4, 1, 7 / (2 * 4 * (3.5 + 2 * SECOND))),
