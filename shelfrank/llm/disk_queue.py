@@ -44,27 +44,28 @@ class Disk:
 
 
 class Stash:
-    """Pages put aside to be taken once each: in memory if the budget allows, else in one file."""
-
-    def __init__(self, disk: Disk, *pages: pa.RecordBatch):
-        self._disk, self._left = disk, len(pages)
-        self._bytes = sum(page.nbytes for page in pages)
-        self._pages = pages if self._bytes <= disk.free_bytes else None
-        if self._pages:
+    """Rows put aside, in memory if the budget allows, else in a file. Each page is taken once."""
+
+    def __init__(self, disk: Disk, rows: pa.RecordBatch, page_bytes: int | None = None):
+        self._disk, self._bytes = disk, rows.nbytes
+        self._step = max(len(rows) * page_bytes // self._bytes, 1) if page_bytes else len(rows)
+        self.page_starts = np.arange(0, len(rows), self._step)
+        self.page_bytes, self._left = self._bytes / len(self.page_starts), len(self.page_starts)
+        self._rows = rows if self._bytes <= disk.free_bytes else None
+        if self._rows:
             disk.free_bytes -= self._bytes
             return
         self._path = disk.new_file()
         with disk.system.open_output_stream(self._path) as file:
-            with pa.ipc.new_file(file, pages[0].schema) as writer:
-                for page in pages:
-                    writer.write_batch(page)
+            with pa.ipc.new_file(file, rows.schema) as writer:
+                writer.write_table(pa.table(rows), self._step)
 
     def take(self, index: int = 0) -> pa.RecordBatch:
         self._left -= 1
-        if self._pages:
-            page = self._pages[index]
+        if self._rows:
+            page = self._rows.slice(index * self._step, self._step)
             if not self._left:
-                self._pages = None
+                self._rows = None
                 self._disk.free_bytes += self._bytes
             return page
         with self._disk.system.open_input_file(self._path) as file:
@@ -78,7 +79,9 @@ def _by_key(rows: pa.RecordBatch, kind: str) -> pa.RecordBatch:
     if pa.types.is_binary(rows["key"].type):
         return rows.sort_by("key")
     keys = rows["key"].to_numpy()
-    return rows if (keys[1:] >= keys[:-1]).all() else rows.take(np.argsort(keys, kind=kind))
+    if (keys[1:] >= keys[:-1]).all():
+        return rows
+    return pc.take(rows, np.argsort(keys, kind=kind), boundscheck=False)
 
 
 class DiskQueue:
@@ -100,10 +103,8 @@ class DiskQueue:
     def _add_run(self, rows: pa.RecordBatch) -> None:
         if not len(rows):
             return
-        step = max(len(rows) * self._disk.batch_bytes // (rows.nbytes * PAGES_PER_BATCH), 1)
-        starts = range(0, len(rows), step)
-        stash = Stash(self._disk, *(rows.slice(start, step) for start in starts))
-        for index, key in enumerate(rows["key"].take(list(starts)).to_pylist()):
+        stash = Stash(self._disk, rows, self._disk.batch_bytes // PAGES_PER_BATCH + 1)
+        for index, key in enumerate(rows["key"].take(stash.page_starts).to_pylist()):
             heapq.heappush(self._pages, (key, next(self._numbers), stash, index))
 
     def push(self, **columns: np.ndarray | pa.Array) -> None:
@@ -124,8 +125,8 @@ class DiskQueue:
         """The least rows in order: at least one, and at most about a batch."""
         pages, loaded = [], 0
         while self._pages and loaded < self._disk.batch_bytes:
+            loaded += self._pages[0][2].page_bytes
             pages.append(self._next_page())
-            loaded += pages[-1].nbytes
         return self._split(pages, self._pages[0][0] if self._pages else None)
 
     def pop_below(self, limit: int) -> pa.RecordBatch | None:
