@@ -1,0 +1,27 @@
+"""Freeing shuffle files as soon as the query that needed them has written its result."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+CLEANUP_OPTION = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark release the shuffles of each query that ends inside the block.
+
+    Otherwise they stay until some garbage collection, and a job that shuffles a corpus in several
+    steps needs the disk for all of them at once.
+    """
+    if spark.conf.get(CLEANUP_OPTION) == "true":
+        yield
+        return
+    spark.conf.set(CLEANUP_OPTION, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(CLEANUP_OPTION)

@@ -35,6 +35,7 @@ from shelfrank.llm.blocks import BLOCK_BYTES, Blocks, reply_by_slice, slice_hash
 from shelfrank.llm.columns import Arrays, arrow_schema, digest_of
 from shelfrank.llm.disk_queue import Disk, DiskQueue, Stash
 from shelfrank.llm.induced_sort import END, sort_suffixes
+from shelfrank.llm.shuffle_files import releasing_shuffles
 from shelfrank.llm.words import GOLDEN_RATIO, LOW_BYTES, eight_bytes_at, mix
 from shelfrank.shuffles import join_skewed
 from shelfrank.sources.files import Folder
@@ -43,6 +44,7 @@ from shelfrank.sources.scratch import materialize, scratch_path
 SPANS = "array<struct<start: long, end: long>>"
 CENSUS = "slice int, hashes binary, counts binary, owners binary"
 REPEATED = "block int, hashes binary, counts binary, owners binary"
+STRETCHES = "owner long, bytes binary, starts array<long>"
 NO_OWNER = 0
 BYTES_IN_CACHE = 1 << 15
 STRETCH_WINDOWS = 4096
@@ -110,7 +112,8 @@ def _tally(hashes: np.ndarray, counts: np.ndarray, owners: np.ndarray) -> tuple[
 
 def _entries(rows: pa.Table) -> tuple[np.ndarray, ...]:
     hashes, bounds = unpack(rows["hashes"], np.uint64)
-    return hashes, unpack(rows["counts"], np.uint16)[0], unpack(rows["owners"], np.uint32)[0], bounds
+    counts, owners = unpack(rows["counts"], np.uint16)[0], unpack(rows["owners"], np.uint32)[0]
+    return hashes, counts, owners, bounds
 
 
 def _report_repeated(census: pa.Table) -> Arrays:
@@ -155,9 +158,10 @@ class _Router:
         anchors = _Anchors(block, self.length)
         counts, owners = _look_up(replies.filter(pc.field("of_anchors")), anchors.hashes)
         is_hot = counts >= self.hot_count
-        shared, sizes = (counts > 0) & ~is_hot, anchors.ends - anchors.starts
+        shared = (counts > 0) & ~is_hot
+        sizes = (anchors.ends - anchors.starts)[shared]
         owner_at = np.full(len(anchors.data), NO_OWNER, np.uint32)
-        owner_at[ranges(anchors.starts[shared], sizes[shared])] = owners[shared].repeat(sizes[shared])
+        owner_at[ranges(anchors.starts[shared], sizes)] = owners[shared].repeat(sizes)
         positions, hashes = anchors.windows(is_hot)
         owner_at[positions] = _look_up(replies.filter(~pc.field("of_anchors")), hashes)[1]
 
@@ -185,7 +189,9 @@ def _span_lists(starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray) -> pa.
     return as_lists(spans, span_bounds)
 
 
-def _repeats_in_shard(batches: Iterator[pa.RecordBatch], length: int, disk: Disk) -> Iterator[Arrays]:
+def _repeats_in_shard(
+    batches: Iterator[pa.RecordBatch], length: int, disk: Disk
+) -> Iterator[Arrays]:
     """The digests of a shard's stretches, each with the spans that its repeated windows cover."""
     labels: list[Stash] = []
 
@@ -208,12 +214,15 @@ def _repeats_in_shard(batches: Iterator[pa.RecordBatch], length: int, disk: Disk
         bounds, copied = bounds_of(page["size"].to_numpy()), page["copies"].to_numpy() > 1
         found = repeats.pop_below(offset + bounds[-1])
         windows = found["key"].to_numpy() - offset if found else np.empty(0, np.int64)
-        starts, ends = np.r_[windows, bounds[:-1][copied]], np.r_[windows + length, bounds[1:][copied] - 1]
+        starts = np.r_[windows, bounds[:-1][copied]]
+        ends = np.r_[windows + length, bounds[1:][copied] - 1]
         yield page["digest"], _span_lists(*runs(covered(starts, ends, bounds[-1]), bounds), bounds)
         offset += bounds[-1]
 
 
-def _find_repeats(stretches: DataFrame, length: int, shard_bytes: int, memory_bytes: int) -> DataFrame:
+def _find_repeats(
+    stretches: DataFrame, length: int, shard_bytes: int, memory_bytes: int
+) -> DataFrame:
     """The repeated spans of every block, by their positions in it."""
     spark, columns = stretches.sparkSession, f"digest binary, spans {SPANS}"
     folder, schema = Folder(spark, scratch_path(spark, "queues")).uri(), arrow_schema(columns)
@@ -272,8 +281,10 @@ def remove_repeated_bytes(
     replies = anchors.withColumn("of_anchors", F.lit(True)).union(
         windows.withColumn("of_anchors", F.lit(False))
     )
-    stretches = blocks.ask(router.cut_stretches, "owner long, bytes binary, starts array<long>", replies)
-    repeats = _find_repeats(materialize(stretches, "stretches"), min_bytes, shard_bytes, memory_bytes)
+    stretches = blocks.ask(router.cut_stretches, STRETCHES, replies)
+    with releasing_shuffles(docs.sparkSession):
+        stretches = materialize(stretches, "stretches")
+    repeats = _find_repeats(stretches, min_bytes, shard_bytes, memory_bytes)
     columns = f"kept_bytes binary, removed_spans {SPANS}, n_bytes long, n_removed long"
     cut = blocks.finish(_cut_block, columns, repeats)
     return cut.withColumn("text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
