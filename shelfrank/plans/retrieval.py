@@ -194,12 +194,11 @@ class FeatureTables:
 
     def offers(self, settings: Settings = DEFAULTS) -> DataFrame:
         """What :meth:`ItemModel.offer` gives for these tables."""
+        scores = self.preferences.select(*PAIR, "user_preference_score")
         contacts = self.recency.selectExpr(*PAIR, "-age_ms AS last_ms")
         visitors, pairs, items, edges = materialize_all(
             visitors=self.visitors.select("visitorid"),
-            pairs=self.preferences.select(
-                *PAIR, "user_preference_score"
-            ).join(contacts, PAIR, "left"),
+            pairs=scores.join(contacts, PAIR, "left"),
             items=self.items,
             edges=self.edges.where(F.col("strength") > 0),
         )
