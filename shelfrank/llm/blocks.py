@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm.arrays import changes
 from shelfrank.llm.columns import Arrays, arrow_schema, helper_name, with_fields
+from shelfrank.sources.scratch import materialize
 
 BLOCK_BYTES = 4 << 20
 ROW_BYTES = 64
@@ -48,20 +49,30 @@ def _in_order(block: pa.Table) -> pa.Table:
 
 
 class Blocks:
-    """Documents dealt by a hash of id and text, so that copies and sources spread evenly."""
+    """Documents dealt by a hash of id and text, so that copies and sources spread evenly.
+
+    If rows that are equal in both would overfill a block, all rows are dealt by a number instead.
+    They are written out with it, so that it holds in every step and retry.
+    """
 
     def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):
-        size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_BYTES
-        needed = (docs.agg(F.sum(size)).first()[0] or 0) / block_bytes
-        cores = docs.sparkSession.sparkContext.defaultParallelism
-        self.n_slices = max(math.ceil(needed / BLOCKS_PER_SLICE), cores)
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.n_slices * BLOCKS_PER_SLICE))
-        self._rows = docs.select(
-            block.cast("int").alias("block"),
+        rows = docs.select(
+            F.xxhash64("doc_id", "text").alias("lot"),
             F.col("doc_id").cast("long"),
             F.col("text").cast("binary"),
             F.struct("*").withField("text", F.lit("")).alias("others"),
         )
+        size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_BYTES
+        lots = rows.groupBy("lot").agg(F.sum(size).alias("size"), F.max(size).alias("one"))
+        total, repeated = lots.selectExpr("nvl(sum(size), 0)", "nvl(max(size - one), 0)").first()
+        if repeated > block_bytes:
+            numbered = rows.withColumn("lot", F.xxhash64(F.monotonically_increasing_id()))
+            rows = materialize(numbered, "numbered")
+
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        self.n_slices = max(math.ceil(total / block_bytes / BLOCKS_PER_SLICE), cores)
+        block = F.pmod("lot", F.lit(self.n_slices * BLOCKS_PER_SLICE)).cast("int")
+        self._rows = rows.withColumn("block", block).drop("lot")
 
     def ask(
         self, step: Callable[..., Arrays], columns: str, replies: DataFrame | None = None

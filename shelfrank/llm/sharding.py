@@ -21,7 +21,7 @@ from shelfrank.sources.scratch import materialize, scratch_scope
 
 ROW_OVERHEAD_BYTES = 8
 POSITION = "decimal(38, 0)"
-TIE_RANGE = 2**32
+TIE_RANGE = 2**62
 PART_BYTES = 256 << 20
 PART_TOLERANCE = 0.25
 MAX_PARTS = 50_000
@@ -36,6 +36,7 @@ class _Bin:
     greatest: int
     rows_below: int
     bytes_below: int
+    n_rows: int
     n_bytes: int
 
 
@@ -64,17 +65,18 @@ def _histogram(sizes: DataFrame, probes: Sequence[int]) -> list[_Bin]:
     )
     bins, rows_below, bytes_below = [], 0, 0
     for _, least, greatest, n_rows, n_bytes in sorted(counted.collect()):
-        bins.append(_Bin(int(least), int(greatest), rows_below, bytes_below, n_bytes))
+        bins.append(_Bin(int(least), int(greatest), rows_below, bytes_below, n_rows, n_bytes))
         rows_below, bytes_below = rows_below + n_rows, bytes_below + n_bytes
     return bins
 
 
 def _find_splitters(
     sizes: DataFrame, bins: list[_Bin], wanted: Sequence[tuple[float, float]]
-) -> list[_Bin]:
+) -> list[_Bin] | None:
     """For each wanted amount of bytes below and its allowed error, the bin that starts there.
 
-    A cut is settled once a bin starts close enough, or the bin around it is a single position.
+    A cut is settled once a bin starts close enough, or the bin around it is a single row. There is
+    no result if a cut would have to part rows of one position.
     """
     while True:
         below = [each.bytes_below for each in bins]
@@ -85,10 +87,12 @@ def _find_splitters(
             best = min(near, key=lambda each: abs(each.bytes_below - target))
             splitters.append(best)
             kept.update(each.least for each in near)
-            if abs(best.bytes_below - target) > allowed and near[0].least < near[0].greatest:
+            if abs(best.bytes_below - target) > allowed and near[0].n_rows > 1:
                 unsettled.add(near[0])
         if not unsettled:
             return splitters
+        if any(each.least == each.greatest for each in unsettled):
+            return None
         count = max(PROBES_PER_PASS // len(unsettled), 4)
         probes = {
             each.greatest - (each.greatest - each.least) * step // count
@@ -98,24 +102,11 @@ def _find_splitters(
         bins = _histogram(sizes, sorted(kept | probes))
 
 
-def assign_shards(
-    docs: DataFrame, n_shards: int, key: Column | str = "doc_id", tolerance: float = 0.001
-) -> DataFrame:
-    """Add each row's ``size``, its ``shard`` from 0, and its ``slot`` there, gapless from 0.
-
-    Shards and slots follow the whole-numbered ``key``; pass a hash for a shuffled order. A row's
-    size is the UTF-8 bytes of its text, none if it is null, plus ``ROW_OVERHEAD_BYTES``. Each cut
-    misses its ideal place by at most ``tolerance`` times a shard's bytes, or by less than the row
-    that lies across it; so shards can be empty if there are few rows. Null keys come first. Equal
-    keys are ordered by a hash of id and text, which lets a hot key span shards; rows equal in all
-    three stay together.
-
-    No shard has to fit one task: it is cut into parts whose first slots the histogram gives.
-    """
-    if n_shards < 1:
-        raise ValueError("n_shards must be at least 1")
+def _place(
+    docs: DataFrame, n_shards: int, key: Column | str, tie: Column, tolerance: float
+) -> DataFrame | None:
+    """Find the cuts in the order of ``key`` and ``tie`` and exchange the rows; or nothing."""
     spark, position, part = docs.sparkSession, helper_name("position"), helper_name("part")
-    tie = F.pmod(F.xxhash64("doc_id", "text"), F.lit(TIE_RANGE))
     placed = docs.withColumns({
         "size": F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_OVERHEAD_BYTES,
         position: F.coalesce(key, F.lit(-(2**63))).cast(POSITION) * TIE_RANGE + tie,
@@ -123,7 +114,7 @@ def assign_shards(
 
     with scratch_scope(spark):
         sizes = materialize(placed.select(F.col(position).alias("position"), "size"), "sizes")
-        bins = _histogram(sizes, []) or [_Bin(0, 0, 0, 0, 0)]
+        bins = _histogram(sizes, []) or [_Bin(0, 0, 0, 0, 0, 0)]
         total = bins[0].n_bytes
         tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total / PART_BYTES)
         per_shard = math.ceil(min(tasks, MAX_PARTS) / n_shards)
@@ -132,6 +123,8 @@ def assign_shards(
         errors = [tolerance * per_shard, *[PART_TOLERANCE] * (per_shard - 1)] * n_shards
         wanted = [(part_bytes * index, part_bytes * error) for index, error in enumerate(errors)]
         splitters = _find_splitters(sizes, bins, wanted)
+    if not splitters:
+        return None
 
     first_slots = [
         splitter.rows_below - splitters[index - index % per_shard].rows_below
@@ -146,6 +139,30 @@ def assign_shards(
     }).drop(position, part)
 
 
+def assign_shards(
+    docs: DataFrame, n_shards: int, key: Column | str = "doc_id", tolerance: float = 0.001
+) -> DataFrame:
+    """Add each row's ``size``, its ``shard`` from 0, and its ``slot`` there, gapless from 0.
+
+    Shards and slots follow the whole-numbered ``key``; pass a hash for a shuffled order. A row's
+    size is the UTF-8 bytes of its text, none if it is null, plus ``ROW_OVERHEAD_BYTES``. Each cut
+    misses its ideal place by at most ``tolerance`` times a shard's bytes, or by less than the row
+    that lies across it; so shards can be empty if there are few rows. Null keys come first. Equal
+    keys are ordered by a hash of id and text, which lets a hot key span shards. If a cut falls
+    among repeated rows, which no hash tells apart, the rows are first written out with numbers.
+
+    No shard has to fit one task: it is cut into parts whose first slots the histogram gives.
+    """
+    if n_shards < 1:
+        raise ValueError("n_shards must be at least 1")
+    by_content = F.pmod(F.xxhash64("doc_id", "text"), F.lit(TIE_RANGE))
+    if placed := _place(docs, n_shards, key, by_content, tolerance):
+        return placed
+    number = helper_name("number")
+    numbered = materialize(docs.withColumn(number, F.monotonically_increasing_id()), "numbered")
+    return _place(numbered, n_shards, key, F.col(number), tolerance).drop(number)
+
+
 def write_shards(sharded: DataFrame, path: str) -> None:
     """Write a new Parquet folder per shard; its files, read by name, list the slots in order."""
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

@@ -9,6 +9,7 @@ import duckdb
 import numpy as np
 import pytest
 
+from shelfrank.llm.blocks import Blocks
 from shelfrank.llm.queries import repeated_window_removal
 from shelfrank.llm.queries_sql import REPEATED_WINDOW_REMOVAL
 from shelfrank.llm.window_dedup import CountMinSketch, remove_repeated_windows
@@ -38,6 +39,12 @@ def test_a_passage_in_a_third_of_all_documents_stays_in_the_first(frame, counter
     assert removed[1] == 0 and removed[4] >= 55
 
 
+def test_a_row_repeated_for_a_third_of_the_table_is_spread_over_the_blocks(frame):
+    blocks = Blocks(frame((None, "same") if n % 3 == 0 else (n, "own") for n in range(3000)), 8000)
+    sizes = [row.n for row in blocks.ask(lambda block: [[len(block)]], "n long").collect()]
+    assert sum(sizes) == 3000 and max(sizes) < 200
+
+
 def test_what_stays_keeps_its_spacing(frame):
     texts = ["a b c", " x\ty a  b\nc\n\nz ", "x\na b c\n", "a b c z", "a b c", "p q r p q r", None]
     cut = remove_repeated_windows(
