@@ -54,6 +54,12 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def chunks(values: pa.Array) -> Iterator[slice]:
+    """Consecutive texts or lists of together about ``CHUNK_BYTES`` bytes or elements."""
+    measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    return slabs(bounds_of(measure(values).fill_null(0).to_numpy()), CHUNK_BYTES)
+
+
 def with_computed(
     rows: DataFrame, compute: Callable[..., Arrays], columns: str, *inputs: Column
 ) -> DataFrame:
@@ -67,9 +73,7 @@ def with_computed(
     @F.arrow_udf(columns)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            first = batch.field(0)
-            measure = pc.list_value_length if pa.types.is_list(first.type) else pc.binary_length
-            for chunk in slabs(bounds_of(measure(first).fill_null(0).to_numpy()), CHUNK_BYTES):
+            for chunk in chunks(batch.field(0)):
                 arrays = compute(*batch[chunk].flatten())
                 yield pa.record_batch(list(arrays), schema=schema).to_struct_array()
 

@@ -26,7 +26,8 @@ class Disk:
         self.batch_bytes = max(memory_bytes // BATCHES_IN_MEMORY, 1)
         self.free_bytes = memory_bytes
         self.files_written = 0
-        self._uri = f"{parent.rstrip('/')}/spill-{uuid.uuid4().hex}"
+        parent = parent.replace("s3a://", "s3://").rstrip("/")
+        self._uri = f"{parent}/spill-{uuid.uuid4().hex}"
 
     def __enter__(self) -> Disk:
         return self

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm.arrays import slabs
-from shelfrank.llm.columns import CHUNK_BYTES, Arrays, with_computed
+from shelfrank.llm.columns import CHUNK_BYTES, Arrays, chunks, with_computed
 from shelfrank.llm.lattice import LONGEST_RUN_BYTES, Lattice, PieceTrie
 from shelfrank.llm.vocabulary import Vocabulary
 from shelfrank.sources.scratch import materialize, scratch_scope
@@ -87,7 +87,7 @@ class LanguageModel:
 def _count_parts(
     vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (whole[chunk] for whole in batches for chunk in chunks(whole["text"])):
         languages = batch["language"].to_numpy()
         for strings, which, text_of in _lettered_parts(vocabulary, batch["text"]):
             pairs, counts = np.unique(languages[text_of] * len(strings) + which, return_counts=True)
