@@ -116,12 +116,16 @@ def _judge(candidates: DataFrame, settings: JoinSettings) -> DataFrame:
     visits = spread(candidates, "key").select("*", F.inline("homes")).withColumn("number", parts)
     own, other = F.col("part"), F.struct("home", F.col("number").alias("part"))
     low, high = F.least(own, other), F.greatest(own, other)
+    # A crowd's tiles are the largest, so they are dealt to the tasks in turn and not by chance.
+    n_tasks = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    turn = F.shiftright(high.part * (high.part + 1), 1) + low.part
     sent = visits.select(
+        F.pmod(F.hash(low.home, high.home) + turn, F.lit(n_tasks)).cast("int").alias("task"),
         F.concat_ws(" ", low.home, low.part, high.home, high.part).alias("tile"),
         F.when(own < other, -1).when(own > other, 1).otherwise(0).alias("side"),
         "key", "copies", F.col("text").cast("binary"),
     )
-    return sent.groupBy("tile").applyInArrow(
+    return sent.repartitionById(n_tasks, "task").groupBy("task", "tile").applyInArrow(
         lambda tile: _judge_tile(settings, tile), "key long, links long, reaches long"
     )
 
@@ -142,7 +146,8 @@ def _linked_rows(docs: DataFrame, settings: JoinSettings) -> DataFrame:
         sets = texts.select("key", "tokens", "sketch", "votes")
         groups = candidate_groups(sets, settings.threshold, settings.recall, settings.bucket_limit)
         candidates = _place(materialize(groups, "groups"), texts, settings.part_rows)
-        judged = materialize(_judge(candidates.join(keyed, ["doc_id", "digest"]), settings), "judged")
+        with_texts = candidates.join(keyed, ["doc_id", "digest"])
+        judged = materialize(_judge(with_texts, settings), "judged")
 
         forest = judged.where("key != reaches").select("key", "reaches").distinct().toDF(*EDGE)
         components = connected_components(forest).selectExpr("itemid AS key", "component_id")
