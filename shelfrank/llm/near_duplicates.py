@@ -1,35 +1,28 @@
 """A self-join of documents on the Jaccard similarity of their word shingles.
 
 Equal texts are joined once, with their number of copies. ``chosen_paths`` finds groups of
-candidates, and their shingle sets are then compared exactly, in tiles. Every text has one home,
-shared with the texts that it most likely resembles, and a tile pairs a part of one home with a part
-of another. So each pair is judged in one tile however many groups hold it, a crowd of near copies
-is spread over many tasks, and a tile returns one row per text and never one per pair.
+candidates, ``link_counts`` verifies them exactly, and the connected texts form a class. No step
+makes a row for each pair.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.graph.components import connected_components
-from shelfrank.llm.arrays import bounds_of, changes, rows_of
-from shelfrank.llm.chosen_paths import EMBEDDING, candidate_groups, embed, merge_labels
-from shelfrank.llm.columns import Arrays, digest_of, helper_name, row_key, with_computed, with_found
-from shelfrank.llm.words import WORD_PATTERN, Words, window_hashes, window_starts
+from shelfrank.llm.chosen_paths import EMBEDDING, candidate_groups, embed
+from shelfrank.llm.columns import digest_of, helper_name, row_key, with_computed, with_found
+from shelfrank.llm.link_counts import LinkCounter
+from shelfrank.llm.shingles import Similarity
+from shelfrank.llm.words import WORD_PATTERN
 from shelfrank.operators.cooccurrence import EDGE
-from shelfrank.shuffles import join_skewed, spread
+from shelfrank.shuffles import join_skewed
 from shelfrank.sources.scratch import materialize, scratch_path, scratch_scope
 
-PART_BYTES = 4 << 20
-CELLS_AT_ONCE = 1 << 22
-
 
 @dataclass(frozen=True)
 class JoinSettings:
@@ -51,115 +44,54 @@ class JoinSettings:
             raise ValueError("threshold must be in (0, 1] and recall in (0, 1)")
 
 
-def _shingles(texts: pa.Array | pa.ChunkedArray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The 64-bit hashes of each text's shingles, and their bounds. A short text is one shingle."""
-    words = Words(texts)
-    missing = np.maximum(size - np.diff(words.bounds), 0)
-    hashes = np.insert(words.hashes(), words.bounds[1:].repeat(missing), 0)
-    starts, bounds = window_starts(words.bounds + bounds_of(missing), size)
-    return window_hashes(hashes, size)[starts], bounds
-
-
-def _embed_texts(size: int, texts: pa.Array) -> Arrays:
-    return embed(*_shingles(texts, size))
-
-
-def _overlaps(elements: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The number of elements that any two different sets share, and each set's size."""
-    n_sets = len(bounds) - 1
-    cells = np.sort(np.unique(elements, return_inverse=True)[1] * n_sets + rows_of(bounds))
-    columns, rows = np.divmod(cells[changes(cells)], n_sets)
-    sizes, is_shared = np.bincount(rows), np.bincount(columns)[columns] > 1
-    columns, rows = np.cumsum(changes(columns[is_shared])) - 1, rows[is_shared]
-    shared, step = np.zeros((n_sets, n_sets), np.int64), max(CELLS_AT_ONCE // n_sets, 1)
-    for first in range(0, columns.max(initial=-1) + 1, step):
-        own = slice(*np.searchsorted(columns, [first, first + step]))
-        holds = np.zeros((n_sets, columns[own][-1] - first + 1), np.float32)
-        holds[rows[own], columns[own] - first] = 1
-        shared += (holds @ holds.T).astype(np.int64)
-    return shared, sizes
-
-
-def _judge_tile(settings: JoinSettings, tile: pa.Table) -> pa.Table:
-    """For each text that is linked in a tile: its links there, and the least key it reaches."""
-    tile = tile.take(np.unique(tile["key"], return_index=True)[1])
-    keys, copies, sides = (tile[name].to_numpy() for name in ("key", "copies", "side"))
-    shared, sizes = _overlaps(*_shingles(tile["text"], settings.shingle_words))
-    threshold = Fraction(settings.threshold).limit_denominator()
-    united = sizes[:, None] + sizes - shared
-    linked = shared * threshold.denominator >= united * threshold.numerator
-    linked &= sides[:, None] == -sides
-    np.fill_diagonal(linked, False)
-    labels = merge_labels(np.arange(len(keys)), *np.nonzero(linked))
-    links = linked @ copies
-    return pa.table({"key": keys, "links": links, "reaches": keys[labels]}).filter(links > 0)
-
-
-def _place(groups: DataFrame, texts: DataFrame, part_rows: int) -> DataFrame:
-    """For each candidate, its own ``part`` and the ``homes`` of all that share a group with it."""
-    homes = groups.groupBy("key").agg(F.min("leader").alias("home"))
-    homes = materialize(homes.join(texts.drop("tokens", "sketch", "votes"), "key"), "homes")
-    load = F.greatest(F.count("*") / part_rows, F.sum("n_bytes") / PART_BYTES)
-    sizes = homes.groupBy("home").agg(F.ceil(load).alias("n_parts"))
-    placed = materialize(join_skewed(homes, sizes, "home"), "placed")
-    present = groups.join(placed, "key").select("leader", "home", "n_parts").distinct()
-    visits = join_skewed(groups, present, "leader").groupBy("key")
-    part = F.struct("home", F.pmod(F.xxhash64("digest"), "n_parts").alias("part"))
-    return placed.select("key", "doc_id", "digest", "copies", part.alias("part")).join(
-        visits.agg(F.collect_set(F.struct("home", "n_parts")).alias("homes")), "key"
+def _distinct_texts(keyed: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each different text's ``key``, embedding, least ``doc_id`` and number of ``copies``."""
+    embedded = with_computed(
+        keyed, lambda texts: embed(*similarity.shingles(texts)), EMBEDDING, F.col("text")
+    )
+    texts = embedded.groupBy("digest", "tokens", "sketch", "votes").agg(
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
     )
+    return materialize(texts.withColumn("key", F.monotonically_increasing_id()), "texts")
 
 
-def _judge(candidates: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Send each candidate's text to its tiles, on side -1 or 1, or 0 where a part meets itself."""
-    parts = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))
-    visits = spread(candidates, "key").select("*", F.inline("homes")).withColumn("number", parts)
-    own, other = F.col("part"), F.struct("home", F.col("number").alias("part"))
-    low, high = F.least(own, other), F.greatest(own, other)
-    # A crowd's tiles are the largest, so they are dealt to the tasks in turn and not by chance.
-    n_tasks = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    turn = F.shiftright(high.part * (high.part + 1), 1) + low.part
-    sent = visits.select(
-        F.pmod(F.hash(low.home, high.home) + turn, F.lit(n_tasks)).cast("int").alias("task"),
-        F.concat_ws(" ", low.home, low.part, high.home, high.part).alias("tile"),
-        F.when(own < other, -1).when(own > other, 1).otherwise(0).alias("side"),
-        "key", "copies", F.col("text").cast("binary"),
-    )
-    return sent.repartitionById(n_tasks, "task").groupBy("task", "tile").applyInArrow(
-        lambda tile: _judge_tile(settings, tile), "key long, links long, reaches long"
+def _classes(texts: DataFrame, counts: DataFrame) -> DataFrame:
+    """``class_id`` and ``n_links`` for the ``digest`` of each text with a link or a copy."""
+    forest = counts.where("key != reaches").select("key", "reaches").distinct().toDF(*EDGE)
+    components = connected_components(forest).selectExpr("itemid AS key", "component_id")
+    links = counts.groupBy("key").agg(F.sum("links").alias("links")).join(components, "key")
+    linked = texts.join(links, "key", "left").selectExpr(
+        "digest", "doc_id", "coalesce(component_id, key) AS component",
+        "coalesce(links, 0) + copies - 1 AS n_links",
     )
+    linked = materialize(linked.where("n_links > 0"), "linked")
+    names = linked.groupBy("component").agg(F.min("doc_id").alias("class_id"))
+    return join_skewed(linked, names, "component").select("digest", "class_id", "n_links")
 
 
 def _linked_rows(docs: DataFrame, settings: JoinSettings) -> DataFrame:
-    """``class_id`` and ``n_links`` for each ``doc_id`` and ``digest`` that has a link."""
+    """Per ``doc_id`` and ``digest`` with a link: ``class_id``, ``n_links`` and row ``count``."""
+    similarity = Similarity(
+        settings.shingle_words, Fraction(settings.threshold).limit_denominator()
+    )
     keyed = docs.select("doc_id", digest_of("text").alias("digest"), "text")
     keyed = keyed.where(F.col("doc_id").isNotNull() & F.col("text").rlike(WORD_PATTERN))
-    embed_texts = partial(_embed_texts, settings.shingle_words)
-    texts = with_computed(keyed, embed_texts, EMBEDDING, F.col("text")).groupBy(
-        "digest", F.octet_length("text").alias("n_bytes"), "tokens", "sketch", "votes"
-    ).agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
 
     spark = docs.sparkSession
     result_path = scratch_path(spark, "classes")
     with scratch_scope(spark):
-        texts = materialize(texts.withColumn("key", F.monotonically_increasing_id()), "texts")
+        texts = _distinct_texts(keyed, similarity)
         sets = texts.select("key", "tokens", "sketch", "votes")
         groups = candidate_groups(sets, settings.threshold, settings.recall, settings.bucket_limit)
-        candidates = _place(materialize(groups, "groups"), texts, settings.part_rows)
-        with_texts = candidates.join(keyed, ["doc_id", "digest"])
-        judged = materialize(_judge(with_texts, settings), "judged")
-
-        forest = judged.where("key != reaches").select("key", "reaches").distinct().toDF(*EDGE)
-        components = connected_components(forest).selectExpr("itemid AS key", "component_id")
-        links = judged.groupBy("key").agg(F.sum("links").alias("links")).join(components, "key")
-        linked = texts.join(links, "key", "left").selectExpr(
-            "digest", "doc_id", "coalesce(component_id, key) AS component",
-            "coalesce(links, 0) + copies - 1 AS n_links",
-        )
-        linked = materialize(linked.where("n_links > 0"), "linked")
-        names = linked.groupBy("component").agg(F.min("doc_id").alias("class_id"))
-        classes = join_skewed(linked, names, "component").select("digest", "class_id", "n_links")
-        result = join_skewed(keyed.select("doc_id", "digest"), classes, "digest").distinct()
+        groups = materialize(groups, "groups")
+
+        wanted = texts.join(groups, "key", "left_semi").select("key", "doc_id", "digest", "copies")
+        fetched = join_skewed(keyed, wanted, ["doc_id", "digest"]).distinct()
+        counts = LinkCounter(groups, fetched, similarity, settings.part_rows).counts()
+        classes = _classes(texts, materialize(counts, "counts"))
+
+        rows = keyed.groupBy("doc_id", "digest").count()
+        result = join_skewed(rows, classes, "digest")
         result.write.parquet(result_path)
     return spark.read.schema(result.schema).parquet(result_path)
 
@@ -172,14 +104,18 @@ def link_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     Repeated rows are linked like any copies. A row without words or without an id has no links,
     and its own id as class.
     """
-    return with_found(docs, _linked_rows(docs, settings)).withColumns({
+    return with_found(docs, _linked_rows(docs, settings).drop("count")).withColumns({
         "class_id": F.coalesce("class_id", "doc_id"), "n_links": F.coalesce("n_links", F.lit(0)),
     })
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """Keep the document with the least id of each class, and one of rows equal in id and text."""
+    """Keep the rows without links, and of each class the one with the least id, once."""
     key = helper_name("key")
-    later = _linked_rows(docs, settings).where("doc_id != class_id")
-    later = later.select(F.struct("doc_id", "digest").alias(key))
-    return docs.withColumn(key, row_key()).join(later, key, "anti").dropDuplicates([key]).drop(key)
+    keyed = docs.withColumn(key, row_key())
+    linked = _linked_rows(docs, settings).withColumn(key, F.struct("doc_id", "digest"))
+    kept = join_skewed(keyed, linked.where("doc_id != class_id OR count > 1"), key, "anti")
+    repeated = linked.where("doc_id = class_id AND count > 1")
+    if not repeated.isEmpty():
+        kept = kept.union(join_skewed(keyed, repeated, key, "semi").dropDuplicates([key]))
+    return kept.drop(key)

@@ -5,13 +5,17 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from shelfrank.llm.chosen_paths import RecallAccount
+from shelfrank.llm.link_counts import LinkCounter
 from shelfrank.llm.near_duplicates import JoinSettings, link_near_duplicates
 from shelfrank.llm.queries import near_duplicate_classes
+from shelfrank.llm.shingles import Similarity
 from shelfrank.llm.words import WORD_PATTERN
 from tests.llm.corpus import edited, prose, read_rows
 
@@ -69,6 +73,18 @@ def test_pairs_exactly_at_the_threshold_are_found_with_the_wanted_recall(frame,
     assert len(found) >= recall * 400
 
 
+def test_a_crowd_of_slight_edits_is_counted_without_comparing_its_pairs(spark):
+    rng, size = random.Random(0), 3000
+    base = prose(rng, 150)
+    crowd = [edited(rng, base, 1) for _ in range(size)] + [edited(rng, base, 40)]
+    texts = spark.createDataFrame(pa.table({"key": range(size + 1), "text": crowd}))
+    texts = texts.selectExpr("*", "sha2(text, 256) AS digest", "1L AS copies")
+    groups = texts.selectExpr("0L AS leader", "key")
+    counter = LinkCounter(groups, texts, Similarity(5, Fraction(4, 5)), part_rows=50)
+    assert counter.tiles.count() < 1.1 * size
+    assert sorted(counter.counts().collect()) == [(key, size - 1, 0) for key in range(size)]
+
+
 def test_deeper_runs_call_for_more_runs():
     account = RecallAccount(0.8, 0.999)
     planned = account.runs_needed([])
