@@ -18,6 +18,7 @@ from shelfrank.llm.chosen_paths import EMBEDDING, candidate_groups, embed
 from shelfrank.llm.columns import digest_of, helper_name, row_key, with_computed, with_found
 from shelfrank.llm.link_counts import LinkCounter
 from shelfrank.llm.shingles import Similarity
+from shelfrank.llm.shuffle_files import releasing_shuffles
 from shelfrank.llm.words import WORD_PATTERN
 from shelfrank.operators.cooccurrence import EDGE
 from shelfrank.shuffles import join_skewed
@@ -79,7 +80,7 @@ def _linked_rows(docs: DataFrame, settings: JoinSettings) -> DataFrame:
 
     spark = docs.sparkSession
     result_path = scratch_path(spark, "classes")
-    with scratch_scope(spark):
+    with scratch_scope(spark), releasing_shuffles(spark):
         texts = _distinct_texts(keyed, similarity)
         sets = texts.select("key", "tokens", "sketch", "votes")
         groups = candidate_groups(sets, settings.threshold, settings.recall, settings.bucket_limit)
