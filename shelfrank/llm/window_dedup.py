@@ -13,6 +13,7 @@ documents is sent once per block. Nothing is broadcast or collected.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -33,24 +34,25 @@ SUSPECTS = "slice int, first long, flags binary, high binary, low binary, doc_id
 
 
 class CountMinSketch:
-    """``depth`` rows of ``width`` counters; a 32-bit address picks one counter in each row."""
+    """``depth`` rows of ``width`` counters that stop at 255. An address picks one in each row."""
 
     def __init__(self, depth: int, width: int):
-        self._counters = np.zeros((depth, width), np.uint32)
+        self._counters = np.zeros((depth, width), np.uint8)
 
-    def _cells(self, addresses: np.ndarray):
+    def _cells(self, addresses: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         depth, width = self._counters.shape
-        spread = mix(addresses.astype(np.uint64))
         for row, factor in zip(self._counters, odd_factors(depth)):
-            yield row, ((spread * factor >> 32) * np.uint64(width) >> 32).view(np.int64)
+            yield row, ((addresses * factor >> 32) * np.uint64(width) >> 32).view(np.int64)
 
     def merge(self, addresses: np.ndarray, counts: np.ndarray) -> None:
-        """Add sketches that are given sparsely, as the addresses they touch and by how much."""
+        """Add sketches that are given sparsely, as the 32-bit hashes they touch and by how much."""
         for row, cells in self._cells(addresses):
-            np.add.at(row, cells, counts.astype(np.uint32))
+            sums = row.astype(np.uint32)
+            np.add.at(sums, cells, counts.astype(np.uint32))
+            row[:] = np.minimum(sums, 255, out=sums)
 
     def estimate(self, addresses: np.ndarray) -> np.ndarray:
-        """At least the total count of each address."""
+        """At least the total count of each address, or 255."""
         return np.min([row[cells] for row, cells in self._cells(addresses)], axis=0)
 
 
