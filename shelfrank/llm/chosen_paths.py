@@ -29,7 +29,10 @@ N_TOKENS = 128
 N_VOTES = 64
 EMBEDDING = "tokens binary, sketch binary, votes long"
 VALUES_IN_CACHE = 1 << 16
-USUAL_DEPTH = 3
+# A bucket that is still large after one split owes that to a common passage, and shrinks slowly. So
+# it is split this many times before its parts are counted again.
+LATER_SPLITS = 3
+# A large bucket is a crowd if its mean similarity reaches this share of the threshold.
 CROWD_SHARE = 0.8
 
 
@@ -84,7 +87,7 @@ class RecallAccount:
 
     def runs_needed(self, depths: list[int]) -> int:
         """How many more runs reach the recall, if they go as deep as the deepest so far."""
-        more, expected = 0, max(depths, default=USUAL_DEPTH)
+        more, expected = 0, max(depths, default=1 + LATER_SPLITS)
         while self.missed(depths + [expected] * more) > self._allowed:
             more += 1
         return more
@@ -97,11 +100,10 @@ def _split(members: DataFrame, threshold: float) -> DataFrame:
     branches = F.sequence(F.lit(1), one_more.cast("int") + int(sure))
     place = F.pmod(F.xxhash64("path", "branch"), F.lit(N_TOKENS)).cast("int")
     path = F.xxhash64("path", "branch", F.substring("tokens", 4 * place + 1, F.lit(4)))
-    branched = members.withColumn("branch", F.explode(branches))
-    return branched.select("key", "votes", "run", path.alias("path"))
+    return members.withColumn("branch", F.explode(branches)).withColumn("path", path)
 
 
-def _survey(large: DataFrame, threshold: float) -> DataFrame:
+def _assess(large: DataFrame, threshold: float) -> DataFrame:
     """For each bucket, its least key as ``leader``, and whether it ``is_crowd``.
 
     Two sets' votes correlate by their similarity, so the mean square of a bucket's average votes
@@ -149,16 +151,17 @@ def candidate_groups(
         depths += [0] * more
         members = sets.withColumn("run", F.explode(F.lit(active))).withColumn("path", F.col("run"))
         while active:
-            for run in active:
-                depths[run] += 1
-            parts = _split(members, threshold)
+            for _ in range(LATER_SPLITS if depths[active[0]] else 1):
+                members = _split(members, threshold)
+                depths = [depth + (run in active) for run, depth in enumerate(depths)]
+            parts = members.select("key", "votes", "run", "path")
             sizes = parts.groupBy("path").agg(F.count("*").alias("size")).where("size > 1")
             buckets = materialize(join_skewed(parts, sizes, "path"), "buckets")
             small.append(buckets.where(F.col("size") <= bucket_limit).select("path", "key"))
             large = buckets.where(F.col("size") > bucket_limit)
             if large.isEmpty():
                 break
-            verdicts = materialize(_survey(large, threshold), "verdicts")
+            verdicts = materialize(_assess(large, threshold), "verdicts")
             judged = join_skewed(large, verdicts.select("path", "leader", "is_crowd"), "path")
             crowds.append(judged.where("is_crowd").select("leader", "key"))
             members = judged.where("NOT is_crowd").select("key", "run", "path").join(sets, "key")
