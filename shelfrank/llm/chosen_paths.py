@@ -16,7 +16,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm.arrays import bounds_of, pack, slabs, unpack
@@ -93,14 +93,23 @@ class RecallAccount:
         return more
 
 
-def _split(members: DataFrame, threshold: float) -> DataFrame:
-    """Send each member on along every token that its bucket's ``path`` chooses."""
+def _split(members: DataFrame, threshold: float, times: int) -> DataFrame:
+    """Send each member on along every token that its bucket's ``path`` chooses, so many times."""
     sure, extra = divmod(1 / threshold, 1)
-    one_more = F.pmod(F.xxhash64("path"), F.lit(1 << 20)) < extra * (1 << 20)
-    branches = F.sequence(F.lit(1), one_more.cast("int") + int(sure))
-    place = F.pmod(F.xxhash64("path", "branch"), F.lit(N_TOKENS)).cast("int")
-    path = F.xxhash64("path", "branch", F.substring("tokens", 4 * place + 1, F.lit(4)))
-    return members.withColumn("branch", F.explode(branches)).withColumn("path", path)
+
+    def follow(path: Column, branch: Column) -> Column:
+        place = F.pmod(F.xxhash64(path, branch), F.lit(N_TOKENS)).cast("int")
+        return F.xxhash64(path, branch, F.substring("tokens", 4 * place + 1, F.lit(4)))
+
+    def onward(path: Column) -> Column:
+        one_more = F.pmod(F.xxhash64(path), F.lit(1 << 20)) < extra * (1 << 20)
+        branches = F.sequence(F.lit(1), one_more.cast("int") + int(sure))
+        return F.transform(branches, lambda branch: follow(path, branch))
+
+    paths = F.array("path")
+    for _ in range(times):
+        paths = F.flatten(F.transform(paths, onward))
+    return members.select("key", "votes", "run", F.explode(paths).alias("path"))
 
 
 def _assess(large: DataFrame, threshold: float) -> DataFrame:
@@ -151,10 +160,9 @@ def candidate_groups(
         depths += [0] * more
         members = sets.withColumn("run", F.explode(F.lit(active))).withColumn("path", F.col("run"))
         while active:
-            for _ in range(LATER_SPLITS if depths[active[0]] else 1):
-                members = _split(members, threshold)
-                depths = [depth + (run in active) for run, depth in enumerate(depths)]
-            parts = members.select("key", "votes", "run", "path")
+            times = LATER_SPLITS if depths[active[0]] else 1
+            depths = [depth + times * (run in active) for run, depth in enumerate(depths)]
+            parts = materialize(_split(members, threshold, times), "parts")
             sizes = parts.groupBy("path").agg(F.count("*").alias("size")).where("size > 1")
             buckets = materialize(join_skewed(parts, sizes, "path"), "buckets")
             small.append(buckets.where(F.col("size") <= bucket_limit).select("path", "key"))
