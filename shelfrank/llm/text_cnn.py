@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -32,6 +33,7 @@ class CnnSettings:
     maxima: int = 2
     steps: int = 500
     batch_size: int = 32
+    long_text_words: int = 4000
     learning_rate: float = 0.05
     embedding_rate: float = 0.5
     decay: float = 0.0005
@@ -145,13 +147,20 @@ class TextCnn:
         dense = [self.filters, self.biases, self.weights, self.intercept]
         moments = [np.zeros((2, *values.shape)) for values in dense]
         classes = [np.flatnonzero(labels == label) for label in (0, 1)]
-        for step in range(1, settings.steps + 1):
-            batch = np.concatenate(
-                [random.choice(own, settings.batch_size // 2) for own in classes]
-            )
+        # Very long texts are drawn less often, and take the place of steps if they are the rule.
+        lengths = np.array(list(map(len, texts)))
+        odds = 1 / np.maximum(lengths, settings.long_text_words)
+        chances = [odds[own] / odds[own].sum() for own in classes]
+        mean_length = np.mean([lengths[own] @ chance for own, chance in zip(classes, chances)])
+        steps = math.ceil(settings.steps / max(mean_length / settings.long_text_words, 1))
+        for step in range(1, steps + 1):
+            batch = np.concatenate([
+                random.choice(own, settings.batch_size // 2, p=chance)
+                for own, chance in zip(classes, chances)
+            ])
             rows = np.concatenate([texts[text] for text in batch])
             rows[random.random(len(rows)) < settings.word_dropout] = -1
-            strongest = self._strongest(rows, bounds_of([len(texts[text]) for text in batch]))
+            strongest = self._strongest(rows, bounds_of(lengths[batch]))
             vectors, pooled, scores = self._forward(strongest)
 
             errors = (scores - labels[batch]) / len(batch)
@@ -164,7 +173,7 @@ class TextCnn:
                 np.tensordot(errors, pooled, 1) + settings.decay * self.weights,
                 errors.sum(keepdims=True),
             ]
-            pace = 1 - (step - 1) / settings.steps
+            pace = 1 - (step - 1) / steps
             np.subtract.at(
                 self.embeddings, strongest.ravel(), pace * settings.embedding_rate * at_words
             )
