@@ -32,11 +32,6 @@ def digest_of(value: Column | str) -> Column:
     return F.unhex(F.sha2(value, 256))
 
 
-def row_key() -> Column:
-    """``doc_id`` and ``digest`` as one value, which joins even if they are null."""
-    return F.struct("doc_id", digest_of("text").alias("digest"))
-
-
 def helper_name(label: str) -> str:
     """A name for a passing column that no input has."""
     return f"{label}_{uuid.uuid4().hex[:12]}"
@@ -92,5 +87,6 @@ def with_found(docs: DataFrame, found: DataFrame) -> DataFrame:
         F.struct("doc_id", "digest").alias(key),
         F.struct(*found.drop("doc_id", "digest").columns).alias(values),
     )
-    joined = docs.withColumn(key, row_key()).join(packed, key, "left")
+    own_key = F.struct("doc_id", digest_of("text").alias("digest"))
+    joined = docs.withColumn(key, own_key).join(packed, key, "left")
     return with_fields(joined, F.col(values)).drop(key, values)

@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfrank.llm.chosen_paths import merge_labels
-from shelfrank.llm.columns import with_computed
 from shelfrank.llm.shingles import Similarity
 from shelfrank.operators.groups import top_n
 from shelfrank.shuffles import join_skewed, spread
@@ -32,25 +33,31 @@ def _count_parts(members: DataFrame, part_rows: int) -> DataFrame:
     return members.groupBy("home").agg(F.ceil(load).alias("n_parts"))
 
 
+def _own_part() -> Column:
+    return F.pmod(F.xxhash64("digest"), "n_parts").alias("part")
+
+
+def _every_part() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part")
+
+
 def _with_cores(members: DataFrame, similarity: Similarity, part_rows: int) -> DataFrame:
-    """Move the members near the center of a crowded home to its core."""
-    crowded = _count_parts(members, part_rows).where("n_parts > 1")
+    """Move the members near the center of a crowded home to its core, part by part."""
+    crowded = materialize(_count_parts(members, part_rows).where("n_parts > 1"), "crowded")
     if crowded.isEmpty():
         return members
 
-    def vote(voters: pa.Table) -> pa.Table:
-        return pa.table({"home": voters["home"][:1], "center": [similarity.center(voters["text"])]})
+    def measure(part: pa.Table) -> pa.Table:
+        voters, own = part.filter(pc.field("votes")), part.filter(~pc.field("votes"))
+        return own.append_column("is_core", [similarity.near_center(own["text"], voters["text"])])
 
-    crowds = join_skewed(members, crowded, "home", "left_semi")
-    voters = top_n(crowds.select("home", "digest", "text"), ["home"], ["digest"], CENTER_VOTERS)
-    centers = voters.groupBy("home").applyInArrow(
-        vote, "home struct<leader: long, is_core: boolean>, center binary"
-    )
-    measured = with_computed(
-        join_skewed(members, materialize(centers, "centers"), "home"),
-        lambda texts, center: [similarity.near_center(texts, center)],
-        "is_core boolean", F.col("text"), F.col("center"),
+    crowds = join_skewed(members, crowded, "home")
+    voters = top_n(crowds, ["home"], ["digest"], CENTER_VOTERS)
+    parts = crowds.select("*", _own_part(), F.lit(False).alias("votes")).union(
+        voters.select(*crowds.columns, _every_part(), F.lit(True))
     )
+    schema = StructType(list(parts.schema)).add("is_core", "boolean")
+    measured = parts.groupBy("home", "part").applyInArrow(measure, schema)
     moved = measured.withColumn("home", F.struct("home.leader", "is_core")).select(*members.columns)
     return materialize(join_skewed(members, crowded, "home", "anti").unionByName(moved), "members")
 
@@ -69,25 +76,25 @@ def _deal_tiles(members: DataFrame, groups: DataFrame, part_rows: int) -> DataFr
 
     Its ``side`` in a ``tile`` is -1 or 1, or 0 where a part meets itself.
     """
-    sizes = materialize(_count_parts(members, part_rows), "homes")
+    sizes = _count_parts(members, part_rows)
     present = groups.join(members, "key").select("leader", "home").distinct()
     near = join_skewed(groups, join_skewed(present, sizes, "home"), "leader").groupBy("key").agg(
         F.collect_set(F.struct("home", "n_parts")).alias("homes")
     )
-    part = F.struct("home", F.pmod(F.xxhash64("digest"), "n_parts").alias("part")).alias("own")
+    part = F.struct("home", _own_part()).alias("own")
     placed = join_skewed(members, sizes, "home").select("key", "copies", "text", part)
     visits = spread(placed, "key").join(near, "key").select("*", F.inline("homes"))
-    visits = visits.where("NOT (home = own.home AND home.is_core)").withColumn(
-        "part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))
-    )
+    visits = visits.where("NOT (home = own.home AND home.is_core)").select("*", _every_part())
 
     own, other = F.col("own"), F.struct("home", "part")
     low, high = F.least(own, other), F.greatest(own, other)
     # A crowd's tiles are the largest, so they are dealt to the tasks in turn and not by chance.
     n_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    turn = F.shiftright(high.part * (high.part + 1), 1) + low.part
+    numbers = [2 * side.part + side.home.is_core.cast("int") for side in (own, other)]
+    turn = F.shiftright(F.greatest(*numbers) * (F.greatest(*numbers) + 1), 1) + F.least(*numbers)
+    first_task = F.hash(low.home.leader, high.home.leader)
     return visits.select(
-        F.pmod(F.hash(low.home, high.home) + turn, F.lit(n_tasks)).cast("int").alias("task"),
+        F.pmod(first_task + turn, F.lit(n_tasks)).cast("int").alias("task"),
         F.struct(low, high).cast("string").alias("tile"),
         F.when(own < other, -1).when(own > other, 1).otherwise(0).alias("side"),
         "key", "copies", "text",
@@ -106,14 +113,14 @@ def _judge_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:
 class LinkCounter:
     """Counts links within ``groups`` (``leader``, ``key``), which should be written out.
 
-    ``texts`` has the ``digest``, number of ``copies`` and ``text`` of each ``key``.
+    ``texts`` has the least ``leader``, ``digest``, number of ``copies`` and ``text`` of each key.
     """
 
     def __init__(self, groups: DataFrame, texts: DataFrame, similarity: Similarity, part_rows: int):
         self._similarity = similarity
-        home = F.struct(F.min("leader").alias("leader"), F.lit(False).alias("is_core"))
-        members = texts.join(groups.groupBy("key").agg(home.alias("home")), "key").select(
-            "key", "home", "digest", "copies", "text", F.octet_length("text").alias("n_bytes")
+        home = F.struct("leader", F.lit(False).alias("is_core")).alias("home")
+        members = texts.select(
+            "key", home, "digest", "copies", "text", F.octet_length("text").alias("n_bytes")
         )
         self._members = _with_cores(materialize(members, "members"), similarity, part_rows)
         self.tiles = _deal_tiles(self._members, groups, part_rows)

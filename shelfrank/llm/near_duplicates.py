@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from shelfrank.graph.components import connected_components
 from shelfrank.llm.chosen_paths import EMBEDDING, candidate_groups, embed
-from shelfrank.llm.columns import digest_of, helper_name, row_key, with_computed, with_found
+from shelfrank.llm.columns import digest_of, helper_name, with_computed
 from shelfrank.llm.link_counts import LinkCounter
 from shelfrank.llm.shingles import Similarity
 from shelfrank.llm.shuffle_files import releasing_shuffles
 from shelfrank.llm.words import WORD_PATTERN
 from shelfrank.operators.cooccurrence import EDGE
+from shelfrank.operators.groups import top_n
 from shelfrank.shuffles import join_skewed
 from shelfrank.sources.scratch import materialize, scratch_path, scratch_scope
 
@@ -58,7 +59,7 @@ def _distinct_texts(keyed: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _classes(texts: DataFrame, counts: DataFrame) -> DataFrame:
     """``class_id`` and ``n_links`` for the ``digest`` of each text with a link or a copy."""
-    forest = counts.where("key != reaches").select("key", "reaches").distinct().toDF(*EDGE)
+    forest = counts.where("key != reaches").select("key", "reaches").toDF(*EDGE)
     components = connected_components(forest).selectExpr("itemid AS key", "component_id")
     links = counts.groupBy("key").agg(F.sum("links").alias("links")).join(components, "key")
     linked = texts.join(links, "key", "left").selectExpr(
@@ -70,8 +71,8 @@ def _classes(texts: DataFrame, counts: DataFrame) -> DataFrame:
     return join_skewed(linked, names, "component").select("digest", "class_id", "n_links")
 
 
-def _linked_rows(docs: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Per ``doc_id`` and ``digest`` with a link: ``class_id``, ``n_links`` and row ``count``."""
+def _linked_texts(docs: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Run the join. Of its tables, only the classes outlast the call."""
     similarity = Similarity(
         settings.shingle_words, Fraction(settings.threshold).limit_denominator()
     )
@@ -86,15 +87,21 @@ def _linked_rows(docs: DataFrame, settings: JoinSettings) -> DataFrame:
         groups = candidate_groups(sets, settings.threshold, settings.recall, settings.bucket_limit)
         groups = materialize(groups, "groups")
 
-        wanted = texts.join(groups, "key", "left_semi").select("key", "doc_id", "digest", "copies")
+        homes = groups.groupBy("key").agg(F.min("leader").alias("leader"))
+        wanted = texts.select("key", "doc_id", "digest", "copies").join(homes, "key")
         fetched = join_skewed(keyed, wanted, ["doc_id", "digest"]).distinct()
         counts = LinkCounter(groups, fetched, similarity, settings.part_rows).counts()
         classes = _classes(texts, materialize(counts, "counts"))
+        classes.write.parquet(result_path)
+    return spark.read.schema(classes.schema).parquet(result_path)
 
-        rows = keyed.groupBy("doc_id", "digest").count()
-        result = join_skewed(rows, classes, "digest")
-        result.write.parquet(result_path)
-    return spark.read.schema(result.schema).parquet(result_path)
+
+def _with_class(docs: DataFrame, classes: DataFrame, name: str) -> DataFrame:
+    """Add the struct ``name`` of ``class_id`` and ``n_links``, null for a row without links."""
+    key = helper_name("key")
+    packed = classes.select(F.col("digest").alias(key), F.struct("class_id", "n_links").alias(name))
+    keyed = docs.withColumn(key, F.when(F.col("doc_id").isNotNull(), digest_of("text")))
+    return join_skewed(keyed, packed, key, "left").drop(key)
 
 
 def link_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -105,18 +112,19 @@ def link_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     Repeated rows are linked like any copies. A row without words or without an id has no links,
     and its own id as class.
     """
-    return with_found(docs, _linked_rows(docs, settings).drop("count")).withColumns({
-        "class_id": F.coalesce("class_id", "doc_id"), "n_links": F.coalesce("n_links", F.lit(0)),
-    })
+    name = helper_name("class")
+    return _with_class(docs, _linked_texts(docs, settings), name).withColumns({
+        "class_id": F.coalesce(f"{name}.class_id", "doc_id"),
+        "n_links": F.coalesce(f"{name}.n_links", F.lit(0)),
+    }).drop(name)
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """Keep the rows without links, and of each class the one with the least id, once."""
-    key = helper_name("key")
-    keyed = docs.withColumn(key, row_key())
-    linked = _linked_rows(docs, settings).withColumn(key, F.struct("doc_id", "digest"))
-    kept = join_skewed(keyed, linked.where("doc_id != class_id OR count > 1"), key, "anti")
-    repeated = linked.where("doc_id = class_id AND count > 1")
-    if not repeated.isEmpty():
-        kept = kept.union(join_skewed(keyed, repeated, key, "semi").dropDuplicates([key]))
-    return kept.drop(key)
+    """Keep the rows without links, and of each class one row with the least id."""
+    name = helper_name("class")
+    classed, class_id = _with_class(docs, _linked_texts(docs, settings), name), F.col(name).class_id
+    # Reading the ids alone is cheap, and spares shuffling the texts again where none is repeated.
+    if docs.dropna(subset="doc_id").groupBy("doc_id").count().where("count > 1").isEmpty():
+        return classed.where(class_id.isNull() | (class_id == F.col("doc_id"))).drop(name)
+    firsts = top_n(classed.where(class_id == F.col("doc_id")), ["doc_id"], ["text"], 1, name)
+    return classed.where(class_id.isNull()).drop(name).union(firsts.drop(name))

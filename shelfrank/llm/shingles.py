@@ -8,7 +8,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 
-from shelfrank.llm.arrays import bounds_of, changes, rows_of, unpack
+from shelfrank.llm.arrays import bounds_of, changes, rows_of
 from shelfrank.llm.words import Words, window_hashes, window_starts
 
 CELLS_AT_ONCE = 1 << 22
@@ -49,7 +49,7 @@ class Similarity:
 
     def _sets(self, texts: Texts) -> list[np.ndarray]:
         elements, bounds = self.shingles(texts)
-        ordered = map(np.sort, np.split(elements, bounds[1:-1]))
+        ordered = map(np.sort, np.split(elements, bounds[1:])[:-1])
         return [own[changes(own)] for own in ordered]
 
     def links(self, texts: Texts) -> np.ndarray:
@@ -60,23 +60,15 @@ class Similarity:
         np.fill_diagonal(linked, False)
         return linked
 
-    def center(self, texts: Texts) -> bytes:
-        """The shingles that most of the texts have."""
-        elements, counts = np.unique(np.concatenate(self._sets(texts)), return_counts=True)
-        return elements[2 * counts > len(texts)].tobytes()
+    def near_center(self, texts: Texts, voters: Texts) -> np.ndarray:
+        """Whether each text is so near what most voters share that any two such texts are linked.
 
-    def near_center(self, texts: Texts, centers: pa.Array) -> np.ndarray:
-        """Whether each text is so near its center that any two such texts must be linked.
-
-        Two texts share at least the center less what either lacks, and together hold at most the
+        Two texts share at least this center less what either lacks, and together hold at most the
         center and what either adds. Each may use up half of the room that the threshold leaves.
         """
-        central, bounds = unpack(centers, np.uint64)
-        shared, sizes = np.array([
-            (len(np.intersect1d(own, center, assume_unique=True)), len(own))
-            for own, center in zip(self._sets(texts), np.split(central, bounds[1:-1]))
-        ]).T
-        center_sizes = np.diff(bounds)
-        least_shared = center_sizes - 2 * (center_sizes - shared)
-        most_united = center_sizes + 2 * (sizes - shared)
+        elements, votes = np.unique(np.concatenate(self._sets(voters)), return_counts=True)
+        center, sets = elements[2 * votes > len(voters)], self._sets(texts)
+        shared = np.array([len(np.intersect1d(own, center, assume_unique=True)) for own in sets])
+        lacking, added = len(center) - shared, np.array(list(map(len, sets))) - shared
+        least_shared, most_united = len(center) - 2 * lacking, len(center) + 2 * added
         return least_shared * self.threshold.denominator >= most_united * self.threshold.numerator

@@ -73,15 +73,16 @@ def test_pairs_exactly_at_the_threshold_are_found_with_the_wanted_recall(frame,
     assert len(found) >= recall * 400
 
 
-def test_a_crowd_of_slight_edits_is_counted_without_comparing_its_pairs(spark):
-    rng, size = random.Random(0), 3000
+@pytest.mark.parametrize(("size", "part_rows"), [(3000, 50), (12, 1)], ids=["many", "empty parts"])
+def test_a_crowd_of_slight_edits_is_counted_without_comparing_its_pairs(spark, size, part_rows):
+    rng = random.Random(0)
     base = prose(rng, 150)
     crowd = [edited(rng, base, 1) for _ in range(size)] + [edited(rng, base, 40)]
     texts = spark.createDataFrame(pa.table({"key": range(size + 1), "text": crowd}))
-    texts = texts.selectExpr("*", "sha2(text, 256) AS digest", "1L AS copies")
-    groups = texts.selectExpr("0L AS leader", "key")
-    counter = LinkCounter(groups, texts, Similarity(5, Fraction(4, 5)), part_rows=50)
-    assert counter.tiles.count() < 1.1 * size
+    texts = texts.selectExpr("*", "sha2(text, 256) AS digest", "1L AS copies", "0L AS leader")
+    groups = texts.select("leader", "key")
+    counter = LinkCounter(groups, texts, Similarity(5, Fraction(4, 5)), part_rows)
+    assert counter.tiles.count() <= size + size // part_rows + 1
     assert sorted(counter.counts().collect()) == [(key, size - 1, 0) for key in range(size)]
 
 
