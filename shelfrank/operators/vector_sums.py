@@ -1,7 +1,7 @@
 """Adding up sparse item vectors per visitor and keeping the best untouched items.
 
 The vectors cross the shuffle as arrays and are added inside tasks, a block of visitors at a time.
-As rows of a grouped sum, the same entries would cost several times as much.
+As rows of a grouped sum, the same entries take nearly twice as long.
 """
 
 from __future__ import annotations
