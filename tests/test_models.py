@@ -168,6 +168,20 @@ def test_the_share_of_pairs_scored_falls_as_the_catalog_grows(spark, recall):
     assert small < 0.2 and large < 0.7 * small
 
 
+def test_exact_search_skips_most_pairs_and_no_match_where_lengths_vary_widely(spark):
+    chance = np.random.default_rng(0)
+    points = chance.normal(size=(40, 32)).repeat(75, axis=0) + chance.normal(0, 0.5, (3000, 32))
+    points *= chance.lognormal(0, 0.5, (3000, 1))
+    asking = np.vstack([points[::10], -points[::100]])
+    items = spark.createDataFrame(pa.table({"itemid": range(3000), "vector": list(points)}))
+    queries = spark.createDataFrame(pa.table({"query": range(len(asking)), "vector": list(asking)}))
+    barred = spark.range(0).selectExpr("id AS query", "id AS itemid")
+    matches = vector_search.top_matches(queries, materialize(items, "items"), barred, 5)
+    found = matches.ranked.toPandas().sort_values(["query", "rank"]).itemid
+    assert list(found) == list(np.argsort(-asking @ points.T)[:, :5].ravel())
+    assert matches.pairs_scored() < 0.1 * len(asking) * len(points)
+
+
 def test_vectors_do_not_depend_on_how_many_entries_a_task_takes(spark, strained_spark):
     robot, best_seller = 2**40, -(2**40)
     entries = [(robot, item, 1.0) for item in range(200)]
