@@ -5,7 +5,8 @@ parts, and a *tile* compares a part of one home with a part of another. So each
 one tile however many groups hold it, and a tile returns one row per text.
 
 In a crowded home, the texts close to what most of them share are all linked with each other. This
-*core* becomes a home of its own, within which links are counted and nothing is compared.
+*core* becomes a home of its own, within which links are counted and nothing is compared. If the
+rest, the *fringe*, is large too, only one of each kind of its ``twins`` goes to the tiles.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from shelfrank.llm.chosen_paths import merge_labels
 from shelfrank.llm.shingles import Similarity
+from shelfrank.llm.twins import Twins
 from shelfrank.operators.groups import top_n
 from shelfrank.shuffles import join_skewed, spread
 from shelfrank.sources.scratch import materialize
@@ -26,6 +28,9 @@ from shelfrank.sources.scratch import materialize
 PART_BYTES = 4 << 20
 # A crowd's center is voted on by this many of its texts. Any center gives the same links.
 CENTER_VOTERS = 7
+# Finding twins costs as much as sending each text to a few tiles, so it pays in a fringe of more
+# parts than this. The links are the same either way.
+FEW_PARTS = 16
 
 
 def _count_parts(members: DataFrame, part_rows: int) -> DataFrame:
@@ -62,6 +67,20 @@ def _with_cores(members: DataFrame, similarity: Similarity, part_rows: int) -> D
     return materialize(join_skewed(members, crowded, "home", "anti").unionByName(moved), "members")
 
 
+def _find_twins(
+    members: DataFrame, groups: DataFrame, similarity: Similarity, part_rows: int
+) -> Twins | None:
+    """The twins in the large fringes, judged against every text that shares a group with one."""
+    sizes = _count_parts(members.where("NOT home.is_core"), part_rows)
+    large = sizes.where(F.col("n_parts") > FEW_PARTS)
+    if large.isEmpty():
+        return None
+    fringes = join_skewed(members, large, "home", "semi")
+    leaders = groups.join(fringes, "key", "semi").select("leader").distinct()
+    witnesses = members.join(join_skewed(groups, leaders, "leader"), "key", "semi")
+    return Twins(fringes, witnesses, similarity)
+
+
 def _count_cores(members: DataFrame) -> DataFrame:
     cores = members.where("home.is_core").select("home.leader", "key", "copies")
     totals = cores.groupBy("leader").agg(F.sum("copies").alias("n"), F.min("key").alias("reaches"))
@@ -77,7 +96,7 @@ def _deal_tiles(members: DataFrame, groups: DataFrame, part_rows: int) -> DataFr
     Its ``side`` in a ``tile`` is -1 or 1, or 0 where a part meets itself.
     """
     sizes = _count_parts(members, part_rows)
-    present = groups.join(members, "key").select("leader", "home").distinct()
+    present = join_skewed(groups, members, "key").select("leader", "home").distinct()
     near = join_skewed(groups, join_skewed(present, sizes, "home"), "leader").groupBy("key").agg(
         F.collect_set(F.struct("home", "n_parts")).alias("homes")
     )
@@ -123,6 +142,10 @@ class LinkCounter:
             "key", home, "digest", "copies", "text", F.octet_length("text").alias("n_bytes")
         )
         self._members = _with_cores(materialize(members, "members"), similarity, part_rows)
+        self._twins = _find_twins(self._members, groups, similarity, part_rows)
+        if self._twins:
+            self._members = materialize(self._twins.merge(self._members), "members")
+            groups = materialize(self._twins.redirect(groups), "groups")
         self.tiles = _deal_tiles(self._members, groups, part_rows)
 
     def counts(self) -> DataFrame:
@@ -131,4 +154,5 @@ class LinkCounter:
         judged = self.tiles.groupBy("task", "tile").applyInArrow(
             lambda tile: _judge_tile(similarity, tile), "key long, links long, reaches long"
         )
-        return judged.union(_count_cores(self._members))
+        counts = judged.union(_count_cores(self._members))
+        return self._twins.hand_out(counts) if self._twins else counts

@@ -7,6 +7,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
 
 from shelfrank.llm.arrays import bounds_of, changes, rows_of
 from shelfrank.llm.words import Words, window_hashes, window_starts
@@ -52,11 +53,18 @@ class Similarity:
         ordered = map(np.sort, np.split(elements, bounds[1:])[:-1])
         return [own[changes(own)] for own in ordered]
 
+    def as_lists(self, texts: Texts) -> pa.Array:
+        """Each text's different shingles, as signed hashes."""
+        return pa.array([own.view(np.int64) for own in self._sets(texts)], pa.list_(pa.int64()))
+
+    def reached[Counts: (np.ndarray, Column)](self, shared: Counts, united: Counts) -> Counts:
+        """Whether texts that share so many of so many shingles are linked."""
+        return shared * self.threshold.denominator >= united * self.threshold.numerator
+
     def links(self, texts: Texts) -> np.ndarray:
         """For every two different texts, whether they are linked."""
         shared, sizes = _overlaps(*self.shingles(texts))
-        united = sizes[:, None] + sizes - shared
-        linked = shared * self.threshold.denominator >= united * self.threshold.numerator
+        linked = self.reached(shared, sizes[:, None] + sizes - shared)
         np.fill_diagonal(linked, False)
         return linked
 
@@ -70,5 +78,4 @@ class Similarity:
         center, sets = elements[2 * votes > len(voters)], self._sets(texts)
         shared = np.array([len(np.intersect1d(own, center, assume_unique=True)) for own in sets])
         lacking, added = len(center) - shared, np.array(list(map(len, sets))) - shared
-        least_shared, most_united = len(center) - 2 * lacking, len(center) + 2 * added
-        return least_shared * self.threshold.denominator >= most_united * self.threshold.numerator
+        return self.reached(len(center) - 2 * lacking, len(center) + 2 * added)

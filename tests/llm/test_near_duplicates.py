@@ -43,6 +43,18 @@ def linked(docs, settings: JoinSettings) -> Counter:
     return Counter(map(tuple, rows))
 
 
+def one_crowd(spark, crowd: list[str], part_rows: int) -> LinkCounter:
+    texts = spark.createDataFrame(pa.table({"key": range(len(crowd)), "text": crowd}))
+    texts = texts.selectExpr("*", "sha2(text, 256) AS digest", "1L AS copies", "0L AS leader")
+    groups = texts.select("leader", "key")
+    return LinkCounter(groups, texts, Similarity(5, Fraction(4, 5)), part_rows)
+
+
+def filled_in(n_words: int, fields: dict[int, str]) -> str:
+    """A made-up template with other words at some places."""
+    return " ".join(fields.get(place, f"form{n_words}word{place}") for place in range(n_words))
+
+
 @pytest.mark.parametrize("corpus", ["sample", "awkward", "empty"])
 def test_classes_and_link_counts_equal_brute_force(rows_from, corpora, corpus):
     rows = rows_from(near_duplicate_classes, corpus)
@@ -78,14 +90,32 @@ def test_a_crowd_of_slight_edits_is_counted_without_comparing_its_pairs(spark, s
     rng = random.Random(0)
     base = prose(rng, 150)
     crowd = [edited(rng, base, 1) for _ in range(size)] + [edited(rng, base, 40)]
-    texts = spark.createDataFrame(pa.table({"key": range(size + 1), "text": crowd}))
-    texts = texts.selectExpr("*", "sha2(text, 256) AS digest", "1L AS copies", "0L AS leader")
-    groups = texts.select("leader", "key")
-    counter = LinkCounter(groups, texts, Similarity(5, Fraction(4, 5)), part_rows)
+    counter = one_crowd(spark, crowd, part_rows)
     assert counter.tiles.count() <= size + size // part_rows + 1
     assert sorted(counter.counts().collect()) == [(key, size - 1, 0) for key in range(size)]
 
 
+def test_a_template_is_compared_once_however_often_it_is_filled_in(spark):
+    # Two pages share 31 of 41 shingles, too few. Each shares 31 of 36 with the bare beginning.
+    pages = [filled_in(40, {35: f"number{n}"}) for n in range(5000)]
+    counter = one_crowd(spark, [*pages, " ".join(pages[0].split()[:35])], part_rows=50)
+    assert counter.tiles.count() <= 3
+    links = counter.counts().groupBy("key").sum("links").collect()
+    assert dict(links) == {**dict.fromkeys(range(5000), 1), 5000: 5000}
+
+
+def test_twins_keep_their_links_with_each_other_with_copies_and_with_outsiders(frame):
+    rng = random.Random(0)
+    unlinked = [filled_in(40, {20: f"a{n}"}) for n in range(150)]
+    # A value that two pages have is not private, and links them although the rest stay apart.
+    unlinked += [f"{unlinked[0]} signed", f"{unlinked[1]} and signed", unlinked[2]]
+    places = [(10, 11), (10, 12), (30, 33), (0, 20), (20, 40)]
+    mixed = [filled_in(60, dict.fromkeys(rng.choice(places), f"b{n}")) for n in range(250)]
+    rows = list(enumerate([*unlinked, *mixed, *mixed[:20], filled_in(60, {})]))
+    rng.shuffle(rows)
+    assert linked(frame(rows), JoinSettings(bucket_limit=40, part_rows=4)) == brute_force(rows)
+
+
 def test_deeper_runs_call_for_more_runs():
     account = RecallAccount(0.8, 0.999)
     planned = account.runs_needed([])
