@@ -32,6 +32,11 @@ def digest_of(value: Column | str) -> Column:
     return F.unhex(F.sha2(value, 256))
 
 
+def sorted_by(structs: Column, field: str) -> Column:
+    """An array of structs in the order of one numeric field; the others need have no order."""
+    return F.array_sort(structs, lambda one, other: F.signum(one[field] - other[field]).cast("int"))
+
+
 def helper_name(label: str) -> str:
     """A name for a passing column that no input has."""
     return f"{label}_{uuid.uuid4().hex[:12]}"
@@ -50,19 +55,23 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def chunks(values: pa.Array) -> Iterator[slice]:
-    """Consecutive texts or lists of together about ``CHUNK_BYTES`` bytes or elements."""
+def chunks(values: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Consecutive texts or lists of together about ``size`` bytes or elements."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-    return slabs(bounds_of(measure(values).fill_null(0).to_numpy()), CHUNK_BYTES)
+    return slabs(bounds_of(measure(values).fill_null(0).to_numpy()), size)
 
 
 def with_computed(
-    rows: DataFrame, compute: Callable[..., Arrays], columns: str, *inputs: Column
+    rows: DataFrame,
+    compute: Callable[..., Arrays],
+    columns: str,
+    *inputs: Column,
+    chunk_size: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Add ``columns`` (DDL), which ``compute`` makes from one Arrow array per input.
 
     Batches are cut by the length of the first input, so that the working memory of a task follows
-    ``CHUNK_BYTES``, or the longest single value. Spark holds several copies of a batch outside its
+    ``chunk_size``, or the longest single value. Spark holds several copies of a batch outside its
     heap, so unless the session limits their size, this sets a limit of a few chunks.
     """
     if rows.sparkSession.conf.get(BATCH_BYTES_OPTION, None) is None:
@@ -72,7 +81,7 @@ def with_computed(
     @F.arrow_udf(columns)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for chunk in chunks(batch.field(0)):
+            for chunk in chunks(batch.field(0), chunk_size):
                 arrays = compute(*batch[chunk].flatten())
                 yield pa.record_batch(list(arrays), schema=schema).to_struct_array()
 
