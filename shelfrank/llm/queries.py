@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm.columns import words_of
 from shelfrank.llm.decontamination import find_benchmark_items
+from shelfrank.llm.exact_dedup import mark_exact_duplicates
 from shelfrank.llm.language_id import fit_language_model
 from shelfrank.llm.near_duplicates import link_near_duplicates
 from shelfrank.llm.piece_sampling import decode_pieces, sample_pieces
@@ -127,3 +128,11 @@ def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_bytes", "n_removed", "CAST(size(removed_spans) AS long) AS n_spans",
         "sha2(coalesce(kept_bytes, X''), 256) AS kept_sha256",
     )
+
+
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, how many have its text, which of them stays, and the text's digest."""
+    docs = _documents(spark, data_dir).withColumn("text_sha256", F.sha2(_text_or_empty(), 256))
+    return mark_exact_duplicates(docs).select(
+        "doc_id", "keep_id", "group_size", "kept", "text_sha256"
+    )

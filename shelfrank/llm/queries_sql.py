@@ -59,3 +59,11 @@ SELECT doc_id, len(words) AS n_words,
        n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
 FROM lined
 """
+
+EXACT_DUPLICATE_GROUPS = """
+SELECT doc_id, max(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_size,
+       row_number() OVER (equal ORDER BY doc_id DESC NULLS LAST) = 1 AS kept,
+       sha256(coalesce(text, '')) AS text_sha256
+FROM documents
+WINDOW equal AS (PARTITION BY coalesce(text, ''))
+"""
