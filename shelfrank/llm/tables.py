@@ -11,6 +11,7 @@ REQUIRED_COLUMNS = {
     "documents": ("doc_id", "text"),
     "labels": ("doc_id",),
     "benchmark": ("item_id", "text"),
+    "conversations": ("conv_id", "turn", "role", "text"),
 }
 
 

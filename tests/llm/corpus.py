@@ -15,6 +15,9 @@ SCHEMAS = {
     }),
     "labels": pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()}),
     "benchmark": pa.schema({"item_id": pa.int64(), "text": pa.string()}),
+    "conversations": pa.schema({
+        "conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string(),
+    }),
 }
 SYLLABLES = {
     "north": "sk vo rd un ha jø el ti ng".split(),
@@ -67,6 +70,19 @@ def awkward_documents() -> list[tuple]:
     ]
 
 
+def garbled_turns(rng: random.Random, conv_id: int | None, n_rows: int) -> list[tuple]:
+    """Made-up chat turns with wrong and missing roles, turns and texts, in no order."""
+    roles = ["user", "assistant"] * 5 + ["system", "tool", "User", "agent", "", " ", None]
+    rows = []
+    for turn in range(n_rows):
+        texts = [f"Line {turn}.", f"Why {turn}? \n", f"Línea {turn}!"] * 3
+        texts += [f"Cut {turn}", "Again.", "Again", "", " \t\v", "\xa0", None]
+        number = rng.choice([2 * turn] * 8 + [2 * turn - 2, None])
+        row = (conv_id, number, rng.choice(roles), rng.choice(texts))
+        rows += [row] * (2 if rng.random() < 0.1 else 1)
+    return rng.sample(rows, len(rows))[:n_rows]
+
+
 def as_table(name: str, rows: list[tuple]) -> pa.Table:
     """A corpus table from tuples; trailing columns left out are null."""
     schema = SCHEMAS[name]
@@ -74,7 +90,7 @@ def as_table(name: str, rows: list[tuple]) -> pa.Table:
 
 
 def write_corpus(folder: Path, **tables: list[tuple]) -> str:
-    """Write all three tables; those left out are empty."""
+    """Write all the tables; those left out are empty."""
     for name in SCHEMAS:
         pq.write_table(as_table(name, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES
 from shelfrank.llm.decontamination import find_benchmark_items
+from shelfrank.llm.exact_dedup import drop_exact_duplicates, mark_exact_duplicates
 from shelfrank.llm.language_id import fit_language_model
+from shelfrank.llm.merkle import build_manifest
 from shelfrank.llm.near_duplicates import link_near_duplicates
 from shelfrank.llm.piece_sampling import decode_pieces, sample_pieces
 from shelfrank.llm.quality_rules import learn_decision_list
@@ -29,15 +31,16 @@ from tests.llm.corpus import prose
 
 EXTRA = (
     "block slice key digest others document part position is_bad quality toxic tokens item_id a.b "
-    "score threshold piece_ids n_tokens matches size slot class_id n_words n_removed kept"
+    "score threshold piece_ids n_tokens matches size slot class_id n_words n_removed kept "
+    "id tree leaf row word"
 ).split()
 REPLACED = {
     "pieces": {"piece_ids"}, "toxicity": {"score", "threshold"}, "language": {"score"},
     "benchmark": {"matches"}, "tokens": {"n_tokens"}, "shards": {"size", "slot"},
     "links": {"class_id"}, "windows": {"n_words", "n_removed"}, "quality": {"n_words", "kept"},
     "bytes": {"n_removed"}, "language_id": set(), "near_duplicates": set(),
-    "substring_dedup": set(),
-    "decontamination": set(), "piece_encoding": {"piece_ids"},
+    "substring_dedup": set(), "decontamination": set(), "piece_encoding": {"piece_ids"},
+    "manifest": {"leaf"}, "copies": {"kept"}, "without_copies": set(),
 }
 
 
@@ -67,6 +70,9 @@ def results(spark, frame, vocabulary, corpora):
         "windows": lambda: remove_repeated_windows(docs),
         "quality": quality,
         "bytes": lambda: remove_repeated_bytes(docs),
+        "manifest": lambda: build_manifest(docs),
+        "copies": lambda: mark_exact_duplicates(docs),
+        "without_copies": lambda: drop_exact_duplicates(docs),
         **{
             name: lambda stage=stage: stage(spark, docs, corpora["awkward"])
             for name, stage in STAGES

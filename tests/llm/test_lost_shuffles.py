@@ -11,6 +11,9 @@ from threading import Event
 import pytest
 
 from shelfrank.llm import queries
+from shelfrank.llm.conversation_repair import repair_conversations
+from shelfrank.llm.merkle import build_manifest, proof_text
+from shelfrank.llm.tables import read_corpus_table
 
 POLL_SECONDS = 0.02
 
@@ -47,7 +50,7 @@ def as_counts(rows: list) -> Counter:
 @pytest.mark.parametrize("query", [
     queries.toxicity_scores, queries.language_predictions, queries.benchmark_matches,
     queries.byte_balanced_shards, queries.near_duplicate_classes, queries.repeated_window_removal,
-    queries.quality_verdicts, queries.repeated_byte_removal,
+    queries.quality_verdicts, queries.repeated_byte_removal, queries.exact_duplicate_groups,
 ])
 def test_every_operator_that_shuffles_recovers(spark, corpora, rows_from, query):
     expected = as_counts(rows_from(query, "sample"))
@@ -56,6 +59,18 @@ def test_every_operator_that_shuffles_recovers(spark, corpora, rows_from, query)
     assert jobs and found == expected
 
 
+@pytest.mark.parametrize(("table", "job"), [
+    ("documents", lambda docs: build_manifest(docs).select("doc_id", "root", proof_text())),
+    ("conversations", lambda turns: repair_conversations(turns, segment_bytes=4000).report()),
+])
+def test_manifests_and_repairs_recover(spark, corpora, table, job):
+    rows = read_corpus_table(spark, corpora["sample"], table)
+    expected = as_counts(job(rows).collect())
+    with losing_shuffles(spark) as jobs:
+        found = as_counts(job(rows).collect())
+    assert jobs and found == expected
+
+
 def test_the_losses_make_spark_run_stages_again(spark):
     with losing_shuffles(spark) as jobs:
         rows = spark.range(3000).repartition(300, "id")
