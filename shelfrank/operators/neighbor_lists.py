@@ -8,25 +8,32 @@ only the heads of long lists, yet meets every item that can be among a visitor's
    untouched entries down.
 2. The floor is dealt out as slack, and a list is read until its strengths fall to its slack, so
    that an item met in no head cannot pass the floor.
-3. Where the slack does not reach, and many visitors would read the same long lists deeply, those
-   lists are added up once. The sum stands in for them as a single seed, and planning starts again.
+3. Where that still means deep reading, the visitor's long lists become a *bundle*. The head of its
+   sum is found once for all who have it, and stands in for those lists.
+4. A bundle's floor comes from the sums of its lists' first chunks. If the lists are too flat even
+   for that, ``overlaps`` searches their tails, sharing the work between different bundles.
 """
 
 from __future__ import annotations
 
-from itertools import count
+import math
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.operators.cooccurrence import EDGE
 from shelfrank.operators.groups import rank_rows
+from shelfrank.operators.overlaps import OverlapSearch, searches_that_pay
+from shelfrank.operators.signals import PAIR
+from shelfrank.operators.vector_sums import Workload, settle, sum_vectors, top_sums
+from shelfrank.session import side_by_side
 from shelfrank.shuffles import join_skewed, spread
 from shelfrank.sources.scratch import materialize
 
-# Tier 0 holds the items' own lists. A higher tier holds sums of lists, numbered in `item_id`.
 LIST = ["tier", "item_id"]
+# The tiers: an item's whole list, what an overlap search leaves of it, and the head of a bundle.
+WHOLE, REST, BUNDLE = range(3)
 # Neighbor lists travel in chunks of this many entries.
 CHUNK_ENTRIES = 64
 # An entry that is looked up or merged as a row costs about this many that are read in chunks.
@@ -35,6 +42,25 @@ ROW_COST = 8
 DEEP_FACTOR = 4
 
 
+def _as_chunks(ranked: DataFrame) -> DataFrame:
+    chunk = F.floor((F.col("rank") - 1) / CHUNK_ENTRIES).alias("chunk")
+    return ranked.groupBy("item_id", chunk).agg(
+        F.collect_list("related_item_id").alias("items"),
+        F.collect_list("strength").alias("values"),
+        F.max("strength").alias("strongest"),
+        F.count("*").alias("entries"),
+    )
+
+
+def _each_entry(value: str) -> Column:
+    return F.inline(F.arrays_zip("items", "values")).alias("itemid", value)
+
+
+def _total_entries(rows: DataFrame) -> int:
+    # Visitors times degree can exceed 64 bits.
+    return int(rows.agg(F.sum(F.col("entries").cast("double"))).first()[0] or 0)
+
+
 def index_edges(edges: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     """Lay out distinct edges of positive ``strength`` for reading lists from their strongest end.
 
@@ -43,16 +69,7 @@ def index_edges(edges: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     is a cheap way to tell the long lists, as :func:`by_group_size` describes.
     """
     order = [F.desc("strength"), "related_item_id"]
-    return (
-        rank_rows(edges, ["item_id"], order, "rank", sizes)
-        .groupBy("item_id", F.floor((F.col("rank") - 1) / CHUNK_ENTRIES).alias("chunk"))
-        .agg(
-            F.collect_list("related_item_id").alias("items"),
-            F.collect_list("strength").alias("values"),
-            F.max("strength").alias("strongest"),
-            F.count("*").alias("entries"),
-        )
-    )
+    return _as_chunks(rank_rows(edges, ["item_id"], order, "rank", sizes))
 
 
 class ReadPlan(NamedTuple):
@@ -61,77 +78,125 @@ class ReadPlan(NamedTuple):
     Attributes:
         reads: Per visitor and list, the ``chunks``, and as ``slack`` the most an unread entry adds.
         index: The lists of all tiers.
-        merged_entries: How many entries were added up to make the higher tiers.
+        merged_entries: How many entries were read, grouped or summed to find the bundles' heads.
     """
 
     reads: DataFrame
     index: DataFrame
-    merged_entries: int
+    merged_entries: int = 0
+
+    def cost(self) -> int:
+        """The entries that making the plan has taken and that reading it will."""
+        return self.merged_entries + _total_entries(self.reads)
 
     def heads(self) -> DataFrame:
         """Every chunk to be read, once for each of its readers."""
         wanted = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
-        return self.reads.withColumn("chunk", wanted).join(self.index, [*LIST, "chunk"])
+        chunks = self.reads.where("chunks > 0").withColumn("chunk", wanted)
+        return chunks.join(self.index, [*LIST, "chunk"]).withColumn("weight", F.lit(1.0))
 
     def unread(self, pairs: DataFrame) -> DataFrame:
         """What the unread parts of a visitor's lists add to the ``score`` of the given items."""
-        entries = F.inline(F.arrays_zip("items", "values")).alias("itemid", "score")
-        tails = self.index.where(F.col("chunk") > 0).select(*LIST, "chunk", entries)
-        cut = pairs.join(self.reads.where(F.col("slack") > 0), "visitorid")
-        unread = cut.join(tails, [*LIST, "itemid"]).where("chunk >= chunks")
-        return unread.select(*pairs.columns, "score")
+        cut = self.reads.where("slack > 0")
+        starts = cut.groupBy(*LIST).agg(F.min("chunks").alias("start"))
+        tails = join_skewed(self.index, starts, LIST).where("chunk >= start")
+        entries = tails.select(*LIST, "chunk", _each_entry("score"))
+        found = pairs.join(cut, "visitorid").join(entries, [*LIST, "itemid"])
+        return found.where("chunk >= chunks").select(*pairs.columns, "score")
+
+    def top(self, touched: DataFrame, n: int, quality: float = 1.0) -> DataFrame:
+        """Add up the heads and look up what may still matter: ``n`` untouched items per visitor."""
+        sums = sum_vectors(self.heads(), touched, n, Workload.measure(self.reads), quality)
+        sums = materialize(sums, "sums")
+        open_sums = sums.where("is_open").select(*PAIR, "score")
+        parts = open_sums.union(self.unread(open_sums.drop("score")))
+        return settle(sums, n, parts.groupBy(*PAIR).agg(F.sum("score").alias("score")))
 
 
 def plan_reads(seeds: DataFrame, index: DataFrame, n: int) -> ReadPlan:
     """Plan for ``seeds``: ``visitorid``, ``item_id`` and how many items the visitor ``touched``."""
-    seeds, index = (rows.withColumn("tier", F.lit(0)) for rows in (seeds, index))
-    merged_entries = 0
-    for tier in count(1):
-        reads = _depths(seeds, index, n)
-        wishes = reads.where("is_long").groupBy("visitorid").agg(
-            F.sort_array(F.collect_list(F.struct(*LIST))).alias("lists"),
-            F.sum("chunks").alias("chunks"),
-            F.sum("length").alias("length"),
-        )
-        bundles = materialize(_bundles_that_pay(wishes), "bundles")
-        entries = bundles.agg(F.sum("count")).first()[0]
-        if not entries:
-            return ReadPlan(reads, index, merged_entries)
-
-        merged_entries += entries
-        sums = materialize(_sum_lists(bundles, index, entries), "summed-lists")
-        index = index.unionByName(sums.withColumn("tier", F.lit(tier)))
-        served = join_skewed(wishes, bundles, "lists").selectExpr(
-            "visitorid", "true AS is_long", "bundle"
-        )
-        seeds = reads.join(served, ["visitorid", "is_long"], "left").selectExpr(
-            "visitorid", "touched",
-            f"nvl2(bundle, {tier}, tier) AS tier", "nvl(bundle, item_id) AS item_id",
-        ).distinct()
-
-
-def _bundles_that_pay(wishes: DataFrame) -> DataFrame:
-    """The sets of ``lists`` that cost less to add up than to read, with a ``count`` of entries."""
-    demand = wishes.where(F.size("lists") > 1).groupBy("lists", "length").agg(
-        F.sum("chunks").alias("read")
+    index = index.withColumn("tier", F.lit(WHOLE))
+    reads = _depths(seeds.withColumns({"tier": F.lit(WHOLE), "floor": F.lit(0)}), index, n)
+    long_reads = reads.where("is_long")
+    if 2 * _total_entries(long_reads) <= _total_entries(reads):
+        return ReadPlan(reads, index)
+
+    # A head must outlast what its readers have touched, so robots get heads of their own.
+    depth = n + F.col("touched")
+    wishes = long_reads.groupBy("visitorid", "touched").agg(
+        F.sort_array(F.collect_list("item_id")).alias("lists"),
+        F.ceil(F.log(4.0, F.greatest(depth / (n + CHUNK_ENTRIES), F.lit(1)))).alias("kind"),
+    )
+    wishes = materialize(wishes, "wishes")
+    bundles = wishes.groupBy("kind", "lists").agg(F.min("visitorid").alias("bundle"))
+    bundles = materialize(bundles, "bundles")
+    searches = (
+        partial(_search_bundles, bundles.where(F.col("kind") == kind), index, deepest)
+        for kind, deepest in wishes.groupBy("kind").agg(F.max(depth)).collect()
+    )
+    found, costs = zip(*side_by_side(seeds.sparkSession, *searches))
+    heads = reduce(DataFrame.union, found).toDF("item_id", "related_item_id", "strength", "rank")
+    heads = materialize(_as_chunks(heads).withColumn("tier", F.lit(BUNDLE)), "bundle-heads")
+    served = join_skewed(wishes, bundles, ["kind", "lists"])
+    return ReadPlan(_with_bundles(reads, served, heads), index.unionByName(heads), sum(costs))
+
+
+def _with_bundles(reads: DataFrame, served: DataFrame, heads: DataFrame) -> DataFrame:
+    """Have the ``served`` read their bundle's head and their short lists, and look up the rest."""
+    outlines = heads.groupBy(F.col("item_id").alias("bundle")).agg(
+        F.count("*").alias("head_chunks"), F.min(F.array_min("values")).alias("weakest")
+    )
+    served = join_skewed(served, outlines, "bundle")
+    own = reads.join(served.select("visitorid", "weakest"), "visitorid", "left").selectExpr(
+        "visitorid", "touched", *LIST,
+        "nvl2(weakest, IF(is_long, 0, length), chunks) AS chunks",
+        "nvl2(weakest, IF(is_long, weakest, 0), slack) AS slack",
+        "nvl(weakest, total_slack) AS total_slack",
+    )
+    shared = served.select(
+        "visitorid", "touched", F.lit(BUNDLE), "bundle", "head_chunks", "weakest", "weakest"
+    )
+    return _sized(materialize(own.union(shared), "reads"))
+
+
+def _search_bundles(bundles: DataFrame, index: DataFrame, n: int) -> tuple[DataFrame, int]:
+    """The ``n`` greatest sums of each bundle, searched as if it were a visitor; and their cost."""
+    seeds = bundles.selectExpr(
+        "bundle AS visitorid", "0 AS touched", f"{WHOLE} AS tier", "explode(lists) AS item_id"
     )
-    return demand.where(F.col("read") > ROW_COST * F.col("length")).select(
-        "lists",
-        F.monotonically_increasing_id().alias("bundle"),
-        (F.col("length") * CHUNK_ENTRIES).alias("count"),
+    nothing = seeds.selectExpr("visitorid", "item_id AS itemid").limit(0)
+    glance = _sized(seeds.withColumn("chunks", F.lit(math.ceil(n / CHUNK_ENTRIES))))
+    work = Workload.measure(glance)
+    sums = top_sums(ReadPlan(glance, index).heads(), nothing, n, work)
+    floors = sums.where(F.col("rank") == n).selectExpr("visitorid", "score AS floor")
+    reads = _depths(seeds.join(floors, "visitorid"), index, n)
+
+    deep = reads.join(reads.where("is_long"), "visitorid", "left_semi")
+    searches = materialize(searches_that_pay(deep), "searches")
+    flat = reads.join(searches, "visitorid", "left_semi").select(*LIST, "tail").distinct()
+    chunks = join_skewed(index, materialize(flat, "flat-lists"), LIST)
+    n_entries = _total_entries(chunks)
+    if _total_entries(searches) <= ROW_COST * n_entries:
+        plan = ReadPlan(reads, index, work.entries)
+        return plan.top(nothing, n), plan.cost()
+
+    search = OverlapSearch(searches, chunks.select("item_id", "tail", _each_entry("strength")), n)
+    rest = materialize(search.rest.withColumnRenamed("itemid", "related_item_id"), "rest")
+    rest = materialize(index_edges(rest).withColumn("tier", F.lit(REST)), "rest-lists")
+    index = index.unionByName(rest)
+    moved = reads.join(searches.select("visitorid", "sizes"), "visitorid", "left").selectExpr(
+        "visitorid", "touched", "floor", f"nvl2(sizes, {REST}, tier) AS tier", "item_id"
     )
+    plan = ReadPlan(_depths(moved, index, n), index, work.entries + n_entries)
+    return search.improve(plan.top(nothing, n)), plan.cost() + search.work
 
 
-def _sum_lists(bundles: DataFrame, index: DataFrame, n_entries: int) -> DataFrame:
-    chunks = bundles.select("bundle", F.inline("lists")).join(index, LIST)
-    chunks = spread(chunks.withColumn("lot", F.xxhash64("bundle", "chunk")), "lot", n_entries)
-    entries = chunks.select("bundle", F.inline(F.arrays_zip("items", "values")))
-    edges = entries.toDF(*EDGE, "value").groupBy(*EDGE).agg(F.sum("value").alias("strength"))
-    return index_edges(edges, bundles.selectExpr("bundle AS item_id", "count"))
+def _sized(reads: DataFrame) -> DataFrame:
+    return reads.withColumn("entries", F.col("chunks") * CHUNK_ENTRIES)
 
 
 def _depths(seeds: DataFrame, index: DataFrame, n: int) -> DataFrame:
-    """Decide how far to read each seed's list, in the cheaper of two safe ways.
+    """Decide how far to read each seed's list, given a ``floor``, in the cheaper of two safe ways.
 
     Either all lists share half the floor as slack, or the longest takes all of it and the others
     are read whole. What is unread then ties at best with entries of lesser id in that list's head.
@@ -156,7 +221,8 @@ def _depths(seeds: DataFrame, index: DataFrame, n: int) -> DataFrame:
     visitor = Window.partitionBy("visitorid")
     through = F.sum("length").over(visitor.orderBy(F.desc("length"), *LIST))
     before, total = through - F.col("length"), F.sum("length").over(visitor)
-    budget = F.greatest(F.floor(F.max(left_after("filling")).over(visitor) / 2), F.lit(1))
+    floor = F.greatest("floor", F.max(left_after("filling")).over(visitor))
+    budget = F.greatest(F.floor(floor / 2), F.lit(1))
     share = F.ceil(budget * (through / total)) - F.ceil(budget * (before / total))
     too_strong = F.size(F.filter("marks", lambda mark: mark > F.col("share")))
     lists = lists.withColumns({"share": share, "is_longest": before == 0}).withColumns({
@@ -166,12 +232,14 @@ def _depths(seeds: DataFrame, index: DataFrame, n: int) -> DataFrame:
     saved = chunks_at("sharing") - chunks_at("yielding") * F.expr(f"IF(is_longest, 1, {ROW_COST})")
     level = F.when(F.sum(saved).over(visitor) > 0, F.col("yielding")).otherwise(F.col("sharing"))
 
-    deep_part = F.max(chunks_at("level")).over(visitor) / DEEP_FACTOR
-    reads = lists.withColumn("level", level).select(
-        "visitorid", "touched", *LIST, "length",
+    shallow = DEEP_FACTOR * F.pow(2, "filling")
+    is_deep = F.max(chunks_at("level")).over(visitor) > shallow
+    reads = lists.withColumns({"level": level, "first": F.lit(0)}).select(
+        "visitorid", "touched", "floor", *LIST, "length",
         chunks_at("level").alias("chunks"),
+        left_after("first").alias("tail"),
         left_after("level").alias("slack"),
         F.sum(left_after("level")).over(visitor).alias("total_slack"),
-        ((deep_part > F.pow(2, "filling")) & (F.col("length") >= deep_part)).alias("is_long"),
+        (is_deep & (F.col("length") > shallow)).alias("is_long"),
     )
-    return materialize(reads, "reads").withColumn("entries", F.col("chunks") * CHUNK_ENTRIES)
+    return _sized(materialize(reads, "reads"))

@@ -15,10 +15,8 @@ from shelfrank.operators.cooccurrence import both_ways, links
 from shelfrank.operators.groups import max_group_rows
 from shelfrank.operators.neighbor_lists import index_edges, plan_reads
 from shelfrank.operators.profiles import leading
-from shelfrank.operators.signals import PAIR
-from shelfrank.operators.vector_sums import Workload, settle, sum_vectors, top_sums
+from shelfrank.operators.vector_sums import Workload, top_sums
 from shelfrank.shuffles import join_skewed
-from shelfrank.sources.scratch import materialize
 
 # Up to this many tasks' worth of entries, reading whole lists is faster than planning not to.
 UNPLANNED_TASKS = 300
@@ -73,10 +71,4 @@ def nearly_strongest_related(
     may fall short of the true one.
     """
     n = settings.n_per_source
-    plan = plan_reads(seeds_of(profiles, settings), index, n)
-    heads = plan.heads().withColumn("weight", F.lit(1.0))
-    sums = sum_vectors(heads, profiles, n, Workload.measure(plan.reads), quality)
-    sums = materialize(sums, "sums")
-    open_sums = sums.where("is_open").select(*PAIR, "score")
-    parts = open_sums.union(plan.unread(open_sums.drop("score")))
-    return settle(sums, n, parts.groupBy(*PAIR).agg(F.sum("score").alias("score")))
+    return plan_reads(seeds_of(profiles, settings), index, n).top(profiles, n, quality)
