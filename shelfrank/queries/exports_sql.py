@@ -23,11 +23,16 @@ def _integer(name: str) -> str:
 
 
 _LOADED = f"""
+    lines AS (
+        SELECT file_name, line_no, if(
+            line_no = min(line_no) OVER (PARTITION BY file_name),
+            regexp_replace(line_text, '^' || chr(65279), ''), line_text) AS line_text
+        FROM event_csv_lines),
     records AS (
         SELECT file_name, line_no, [
             if(field LIKE '"%', replace(field[2:-2], '""', '"'), field)
             FOR field IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1)
-        ] AS fields FROM event_csv_lines),
+        ] AS fields FROM lines),
     files AS (
         SELECT *, array_to_string([
             name FOR name IN ['visitorid', 'itemid', 'event', 'timestamp']

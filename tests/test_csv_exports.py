@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import gzip
+import io
+import zlib
 from collections import Counter
 
 import pytest
 
 from shelfrank.queries.exports import event_file_audit, load_event_files
+from shelfrank.queries.exports_sql import LOAD_EVENT_FILES
 from shelfrank.sources.csv_exports import Exports, read_events, unpack_archive
+from shelfrank.sources.headers import first_line
 from shelfrank.sources.tables import read_table
 from tests.shops import write_shop
+from tests.sql_check import assert_matches_sql
 
 
 @pytest.fixture
@@ -74,15 +79,58 @@ def test_a_byte_order_mark_that_opens_a_file_is_not_part_of_its_header(spark, tm
     assert Exports.in_folder(spark, str(tmp_path)).audit().first().loaded_lines == 1
 
 
-def test_loader_and_audit_agree_on_archived_headers_that_start_with_a_mark(spark, tmp_path):
+def test_loader_and_audit_drop_just_the_first_mark_of_an_archived_header(spark, tmp_path):
     files = {
-        "marked name": ["\ufefftimestamp,visitorid,event,itemid", "5,1,view,2"],
+        "marked name": ["\ufefftimestamp,visitorid,event,itemid", "5,1,view,2", "\ufeff6,1,view,2"],
         "marked note": [
             "\ufeffnote,timestamp,visitorid,event,itemid", "a,6,1,view,2", "\ufeff,7,1,view,2"
         ],
+        "marked quote": ['\ufeff"timestamp",visitorid,event,itemid', "8,1,view,2"],
+        "marked twice": ["\ufeff\ufefftimestamp,visitorid,event,itemid", "9,1,view,2"],
     }
     lines = [(name, number, line) for name, own in files.items() for number, line in enumerate(own)]
     shop = write_shop(tmp_path, {"event_csv_lines": lines})
     audit = event_file_audit(spark, shop).select("file_name", "missing_columns", "loaded_lines")
-    assert sorted(audit.collect()) == [("marked name", "timestamp", 0), ("marked note", "", 2)]
-    assert load_event_files(spark, shop).count() == 2
+    assert sorted(audit.collect()) == [
+        ("marked name", "", 1), ("marked note", "", 2), ("marked quote", "", 1),
+        ("marked twice", "timestamp", 0),
+    ]
+    assert_matches_sql(load_event_files(spark, shop), LOAD_EVENT_FILES, shop)
+
+
+@pytest.mark.parametrize("end", [b"\n", b"\r\n", b"\r"])
+def test_a_header_costs_one_buffer_however_long_the_file(end):
+    class Watched(io.BytesIO):
+        def close(self):
+            self.taken = self.tell()
+
+    stream = Watched(end.join([b"\xef\xbb\xbfa,\xff", *[b"1,2"] * 1_000_000]))
+    assert first_line(stream) == b"a,\xff" and stream.taken <= 8192
+    assert first_line(io.BytesIO()) is None
+
+
+def test_the_header_pass_reads_none_of_many_small_files_through(spark, tmp_path):
+    # Each file breaks off before its end, so reading on is an error.
+    body = "".join(f"{time},{time * 7919 % 10_007},view,2\n" for time in range(20_000))
+    for number in range(40):
+        packed = gzip.compress(f"timestamp,visitorid,event,itemid,n{number}\n{body}".encode(), 1)
+        (tmp_path / f"{number} %.csv.gz").write_bytes(packed[:-1000])
+    (tmp_path / "empty.csv").touch()
+    layouts = Exports.in_folder(spark, str(tmp_path)).layouts.collect()
+    assert len({row.header for row in layouts}) == len(layouts) == 40
+    assert all(row.is_accepted for row in layouts)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        spark.read.text(str(tmp_path)).count()
+
+
+def test_files_that_only_hadoop_can_open_are_read_by_spark(spark, tmp_path):
+    lines = ["event,timestamp,visitorid,itemid", *(f"view,{time},1,2" for time in range(500))]
+    (tmp_path / "split.csv").write_text("\n".join(lines))
+    for number in range(3):
+        packed = zlib.compress(f"timestamp,visitorid,event,itemid\n5,1,view,{number}".encode())
+        (tmp_path / f"{number}.csv.deflate").write_bytes(packed)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    session.conf.set("spark.sql.files.openCostInBytes", "1")
+    assert read_events(session, str(tmp_path)).count() == 503
+    assert session.conf.get("spark.sql.files.openCostInBytes") == "1"
