@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions.events import MAX_ABS_MS
 from shelfrank.operators.groups import RUNNING_MAX, Groups, by_group_size
+from shelfrank.shuffles import join_skewed
 from shelfrank.sources.scratch import materialize
 
 
@@ -28,3 +30,23 @@ def with_latest(
 
     carried = by_group_size(materialize(timeline, "timeline"), keys, carry_forward)
     return carried.where(is_row).select(*rows.columns, F.col("_latest")[value].alias(value))
+
+
+def least_in_force(spans: DataFrame) -> DataFrame:
+    """At each ``time`` when a span starts or ends, the ``least`` value of those in force, if any.
+
+    A span's ``value`` holds from ``start`` until just before ``end``, in milliseconds. Spans are
+    not paired with the times inside them. For each power of two, a span marks the first and the
+    last aligned block of that length that it covers, and a time looks up the block that it lies in.
+    """
+    spans = materialize(spans.select("start", "end", "value"), "spans")
+    level = F.explode(F.sequence(F.lit(0), F.lit(MAX_ABS_MS.bit_length())))
+    covered = spans.withColumn("level", level).selectExpr(
+        "level", "value", "-shiftright(-start, level) AS low", "shiftright(end, level) - 1 AS high"
+    )
+    marks = covered.where("low <= high").withColumn("block", F.explode(F.array("low", "high")))
+    blocks = marks.groupBy("level", "block").agg(F.min("value").alias("value"))
+    times = spans.select(F.explode(F.array("start", "end")).alias("time")).distinct()
+    asked = times.withColumn("level", level).withColumn("block", F.expr("shiftright(time, level)"))
+    found = join_skewed(asked, blocks, ["level", "block"])
+    return found.groupBy("time").agg(F.min("value").alias("least"))

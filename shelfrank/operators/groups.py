@@ -77,9 +77,21 @@ class Groups:
         accumulator: Accumulator = RUNNING_TOTAL,
     ) -> DataFrame:
         """Attach ``value`` as accumulated over the group up to and including each row."""
+        return self.with_accumulated(rows, order, {name: (value, accumulator)})
+
+    def with_accumulated(
+        self,
+        rows: DataFrame,
+        order: Order,
+        values: Mapping[str, tuple[Column, Accumulator]],
+        inclusive: bool = True,
+    ) -> DataFrame:
+        """Attach several running values, of the earlier rows only unless ``inclusive``."""
         so_far = Window.partitionBy(*self.keys).orderBy(*order)
-        so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return rows.withColumn(name, accumulator.aggregate(value).over(so_far))
+        so_far = so_far.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+        return rows.withColumns(
+            {name: how.aggregate(value).over(so_far) for name, (value, how) in values.items()}
+        )
 
     def with_rank(self, rows: DataFrame, order: Order, name: str) -> DataFrame:
         """Number each group's rows from 1."""
@@ -117,21 +129,28 @@ class LargeGroups(Groups):
         named = (quantile(*which).alias(name) for name, which in wanted.items())
         return self._attach(rows, counts.groupBy(*self.keys).agg(*named))
 
-    def with_running(self, rows, order, value, name, accumulator=RUNNING_TOTAL):
+    def with_accumulated(self, rows, order, values, inclusive=True):
         """Cut the order into ranges, and run inside each from what the earlier ranges come to."""
         ranged = rows.repartitionByRange(*self.keys, *order)
         # Range bounds come from a sample, so both readers below must see one written copy.
         ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()), "ranges")
-        ranges, (aggregate, combine) = Groups(*self.keys, "_range"), accumulator
+        ranges = Groups(*self.keys, "_range")
 
         # This window sees one row per range, so it is small even without keys.
         earlier = Window.partitionBy(*self.keys).orderBy("_range")
         earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-        before = aggregate(aggregate(value)).over(earlier)
+        before = F.struct(*(
+            how.aggregate(how.aggregate(value)).over(earlier).alias(name)
+            for name, (value, how) in values.items()
+        ))
+        combined = {
+            name: how.combine(F.col("_before")[name], F.col(name))
+            for name, (_, how) in values.items()
+        }
         return (
-            ranges.with_running(ranged, order, value, name, accumulator)
+            ranges.with_accumulated(ranged, order, values, inclusive)
             .join(ranged.groupBy(*ranges.keys).agg(before.alias("_before")), ranges.keys)
-            .withColumn(name, combine(F.col("_before"), F.col(name)))
+            .withColumns(combined)
             .drop("_range", "_before")
         )
 

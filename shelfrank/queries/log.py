@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.functions.events import LOG_COLUMNS
-from shelfrank.operators import log_reports, signals, split
+from shelfrank.operators import backfill, log_reports, signals, split
 from shelfrank.plans import jobs
 from shelfrank.queries import inputs
 from shelfrank.sources.scratch import materialize, scratch_path
@@ -41,6 +41,11 @@ def item_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.popularity(_all_signals(spark, data_dir))
 
 
+def feature_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every interaction with the preference, popularity and recency that held just before it."""
+    return backfill.backfill_features(inputs.events(spark, data_dir))
+
+
 def item_hash_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stand-in price, margin and category of every item with a signal."""
     items = _all_signals(spark, data_dir).select("itemid").dropna().distinct()

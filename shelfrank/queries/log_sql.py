@@ -88,3 +88,28 @@ FIRST_TEST_VISITORS = statement(SPLIT, """
     SELECT visitorid, min(timestamp_ms) AS first_test_ms,
         row_number() OVER (ORDER BY min(timestamp_ms), visitorid)::INT AS visitor_rank
     FROM test WHERE visitorid IS NOT NULL GROUP BY visitorid QUALIFY visitor_rank <= 50""")
+
+FEATURE_BACKFILL = statement(SIGNALS, f"""
+    totals AS (
+        SELECT itemid, timestamp_ms AS since, sum(sum(weight)) OVER item AS total,
+            lead(timestamp_ms, 1, 9223372036854) OVER item AS until
+        FROM signals WHERE itemid IS NOT NULL GROUP BY itemid, timestamp_ms
+        WINDOW item AS (PARTITION BY itemid ORDER BY timestamp_ms)),
+    times AS (
+        SELECT timestamp_ms, lag(timestamp_ms) OVER (ORDER BY timestamp_ms) AS now_ms
+        FROM signals GROUP BY timestamp_ms),
+    states AS (
+        SELECT timestamp_ms, now_ms, min(total) AS low, max(total) AS high
+        FROM times JOIN totals ON since < timestamp_ms AND timestamp_ms <= until GROUP BY ALL),
+    contacts AS (
+        SELECT visitorid, itemid, timestamp_ms, sum(weight) AS interaction_weight,
+            sum(sum(weight)) OVER pair - sum(weight) AS user_preference_score,
+            lag(timestamp_ms) OVER pair AS last_ms
+        FROM signals WHERE {HAS_IDS} GROUP BY visitorid, itemid, timestamp_ms
+        WINDOW pair AS (PARTITION BY visitorid, itemid ORDER BY timestamp_ms))""", """
+    SELECT visitorid, contacts.itemid, timestamp_ms, interaction_weight, user_preference_score,
+        if(total IS NULL, 0, coalesce((total - low) / nullif(high - low, 0), 1))
+            AS popularity_score,
+        coalesce(pow(0.5, (now_ms - last_ms) / 86400000 / 7), 0) AS recency_score
+    FROM contacts LEFT JOIN states USING (timestamp_ms) LEFT JOIN totals
+        ON totals.itemid = contacts.itemid AND until = timestamp_ms AND since < timestamp_ms""")
