@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.config import DEFAULTS
-from shelfrank.operators import candidates, decision, ranking, signals
+from shelfrank.operators import candidates, decision, ranking, signals, tradeoff
 from shelfrank.operators.candidates import CANDIDATE_COLUMNS
 from shelfrank.operators.groups import by_group_size
 from shelfrank.queries import inputs
@@ -81,3 +81,9 @@ def category_aware_rerank(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.lists(spark, data_dir), inputs.catalog(spark, data_dir)
     )
     return decided.select(*SLOT_COLUMNS, "category_margin", "decision_score", "decision_rank")
+
+
+def relevance_budget_rerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supplied lists in the orders that earn most for 1% of each ranker's overall relevance."""
+    lists, catalog = inputs.lists(spark, data_dir), inputs.catalog(spark, data_dir)
+    return tradeoff.rerank_within_budget(lists, catalog)
