@@ -51,6 +51,22 @@ def reorderings(lists: DataFrame, shown: int = 5, compared: int = 10) -> DataFra
     )
 
 
+def leading_scores(lists: DataFrame, shown: int = 5) -> DataFrame:
+    """Per visitor and leading ``list_position``, the item and score there in either order."""
+
+    def head(order: str) -> Column:
+        rank = F.col(f"{order}_rank")
+        row = F.struct(rank.alias("rank"), "itemid", f"{order}_score")
+        return F.sort_array(F.collect_list(F.when(rank <= shown, row))).alias(order)
+
+    heads = lists.groupBy("visitorid").agg(head("behavioral"), head("decision"))
+    return heads.select("visitorid", F.inline(F.arrays_zip("behavioral", "decision"))).selectExpr(
+        "visitorid", "behavioral.rank AS list_position",
+        "behavioral.itemid AS behavioral_itemid", "behavioral.behavioral_score",
+        "decision.itemid AS decision_itemid", "decision.decision_score",
+    )
+
+
 def exposure_shift(lists: DataFrame) -> DataFrame:
     """Per item, how often the margin boost moved it up or down, and its attention in each order."""
     before, after = F.col("behavioral_rank"), F.col("decision_rank")

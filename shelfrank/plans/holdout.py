@@ -61,6 +61,7 @@ class Holdout:
             "telemetry": list_reports.pool_sizes(lists, self.visitors),
             "source_mix": list_reports.source_shares(lists),
             "order_changes": list_reports.reorderings(lists),
+            "top_scores": list_reports.leading_scores(lists),
             "lists": lists.select(*LIST_COLUMNS),
         }
 

@@ -43,6 +43,11 @@ def order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_reports.reorderings(holdout_recommendations(spark, data_dir))
 
 
+def top_five_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both top fives side by side with their scores, which show why the order moved."""
+    return list_reports.leading_scores(holdout_recommendations(spark, data_dir))
+
+
 def yield_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gain in position-weighted yield and its t statistic."""
     return inputs.holdout(spark, data_dir).evaluation().lift()

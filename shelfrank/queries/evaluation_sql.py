@@ -58,6 +58,12 @@ ORDER_CHANGES = statement(_holdout(), """
             list(itemid ORDER BY decision_rank) AS b
         FROM lists GROUP BY visitorid)""")
 
+TOP_FIVE_SCORES = statement(_holdout(), """
+    SELECT a.visitorid, a.behavioral_rank AS list_position, a.itemid AS behavioral_itemid,
+        a.behavioral_score, b.itemid AS decision_itemid, b.decision_score
+    FROM lists a JOIN lists b ON a.visitorid = b.visitorid AND a.behavioral_rank = b.decision_rank
+    WHERE a.behavioral_rank <= 5""")
+
 PAIRED_YIELDS = statement(_holdout(), _SCORES, """
     SELECT visitorid, sum(position_weighted_yield) FILTER (list_order = 'baseline') AS baseline,
         sum(position_weighted_yield) FILTER (list_order = 'decision') AS decision
