@@ -19,6 +19,7 @@ from shelfrank.incremental.event_store import EventStore
 from shelfrank.incremental.item_graph import ItemGraphStore
 from shelfrank.incremental.preferences import PreferenceStore
 from shelfrank.incremental.shop import ShopStore
+from shelfrank.operators.tradeoff import DEFAULT_BUDGET
 from shelfrank.plans import jobs
 from shelfrank.plans.retrieval import ItemModel
 from shelfrank.session import get_session
@@ -102,6 +103,26 @@ def _evaluate(spark: SparkSession, args: argparse.Namespace) -> Tables:
     return jobs.evaluate_log(spark, *_job_arguments(args), args.max_visitors)
 
 
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> Tables:
+    """Give every interaction the preference, popularity and recency that held just before it."""
+    return jobs.backfill_log(spark, *_job_arguments(args))
+
+
+def _abtest(spark: SparkSession, args: argparse.Namespace) -> Tables:
+    """Deal visitors to two rankers and report the difference in yield day by day."""
+    return jobs.run_ab_test(
+        spark, *_job_arguments(args),
+        lists_path=args.lists, control=args.control, treatment=args.treatment, salt=args.salt,
+    )
+
+
+def _tradeoff(spark: SparkSession, args: argparse.Namespace) -> Tables:
+    """Reorder supplied lists for the most margin within a shop-wide relevance budget."""
+    return jobs.trade_relevance_for_margin(
+        spark, args.lists, args.catalog, args.output, args.budget, args.top_k
+    )
+
+
 def _recommend(spark: SparkSession, args: argparse.Namespace) -> Tables:
     """Build every visitor's list for serving."""
     return jobs.recommend_from_log(spark, *_job_arguments(args))
@@ -173,15 +194,15 @@ def build_parser() -> argparse.ArgumentParser:
         sub.set_defaults(run=run)
         return sub
 
-    process, split, evaluate, recommend, freeze = map(
-        command, (_process, _split, _evaluate, _recommend, _freeze)
+    process, split, backfill, evaluate, abtest, recommend, freeze = map(
+        command, (_process, _split, _backfill, _evaluate, _abtest, _recommend, _freeze)
     )
-    for sub in (process, split, evaluate, recommend, freeze):
+    for sub in (process, split, backfill, evaluate, abtest, recommend, freeze):
         sub.add_argument("log", help="file or folder of events")
         sub.add_argument("--format", choices=jobs.FORMATS, default="csv")
         sub.add_argument("--skip-refused", action="store_true", help="skip CSVs that lack a column")
         sub.set_defaults(catalog=None, **vars(DEFAULTS))
-    for sub in (evaluate, recommend, freeze):
+    for sub in (evaluate, abtest, recommend, freeze):
         sub.add_argument("--catalog", help="Parquet item catalog; default: stand-in margins")
     rebuild = command(_rebuild)
     rebuild.add_argument("store", help="the output folder of 'apply shop'")
@@ -195,6 +216,19 @@ def build_parser() -> argparse.ArgumentParser:
             sub.add_argument(f"--{name.replace('_', '-')}", type=kind, help="default: %(default)s")
     split.add_argument("--test-ratio", type=float, help="default: %(default)s")
     evaluate.add_argument("--max-visitors", type=int, help="evaluate only the first buyers")
+    backfill.add_argument("--half-life-days", type=float, help="default: %(default)s")
+    abtest.add_argument("--lists", required=True, help="Parquet lists of the rankers")
+    abtest.add_argument("--control", required=True, help="the ranker of the control arm")
+    abtest.add_argument("--treatment", required=True, help="the ranker of the treatment arm")
+    abtest.add_argument("--salt", default="", help="deals the visitors differently")
+    abtest.add_argument("--top-k", type=int, help="default: %(default)s")
+
+    tradeoff = command(_tradeoff)
+    tradeoff.add_argument("lists", help="Parquet lists of the rankers")
+    tradeoff.add_argument("--catalog", required=True, help="Parquet item catalog")
+    tradeoff.add_argument("--budget", type=float, help="relevance to give up; default: %(default)s")
+    tradeoff.add_argument("--top-k", type=int, help="default: %(default)s")
+    tradeoff.set_defaults(budget=DEFAULT_BUDGET, top_k=DEFAULTS.top_k)
 
     command(_audit).add_argument("exports", help="file or folder of CSV exports")
 

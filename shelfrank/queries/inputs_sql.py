@@ -233,6 +233,18 @@ HEADS = """
         FROM ranker_lists QUALIFY position <= 20),
     rankers AS (SELECT DISTINCT ranker FROM ranker_lists)"""
 
+CREDITED = f"""
+    completed AS (SELECT ranker, visitorid, max(made_at) AS made_at FROM ranker_lists GROUP BY ALL),
+    places AS (
+        SELECT ranker, visitorid, itemid, margin, min(position) AS position
+        FROM heads LEFT JOIN item_catalog USING (itemid) GROUP BY ALL),
+    credited AS (
+        SELECT ranker, visitorid, {EVENT_DATE} AS purchase_date, position, margin
+        FROM signals JOIN completed USING (visitorid)
+            LEFT JOIN places USING (ranker, visitorid, itemid)
+        WHERE event = 'transaction' AND {HAS_IDS}
+            AND epoch_us(made_at) < 1000::HUGEINT * timestamp_ms)"""
+
 
 def report_of(key: str, baseline: str, decision: str) -> str:
     """The select that sets two systems' rounded ``scores`` side by side."""

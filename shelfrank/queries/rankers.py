@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from shelfrank.config import DEFAULTS
 from shelfrank.operators import list_reports
-from shelfrank.plans import rankers
+from shelfrank.plans import jobs, rankers
 from shelfrank.queries import inputs
 from shelfrank.sources.scratch import scratch_path
 from shelfrank.sources.stored import publish_all
-from shelfrank.sources.tables import read_table
+from shelfrank.sources.tables import read_table, table_path
 
 INCUMBENT = "incumbent"
 CHALLENGER = "challenger"
@@ -57,6 +57,17 @@ def yield_at_purchase_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankers.summarize_realized_yield(*_evidence(spark, data_dir), changes)
 
 
+def ab_test_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, how much more a visitor earns under the challenger, with its standard error."""
+    log, catalog, lists = (
+        table_path(data_dir, table) for table in ("shop_events", "item_catalog", "ranker_lists")
+    )
+    return jobs.run_ab_test(
+        spark, jobs.Shop(log, "parquet", catalog), scratch_path(spark, "experiment"),
+        lists_path=lists, control=INCUMBENT, treatment=CHALLENGER,
+    )["readout"]
+
+
 def same_items_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per visitor, whether the challenger merely reorders the incumbent's items."""
     lists = inputs.lists(spark, data_dir)

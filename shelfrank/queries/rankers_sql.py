@@ -1,6 +1,15 @@
 """The queries that measure outside rankers, stated in DuckDB SQL."""
 
-from shelfrank.queries.inputs_sql import HEADS, SIX_METRICS, SPLIT, report_of, scores_of, statement
+from shelfrank.queries.inputs_sql import (
+    CREDITED,
+    HEADS,
+    SIGNALS,
+    SIX_METRICS,
+    SPLIT,
+    report_of,
+    scores_of,
+    statement,
+)
 
 _SCORES = f"{SPLIT}, {HEADS}, {scores_of('heads', 'ranker')}"
 
@@ -73,3 +82,24 @@ EXPOSURE_CONCENTRATION = statement(HEADS, """
         any_value(gap) / nullif(2 * count(itemid) * sum(exposure), 0) AS gini
     FROM rankers LEFT JOIN exposures USING (ranker) LEFT JOIN gaps USING (ranker)
     GROUP BY ranker""")
+
+AB_TEST_READOUT = statement(SIGNALS, HEADS, CREDITED, """
+    arms AS (
+        SELECT visitorid, md5(visitorid::VARCHAR)[1] <= '7' AS in_control FROM ranker_lists
+        GROUP BY visitorid HAVING bool_or(ranker = 'incumbent') AND bool_or(ranker = 'challenger')),
+    served AS (
+        FROM credited JOIN arms USING (visitorid)
+        WHERE ranker = if(in_control, 'incumbent', 'challenger')),
+    outcomes AS (
+        SELECT readout_date, in_control, (
+            SELECT coalesce(sum(margin / log2(position + 1)), 0) FROM served
+            WHERE served.visitorid = arms.visitorid AND purchase_date <= readout_date) AS outcome
+        FROM arms, (SELECT DISTINCT purchase_date AS readout_date FROM served))""", """
+    SELECT readout_date, count(*) FILTER (in_control) AS control_visitors,
+        count(*) FILTER (NOT in_control) AS treatment_visitors,
+        avg(outcome) FILTER (in_control) AS control_mean,
+        avg(outcome) FILTER (NOT in_control) AS treatment_mean,
+        treatment_mean - control_mean AS mean_difference,
+        sqrt(var_samp(outcome) FILTER (in_control) / control_visitors
+            + var_samp(outcome) FILTER (NOT in_control) / treatment_visitors) AS std_error
+    FROM outcomes GROUP BY readout_date""")

@@ -1,6 +1,7 @@
 """The final results of the streaming jobs, stated in DuckDB SQL over all rows at once."""
 
 from shelfrank.queries.inputs_sql import (
+    CREDITED,
     EVENT_DATE,
     HAS_IDS,
     HEADS,
@@ -69,17 +70,11 @@ STREAM_GUARD_ALERTS = statement(SIGNALS, f"""
     FROM signals WHERE {HAS_IDS} GROUP BY visitorid, itemid
     QUALIFY row_number() OVER (PARTITION BY visitorid ORDER BY min(received_at)) = 51""")
 
-STREAM_LIST_YIELD = statement(SIGNALS, HEADS, """
-    completed AS (SELECT ranker, visitorid, max(made_at) AS made_at FROM ranker_lists GROUP BY ALL),
-    places AS (
-        SELECT ranker, visitorid, itemid, margin, min(position) AS position
-        FROM heads LEFT JOIN item_catalog USING (itemid) GROUP BY ALL)""", f"""
-    SELECT ranker, {EVENT_DATE} AS purchase_date, count(*) AS purchase_count,
+STREAM_LIST_YIELD = statement(SIGNALS, HEADS, CREDITED, """
+    SELECT ranker, purchase_date, count(*) AS purchase_count,
         count(position) AS hit_count, coalesce(sum(margin), 0) AS margin_yield,
         coalesce(sum(margin / log2(position + 1)), 0) AS position_weighted_yield
-    FROM signals JOIN completed USING (visitorid) LEFT JOIN places USING (ranker, visitorid, itemid)
-    WHERE event = 'transaction' AND {HAS_IDS} AND epoch_us(made_at) < 1000::HUGEINT * timestamp_ms
-    GROUP BY ALL""")
+    FROM credited GROUP BY ALL""")
 
 STREAM_CART_CONVERSION = statement(SIGNALS, """
     SELECT c.visitorid, c.itemid, c.timestamp_ms AS cart_ms, min(p.timestamp_ms) AS purchase_ms

@@ -6,14 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.config import CART, DEFAULTS, PURCHASE
-from shelfrank.functions.events import DAY_MS, has_ids, is_purchase, utc_date
-from shelfrank.functions.scores import discount
+from shelfrank.functions.events import DAY_MS
 from shelfrank.operators.as_of import with_latest
-from shelfrank.operators.decision import LIST_KEYS, list_heads
-from shelfrank.operators.signals import PAIR, identified_signals, with_margin
-from shelfrank.shuffles import join_skewed
+from shelfrank.operators.attribution import YIELD_TOTALS, Attribution, purchases_in
+from shelfrank.operators.signals import PAIR, identified_signals
 from shelfrank.sources.keyed import MergingTable, ReplacingTable
-from shelfrank.sources.scratch import materialize
 from shelfrank.sources.stored import StoredTable
 from shelfrank.streaming.job import BatchwiseJob
 
@@ -21,7 +18,6 @@ YIELD_SCHEMA = (
     "ranker string, purchase_date date, purchase_count bigint, hit_count bigint, "
     "margin_yield double, position_weighted_yield double"
 )
-YIELD_TOTALS = ("purchase_count", "hit_count", "margin_yield", "position_weighted_yield")
 PURCHASES_SCHEMA = "visitorid bigint, itemid bigint, purchase_ms bigint"
 CARTS_SCHEMA = "visitorid bigint, itemid bigint, cart_ms bigint, purchase_ms bigint"
 
@@ -42,30 +38,15 @@ class ListYield(BatchwiseJob):
         k: int = DEFAULTS.top_k,
     ):
         super().__init__(spark, output)
-        completed = lists.groupBy(*LIST_KEYS).agg(F.max("made_at").alias("made_at"))
-        places = list_heads(lists, k).groupBy(*LIST_KEYS, "itemid").agg(
-            F.min("position").alias("position")
-        )
-        self._completed = materialize(completed, "completed")
-        self._places = materialize(with_margin(places, catalog), "places")
+        self._attribution = Attribution(lists, catalog, k)
         keys, sums = ["ranker", "purchase_date"], dict.fromkeys(YIELD_TOTALS, F.sum)
         self._days = MergingTable(spark, f"{output}/yield", YIELD_SCHEMA, keys, sums)
 
     def changes(self, events: DataFrame) -> DataFrame:
-        return events.where(is_purchase() & has_ids()).select(*PAIR, "timestamp_ms")
+        return purchases_in(events)
 
     def apply(self, changes: DataFrame, label: str) -> None:
-        purchases = changes.groupBy(*changes.columns).agg(F.count("*").alias("purchase_count"))
-        listed = join_skewed(purchases, self._completed, "visitorid")
-        counted = listed.where(F.timestamp_millis("timestamp_ms") > F.col("made_at"))
-        copies, position = F.col("purchase_count"), F.col("position")
-        gains = join_skewed(counted, self._places, [*LIST_KEYS, "itemid"], "left").withColumns({
-            "purchase_date": utc_date(F.col("timestamp_ms")),
-            "hit_count": F.when(position.isNotNull(), copies),
-            "margin_yield": copies * F.col("margin"),
-            "position_weighted_yield": copies * F.col("margin") * discount(position),
-        })
-        self._days.upsert(gains.fillna(0, YIELD_TOTALS), label)
+        self._days.upsert(self._attribution.credit(changes), label)
 
     def result(self) -> DataFrame:
         return self._days.read()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from shelfrank.cli import main
+from shelfrank.functions.events import DAY_MS
 from shelfrank.sources.stored import read_published
 
 
@@ -25,6 +26,7 @@ def test_evaluate_publishes_and_prints_every_report(spark, export, tmp_path, cap
     assert all(part in printed for part in ("NDCG @5", "lift_pct", "order_changed", "item_share"))
     assert read_published(spark, f"{tmp_path}/out/telemetry").first()[:2] == (3, 0)
     assert read_published(spark, f"{tmp_path}/out/lists").count() == 15
+    assert read_published(spark, f"{tmp_path}/out/top_scores").count() == 15
 
 
 def test_process_split_and_audit_account_for_all_lines(spark, export, tmp_path):
@@ -36,6 +38,33 @@ def test_process_split_and_audit_account_for_all_lines(spark, export, tmp_path):
     assert read_published(spark, f"{tmp_path}/out/audit").first().loaded_lines == 100
 
 
+def test_backfill_publishes_a_row_per_interaction(spark, export, tmp_path):
+    assert main(["backfill", export, "--output", f"{tmp_path}/out", "--half-life-days", "1"]) == 0
+    features = read_published(spark, f"{tmp_path}/out/features")
+    assert features.groupBy().sum("interaction_weight").first()[0] == 60 + 5 * 40
+
+
+def test_an_experiment_and_a_tradeoff_worked_by_hand(spark, table, tmp_path):
+    log, lists, catalog, out = (f"{tmp_path}/{name}" for name in ("log", "lists", "catalog", "out"))
+    # By the MD5 of their ids, 6 and 9 are controls and 1 and 2 are treated. Visitor 3 lacks a list.
+    shown = {"a": 7, "b": 8}
+    rows = [(name, own, 1, shown[name], None, 1.0, 0) for own in (1, 2, 6, 9) for name in shown]
+    table("ranker_lists", [*rows, ("b", 3, 1, 8, None, 1.0, 0)]).write.parquet(lists)
+    table("item_catalog", [(7, 10, 4.0), (8, 10, 6.0)]).write.parquet(catalog)
+    bought = [(6, 7, 5), (9, 8, 5), (3, 8, 5), (2, 8, 0), (1, 8, DAY_MS), (1, 8, DAY_MS)]
+    table("shop_events", [(*pair, "transaction", at) for *pair, at in bought]).write.parquet(log)
+    sides = ["--lists", lists, "--control", "a", "--treatment", "b", "--catalog", catalog]
+    assert main(["abtest", log, "--format", "parquet", *sides, "--output", out]) == 0
+    arms = read_published(spark, f"{out}/arms").select("visitorid", "ranker")
+    assert dict(arms.collect()) == {6: "a", 9: "a", 1: "b", 2: "b"}
+    assert [row[1:] for row in sorted(read_published(spark, f"{out}/readout").collect())] == [
+        (2, 2, 2, 0, -2, 2), (2, 2, 2, 6, 4, pytest.approx((4 + 36) ** 0.5))
+    ]
+    assert main(["tradeoff", lists, "--catalog", catalog, "--budget", "0.1", "--output", out]) == 0
+    assert read_published(spark, f"{out}/lists").count() == 9
+    assert main(["tradeoff", lists, "--catalog", catalog, "--budget", "-1", "--output", out]) == 1
+
+
 def test_a_store_and_a_stream_agree(spark, table, tmp_path, capsys):
     events = table("shop_events", [(1, 2, "view", 5), (1, 2, "addtocart", 9)])
     events.write.parquet(f"{tmp_path}/in")
