@@ -17,6 +17,8 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Shuffled rows are narrow and compress well, so a megabyte of them is a lot of work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Spark holds several copies of each Arrow batch outside its heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Streaming state never expires, so it must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
