@@ -17,7 +17,6 @@ from shelfrank.llm.arrays import bounds_of, slabs
 from shelfrank.llm.words import WORD_PATTERN
 
 CHUNK_BYTES = 1 << 20
-BATCH_BYTES_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Arrays = Sequence[np.ndarray | pa.Array]
 
@@ -71,11 +70,8 @@ def with_computed(
     """Add ``columns`` (DDL), which ``compute`` makes from one Arrow array per input.
 
     Batches are cut by the length of the first input, so that the working memory of a task follows
-    ``chunk_size``, or the longest single value. Spark holds several copies of a batch outside its
-    heap, so unless the session limits their size, this sets a limit of a few chunks.
+    ``chunk_size``, or the longest single value.
     """
-    if rows.sparkSession.conf.get(BATCH_BYTES_OPTION, None) is None:
-        rows.sparkSession.conf.set(BATCH_BYTES_OPTION, 4 * CHUNK_BYTES)
     schema = arrow_schema(columns)
 
     @F.arrow_udf(columns)
