@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm.arrays import slabs
 from shelfrank.llm.columns import CHUNK_BYTES, Arrays, chunks, with_computed
-from shelfrank.llm.lattice import LONGEST_RUN_BYTES, Lattice, PieceTrie
+from shelfrank.llm.lattice import Lattice, PieceTrie
 from shelfrank.llm.vocabulary import Vocabulary
 from shelfrank.sources.scratch import materialize, scratch_scope
 
@@ -33,7 +33,7 @@ def _lettered_parts(
     vocabulary: Vocabulary, texts: pa.Array
 ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """Slab by slab: the different parts with a letter, and each occurrence's part and text."""
-    tokens = vocabulary.pre_tokens(pc.utf8_lower(texts), LONGEST_RUN_BYTES)
+    tokens = vocabulary.pre_tokens(pc.utf8_lower(texts))
     text_of = tokens.texts()
     for slab in slabs(tokens.cuts, 2 * CHUNK_BYTES):
         strings, which = tokens.distinct(slab)
@@ -76,7 +76,8 @@ class LanguageModel:
 
         The languages also compete with an unknown one that uses all pieces alike, so a text in
         none of them scores near 0. A tie goes to the first language by name. A text that is null
-        or has no letter is ``und`` with score 0, as is every text if no language was learned.
+        or has no letter is ``und`` with score 0, as is every text if no language was learned. A
+        text must fit a task, and all its segmentations count, in unbroken runs of any length too.
         """
         if not self.languages:
             return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})

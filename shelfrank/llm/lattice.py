@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import count, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -12,8 +13,8 @@ import pyarrow as pa
 from shelfrank.llm.arrays import bounds_of, rows_of, unpack
 from shelfrank.llm.vocabulary import Vocabulary
 
-# Unbroken runs get a piece boundary this often, which bounds the columns of a lattice.
-LONGEST_RUN_BYTES = 1024
+# A lattice holds the edges of this many columns at a time.
+BAND_COLUMNS = 1 << 15
 
 
 class PieceTrie:
@@ -38,29 +39,54 @@ class PieceTrie:
         return self._moves.get_indexer(states << 8 | data) + 1
 
 
+class Band(NamedTuple):
+    """The edges that end in some consecutive columns, by that node and the longest piece first.
+
+    ``columns`` are the bounds of those columns' nodes, and ``edge_bounds`` those of their edges.
+    """
+
+    columns: np.ndarray
+    edge_bounds: np.ndarray
+    sources: np.ndarray
+    targets: np.ndarray
+    pieces: np.ndarray
+
+    def steps(self) -> Iterator[tuple[slice, slice, np.ndarray]]:
+        """The nodes of each column, the edges that end in them, and where each node's begin."""
+        for first, last in pairwise(self.columns.tolist()):
+            bounds = self.edge_bounds[first - self.columns[0] :][: last - first + 1]
+            yield slice(first, last), slice(bounds[0], bounds[-1]), bounds[:-1] - bounds[0]
+
+
 class Lattice:
     """The lattices of many non-empty strings: a node per byte boundary, an edge per piece.
 
     Nodes are numbered column by column, a column holding the same boundary of every string that
-    is long enough, so one array operation advances all strings. Edges are ordered by the node that
-    they end in, the longest piece first.
+    is long enough, so one array operation advances all strings. The edges of a very long string
+    are made band by band. They reach back into the band before, so no segmentation is lost.
     """
 
     def __init__(self, trie: PieceTrie, strings: pa.Array):
-        data, bounds = unpack(strings)
+        self._trie, (self._data, bounds) = trie, unpack(strings)
         lengths = np.diff(bounds)
         longest_first = np.argsort(-lengths, kind="stable")
+        self._starts = bounds[longest_first]
         self._columns = bounds_of(np.cumsum(np.bincount(lengths)[::-1])[::-1])
-        column = rows_of(self._columns).astype(np.int32)
-        lane = (np.arange(len(column)) - self._columns[column]).astype(np.int32)
-        position = bounds[longest_first][lane] + column
         self.last_nodes = self._columns[lengths] + np.argsort(longest_first)
+        self._band_starts = range(1, len(self._columns) - 1, BAND_COLUMNS)
+        self._first_band = self._make_band(1)
+
+    def _make_band(self, first_column: int) -> Band:
+        columns = self._columns[first_column : first_column + BAND_COLUMNS + 1]
+        column = (first_column + rows_of(columns)).astype(np.int32)
+        lane = (np.arange(columns[0], columns[-1]) - self._columns[column]).astype(np.int32)
+        position = self._starts[lane] + column
 
-        nodes = np.arange(len(lengths), len(column), dtype=np.int32)
+        nodes = np.arange(len(column), dtype=np.int32)
         states, found = np.zeros(len(nodes), np.int64), []
         for length in count(1):
-            states = trie.step(states, data[position[nodes] - length])
-            pieces = trie.pieces[states]
+            states = self._trie.step(states, self._data[position[nodes] - length])
+            pieces = self._trie.pieces[states]
             ends = nodes[pieces >= 0]
             starts = self._columns[column[ends] - length] + lane[ends]
             found.append((starts.astype(np.int32), ends, pieces[pieces >= 0]))
@@ -70,37 +96,41 @@ class Lattice:
             nodes, states = nodes[going_on], states[going_on]
         sources, targets, pieces = map(np.concatenate, zip(*reversed(found)))
         order = np.argsort(targets, kind="stable")
-        self.sources, self._targets, self.pieces = sources[order], targets[order], pieces[order]
-        self.edge_bounds = bounds_of(np.bincount(targets, minlength=len(column)))
+        edge_bounds = bounds_of(np.bincount(targets, minlength=len(column)))
+        targets = targets[order] + int(columns[0])
+        return Band(columns, edge_bounds, sources[order], targets, pieces[order])
 
-    def _steps(self) -> Iterator[tuple[slice, slice]]:
-        """The nodes of each column but the first, with the edges that end in them."""
-        for first, last in pairwise(self._columns[1:]):
-            yield slice(first, last), slice(self.edge_bounds[first], self.edge_bounds[last])
+    def _band(self, first_column: int) -> Band:
+        return self._first_band if first_column == 1 else self._make_band(first_column)
 
     def _forward(self, log_weights: np.ndarray) -> np.ndarray:
         """For each node, the log of the summed weight of all ways to reach it."""
         reached = np.zeros(self._columns[-1])
-        for nodes, edges in self._steps():
-            ways = reached[self.sources[edges]] + log_weights[self.pieces[edges]]
-            reached[nodes] = np.logaddexp.reduceat(ways, self.edge_bounds[nodes] - edges.start)
+        for band in map(self._band, self._band_starts):
+            weights = log_weights[band.pieces]
+            for nodes, edges, firsts in band.steps():
+                ways = reached[band.sources[edges]] + weights[edges]
+                reached[nodes] = np.logaddexp.reduceat(ways, firsts)
         return reached
 
     def log_totals(self, log_weights: np.ndarray) -> np.ndarray:
         """For each string, the log of the summed weight of all its segmentations."""
         return self._forward(log_weights)[self.last_nodes]
 
-    def backward_chances(self, log_weights: np.ndarray) -> np.ndarray:
-        """For each edge, the chance that a segmentation which reaches its end came along it."""
+    def backward_chances(self, log_weights: np.ndarray) -> Iterator[tuple[Band, np.ndarray]]:
+        """From the last band on, the chance that a way to an edge's end came along that edge."""
         reached = self._forward(log_weights)
-        return np.exp(reached[self.sources] + log_weights[self.pieces] - reached[self._targets])
+        for band in map(self._band, reversed(self._band_starts)):
+            ways = reached[band.sources] + log_weights[band.pieces]
+            yield band, np.exp(ways - reached[band.targets])
 
     def expected_counts(self, log_weights: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
         """How often each piece is expected to be used if each string occurs so many times."""
-        used = self.backward_chances(log_weights)
-        passing = np.zeros(self._columns[-1])
+        counts, passing = np.zeros(len(log_weights)), np.zeros(self._columns[-1])
         passing[self.last_nodes] = occurrences
-        for _, edges in reversed(list(self._steps())):
-            used[edges] *= passing[self._targets[edges]]
-            np.add.at(passing, self.sources[edges], used[edges])
-        return np.bincount(self.pieces, used, len(log_weights))
+        for band, used in self.backward_chances(log_weights):
+            for _, edges, _ in reversed(list(band.steps())):
+                used[edges] *= passing[band.targets[edges]]
+                np.add.at(passing, band.sources[edges], used[edges])
+            counts += np.bincount(band.pieces, used, len(counts))
+        return counts

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm.arrays import bounds_of, pack, slabs, unpack
 from shelfrank.llm.columns import CHUNK_BYTES, Arrays, with_computed
-from shelfrank.llm.lattice import LONGEST_RUN_BYTES, Lattice, PieceTrie
+from shelfrank.llm.lattice import Lattice, PieceTrie
 from shelfrank.llm.vocabulary import Vocabulary
 from shelfrank.llm.words import GOLDEN_RATIO, mix
 
@@ -54,25 +54,29 @@ def _draw_edges(edges: np.ndarray, chances: np.ndarray, counters: np.ndarray) ->
 def _sample(
     vocabulary: Vocabulary, trie: PieceTrie, weights: np.ndarray, texts: pa.Array, seeds: pa.Array
 ) -> Arrays:
-    tokens = vocabulary.pre_tokens(texts, LONGEST_RUN_BYTES)
+    tokens = vocabulary.pre_tokens(texts)
     text_of = tokens.texts()
     origins = seeds.to_numpy().view(np.uint64) - tokens.text_bounds[:-1].view(np.uint64)
     piece_ending_at = np.full(len(tokens.data) + 1, -1, np.int32)
     for slab in slabs(tokens.cuts, 2 * CHUNK_BYTES):
         strings, which = tokens.distinct(slab)
         lattice = Lattice(trie, strings)
-        chances = lattice.backward_chances(weights)
-        # A node's last edge also takes what rounding leaves over.
-        chances[lattice.edge_bounds[1:] - 1] = np.inf
-        nodes, ends = lattice.last_nodes[which], tokens.cuts[1:][slab]
+        nodes, ends = lattice.last_nodes[which], tokens.cuts[1:][slab].copy()
         origin = origins[text_of[slab]]
-        while len(nodes):
-            counters = (origin + ends.view(np.uint64)) * GOLDEN_RATIO
-            edges = _draw_edges(lattice.edge_bounds[nodes], chances, counters)
-            piece_ending_at[ends] = pieces = lattice.pieces[edges]
-            nodes, ends = lattice.sources[edges], ends - vocabulary.lengths[pieces]
-            going_on = np.flatnonzero(nodes >= len(strings))
-            nodes, ends, origin = nodes[going_on], ends[going_on], origin[going_on]
+        for band, chances in lattice.backward_chances(weights):
+            # A node's last edge also takes what rounding leaves over.
+            chances[band.edge_bounds[1:] - 1] = np.inf
+            first_node = band.columns[0]
+            walking = np.flatnonzero(nodes >= first_node)
+            while len(walking):
+                here = ends[walking]
+                counters = (origin[walking] + here.view(np.uint64)) * GOLDEN_RATIO
+                edges = band.edge_bounds[nodes[walking] - first_node]
+                edges = _draw_edges(edges, chances, counters)
+                piece_ending_at[here] = pieces = band.pieces[edges]
+                nodes[walking] = sources = band.sources[edges]
+                ends[walking] = here - vocabulary.lengths[pieces]
+                walking = walking[sources >= first_node]
     ends = np.flatnonzero(piece_ending_at >= 0)
     bounds = np.searchsorted(ends, tokens.text_bounds, "right")
     offsets = pa.array(bounds, pa.int32())
@@ -87,8 +91,8 @@ def sample_pieces(
 
     ``alpha`` = 0 draws all segmentations alike, and greater values favor the likeliest. Change
     ``seed`` for each epoch. Rows with equal keys and texts get equal pieces; a null key is a key
-    like any other. A null text has null ids, an empty text none, and both count 0. A run of more
-    than ``LONGEST_RUN_BYTES`` without any natural boundary gets one that often.
+    like any other. A null text has null ids, an empty text none, and both count 0. A text must fit
+    a task. An unbroken run of any length is sampled from its whole lattice, though byte by byte.
     """
     weights = piece_log_weights(vocabulary, alpha)
     sample = partial(_sample, vocabulary, PieceTrie(vocabulary), weights)

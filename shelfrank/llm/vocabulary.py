@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from shelfrank.llm.arrays import bounds_of, pack, ranges, rows_of, unpack
+from shelfrank.llm.arrays import bounds_of, pack, rows_of, unpack
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
@@ -76,11 +76,10 @@ class Vocabulary:
     def __len__(self) -> int:
         return len(self.spellings)
 
-    def pre_tokens(self, texts: pa.Array, longest: int | None = None) -> PreTokens:
+    def pre_tokens(self, texts: pa.Array) -> PreTokens:
         """Cut between any two characters that stand side by side in no piece.
 
-        Every segmentation has a boundary there, so the parts can be treated one by one. With
-        ``longest``, a part of more bytes is also cut about that often, between characters.
+        Every segmentation has a boundary there, so the parts can be treated one by one.
         """
         data, bounds = unpack(texts)
         filled = np.diff(bounds) > 0
@@ -89,14 +88,7 @@ class Vocabulary:
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = self._can_part.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        if longest and len(long := np.flatnonzero(np.diff(cuts) > longest)):
-            counts = (cuts[long + 1] - cuts[long] - 1) // longest
-            forced = np.repeat(cuts[long], counts) + longest * ranges(np.ones_like(counts), counts)
-            for _ in range(3):
-                forced -= _continues_character(data[forced])
-            cuts = np.union1d(cuts, forced)
-        return PreTokens(data, bounds, cuts)
+        return PreTokens(data, bounds, np.flatnonzero(is_cut))
 
 
 @cache

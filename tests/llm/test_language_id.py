@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import random
 import zlib
+from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.llm.language_id import MAX_LANGUAGES, fit_language_model
 from shelfrank.llm.queries import language_predictions
 from tests.llm.corpus import SYLLABLES, prose, read_rows
+from tests.llm.test_pieces import plain_forward
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +41,24 @@ def test_short_and_shouted_texts_are_identified_from_a_bounded_sample(model, fra
     assert model.identify(frame(rows)).where("lang_pred != lang OR score < 0.9").isEmpty()
 
 
+def test_predictions_equal_a_plain_forward_pass_over_each_text(model, frame, vocabulary):
+    def evidence(languages, text: str) -> np.ndarray:
+        unknown = np.full(len(vocabulary), -np.log(len(vocabulary)))
+        weights, data = [*languages.log_probabilities, unknown], f" {text.lower()}".encode()
+        totals = [plain_forward(vocabulary, own, data)[-1] for own in weights]
+        return np.append(languages.log_priors, languages.log_priors.min()) + totals
+
+    # Languages that hardly differ leave even a long run in doubt, where any lost way would show.
+    noise = np.random.default_rng(0).normal(0, 0.001, model.log_probabilities.shape)
+    alike = replace(model, log_probabilities=noise - np.log(len(vocabulary)))
+    texts = ["La", "elra", "Ti do", "un so mi", "да la", "x" * 3000, "el" * 1500]
+    for languages in (model, alike):
+        for row in languages.identify(frame(enumerate(texts))).collect():
+            odds = evidence(languages, row.text)
+            assert row.lang_pred == languages.languages[odds[:-1].argmax()]
+            assert row.score == pytest.approx(np.exp(odds[:-1].max() - np.logaddexp.reduce(odds)))
+
+
 def test_the_whole_text_decides(model, frame):
     rng = random.Random(2)
     text = f"{prose(rng, 20_000, 'north')} {prose(rng, 60_000, 'south')}"

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shelfrank.llm import lattice as lattices
 from shelfrank.llm.lattice import Lattice, PieceTrie
 from shelfrank.llm.piece_sampling import decode_pieces, piece_log_weights, sample_pieces
 from shelfrank.llm.queries import sampled_pieces, token_counts
@@ -33,6 +34,42 @@ def segmentations(vocabulary, text: str) -> list[tuple[int, ...]]:
     return list(ways(text.encode()))
 
 
+def plain_forward(vocabulary, weights: np.ndarray, data: bytes) -> list[float]:
+    """For each prefix, the log of the summed weight of its segmentations."""
+    spellings = vocabulary.spellings.to_pylist()
+    usable = [*np.flatnonzero(vocabulary.is_byte), *np.flatnonzero(vocabulary.is_text)]
+    pieces, reached = {spellings[piece]: float(weights[piece]) for piece in usable}, [0.0]
+    for end in range(1, len(data) + 1):
+        starts = range(max(end - vocabulary.lengths.max(), 0), end)
+        ways = [reached[at] + pieces[data[at:end]] for at in starts if data[at:end] in pieces]
+        reached.append(np.logaddexp.reduce(ways))
+    return reached
+
+
+def test_an_unbroken_run_is_summed_whole_in_any_bands(vocabulary, monkeypatch):
+    strings, occurrences = ["-" * 3000, "ab", "ére" * 200], np.array([1, 3, 2])
+    weights, trie = piece_log_weights(vocabulary, 0.5), PieceTrie(vocabulary)
+    counts = Lattice(trie, pa.array(strings)).expected_counts(weights, occurrences)
+    monkeypatch.setattr(lattices, "BAND_COLUMNS", 7)
+    banded = Lattice(trie, pa.array(strings))
+    totals = [plain_forward(vocabulary, weights, string.encode())[-1] for string in strings]
+    np.testing.assert_allclose(banded.log_totals(weights), totals, rtol=1e-12)
+    np.testing.assert_allclose(banded.expected_counts(weights, occurrences), counts)
+
+
+def test_an_unbroken_run_is_cut_nowhere_more_than_its_weights_say(frame, vocabulary, monkeypatch):
+    docs = frame((n, "-" * 3000) for n in range(400)).coalesce(1)
+    whole = sample_pieces(docs, vocabulary).toArrow()["piece_ids"].to_pylist()
+    monkeypatch.setattr(lattices, "BAND_COLUMNS", 1024)
+    assert sample_pieces(docs, vocabulary).toArrow()["piece_ids"].to_pylist() == whole
+    cuts = Counter(end for ids in whole for end in np.cumsum(vocabulary.lengths[ids]))
+    weights = piece_log_weights(vocabulary, 0.5)
+    before, after = (plain_forward(vocabulary, weights, own + b"-" * 3000) for own in (b" ", b""))
+    for end in range(1, 3001):
+        expected = 400 * np.exp(before[end] + after[3001 - end] - before[-1])
+        assert abs(cuts[end] - expected) < 5 * np.sqrt(expected) + 2
+
+
 def test_the_lattice_sums_and_counts_over_all_segmentations(vocabulary):
     strings, occurrences = [" unrelated", "a", "mississippi", "  in"], np.array([2, 1, 1, 5])
     weights = np.random.default_rng(0).normal(-5, 2, len(vocabulary))
