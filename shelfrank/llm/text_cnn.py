@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pandas as pd
@@ -25,15 +24,20 @@ TEXTS_AT_ONCE = 1024
 
 @dataclass(frozen=True)
 class CnnSettings:
-    """The network's shape and how it is trained."""
+    """The network's shape and how it is trained.
+
+    Whenever a period of steps lowers the mean loss by less than ``least_gain``, both rates are
+    halved. Training ends with the last of the ``halvings``.
+    """
 
     dimensions: int = 12
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
     maxima: int = 2
-    steps: int = 500
+    period_steps: int = 60
+    least_gain: float = 0.002
+    halvings: int = 5
     batch_size: int = 32
-    long_text_words: int = 4000
     learning_rate: float = 0.05
     embedding_rate: float = 0.5
     decay: float = 0.0005
@@ -75,9 +79,13 @@ class TextCnn:
         shape = (len(log_odds) + 1, settings.dimensions)
         self.embeddings = random.normal(0, 0.01, shape).astype(np.float32)
         self.embeddings[:-1, 0], self.embeddings[-1] = log_odds, 0
+        self.losses: list[float] = []
         if 0 < labels.sum() < len(labels):
-            rows = [self._buckets.get_indexer(text) for text in texts]
-            self._train(rows, labels, settings, random)
+            self._train([self.rows_of(text) for text in texts], labels, settings, random)
+
+    def rows_of(self, buckets: np.ndarray) -> np.ndarray:
+        """Each bucket's row among the embeddings."""
+        return self._buckets.get_indexer(buckets)
 
     @staticmethod
     def _word_evidence(
@@ -136,6 +144,27 @@ class TextCnn:
         logits = (pooled * self.weights).sum(axis=(1, 2), dtype=np.float64) + self.intercept
         return vectors, pooled, _sigmoid(logits)
 
+    def gradients(
+        self, rows: np.ndarray, bounds: np.ndarray, labels: np.ndarray, shares: np.ndarray
+    ) -> tuple[float, list[np.ndarray], np.ndarray, np.ndarray]:
+        """The texts' cross-entropy, weighted by ``shares``, and its gradients.
+
+        These are by filters, biases, weights and intercept, and then by the pooled embedding rows.
+        """
+        strongest = self._strongest(rows, bounds)
+        vectors, pooled, scores = self._forward(strongest)
+        errors = (scores - labels) * shares
+        at_filters = (errors[:, None, None] * self.weights * (pooled > 0))[..., None]
+        dense = [
+            (at_filters * vectors).sum(axis=(0, 1)) * self._taps,
+            at_filters.sum(axis=(0, 1, 3)),
+            np.tensordot(errors, pooled, 1),
+            errors.sum(keepdims=True),
+        ]
+        at_words = (at_filters * self.filters).reshape(strongest.size, -1)
+        loss = -shares @ np.log(np.where(labels, scores, 1 - scores).clip(1e-12))
+        return loss, dense, strongest.ravel(), at_words
+
     def _train(
         self,
         texts: Sequence[np.ndarray],
@@ -145,48 +174,40 @@ class TextCnn:
     ) -> None:
         """Minimize cross-entropy on balanced batches: Adam, but plain descent for embeddings."""
         dense = [self.filters, self.biases, self.weights, self.intercept]
+        decays = [settings.decay, 0, settings.decay, 0]
         moments = [np.zeros((2, *values.shape)) for values in dense]
         classes = [np.flatnonzero(labels == label) for label in (0, 1)]
-        # Very long texts are drawn less often, and take the place of steps if they are the rule.
         lengths = np.array(list(map(len, texts)))
-        odds = 1 / np.maximum(lengths, settings.long_text_words)
-        chances = [odds[own] / odds[own].sum() for own in classes]
-        mean_length = np.mean([lengths[own] @ chance for own, chance in zip(classes, chances)])
-        steps = math.ceil(settings.steps / max(mean_length / settings.long_text_words, 1))
-        for step in range(1, steps + 1):
-            batch = np.concatenate([
-                random.choice(own, settings.batch_size // 2, p=chance)
-                for own, chance in zip(classes, chances)
-            ])
+        halved, least_loss = 0, np.inf
+        for step in count(1):
+            drawn = [random.choice(own, settings.batch_size // 2) for own in classes]
+            batch, times = np.unique(drawn, return_counts=True)
             rows = np.concatenate([texts[text] for text in batch])
             rows[random.random(len(rows)) < settings.word_dropout] = -1
-            strongest = self._strongest(rows, bounds_of(lengths[batch]))
-            vectors, pooled, scores = self._forward(strongest)
-
-            errors = (scores - labels[batch]) / len(batch)
-            at_filters = (errors[:, None, None] * self.weights * (pooled > 0))[..., None]
-            at_words = (at_filters * self.filters).reshape(strongest.size, -1)
-            gradients = [
-                (at_filters * vectors).sum(axis=(0, 1)) * self._taps
-                + settings.decay * self.filters,
-                at_filters.sum(axis=(0, 1, 3)),
-                np.tensordot(errors, pooled, 1) + settings.decay * self.weights,
-                errors.sum(keepdims=True),
-            ]
-            pace = 1 - (step - 1) / steps
-            np.subtract.at(
-                self.embeddings, strongest.ravel(), pace * settings.embedding_rate * at_words
+            loss, gradients, words, at_words = self.gradients(
+                rows, bounds_of(lengths[batch]), labels[batch], times / times.sum()
             )
+            pace = 0.5**halved
+            np.subtract.at(self.embeddings, words, pace * settings.embedding_rate * at_words)
             self.embeddings[-1] = 0
-            for values, (mean, square), gradient in zip(dense, moments, gradients):
+            for values, (mean, square), gradient, decay in zip(dense, moments, gradients, decays):
+                gradient = gradient + decay * values
                 mean += 0.1 * (gradient - mean)
                 square += 0.001 * (gradient**2 - square)
                 spread = np.sqrt(square / (1 - 0.999**step)) + 1e-8
                 values -= pace * settings.learning_rate * mean / (1 - 0.9**step) / spread
 
+            self.losses.append(loss)
+            if step % settings.period_steps == 0:
+                recent = np.mean(self.losses[-settings.period_steps :])
+                halved += not recent < least_loss - settings.least_gain
+                least_loss = min(least_loss, recent)
+                if halved == settings.halvings:
+                    return
+
     def scores(self, buckets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """How likely label 1 is for each text, from 0 to 1."""
-        rows, scores = self._buckets.get_indexer(buckets), []
+        rows, scores = self.rows_of(buckets), []
         for first in range(0, len(bounds) - 1, TEXTS_AT_ONCE):
             own = bounds[first : first + TEXTS_AT_ONCE + 1]
             scores.append(self._forward(self._strongest(rows[own[0] : own[-1]], own - own[0]))[2])

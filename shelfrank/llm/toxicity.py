@@ -1,13 +1,13 @@
 """Toxicity scores from a convolutional classifier, with a threshold for each language.
 
 The classifier is fitted on a bounded sample of labelled documents and reads only the text. Scoring
-shuffles nothing. The thresholds come from a histogram of all labelled documents' scores.
+shuffles nothing. The thresholds come from a histogram of all labelled documents' scores, each given
+by a classifier that was fitted without that text.
 """
 
 from __future__ import annotations
 
-from functools import partial
-from itertools import accumulate
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +30,15 @@ def _verdicts(labels: DataFrame) -> DataFrame:
 
 
 def _choose_examples(labelled: DataFrame, max_rows: int, max_bytes: int) -> list[tuple]:
-    """The first different texts in the order of their digests that stay within both bounds."""
+    """Of the first different texts in the order of their digests, each that still fits."""
     texts = labelled.where(F.col("n_bytes") <= max_bytes).groupBy("digest", "toxic", "n_bytes")
     first = texts.agg(F.min("doc_id").alias("doc_id")).orderBy("digest").limit(max_rows).collect()
-    totals = accumulate(row.n_bytes for row in first)
-    return [(row.doc_id, row.digest, row.toxic) for row, n in zip(first, totals) if n <= max_bytes]
+    chosen, room = [], max_bytes
+    for row in first:
+        if row.n_bytes <= room:
+            chosen.append((row.doc_id, row.digest, row.toxic))
+            room -= row.n_bytes
+    return chosen
 
 
 def _pack_words(texts: pa.Array) -> Arrays:
@@ -52,9 +56,11 @@ def fit_toxicity_model(
 
     At most ``max_examples`` different texts of together ``max_bytes`` are fetched, half of either
     for each class, and both classes weigh the same. With one class only, every text gets one score
-    on that class's side of 0.5; with no examples at all, one below it.
+    on that class's side of 0.5; with no examples at all, one below it. A text that would exceed its
+    class's bytes is passed over, the others are drawn alike whatever their length, and a null text
+    is learned from as an empty one.
     """
-    spark = docs.sparkSession
+    spark, docs = docs.sparkSession, docs.select("doc_id", "text").fillna("", "text")
     keyed = docs.select(F.col("doc_id").cast("long"), digest_of("text").alias("digest"), "text")
     sizes = keyed.select("doc_id", "digest", F.octet_length("text").alias("n_bytes"))
     with scratch_scope(spark):
@@ -86,6 +92,22 @@ def score_toxicity(docs: DataFrame, model: TextCnn) -> DataFrame:
     return with_computed(docs, partial(_score, model), "score double", F.make_valid_utf8("text"))
 
 
+def score_out_of_fold(docs: DataFrame, labels: DataFrame, n_folds: int = 2, **fitting) -> DataFrame:
+    """The labelled rows, each with the ``score`` of a model fitted on the other folds alone.
+
+    A model is too sure of the texts that it was fitted on, so calibrate on these scores. Copies of
+    a text share a fold. ``fitting`` is passed on to :func:`fit_toxicity_model`.
+    """
+    own_fold = F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(n_folds))
+
+    def score_fold(fold: int) -> DataFrame:
+        model = fit_toxicity_model(docs.where(own_fold != fold), labels, **fitting)
+        unseen = docs.where(own_fold == fold).join(_verdicts(labels), "doc_id", "left_semi")
+        return score_toxicity(unseen, model)
+
+    return reduce(DataFrame.union, map(score_fold, range(n_folds)))
+
+
 def calibrate_thresholds(scored: DataFrame, labels: DataFrame, min_examples: int = 5) -> DataFrame:
     """For each ``lang``, the ``threshold`` with the best F1 on all its labelled documents.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import copy
+import hashlib
 import random
 import zlib
 
@@ -15,6 +17,7 @@ from shelfrank.llm.toxicity import (
     calibrate_thresholds,
     fit_toxicity_model,
     flag_toxic,
+    score_out_of_fold,
     score_toxicity,
 )
 from tests.llm.corpus import prose, read_rows, write_corpus
@@ -46,6 +49,71 @@ def test_a_score_does_not_depend_on_the_neighboring_texts(model):
     np.testing.assert_allclose(model.scores(*hash_words(pa.array(texts))), alone, rtol=1e-6)
 
 
+def test_scores_equal_a_plain_forward_pass(model):
+    rng = random.Random(3)
+    for text in ["", "blorf", f"{prose(rng, 4)} grütz unheard", f"{prose(rng, 9000)} snargle"]:
+        buckets, bounds = hash_words(pa.array([text]))
+        words = model.embeddings[[-1] * 3 + list(model.rows_of(buckets)) + [-1] * 2]
+        responses = [model.filters @ words[at : at + 3].ravel() for at in range(len(words) - 2)]
+        pooled = np.maximum(np.sort(responses, axis=0)[::-1][:2] + model.biases, 0)
+        logit = (pooled * model.weights).sum() + model.intercept
+        assert model.scores(buckets, bounds) == pytest.approx(1 / (1 + np.exp(-logit)), rel=1e-4)
+
+
+def test_gradients_equal_finite_differences(model):
+    network, rng = copy.deepcopy(model), np.random.default_rng(0)
+    names = ("filters", "biases", "weights", "intercept", "embeddings")
+    used = {name: np.ones(getattr(model, name).shape) for name in names}
+    used["filters"], used["embeddings"][-1] = model.filters != 0, 0
+    for name in names:
+        setattr(network, name, rng.normal(0, 0.3, used[name].shape) * used[name])
+    buckets, bounds = hash_words(pa.array([prose(random.Random(n), 12) for n in range(3)]))
+    batch = (network.rows_of(buckets), bounds, np.array([1, 0, 1]), np.array([0.5, 0.3, 0.2]))
+    loss, dense, words, at_words = network.gradients(*batch)
+    at_embeddings = np.zeros(network.embeddings.shape)
+    np.add.at(at_embeddings, words, at_words)
+    for name, gradient in zip(names, [*dense, at_embeddings]):
+        nudged, nudge = copy.copy(network), rng.normal(0, 1e-7, gradient.shape) * used[name]
+        setattr(nudged, name, getattr(network, name) + nudge)
+        change = nudged.gradients(*batch)[0] - loss
+        assert change == pytest.approx((gradient * nudge).sum(), rel=1e-3) and change
+
+
+def test_long_texts_are_trained_on_until_the_loss_settles():
+    rng = random.Random(4)
+    labels, settings = np.arange(4) % 2, CnnSettings()
+    texts = [f"{prose(rng, 12_000)} {'blorf' * label}" for label in labels]
+    buckets, bounds = hash_words(pa.array(texts))
+    model = TextCnn(np.split(buckets, bounds[1:-1]), labels, settings)
+    assert len(model.losses) > settings.halvings * settings.period_steps
+    assert ((model.scores(buckets, bounds) >= 0.5) == labels).all()
+
+
+def test_texts_that_do_not_fit_the_sample_crowd_out_no_others(frame):
+    huge = (f"{n} {'filler ' * 800}" for n in range(3000))
+    earliest = sorted(huge, key=lambda text: hashlib.sha256(text.encode()).digest())[:2]
+    texts = [*earliest, *(f"short {n}" for n in range(100)), None]
+    labels = frame([(n, None, 0) for n in range(len(texts))], "labels")
+    model = fit_toxicity_model(frame(enumerate(texts)), labels, max_bytes=20_000)
+    # With one class, the intercept tells how many examples there were: all but one huge text.
+    assert 0.5 / np.exp(model.intercept) - 1 == pytest.approx(len(texts) - 1)
+
+
+def test_scores_out_of_fold_know_nothing_of_their_own_labels(frame):
+    rng = random.Random(5)
+    truth = [rng.randrange(2) for _ in range(200)]
+    docs = frame((n, prose(rng, 30)) for n in range(220))
+    labels = frame([(n, None, toxic) for n, toxic in enumerate(truth)], "labels")
+
+    def accuracy(scored) -> float:
+        rows = scored.collect()
+        assert sorted(row.doc_id for row in rows) == list(range(200))
+        return np.mean([(row.score >= 0.5) == truth[row.doc_id] for row in rows])
+
+    fitted = score_toxicity(docs.where("doc_id < 200"), fit_toxicity_model(docs, labels))
+    assert accuracy(score_out_of_fold(docs, labels)) < 0.65 < 0.9 < accuracy(fitted)
+
+
 def test_wide_filters_learn_word_order():
     rng = random.Random(2)
     labels = np.arange(600) % 2
