@@ -3,32 +3,39 @@
 An item that may have ``k`` errors is cut into ``k + 1`` pieces, one of which any match must hold
 unchanged. One Aho-Corasick pass finds the pieces, and Myers' (1999) bit-parallel algorithm measures
 the edit distance around them. As in Navarro and Baeza-Yates (1999), a hit must first extend to the
-few pieces beside it, which fit one machine word, so chance hits are dismissed in bulk. No match is
-lost on the way. Case and the amount of white space are ignored.
+few pieces beside it, which fit one machine word, so chance hits are dismissed in bulk. A phrase
+that many items share is checked once. Those items are then weeded out in bulk too, by the errors in
+their other stretches. No match is lost on the way. Case and the amount of white space are ignored.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Collection, Iterable, Iterator
 from functools import cached_property, reduce
-from itertools import chain, islice, pairwise
+from itertools import chain, count, islice, pairwise
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm.arrays import bounds_of, ranges, slabs
-from shelfrank.llm.columns import Arrays, digest_of, with_computed, with_found
+from shelfrank.llm.columns import Arrays, digest_of, with_computed, with_found, words_of
+from shelfrank.shuffles import join_skewed
 from shelfrank.sources.scratch import materialize
 
-MATCHES = "array<struct<item_id: long, distance: int>>"
+MATCHES = "array<struct<item_id: long, distance: int, item_chars: int>>"
+ERROR_RATE = 0.1
+BLOCK_CHARS = 2_000_000
 WORD_BITS = 64
 GROUP_PIECES = 4
 CHARACTER_CLASSES = 64
 HITS_AT_ONCE = 16_384
+# Fewer candidates than this are measured one by one faster than they are weeded out.
+FEW_CANDIDATES = 64
 
 
 def normalize(text: str | None) -> str:
@@ -67,80 +74,146 @@ def least_distance(pattern: str, text: str) -> int:
     return min(_distances(equal_at, len(pattern)), default=len(pattern))
 
 
+class _Patterns:
+    """Strings that fit a machine word, to be searched for at many places at once."""
+
+    def __init__(self, strings: list[str]):
+        self._lengths = np.array(list(map(len, strings)))
+        self._places = np.zeros(len(strings) * CHARACTER_CLASSES, np.uint64)
+        rows = np.repeat(np.arange(len(strings)) * CHARACTER_CLASSES, self._lengths)
+        bits = 1 << ranges(np.zeros_like(self._lengths), self._lengths).astype(np.uint64)
+        np.bitwise_or.at(self._places, rows + _classes("".join(strings)), bits)
+
+    def errors(
+        self, which: np.ndarray, classes: np.ndarray, starts: np.ndarray, drifts: np.ndarray
+    ) -> np.ndarray:
+        """At least how many errors each pattern has, up to its drift away from its start."""
+        lengths, rows, starts = self._lengths[which], which * CHARACTER_CLASSES, starts - drifts
+        equal_at = (
+            self._places[rows + classes.take(starts + step, mode="clip")]
+            for step in range((lengths + 2 * drifts).max())
+        )
+        return reduce(np.minimum, _distances(equal_at, lengths.astype(np.uint64))).astype(np.int64)
+
+
+class _Postings:
+    """A list of number pairs for each key."""
+
+    def __init__(self, lists: Collection[Collection[tuple[int, int]]]):
+        self._pairs = np.array(list(chain.from_iterable(lists)))
+        self._bounds = bounds_of(np.array(list(map(len, lists))))
+
+    def expand(self, keys: np.ndarray, *carried: np.ndarray) -> Iterator[list[np.ndarray]]:
+        """The pairs of the keys, a slab at a time, and each key's values beside them."""
+        first = self._bounds[keys]
+        counts = self._bounds[keys + 1] - first
+        for slab in slabs(bounds_of(counts), 2 * HITS_AT_ONCE):
+            pairs = self._pairs[ranges(first[slab], counts[slab])]
+            yield [*pairs.T, *(values[slab].repeat(counts[slab]) for values in carried)]
+
+    def nth(self, keys: np.ndarray, n: int) -> tuple[np.ndarray, ...]:
+        """Which of the keys have a pair of this number, and those pairs."""
+        places = self._bounds[keys] + n
+        having = np.flatnonzero(places < self._bounds[keys + 1])
+        return having, *self._pairs[places[having]].T
+
+
 class _PieceIndex:
-    """The pieces of some items, in groups of neighbors.
+    """The pieces of some items, in groups of neighbors; equal groups are kept once.
 
     If every group had as many errors as pieces, the item would be over its budget. So in a match
     some group has fewer, and one of that group's pieces is unchanged.
     """
 
     def __init__(self, items: list[str], budgets: list[int]):
-        uses: dict[str, list[tuple[int, int]]] = {}
-        groups, spelled = [], []
+        uses: dict[str, set[tuple[int, int]]] = {}
+        groups: dict[tuple[str, int], int] = {}
+        holders: dict[int, list[tuple[int, int]]] = {}
         for item, (text, budget) in enumerate(zip(items, budgets)):
             cuts = [len(text) * piece // (budget + 1) for piece in range(budget + 2)]
             n_groups = max((budget + 1) // GROUP_PIECES, 1)
             for first, last in pairwise((budget + 1) * n // n_groups for n in range(n_groups + 1)):
+                spelled = text[cuts[first] : cuts[last]][:WORD_BITS]
+                group = groups.setdefault((spelled, last - first - 1), len(groups))
+                holders.setdefault(group, []).append((item, cuts[first]))
                 for start, end in pairwise(cuts[first : last + 1]):
-                    uses.setdefault(text[start:end], []).append((len(groups), end - 1))
-                spelled.append(text[cuts[first] : cuts[last]][:WORD_BITS])
-                groups.append((item, cuts[first], len(spelled[-1]), last - first - 1))
-        self._items, self._starts, self._lengths, self._budgets = np.array(groups).T
-
-        self._places = np.zeros(len(groups) * CHARACTER_CLASSES, np.uint64)
-        rows = np.repeat(np.arange(len(groups)) * CHARACTER_CLASSES, self._lengths)
-        bits = 1 << ranges(np.zeros_like(self._lengths), self._lengths).astype(np.uint64)
-        np.bitwise_or.at(self._places, rows + _classes("".join(spelled)), bits)
-
-        self._uses = np.array(list(chain.from_iterable(uses.values())))
-        self._use_bounds = bounds_of(np.array([len(own) for own in uses.values()]))
+                    uses.setdefault(text[start:end], set()).add((group, end - 1 - cuts[first]))
+        self._groups = _Patterns([spelled for spelled, _ in groups])
+        self._budgets = np.array([budget for _, budget in groups])
+        self._uses, self._holders = _Postings(uses.values()), _Postings(holders.values())
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for number, piece in enumerate(uses):
             self._automaton.add_word(piece, number)
         self._automaton.make_automaton()
 
-    def _hits(self, text: str) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each unchanged piece: its group, and where it ends in the text and in its item."""
+    def candidates(
+        self, text: str, classes: np.ndarray, bounds: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """Where a group matches around a piece: the row of ``bounds``, an item and its start."""
         found = chain.from_iterable(self._automaton.iter(text))
         while len(flat := np.fromiter(islice(found, 2 * HITS_AT_ONCE), np.int64)):
-            ends, pieces = flat[::2], flat[1::2]
-            first = self._use_bounds[pieces]
-            counts = self._use_bounds[pieces + 1] - first
-            for slab in slabs(bounds_of(counts), 2 * HITS_AT_ONCE):
-                groups, ends_in_item = self._uses[ranges(first[slab], counts[slab])].T
-                yield groups, np.repeat(ends[slab], counts[slab]), ends_in_item
-
-    def candidates(self, text: str) -> Iterator[tuple[int, int, int]]:
-        """For each hit whose group matches too: its position, its item and the item's start."""
-        classes = _classes(text)
-        for groups, ends, ends_in_item in self._hits(text):
-            lengths, budgets = self._lengths[groups], self._budgets[groups]
-            origins = ends - ends_in_item
-            rows, starts = groups * CHARACTER_CLASSES, origins + self._starts[groups] - budgets
-            equal_at = (
-                self._places[rows + classes.take(starts + step, mode="clip")]
-                for step in range((lengths + 2 * budgets).max())
-            )
-            near = reduce(np.minimum, _distances(equal_at, lengths.astype(np.uint64))) <= budgets
-            yield from np.c_[ends, self._items[groups], origins][near].tolist()
-
-
-class _Matcher:
+            for groups, offsets, ends in self._uses.expand(flat[1::2], flat[::2]):
+                starts, budgets = ends - offsets, self._budgets[groups]
+                near = self._groups.errors(groups, classes, starts, budgets) <= budgets
+                rows = bounds.searchsorted(ends[near], "right") - 1
+                sites = np.unique(np.c_[groups[near], starts[near], rows], axis=0)
+                for items, places, starts, rows in self._holders.expand(*sites.T):
+                    yield np.c_[rows, items, starts - places]
+
+
+class _Stretches:
+    """The items, cut into machine words. A match has at least the errors of these together."""
+
+    def __init__(self, items: list[str], budgets: list[int]):
+        cut = [
+            {start: text[start : start + WORD_BITS] for start in range(0, len(text), WORD_BITS)}
+            for text in items
+        ]
+        uses = Counter(stretch for own in cut for stretch in own.values())
+        numbers = {stretch: number for number, stretch in enumerate(uses)}
+
+        def rarest_first(own: dict[int, str]) -> list[tuple[int, int]]:
+            starts = sorted(own, key=lambda start: (uses[own[start]], -start))
+            return [(numbers[own[start]], start) for start in starts]
+
+        self._patterns, self._budgets = _Patterns(list(uses)), np.array(budgets)
+        self._of_items = _Postings(list(map(rarest_first, cut)))
+
+    def weed(self, candidates: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """Drop candidates whose stretches exceed their budget, for as long as many are left."""
+        room = self._budgets[candidates[:, 1]]
+        for turn in count():
+            _, items, origins = candidates.T
+            tried, stretches, places = self._of_items.nth(items, turn)
+            if len(tried) < FEW_CANDIDATES:
+                return candidates
+            starts, drifts = origins[tried] + places, self._budgets[items[tried]]
+            room[tried] -= self._patterns.errors(stretches, classes, starts, drifts)
+            candidates, room = candidates[room >= 0], room[room >= 0]
+
+
+class Matcher:
+    """Searches batches of texts for normalized ``items``, each with the ids that it goes by."""
+
     def __init__(self, items: dict[str, list[int]], error_rate: float):
         self._texts, self._ids = list(items), list(items.values())
         self._budgets = [int(error_rate * len(text)) for text in items]
 
     @cached_property
-    def _index(self) -> _PieceIndex:
-        return _PieceIndex(self._texts, self._budgets)
+    def _filters(self) -> tuple[_PieceIndex, _Stretches]:
+        return _PieceIndex(self._texts, self._budgets), _Stretches(self._texts, self._budgets)
+
+    def _candidates(self, text: str, bounds: np.ndarray) -> Iterator[list[int]]:
+        (pieces, stretches), classes = self._filters, _classes(text)
+        for candidates in pieces.candidates(text, classes, bounds):
+            yield from stretches.weed(candidates, classes).tolist()
 
     def __call__(self, batch: pa.Array) -> Arrays:
         texts = [normalize(text) for text in batch.to_pylist()]
         bounds = bounds_of(np.array([len(text) + 1 for text in texts]))
         best: dict[tuple[int, int], int] = {}
         measured = set()
-        for position, item, origin in self._index.candidates("\n".join(texts)):
-            row = int(bounds.searchsorted(position, "right")) - 1
+        for row, item, origin in self._candidates("\n".join(texts), bounds):
             pattern, budget = self._texts[item], self._budgets[item]
             known = best.get((row, item), budget + 1)
             if known and (row, item, origin) not in measured:
@@ -151,54 +224,96 @@ class _Matcher:
                     best[row, item] = distance
         matches = [[] for _ in texts]
         for (row, item), distance in best.items():
-            matches[row] += [(item_id, distance) for item_id in self._ids[item]]
+            matches[row] += [(own, distance, len(self._texts[item])) for own in self._ids[item]]
         return [matches]
 
 
-def _item_blocks(
-    benchmark: DataFrame, min_chars: int, block_chars: int
-) -> Iterator[dict[str, list[int]]]:
+def _distinct_items(benchmark: DataFrame) -> DataFrame:
+    return benchmark.selectExpr("CAST(item_id AS long)", "make_valid_utf8(text) AS text").distinct()
+
+
+def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[dict[str, list[int]]]:
     """The normalized items with their ids, fetched about ``block_chars`` characters at a time."""
-    items = benchmark.selectExpr(
-        "CAST(item_id AS long)", "make_valid_utf8(text) AS text"
-    ).distinct()
-    count = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / block_chars)
-    for number in range(count):
+    items = _distinct_items(benchmark)
+    n_blocks = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / block_chars)
+    for number in range(n_blocks):
         block: dict[str, list[int]] = {}
-        for row in items.where(F.pmod(F.xxhash64("item_id", "text"), count) == number).collect():
-            if len(text := normalize(row.text)) >= max(min_chars, 1):
+        for row in items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == number).collect():
+            if text := normalize(row.text):
                 block.setdefault(text, []).append(row.item_id)
         if block:
             yield block
 
 
+def _search(
+    docs: DataFrame, benchmark: DataFrame, error_rate: float, block_chars: int
+) -> DataFrame:
+    """A row per match, with its text's ``doc_id`` and ``digest``."""
+    if not 0 <= error_rate < 1:
+        raise ValueError("error_rate must be at least 0 and less than 1")
+    listed = ["doc_id", digest_of("text").alias("digest"), F.inline("matches")]
+    found = docs.limit(0).withColumn("matches", F.array().cast(MATCHES)).select(*listed)
+    for block in _item_blocks(benchmark, block_chars):
+        matcher = Matcher(block, error_rate)
+        searched = with_computed(docs, matcher, f"matches {MATCHES}", F.make_valid_utf8("text"))
+        found = found.union(materialize(searched.select(*listed), "matches"))
+    return found
+
+
 def find_benchmark_items(
     docs: DataFrame,
     benchmark: DataFrame,
-    error_rate: float = 0.1,
-    min_chars: int = 20,
-    block_chars: int = 2_000_000,
+    error_rate: float = ERROR_RATE,
+    block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
     """Add ``matches``: by ``item_id``, the items in the text with their least edit ``distance``.
 
-    An item of ``n`` characters matches with up to ``floor(error_rate * n)`` characters inserted,
-    deleted or replaced. Null items, and those under ``min_chars``, which ordinary prose would hold
-    by chance, match nothing; a repeated item counts once. Null and empty texts have no matches, and
-    rows with null or repeated ids are searched like any others.
+    An item of ``item_chars`` characters matches with up to ``floor(error_rate * item_chars)`` of
+    them inserted, deleted or replaced. Every item with a word is searched for, so filter by that
+    length where prose may hold short ones by chance. A repeated item counts once. Null and empty
+    texts have no matches, and rows with null or repeated ids are searched like any others. A text
+    of any length is searched whole, and must fit a task.
 
     Only a block of the benchmark, of about ``block_chars``, is sent to the tasks at a time. Each
     block takes one pass over the documents.
     """
-    if not 0 <= error_rate < 1:
-        raise ValueError("error_rate must be at least 0 and less than 1")
-    no_matches = F.array().cast(MATCHES)
-    listed = ["doc_id", digest_of("text").alias("digest"), F.inline("matches")]
-    found = docs.limit(0).withColumn("matches", no_matches).select(*listed)
-    for block in _item_blocks(benchmark, min_chars, block_chars):
-        matcher = _Matcher(block, error_rate)
-        searched = with_computed(docs, matcher, f"matches {MATCHES}", F.make_valid_utf8("text"))
-        found = found.union(materialize(searched.select(*listed), "matches"))
-    least = found.groupBy("doc_id", "digest", "item_id").agg(F.min("distance").alias("distance"))
-    matches = F.sort_array(F.collect_list(F.struct("item_id", "distance")))
-    marked = with_found(docs, least.groupBy("doc_id", "digest").agg(matches.alias("matches")))
-    return marked.withColumn("matches", F.coalesce("matches", no_matches))
+    found = _search(docs, benchmark, error_rate, block_chars)
+    closest = F.min(F.struct("item_id", "distance", "item_chars")).alias("match")
+    least = found.groupBy("doc_id", "digest", "item_id").agg(closest)
+    matches = F.sort_array(F.collect_list("match")).alias("matches")
+    marked = with_found(docs, least.groupBy("doc_id", "digest").agg(matches))
+    return marked.withColumn("matches", F.coalesce("matches", F.array().cast(MATCHES)))
+
+
+def drop_cut_leaks(
+    docs: DataFrame,
+    originals: DataFrame,
+    benchmark: DataFrame,
+    run_words: int = 3,
+    error_rate: float = ERROR_RATE,
+    block_chars: int = BLOCK_CHARS,
+) -> DataFrame:
+    """Drop the rows that still hold part of an item that their original, by ``doc_id``, matched.
+
+    Cutting passages out of a text can push an item past its budget and leave most of it in place.
+    A part is any ``run_words`` consecutive words of the item, or all of a shorter one. Rows from
+    which the whole item was cut stay, as do those with a null text or id or without an original.
+    """
+
+    def spaced(words: Column) -> Column:
+        return F.array_join(words, " ")
+
+    firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - run_words + 1, F.lit(1)))
+    runs = F.transform(firsts, lambda first: spaced(F.slice("words", first, run_words)))
+    items = _distinct_items(benchmark).withColumn("words", words_of(F.lower("text")))
+    item = F.struct("item_id").alias("item")
+    items = items.where("size(words) > 0").select(item, runs.alias("runs"))
+    held = _search(originals.select("doc_id", "text"), benchmark, error_rate, block_chars)
+    held = join_skewed(held.select("doc_id", item).distinct(), items, "item")
+    suspects = held.groupBy("doc_id").agg(F.flatten(F.collect_list("runs")).alias("runs"))
+
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    rows = join_skewed(rows, materialize(suspects, "suspects"), "doc_id", "left")
+    left = F.when(F.col("runs").isNotNull(), F.array(spaced(words_of(F.lower("row.text")))))
+    has_part = F.exists(left, lambda text: F.exists("runs", lambda run: text.contains(run)))
+    return rows.where(~has_part.eqNullSafe(True)).select("row.*")

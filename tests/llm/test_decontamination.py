@@ -5,13 +5,15 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from shelfrank.llm.decontamination import find_benchmark_items, least_distance, normalize
+from shelfrank.llm import decontamination
+from shelfrank.llm.decontamination import Matcher, find_benchmark_items, least_distance, normalize
 from shelfrank.llm.queries import benchmark_matches
-from tests.llm.corpus import prose, read_rows
+from tests.llm.corpus import prose, read_rows, write_corpus
 
 
 def table_distance(pattern: str, text: str) -> int:
@@ -52,7 +54,7 @@ def test_every_match_within_the_budget_is_found(frame, error_rate, block_chars):
     for row in rows:
         distances = (table_distance(item, normalize(row.text)) for item in items)
         within = [(n, d) for n, d in enumerate(distances) if d <= int(error_rate * len(items[n]))]
-        assert list(map(tuple, row.matches)) == within
+        assert list(map(tuple, row.matches)) == [(n, d, len(items[n])) for n, d in within]
 
 
 def test_the_samples_leaks_are_found_and_nothing_else(rows_from, corpora):
@@ -68,13 +70,40 @@ def test_the_samples_leaks_are_found_and_nothing_else(rows_from, corpora):
 def test_null_empty_and_repeated_items_and_documents(rows_from, corpora):
     rows = rows_from(benchmark_matches, "awkward")
     assert len(rows) == len(read_rows(corpora["awkward"]))
+    _, item = read_rows(corpora["awkward"], "benchmark")[0]
     assert {
         tuple(row) for row in rows if row.contaminated
-    } == {(19, True, 1, 1, 0), (11, True, 1, None, 0)}
+    } == {(19, True, 1, 1, 0, len(normalize(item))), (11, True, 1, None, 0, 40)}
     assert rows_from(benchmark_matches, "empty") == []
 
 
-def test_short_items_and_an_empty_benchmark_match_nothing(frame):
-    for items in ([], [(1, "yes")]):
-        searched = find_benchmark_items(frame([(1, "yes")]), frame(items, "benchmark"))
-        assert searched.first().matches == []
+def test_an_empty_benchmark_matches_nothing(frame):
+    assert find_benchmark_items(frame([(1, "yes")]), frame([], "benchmark")).first().matches == []
+
+
+def test_short_items_are_found_and_ties_go_to_the_least_id(spark, tmp_path):
+    items = [(7, "Who wrote Hamlet?"), (5, "谁写了这本书？"), (9, "Qed"), (3, "who wrote hamlets")]
+    texts = ["So, who wrote Hamlet? QED", "问题：谁写了这本书？答案", "Who wrote Hamlat?", "Qad"]
+    folder = write_corpus(tmp_path, documents=list(enumerate(texts)), benchmark=items)
+    assert sorted(benchmark_matches(spark, folder).collect()) == [
+        (0, True, 3, 7, 0, 17), (1, True, 1, 5, 0, 7), (2, True, 1, 7, 1, 17),
+        (3, False, 0, None, None, None),
+    ]
+
+
+@pytest.mark.parametrize("n_items", [250, 1000])
+def test_items_that_share_a_phrase_are_not_measured_one_by_one(monkeypatch, n_items):
+    rng, opening = random.Random(1), "which of the following statements is correct about the "
+    items = [opening + normalize(prose(rng, rng.randint(8, 30))) for _ in range(n_items)]
+    texts = [f"{prose(rng, 20)} {opening}{prose(rng, 40)}" for _ in range(50)]
+    texts += [f"{with_typos(rng, item, len(item) // 10)} {prose(rng, 9)}" for item in items[:3]]
+    measured = []
+    monkeypatch.setattr(
+        decontamination, "least_distance", lambda *pair: measured.append(1) or least_distance(*pair)
+    )
+    (matches,) = Matcher({item: [n] for n, item in enumerate(items)}, 0.1)(pa.array(texts))
+    assert len(measured) < 0.01 * len(texts) * n_items
+    assert not any(matches[:50])
+    for text, found in zip(texts[50:], matches[50:]):
+        distances = enumerate(table_distance(item, normalize(text)) for item in items[:50])
+        assert found == [(n, d, len(items[n])) for n, d in distances if d <= len(items[n]) // 10]
