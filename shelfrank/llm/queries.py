@@ -21,6 +21,7 @@ from shelfrank.llm.toxicity import (
     calibrate_thresholds,
     fit_toxicity_model,
     flag_toxic,
+    score_out_of_fold,
     score_toxicity,
 )
 from shelfrank.llm.vocabulary import load_vocabulary
@@ -58,8 +59,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = _documents(spark, data_dir, "lang"), _fold(5) == 0
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
     model = fit_toxicity_model(docs, labels)
-    scored = materialize(score_toxicity(docs, model).drop("text"), "scores")
-    return flag_toxic(scored, calibrate_thresholds(scored, labels)).select(
+    thresholds = calibrate_thresholds(score_out_of_fold(docs, labels), labels)
+    return flag_toxic(score_toxicity(docs, model), thresholds).select(
         "doc_id", held_out.alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"), "threshold", "flagged",
     )
@@ -73,12 +74,17 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each text holds benchmark items with up to a tenth changed, and the closest one."""
+    """Whether each text holds benchmark items with up to a tenth changed, and the closest one.
+
+    Of equally close items, that is the one of least id, null first. ``longest_item_chars`` tells
+    a leak from a short item that prose may hold by chance.
+    """
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
     closest = "array_min(transform(matches, one -> struct(one.distance AS d, one.item_id AS i)))"
     return find_benchmark_items(_documents(spark, data_dir), benchmark).selectExpr(
         "doc_id", "size(matches) > 0 AS contaminated", "size(matches) AS n_items",
         f"{closest}.i AS closest_item_id", f"{closest}.d AS edit_distance",
+        "array_max(matches.item_chars) AS longest_item_chars",
     )
 
 
@@ -91,9 +97,9 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def byte_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place among 24 shards of nearly equal bytes, in the order of the ids."""
+    """Each document's place among 24 shards of nearly equal bytes, equal texts side by side."""
     docs = _documents(spark, data_dir).withColumn("text_crc32", F.crc32(_text_or_empty()))
-    return assign_shards(docs, N_SHARDS).selectExpr(
+    return assign_shards(docs, N_SHARDS, key=F.xxhash64(_text_or_empty())).selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot",
         "CAST(NULL AS int) AS grown_shard",
     )

@@ -38,6 +38,16 @@ class _Bin:
     bytes_below: int
     n_rows: int
     n_bytes: int
+    largest_row: int
+
+    @property
+    def has_one_key(self) -> bool:
+        return self.least // TIE_RANGE == self.greatest // TIE_RANGE
+
+    def probes(self, count: int) -> set[int]:
+        """Evenly spaced boundaries inside the bin, which part a key's rows only if it has one."""
+        unit, span = 1 if self.has_one_key else TIE_RANGE, self.greatest - self.least
+        return {(self.greatest - span * step // count) // unit * unit for step in range(count)}
 
 
 def _constants(values: Sequence[int], kind: str) -> Column:
@@ -61,12 +71,12 @@ def _boundaries_passed(position: Column, boundaries: Sequence[int]) -> Column:
 def _histogram(sizes: DataFrame, probes: Sequence[int]) -> list[_Bin]:
     """The bins between the probes that hold any rows, in order."""
     counted = sizes.groupBy(_boundaries_passed(F.col("position"), probes).alias("bin")).agg(
-        F.min("position"), F.max("position"), F.count("*"), F.sum("size")
+        F.min("position"), F.max("position"), F.count("*"), F.sum("size"), F.max("size")
     )
     bins, rows_below, bytes_below = [], 0, 0
-    for _, least, greatest, n_rows, n_bytes in sorted(counted.collect()):
-        bins.append(_Bin(int(least), int(greatest), rows_below, bytes_below, n_rows, n_bytes))
-        rows_below, bytes_below = rows_below + n_rows, bytes_below + n_bytes
+    for _, least, greatest, *amounts in sorted(counted.collect()):
+        bins.append(last := _Bin(int(least), int(greatest), rows_below, bytes_below, *amounts))
+        rows_below, bytes_below = rows_below + last.n_rows, bytes_below + last.n_bytes
     return bins
 
 
@@ -75,9 +85,10 @@ def _find_splitters(
 ) -> list[_Bin] | None:
     """For each wanted amount of bytes below and its allowed error, the bin that starts there.
 
-    A cut is settled once a bin starts close enough, or the bin around it is a single row. There is
-    no result if a cut would have to part rows of one position.
+    A cut is settled once a bin starts close enough. If the bin around it has a single key, half the
+    largest row is close enough too. There is no result if a cut must part rows of one position.
     """
+    half_row = max(each.largest_row for each in bins) / 2
     while True:
         below = [each.bytes_below for each in bins]
         splitters, kept, unsettled = [], set(), set()
@@ -87,6 +98,7 @@ def _find_splitters(
             best = min(near, key=lambda each: abs(each.bytes_below - target))
             splitters.append(best)
             kept.update(each.least for each in near)
+            allowed = max(allowed, half_row) if near[0].has_one_key else allowed
             if abs(best.bytes_below - target) > allowed and near[0].n_rows > 1:
                 unsettled.add(near[0])
         if not unsettled:
@@ -94,12 +106,7 @@ def _find_splitters(
         if any(each.least == each.greatest for each in unsettled):
             return None
         count = max(PROBES_PER_PASS // len(unsettled), 4)
-        probes = {
-            each.greatest - (each.greatest - each.least) * step // count
-            for each in unsettled
-            for step in range(count)
-        }
-        bins = _histogram(sizes, sorted(kept | probes))
+        bins = _histogram(sizes, sorted(kept.union(*(each.probes(count) for each in unsettled))))
 
 
 def _place(
@@ -114,7 +121,7 @@ def _place(
 
     with scratch_scope(spark):
         sizes = materialize(placed.select(F.col(position).alias("position"), "size"), "sizes")
-        bins = _histogram(sizes, []) or [_Bin(0, 0, 0, 0, 0, 0)]
+        bins = _histogram(sizes, []) or [_Bin(0, 0, 0, 0, 0, 0, 0)]
         total = bins[0].n_bytes
         tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total / PART_BYTES)
         per_shard = math.ceil(min(tasks, MAX_PARTS) / n_shards)
@@ -146,10 +153,11 @@ def assign_shards(
 
     Shards and slots follow the whole-numbered ``key``; pass a hash for a shuffled order. A row's
     size is the UTF-8 bytes of its text, none if it is null, plus ``ROW_OVERHEAD_BYTES``. Each cut
-    misses its ideal place by at most ``tolerance`` times a shard's bytes, or by less than the row
-    that lies across it; so shards can be empty if there are few rows. Null keys come first. Equal
-    keys are ordered by a hash of id and text, which lets a hot key span shards. If a cut falls
-    among repeated rows, which no hash tells apart, the rows are first written out with numbers.
+    misses its ideal place by at most ``tolerance`` times a shard's bytes, or by less than the
+    largest row; so shards can be empty if there are few rows. Null keys come first. The rows of one
+    key share a shard unless that would break this balance. Then they are parted by a hash of id and
+    text. If a cut falls among repeated rows, which no hash tells apart, the rows are first written
+    out with numbers.
 
     No shard has to fit one task: it is cut into parts whose first slots the histogram gives.
     """
