@@ -7,10 +7,17 @@ one tile however many groups hold it, and a tile returns one row per text.
 In a crowded home, the texts close to what most of them share are all linked with each other. This
 *core* becomes a home of its own, within which links are counted and nothing is compared. If the
 rest, the *fringe*, is large too, only one of each kind of its ``twins`` goes to the tiles.
+
+Within a crowd, a text travels as the few shingles in which it differs from the center. Its parts
+are then just enough to give every task a tile, so a text is not copied more often as a crowd grows,
+until the differences outgrow ``PART_BYTES`` a part.
 """
 
 from __future__ import annotations
 
+import math
+from itertools import combinations_with_replacement
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -33,37 +40,48 @@ CENTER_VOTERS = 7
 FEW_PARTS = 16
 
 
+def _count_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _count_parts(members: DataFrame, part_rows: int) -> DataFrame:
-    load = F.greatest(F.count("*") / part_rows, F.sum("n_bytes") / PART_BYTES)
-    return members.groupBy("home").agg(F.ceil(load).alias("n_parts"))
+    """Each home's ``n_parts`` as texts, and its ``n_inner_parts`` as differences."""
+    n_parts = F.ceil(F.greatest(F.count("*") / part_rows, F.sum("n_bytes") / PART_BYTES))
+    busy = F.least(n_parts, F.lit(math.ceil(math.sqrt(2 * _count_tasks(members)))))
+    fitting = F.ceil(F.sum(F.octet_length("difference")) / PART_BYTES)
+    return members.groupBy("home").agg(
+        n_parts.alias("n_parts"), F.greatest(busy, fitting).alias("n_inner_parts")
+    )
 
 
-def _own_part() -> Column:
-    return F.pmod(F.xxhash64("digest"), "n_parts").alias("part")
+def _own_part(n_parts: Column) -> Column:
+    return F.pmod(F.xxhash64("digest"), n_parts).alias("part")
 
 
-def _every_part() -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part")
+def _every_part(n_parts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("part")
 
 
 def _with_cores(members: DataFrame, similarity: Similarity, part_rows: int) -> DataFrame:
-    """Move the members near the center of a crowded home to its core, part by part."""
+    """Find each crowd member's ``difference`` and ``excess``, and move the nearest to the core."""
     crowded = materialize(_count_parts(members, part_rows).where("n_parts > 1"), "crowded")
     if crowded.isEmpty():
         return members
 
     def measure(part: pa.Table) -> pa.Table:
         voters, own = part.filter(pc.field("votes")), part.filter(~pc.field("votes"))
-        return own.append_column("is_core", [similarity.near_center(own["text"], voters["text"])])
+        differences, excess = similarity.differences(own["text"], voters["text"])
+        return own.append_column("difference", [differences]).append_column("excess", [excess])
 
-    crowds = join_skewed(members, crowded, "home")
+    crowds = join_skewed(members.drop("difference", "excess"), crowded, "home")
     voters = top_n(crowds, ["home"], ["digest"], CENTER_VOTERS)
-    parts = crowds.select("*", _own_part(), F.lit(False).alias("votes")).union(
-        voters.select(*crowds.columns, _every_part(), F.lit(True))
+    parts = crowds.select("*", _own_part(F.col("n_parts")), F.lit(False).alias("votes")).union(
+        voters.select(*crowds.columns, _every_part(F.col("n_parts")), F.lit(True))
     )
-    schema = StructType(list(parts.schema)).add("is_core", "boolean")
+    schema = StructType(list(parts.schema)).add("difference", "binary").add("excess", "long")
     measured = parts.groupBy("home", "part").applyInArrow(measure, schema)
-    moved = measured.withColumn("home", F.struct("home.leader", "is_core")).select(*members.columns)
+    home = F.expr("struct(home.leader, excess <= 0 AS is_core)")
+    moved = measured.withColumn("home", home).select(*members.columns)
     return materialize(join_skewed(members, crowded, "home", "anti").unionByName(moved), "members")
 
 
@@ -98,17 +116,21 @@ def _deal_tiles(members: DataFrame, groups: DataFrame, part_rows: int) -> DataFr
     sizes = _count_parts(members, part_rows)
     present = join_skewed(groups, members, "key").select("leader", "home").distinct()
     near = join_skewed(groups, join_skewed(present, sizes, "home"), "leader").groupBy("key").agg(
-        F.collect_set(F.struct("home", "n_parts")).alias("homes")
+        F.collect_set(F.struct(*sizes.columns)).alias("homes")
     )
-    part = F.struct("home", _own_part()).alias("own")
-    placed = join_skewed(members, sizes, "home").select("key", "copies", "text", part)
-    visits = spread(placed, "key").join(near, "key").select("*", F.inline("homes"))
-    visits = visits.where("NOT (home = own.home AND home.is_core)").select("*", _every_part())
+    placed = join_skewed(members, sizes, "home").withColumn("origin", F.struct(*sizes.columns))
+    visits = spread(placed, "key").join(near, "key").withColumn("goal", F.explode("homes"))
+    is_inner = F.expr("goal.home.leader = home.leader AND difference IS NOT NULL")
+
+    def n_parts(of: str) -> Column:
+        return F.when(is_inner, F.col(of).n_inner_parts).otherwise(F.col(of).n_parts)
 
-    own, other = F.col("own"), F.struct("home", "part")
+    visits = visits.where("NOT (goal.home = home AND home.is_core)")
+    visits = visits.select("*", _every_part(n_parts("goal")))
+    own, other = F.struct("home", _own_part(n_parts("origin"))), F.struct("goal.home", "part")
     low, high = F.least(own, other), F.greatest(own, other)
     # A crowd's tiles are the largest, so they are dealt to the tasks in turn and not by chance.
-    n_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = _count_tasks(members)
     numbers = [2 * side.part + side.home.is_core.cast("int") for side in (own, other)]
     turn = F.shiftright(F.greatest(*numbers) * (F.greatest(*numbers) + 1), 1) + F.least(*numbers)
     first_task = F.hash(low.home.leader, high.home.leader)
@@ -116,30 +138,50 @@ def _deal_tiles(members: DataFrame, groups: DataFrame, part_rows: int) -> DataFr
         F.pmod(first_task + turn, F.lit(n_tasks)).cast("int").alias("task"),
         F.struct(low, high).cast("string").alias("tile"),
         F.when(own < other, -1).when(own > other, 1).otherwise(0).alias("side"),
-        "key", "copies", "text",
+        "key", "copies", "excess",
+        F.when(is_inner, F.col("difference")).alias("difference"),
+        F.when(~is_inner, F.col("text")).alias("text"),
     ).repartitionById(n_tasks, "task")
 
 
-def _judge_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:
+def _judge_tile(similarity: Similarity, batch_rows: int, tile: pa.Table) -> pa.Table:
+    """Compare the sides of a tile, two batches of rows at a time."""
     tile = tile.sort_by("key")
     keys, copies, sides = (tile[name].to_numpy() for name in ("key", "copies", "side"))
-    linked = similarity.links(tile["text"]) & (sides[:, None] == -sides)
-    labels = merge_labels(np.arange(len(keys)), *np.nonzero(linked))
-    links = linked @ copies
+    batches = [
+        batch
+        for own in (np.flatnonzero(sides == side) for side in np.unique(sides))
+        for batch in np.array_split(own, max(round(len(own) / batch_rows), 1))
+    ]
+    labels, links = np.arange(len(keys)), np.zeros(len(keys), np.int64)
+    for left, right in combinations_with_replacement(batches, 2):
+        if sides[left[0]] != -sides[right[0]]:
+            continue
+        rows = tile.take(left if left is right else np.r_[left, right])
+        if rows["text"].null_count:
+            linked = similarity.links_by_difference(rows["difference"], rows["excess"].to_numpy())
+        else:
+            linked = similarity.links(rows["text"])
+        linked = np.triu(linked) if left is right else linked[: len(left), len(left) :]
+        links[left] += linked @ copies[right]
+        links[right] += copies[left] @ linked
+        ours, theirs = np.nonzero(linked)
+        labels = merge_labels(labels, left[ours], right[theirs])
     return pa.table({"key": keys, "links": links, "reaches": keys[labels]}).filter(links > 0)
 
 
 class LinkCounter:
     """Counts links within ``groups`` (``leader``, ``key``), which should be written out.
 
-    ``texts`` has the least ``leader``, ``digest``, number of ``copies`` and ``text`` of each key.
+    ``texts`` has each key's ``digest``, number of ``copies``, ``text`` and its home's ``leader``.
     """
 
     def __init__(self, groups: DataFrame, texts: DataFrame, similarity: Similarity, part_rows: int):
-        self._similarity = similarity
+        self._similarity, self._part_rows = similarity, part_rows
         home = F.struct("leader", F.lit(False).alias("is_core")).alias("home")
         members = texts.select(
-            "key", home, "digest", "copies", "text", F.octet_length("text").alias("n_bytes")
+            "key", home, "digest", "copies", "text", F.octet_length("text").alias("n_bytes"),
+            F.expr("binary(NULL) AS difference"), F.expr("bigint(NULL) AS excess"),
         )
         self._members = _with_cores(materialize(members, "members"), similarity, part_rows)
         self._twins = _find_twins(self._members, groups, similarity, part_rows)
@@ -150,9 +192,10 @@ class LinkCounter:
 
     def counts(self) -> DataFrame:
         """Rows of ``key``, a share of its ``links``, and a key no greater that it ``reaches``."""
-        similarity = self._similarity
+        similarity, part_rows = self._similarity, self._part_rows
         judged = self.tiles.groupBy("task", "tile").applyInArrow(
-            lambda tile: _judge_tile(similarity, tile), "key long, links long, reaches long"
+            lambda tile: _judge_tile(similarity, part_rows, tile),
+            "key long, links long, reaches long",
         )
         counts = judged.union(_count_cores(self._members))
         return self._twins.hand_out(counts) if self._twins else counts

@@ -57,6 +57,12 @@ def _distinct_texts(keyed: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(texts.withColumn("key", F.monotonically_increasing_id()), "texts")
 
 
+def _homes(groups: DataFrame) -> DataFrame:
+    """For each ``key``, the least ``leader`` of its least leader, which a whole crowd shares."""
+    least = groups.groupBy("key").agg(F.min("leader").alias("first"))
+    return join_skewed(least, least.toDF("first", "leader"), "first").drop("first")
+
+
 def _classes(texts: DataFrame, counts: DataFrame) -> DataFrame:
     """``class_id`` and ``n_links`` for the ``digest`` of each text with a link or a copy."""
     forest = counts.where("key != reaches").select("key", "reaches").toDF(*EDGE)
@@ -87,8 +93,7 @@ def _linked_texts(docs: DataFrame, settings: JoinSettings) -> DataFrame:
         groups = candidate_groups(sets, settings.threshold, settings.recall, settings.bucket_limit)
         groups = materialize(groups, "groups")
 
-        homes = groups.groupBy("key").agg(F.min("leader").alias("leader"))
-        wanted = texts.select("key", "doc_id", "digest", "copies").join(homes, "key")
+        wanted = texts.select("key", "doc_id", "digest", "copies").join(_homes(groups), "key")
         fetched = join_skewed(keyed, wanted, ["doc_id", "digest"]).distinct()
         counts = LinkCounter(groups, fetched, similarity, settings.part_rows).counts()
         classes = _classes(texts, materialize(counts, "counts"))
@@ -110,7 +115,7 @@ def link_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     A class is all rows that links connect, named by its least ``doc_id``. Words are runs without
     ASCII white space, compared as they are, and a text too short for a shingle is a single one.
     Repeated rows are linked like any copies. A row without words or without an id has no links,
-    and its own id as class.
+    and its own id as class. A text of any length is compared whole, and must fit a task.
     """
     name = helper_name("class")
     return _with_class(docs, _linked_texts(docs, settings), name).withColumns({

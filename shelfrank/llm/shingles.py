@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
-from shelfrank.llm.arrays import bounds_of, changes, rows_of
+from shelfrank.llm.arrays import bounds_of, changes, pack, rows_of, unpack
 from shelfrank.llm.words import Words, window_hashes, window_starts
 
 CELLS_AT_ONCE = 1 << 22
@@ -68,14 +68,26 @@ class Similarity:
         np.fill_diagonal(linked, False)
         return linked
 
-    def near_center(self, texts: Texts, voters: Texts) -> np.ndarray:
-        """Whether each text is so near what most voters share that any two such texts are linked.
+    def differences(self, texts: Texts, voters: Texts) -> tuple[pa.Array, np.ndarray]:
+        """The shingles in which each text differs from what most voters share, and its *excess*.
 
         Two texts share at least this center less what either lacks, and together hold at most the
-        center and what either adds. Each may use up half of the room that the threshold leaves.
+        center and what either adds. Each may use up half of the room that the threshold leaves, and
+        its excess is what it takes beyond that. Any two texts without excess are linked.
         """
         elements, votes = np.unique(np.concatenate(self._sets(voters)), return_counts=True)
         center, sets = elements[2 * votes > len(voters)], self._sets(texts)
-        shared = np.array([len(np.intersect1d(own, center, assume_unique=True)) for own in sets])
-        lacking, added = len(center) - shared, np.array(list(map(len, sets))) - shared
-        return self.reached(len(center) - 2 * lacking, len(center) + 2 * added)
+        unlike = [np.setxor1d(own, center, assume_unique=True) for own in sets]
+        sizes, n_unlike = (np.array(list(map(len, own)), np.int64) for own in (sets, unlike))
+        added = (n_unlike + sizes - len(center)) // 2
+        shared, united = len(center) - 2 * (n_unlike - added), len(center) + 2 * added
+        excess = united * self.threshold.numerator - shared * self.threshold.denominator
+        return pack(np.concatenate([center[:0], *unlike]), bounds_of(n_unlike)), excess
+
+    def links_by_difference(self, differences: Texts, excess: np.ndarray) -> np.ndarray:
+        """The same as :meth:`links`. Each difference that two texts share wins back some room."""
+        shared, _ = _overlaps(*unpack(differences, np.uint64))
+        regained = 2 * (self.threshold.numerator + self.threshold.denominator)
+        linked = regained * shared >= excess[:, None] + excess
+        np.fill_diagonal(linked, False)
+        return linked

@@ -10,6 +10,7 @@ from itertools import combinations
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from shelfrank.llm.chosen_paths import RecallAccount
 from shelfrank.llm.link_counts import LinkCounter
@@ -116,6 +117,30 @@ def test_twins_keep_their_links_with_each_other_with_copies_and_with_outsiders(f
     assert linked(frame(rows), JoinSettings(bucket_limit=40, part_rows=4)) == brute_force(rows)
 
 
+def varied_pages(n_pages: int) -> list[str]:
+    """One template, in which each page has three words replaced by any of ten."""
+    rng = random.Random(0)
+    return [
+        filled_in(200, {place: f"value{rng.randrange(10)}" for place in rng.sample(range(200), 3)})
+        for _ in range(n_pages)
+    ]
+
+
+def test_pages_that_share_their_values_are_linked_by_their_differences(frame):
+    rows = list(enumerate(varied_pages(700)))
+    assert linked(frame(rows), JoinSettings(bucket_limit=60, part_rows=30)) == brute_force(rows)
+
+
+def test_twice_the_crowd_sends_twice_the_bytes_to_its_tiles(spark):
+    def bytes_sent(n_pages: int) -> int:
+        tiles = one_crowd(spark, varied_pages(n_pages), part_rows=256).tiles
+        size = F.coalesce(F.octet_length("text"), F.octet_length("difference"))
+        return tiles.agg(F.sum(size)).first()[0]
+
+    smaller, larger = bytes_sent(2000), bytes_sent(4000)
+    assert larger <= 2.1 * smaller and larger < sum(map(len, varied_pages(4000)))
+
+
 def test_deeper_runs_call_for_more_runs():
     account = RecallAccount(0.8, 0.999)
     planned = account.runs_needed([])
