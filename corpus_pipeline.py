@@ -1,7 +1,8 @@
 """From raw documents to training tokens, in five stages of ``shelfrank.llm`` operators.
 
 Each stage takes the session, the documents that the stage before kept, and the data folder. All
-but the last return documents with the columns that they were given.
+but the last return documents with the columns that they were given. An empty table stays empty, and
+a text of any length is processed whole, so it must fit a task.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.llm.decontamination import find_benchmark_items
+from shelfrank.llm.decontamination import drop_cut_leaks, find_benchmark_items
 from shelfrank.llm.language_id import fit_language_model
 from shelfrank.llm.near_duplicates import drop_near_duplicates
 from shelfrank.llm.piece_sampling import sample_pieces
@@ -27,18 +28,31 @@ def _shielded(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are not clearly in a language of the corpus."""
-    identified = fit_language_model(docs, load_vocabulary()).identify(_shielded(docs))
-    return identified.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("document.*")
+    """Drop texts that are null, have no letter, or are not clearly in a language of the corpus.
+
+    Languages are learned from ``lang``. If that column is missing or labels no text, no language
+    can be rejected, and every text with a letter stays. Rows are judged alone, whatever their ids.
+    """
+    if "lang" in docs.columns and (model := fit_language_model(docs, load_vocabulary())).languages:
+        identified = model.identify(_shielded(docs))
+        return identified.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("document.*")
+    return docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each class of exact and near copies, and all that have none."""
+    """Keep the first document of each class of exact and near copies, and all that have none.
+
+    Rows without a word or an id have no copies. Of copies that share the least id, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out what earlier documents have, recount ``n_chars``, and drop emptied texts."""
+    """Cut out what earlier documents have, recount ``n_chars``, and drop emptied texts.
+
+    Texts that were null or empty before stay. Rows with equal ids take nothing from each other, and
+    those without an id neither lose nor take anything.
+    """
     cut = remove_repeated_windows(_shielded(docs)).where("n_removed = 0 OR n_removed < n_words")
     document = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -48,13 +62,22 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the folder's benchmark; null and empty texts stay."""
-    searched = find_benchmark_items(_shielded(docs), read_corpus_table(spark, sf_dir, "benchmark"))
-    return searched.where(F.size("matches") == 0).select("document.*")
+    """Drop documents that hold an item of the folder's benchmark, or what a cut has left of one.
+
+    For the latter, the folder's uncut documents are searched too. Null and empty texts stay. A row
+    with a repeated id answers for all originals of that id, and one without an id for its own text.
+    """
+    benchmark = read_corpus_table(spark, sf_dir, "benchmark")
+    searched = find_benchmark_items(_shielded(docs), benchmark)
+    unmatched = searched.where(F.size("matches") == 0).select("document.*")
+    return drop_cut_leaks(unmatched, read_corpus_table(spark, sf_dir, "documents"), benchmark)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add to every document its sampled ``piece_ids``, null for a null text, and ``n_pieces``."""
+    """Add to every document its sampled ``piece_ids``, null for a null text, and ``n_pieces``.
+
+    Rows with equal ids and texts get equal pieces.
+    """
     return sample_pieces(docs, load_vocabulary())
 
 
