@@ -153,8 +153,9 @@ def learn_decision_list(
     after ``patience`` rules failed, each on another division of the examples. Among equal gains
     the threshold in the widest gap wins, then the first feature; of equal prunings, the shortest.
 
-    Null labels and ids are ignored, and an id with several labels takes the lowest. Without bad
-    examples the list is empty and only the base rule applies.
+    Null labels and ids are ignored, and an id with several labels takes the lowest. Every row of a
+    labelled id is an example, so a repeated row counts as often as it occurs. Without bad examples
+    the list is empty and only the base rule applies.
     """
     verdicts = labels.groupBy("doc_id").agg((F.min("quality") == 0).alias("is_bad")).dropna()
     passing = statistics.drop("text", "is_bad").where(f"NOT ({BASE_FAILED})")

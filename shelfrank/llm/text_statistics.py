@@ -64,6 +64,7 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
     their code points. ``n_symbols`` counts the characters ``#*$%&|<>``, beside ``n_capitals`` and
     ``n_digits``. ``n_lines`` counts lines with a word, and ``n_dup_lines`` those equal to an
     earlier one. ``n_repeat_words`` counts the words in three-word windows that the text has twice.
+    A text may have any length, as long as it and its words fit a task.
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_PATTERN))

@@ -66,7 +66,8 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``n_tokens``, the length of the whole text's encoding without begin or end tokens.
 
     ``n_whole_tokens`` says how many of them were counted without merging. Null and empty texts
-    count 0, and the spellings of special tokens are ordinary text. Every row is counted by itself.
+    count 0, and the spellings of special tokens are ordinary text. Every row is counted by itself,
+    and a text of any length whole, so it must fit a task.
     """
     columns = "n_tokens long, n_whole_tokens long"
     return with_computed(docs, _Counter(vocabulary), columns, F.make_valid_utf8("text"))

@@ -166,6 +166,7 @@ def remove_repeated_windows(
     are, and windows are judged on the input. What stays keeps its spacing. Null, empty and short
     texts stay as they are. Repeats within a text, or between rows of one id, are no reason to cut,
     and a row without an id neither loses words nor takes any. The sketch's size affects only cost.
+    A text of any length is searched whole, and must fit a task.
     """
     blocks = Blocks(docs, block_bytes)
     sketches = blocks.ask(partial(_sketch_block, window_words, blocks.n_slices), SKETCH_PART)

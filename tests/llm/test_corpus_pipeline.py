@@ -30,6 +30,27 @@ def test_every_stage_takes_effect(spark, tokenizer, tmp_path):
     )
 
 
+def test_a_leak_goes_even_if_a_cut_has_pushed_it_past_its_budget(spark, tmp_path):
+    rng = random.Random(1)
+    item, own = prose(rng, 60), [prose(rng, 150) for _ in range(4)]
+    quote = " ".join(item.split()[:13])
+    # The third text loses the item's opening to the second, and the fourth loses all of it.
+    texts = [own[0], f"{own[1]} {quote}", f"{own[2]} {item}", f"{own[3]} {item}"]
+    folder = write_corpus(tmp_path, documents=list(enumerate(texts)), benchmark=[(None, item)])
+    assert dict(run(spark, folder).select("doc_id", "text").collect()) == {
+        0: texts[0], 1: texts[1], 3: own[3]
+    }
+
+
+def test_without_languages_to_learn_every_text_with_a_letter_stays(spark, frame, corpora):
+    rows = [row[:2] for row in awkward_documents()]
+    lettered = Counter(row for row in rows if any(map(str.isalpha, row[1] or "")))
+    for docs in (frame(rows), frame(rows).drop("lang")):
+        kept = dict(STAGES)["language_id"](spark, docs, corpora["awkward"])
+        assert kept.columns == docs.columns
+        assert Counter(row[:2] for row in kept.collect()) == lettered
+
+
 @pytest.mark.parametrize(("stage", "dropped_ids"), [
     ("near_duplicates", [15, 16, 17, 100, 2**63 - 1]),
     ("substring_dedup", [15, 24, 2**63 - 1]),

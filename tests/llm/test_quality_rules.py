@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
 from collections import Counter
+from dataclasses import astuple
+from itertools import pairwise, product
 
 import duckdb
 import pyarrow as pa
 import pytest
 
-from shelfrank.llm.quality_rules import learn_decision_list
+from shelfrank.llm.quality_rules import FEATURES, learn_decision_list
 from shelfrank.llm.queries import quality_verdicts
 from shelfrank.llm.queries_sql import BASE_QUALITY_STATISTICS
 from shelfrank.llm.tables import read_corpus_table
 from shelfrank.llm.text_statistics import with_text_statistics
+from tests.llm.corpus import read_rows
 
 
 @pytest.mark.parametrize("corpus", ["sample", "awkward", "empty"])
@@ -27,6 +32,85 @@ def test_statistics_match_sql(rows_from, corpora, corpus):
     )
 
 
+@pytest.mark.parametrize("corpus", ["sample", "awkward"])
+def test_statistics_equal_plain_counting(rows_from, corpora, corpus):
+    word, expected = re.compile(r"[^\x20\x09-\x0D]+"), Counter()
+    for doc_id, text in ((row[0], row[1] or "") for row in read_rows(corpora[corpus])):
+        words, lines = word.findall(text), list(filter(word.search, text.split("\n")))
+        windows = list(zip(words, words[1:], words[2:]))
+        times = Counter(windows)
+        repeats = {at + n for at, own in enumerate(windows) if times[own] > 1 for n in range(3)}
+        expected[
+            doc_id, len(words), sum(map(len, words)), sum(map(text.count, "#*$%&|<>")),
+            len(lines) - len(set(lines)), len(repeats),
+            len(words) < 50 or 2 * len(repeats) > len(words),
+        ] += 1
+    assert Counter(row[:7] for row in rows_from(quality_verdicts, corpus)) == expected
+
+
+def plain_rules(examples: list[dict], features: list[str]) -> list[list[tuple]]:
+    """Sequential covering over rows in memory, for features under 100."""
+
+    def covered(rows: list[dict], rule: list[tuple]) -> list[dict]:
+        return [row for row in rows if all((row[name] >= cut) == side for name, side, cut in rule)]
+
+    def n_bad(rows: list[dict]) -> int:
+        return sum(row["is_bad"] for row in rows)
+
+    def profit(rows: list[dict], rule: list[tuple]) -> int:
+        return 2 * n_bad(covered(rows, rule)) - len(covered(rows, rule))
+
+    def grow(rows: list[dict]) -> list[tuple]:
+        options = {}
+        for name in features:
+            gaps = pairwise(sorted({row[name] for row in rows}))
+            for (low, high), side in product(gaps, (False, True)):
+                condition = (name, side, (low + high) // 2 if high > low + 1 else high)
+                own = covered(rows, [condition])
+                if n_bad(own) * len(rows) > n_bad(rows) * len(own):
+                    lift = n_bad(own) * len(rows) / (n_bad(rows) * len(own))
+                    options[condition] = (n_bad(own) * math.log2(lift), (high + 1) / (low + 1))
+        best = [max(options, key=options.get)] if options else []
+        return best and best + grow(covered(rows, best))
+
+    rules, failures = [], 0
+    while failures < 2 and n_bad(examples) >= 2:
+        attempt = len(rules) + failures
+        grown = grow([row for row in examples if not row["prunes"][attempt]])
+        unseen = [row for row in examples if row["prunes"][attempt]]
+        beginnings = (grown[: n + 1] for n in range(len(grown)))
+        rule = max(beginnings, key=lambda own: profit(unseen, own), default=None)
+        if rule and profit(unseen, rule) >= 0 and profit(examples, rule) >= 2:
+            rules.append(rule)
+            examples = [row for row in examples if not covered([row], rule)]
+        else:
+            failures += 1
+    return rules
+
+
+def test_the_learner_equals_plain_sequential_covering_ties_included(spark, frame):
+    # Capitals and digits divide the rows exactly as symbols do, the digits with wider gaps.
+    statistics = spark.range(150).selectExpr(
+        "id AS doc_id", "1000 AS n_words", "1000 AS word_chars", "10 AS n_lines",
+        "0 AS n_dup_lines", "0 AS n_repeat_words", "id * 7 % 10 AS n_symbols",
+        "n_symbols AS n_capitals", "IF(n_symbols > 7, 90, n_symbols) AS n_digits",
+        "id * 5 % 13 AS n_distinct_words",
+    )
+    features = [
+        "symbols_per_1000_words", "capitals_per_1000_chars", "digits_per_1000_chars",
+        "distinct_per_1000_words",
+    ]
+    examples = statistics.selectExpr(
+        "doc_id", *(f"{FEATURES[name]} AS {name}" for name in features),
+        "(n_symbols > 7 OR n_symbols < 3 AND n_distinct_words < 6) != (doc_id % 29 = 0) AS is_bad",
+        "transform(sequence(0, 20), n -> pmod(xxhash64(doc_id, n), 3) = 0) AS prunes",
+    ).toArrow().to_pylist()
+    labels = frame([(row["doc_id"], int(not row["is_bad"])) for row in examples], "labels")
+    rules = [list(map(astuple, rule)) for rule in learn_decision_list(statistics, labels).rules]
+    assert rules == plain_rules(examples, features)
+    assert {name for rule in rules for name, *_ in rule} == {features[0], *features[2:]}
+
+
 def test_statistics_of_a_worked_example(frame):
     row = with_text_statistics(frame([(1, "a b c #D\n \n \na b c\né 42 <\na b c")])).first()
     assert row[5:] == (13, 15, 2, 1, 9, 4, 7, 1, 2)

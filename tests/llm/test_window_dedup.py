@@ -1,8 +1,10 @@
-"""Removing repeated word windows, against SQL and with sketches that are far too small."""
+"""Removing repeated word windows, against SQL and plain Python, and with far too small sketches."""
 
 from __future__ import annotations
 
+import hashlib
 import random
+import re
 from collections import Counter
 
 import duckdb
@@ -13,7 +15,7 @@ from shelfrank.llm.blocks import Blocks
 from shelfrank.llm.queries import repeated_window_removal
 from shelfrank.llm.queries_sql import REPEATED_WINDOW_REMOVAL
 from shelfrank.llm.window_dedup import CountMinSketch, remove_repeated_windows
-from tests.llm.corpus import as_table, prose
+from tests.llm.corpus import as_table, prose, read_rows
 
 
 @pytest.mark.parametrize("corpus", ["sample", "awkward", "empty"])
@@ -23,6 +25,21 @@ def test_the_result_matches_sql(rows_from, corpora, corpus):
     assert Counter(map(tuple, rows_from(repeated_window_removal, corpus))) == Counter(expected)
 
 
+@pytest.mark.parametrize("corpus", ["sample", "awkward"])
+def test_the_result_equals_a_dictionary_of_all_windows(rows_from, corpora, corpus):
+    rows = read_rows(corpora[corpus])
+    texts = [(row[0], re.findall(r"[^\x20\x09-\x0D]+", row[1] or "")) for row in rows]
+    first, expected = {}, Counter()
+    for doc_id, words in sorted(texts, key=lambda text: text[0] or 0):
+        removed = set()
+        for start in range(0 if doc_id is None else len(words) - 12):
+            if first.setdefault(tuple(words[start : start + 13]), doc_id) < doc_id:
+                removed.update(range(start, start + 13))
+        kept = " ".join(word for place, word in enumerate(words) if place not in removed)
+        expected[doc_id, len(words), len(removed), hashlib.sha256(kept.encode()).hexdigest()] += 1
+    assert Counter(map(tuple, rows_from(repeated_window_removal, corpus))) == expected
+
+
 @pytest.mark.parametrize("counters_per_window", [0.01, 4.0])
 def test_a_passage_in_a_third_of_all_documents_stays_in_the_first(frame, counters_per_window):
     rng = random.Random(0)
