@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm.arrays import bounds_of, ranges, slabs
+from shelfrank.llm.bloom import join_sparse
 from shelfrank.llm.columns import Arrays, digest_of, with_computed, with_found, words_of
 from shelfrank.shuffles import join_skewed
 from shelfrank.sources.scratch import materialize
@@ -309,11 +310,11 @@ def drop_cut_leaks(
     item = F.struct("item_id").alias("item")
     items = items.where("size(words) > 0").select(item, runs.alias("runs"))
     held = _search(originals.select("doc_id", "text"), benchmark, error_rate, block_chars)
-    held = join_skewed(held.select("doc_id", item).distinct(), items, "item")
+    held = join_skewed(held.select("doc_id", item).dropna().distinct(), items, "item")
     suspects = held.groupBy("doc_id").agg(F.flatten(F.collect_list("runs")).alias("runs"))
 
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    rows = join_skewed(rows, materialize(suspects, "suspects"), "doc_id", "left")
+    rows = join_sparse(rows, materialize(suspects, "suspects"), "doc_id")
     left = F.when(F.col("runs").isNotNull(), F.array(spaced(words_of(F.lower("row.text")))))
     has_part = F.exists(left, lambda text: F.exists("runs", lambda run: text.contains(run)))
     return rows.where(~has_part.eqNullSafe(True)).select("row.*")

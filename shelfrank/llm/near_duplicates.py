@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.graph.components import connected_components
+from shelfrank.llm.bloom import join_sparse, likely_members
 from shelfrank.llm.chosen_paths import EMBEDDING, candidate_groups, embed
 from shelfrank.llm.columns import digest_of, helper_name, with_computed
 from shelfrank.llm.link_counts import LinkCounter
@@ -94,7 +95,9 @@ def _linked_texts(docs: DataFrame, settings: JoinSettings) -> DataFrame:
         groups = materialize(groups, "groups")
 
         wanted = texts.select("key", "doc_id", "digest", "copies").join(_homes(groups), "key")
-        fetched = join_skewed(keyed, wanted, ["doc_id", "digest"]).distinct()
+        wanted = materialize(wanted, "wanted")
+        likely = likely_members(keyed, wanted, "doc_id")
+        fetched = join_skewed(likely, wanted, ["doc_id", "digest"]).distinct()
         counts = LinkCounter(groups, fetched, similarity, settings.part_rows).counts()
         classes = _classes(texts, materialize(counts, "counts"))
         classes.write.parquet(result_path)
@@ -106,7 +109,7 @@ def _with_class(docs: DataFrame, classes: DataFrame, name: str) -> DataFrame:
     key = helper_name("key")
     packed = classes.select(F.col("digest").alias(key), F.struct("class_id", "n_links").alias(name))
     keyed = docs.withColumn(key, F.when(F.col("doc_id").isNotNull(), digest_of("text")))
-    return join_skewed(keyed, packed, key, "left").drop(key)
+    return join_sparse(keyed, packed, key).drop(key)
 
 
 def link_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
