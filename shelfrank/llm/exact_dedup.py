@@ -9,18 +9,16 @@ only has more texts hashed. All of it is DataFrame code.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.llm.bloom import FILTER_WORDS, with_membership
 from shelfrank.llm.columns import digest_of, helper_name, with_fields
 from shelfrank.operators.groups import LargeGroups
 from shelfrank.shuffles import join_skewed
 from shelfrank.sources.scratch import materialize
 
-BITS_PER_SUSPECT = 3
-
 
 def _content() -> Column:
     return F.coalesce("text", F.lit("")).cast("binary")
@@ -34,40 +32,24 @@ def _with_company(rows: DataFrame, *keys: str) -> DataFrame:
 class Refinement:
     """How many first bytes are hashed, and the 64-bit words of the filter that every task gets.
 
-    Neither affects the result. The filter dismisses most other texts up to some ten suspect groups
-    per word.
+    Neither affects the result.
     """
 
     prefix_bytes: int = 256
-    filter_words: int = 1 << 20
+    filter_words: int = FILTER_WORDS
 
     def _outline(self) -> list[Column]:
         prefix = F.xxhash64(F.substring(_content(), 1, self.prefix_bytes))
         return [F.octet_length(_content()).alias("n_bytes"), prefix.alias("prefix")]
 
-    def _place_in_filter(self) -> dict[str, Column]:
-        def draw(seed: int, limit: int) -> Column:
-            return F.pmod(F.xxhash64(F.lit(seed), "n_bytes", "prefix"), F.lit(limit))
-
-        bits = (
-            F.call_function("shiftleft", F.lit(1).cast("long"), draw(seed, 64).cast("int"))
-            for seed in range(BITS_PER_SUSPECT)
-        )
-        return {
-            "word": draw(BITS_PER_SUSPECT, self.filter_words),
-            "bits": reduce(lambda some, more: some.bitwiseOR(more), bits),
-        }
-
     def screen(self, docs: DataFrame) -> DataFrame:
         """Each ``doc_id`` and ``text`` beside its whole ``row``, and whether it ``is_suspect``."""
         outlines = materialize(docs.select(*self._outline()), "outlines")
         as_long = join_skewed(outlines, _with_company(outlines, "n_bytes"), "n_bytes", "left_semi")
-        suspects = _with_company(as_long, "n_bytes", "prefix").withColumns(self._place_in_filter())
-        words = materialize(suspects.groupBy("word").agg(F.bit_or("bits").alias("set")), "filter")
-
+        keys = ["n_bytes", "prefix"]
+        suspects = _with_company(as_long, *keys)
         rows = docs.select("doc_id", "text", F.struct("*").alias("row"), *self._outline())
-        probed = rows.withColumns(self._place_in_filter()).join(F.broadcast(words), "word", "left")
-        return probed.selectExpr("doc_id", "text", "row", "(set & bits) <=> bits AS is_suspect")
+        return with_membership(rows, suspects, keys, "is_suspect", self.filter_words).drop(*keys)
 
 
 def _groups(suspects: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.llm.arrays import pack, unpack
+from shelfrank.llm.bloom import likely_members
 from shelfrank.llm.columns import Arrays, digest_of, helper_name, with_computed
 from shelfrank.llm.text_cnn import CnnSettings, TextCnn, hash_words
 from shelfrank.shuffles import join_skewed
@@ -99,13 +100,14 @@ def score_out_of_fold(docs: DataFrame, labels: DataFrame, n_folds: int = 2, **fi
     a text share a fold. ``fitting`` is passed on to :func:`fit_toxicity_model`.
     """
     own_fold = F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(n_folds))
+    likely = likely_members(docs, labels, "doc_id")
 
     def score_fold(fold: int) -> DataFrame:
         model = fit_toxicity_model(docs.where(own_fold != fold), labels, **fitting)
-        unseen = docs.where(own_fold == fold).join(_verdicts(labels), "doc_id", "left_semi")
-        return score_toxicity(unseen, model)
+        return score_toxicity(likely.where(own_fold == fold), model)
 
-    return reduce(DataFrame.union, map(score_fold, range(n_folds)))
+    scored = reduce(DataFrame.union, map(score_fold, range(n_folds)))
+    return scored.join(_verdicts(labels), "doc_id", "left_semi")
 
 
 def calibrate_thresholds(scored: DataFrame, labels: DataFrame, min_examples: int = 5) -> DataFrame:
