@@ -7,6 +7,9 @@ a text of any length is processed whole, so it must fit a task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +20,28 @@ from shelfrank.llm.piece_sampling import sample_pieces
 from shelfrank.llm.tables import read_corpus_table
 from shelfrank.llm.vocabulary import load_vocabulary
 from shelfrank.llm.window_dedup import remove_repeated_windows
+from shelfrank.session import SESSION_OPTIONS
 from shelfrank.sources.scratch import materialize
 
 MIN_LANGUAGE_SCORE = 0.65
+BATCH_BYTES_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Give the job's session the library's limit on Arrow batches, unless it has its own.
+
+    A stage's result is written after the stage returns, so the limit has to stay set.
+    """
+
+    @wraps(stage)
+    def limited(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        if spark.conf.get(BATCH_BYTES_OPTION, None) is None:
+            spark.conf.set(BATCH_BYTES_OPTION, SESSION_OPTIONS[BATCH_BYTES_OPTION])
+        return stage(spark, docs, sf_dir)
+
+    return limited
 
 
 def _shielded(docs: DataFrame) -> DataFrame:
@@ -27,6 +49,7 @@ def _shielded(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", F.struct("*").alias("document"))
 
 
+@_in_small_batches
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are not clearly in a language of the corpus.
 
@@ -39,6 +62,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return docs.where(F.col("text").rlike(r"\p{L}"))
 
 
+@_in_small_batches
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each class of exact and near copies, and all that have none.
 
@@ -47,6 +71,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     return drop_near_duplicates(docs)
 
 
+@_in_small_batches
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out what earlier documents have, recount ``n_chars``, and drop emptied texts.
 
@@ -61,6 +86,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return cut.withColumn("document", document).select("document.*")
 
 
+@_in_small_batches
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the folder's benchmark, or what a cut has left of one.
 
@@ -73,6 +99,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return drop_cut_leaks(unmatched, read_corpus_table(spark, sf_dir, "documents"), benchmark)
 
 
+@_in_small_batches
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add to every document its sampled ``piece_ids``, null for a null text, and ``n_pieces``.
 
