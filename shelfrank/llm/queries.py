@@ -1,4 +1,4 @@
-"""Each corpus operator, applied to all documents of a data folder; one row per document."""
+"""Corpus operators, applied to all documents of a data folder; one row per document."""
 
 from __future__ import annotations
 
