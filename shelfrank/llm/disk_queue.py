@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+import posixpath
 import uuid
 from collections.abc import Iterator
 from itertools import count
@@ -19,15 +20,16 @@ PAGES_PER_BATCH = 64
 class Disk:
     """A memory budget, and a folder for what exceeds it, made when first needed and then removed.
 
-    ``parent`` may be on any file system that PyArrow reaches: files are written once, in order.
+    ``parent`` is a URI that PyArrow can open, or a path on the given ``system``. Any store will do,
+    since files are written once and in order.
     """
 
-    def __init__(self, parent: str, memory_bytes: int):
+    def __init__(self, parent: str, memory_bytes: int, system: FileSystem | None = None):
         self.batch_bytes = max(memory_bytes // BATCHES_IN_MEMORY, 1)
         self.free_bytes = memory_bytes
         self.files_written = 0
-        parent = parent.replace("s3a://", "s3://").rstrip("/")
-        self._uri = f"{parent}/spill-{uuid.uuid4().hex}"
+        self.system = system
+        self._folder = posixpath.join(parent, f"spill-{uuid.uuid4().hex}")
 
     def __enter__(self) -> Disk:
         return self
@@ -37,12 +39,21 @@ class Disk:
             self.system.delete_dir(self._folder)
 
     def new_file(self) -> str:
+        if not self.system:
+            self.system, self._folder = FileSystem.from_uri(self._folder.replace("s3a://", "s3://"))
         if not self.files_written:
-            self.system, self._folder = FileSystem.from_uri(self._uri)
             self.system.create_dir(self._folder)
         self.files_written += 1
         return f"{self._folder}/{self.files_written}.arrow"
 
+    def try_writing(self) -> None:
+        """Stop with a clear message if nothing can be spilled."""
+        try:
+            path = self.new_file()
+            self.system.open_output_stream(path).close()
+        except (OSError, pa.ArrowException) as problem:
+            raise ValueError(f"PyArrow cannot spill to {self._folder}: {problem}") from problem
+
 
 class Stash:
     """Rows put aside, in memory if the budget allows, else in a file. Each page is taken once."""

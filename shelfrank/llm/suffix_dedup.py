@@ -5,9 +5,10 @@ content alone, so that equal windows meet in one shard, and the shards are sorte
 
 1. A window's *anchor* is the least hash among its substrings of half its length. Anchors are
    counted over the corpus. A window whose anchor is unique occurs once and needs no sorting.
-2. The other windows go to the shard of their anchor's *owner*, one fixed document that has it. So
-   a copied passage travels as one *stretch* of bytes. A window with a hot anchor, as near
-   boilerplate, is counted and routed by its own hash instead, so that no shard gathers them all.
+2. The other windows go to the shard of their anchor's *owner*, one fixed section of a document that
+   has it. So a copied passage travels as one *stretch* of bytes. A window with a hot anchor, as
+   near boilerplate, is counted by its own hash instead. It is routed by its own owner and its
+   anchor together, so that neither a common passage nor a much copied text fills one shard.
 3. Equal stretches are merged with their count. Each shard sorts the suffixes of its stretches in
    external memory, and neighbors with a common prefix of a whole window mark the repeats.
 
@@ -17,13 +18,15 @@ Hashes only route: a collision sends more bytes to be sorted and never changes t
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,6 +50,7 @@ STRETCHES = "owner long, bytes binary, starts array<long>"
 NO_OWNER = 0
 BYTES_IN_CACHE = 1 << 15
 STRETCH_WINDOWS = 4096
+SECTION_BYTES = 8192
 
 
 def _substring_hashes(data: np.ndarray, size: int) -> np.ndarray:
@@ -66,6 +70,10 @@ def _sliding_min(values: np.ndarray, size: int) -> np.ndarray:
     return values
 
 
+def _as_owners(hashes: np.ndarray) -> np.ndarray:
+    return hashes.astype(np.uint32) | 1
+
+
 class _Anchors:
     """A block's windows, in runs that have their least substring at the same place."""
 
@@ -88,10 +96,13 @@ class _Anchors:
         self.hashes = mix(least[self.starts])
 
     def owners_at(self, positions: np.ndarray) -> np.ndarray:
-        """A hash of the text around each position; an anchor's owner is the least of these."""
+        """A hash of each position's text and section; an anchor's owner is the least of these."""
         texts = np.split(self.data, self.bounds[1:-1])
-        tags = np.array([xxhash.xxh32_intdigest(text) | 1 for text in texts], np.uint32)
-        return tags[np.searchsorted(self.bounds, positions, "right") - 1]
+        tags = np.array([xxhash.xxh32_intdigest(text) for text in texts], np.uint64)
+        rows = np.searchsorted(self.bounds, positions, "right") - 1
+        sections = ((positions - self.bounds[rows]) // SECTION_BYTES).astype(np.uint64)
+        # The section changes only low bits, so that one document owns all of a shared passage.
+        return _as_owners(tags[rows] + 2 * sections)
 
     def windows(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The position and the hash of every window in the chosen runs."""
@@ -158,11 +169,14 @@ class _Router:
         counts, owners = _look_up(replies.filter(pc.field("of_anchors")), anchors.hashes)
         is_hot = counts >= self.hot_count
         shared = (counts > 0) & ~is_hot
-        sizes = (anchors.ends - anchors.starts)[shared]
+        sizes = anchors.ends - anchors.starts
         owner_at = np.full(len(anchors.data), NO_OWNER, np.uint32)
-        owner_at[ranges(anchors.starts[shared], sizes)] = owners[shared].repeat(sizes)
+        routed = ranges(anchors.starts[shared], sizes[shared])
+        owner_at[routed] = owners[shared].repeat(sizes[shared])
         positions, hashes = anchors.windows(is_hot)
-        owner_at[positions] = _look_up(replies.filter(~pc.field("of_anchors")), hashes)[1]
+        counts, owners = _look_up(replies.filter(~pc.field("of_anchors")), hashes)
+        owners = _as_owners(anchors.hashes[is_hot].repeat(sizes[is_hot]) + owners.astype(np.uint64))
+        owner_at[positions[counts > 0]] = owners[counts > 0]
 
         # Cutting where a hot anchor changes makes most stretches of a crowd of near copies equal.
         hot_edges = anchors.starts[changes(np.where(is_hot, anchors.hashes, 0))]
@@ -219,23 +233,28 @@ def _repeats_in_shard(
         offset += bounds[-1]
 
 
+def _deal_shards(stretches: DataFrame, shard_bytes: int) -> DataFrame:
+    """The different stretches with their ``copies``, partitioned into shards by owner."""
+    total = stretches.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
+    cores = stretches.sparkSession.sparkContext.defaultParallelism
+    distinct = stretches.groupBy("owner", "bytes").agg(F.sum(F.size("starts")).alias("copies"))
+    return distinct.repartition(max(math.ceil(total / shard_bytes), cores), "owner")
+
+
 def _find_repeats(
-    stretches: DataFrame, length: int, shard_bytes: int, memory_bytes: int
+    stretches: DataFrame, length: int, shard_bytes: int, open_disk: Callable[[], Disk]
 ) -> DataFrame:
     """The repeated spans of every block, by their positions in it."""
-    spark, columns = stretches.sparkSession, f"digest binary, spans {SPANS}"
-    folder, schema = Folder(spark, scratch_path(spark, "queues")).uri(), arrow_schema(columns)
+    columns = f"digest binary, spans {SPANS}"
+    schema = arrow_schema(columns)
 
     def sort_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with Disk(folder, memory_bytes) as disk:
+        with open_disk() as disk:
             for arrays in _repeats_in_shard(batches, length, disk):
                 yield pa.record_batch(list(arrays), schema=schema)
 
-    total = stretches.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
-    n_shards = max(math.ceil(total / shard_bytes), spark.sparkContext.defaultParallelism)
     digest = digest_of("bytes").alias("digest")
-    distinct = stretches.groupBy("owner", "bytes").agg(F.sum(F.size("starts")).alias("copies"))
-    shards = distinct.repartition(n_shards, "owner").select(digest, "bytes", "copies")
+    shards = _deal_shards(stretches, shard_bytes).select(digest, "bytes", "copies")
     repeats = shards.mapInArrow(sort_shard, columns).select("digest", F.inline("spans"))
     placed = join_skewed(stretches.select("block", "starts", digest), repeats, "digest")
     return placed.withColumn("origin", F.explode("starts")).selectExpr(
@@ -259,6 +278,7 @@ def remove_repeated_bytes(
     memory_bytes: int = 64 << 20,
     hot_count: int = 32,
     block_bytes: int = BLOCK_BYTES,
+    spill_system: FileSystem | None = None,
 ) -> DataFrame:
     """Cut every UTF-8 byte in a string of ``min_bytes`` that also starts anywhere else.
 
@@ -266,12 +286,21 @@ def remove_repeated_bytes(
     or no id. Strings are judged on the input and never cross texts. Adds the remaining
     ``kept_bytes``, the longest ``removed_spans`` as half-open offsets, ``n_bytes`` and
     ``n_removed``. ``text`` becomes what remains, with U+FFFD where a cut split a character. Null
-    texts stay null and count 0 bytes.
+    texts stay null and count 0 bytes. A text of any length is searched whole, and must fit a task.
 
     Shards hold about ``shard_bytes``. Whatever their size, their queues keep at most
     ``memory_bytes`` in memory, and the rest in the shared checkpoint folder. An anchor is hot from
     ``hot_count`` occurrences on. None of these affects the result.
+
+    The queues write through PyArrow, which does not know Hadoop's credentials or all its stores. If
+    it cannot write to that folder, this fails before any shuffle. Then pass as ``spill_system`` a
+    ``SubTreeFileSystem`` that all tasks can reach.
     """
+    spark = docs.sparkSession
+    folder = "" if spill_system else Folder(spark, scratch_path(spark, "queues")).uri()
+    open_disk = partial(Disk, folder, memory_bytes, spill_system)
+    with open_disk() as disk:
+        disk.try_writing()
     blocks = Blocks(docs, block_bytes)
     router = _Router(min_bytes, hot_count, blocks.n_slices)
     anchors = reply_by_slice(blocks.ask(router.count_anchors, CENSUS), _report_repeated, REPEATED)
@@ -283,7 +312,7 @@ def remove_repeated_bytes(
     stretches = blocks.ask(router.cut_stretches, STRETCHES, replies)
     with releasing_shuffles(docs.sparkSession):
         stretches = materialize(stretches, "stretches")
-    repeats = _find_repeats(stretches, min_bytes, shard_bytes, memory_bytes)
+    repeats = _find_repeats(stretches, min_bytes, shard_bytes, open_disk)
     columns = f"kept_bytes binary, removed_spans {SPANS}, n_bytes long, n_removed long"
     cut = blocks.finish(_cut_block, columns, repeats)
     return cut.withColumn("text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))

@@ -14,7 +14,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
+from pyspark.sql import functions as F
+from xxhash import xxh32_intdigest
 
+from shelfrank.llm import suffix_dedup
 from shelfrank.llm.disk_queue import Disk, DiskQueue
 from shelfrank.llm.induced_sort import END, sort_suffixes
 from shelfrank.llm.queries import repeated_byte_removal
@@ -126,3 +130,40 @@ def test_spans_and_text_when_a_cut_splits_a_character(frame):
     assert [(row.text, [*map(tuple, row.removed_spans)]) for row in cut.collect()] == [
         ("1�", [(1, 6)]), ("�2", [(0, 5)]), (None, []),
     ]
+
+
+def test_a_long_text_that_many_quote_is_spread_over_the_shards(frame, monkeypatch):
+    rng, deal, loads = random.Random(1), suffix_dedup._deal_shards, []
+    long = prose(rng, 100_000)
+    quotes = [long[start : start + 60_000] for start in range(0, len(long), 20_000)]
+
+    def measured(*arguments):
+        shards = deal(*arguments)
+        sizes = shards.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length("bytes")))
+        loads.extend(size for _, size in sizes.collect())
+        return shards
+
+    monkeypatch.setattr(suffix_dedup, "_deal_shards", measured)
+    # Of many versions of the text, this one has the least hash, and so owns all of it.
+    owner = min((f"{n} {long}" for n in range(300)), key=lambda own: xxh32_intdigest(own.encode()))
+    remove_repeated_bytes(frame(enumerate([owner, *quotes])), shard_bytes=100_000)
+    assert max(loads) < 0.2 * sum(loads)
+
+
+def test_an_unusable_spill_folder_is_reported_before_any_job(frame, tmp_path):
+    (tmp_path / "file").touch()
+    unreadable = frame([(1, "text")]).withColumn("text", F.raise_error("read").cast("string"))
+    system = SubTreeFileSystem(str(tmp_path / "file"), LocalFileSystem())
+    with pytest.raises(ValueError, match="cannot spill"):
+        remove_repeated_bytes(unreadable, spill_system=system)
+    with pytest.raises(ValueError, match="cannot spill"), Disk("unknown://host/folder", 1) as disk:
+        disk.try_writing()
+
+
+def test_queues_spill_to_a_supplied_file_system(frame, tmp_path):
+    text = prose(random.Random(2), 500)
+    system = SubTreeFileSystem(str(tmp_path), LocalFileSystem())
+    docs = frame([(1, f"<{text}>"), (2, text[:-300]), (3, text[300:])])
+    cut = remove_repeated_bytes(docs, memory_bytes=100_000, spill_system=system)
+    assert sorted(row.text for row in cut.collect()) == ["", "", "<>"]
+    assert not any(tmp_path.iterdir())
