@@ -20,25 +20,20 @@ from shelfrank.llm.piece_sampling import sample_pieces
 from shelfrank.llm.tables import read_corpus_table
 from shelfrank.llm.vocabulary import load_vocabulary
 from shelfrank.llm.window_dedup import remove_repeated_windows
-from shelfrank.session import SESSION_OPTIONS
+from shelfrank.session import limit_arrow_batches
 from shelfrank.sources.scratch import materialize
 
 MIN_LANGUAGE_SCORE = 0.65
-BATCH_BYTES_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def _in_small_batches(stage: Stage) -> Stage:
-    """Give the job's session the library's limit on Arrow batches, unless it has its own.
-
-    A stage's result is written after the stage returns, so the limit has to stay set.
-    """
+    """Limit Arrow batches for good, since a stage's result is written after it returns."""
 
     @wraps(stage)
     def limited(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-        if spark.conf.get(BATCH_BYTES_OPTION, None) is None:
-            spark.conf.set(BATCH_BYTES_OPTION, SESSION_OPTIONS[BATCH_BYTES_OPTION])
+        limit_arrow_batches(spark)
         return stage(spark, docs, sf_dir)
 
     return limited

@@ -10,6 +10,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+BATCH_BYTES_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
 SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -18,7 +19,7 @@ SESSION_OPTIONS = {
     # Shuffled rows are narrow and compress well, so a megabyte of them is a lot of work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Spark holds several copies of each Arrow batch outside its heap.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    BATCH_BYTES_OPTION: "4m",
     # Streaming state never expires, so it must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -41,6 +42,12 @@ def get_session(
     return builder.config(map={**SESSION_OPTIONS, **(options or {})}).getOrCreate()
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Give a job's session the library's limit on Arrow batches, unless it has its own."""
+    if spark.conf.get(BATCH_BYTES_OPTION, None) is None:
+        spark.conf.set(BATCH_BYTES_OPTION, SESSION_OPTIONS[BATCH_BYTES_OPTION])
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent Spark jobs at the same time and return their results in order.
 
