@@ -3,11 +3,13 @@
 A *moment* is a time at which a visitor's list is wanted, and is served as if it were a visitor. A
 robot has both many moments and a long history, so the two are never paired. A moment gets only the
 few rows of the history that can shape its list, and moments with equal seeds share one search.
+A search knows only its seeds; the history is looked up for just the items that it finds.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from dataclasses import replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +23,6 @@ from shelfrank.operators.prefixes import summarize_prefixes
 from shelfrank.operators.profiles import build_profiles
 from shelfrank.operators.signals import PAIR, identified_signals, pair_totals
 from shelfrank.operators.split import Split, split_by_time, truth_pairs
-from shelfrank.operators.tiled_join import join_in_tiles
 from shelfrank.plans.holdout import hold_out_split
 from shelfrank.plans.recommend import Recommendations
 from shelfrank.plans.retrieval import ItemModel
@@ -30,6 +31,8 @@ from shelfrank.shuffles import join_skewed
 from shelfrank.sources.scratch import materialize, materialize_all, scratch_path
 
 PREFERENCE = "user_preference_score"
+# A search that has found too few untouched items is repeated this many times as deep.
+DEEPENING = 16
 
 
 def _first_contacts(signals: DataFrame, split: Split) -> DataFrame:
@@ -75,16 +78,48 @@ def _profiles(history: DataFrame, moments: DataFrame, model: ItemModel) -> DataF
     return materialize(build_profiles(materialize(pairs, "pairs")), "profiles")
 
 
+def _search_past_history(
+    searches: DataFrame, first_contacts: DataFrame, model: ItemModel
+) -> DataFrame:
+    """Each search's strongest items, down to where enough were untouched at its ``last`` moment.
+
+    An item comes with its ``score``, the moment ``since`` which it is touched, and whether it
+    ``is_fresh`` to the last. The first depth suffices for every visitor within the robot guard.
+    """
+    n = model.settings.n_per_source
+    depth, finished = n + model.settings.robot_guard, []
+    while not finished or not searches.isEmpty():
+        seeds = searches.selectExpr(
+            "search AS visitorid", "explode(seeds) AS itemid", f"1 AS {PREFERENCE}", "0 AS last_ms"
+        )
+        searchers = materialize(build_profiles(seeds), "searchers")
+        deep = replace(model.settings, n_per_source=depth)
+        found = strongest_related(searchers, model.neighbors, deep)
+        found = found.selectExpr("visitorid AS search", "itemid", "score")
+        found = join_skewed(found, searches.drop("seeds"), "search")
+        found = join_skewed(found, first_contacts, PAIR, "left")
+        found = materialize(found.selectExpr("*", "nvl(since > last, true) AS is_fresh"), "found")
+
+        tallies = found.groupBy("search").agg(
+            ((F.count("*") == depth) & (F.count_if("is_fresh") < n)).alias("falls_short")
+        )
+        searches = searches.join(tallies.where("falls_short"), "search", "left_semi")
+        searches = materialize(searches, "searches")
+        finished.append(join_skewed(found, searches.select("search"), "search", "left_anti"))
+        depth *= DEEPENING
+    return reduce(DataFrame.unionByName, finished)
+
+
 def _related(
     history: DataFrame, moments: DataFrame, profiles: DataFrame, model: ItemModel
 ) -> DataFrame:
     """What :func:`strongest_related` would find for each moment, given all that it has touched.
 
-    A search leaves out what its last moment has touched. The items touched between its first and
-    last moment are scored apart, and offered to the moments that precede their first contact.
+    All moments of a search are offered what its last moment has not touched. The items touched
+    between its first and last moment are offered to the moments that precede their first contact.
     """
-    settings, order = model.settings, [F.desc("score"), "itemid"]
-    seeds = seeds_of(profiles, settings).groupBy(F.col("visitorid").alias("moment"))
+    best = partial(top_n, order=[F.desc("score"), "itemid"], n=model.settings.n_per_source)
+    seeds = seeds_of(profiles, model.settings).groupBy(F.col("visitorid").alias("moment"))
     seeded = moments.join(
         seeds.agg(F.sort_array(F.collect_list("item_id")).alias("seeds")), "moment"
     )
@@ -94,34 +129,20 @@ def _related(
     )
     first_contacts = history.groupBy(*PAIR).agg(F.min("position").alias("since"))
     searches, first_contacts = materialize_all(searches=searches, contacts=first_contacts)
-    touched = join_in_tiles(searches, first_contacts, "visitorid").where("b.since <= a.last")
-    touched = materialize(touched.select("a.*", "b.itemid", "b.since"), "touched")
+    found = _search_past_history(searches, first_contacts, model)
 
-    searchers = touched.selectExpr(
-        "search AS visitorid", "itemid", f"int(array_contains(seeds, itemid)) AS {PREFERENCE}",
-        "0 AS last_ms",
-    )
-    searchers = materialize(build_profiles(searchers), "searchers")
-    untouched = strongest_related(searchers, model.neighbors, settings)
-
-    entries = F.inline(F.arrays_zip("items", "values")).alias("itemid", "score")
-    meanwhile = (
-        touched.where("since > first")
-        .selectExpr("search", "itemid", "last - since + 1 AS position", "explode(seeds) AS item_id")
-        .join(model.neighbors.select("item_id", entries), ["item_id", "itemid"])
-        .groupBy("search", "itemid", "position")
-        .agg(F.sum("score").alias("score"))
+    fresh = best(found.where("is_fresh").select("search", "itemid", "score"), ["search"])
+    meanwhile = found.where("since > first AND NOT is_fresh").selectExpr(
+        "search", "itemid", "last - since + 1 AS position", "score"
     )
     asking = join_skewed(seeded, searches, ["visitorid", "seeds"]).selectExpr(
         "moment", "search", "last - number AS length"
     )
-    best = partial(top_n, order=order, n=settings.n_per_source)
-    found = summarize_prefixes(meanwhile, asking, "search", best).unionByName(
-        join_skewed(asking, untouched.withColumnRenamed("visitorid", "search"), "search"),
-        allowMissingColumns=True,
+    offered = summarize_prefixes(meanwhile, asking, "search", best).unionByName(
+        join_skewed(asking, fresh, "search"), allowMissingColumns=True
     )
     return best(
-        found.selectExpr("moment AS visitorid", "itemid", "score"), ["visitorid"], name="rank"
+        offered.selectExpr("moment AS visitorid", "itemid", "score"), ["visitorid"], name="rank"
     )
 
 
