@@ -3,9 +3,12 @@
 An item that may have ``k`` errors is cut into ``k + 1`` pieces, one of which any match must hold
 unchanged. One Aho-Corasick pass finds the pieces, and Myers' (1999) bit-parallel algorithm measures
 the edit distance around them. As in Navarro and Baeza-Yates (1999), a hit must first extend to the
-few pieces beside it, which fit one machine word, so chance hits are dismissed in bulk. A phrase
-that many items share is checked once. Those items are then weeded out in bulk too, by the errors in
-their other stretches. No match is lost on the way. Case and the amount of white space are ignored.
+few pieces beside it, which fit one machine word, so chance hits are dismissed in bulk.
+
+A phrase that many items share says where to look, but not for which of them. So the rest of each
+such item is cut into ``k + 1`` shorter pieces too, and those are sought only around the phrase.
+Where many candidates remain, they are weeded out in bulk by the errors in their other stretches.
+No match is lost on the way. Case and the amount of white space are ignored.
 """
 
 from __future__ import annotations
@@ -22,9 +25,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.arrays import bounds_of, ranges, slabs
+from shelfrank.llm.arrays import bounds_of, covered, ranges, runs, slabs
 from shelfrank.llm.bloom import join_sparse
 from shelfrank.llm.columns import Arrays, digest_of, with_computed, with_found, words_of
+from shelfrank.llm.item_pieces import Group, Layout, lay_out
 from shelfrank.shuffles import join_skewed
 from shelfrank.sources.scratch import materialize
 
@@ -124,42 +128,100 @@ class _PieceIndex:
 
     If every group had as many errors as pieces, the item would be over its budget. So in a match
     some group has fewer, and one of that group's pieces is unchanged.
+
+    Attributes:
+        places: The least and the greatest place of each group in the items that hold it.
     """
 
-    def __init__(self, items: list[str], budgets: list[int]):
+    def __init__(self, items: list[str], grouped: Iterable[Group]):
         uses: dict[str, set[tuple[int, int]]] = {}
         groups: dict[tuple[str, int], int] = {}
         holders: dict[int, list[tuple[int, int]]] = {}
-        for item, (text, budget) in enumerate(zip(items, budgets)):
-            cuts = [len(text) * piece // (budget + 1) for piece in range(budget + 2)]
-            n_groups = max((budget + 1) // GROUP_PIECES, 1)
-            for first, last in pairwise((budget + 1) * n // n_groups for n in range(n_groups + 1)):
-                spelled = text[cuts[first] : cuts[last]][:WORD_BITS]
-                group = groups.setdefault((spelled, last - first - 1), len(groups))
-                holders.setdefault(group, []).append((item, cuts[first]))
-                for start, end in pairwise(cuts[first : last + 1]):
-                    uses.setdefault(text[start:end], set()).add((group, end - 1 - cuts[first]))
+        for item, cuts in grouped:
+            spelled = items[item][cuts[0] : cuts[-1]][:WORD_BITS]
+            group = groups.setdefault((spelled, len(cuts) - 2), len(groups))
+            holders.setdefault(group, []).append((item, cuts[0]))
+            for start, end in pairwise(cuts):
+                uses.setdefault(items[item][start:end], set()).add((group, end - 1 - cuts[0]))
         self._groups = _Patterns([spelled for spelled, _ in groups])
         self._budgets = np.array([budget for _, budget in groups])
         self._uses, self._holders = _Postings(uses.values()), _Postings(holders.values())
+        places = [[place for _, place in own] for own in holders.values()]
+        self.places = [np.array(list(map(extreme, places))) for extreme in (min, max)]
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for number, piece in enumerate(uses):
             self._automaton.add_word(piece, number)
         self._automaton.make_automaton()
 
+    def hits(self, text: str) -> Iterator[list[np.ndarray]]:
+        """For each piece in the text: its group, and where it ends in that and in the text."""
+        found = chain.from_iterable(self._automaton.iter(text))
+        while len(flat := np.fromiter(islice(found, 2 * HITS_AT_ONCE), np.int64)):
+            yield from self._uses.expand(flat[1::2], flat[::2])
+
+    def confirm(
+        self, hits: list[np.ndarray], classes: np.ndarray, bounds: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """Where a group matches around a hit: the row of ``bounds``, an item and its start."""
+        groups, offsets, ends = hits
+        starts, budgets = ends - offsets, self._budgets[groups]
+        placed = starts * len(self._budgets) + groups
+        _, once, same = np.unique(placed, return_index=True, return_inverse=True)
+        errors = self._groups.errors(groups[once], classes, starts[once], budgets[once])
+        near = errors[same] <= budgets
+        rows = bounds.searchsorted(ends[near], "right") - 1
+        sites = np.unique(np.c_[groups[near], starts[near], rows], axis=0)
+        for items, places, starts, rows in self._holders.expand(*sites.T):
+            yield np.c_[rows, items, starts - places]
+
     def candidates(
         self, text: str, classes: np.ndarray, bounds: np.ndarray
     ) -> Iterator[np.ndarray]:
-        """Where a group matches around a piece: the row of ``bounds``, an item and its start."""
-        found = chain.from_iterable(self._automaton.iter(text))
-        while len(flat := np.fromiter(islice(found, 2 * HITS_AT_ONCE), np.int64)):
-            for groups, offsets, ends in self._uses.expand(flat[1::2], flat[::2]):
-                starts, budgets = ends - offsets, self._budgets[groups]
-                near = self._groups.errors(groups, classes, starts, budgets) <= budgets
-                rows = bounds.searchsorted(ends[near], "right") - 1
-                sites = np.unique(np.c_[groups[near], starts[near], rows], axis=0)
-                for items, places, starts, rows in self._holders.expand(*sites.T):
-                    yield np.c_[rows, items, starts - places]
+        """The confirmed hits of a whole text."""
+        for hits in self.hits(text):
+            yield from self.confirm(hits, classes, bounds)
+
+
+class _PhraseIndex:
+    """Finds the phrases that many items share, and around them the short pieces of those items.
+
+    If the group that is sound in a match belongs to a phrase, the item starts within its budget of
+    where that group puts it. The short pieces outnumber the budget by themselves, so one of their
+    groups is sound as well.
+    """
+
+    def __init__(self, items: list[str], budgets: list[int], layout: Layout):
+        reaches: dict[tuple[str, tuple[int, ...]], list[tuple[int, int, int]]] = {}
+        for item, cuts in layout.shared:
+            place, budget = cuts[0], budgets[item]
+            phrase = items[item][place : cuts[-1]], tuple(cut - place for cut in cuts)
+            reach = place + budget, budget - place, len(items[item]) + budget - place
+            reaches.setdefault(phrase, []).append(reach)
+        phrases, cuts = zip(*reaches)
+        self._phrases = _PieceIndex(list(phrases), enumerate(cuts))
+        self._short = _PieceIndex(items, layout.short)
+        # From a phrase to the earliest start, the latest start and the latest end of its items.
+        self._reaches = np.array([np.max(own, axis=0) for own in reaches.values()]) * [-1, 1, 1]
+
+    def candidates(
+        self, text: str, classes: np.ndarray, bounds: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """The confirmed hits of short pieces that put their item where a phrase allows it."""
+        sites = list(self._phrases.candidates(text, classes, bounds))
+        if not sites:
+            return
+        _, phrases, starts = np.concatenate(sites).T
+        earliest, latest, last = (starts + self._reaches[phrases].T).clip(0, len(text) - 1)
+        may_start, may_lie = (covered(earliest, end + 1, len(text)) for end in (latest, last))
+        around = "".join(text[start:end] for start, end in zip(*runs(may_lie, bounds[:1])))
+        positions, n_before = np.flatnonzero(may_lie), bounds_of(may_start)
+        for groups, offsets, ends in self._short.hits(around):
+            ends = positions[ends]
+            late, early = (ends - offsets - places[groups] for places in self._short.places)
+            fits = n_before[1:].take(late, mode="clip") > n_before[:-1].take(early, mode="clip")
+            if fits.any():
+                hits = [groups[fits], offsets[fits], ends[fits]]
+                yield from self._short.confirm(hits, classes, bounds)
 
 
 class _Stretches:
@@ -201,13 +263,22 @@ class Matcher:
         self._budgets = [int(error_rate * len(text)) for text in items]
 
     @cached_property
-    def _filters(self) -> tuple[_PieceIndex, _Stretches]:
-        return _PieceIndex(self._texts, self._budgets), _Stretches(self._texts, self._budgets)
+    def _indexes(self) -> list[_PieceIndex | _PhraseIndex]:
+        layout = lay_out(self._texts, self._budgets)
+        indexes = [_PieceIndex(self._texts, layout.telling)] if layout.telling else []
+        if layout.shared:
+            indexes.append(_PhraseIndex(self._texts, self._budgets, layout))
+        return indexes
+
+    @cached_property
+    def _stretches(self) -> _Stretches:
+        return _Stretches(self._texts, self._budgets)
 
     def _candidates(self, text: str, bounds: np.ndarray) -> Iterator[list[int]]:
-        (pieces, stretches), classes = self._filters, _classes(text)
-        for candidates in pieces.candidates(text, classes, bounds):
-            yield from stretches.weed(candidates, classes).tolist()
+        classes = _classes(text)
+        for index in self._indexes:
+            for candidates in index.candidates(text, classes, bounds):
+                yield from self._stretches.weed(candidates, classes).tolist()
 
     def __call__(self, batch: pa.Array) -> Arrays:
         texts = [normalize(text) for text in batch.to_pylist()]
@@ -305,10 +376,10 @@ def drop_cut_leaks(
         return F.array_join(words, " ")
 
     firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - run_words + 1, F.lit(1)))
-    runs = F.transform(firsts, lambda first: spaced(F.slice("words", first, run_words)))
+    parts = F.transform(firsts, lambda first: spaced(F.slice("words", first, run_words)))
     items = _distinct_items(benchmark).withColumn("words", words_of(F.lower("text")))
     item = F.struct("item_id").alias("item")
-    items = items.where("size(words) > 0").select(item, runs.alias("runs"))
+    items = items.where("size(words) > 0").select(item, parts.alias("runs"))
     held = _search(originals.select("doc_id", "text"), benchmark, error_rate, block_chars)
     held = join_skewed(held.select("doc_id", item).dropna().distinct(), items, "item")
     suspects = held.groupBy("doc_id").agg(F.flatten(F.collect_list("runs")).alias("runs"))

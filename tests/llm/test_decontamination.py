@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 
 from shelfrank.llm import decontamination
 from shelfrank.llm.decontamination import Matcher, find_benchmark_items, least_distance, normalize
+from shelfrank.llm.item_pieces import lay_out
 from shelfrank.llm.queries import benchmark_matches
 from tests.llm.corpus import prose, read_rows, write_corpus
 
@@ -107,3 +109,68 @@ def test_items_that_share_a_phrase_are_not_measured_one_by_one(monkeypatch, n_it
     for text, found in zip(texts[50:], matches[50:]):
         distances = enumerate(table_distance(item, normalize(text)) for item in items[:50])
         assert found == [(n, d, len(items[n])) for n, d in distances if d <= len(items[n]) // 10]
+
+
+def templated_items(rng: random.Random, n_items: int) -> list[str]:
+    """Items with a shared phrase at either end, at both or between; some have little else."""
+    templates = [
+        "which of the following statements is correct about the {} {}",
+        "{} {} answer with a single word and explain nothing",
+        "translate this sentence for a child: {} {} then count all of its letters",
+        "{} stands in the same relation to {}",
+    ]
+    return list(dict.fromkeys(
+        normalize(templates[n % 4].format(*(prose(rng, rng.randint(1, 12)) for _ in range(2))))
+        for n in range(n_items)
+    ))
+
+
+@pytest.mark.parametrize("error_rate", [0, 0.03, 0.1, 0.2, 0.9])
+def test_every_item_has_one_more_disjoint_piece_than_its_budget(error_rate):
+    items = [*templated_items(random.Random(2), 160), "a", "a" * 200]
+    budgets = [int(error_rate * len(item)) for item in items]
+    layout = lay_out(items, budgets)
+    owners = range(len(items)), {item for item, _ in layout.shared}
+    for groups, numbers in zip((layout.telling + layout.shared, layout.short), owners):
+        for n in numbers:
+            pieces = sorted(span for item, cuts in groups if item == n for span in pairwise(cuts))
+            assert len(pieces) == budgets[n] + 1
+            assert all(0 <= start < end <= len(items[n]) for start, end in pieces)
+            assert all(one[1] <= other[0] for one, other in pairwise(pieces))
+
+
+@pytest.mark.parametrize("error_rate", [0.03, 0.1, 0.15])
+def test_an_item_is_found_when_only_its_shared_phrase_has_a_sound_piece(error_rate):
+    rng = random.Random(3)
+    items = templated_items(rng, 160)
+    budgets = [int(error_rate * len(item)) for item in items]
+    layout, letters, left = lay_out(items, budgets), list(map(list, items)), budgets.copy()
+    assert len({item for item, _ in layout.shared}) > 40
+    for item, cuts in layout.telling:
+        for start, end in pairwise(cuts):
+            place = (start + end) // 2
+            letters[item][place] = rng.choice(["", "#", "#" + items[item][place]])
+            left[item] -= 1
+    spoiled = (with_typos(rng, "".join(own), count) for own, count in zip(letters, left))
+    texts = [prose(rng, n % 3) + text + prose(rng, n % 2) for n, text in enumerate(spoiled)]
+
+    matcher = Matcher({item: [n] for n, item in enumerate(items)}, error_rate)
+    (matches,) = matcher(pa.array(texts))
+    for n, (text, found) in enumerate(zip(texts, matches)):
+        tried = range(len(items)) if n % 41 == 0 else {n, *(match[0] for match in found)}
+        distances = ((m, table_distance(items[m], normalize(text))) for m in sorted(tried))
+        assert sorted(found) == [(m, d, len(items[m])) for m, d in distances if d <= budgets[m]]
+        if n % 3 == 0:
+            assert sorted(matcher(pa.array([text]))[0][0]) == sorted(found)
+
+
+def test_a_shared_phrase_alone_makes_hardly_any_item_a_candidate(monkeypatch):
+    rng, opening = random.Random(4), "which of the following statements is correct about the "
+    items = {opening + normalize(prose(rng, rng.randint(12, 30))): [n] for n in range(1000)}
+    texts = [f"{prose(rng, 20)} {opening}{prose(rng, 40)}" for _ in range(50)]
+    weed, counts = decontamination._Stretches.weed, []
+    monkeypatch.setattr(
+        decontamination._Stretches, "weed", lambda *args: counts.append(len(args[1])) or weed(*args)
+    )
+    assert not any(Matcher(items, 0.1)(pa.array(texts))[0])
+    assert sum(counts) < 0.005 * len(texts) * len(items)
