@@ -60,23 +60,38 @@ def chunks(values: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     return slabs(bounds_of(measure(values).fill_null(0).to_numpy()), size)
 
 
+def _gathered(batches: Iterator[pa.Array], n_bytes: int) -> Iterator[pa.Array]:
+    """Consecutive batches joined up to ``n_bytes``; a larger one stands alone."""
+    held, room = [], n_bytes
+    for batch in batches:
+        if held and batch.nbytes > room:
+            yield pa.concat_arrays(held)
+            held, room = [], n_bytes
+        held.append(batch)
+        room -= batch.nbytes
+    if held:
+        yield pa.concat_arrays(held)
+
+
 def with_computed(
     rows: DataFrame,
     compute: Callable[..., Arrays],
     columns: str,
     *inputs: Column,
     chunk_size: int = CHUNK_BYTES,
+    gather: bool = False,
 ) -> DataFrame:
     """Add ``columns`` (DDL), which ``compute`` makes from one Arrow array per input.
 
     Batches are cut by the length of the first input, so that the working memory of a task follows
-    ``chunk_size``, or the longest single value.
+    ``chunk_size``, or the longest single value. With ``gather``, smaller batches are first joined
+    up to that many bytes, for a computation that is costly to start.
     """
     schema = arrow_schema(columns)
 
     @F.arrow_udf(columns)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in _gathered(batches, chunk_size) if gather else batches:
             for chunk in chunks(batch.field(0), chunk_size):
                 arrays = compute(*batch[chunk].flatten())
                 yield pa.record_batch(list(arrays), schema=schema).to_struct_array()

@@ -9,6 +9,9 @@ A phrase that many items share says where to look, but not for which of them. So
 such item is cut into ``k + 1`` shorter pieces too, and those are sought only around the phrase.
 Where many candidates remain, they are weeded out in bulk by the errors in their other stretches.
 No match is lost on the way. Case and the amount of white space are ignored.
+
+A benchmark too large for one index is stored in blocks. A task holds a batch of texts while it
+reads and indexes one block after another, so the documents are scanned once whatever its size.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Collection, Iterable, Iterator
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 from itertools import chain, count, islice, pairwise
 
 import ahocorasick
@@ -27,7 +30,8 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm.arrays import bounds_of, covered, ranges, runs, slabs
 from shelfrank.llm.bloom import join_sparse
-from shelfrank.llm.columns import Arrays, digest_of, with_computed, with_found, words_of
+from shelfrank.llm.columns import Arrays, chunks, digest_of, with_computed, with_found, words_of
+from shelfrank.llm.item_blocks import Block, StoredBlocks, as_block, normalize
 from shelfrank.llm.item_pieces import Group, Layout, lay_out
 from shelfrank.shuffles import join_skewed
 from shelfrank.sources.scratch import materialize
@@ -35,19 +39,15 @@ from shelfrank.sources.scratch import materialize
 MATCHES = "array<struct<item_id: long, distance: int, item_chars: int>>"
 ERROR_RATE = 0.1
 BLOCK_CHARS = 2_000_000
+# The text that a task holds for each turn through the blocks: enough to outweigh indexing them.
+HELD_BYTES = 32 << 20
 WORD_BITS = 64
-GROUP_PIECES = 4
 CHARACTER_CLASSES = 64
 HITS_AT_ONCE = 16_384
 # Fewer candidates than this are measured one by one faster than they are weeded out.
 FEW_CANDIDATES = 64
 
 
-def normalize(text: str | None) -> str:
-    """The text in lower case, with one space between words."""
-    return " ".join((text or "").lower().split())
-
-
 def _classes(text: str) -> np.ndarray:
     """Characters folded into a few classes, which can only make a distance smaller."""
     return (np.frombuffer(text.encode("utf-32-le"), np.uint32) % CHARACTER_CLASSES).astype(np.uint8)
@@ -258,7 +258,7 @@ class _Stretches:
 class Matcher:
     """Searches batches of texts for normalized ``items``, each with the ids that it goes by."""
 
-    def __init__(self, items: dict[str, list[int]], error_rate: float):
+    def __init__(self, items: Block, error_rate: float):
         self._texts, self._ids = list(items), list(items.values())
         self._budgets = [int(error_rate * len(text)) for text in items]
 
@@ -304,17 +304,33 @@ def _distinct_items(benchmark: DataFrame) -> DataFrame:
     return benchmark.selectExpr("CAST(item_id AS long)", "make_valid_utf8(text) AS text").distinct()
 
 
-def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[dict[str, list[int]]]:
-    """The normalized items with their ids, fetched about ``block_chars`` characters at a time."""
-    items = _distinct_items(benchmark)
+def _match_blocks(blocks: StoredBlocks, error_rate: float, texts: pa.Array) -> Arrays:
+    matches = [[] for _ in range(len(texts))]
+    for block in blocks.read():
+        matcher = Matcher(block, error_rate)
+        for chunk in chunks(texts):
+            for known, found in zip(matches[chunk], *matcher(texts[chunk])):
+                known.extend(found)
+    return [matches]
+
+
+def _passes(
+    docs: DataFrame, items: DataFrame, error_rate: float, block_chars: int
+) -> Iterator[DataFrame]:
+    """The documents with their ``matches``, once for each pass that the items need."""
+    spark, result = docs.sparkSession, (f"matches {MATCHES}", F.make_valid_utf8("text"))
+    items = items.where(F.length("text") > 0)
     n_blocks = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / block_chars)
-    for number in range(n_blocks):
-        block: dict[str, list[int]] = {}
-        for row in items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == number).collect():
-            if text := normalize(row.text):
-                block.setdefault(text, []).append(row.item_id)
-        if block:
-            yield block
+    if n_blocks <= 1:
+        blocks = [as_block(items.toArrow())]
+    elif (stored := StoredBlocks(items, n_blocks)).tasks_can_read(spark):
+        match = partial(_match_blocks, stored, error_rate)
+        yield with_computed(docs, match, *result, chunk_size=HELD_BYTES, gather=True)
+        return
+    else:
+        blocks = stored.fetch(spark)
+    for block in filter(None, blocks):
+        yield with_computed(docs, Matcher(block, error_rate), *result)
 
 
 def _search(
@@ -325,9 +341,7 @@ def _search(
         raise ValueError("error_rate must be at least 0 and less than 1")
     listed = ["doc_id", digest_of("text").alias("digest"), F.inline("matches")]
     found = docs.limit(0).withColumn("matches", F.array().cast(MATCHES)).select(*listed)
-    for block in _item_blocks(benchmark, block_chars):
-        matcher = Matcher(block, error_rate)
-        searched = with_computed(docs, matcher, f"matches {MATCHES}", F.make_valid_utf8("text"))
+    for searched in _passes(docs, _distinct_items(benchmark), error_rate, block_chars):
         found = found.union(materialize(searched.select(*listed), "matches"))
     return found
 
@@ -346,8 +360,9 @@ def find_benchmark_items(
     texts have no matches, and rows with null or repeated ids are searched like any others. A text
     of any length is searched whole, and must fit a task.
 
-    Only a block of the benchmark, of about ``block_chars``, is sent to the tasks at a time. Each
-    block takes one pass over the documents.
+    A task holds only a block of the benchmark, of about ``block_chars``, at a time. All blocks are
+    searched in one pass over the documents if PyArrow can read the checkpoint folder in tasks. On
+    any other store each block takes a pass of its own, with the same result.
     """
     found = _search(docs, benchmark, error_rate, block_chars)
     closest = F.min(F.struct("item_id", "distance", "item_chars")).alias("match")

@@ -10,11 +10,14 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shelfrank.llm import decontamination
+from shelfrank.llm.columns import with_computed
 from shelfrank.llm.decontamination import Matcher, find_benchmark_items, least_distance, normalize
 from shelfrank.llm.item_pieces import lay_out
 from shelfrank.llm.queries import benchmark_matches
+from shelfrank.sources.files import Folder
 from tests.llm.corpus import prose, read_rows, write_corpus
 
 
@@ -59,6 +62,53 @@ def test_every_match_within_the_budget_is_found(frame, error_rate, block_chars):
         assert list(map(tuple, row.matches)) == [(n, d, len(items[n])) for n, d in within]
 
 
+def search_counting_scans(docs, benchmark, block_chars: int) -> tuple[dict[int, list], float]:
+    """Each document's matches, and how often the documents were read for them."""
+    rows_read = docs.sparkSession.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    counted = docs.mapInArrow(count_rows, docs.schema)
+    rows = find_benchmark_items(counted, benchmark, block_chars=block_chars).collect()
+    return {row.doc_id: list(map(tuple, row.matches)) for row in rows}, rows_read.value / len(rows)
+
+
+def test_scans_do_not_grow_with_the_benchmark_unless_tasks_cannot_read_it(frame, monkeypatch):
+    rng = random.Random(5)
+    items = [normalize(prose(rng, rng.randint(6, 20))) for _ in range(40)]
+    texts = [f"{prose(rng, 5)} {with_typos(rng, item, rng.randint(0, 9))}" for item in items]
+    texts += [None, "", " ".join(items)]
+    expected = {}
+    for doc_id, text in enumerate(texts):
+        found = ((n, table_distance(own, normalize(text)), len(own)) for n, own in enumerate(items))
+        expected[doc_id] = [match for match in found if match[1] <= match[2] // 10]
+    docs = frame(enumerate(texts)).coalesce(2)
+    benchmark = frame([*enumerate(items), (0, items[0].upper()), (40,), (41, " ")], "benchmark")
+    monkeypatch.setattr(decontamination, "HELD_BYTES", 2000)
+
+    # One scan finds the matches, and one attaches them.
+    assert search_counting_scans(docs, benchmark, 10**6) == (expected, 2)
+    assert search_counting_scans(docs, benchmark, 100) == (expected, 2)
+    assert find_benchmark_items(frame([]), benchmark, block_chars=100).collect() == []
+    monkeypatch.setattr(Folder, "uri", lambda _: "wasbs://made-up/checkpoints")
+    assert search_counting_scans(docs, benchmark, sum(map(len, items))) == (expected, 3)
+
+
+def test_gathered_batches_fill_a_chunk_and_keep_each_result_with_its_row(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    rows = session.range(11, numPartitions=1).selectExpr("rpad(id, 1000, '.') AS text")
+    computed = with_computed(
+        rows, lambda texts: [texts, np.full(len(texts), len(texts))], "copy string, held long",
+        F.col("text"), chunk_size=5000, gather=True,
+    ).collect()
+    assert [row.held for row in computed] == [4] * 8 + [3] * 3
+    assert all(row.copy == row.text for row in computed)
+
+
 def test_the_samples_leaks_are_found_and_nothing_else(rows_from, corpora):
     items = [text for _, text in read_rows(corpora["sample"], "benchmark")]
     leaks = {
