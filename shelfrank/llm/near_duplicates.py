@@ -19,10 +19,10 @@ from shelfrank.llm.chosen_paths import EMBEDDING, candidate_groups, embed
 from shelfrank.llm.columns import digest_of, helper_name, with_computed
 from shelfrank.llm.link_counts import LinkCounter
 from shelfrank.llm.shingles import Similarity
-from shelfrank.llm.shuffle_files import releasing_shuffles
 from shelfrank.llm.words import WORD_PATTERN
 from shelfrank.operators.cooccurrence import EDGE
 from shelfrank.operators.groups import top_n
+from shelfrank.shuffle_files import releasing_shuffles
 from shelfrank.shuffles import join_skewed
 from shelfrank.sources.scratch import materialize, scratch_path, scratch_scope
 

@@ -37,7 +37,7 @@ from shelfrank.llm.blocks import BLOCK_BYTES, Blocks, reply_by_slice, slice_hash
 from shelfrank.llm.columns import Arrays, arrow_schema, digest_of
 from shelfrank.llm.disk_queue import Disk, DiskQueue, Stash
 from shelfrank.llm.induced_sort import END, sort_suffixes
-from shelfrank.llm.shuffle_files import releasing_shuffles
+from shelfrank.shuffle_files import releasing_shuffles
 from shelfrank.llm.words import GOLDEN_RATIO, LOW_BYTES, eight_bytes_at, mix
 from shelfrank.shuffles import join_skewed
 from shelfrank.sources.files import Folder
