@@ -1,6 +1,7 @@
 """Finding the untouched items that are most strongly linked with a visitor's seeds.
 
-The heads of the seeds' neighbor lists are added up, as far as ``neighbor_lists`` plans to read
+In a large shop, visitors share their seeds' neighbor lists as ``shared_sums`` describes. For those
+whom it hands back, the heads of the lists are added up, as far as ``neighbor_lists`` plans to read
 them. Few items then come close enough to last place for an unread entry to matter, and just those
 entries are looked up.
 """
@@ -15,6 +16,7 @@ from shelfrank.operators.cooccurrence import both_ways, links
 from shelfrank.operators.groups import max_group_rows
 from shelfrank.operators.neighbor_lists import index_edges, plan_reads
 from shelfrank.operators.profiles import leading
+from shelfrank.operators.shared_sums import shared_sums
 from shelfrank.operators.vector_sums import Workload, top_sums
 from shelfrank.shuffles import join_skewed
 
@@ -44,6 +46,27 @@ def seeds_of(profiles: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
+def _search(profiles: DataFrame, index: DataFrame, settings: Settings, quality: float) -> DataFrame:
+    n, unplanned = settings.n_per_source, UNPLANNED_TASKS * max_group_rows(profiles.sparkSession)
+
+    def whole(seeds: DataFrame, profiles: DataFrame, work: Workload) -> DataFrame:
+        return top_sums(seeds.join(index, "item_id"), profiles, n, work)
+
+    def planned(seeds: DataFrame, profiles: DataFrame) -> DataFrame:
+        return plan_reads(seeds.drop("entries", "weight"), index, n).top(profiles, n, quality)
+
+    degrees = index.groupBy("item_id").agg(F.sum("entries").alias("entries"))
+    seeds = seeds_of(profiles, settings).withColumn("weight", F.lit(1.0))
+    sized = join_skewed(seeds, degrees, "item_id", "left")
+    work = Workload.measure(sized)
+    if work.entries <= unplanned:
+        return whole(seeds, profiles, work) if quality == 1 else planned(seeds, profiles)
+
+    found, *rest = shared_sums(sized, index, profiles, n, max_held=unplanned)
+    work = Workload.measure(rest[0])
+    return found.union(whole(*rest, work) if work.entries <= unplanned else planned(*rest))
+
+
 def strongest_related(
     profiles: DataFrame, index: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -52,13 +75,7 @@ def strongest_related(
     The result has ``n_per_source`` items per visitor, with ``score`` and ``rank``, ties by item id.
     Both inputs are read several times and should be written out.
     """
-    seeds = seeds_of(profiles, settings)
-    degrees = index.groupBy("item_id").agg(F.sum("entries").alias("entries"))
-    whole = Workload.measure(join_skewed(seeds, degrees, "item_id", "left"))
-    if whole.entries > UNPLANNED_TASKS * max_group_rows(profiles.sparkSession):
-        return nearly_strongest_related(profiles, index, settings, quality=1.0)
-    lists = seeds.join(index, "item_id").withColumn("weight", F.lit(1.0))
-    return top_sums(lists, profiles, settings.n_per_source, whole)
+    return _search(profiles, index, settings, quality=1.0)
 
 
 def nearly_strongest_related(
@@ -70,5 +87,4 @@ def nearly_strongest_related(
     those of the exact result. Where the heads alone prove that, nothing is looked up, and a score
     may fall short of the true one.
     """
-    n = settings.n_per_source
-    return plan_reads(seeds_of(profiles, settings), index, n).top(profiles, n, quality)
+    return _search(profiles, index, settings, quality)
