@@ -12,16 +12,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.config import DEFAULTS, Settings
-from shelfrank.operators.cooccurrence import both_ways, links
+from shelfrank.functions.adjacency import CHUNKS, neighbor_chunks
+from shelfrank.operators.cooccurrence import EDGE, item_sets
 from shelfrank.operators.groups import max_group_rows
-from shelfrank.operators.neighbor_lists import index_edges, plan_reads
+from shelfrank.operators.neighbor_lists import CHUNK_ENTRIES, index_edges, plan_reads
 from shelfrank.operators.profiles import leading
 from shelfrank.operators.shared_sums import shared_sums
 from shelfrank.operators.vector_sums import Workload, top_sums
-from shelfrank.shuffles import join_skewed
+from shelfrank.shuffles import join_skewed, spread
+from shelfrank.sources.scratch import materialize
 
 # Up to this many tasks' worth of entries, reading whole lists is faster than planning not to.
 UNPLANNED_TASKS = 300
+# Item sets counted in one go.
+BLOCK_SETS = 10_000
+
+
+def _count_in_blocks(met: DataFrame, n_pairs: int) -> DataFrame:
+    """Send each item the sets that hold it, and count, rank and cut its list in a single step."""
+    block = F.pmod(F.xxhash64("item_id"), F.lit(n_pairs // BLOCK_SETS + 1))
+    blocks = spread(met.withColumn("block", block), "block", n_pairs).groupBy("block")
+    return blocks.applyInArrow(lambda sets: neighbor_chunks(sets, CHUNK_ENTRIES), CHUNKS)
 
 
 def index_neighbors(
@@ -31,12 +42,28 @@ def index_neighbors(
 
     With ``only``, just the lists of the items in that frame are kept.
     """
-    item_id = F.col("itemid").alias("item_id")
-    edges = both_ways(links(pairs, robot_guard))
+    item_id = F.col("itemid").cast("long").alias("item_id")
+    sets = item_sets(pairs, robot_guard).where(F.size("items").between(2, robot_guard))
+    met = sets.selectExpr("CAST(items AS array<bigint>) AS items")
+    met = met.withColumn("item_id", F.explode("items"))
     if only is not None:
-        edges = join_skewed(edges, only.select(item_id).distinct(), "item_id", "left_semi")
+        met = join_skewed(met, only.select(item_id).distinct(), "item_id", "left_semi")
+
     # The guard bounds the neighbors that one visitor adds, so long lists have large audiences.
-    return index_edges(edges, pairs.groupBy(item_id).count())
+    audiences, limit = pairs.groupBy(item_id).count(), max_group_rows(pairs.sparkSession)
+    n_pairs, largest = (size or 0 for size in audiences.agg(F.sum("count"), F.max("count")).first())
+    if largest <= limit:
+        return _count_in_blocks(met, n_pairs)
+    hot = materialize(audiences.where(F.col("count") > limit), "hot-items")
+    edges = (
+        join_skewed(met, hot, "item_id", "left_semi")
+        .select("item_id", F.explode("items").alias("related_item_id"))
+        .where("item_id != related_item_id")
+        .groupBy(*EDGE)
+        .agg(F.count("*").alias("strength"))
+    )
+    ordinary = _count_in_blocks(join_skewed(met, hot, "item_id", "left_anti"), n_pairs)
+    return ordinary.unionByName(index_edges(edges, hot))
 
 
 def seeds_of(profiles: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

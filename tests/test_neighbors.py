@@ -16,7 +16,8 @@ from hypothesis import strategies as st
 from shelfrank import Settings
 from shelfrank.functions.sparse import leading_sums
 from shelfrank.operators import neighbors
-from shelfrank.operators.neighbor_lists import plan_reads
+from shelfrank.operators.cooccurrence import both_ways, links
+from shelfrank.operators.neighbor_lists import index_edges, plan_reads
 from shelfrank.operators.profiles import build_profiles
 from shelfrank.queries.recommendations_sql import ALL_COOCCURRENCE_SCORES
 from shelfrank.sources.scratch import materialize
@@ -114,6 +115,23 @@ def test_twice_the_visitors_of_shared_best_sellers_read_about_twice_the_entries(
     assert entries_read(10_000) <= 2.5 * entries_read(5_000)
 
 
+@pytest.mark.parametrize("fixture", ["spark", "strained_spark"])
+def test_lists_counted_from_item_sets_equal_those_ranked_from_edges(request, fixture):
+    rows = [(visitor, item) for visitor, items in best_sellers_shop().items() for item in items]
+    pairs = request.getfixturevalue(fixture).createDataFrame(rows, "visitorid long, itemid long")
+    pairs = materialize(pairs, "pairs")
+    columns = ("item_id", "chunk", "strongest", "entries", "sort_array(arrays_zip(items, values))")
+    counted, ranked = neighbors.index_neighbors(pairs), index_edges(both_ways(links(pairs)))
+    assert sorted(counted.selectExpr(*columns).collect()) == sorted(
+        ranked.selectExpr(*columns).collect()
+    )
+
+
+def test_ordinary_lists_are_made_without_a_row_per_edge(spark, capsys):
+    neighbors.index_neighbors(spark.range(9).selectExpr("id % 3 visitorid", "id itemid")).explain()
+    assert "related_item_id" not in capsys.readouterr().out
+
+
 def test_approximate_search_keeps_its_quality_where_all_lists_are_flat(spark):
     chance = random.Random(0)
     touched = {visitor: set(chance.sample(range(2000), 12)) for visitor in range(3000)}
