@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from shelfrank.graph.communities import communities
+from shelfrank.graph.communities import _Graph, _singletons, communities
 from shelfrank.graph.components import connected_components
 from shelfrank.operators.cooccurrence import both_ways
 from shelfrank.queries.graph_sql import COOCCURRENCE_EDGES
@@ -54,6 +54,29 @@ def test_communities_recover_planted_groups_on_any_partitioning(spark):
         assert dict(communities(edges.repartition(partitions)).collect()) == expected
 
 
+def test_a_turn_yields_only_the_own_and_the_best_community_of_hubs_too(strained_spark, monkeypatch):
+    monkeypatch.setattr("shelfrank.graph.communities.BLOCK_EDGES", 200)
+    chance = random.Random(0)
+    pairs = [(a, b) for a, b in combinations(range(80), 2) if a < 2 or chance.random() < 0.1]
+    links = [(*pair, chance.randint(1, 3)) for pair in pairs]
+    graph = both_ways(strained_spark.createDataFrame(links, LINKS))
+    nodes = _singletons(graph).selectExpr("itemid", "total", "loops", "itemid % 9 AS community")
+    edges = graph.toPandas()
+    weight = int(edges.strength.sum())
+    found = _Graph(graph).options(nodes, weight).toPandas()
+
+    pulls = edges.groupby(["item_id", edges.related_item_id % 9]).strength.sum()
+    sizes = edges.groupby(edges.item_id % 9).strength.sum()
+    assert set(found.itemid) == set(range(80))
+    for item, rows in found.groupby("itemid"):
+        own, others = pulls[item].get(item % 9, 0), pulls[item].drop(item % 9, errors="ignore")
+        appeal = others * weight - pulls[item].sum() * sizes[others.index]
+        best = max(others.index, key=lambda option: (appeal[option], sizes[option], option))
+        expected = {(item % 9, own, sizes[item % 9]), (best, others[best], sizes[best])}
+        assert expected <= set(zip(rows.option, rows.pull, rows["size"]))
+        assert item < 2 or len(rows) == 2
+
+
 def test_communities_beat_categories_that_visitors_only_loosely_keep_to(spark):
     chance, strengths = random.Random(0), Counter()
     for _ in range(8000):
