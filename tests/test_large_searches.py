@@ -40,3 +40,9 @@ def test_a_search_of_flat_lists_is_given_up_when_its_allowance_is_spent():
 
     assert search(load=100) == [(7, 5000, 2.0, 1)]
     assert search(load=1) == [(7, None, None, None)]
+
+
+def test_chunks_to_read_are_not_broadcast_for_the_small_plan_they_come_from(spark, capsys):
+    profiles, index = profiles_and_index(spark, {1: {5, 6}, 2: {6, 7}})
+    neighbors.plan_reads(neighbors.seeds_of(profiles), index, 50).heads().explain()
+    assert "Broadcast" not in capsys.readouterr().out
