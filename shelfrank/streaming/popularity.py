@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.config import DEFAULTS
 from shelfrank.functions.events import utc_date
 from shelfrank.operators.groups import top_n
 from shelfrank.operators.signals import to_signals
-from shelfrank.sources.keyed import ReplacingTable
+from shelfrank.shuffles import join_skewed, spread
+from shelfrank.sources.keyed import MergingTable, ReplacingTable
+from shelfrank.sources.scratch import materialize
 from shelfrank.streaming.job import BatchwiseJob
 
 SCHEMA = "window_start date, itemid bigint, weight_sum double, popularity_rank int"
+DAILY_SCHEMA = "day date, itemid bigint, weight double"
 
 
 class WindowPopularity(BatchwiseJob):
     """Keeps the top ``n`` of the window that starts at each UTC midnight, and revises it if late.
 
     Weights only grow, so a window's new top lies within its old top and the items that just
-    changed. No other item of the window is read again.
+    changed. Their sums come from a stored table of weights per day, which has one row where
+    streaming state would have one for every window. The calendar bounds the days and windows.
     """
 
     def __init__(
@@ -29,22 +33,22 @@ class WindowPopularity(BatchwiseJob):
         self._days = days
         self._n = n
         self._tops = ReplacingTable(spark, f"{output}/windows", SCHEMA, ["window_start"])
+        self._daily = MergingTable(
+            spark, f"{output}/days", DAILY_SCHEMA, ["day", "itemid"], {"weight": F.sum}
+        )
 
     def changes(self, events: DataFrame) -> DataFrame:
-        date = utc_date(F.col("timestamp_ms"))
-        starts = F.array(*(F.date_sub(date, earlier) for earlier in range(self._days)))
-        return (
-            to_signals(events)
-            .dropna(subset="itemid")
-            .withColumn("window_start", F.explode(starts))
-            .groupBy("window_start", "itemid")
-            .agg(F.sum("interaction_weight").alias("weight_sum"))
-        )
+        day, weight = utc_date(F.col("timestamp_ms")), F.col("interaction_weight")
+        signals = to_signals(events).dropna(subset="itemid")
+        return signals.select(day.alias("day"), "itemid", weight.alias("weight"))
 
     def apply(self, changes: DataFrame, label: str) -> None:
-        published = self._tops.read(only=changes.select("window_start").distinct())
+        self._daily.upsert(changes, label)
+        windows = changes.select("day").distinct().select(self._each_window()).distinct()
+        windows = materialize(windows, "windows")
+        published = self._tops.read(only=windows)
         contenders = (
-            self._top(changes)
+            self._top(self._sums(windows, changes.select("itemid").distinct()))
             .unionByName(published)
             .groupBy("window_start", "itemid")
             .agg(F.max("weight_sum").alias("weight_sum"))
@@ -54,6 +58,22 @@ class WindowPopularity(BatchwiseJob):
     def result(self) -> DataFrame:
         return self._tops.read()
 
+    def _each_window(self) -> Column:
+        starts = F.array(*(F.date_sub("day", earlier) for earlier in range(self._days)))
+        return F.explode(starts).alias("window_start")
+
+    def _sums(self, windows: DataFrame, items: DataFrame) -> DataFrame:
+        """What the items weigh in the windows. Days become windows only after the shuffle."""
+        covered = F.array(*(F.date_add("window_start", later) for later in range(self._days)))
+        daily = self._daily.read(only=windows.select(F.explode(covered).alias("day")).distinct())
+        return (
+            spread(join_skewed(daily, items, "itemid", "left_semi"), "itemid")
+            .select(self._each_window(), "itemid", "weight")
+            .join(F.broadcast(windows), "window_start", "left_semi")
+            .groupBy("window_start", "itemid")
+            .agg(F.sum("weight").alias("weight_sum"))
+        )
+
     def _top(self, sums: DataFrame) -> DataFrame:
         order = [F.desc("weight_sum"), "itemid"]
         return top_n(sums, ["window_start"], order, self._n, "popularity_rank")

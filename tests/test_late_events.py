@@ -42,6 +42,14 @@ def test_a_late_signal_lifts_an_unpublished_item_into_its_window(spark, tmp_path
     assert deliver(job, [(None, 6, "addtocart", 9)], *columns) == [(day_one, 6), (day_two, 7)]
 
 
+def test_windows_are_revised_from_earlier_days_without_state_per_window(spark, tmp_path, deliver):
+    job, columns = WindowPopularity(spark, tmp_path, days=3, n=1), ("window_start", "weight_sum")
+    deliver(job, [(1, 5, "view", 2 * DAY_MS), (1, 5, "addtocart", 6 * DAY_MS)], *columns)
+    revised = deliver(job, [(1, 5, "transaction", 4 * DAY_MS)], *columns)
+    assert revised == [(date(1970, 1, n), w) for n, w in enumerate([1, 1, 6, 5, 8, 3, 3], start=1)]
+    assert not list(tmp_path.glob("checkpoint/state/*"))
+
+
 def test_an_alert_comes_once_in_the_batch_that_passes_the_guard(spark, tmp_path, deliver):
     job = RobotAlerts(spark, tmp_path, robot_guard=2)
     for received, (items, alerts) in enumerate([((1, 2, 2), []), ((2, 3), [(9,)]), ((4,), [(9,)])]):
