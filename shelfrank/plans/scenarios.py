@@ -1,7 +1,8 @@
 """Building the lists of many parameter sets in one pass over shared offers.
 
 Retrieval is the costly part of a run and doesn't depend on the parameters varied here. Offers are
-repeated once per scenario inside their visitor's partition, so scenarios add no shuffle.
+repeated once per scenario inside their visitor's partition, and there are as many partitions as
+the repeated rows need.
 """
 
 from __future__ import annotations
@@ -15,9 +16,11 @@ from pyspark.sql import functions as F
 
 from shelfrank.config import Settings
 from shelfrank.operators import metrics
+from shelfrank.operators.candidates import SOURCES
 from shelfrank.operators.groups import Groups
 from shelfrank.operators.ranking import FEATURES, rank_scaled
 from shelfrank.plans.recommend import Recommendations, build_pools, decide, scale_pools
+from shelfrank.shuffles import spread
 
 
 @dataclass(frozen=True)
@@ -39,7 +42,9 @@ def _parameter(scenarios: Sequence[Scenario], read: Callable[[Scenario], Any]) -
     return F.lit(values[0]) if len(set(values)) == 1 else F.lit(values)[F.col("scenario")]
 
 
-def _scenario_lists(run: Recommendations, scenarios: Sequence[Scenario]) -> DataFrame:
+def _scenario_lists(
+    run: Recommendations, scenarios: Sequence[Scenario], visitor_count: int
+) -> DataFrame:
     """The final lists of every scenario, told apart by its index in the column ``scenario``."""
     if any(s.settings.n_per_source > run.settings.n_per_source for s in scenarios):
         raise ValueError("A scenario asks for more candidates per source than were retrieved")
@@ -51,8 +56,10 @@ def _scenario_lists(run: Recommendations, scenarios: Sequence[Scenario]) -> Data
         return _parameter(scenarios, lambda scenario: getattr(scenario.settings.weights, name))
 
     lists = Groups("visitorid", "scenario")
+    expected_rows = visitor_count * len(SOURCES) * run.settings.n_per_source * len(scenarios)
     offers = (
-        run.offers.withColumn("scenario", F.explode(F.lit(list(range(len(scenarios))))))
+        spread(run.offers, "visitorid", expected_rows)
+        .withColumn("scenario", F.explode(F.lit(list(range(len(scenarios))))))
         .where(F.col("source_rank") <= setting("n_per_source"))
         .where(F.col("source") != _parameter(scenarios, lambda scenario: scenario.left_out))
     )
@@ -74,7 +81,8 @@ def evaluate_scenarios(
 ) -> DataFrame:
     """The six metrics per scenario ``name`` and ``list_order``; zeros where nobody got a list."""
     keys = ["scenario", "list_order"]
-    marked = metrics.mark_hits(_scenario_lists(run, scenarios), truth)
+    visitor_count = truth.select("visitorid").distinct().count()
+    marked = metrics.mark_hits(_scenario_lists(run, scenarios, visitor_count), truth)
     cutoff = _parameter(scenarios, lambda scenario: scenario.settings.top_k)
     scores = metrics.score_lists(metrics.in_both_orders(marked), keys, cutoff)
     every = metrics.combinations(
