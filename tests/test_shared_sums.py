@@ -75,8 +75,8 @@ def test_waves_take_each_key_once_and_leave_only_their_result(spark):
     tables_seen = []
 
     def count(rows):
-        counts = scratch.materialize(rows.groupBy("key").count(), "counts")
-        tables_seen.append(len(list(folder.rglob("counts-*"))))
+        counts = scratch.materialize(rows.groupBy("key").count(), "tallies")
+        tables_seen.append(len(list(folder.parent.glob("*/tallies-*"))))
         return counts
 
     with scratch.scratch_scope(spark):
