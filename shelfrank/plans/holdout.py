@@ -133,5 +133,5 @@ def hold_out_split(
     totals, (truth, visitors) = side_by_side(
         totals.sparkSession, partial(materialize, totals, "pairs"), collect_truth
     )
-    offers = retrieve(totals, catalog, visitors, settings)
-    return Holdout(split, totals, truth, visitors, Recommendations(offers, settings))
+    found = retrieve(totals, catalog, visitors, settings)
+    return Holdout(split, totals, truth, visitors, Recommendations.of(found))
