@@ -40,3 +40,7 @@ def test_a_failed_wave_publishes_none_of_the_earlier_ones(spark, tmp_path):
 
 def test_lists_are_published_in_waves(check_waves):
     check_waves(recommendations.batch_recommendations, recommendations_sql.BATCH_RECOMMENDATIONS)
+
+
+def test_pools_are_ranked_in_waves(check_waves):
+    check_waves(recommendations.behavioral_ranking, recommendations_sql.BEHAVIORAL_RANKING)
