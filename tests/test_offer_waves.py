@@ -44,3 +44,7 @@ def test_lists_are_published_in_waves(check_waves):
 
 def test_pools_are_ranked_in_waves(check_waves):
     check_waves(recommendations.behavioral_ranking, recommendations_sql.BEHAVIORAL_RANKING)
+
+
+def test_pools_are_built_in_waves(check_waves):
+    check_waves(recommendations.candidate_pool, recommendations_sql.CANDIDATE_POOL)
