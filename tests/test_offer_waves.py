@@ -48,3 +48,7 @@ def test_pools_are_ranked_in_waves(check_waves):
 
 def test_pools_are_built_in_waves(check_waves):
     check_waves(recommendations.candidate_pool, recommendations_sql.CANDIDATE_POOL)
+
+
+def test_exposure_is_totalled_over_lists_made_in_waves(check_waves):
+    check_waves(recommendations.item_exposure_shift, recommendations_sql.ITEM_EXPOSURE_SHIFT)
