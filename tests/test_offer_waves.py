@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from shelfrank.plans import retrieval
-from shelfrank.queries import recommendations, recommendations_sql
+from shelfrank.plans.recommend import recommend
+from shelfrank.queries import recommendations, recommendations_sql, stores, stores_sql
+from shelfrank.sources.scratch import scratch_path, scratch_scope
 from shelfrank.sources.stored import publish, publish_parts, read_published
 from tests.sql_check import assert_matches_sql
 
@@ -52,3 +56,18 @@ def test_pools_are_built_in_waves(check_waves):
 
 def test_exposure_is_totalled_over_lists_made_in_waves(check_waves):
     check_waves(recommendations.item_exposure_shift, recommendations_sql.ITEM_EXPOSURE_SHIFT)
+
+
+def test_the_nightly_run_serves_in_waves_and_keeps_no_working_tables(spark, check_waves):
+    with scratch_scope(spark):
+        check_waves(stores.recommend_from_stored_tables, stores_sql.RECOMMEND_FROM_STORED_TABLES)
+        folder = Path(urlparse(scratch_path(spark, "any")).path).parent
+        left = {table.name.rpartition("-")[0] for table in folder.iterdir()}
+    assert left == {"deliveries", "shop", "serving"}
+
+
+@pytest.mark.usefixtures("check_waves")
+def test_waves_do_not_repeat_the_search(table, capsys):
+    run = recommend(table("shop_events", [(1, 5, "view", 0), (1, 6, "view", 0), (2, 5, "view", 0)]))
+    run.retrieval.waves()[1].explain()
+    assert "InArrow" not in capsys.readouterr().out
