@@ -5,17 +5,33 @@ gives a sure stopping rule. With ranks scaled to average 1, let ``steady`` be an
 damping, its share of all strength. If no item moves by more than
 ``e * (1 - damping) * (1 + steady)`` in a pass, none is further than ``e * (rank + steady)`` from
 its limit.
+
+The items are cut into slices by hash. The edges are partitioned once, by the slice of their source,
+and stay on the executors' disks. A pass sends them that slice's ranks and gets back sums per
+target, so it shuffles no edge.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.graph.edges import SOURCE, TARGET, attach_at, total_strengths
-from shelfrank.sources.scratch import materialize
+from shelfrank.functions import rank_flows
+from shelfrank.graph.edges import SOURCE, TARGET
+from shelfrank.sources.scratch import PassScratch, materialize
+
+# The most items of a slice and links between two slices, on average. A task holds one of either.
+SLICE_ITEMS = 2_000_000
+CELL_LINKS = 6_000_000
+# Edges added up in one go.
+ROW_EDGES = 1_000_000
+# With this many partitions for each slice, few slices are hashed to the same one.
+PARTITIONS_PER_SLICE = 4
 
 
 def _chebyshev_strides(damping: float) -> Iterator[float]:
@@ -27,33 +43,84 @@ def _chebyshev_strides(damping: float) -> Iterator[float]:
         yield stride
 
 
-def _with_update(ranks: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
-    """Attach as ``update`` what one plain pass makes of each ``rank``."""
-    flows = attach_at(edges, SOURCE, ranks, rank="rank", total="total").selectExpr(
-        f"{TARGET} AS itemid", "rank * strength / total AS flow"
+def _slice_of(item: str, n_slices: int) -> Column:
+    return F.pmod(F.xxhash64(item), F.lit(n_slices)).cast("int")
+
+
+def _cells(links: DataFrame, slices: DataFrame, n_slices: int) -> DataFrame:
+    """Rows of edges from one ``slice`` to another, which name their items by place."""
+    source, target = (_slice_of(end, n_slices) for end in (SOURCE, TARGET))
+    placed = links.select(
+        (F.least(source, target) * n_slices + F.greatest(source, target)).alias("cell"),
+        F.when(source <= target, F.col(SOURCE)).otherwise(F.col(TARGET)).alias("low_item"),
+        F.when(source <= target, F.col(TARGET)).otherwise(F.col(SOURCE)).alias("high_item"),
+        "strength",
+    )
+    members = slices.selectExpr("*", f"explode(sequence(0, {n_slices - 1})) AS other").selectExpr(
+        f"least(slice, other) * {n_slices} + greatest(slice, other) AS cell", "slice", "items"
+    )
+    placed, members = (
+        rows.repartition(n_slices * PARTITIONS_PER_SLICE, "cell").groupBy("cell")
+        for rows in (placed, members)
+    )
+    pack = partial(rank_flows.pack_cells, row_edges=ROW_EDGES)
+    return placed.cogroup(members).applyInArrow(lambda own, ends: pack(own, ends), rank_flows.CELLS)
+
+
+def _by_slice(rows: DataFrame, n_slices: int) -> DataFrame:
+    return rows.repartition(n_slices * PARTITIONS_PER_SLICE, "slice")
+
+
+def _one_pass(cells: DataFrame, state: DataFrame, n_slices: int, **parameters: float) -> DataFrame:
+    """The state of every slice after a pass, as :func:`rank_flows.next_ranks` describes it."""
+    ranks = _by_slice(state.select("slice", "rank", "total"), n_slices).hint("shuffle_hash")
+    flows = cells.join(ranks, "slice", "left").mapInArrow(rank_flows.sum_flows, rank_flows.FLOWS)
+    kept, flows = (
+        _by_slice(rows, n_slices).groupBy("slice")
+        for rows in (state.select("slice", "total", "rank", "earlier"), flows)
     )
-    carried = (F.max(name).alias(name) for name in ("total", "steady", "rank", "earlier"))
-    by_item = flows.unionByName(ranks, allowMissingColumns=True).groupBy("itemid")
-    return by_item.agg(*carried, (1 - damping + damping * F.sum("flow")).alias("update"))
+    update = partial(rank_flows.next_ranks, **parameters)
+    return kept.cogroup(flows).applyInArrow(lambda own, sums: update(own, sums), rank_flows.PASSES)
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """Each item's ``centrality``, within a relative ``tolerance``. The values sum to 1."""
-    teleport = 1 - damping
-    rank, earlier, update, steady = map(F.col, ("rank", "earlier", "update", "steady"))
-    movement = F.max(F.abs(update - rank) / (teleport * (1 + steady)))
-    worst_error = movement * (1 + F.max(steady / F.greatest(update, F.lit(teleport))))
-
-    edges = materialize(edges, "edges")
-    totals = total_strengths(edges)
-    ranks = totals.withColumn("steady", F.col("total") / totals.agg(F.avg("total")).scalar())
-    start = teleport + damping * steady
-    ranks = materialize(ranks.withColumns({"rank": start, "earlier": start}), "ranks")
-    strides = _chebyshev_strides(damping)
-    while True:
-        ranks = materialize(_with_update(ranks, edges, damping), "ranks")
-        error, mass = ranks.agg(worst_error, F.sum(update)).first()
-        if error is None or error <= tolerance:
-            return ranks.select("itemid", (update / mass).alias("centrality"))
-        overshot = earlier + next(strides) * (update - earlier)
-        ranks = ranks.withColumns({"rank": overshot, "earlier": rank})
+    spark = edges.sparkSession
+    links = edges.where(F.col(SOURCE) <= F.col(TARGET)).select(
+        F.col(SOURCE).cast("long"), F.col(TARGET).cast("long"), F.col("strength").cast("double")
+    )
+    links = materialize(links, "links")
+    ends = links.withColumn("itemid", F.explode(F.array_distinct(F.array(SOURCE, TARGET))))
+    totals = materialize(ends.groupBy("itemid").agg(F.sum("strength").alias("total")), "totals")
+    n_items, mean_total = totals.agg(F.count("*"), F.avg("total")).first()
+    if not n_items:
+        return totals.withColumnRenamed("total", "centrality")
+
+    needed = max(n_items // SLICE_ITEMS, math.isqrt(2 * links.count() // CELL_LINKS)) + 1
+    n_slices = max(needed, spark.sparkContext.defaultParallelism)
+    parameters = {"mean_total": mean_total, "damping": damping}
+    start = partial(rank_flows.first_ranks, **parameters)
+    sliced = totals.withColumn("slice", _slice_of("itemid", n_slices)).groupBy("slice")
+    slices = materialize(sliced.applyInArrow(lambda own: start(own), rank_flows.SLICES), "slices")
+
+    # Cells that are lost with an executor are made again from the written links.
+    cells = _by_slice(_cells(links, slices, n_slices), n_slices).persist(StorageLevel.DISK_ONLY)
+    state, scratch = slices, PassScratch(spark)
+    try:
+        # The planner knows how cached rows are partitioned only once they are computed.
+        cells.count()
+        for stride in _chebyshev_strides(damping):
+            with scratch.next_pass():
+                state = _one_pass(cells, state, n_slices, stride=stride, **parameters)
+                state = materialize(state, "ranks")
+            error, mass = state.selectExpr("max(movement) * (1 + max(ratio))", "sum(mass)").first()
+            if math.isnan(error):
+                raise ValueError("The strengths of an item must add up to a positive number")
+            if error <= tolerance:
+                break
+    finally:
+        cells.unpersist()
+    final = slices.select("slice", "items").join(state.hint("shuffle_hash"), "slice")
+    return final.select("items", "update").mapInArrow(
+        partial(rank_flows.centralities, mass=mass), "itemid long, centrality double"
+    )
