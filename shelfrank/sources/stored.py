@@ -77,6 +77,10 @@ class StoredTable:
             rows = join_skewed(rows, only, only.columns, "left_semi")
         return self._visible(self._resolve(rows) if len(self.log.live) > 1 else rows)
 
+    def read_around(self, keys: DataFrame) -> DataFrame:
+        """The appended rows in the buckets of ``keys``, for a join that itself picks among them."""
+        return self._visible(self._scan(self._folders_for(keys)))
+
     def written_by(self, label: str) -> DataFrame:
         """The rows that one write added."""
         return self._visible(self._scan([self.log.folder(self.log.find(label).id)]))

@@ -1,9 +1,10 @@
 """Grouping arriving signals into visits, which a late signal may extend or join.
 
 Spark's ``session_window`` needs a watermark, and would hold a visit's distinct items in one state
-row. Here signals are totalled per item and period, a period being as long as the pause that ends a
-visit. It then belongs to a single visit, so visits are found among a visitor's periods, whose
-number the calendar bounds, and only the visits that a batch reaches are totalled again.
+row. Here signals are totalled per period, a period being as long as the pause that ends a visit. It
+then belongs to a single visit, so visits are found among a visitor's periods, whose number the
+calendar bounds. Their features add up, but for the distinct items: these are counted again from
+the stored touches, in just those visits that a batch makes out of several parts.
 """
 
 from __future__ import annotations
@@ -20,10 +21,7 @@ from shelfrank.sources.scratch import materialize
 from shelfrank.sources.stored import StoredTable
 from shelfrank.streaming.job import BatchwiseJob
 
-TOUCHES_SCHEMA = (
-    "visitorid bigint, period bigint, day bigint, itemid bigint, start_ms bigint, end_ms bigint, "
-    "signal_count bigint, weight_sum double, has_purchase boolean"
-)
+TOUCHES_SCHEMA = "visitorid bigint, period bigint, day bigint, itemid bigint"
 SESSIONS_SCHEMA = (
     "visitorid bigint, start_ms bigint, end_ms bigint, signal_count bigint, item_count bigint, "
     "weight_sum double, has_purchase boolean"
@@ -58,20 +56,18 @@ class VisitorSessions(BatchwiseJob):
     def changes(self, events: DataFrame) -> DataFrame:
         return identified_signals(events).select(
             *PAIR,
-            self._period_of("timestamp_ms").alias("period"),
-            F.col("timestamp_ms").alias("start_ms"),
-            F.col("timestamp_ms").alias("end_ms"),
-            F.lit(1).alias("signal_count"),
+            "timestamp_ms",
             F.col("interaction_weight").alias("weight_sum"),
             (F.col("event") == PURCHASE).alias("has_purchase"),
         )
 
     def apply(self, changes: DataFrame, label: str) -> None:
-        touches = changes.groupBy(*PAIR, "period", self._day_of_period()).agg(*_totals())
-        self._touches.append(touches.sortWithinPartitions("day"), label)
-        spans = materialize(self._joined_spans(self._touches.written_by(label)), "spans")
-        absorbed = spans.where("NOT is_new AND start_ms != session_start")
-        self._sessions.upsert(self._totalled_again(spans), label, clear=absorbed)
+        signals = changes.withColumn("period", self._period_of("timestamp_ms"))
+        touches = signals.select(*PAIR, "period", self._day_of_period())
+        self._touches.append(touches.sortWithinPartitions("day", "visitorid", "period"), label)
+        visits = materialize(self._reached_visits(signals), "visits")
+        absorbed = visits.select("visitorid", F.explode("stored_starts").alias("start_ms"))
+        self._sessions.upsert(self._with_item_counts(visits), label, clear=absorbed)
 
     def result(self) -> DataFrame:
         return self._sessions.read()
@@ -82,34 +78,53 @@ class VisitorSessions(BatchwiseJob):
     def _day_of_period(self) -> Column:
         return period_number(F.col("period") * self._gap_ms, DAY_MS).alias("day")
 
-    def _joined_spans(self, touches: DataFrame) -> DataFrame:
-        """The new periods and their visitors' stored visits, each with its ``session_start``."""
-        periods = touches.groupBy("visitorid", "period").agg(*_totals())
-        stored = self._sessions.read(only=touches.select("visitorid").distinct())
-        span = ("visitorid", "start_ms", "end_ms")
-        spans = periods.selectExpr(*span, "true AS is_new").union(stored.selectExpr(*span, "false"))
+    def _reached_visits(self, signals: DataFrame) -> DataFrame:
+        """Every visit that holds a new signal, added up from new periods and stored visits.
+
+        It has an ``item_count`` only if it is a single period, and lists as ``stored_starts`` the
+        stored visits that it absorbs.
+        """
+        time = F.col("timestamp_ms")
+        items = (
+            signals.withColumns({"start_ms": time, "end_ms": time, "signal_count": F.lit(1)})
+            .groupBy(*PAIR, "period")
+            .agg(*_totals())
+        )
+        periods = items.groupBy("visitorid", "period").agg(*_totals(), F.count("*").alias("items"))
+        stored = self._sessions.read(only=signals.select("visitorid").distinct())
+        span = ("visitorid", *FEATURES)
+        spans = periods.select(*span, "items").union(stored.select(*span, F.lit(None)))
+
         in_order = Window.partitionBy("visitorid").orderBy("start_ms")
         reached = F.max("end_ms").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         opens = reached.isNull() | (F.col("start_ms") - reached > self._gap_ms)
-        return spans.withColumn("opening", F.when(opens, F.col("start_ms"))).withColumn(
-            "session_start", F.max("opening").over(in_order)
+        is_absorbed = F.expr("items IS NULL AND start_ms != session_start")
+        return (
+            spans.withColumn("opening", F.when(opens, F.col("start_ms")))
+            .withColumn("session_start", F.max("opening").over(in_order))
+            .groupBy("visitorid", "session_start")
+            .agg(
+                *_totals(),
+                F.when(F.count("*") == 1, F.max("items")).alias("item_count"),
+                F.collect_list(F.when(is_absorbed, F.col("start_ms"))).alias("stored_starts"),
+                F.count("items").alias("new_periods"),
+            )
+            .where("new_periods > 0")
+            .drop("session_start", "new_periods")
         )
 
-    def _totalled_again(self, spans: DataFrame) -> DataFrame:
-        """The features of every visit that holds a new period."""
-        covered = F.sequence(self._period_of("session_start"), self._period_of("session_end"))
-        periods = (
-            spans.groupBy("visitorid", "session_start")
-            .agg(F.max("end_ms").alias("session_end"), F.bool_or("is_new").alias("is_new"))
-            .where("is_new")
-            .withColumn("period", F.explode(covered))
-        )
+    def _with_item_counts(self, visits: DataFrame) -> DataFrame:
+        """Complete the visits of several parts with the number of their distinct items."""
+        joined = visits.where("item_count IS NULL").drop("item_count")
+        covered = F.sequence(self._period_of("start_ms"), self._period_of("end_ms"))
+        periods = joined.select("visitorid", "start_ms", F.explode(covered).alias("period"))
         # Named outright, the days let the scan skip the stored rows of all others.
         days = [row.day for row in periods.select(self._day_of_period()).distinct().collect()]
-        visitors = spans.select("visitorid").distinct()
-        touches = self._touches.read(only=visitors).where(F.col("day").isin(days))
-        return (
-            join_skewed(touches, periods, ["visitorid", "period"])
-            .groupBy("visitorid", "session_start")
-            .agg(*_totals(), F.count_distinct("itemid").alias("item_count"))
+        touches = self._touches.read_around(joined.select("visitorid"))
+        counts = (
+            join_skewed(touches.where(F.col("day").isin(days)), periods, ["visitorid", "period"])
+            .groupBy("visitorid", "start_ms")
+            .agg(F.count_distinct("itemid").alias("item_count"))
         )
+        counted = joined.join(counts, ["visitorid", "start_ms"])
+        return visits.where("item_count IS NOT NULL").unionByName(counted)
