@@ -7,6 +7,7 @@ import sys
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 from shelfrank.functions.runs import as_lists, flatten, order_by, places, run_starts
@@ -19,6 +20,13 @@ CHUNKS = (
 )
 
 
+def asked_for(block: pa.Table) -> pa.Table:
+    """The sets of those items that also have a row without ``items``, which asks for their list."""
+    asks = block["items"].is_null()
+    is_asked = pc.is_in(block["item_id"], block["item_id"].filter(asks))
+    return block.filter(pc.and_not(is_asked, asks))
+
+
 def neighbor_chunks(block: pa.Table, chunk_entries: int) -> pa.Table:
     """Count the other ``items`` in the sets of each ``item_id``; list them most frequent first."""
     met, sizes = flatten(block["items"])

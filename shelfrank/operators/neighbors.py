@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.config import DEFAULTS, Settings
-from shelfrank.functions.adjacency import CHUNKS, neighbor_chunks
+from shelfrank.functions.adjacency import CHUNKS, asked_for, neighbor_chunks
 from shelfrank.operators.cooccurrence import EDGE, item_sets
 from shelfrank.operators.groups import max_group_rows
 from shelfrank.operators.neighbor_lists import CHUNK_ENTRIES, index_edges, plan_reads
@@ -26,35 +26,52 @@ from shelfrank.sources.scratch import materialize
 UNPLANNED_TASKS = 300
 # Item sets counted in one go.
 BLOCK_SETS = 10_000
+# An item set takes as much of a task's memory as about this many plain rows.
+SET_ROWS = 4
 
 
-def _count_in_blocks(met: DataFrame, n_pairs: int) -> DataFrame:
-    """Send each item the sets that hold it, and count, rank and cut its list in a single step."""
+def _count_in_blocks(met: DataFrame, n_pairs: int, wanted: DataFrame | None) -> DataFrame:
+    """Send each item the sets that hold it, and count, rank and cut its list in a single step.
+
+    The ``wanted`` items travel along with the sets, which a join would shuffle a second time.
+    """
+    is_selective = wanted is not None
+    if is_selective:
+        met = met.unionByName(wanted, allowMissingColumns=True)
     block = F.pmod(F.xxhash64("item_id"), F.lit(n_pairs // BLOCK_SETS + 1))
-    blocks = spread(met.withColumn("block", block), "block", n_pairs).groupBy("block")
-    return blocks.applyInArrow(lambda sets: neighbor_chunks(sets, CHUNK_ENTRIES), CHUNKS)
+    blocks = spread(met.withColumn("block", block), "block", n_pairs * SET_ROWS).groupBy("block")
+    return blocks.applyInArrow(
+        lambda sets: neighbor_chunks(asked_for(sets) if is_selective else sets, CHUNK_ENTRIES),
+        CHUNKS,
+    )
 
 
 def index_neighbors(
-    pairs: DataFrame, robot_guard: int = DEFAULTS.robot_guard, only: DataFrame | None = None
+    pairs: DataFrame,
+    robot_guard: int = DEFAULTS.robot_guard,
+    only: DataFrame | None = None,
+    audiences: DataFrame | None = None,
 ) -> DataFrame:
     """The item graph of distinct pairs, as :func:`index_edges` lays it out.
 
-    With ``only``, just the lists of the items in that frame are kept.
+    With ``only``, just the lists of the items in that frame are kept. Pass the ``count`` of pairs
+    per ``itemid`` as ``audiences`` if it is known.
     """
     item_id = F.col("itemid").cast("long").alias("item_id")
     sets = item_sets(pairs, robot_guard).where(F.size("items").between(2, robot_guard))
     met = sets.selectExpr("CAST(items AS array<bigint>) AS items")
     met = met.withColumn("item_id", F.explode("items"))
-    if only is not None:
-        met = join_skewed(met, only.select(item_id).distinct(), "item_id", "left_semi")
+    wanted = None if only is None else only.select(item_id).distinct()
 
-    # The guard bounds the neighbors that one visitor adds, so long lists have large audiences.
-    audiences, limit = pairs.groupBy(item_id).count(), max_group_rows(pairs.sparkSession)
+    audiences = (audiences or pairs.groupBy("itemid").count()).select(item_id, "count")
+    limit = max_group_rows(pairs.sparkSession)
     n_pairs, largest = (size or 0 for size in audiences.agg(F.sum("count"), F.max("count")).first())
     if largest <= limit:
-        return _count_in_blocks(met, n_pairs)
+        return _count_in_blocks(met, n_pairs, wanted)
     hot = materialize(audiences.where(F.col("count") > limit), "hot-items")
+    ordinary = _count_in_blocks(join_skewed(met, hot, "item_id", "left_anti"), n_pairs, wanted)
+    if wanted is not None:
+        hot = materialize(hot.join(wanted, "item_id", "left_semi"), "hot-items")
     edges = (
         join_skewed(met, hot, "item_id", "left_semi")
         .select("item_id", F.explode("items").alias("related_item_id"))
@@ -62,7 +79,6 @@ def index_neighbors(
         .groupBy(*EDGE)
         .agg(F.count("*").alias("strength"))
     )
-    ordinary = _count_in_blocks(join_skewed(met, hot, "item_id", "left_anti"), n_pairs)
     return ordinary.unionByName(index_edges(edges, hot))
 
 

@@ -211,21 +211,33 @@ def retrieve(
     spark, pairs = totals.sparkSession, totals.where(has_ids())
     served = pairs if everyone else join_skewed(pairs, visitors, "visitorid", "left_semi")
 
+    by_item = totals.groupBy("itemid").agg(
+        F.sum("user_preference_score").alias("weight"),
+        F.count_if(has_ids()).alias("count"),
+        F.max("last_ms").alias("last_ms"),
+    )
+    by_item, served = side_by_side(
+        spark,
+        lambda: materialize(by_item, "item-totals"),
+        lambda: served if everyone else materialize(served, "served"),
+    )
+
     def learn_items() -> tuple[DataFrame, DataFrame]:
-        scored = popularity(totals, "user_preference_score")
+        scored = popularity(by_item, "weight")
         items = materialize(with_attributes(scored, catalog, "margin", "category_id"), "items")
         return items, materialize(most_popular(items, settings.n_per_source), "popular")
 
     def learn_graph() -> DataFrame:
         seeds = None if everyone else favorites(served, settings.seed_count)
-        return materialize(index_neighbors(pairs, settings.robot_guard, only=seeds), "neighbors")
+        index = index_neighbors(pairs, settings.robot_guard, only=seeds, audiences=by_item)
+        return materialize(index, "neighbors")
 
     neighbors, (items, popular), profiles, now_ms = side_by_side(
         spark,
         learn_graph,
         learn_items,
         lambda: materialize_step(spark, partial(build_profiles, served), "profiles"),
-        lambda: latest_time(totals).first()[0],
+        lambda: latest_time(by_item).first()[0],
     )
     model = ItemModel(items, popular, neighbors, settings)
     return model.search(visitors, profiles, F.lit(now_ms).cast("long"))
