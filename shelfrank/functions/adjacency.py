@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -10,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
+from shelfrank.functions.packing import pack, pack_ids, unpack, unpack_ids
 from shelfrank.functions.runs import as_lists, flatten, order_by, places, run_starts
 
 # Tasks receive these functions by value, so executors don't need the package installed.
@@ -18,6 +20,59 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 CHUNKS = (
     "item_id long, chunk long, items array<long>, values array<long>, strongest long, entries long"
 )
+PACKED_CHUNKS = (
+    "item_id long, chunk long, packed_items binary, packed_values binary, strongest long, "
+    "entries long"
+)
+PACKED = ["packed_items", "packed_values"]
+
+
+def _with_entries(chunks: pa.Table, old: list[str], new: dict[str, pa.Array]) -> pa.Table:
+    for replaced, (name, column) in zip(old, new.items()):
+        chunks = chunks.set_column(chunks.column_names.index(replaced), name, column)
+    return chunks
+
+
+def _packed(items: np.ndarray, values: np.ndarray, lengths: np.ndarray) -> dict[str, pa.Array]:
+    return dict(zip(PACKED, (pack_ids(items, lengths), pack(values, lengths))))
+
+
+def _plain(items: np.ndarray, values: np.ndarray, lengths: np.ndarray) -> dict[str, pa.Array]:
+    starts = lengths.cumsum() - lengths
+    return {"items": as_lists(items, starts), "values": as_lists(values, starts)}
+
+
+def entries_of(chunks: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The items and values of chunks, packed or not, and how many each chunk has."""
+    if PACKED[0] in chunks.column_names:
+        return unpack_ids(chunks[PACKED[0]])[0], *unpack(chunks[PACKED[1]])
+    return flatten(chunks["items"])[0], *flatten(chunks["values"])
+
+
+def pack_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn ``CHUNKS`` into ``PACKED_CHUNKS``."""
+    for chunks in map(pa.table, batches):
+        items, values, lengths = entries_of(chunks)
+        order = np.lexsort((items, np.arange(len(chunks)).repeat(lengths)))
+        packed = _packed(items[order], values[order], lengths)
+        yield from _with_entries(chunks, ["items", "values"], packed).to_batches()
+
+
+def unpack_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn ``PACKED_CHUNKS`` into ``CHUNKS``."""
+    for chunks in map(pa.table, batches):
+        yield from _with_entries(chunks, PACKED, _plain(*entries_of(chunks))).to_batches()
+
+
+def sets_by_item(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack the lists of each set, and repeat it for every ``item_id`` among its ``items``."""
+    for sets in map(pa.table, batches):
+        items, sizes = flatten(sets["items"])
+        packed = {"items": pack_ids(items, sizes)}
+        if "since" in sets.column_names:
+            packed["since"] = pack(*flatten(sets["since"]))
+        copies = _with_entries(sets, [*packed], packed).take(np.arange(len(sets)).repeat(sizes))
+        yield from copies.append_column("item_id", pa.array(items)).to_batches()
 
 
 def asked_for(block: pa.Table) -> pa.Table:
@@ -27,28 +82,58 @@ def asked_for(block: pa.Table) -> pa.Table:
     return block.filter(pc.and_not(is_asked, asks))
 
 
-def neighbor_chunks(block: pa.Table, chunk_entries: int) -> pa.Table:
-    """Count the other ``items`` in the sets of each ``item_id``; list them most frequent first."""
-    met, sizes = flatten(block["items"])
-    owner, owners = pd.factorize(block["item_id"].to_numpy())
-    owner = owner.repeat(sizes)
-    is_other = owners[owner] != met
-    owner, (other, others) = owner[is_other], pd.factorize(met[is_other], sort=True)
-
+def _count(
+    owners: np.ndarray, owner: np.ndarray, met: np.ndarray, chunk_entries: int, packed: bool
+) -> pa.Table:
+    """Count what each of ``owners``, named by its position, has ``met``, and cut the lists."""
+    other, others = pd.factorize(met, sort=True)
     order = order_by(owner, other)
     runs = run_starts(owner[order], other[order])
     owner, other = owner[order[runs]], other[order[runs]]
     strength = np.diff(runs, append=len(order))
     order = order_by(owner, strength.max(initial=0) - strength)
-    other, strength = other[order], strength[order]
 
     chunk = places(np.bincount(owner)) // chunk_entries
     starts = run_starts(owner, chunk)
+    strongest, lengths = strength[order[starts]], np.diff(starts, append=len(owner))
+    if packed:
+        # Within its chunk, an entry returns to the order of the ids.
+        order = order[order_by(np.arange(len(starts)).repeat(lengths), order)]
     return pa.table({
         "item_id": owners[owner[starts]],
         "chunk": chunk[starts],
-        "items": as_lists(others[other], starts),
-        "values": as_lists(strength, starts),
-        "strongest": strength[starts],
-        "entries": np.diff(starts, append=len(owner)),
+        **(_packed if packed else _plain)(others[other[order]], strength[order], lengths),
+        "strongest": strongest,
+        "entries": lengths,
     })
+
+
+def neighbor_chunks(block: pa.Table, chunk_entries: int, packed: bool = False) -> pa.Table:
+    """Count the other ``items`` in the sets of each ``item_id``; list them most frequent first."""
+    sets = block["items"]
+    met, sizes = flatten(sets) if pa.types.is_list(sets.type) else unpack_ids(sets)
+    owner, owners = pd.factorize(block["item_id"].to_numpy())
+    owner = owner.repeat(sizes)
+    is_other = owners[owner] != met
+    return _count(owners, owner[is_other], met[is_other], chunk_entries, packed)
+
+
+def period_chunks(block: pa.Table, n_periods: int, chunk_entries: int, packed: bool) -> pa.Table:
+    """Like :func:`neighbor_chunks`, for each ``period`` in which a list is asked for.
+
+    A packed set tells ``since`` which period it holds each item, and counts only before ``until``.
+    """
+    sets = asked_for(block)
+    (met, sizes), (since, _) = unpack_ids(sets["items"]), unpack(sets["since"])
+    owner, owners = pd.factorize(sets["item_id"].to_numpy())
+    owner, until = owner.repeat(sizes), sets["until"].to_numpy().repeat(sizes)
+    is_other = owners[owner] != met
+    since = np.maximum(since, since[~is_other].repeat(sizes))
+
+    def lists_in(period: int) -> pa.Table:
+        asked = block["item_id"].filter(pc.equal(block["period"], period)).to_numpy()
+        counts = np.isin(owners, asked)[owner] & is_other & (since <= period) & (period < until)
+        chunks = _count(owners, owner[counts], met[counts], chunk_entries, packed)
+        return chunks.append_column("period", pa.array(np.full(len(chunks), period, np.int32)))
+
+    return pa.concat_tables(map(lists_in, range(n_periods)))

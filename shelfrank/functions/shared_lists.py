@@ -12,6 +12,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 
+from shelfrank.functions.adjacency import entries_of
 from shelfrank.functions.runs import flatten, order_by, places, run_starts
 
 # Tasks receive these functions by value, so executors don't need the package installed.
@@ -31,9 +32,9 @@ class _LongList:
     """A list that is looked up by item, and read only from its strongest end."""
 
     def __init__(self, chunks: pa.Table):
-        items, values = (flatten(chunks[name])[0] for name in ("items", "values"))
+        items, values, _ = entries_of(chunks)
         by_item = np.argsort(items)
-        self.items, self.values = items[by_item], values[by_item]
+        self.items, self.values = items[by_item], values[by_item].astype(float, copy=False)
         self.by_strength = np.argsort(-self.values, kind="stable").astype(np.int32)
 
     def look_up(self, items: np.ndarray) -> np.ndarray:
@@ -98,7 +99,7 @@ class _Block:
         for reader, bundle in bundles.items():
             self._bundles[bundle].append(reader)
 
-        (items, lengths), (values, _) = flatten(chunks["items"]), flatten(chunks["values"])
+        items, values, lengths = entries_of(chunks)
         bounds, owners = np.append(0, lengths.cumsum()), chunks["item_id"].to_numpy()
         starts, ends = (
             bounds[owners.searchsorted(seeds[~is_long], side)] for side in ("left", "right")

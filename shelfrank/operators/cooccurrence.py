@@ -18,6 +18,20 @@ def item_sets(pairs: DataFrame, robot_guard: int) -> DataFrame:
     return capped.groupBy("visitorid").agg(F.sort_array(F.collect_list("itemid")).alias("items"))
 
 
+def growing_sets(pairs: DataFrame, robot_guard: int, n_periods: int) -> DataFrame:
+    """Each visitor's sorted ``items``, from pairs that may recur in several ``period``s.
+
+    ``since`` has each item's first period, and ``until`` is the one in which the guard is exceeded.
+    """
+    firsts = pairs.groupBy(*PAIR).agg(F.min("period").alias("since"))
+    capped = top_n(firsts, ["visitorid"], ["since", "itemid"], robot_guard + 1)
+    entries = F.sort_array(F.collect_list(F.struct("itemid", "since"))).alias("entries")
+    until = F.when(F.count("*") > robot_guard, F.max("since")).otherwise(n_periods).alias("until")
+    return capped.groupBy("visitorid").agg(entries, until).selectExpr(
+        "CAST(entries.itemid AS array<bigint>) AS items", "entries.since AS since", "until"
+    )
+
+
 def count_links(sets: DataFrame) -> DataFrame:
     """Count the item sets that hold each pair, once per pair, the lesser id first."""
     return (

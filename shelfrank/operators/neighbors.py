@@ -8,17 +8,32 @@ entries are looked up.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.config import DEFAULTS, Settings
-from shelfrank.functions.adjacency import CHUNKS, asked_for, neighbor_chunks
-from shelfrank.operators.cooccurrence import EDGE, item_sets
+from shelfrank.functions.adjacency import (
+    CHUNKS,
+    PACKED,
+    PACKED_CHUNKS,
+    asked_for,
+    neighbor_chunks,
+    pack_chunks,
+    period_chunks,
+    sets_by_item,
+    unpack_chunks,
+)
+from shelfrank.operators.cooccurrence import EDGE, growing_sets, item_sets
 from shelfrank.operators.groups import max_group_rows
 from shelfrank.operators.neighbor_lists import CHUNK_ENTRIES, index_edges, plan_reads
 from shelfrank.operators.profiles import leading
 from shelfrank.operators.shared_sums import shared_sums
 from shelfrank.operators.vector_sums import Workload, top_sums
+from shelfrank.session import side_by_side
 from shelfrank.shuffles import join_skewed, spread
 from shelfrank.sources.scratch import materialize
 
@@ -30,20 +45,53 @@ BLOCK_SETS = 10_000
 SET_ROWS = 4
 
 
-def _count_in_blocks(met: DataFrame, n_pairs: int, wanted: DataFrame | None) -> DataFrame:
+def _item_ids(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("bigint(itemid) AS item_id").distinct()
+
+
+def _find_hot_items(audiences: DataFrame) -> tuple[int, DataFrame | None]:
+    """The number of pairs, and the items with too many of them for one task, if there are any."""
+    audiences = audiences.selectExpr("bigint(itemid) AS item_id", "count")
+    limit = max_group_rows(audiences.sparkSession)
+    n_pairs, largest = (size or 0 for size in audiences.agg(F.sum("count"), F.max("count")).first())
+    if largest <= limit:
+        return n_pairs, None
+    return n_pairs, materialize(audiences.where(F.col("count") > limit), "hot-items")
+
+
+def _count_in_blocks(
+    met: DataFrame,
+    n_pairs: int,
+    wanted: DataFrame | None,
+    count: Callable[[pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
     """Send each item the sets that hold it, and count, rank and cut its list in a single step.
 
     The ``wanted`` items travel along with the sets, which a join would shuffle a second time.
     """
-    is_selective = wanted is not None
-    if is_selective:
+    if wanted is not None:
         met = met.unionByName(wanted, allowMissingColumns=True)
     block = F.pmod(F.xxhash64("item_id"), F.lit(n_pairs // BLOCK_SETS + 1))
     blocks = spread(met.withColumn("block", block), "block", n_pairs * SET_ROWS).groupBy("block")
-    return blocks.applyInArrow(
-        lambda sets: neighbor_chunks(asked_for(sets) if is_selective else sets, CHUNK_ENTRIES),
-        CHUNKS,
+    return blocks.applyInArrow(count, schema)
+
+
+def _hot_lists(
+    sets: DataFrame, hot: DataFrame, wanted: DataFrame | None, packed: bool
+) -> DataFrame:
+    """Count the lists of ``hot`` items edge by edge, which spreads each over the cluster."""
+    if wanted is not None:
+        hot = materialize(hot.join(wanted, "item_id", "left_semi"), "hot-items")
+    edges = (
+        join_skewed(sets.withColumn("item_id", F.explode("items")), hot, "item_id", "left_semi")
+        .select("item_id", F.explode("items").alias("related_item_id"))
+        .where("item_id != related_item_id")
+        .groupBy(*EDGE)
+        .agg(F.count("*").alias("strength"))
     )
+    lists = index_edges(edges, hot)
+    return lists.mapInArrow(pack_chunks, PACKED_CHUNKS) if packed else lists
 
 
 def index_neighbors(
@@ -51,35 +99,77 @@ def index_neighbors(
     robot_guard: int = DEFAULTS.robot_guard,
     only: DataFrame | None = None,
     audiences: DataFrame | None = None,
+    may_pack: bool = False,
 ) -> DataFrame:
     """The item graph of distinct pairs, as :func:`index_edges` lays it out.
 
     With ``only``, just the lists of the items in that frame are kept. Pass the ``count`` of pairs
-    per ``itemid`` as ``audiences`` if it is known.
+    per ``itemid`` as ``audiences`` if it is known. ``may_pack`` lets a large graph hold its entries
+    as byte strings, which the searches of this module read much faster than arrays.
     """
-    item_id = F.col("itemid").cast("long").alias("item_id")
     sets = item_sets(pairs, robot_guard).where(F.size("items").between(2, robot_guard))
-    met = sets.selectExpr("CAST(items AS array<bigint>) AS items")
-    met = met.withColumn("item_id", F.explode("items"))
-    wanted = None if only is None else only.select(item_id).distinct()
-
-    audiences = (audiences or pairs.groupBy("itemid").count()).select(item_id, "count")
-    limit = max_group_rows(pairs.sparkSession)
-    n_pairs, largest = (size or 0 for size in audiences.agg(F.sum("count"), F.max("count")).first())
-    if largest <= limit:
-        return _count_in_blocks(met, n_pairs, wanted)
-    hot = materialize(audiences.where(F.col("count") > limit), "hot-items")
-    ordinary = _count_in_blocks(join_skewed(met, hot, "item_id", "left_anti"), n_pairs, wanted)
-    if wanted is not None:
-        hot = materialize(hot.join(wanted, "item_id", "left_semi"), "hot-items")
-    edges = (
-        join_skewed(met, hot, "item_id", "left_semi")
-        .select("item_id", F.explode("items").alias("related_item_id"))
-        .where("item_id != related_item_id")
-        .groupBy(*EDGE)
-        .agg(F.count("*").alias("strength"))
+    sets = sets.selectExpr("CAST(items AS array<bigint>) AS items")
+    wanted = None if only is None else _item_ids(only)
+    n_pairs, hot = _find_hot_items(audiences or pairs.groupBy("itemid").count())
+    is_large = n_pairs > max_group_rows(pairs.sparkSession)
+    packed = may_pack and is_large
+
+    def count(block: pa.Table) -> pa.Table:
+        return neighbor_chunks(asked_for(block) if is_selective else block, CHUNK_ENTRIES, packed)
+
+    is_selective, schema = wanted is not None, PACKED_CHUNKS if packed else CHUNKS
+    if hot is not None:
+        sets = materialize(sets, "item-sets")
+    if is_large:
+        met = sets.mapInArrow(sets_by_item, "items binary, item_id long")
+    else:
+        met = sets.withColumn("item_id", F.explode("items"))
+    if hot is None:
+        return _count_in_blocks(met, n_pairs, wanted, count, schema)
+    met = join_skewed(met, hot, "item_id", "left_anti")
+    ordinary = _count_in_blocks(met, n_pairs, wanted, count, schema)
+    return ordinary.unionByName(_hot_lists(sets, hot, wanted, packed))
+
+
+def index_periods(
+    pairs: DataFrame, robot_guard: int, only: Sequence[DataFrame], audiences: DataFrame
+) -> list[DataFrame]:
+    """The item graph at the end of each ``period``, counted from 0, written out for searching.
+
+    Each graph is what :func:`index_neighbors` makes of the pairs so far and of its frame in
+    ``only``, packed if large. The item sets cross the shuffle once for all of them.
+    """
+    spark, n_periods = pairs.sparkSession, len(only)
+    sets = growing_sets(pairs, robot_guard, n_periods)
+    sets = sets.where("size(items) > 1 AND array_min(since) < until")
+    wanted = [_item_ids(rows) for rows in only]
+    asks = (rows.withColumn("period", F.lit(period)) for period, rows in enumerate(wanted))
+    n_pairs, hot = _find_hot_items(audiences)
+    packed = n_pairs > max_group_rows(spark)
+
+    if hot is not None:
+        sets = materialize(sets, "item-sets")
+    met = sets.mapInArrow(sets_by_item, "items binary, since binary, until int, item_id long")
+    lists = _count_in_blocks(
+        met if hot is None else join_skewed(met, hot, "item_id", "left_anti"),
+        n_pairs,
+        reduce(DataFrame.union, asks),
+        lambda block: period_chunks(block, n_periods, CHUNK_ENTRIES, packed),
+        f"{PACKED_CHUNKS if packed else CHUNKS}, period int",
     )
-    return ordinary.unionByName(index_edges(edges, hot))
+    lists = materialize(lists, "neighbors")
+
+    def graph(period: int) -> DataFrame:
+        ordinary = lists.where(F.col("period") == period).drop("period")
+        if hot is None:
+            return ordinary
+        so_far = sets.where(F.col("until") > period).selectExpr(
+            f"filter(items, (item, place) -> since[place] <= {period}) AS items"
+        )
+        longest = materialize(_hot_lists(so_far, hot, wanted[period], packed), "hot-lists")
+        return ordinary.unionByName(longest)
+
+    return side_by_side(spark, *(partial(graph, period) for period in range(n_periods)))
 
 
 def seeds_of(profiles: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -93,12 +183,20 @@ def _search(
     profiles: DataFrame, index: DataFrame, settings: Settings, quality: float, written: bool = False
 ) -> DataFrame:
     n, unplanned = settings.n_per_source, UNPLANNED_TASKS * max_group_rows(profiles.sparkSession)
+    is_packed = PACKED[0] in index.columns
+
+    def arrays(seeds: DataFrame) -> DataFrame:
+        if not is_packed:
+            return index
+        needed = join_skewed(index, seeds.select("item_id").distinct(), "item_id", "left_semi")
+        return materialize(needed.mapInArrow(unpack_chunks, CHUNKS), "lists")
 
     def whole(seeds: DataFrame, profiles: DataFrame, work: Workload) -> DataFrame:
-        return top_sums(seeds.join(index, "item_id"), profiles, n, work)
+        return top_sums(seeds.join(arrays(seeds), "item_id"), profiles, n, work)
 
     def planned(seeds: DataFrame, profiles: DataFrame) -> DataFrame:
-        return plan_reads(seeds.drop("entries", "weight"), index, n).top(profiles, n, quality)
+        plan = plan_reads(seeds.drop("entries", "weight"), arrays(seeds), n)
+        return plan.top(profiles, n, quality)
 
     def kept(found: DataFrame) -> DataFrame:
         return materialize(found, "related") if written else found
@@ -106,12 +204,13 @@ def _search(
     degrees = index.groupBy("item_id").agg(F.sum("entries").alias("entries"))
     seeds = seeds_of(profiles, settings).withColumn("weight", F.lit(1.0))
     sized = join_skewed(seeds, degrees, "item_id", "left")
-    work = Workload.measure(sized)
-    if work.entries <= unplanned:
+    if not is_packed and (work := Workload.measure(sized)).entries <= unplanned:
         return kept(whole(seeds, profiles, work) if quality == 1 else planned(seeds, profiles))
 
     found, *rest = shared_sums(sized, index, profiles, n, max_held=unplanned)
     work = Workload.measure(rest[0])
+    if not work.entries:
+        return found
     return found.union(kept(whole(*rest, work) if work.entries <= unplanned else planned(*rest)))
 
 

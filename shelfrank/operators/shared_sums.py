@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions.adjacency import PACKED
 from shelfrank.functions.shared_lists import HELD, best_sums
 from shelfrank.operators.groups import LargeGroups, max_group_rows
 from shelfrank.shuffle_files import releasing_shuffles
@@ -81,9 +82,8 @@ def _add_up(visitors: DataFrame, lists: DataFrame, n: int, n_tasks: int) -> Data
     wanted = visitors.select("*", F.posexplode("items").alias("place", "item_id")).selectExpr(
         "task", f"IF(place < n_long, {HELD}, block) AS block", "item_id"
     )
-    lists = lists.selectExpr(
-        "item_id", "CAST(items AS array<long>) AS items", "CAST(values AS array<double>) AS values"
-    )
+    plain = ["CAST(items AS array<long>) AS items", "CAST(values AS array<double>) AS values"]
+    lists = lists.selectExpr("item_id", *(PACKED if PACKED[0] in lists.columns else plain))
     # Stored lists are far smaller than in memory, so their size must not get them broadcast.
     copies = join_skewed(lists.hint("merge"), wanted.distinct(), "item_id")
     return (
@@ -102,8 +102,9 @@ def shared_sums(
 
     A seed names the list of ``item_id`` and its ``entries``, its positive ``weight``, and how many
     items its visitor ``touched``. A list may be cut into several rows of ``items`` and positive
-    ``values``. Visitors are handed back if they are too heavy for a block, if their task might hold
-    over ``max_held`` entries, or if their long lists are too flat to be searched by their heads.
+    ``values``, which may be packed. Visitors are handed back if they are too heavy for a block, if
+    their task might hold over ``max_held`` entries, or if their long lists are too flat to be
+    searched by their heads.
     """
     spark, max_held = seeds.sparkSession, min(max_held, MAX_HELD)
     with releasing_shuffles(spark):

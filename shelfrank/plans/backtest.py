@@ -1,7 +1,7 @@
 """Evaluating at successive split times, to see whether a result lasts.
 
-The log is totalled once, by the first fold that may see each event. The folds then run side by
-side, each from the totals up to its own cut, and are tested on the purchases up to the next.
+The folds share one pass over the log and over its item sets. Each learns from the events up to its
+own cut, and is tested on the purchases up to the next.
 """
 
 from __future__ import annotations
@@ -14,11 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.config import DEFAULTS, Settings
-from shelfrank.functions.events import MAX_ABS_MS, is_purchase
+from shelfrank.functions.events import is_purchase
 from shelfrank.operators import metrics
-from shelfrank.operators.signals import add_totals, pair_totals, to_signals
-from shelfrank.operators.split import Split, time_positions, timed_log
-from shelfrank.plans.holdout import hold_out_split
+from shelfrank.operators.split import time_positions, timed_log
+from shelfrank.plans.holdout import Holdout, hold_out_periods
 from shelfrank.session import side_by_side
 from shelfrank.sources.scratch import materialize
 
@@ -37,20 +36,14 @@ def backtest(
     cuts: Sequence[Fraction] = FOLD_CUTS,
 ) -> DataFrame:
     """The six metrics per ``fold`` and ``list_order``; no rows for a log without purchases."""
-    spark, log, time = events.sparkSession, timed_log(events), F.col("timestamp_ms")
+    spark, log = events.sparkSession, timed_log(events)
     purchases = materialize(log.where(is_purchase()), "purchases")
     starts = [position.time_ms for position in time_positions(purchases, sorted(cuts))]
     if not starts:
         return spark.createDataFrame([], SCHEMA)
 
-    first_fold = sum(((time > start).cast("int") for start in starts), F.lit(1))
-    signals = to_signals(log.where(time <= starts[-1]), settings.event_weights)
-    by_fold = materialize(pair_totals(signals.withColumn("fold", first_fold), "fold"), "folds")
-
-    def evaluate(fold: int, start: int, end: int) -> DataFrame:
-        totals = add_totals(by_fold.where(F.col("fold") <= fold))
-        split = Split(log.where(time <= start), purchases.where((time > start) & (time <= end)))
-        scores = hold_out_split(split, catalog, settings, totals).evaluation().scores
+    def evaluate(fold: int, start: int, run: Holdout) -> DataFrame:
+        scores = run.evaluation().scores
         every = metrics.combinations(spark, list_order=metrics.ORDERS)
         return materialize(metrics.summarize(scores, ["list_order"], every), "fold").select(
             F.lit(fold).alias("fold"),
@@ -60,6 +53,6 @@ def backtest(
             *metrics.METRICS,
         )
 
-    periods = enumerate(zip(starts, [*starts[1:], MAX_ABS_MS]), start=1)
-    folds = (partial(evaluate, fold, start, end) for fold, (start, end) in periods)
+    runs = zip(starts, hold_out_periods(log, purchases, starts, catalog, settings))
+    folds = (partial(evaluate, fold, start, run) for fold, (start, run) in enumerate(runs, start=1))
     return reduce(DataFrame.union, side_by_side(spark, *folds))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -9,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.config import DEFAULTS, Settings
+from shelfrank.functions.events import MAX_ABS_MS
 from shelfrank.operators import list_reports, metrics, significance
 from shelfrank.operators.metrics import BASELINE, DECISION
-from shelfrank.operators.signals import pair_totals, to_signals, with_margin
+from shelfrank.operators.signals import add_totals, pair_totals, to_signals, with_margin
 from shelfrank.operators.split import Split, first_visitors, split_by_time, truth_pairs
 from shelfrank.plans.recommend import LIST_COLUMNS, Recommendations
-from shelfrank.plans.retrieval import retrieve
+from shelfrank.plans.retrieval import retrieve, retrieve_periods
 from shelfrank.session import side_by_side
 from shelfrank.sources.scratch import materialize
 
@@ -125,13 +127,47 @@ def hold_out_split(
     """Like :func:`hold_out` for a given split. Pass its train rows' pair ``totals`` if known."""
     if totals is None:
         totals = pair_totals(to_signals(split.train, settings.event_weights))
-
-    def collect_truth() -> tuple[DataFrame, DataFrame]:
-        truth = materialize(with_margin(truth_pairs(split.test), catalog), "truth")
-        return truth, materialize(truth.select("visitorid").distinct(), "visitors")
-
     totals, (truth, visitors) = side_by_side(
-        totals.sparkSession, partial(materialize, totals, "pairs"), collect_truth
+        totals.sparkSession,
+        partial(materialize, totals, "pairs"),
+        partial(_collect_truth, split, catalog),
     )
     found = retrieve(totals, catalog, visitors, settings)
     return Holdout(split, totals, truth, visitors, Recommendations.of(found))
+
+
+def hold_out_periods(
+    log: DataFrame,
+    purchases: DataFrame,
+    cuts_ms: Sequence[int],
+    catalog: DataFrame | None,
+    settings: Settings = DEFAULTS,
+) -> list[Holdout]:
+    """A run at each of the ascending times ``cuts_ms``, tested on the purchases up to the next.
+
+    The validly timed ``log`` is totalled once, by the first run that may see each event.
+    """
+    time = F.col("timestamp_ms")
+    splits = [
+        Split(log.where(time <= start), purchases.where((time > start) & (time <= end)))
+        for start, end in zip(cuts_ms, [*cuts_ms[1:], MAX_ABS_MS])
+    ]
+    first_run = sum(((time > cut).cast("int") for cut in cuts_ms), F.lit(0))
+    signals = to_signals(splits[-1].train, settings.event_weights).withColumn("period", first_run)
+    totals, *truths = side_by_side(
+        log.sparkSession,
+        partial(materialize, pair_totals(signals, "period"), "pairs"),
+        *(partial(_collect_truth, split, catalog) for split in splits),
+    )
+    found = retrieve_periods(totals, catalog, [visitors for _, visitors in truths], settings)
+
+    def run(period: int) -> Holdout:
+        so_far = add_totals(totals.where(F.col("period") <= period))
+        return Holdout(splits[period], so_far, *truths[period], Recommendations.of(found[period]))
+
+    return [run(period) for period in range(len(splits))]
+
+
+def _collect_truth(split: Split, catalog: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    truth = materialize(with_margin(truth_pairs(split.test), catalog), "truth")
+    return truth, materialize(truth.select("visitorid").distinct(), "visitors")

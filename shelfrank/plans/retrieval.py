@@ -6,6 +6,7 @@ many times over, so those of a large audience can be taken in waves.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,10 +24,11 @@ from shelfrank.operators.candidates import (
     most_popular,
 )
 from shelfrank.operators.neighbor_lists import index_edges
-from shelfrank.operators.neighbors import index_neighbors, strongest_related
+from shelfrank.operators.neighbors import index_neighbors, index_periods, strongest_related
 from shelfrank.operators.profiles import build_profiles, favorites, leading
 from shelfrank.operators.signals import (
     PAIR,
+    add_totals,
     latest_time,
     pair_totals,
     popularity,
@@ -222,16 +224,75 @@ def retrieve(
         lambda: served if everyone else materialize(served, "served"),
     )
 
+    def learn_graph() -> DataFrame:
+        seeds = None if everyone else favorites(served, settings.seed_count)
+        index = index_neighbors(pairs, settings.robot_guard, seeds, by_item, may_pack=True)
+        return materialize(index, "neighbors")
+
+    return _serve(visitors, served, by_item, learn_graph, catalog, settings)
+
+
+def retrieve_periods(
+    totals: DataFrame,
+    catalog: DataFrame | None,
+    audiences: Sequence[DataFrame],
+    settings: Settings = DEFAULTS,
+) -> list[Retrieval]:
+    """What :func:`retrieve` finds for each of ``audiences`` from the log up to its period's end.
+
+    The written-out pair ``totals`` are kept apart by ``period``, which counts from 0. Items are
+    totalled and linked once for all periods; only the audiences' own pairs are added up for each.
+    """
+    spark, pairs, periods = totals.sparkSession, totals.where(has_ids()), range(len(audiences))
+
+    def so_far(name: str, period: int) -> Column:
+        return F.when(F.col("period") <= period, F.col(name))
+
+    def select_served(period: int) -> DataFrame:
+        known = pairs.where(F.col("period") <= period)
+        own = join_skewed(known, audiences[period], "visitorid", "left_semi")
+        return materialize(add_totals(own), "served")
+
+    by_item = totals.groupBy("itemid").agg(
+        F.count_if(has_ids()).alias("count"),
+        *(F.sum(so_far("user_preference_score", p)).alias(f"weight{p}") for p in periods),
+        *(F.max(so_far("last_ms", p)).alias(f"last_ms{p}") for p in periods),
+    )
+    by_item, *served = side_by_side(
+        spark,
+        partial(materialize, by_item, "item-totals"),
+        *(partial(select_served, period) for period in periods),
+    )
+    seeds = [favorites(own, settings.seed_count) for own in served]
+    graphs = index_periods(pairs, settings.robot_guard, seeds, by_item)
+
+    def serve(period: int) -> Retrieval:
+        known = by_item.dropna(subset=f"last_ms{period}").selectExpr(
+            "itemid", f"weight{period} AS weight", f"last_ms{period} AS last_ms"
+        )
+        return _serve(
+            audiences[period], served[period], known, lambda: graphs[period], catalog, settings
+        )
+
+    return side_by_side(spark, *(partial(serve, period) for period in periods))
+
+
+def _serve(
+    visitors: DataFrame,
+    served: DataFrame,
+    by_item: DataFrame,
+    learn_graph: Callable[[], DataFrame],
+    catalog: DataFrame | None,
+    settings: Settings,
+) -> Retrieval:
+    """Make a model of the items' totals and search for ``visitors``, whose pairs are ``served``."""
+    spark = visitors.sparkSession
+
     def learn_items() -> tuple[DataFrame, DataFrame]:
         scored = popularity(by_item, "weight")
         items = materialize(with_attributes(scored, catalog, "margin", "category_id"), "items")
         return items, materialize(most_popular(items, settings.n_per_source), "popular")
 
-    def learn_graph() -> DataFrame:
-        seeds = None if everyone else favorites(served, settings.seed_count)
-        index = index_neighbors(pairs, settings.robot_guard, only=seeds, audiences=by_item)
-        return materialize(index, "neighbors")
-
     neighbors, (items, popular), profiles, now_ms = side_by_side(
         spark,
         learn_graph,
