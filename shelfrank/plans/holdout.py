@@ -16,7 +16,7 @@ from shelfrank.operators.metrics import BASELINE, DECISION
 from shelfrank.operators.signals import add_totals, pair_totals, to_signals, with_margin
 from shelfrank.operators.split import Split, first_visitors, split_by_time, truth_pairs
 from shelfrank.plans.recommend import LIST_COLUMNS, Recommendations
-from shelfrank.plans.retrieval import retrieve, retrieve_periods
+from shelfrank.plans.retrieval import ItemModel, retrieve, retrieve_periods
 from shelfrank.session import side_by_side
 from shelfrank.sources.scratch import materialize
 
@@ -123,10 +123,18 @@ def hold_out_split(
     catalog: DataFrame | None,
     settings: Settings = DEFAULTS,
     totals: DataFrame | None = None,
+    model: ItemModel | None = None,
 ) -> Holdout:
-    """Like :func:`hold_out` for a given split. Pass its train rows' pair ``totals`` if known."""
+    """Like :func:`hold_out` for a given split. Pass its train rows' pair ``totals`` if known.
+
+    If they are written out and a ``model`` has been learned from them, pass that too.
+    """
     if totals is None:
         totals = pair_totals(to_signals(split.train, settings.event_weights))
+    if model is not None:
+        truth, visitors = _collect_truth(split, catalog)
+        found = model.search_log(visitors, totals)
+        return Holdout(split, totals, truth, visitors, Recommendations.of(found))
     totals, (truth, visitors) = side_by_side(
         totals.sparkSession,
         partial(materialize, totals, "pairs"),

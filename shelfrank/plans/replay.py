@@ -1,9 +1,10 @@
 """Replaying the held-out period: the list that a buyer had just before reaching each bought item.
 
-A *moment* is a time at which a visitor's list is wanted, and is served as if it were a visitor. A
-robot has both many moments and a long history, so the two are never paired. A moment gets only the
-few rows of the history that can shape its list, and moments with equal seeds share one search.
-A search knows only its seeds; the history is looked up for just the items that it finds.
+A *moment* is a time at which a visitor's list is wanted, and is served as if it were a visitor.
+Most buyers have few, and each is paired with the signals before it. A robot has both many moments
+and a long history, so its moments get only the few rows of the history that can shape their lists,
+and those with equal seeds share one search. Such a search knows only its seeds; the history is
+looked up for just the items that it finds.
 """
 
 from __future__ import annotations
@@ -17,11 +18,11 @@ from pyspark.sql import functions as F
 from shelfrank.config import DEFAULTS, Settings
 from shelfrank.functions.events import is_purchase
 from shelfrank.operators.as_of import with_latest
-from shelfrank.operators.groups import Groups, by_group_size, rank_rows, top_n
+from shelfrank.operators.groups import Groups, by_group_size, max_group_rows, rank_rows, top_n
 from shelfrank.operators.neighbors import seeds_of, strongest_related
 from shelfrank.operators.prefixes import summarize_prefixes
 from shelfrank.operators.profiles import build_profiles
-from shelfrank.operators.signals import PAIR, identified_signals, pair_totals
+from shelfrank.operators.signals import PAIR, identified_signals, pair_totals, to_signals
 from shelfrank.operators.split import Split, split_by_time, truth_pairs
 from shelfrank.plans.holdout import hold_out_split
 from shelfrank.plans.recommend import Recommendations
@@ -33,6 +34,8 @@ from shelfrank.sources.scratch import materialize, materialize_all, scratch_path
 PREFERENCE = "user_preference_score"
 # A search that has found too few untouched items is repeated this many times as deep.
 DEEPENING = 16
+# The most moments that are paired with all their visitor's signals.
+PAIRED_MOMENTS = 32
 
 
 def _first_contacts(signals: DataFrame, split: Split) -> DataFrame:
@@ -44,9 +47,10 @@ def _first_contacts(signals: DataFrame, split: Split) -> DataFrame:
 
 def _history(signals: DataFrame, moments: DataFrame) -> DataFrame:
     """A pair's totals at each ``position`` among its visitor's moments where they changed."""
-    own = join_skewed(signals, moments.select("visitorid").distinct(), "visitorid", "left_semi")
     times = moments.selectExpr("visitorid", "contact_ms AS timestamp_ms", "number")
-    placed = with_latest(own, times, ["visitorid"], "timestamp_ms", "number")
+    is_early = F.col("timestamp_ms") < F.col("first_contact_ms")
+    placed = with_latest(signals.where(~is_early), times, ["visitorid"], "timestamp_ms", "number")
+    placed = placed.unionByName(signals.where(is_early), allowMissingColumns=True)
     gains = pair_totals(placed.withColumn("position", F.expr("nvl(number, 0) + 1")), "position")
 
     def accumulate(rows: DataFrame, pairs: Groups) -> DataFrame:
@@ -59,7 +63,8 @@ def _history(signals: DataFrame, moments: DataFrame) -> DataFrame:
 def _profiles(history: DataFrame, moments: DataFrame, model: ItemModel) -> DataFrame:
     """Per moment, at least its favorites, the popular items it has touched, and its latest item.
 
-    Preferences only grow, so a favorite is also one in the block that holds its last change.
+    Preferences only grow, so a favorite is also one in the block that holds its last change. Each
+    position is cut down first, since what is left of it is repeated in blocks of every size.
     """
     n = max(model.settings.n_per_source, model.settings.seed_count)
     latest = [F.max(name).alias(name) for name in (PREFERENCE, "last_ms")]
@@ -73,7 +78,8 @@ def _profiles(history: DataFrame, moments: DataFrame, model: ItemModel) -> DataF
         )
 
     prefixes = moments.withColumnRenamed("number", "length")
-    known = summarize_prefixes(history, prefixes, "visitorid", telling)
+    changes = materialize(telling(history, ["visitorid", "position"]), "changes")
+    known = summarize_prefixes(changes, prefixes, "visitorid", telling)
     pairs = known.groupBy(F.col("moment").alias("visitorid"), "itemid").agg(*latest)
     return materialize(build_profiles(materialize(pairs, "pairs")), "profiles")
 
@@ -88,13 +94,15 @@ def _search_past_history(
     """
     n = model.settings.n_per_source
     depth, finished = n + model.settings.robot_guard, []
+    wanted = materialize(searches.selectExpr("explode(seeds) AS item_id").distinct(), "seeds")
+    lists = materialize(join_skewed(model.neighbors, wanted, "item_id", "left_semi"), "lists")
     while not finished or not searches.isEmpty():
         seeds = searches.selectExpr(
             "search AS visitorid", "explode(seeds) AS itemid", f"1 AS {PREFERENCE}", "0 AS last_ms"
         )
         searchers = materialize(build_profiles(seeds), "searchers")
         deep = replace(model.settings, n_per_source=depth)
-        found = strongest_related(searchers, model.neighbors, deep)
+        found = strongest_related(searchers, lists, deep)
         found = found.selectExpr("visitorid AS search", "itemid", "score")
         found = join_skewed(found, searches.drop("seeds"), "search")
         found = join_skewed(found, first_contacts, PAIR, "left")
@@ -146,6 +154,50 @@ def _related(
     )
 
 
+def _serve_paired(
+    signals: DataFrame, moments: DataFrame, model: ItemModel
+) -> tuple[DataFrame, DataFrame]:
+    """The moments' profiles and related items, from all the signals before each."""
+    earlier = signals.join(moments, "visitorid").where("timestamp_ms < contact_ms")
+    pairs = pair_totals(earlier, "moment").withColumn("visitorid", F.col("moment")).drop("moment")
+    profiles = materialize(build_profiles(materialize(pairs, "served")), "profiles")
+    return profiles, strongest_related(profiles, model.neighbors, model.settings)
+
+
+def _serve_summarized(
+    signals: DataFrame, moments: DataFrame, model: ItemModel
+) -> tuple[DataFrame, DataFrame]:
+    """The moments' profiles and related items, from summaries of the signals before each."""
+    history = _history(signals, moments)
+    profiles = _profiles(history, moments, model)
+    return profiles, _related(history, moments, profiles, model)
+
+
+def _serve(signals: DataFrame, moments: DataFrame, model: ItemModel) -> tuple[DataFrame, DataFrame]:
+    """The profiles and related items of all moments, each made the way that suits its visitor."""
+    spark = signals.sparkSession
+    buyers = moments.groupBy("visitorid").agg(
+        F.count("*").alias("n_moments"), F.min("contact_ms").alias("first_contact_ms")
+    )
+    own = materialize(join_skewed(signals, materialize(buyers, "buyers"), "visitorid"), "signals")
+    busy = own.groupBy("visitorid", "n_moments").count().where(
+        f"n_moments > {PAIRED_MOMENTS} OR n_moments * count > {max_group_rows(spark)}"
+    )
+    busy = materialize(busy.select("visitorid"), "busy-buyers")
+    if busy.isEmpty():
+        return _serve_paired(own, moments, model)
+
+    def share(how: str) -> list[DataFrame]:
+        return [join_skewed(rows, busy, "visitorid", how) for rows in (own, moments)]
+
+    paired, summarized = side_by_side(
+        spark,
+        partial(_serve_paired, *share("left_anti"), model),
+        partial(_serve_summarized, *share("left_semi"), model),
+    )
+    return tuple(first.unionByName(second) for first, second in zip(paired, summarized))
+
+
 def _live_ranks(events: DataFrame, split: Split, model: ItemModel) -> DataFrame:
     signals = identified_signals(events, model.settings.event_weights)
     signals = signals.select(*PAIR, "timestamp_ms", "interaction_weight")
@@ -155,9 +207,7 @@ def _live_ranks(events: DataFrame, split: Split, model: ItemModel) -> DataFrame:
     )
     moments = materialize(numbered.withColumn("moment", F.monotonically_increasing_id()), "moments")
 
-    history = _history(signals, moments)
-    profiles = _profiles(history, moments, model)
-    related = _related(history, moments, profiles, model)
+    profiles, related = _serve(signals, moments, model)
     served = moments.selectExpr("moment AS visitorid")
     offers = model.offer(served, profiles, F.col("last_seen_ms"), related)
     ranks = Recommendations(offers, model.settings).lists().selectExpr(
@@ -178,13 +228,16 @@ def replay_purchases(
     if the item is not in that list. A log without purchases gives no rows.
     """
     spark, split = events.sparkSession, split_by_time(events, settings.test_ratio)
-
-    def live_ranks() -> DataFrame:
-        path = scratch_path(spark, "item-model")
-        ItemModel.learn(split.train, catalog, settings).save(path)
-        return _live_ranks(events, split, ItemModel.load(spark, path))
-
-    live, run = side_by_side(spark, live_ranks, partial(hold_out_split, split, catalog, settings))
+    totals = materialize(pair_totals(to_signals(split.train, settings.event_weights)), "pairs")
+    path = scratch_path(spark, "item-model")
+    ItemModel.of_totals(totals, catalog, settings, may_pack=True).save(path)
+    model = ItemModel.load(spark, path)
+
+    live, run = side_by_side(
+        spark,
+        partial(_live_ranks, events, split, model),
+        partial(hold_out_split, split, catalog, settings, totals, model),
+    )
     frozen = run.recommendations.lists().selectExpr(*PAIR, "decision_rank AS frozen_decision_rank")
     return live.join(frozen, PAIR, "left").select(
         *PAIR, "contact_ms", "frozen_decision_rank", "live_behavioral_rank", "live_decision_rank"

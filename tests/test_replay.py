@@ -8,6 +8,7 @@ from functools import partial
 from shelfrank.plans import replay
 from shelfrank.queries import evaluation, evaluation_sql
 from shelfrank.session import side_by_side
+from tests.scratch_tables import counting_tables
 from tests.shops import START_MS, write_shop
 from tests.sql_check import assert_matches_sql
 
@@ -49,3 +50,28 @@ def test_searches_go_as_deep_as_the_history_demands_and_no_deeper(spark, tmp_pat
     assert not thorough.duplicated(["search", "itemid"]).any()
     assert larger.groupby("search").is_fresh.sum().min() >= 50
     assert len(larger) <= 2.5 * len(smaller)
+
+
+def test_one_model_serves_both_lists_and_only_a_robots_changes_are_summarized(
+    spark, tmp_path, monkeypatch
+):
+    session, summarize, summarized = spark.newSession(), replay.summarize_prefixes, []
+
+    def watched(rows, prefixes, key, how):
+        if rows.sparkSession is session and key == "visitorid":
+            summarized.append(rows.toPandas())
+        return summarize(rows, prefixes, key, how)
+
+    monkeypatch.setattr(replay, "summarize_prefixes", watched)
+    tables = restless_shop(400, 0.8)
+    end_ms = tables["shop_events"][-1][-1]
+    tables["shop_events"] += [(n % 9, 7 * n % 50, "transaction", end_ms + n) for n in range(27)]
+    shop = write_shop(tmp_path, tables)
+    with counting_tables(spark) as written:
+        ranks = evaluation.live_list_replay(session, shop)
+        assert_matches_sql(ranks, evaluation_sql.LIVE_LIST_REPLAY, shop)
+
+    [changes] = summarized
+    assert set(changes.visitorid) == {ROBOT}
+    assert changes.groupby("position").size().max() <= 50 + 50 + 1
+    assert written["item-model"] + written["neighbors"] == 1
