@@ -88,6 +88,12 @@ def timed_log(events: DataFrame) -> DataFrame:
     return events.select(*LOG_COLUMNS).where(has_valid_time())
 
 
+def split_time(purchases: DataFrame, test_ratio: float = DEFAULTS.test_ratio) -> int | None:
+    """The time after which the latest ``test_ratio`` of the purchases follow, if there are any."""
+    positions = time_positions(purchases, [_train_share(test_ratio)])
+    return positions[0].time_ms if positions else None
+
+
 def split_by_time(events: DataFrame, test_ratio: float = DEFAULTS.test_ratio) -> Split:
     """Hold out the latest ``test_ratio`` of the purchases and train on all events before them.
 
@@ -95,10 +101,10 @@ def split_by_time(events: DataFrame, test_ratio: float = DEFAULTS.test_ratio) ->
     """
     log = timed_log(events)
     purchases = log.where(is_purchase())
-    positions = time_positions(purchases, [_train_share(test_ratio)])
-    if not positions:
+    cut_ms = split_time(purchases, test_ratio)
+    if cut_ms is None:
         return split_by_position(log, test_ratio)
-    is_past = F.col("timestamp_ms") <= positions[0].time_ms
+    is_past = F.col("timestamp_ms") <= cut_ms
     return Split(log.where(is_past), purchases.where(~is_past))
 
 

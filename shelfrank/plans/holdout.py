@@ -10,11 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.config import DEFAULTS, Settings
-from shelfrank.functions.events import MAX_ABS_MS
+from shelfrank.functions.events import MAX_ABS_MS, is_purchase
 from shelfrank.operators import list_reports, metrics, significance
 from shelfrank.operators.metrics import BASELINE, DECISION
 from shelfrank.operators.signals import add_totals, pair_totals, to_signals, with_margin
-from shelfrank.operators.split import Split, first_visitors, split_by_time, truth_pairs
+from shelfrank.operators.split import (
+    Split,
+    first_visitors,
+    split_by_time,
+    split_time,
+    timed_log,
+    truth_pairs,
+)
 from shelfrank.plans.recommend import LIST_COLUMNS, Recommendations
 from shelfrank.plans.retrieval import ItemModel, retrieve, retrieve_periods
 from shelfrank.session import side_by_side
@@ -176,6 +183,24 @@ def hold_out_periods(
     return [run(period) for period in range(len(splits))]
 
 
+def hold_out_twice(
+    events: DataFrame, catalog: DataFrame | None, settings: Settings = DEFAULTS
+) -> list[Holdout]:
+    """The :func:`hold_out` of the train rows alone, to validate on, and that of all ``events``."""
+    log, ratio = timed_log(events), settings.test_ratio
+    purchases = materialize(log.where(is_purchase()), "purchases")
+    cut_ms = split_time(purchases, ratio)
+    if cut_ms is None:
+        split = split_by_time(log, ratio)
+        return side_by_side(
+            events.sparkSession,
+            partial(hold_out, split.train, catalog, settings),
+            partial(hold_out_split, split, catalog, settings),
+        )
+    earlier_ms = split_time(purchases.where(F.col("timestamp_ms") <= cut_ms), ratio)
+    return hold_out_periods(log, purchases, [earlier_ms, cut_ms], catalog, settings)
+
+
 def _collect_truth(split: Split, catalog: DataFrame | None) -> tuple[DataFrame, DataFrame]:
     truth = materialize(with_margin(truth_pairs(split.test), catalog), "truth")
     return truth, materialize(truth.select("visitorid").distinct(), "visitors")

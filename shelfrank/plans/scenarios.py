@@ -1,8 +1,8 @@
 """Building the lists of many parameter sets in one pass over shared offers.
 
 Retrieval is the costly part of a run and doesn't depend on the parameters varied here. Offers are
-repeated once per scenario inside their visitor's partition, and there are as many partitions as
-the repeated rows need.
+repeated inside their visitor's partition, but only from the step at which scenarios differ, and
+there are as many partitions as the repeated rows need.
 """
 
 from __future__ import annotations
@@ -42,6 +42,24 @@ def _parameter(scenarios: Sequence[Scenario], read: Callable[[Scenario], Any]) -
     return F.lit(values[0]) if len(set(values)) == 1 else F.lit(values)[F.col("scenario")]
 
 
+def _leaders(scenarios: Sequence[Scenario], *names: str) -> list[int]:
+    """For each scenario, the first one that has the same sources and these settings alike."""
+    firsts: dict[tuple, int] = {}
+    keys = ((s.left_out, *(getattr(s.settings, name) for name in names)) for s in scenarios)
+    return [firsts.setdefault(key, index) for index, key in enumerate(keys)]
+
+
+def _branch(rows: DataFrame, before: Sequence[int], after: Sequence[int]) -> DataFrame:
+    """Repeat the rows of each leading ``scenario`` for the leaders that now part from it."""
+    if before == after:
+        return rows
+    heirs: list[set[int]] = [set() for _ in before]
+    for old, new in zip(before, after):
+        heirs[old].add(new)
+    choices = F.lit([sorted(own) for own in heirs])
+    return rows.withColumn("scenario", F.explode(choices[F.col("scenario")]))
+
+
 def _scenario_lists(
     run: Recommendations, scenarios: Sequence[Scenario], visitor_count: int
 ) -> DataFrame:
@@ -55,21 +73,24 @@ def _scenario_lists(
     def weight(name: str) -> Column:
         return _parameter(scenarios, lambda scenario: getattr(scenario.settings.weights, name))
 
+    varied = ("n_per_source", "category_limit", "half_life_days", "weights")
+    pooling, scaling, ranking = (_leaders(scenarios, *varied[:count]) for count in (1, 3, 4))
     lists = Groups("visitorid", "scenario")
     expected_rows = visitor_count * len(SOURCES) * run.settings.n_per_source * len(scenarios)
     offers = (
         spread(run.offers, "visitorid", expected_rows)
-        .withColumn("scenario", F.explode(F.lit(list(range(len(scenarios))))))
+        .withColumn("scenario", F.explode(F.lit(sorted(set(pooling)))))
         .where(F.col("source_rank") <= setting("n_per_source"))
         .where(F.col("source") != _parameter(scenarios, lambda scenario: scenario.left_out))
     )
     loosest_limit = max(scenario.settings.category_limit for scenario in scenarios)
-    pools = build_pools(offers, loosest_limit, lists.keys).where(
-        F.col("category_rank") <= setting("category_limit")
-    )
-    scaled = scale_pools(pools, lists, setting("half_life_days"))
+    pools = _branch(build_pools(offers, loosest_limit, lists.keys), pooling, scaling)
+    pools = pools.where(F.col("category_rank") <= setting("category_limit"))
+    scaled = _branch(scale_pools(pools, lists, setting("half_life_days")), scaling, ranking)
     ranked = rank_scaled(scaled, lists, {name: weight(name) for name in FEATURES})
-    heads = ranked.where(F.col("behavioral_rank") <= setting("top_k"))
+    heads = ranked.where(F.col("behavioral_rank") <= max(s.settings.top_k for s in scenarios))
+    heads = _branch(heads, ranking, list(range(len(scenarios))))
+    heads = heads.where(F.col("behavioral_rank") <= setting("top_k"))
     return decide(heads, lists, setting("alpha"), run.settings)
 
 

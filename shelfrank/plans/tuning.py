@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import asdict, astuple, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -11,8 +12,7 @@ from shelfrank.config import DEFAULTS, Settings, Weights
 from shelfrank.operators.metrics import BASELINE, DECISION
 from shelfrank.operators.ranking import FEATURES
 from shelfrank.operators.signals import PAIR
-from shelfrank.operators.split import split_by_time
-from shelfrank.plans.holdout import Holdout, hold_out, hold_out_split
+from shelfrank.plans.holdout import Holdout, hold_out_twice
 from shelfrank.plans.recommend import Recommendations
 from shelfrank.plans.scenarios import Scenario, evaluate_scenarios
 from shelfrank.session import side_by_side
@@ -59,10 +59,10 @@ class _Scorer:
 
     def __init__(self, run: Holdout):
         pools = materialize(run.recommendations.pools(), "pools")
-        winnable = pools.join(run.truth, PAIR, "left_semi").select("visitorid").distinct()
-        offers = spread(materialize(pools.join(winnable, "visitorid"), "winnable"), "visitorid")
-        self._run = Recommendations(offers, run.settings)
-        self._truth = run.truth
+        found = pools.select(*PAIR).join(run.truth, PAIR)
+        self._truth = materialize(found, "found")
+        winnable = materialize(pools.join(self._truth, "visitorid", "left_semi"), "winnable")
+        self._run = Recommendations(spread(winnable, "visitorid"), run.settings)
         self._audience = F.lit(pools.select("visitorid").distinct().count())
 
     def score(self, trials: list[Settings]) -> dict[tuple[Settings, str], Row]:
@@ -88,12 +88,8 @@ def tune(
     sees only a validation split inside the train rows; the held-out purchases score the visited
     settings afterwards, which shows whether a gain is real.
     """
-    spark, split = events.sparkSession, split_by_time(events, start.test_ratio)
-    validation, test = side_by_side(
-        spark,
-        lambda: _Scorer(hold_out(split.train, catalog, start)),
-        lambda: _Scorer(hold_out_split(split, catalog, start)),
-    )
+    spark, runs = events.sparkSession, hold_out_twice(events, catalog, start)
+    validation, test = side_by_side(spark, *(partial(_Scorer, run) for run in runs))
     known = {}
 
     def merit(settings: Settings) -> tuple[float, float]:
