@@ -83,11 +83,15 @@ class PurchaseModel:
 
 
 def train_ranker(
-    train: DataFrame, catalog: DataFrame | None, settings: Settings = DEFAULTS
+    train: DataFrame,
+    catalog: DataFrame | None,
+    settings: Settings = DEFAULTS,
+    run: Holdout | None = None,
 ) -> PurchaseModel:
     """Learn from ``train`` alone, by splitting it again into features and later purchases.
 
-    A log too small to learn from yields the hand-set weights.
+    Pass that hold-out as ``run`` if it is known. A log too small to learn from yields the hand-set
+    weights.
     """
-    model = PurchaseModel.fit(hold_out(train, catalog, settings), RANKER_TERMS)
+    model = PurchaseModel.fit(run or hold_out(train, catalog, settings), RANKER_TERMS)
     return model if model.weights else PurchaseModel(vars(settings.weights))

@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from shelfrank.functions.adjacency import PACKED, entries_of
 from shelfrank.functions.packing import pack_ids, unpack_ids
 from shelfrank.operators.neighbors import index_periods
-from shelfrank.queries import evaluation, evaluation_sql
+from shelfrank.queries import evaluation, evaluation_sql, learning
 from tests.scratch_tables import counting_tables
 from tests.sql_check import assert_matches_sql
 
@@ -55,3 +55,9 @@ def test_folds_total_and_link_the_log_once(spark, shops):
         folds = evaluation.rolling_backtest(spark, shops["small"])
         assert_matches_sql(folds, evaluation_sql.ROLLING_BACKTEST, shops["small"])
     assert written["pairs"] == written["item-totals"] == written["neighbors"] == 1
+
+
+def test_training_and_scoring_a_ranker_total_and_link_the_log_once(spark, shops):
+    with counting_tables(spark) as written:
+        assert not learning.learned_ranker(spark, shops["small"]).isEmpty()
+    assert written["pairs"] == written["item-totals"] == written["neighbors"] == 1
