@@ -21,6 +21,7 @@ from shelfrank.operators.ranking import rank_scaled, scale_features
 from shelfrank.operators.signals import pair_totals, to_signals
 from shelfrank.plans.retrieval import Retrieval, retrieve
 from shelfrank.shuffle_files import releasing_shuffles
+from shelfrank.shuffles import spread
 from shelfrank.sources.scratch import materialize_all
 
 LIST_COLUMNS = [
@@ -78,6 +79,12 @@ class Recommendations:
         waves = self.retrieval.waves() if self.retrieval else [self.offers]
         return [stage(Recommendations(offers, self.settings)).select(*columns) for offers in waves]
 
+    def spread_offers(self, expected_rows: int) -> DataFrame:
+        """The offers, partitioned by visitor ahead of steps that multiply them to so many rows."""
+        if self.retrieval:
+            return self.retrieval.offers(expected_rows)
+        return spread(self.offers, "visitorid", expected_rows)
+
     def retrieved(self) -> DataFrame:
         """One offer per visitor, item and source."""
         repeats_a_popular_item = (F.col("source") == GLOBAL) & F.col("age_ms").isNotNull()

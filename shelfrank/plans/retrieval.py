@@ -165,12 +165,13 @@ class Retrieval:
     now_ms: Column
     audience: int
 
-    def offers(self) -> DataFrame:
+    def offers(self, expected_rows: int | None = None) -> DataFrame:
         """What each source offers each visitor.
 
         An offer has its ``source_rank``, its item's features, and the visitor's preference for the
         item with the ``age_ms`` of their last contact. A popular item that the visitor has touched
-        is offered twice, with and without that contact. The result is partitioned by visitor.
+        is offered twice, with and without that contact. The result is partitioned by visitor,
+        finely enough for ``expected_rows`` if later steps multiply the offers to that many.
         """
         model, profiles = self.model, self.profiles
 
@@ -189,7 +190,7 @@ class Retrieval:
         )
         for_anyone = model.popular.withColumn("visitorid", F.lit(None))
         shared = offers(for_anyone, *by_popularity, *ITEM_FEATURES)
-        expected_rows = _offer_count(self.audience, model.settings)
+        expected_rows = expected_rows or _offer_count(self.audience, model.settings)
         return _with_shared_rows(personal, shared, self.visitors, expected_rows).fillna(
             0.0, ["user_preference_score", "popularity_score", "margin"]
         )

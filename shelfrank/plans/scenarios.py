@@ -20,7 +20,6 @@ from shelfrank.operators.candidates import SOURCES
 from shelfrank.operators.groups import Groups
 from shelfrank.operators.ranking import FEATURES, rank_scaled
 from shelfrank.plans.recommend import Recommendations, build_pools, decide, scale_pools
-from shelfrank.shuffles import spread
 
 
 @dataclass(frozen=True)
@@ -78,7 +77,7 @@ def _scenario_lists(
     lists = Groups("visitorid", "scenario")
     expected_rows = visitor_count * len(SOURCES) * run.settings.n_per_source * len(scenarios)
     offers = (
-        spread(run.offers, "visitorid", expected_rows)
+        run.spread_offers(expected_rows)
         .withColumn("scenario", F.explode(F.lit(sorted(set(pooling)))))
         .where(F.col("source_rank") <= setting("n_per_source"))
         .where(F.col("source") != _parameter(scenarios, lambda scenario: scenario.left_out))
