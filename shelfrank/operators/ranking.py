@@ -39,11 +39,19 @@ def attach_features(
 
 
 def assemble_features(
-    candidates: DataFrame, totals: DataFrame, half_life_days: float = DEFAULTS.half_life_days
+    candidates: DataFrame,
+    totals: DataFrame,
+    half_life_days: float = DEFAULTS.half_life_days,
+    items: DataFrame | None = None,
+    now_ms: Column | None = None,
 ) -> DataFrame:
-    """Attach the same features, worked out from a log's pair totals."""
-    pairs = with_recency(totals, half_life_days).drop("last_ms")
-    return _attach(candidates, pairs, popularity(totals, "user_preference_score"))
+    """Attach the same features, worked out from a log's pair totals.
+
+    If the popularity of the log's ``items`` and its latest time ``now_ms`` are both known, the
+    totals of the candidates' own visitors suffice.
+    """
+    pairs = with_recency(totals, half_life_days, now_ms).drop("last_ms")
+    return _attach(candidates, pairs, items or popularity(totals, "user_preference_score"))
 
 
 def _attach(candidates: DataFrame, pairs: DataFrame, items: DataFrame) -> DataFrame:

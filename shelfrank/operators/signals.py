@@ -73,9 +73,11 @@ def latest_time(totals: DataFrame) -> DataFrame:
     return totals.agg(F.max("last_ms"))
 
 
-def with_recency(totals: DataFrame, half_life_days: float = DEFAULTS.half_life_days) -> DataFrame:
+def with_recency(
+    totals: DataFrame, half_life_days: float = DEFAULTS.half_life_days, now_ms: Column | None = None
+) -> DataFrame:
     """The complete pairs, with the ``age_ms`` and ``recency_score`` of their last signal."""
-    age_ms = latest_time(totals).scalar() - F.col("last_ms")
+    age_ms = (latest_time(totals).scalar() if now_ms is None else now_ms) - F.col("last_ms")
     aged = totals.where(has_ids()).withColumn("age_ms", age_ms)
     return aged.withColumn("recency_score", decay(F.col("age_ms"), half_life_days))
 

@@ -19,7 +19,7 @@ from shelfrank.operators.ranking import FEATURES, assemble_features
 from shelfrank.plans.holdout import Holdout, hold_out
 from shelfrank.plans.recommend import VISITORS, Recommendations, decide
 from shelfrank.plans.scenarios import Scenario, evaluate_scenarios
-from shelfrank.shuffles import join_skewed, spread
+from shelfrank.shuffles import spread
 from shelfrank.sources.scratch import materialize
 
 ALPHAS = (0.0, 0.05, 0.15, 0.25, 0.3, 0.5, 1.0)
@@ -111,11 +111,11 @@ def try_margin_source(run: Holdout, catalog: DataFrame) -> DataFrame:
 
     It shows whether margin belongs in retrieval, or only in the reordering of relevant items.
     """
-    settings = run.settings
-    touched = join_skewed(run.totals, run.visitors, "visitorid", "left_semi")
-    extra = most_profitable_nearby(touched, catalog, settings.n_per_source)
+    settings, found = run.settings, run.recommendations.retrieval
+    extra = most_profitable_nearby(found.profiles, catalog, settings.n_per_source)
+    extra = assemble_features(extra, found.profiles, items=found.model.items, now_ms=found.now_ms)
     offers = run.recommendations.offers
-    offers = offers.union(assemble_features(extra, run.totals).select(*offers.columns))
+    offers = offers.union(extra.select(*offers.columns))
     scenarios = [Scenario("three", settings, left_out=MARGIN), Scenario("with_margin", settings)]
     widened = Recommendations(spread(offers, "visitorid"), settings)
     return evaluate_scenarios(widened, run.truth, scenarios).withColumnRenamed("name", "sources")
