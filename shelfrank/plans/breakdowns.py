@@ -12,8 +12,6 @@ from shelfrank.operators.candidates import SOURCES
 from shelfrank.operators.groups import LargeGroups
 from shelfrank.operators.signals import PAIR, to_signals, with_attributes
 from shelfrank.plans.holdout import Holdout
-from shelfrank.plans.recommend import Recommendations
-from shelfrank.shuffles import spread
 from shelfrank.sources.scratch import materialize
 
 # Buyers from this quantile of spend up count as high-value.
@@ -22,15 +20,15 @@ HIGH_VALUE_QUANTILE = 0.9
 
 def recall_by_stage(run: Holdout) -> DataFrame:
     """How many held-out pairs each source retrieves, the pool keeps and the final list shows."""
-    offers, k = materialize(run.recommendations.offers, "offers"), run.settings.top_k
-    retrieved = Recommendations(offers).retrieved().select(*PAIR, F.col("source").alias("stage"))
+    stages, k = run.recommendations, run.settings.top_k
+    retrieved = stages.retrieved().select(*PAIR, F.col("source").alias("stage"))
 
-    pools = Recommendations(spread(offers, "visitorid"), run.settings).ranked_pools()
+    pools = stages.ranked_pools()
     later = ["pool", f"top{k}"]
     reached = F.when(F.col("behavioral_rank") <= k, F.lit(later)).otherwise(F.lit(later[:1]))
     kept = pools.select(*PAIR, F.explode(reached))
 
-    every = metrics.combinations(offers.sparkSession, stage=[*SOURCES, *later])
+    every = metrics.combinations(pools.sparkSession, stage=[*SOURCES, *later])
     return (
         metrics.mark_hits(retrieved.union(kept), run.truth)
         .unionByName(every, allowMissingColumns=True)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from shelfrank.plans import experiments
+from shelfrank.plans import breakdowns, experiments
 from shelfrank.queries import evaluation_sql, inputs
+from tests.scratch_tables import counting_tables
 from tests.sql_check import assert_matches_sql
 
 
@@ -18,3 +19,10 @@ def test_a_fourth_source_reads_only_the_pairs_of_the_evaluated_visitors(spark, s
     trial = experiments.try_margin_source(run, inputs.catalog(spark, shops["small"]))
     assert not set(trial.inputFiles()) & set(run.totals.inputFiles())
     assert_matches_sql(trial, evaluation_sql.MARGIN_SOURCE_TRIAL, shops["small"])
+
+
+def test_recall_is_counted_without_writing_the_offers(spark, shops, run):
+    with counting_tables(spark) as written:
+        recall = breakdowns.recall_by_stage(run)
+        assert_matches_sql(recall, evaluation_sql.CANDIDATE_RECALL, shops["small"])
+    assert not written
