@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 from shelfrank.functions.packing import pack, pack_ids, unpack, unpack_ids
-from shelfrank.functions.runs import as_lists, flatten, order_by, places, run_starts
+from shelfrank.functions.runs import as_lists, flatten, order_by, order_by_id, places, run_starts
 
 # Tasks receive these functions by value, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -86,10 +86,9 @@ def _count(
     owners: np.ndarray, owner: np.ndarray, met: np.ndarray, chunk_entries: int, packed: bool
 ) -> pa.Table:
     """Count what each of ``owners``, named by its position, has ``met``, and cut the lists."""
-    other, others = pd.factorize(met, sort=True)
-    order = order_by(owner, other)
-    runs = run_starts(owner[order], other[order])
-    owner, other = owner[order[runs]], other[order[runs]]
+    order = order_by_id(owner, met)
+    runs = run_starts(owner[order], met[order])
+    owner, other = owner[order[runs]], met[order[runs]]
     strength = np.diff(runs, append=len(order))
     order = order_by(owner, strength.max(initial=0) - strength)
 
@@ -102,7 +101,7 @@ def _count(
     return pa.table({
         "item_id": owners[owner[starts]],
         "chunk": chunk[starts],
-        **(_packed if packed else _plain)(others[other[order]], strength[order], lengths),
+        **(_packed if packed else _plain)(other[order], strength[order], lengths),
         "strongest": strongest,
         "entries": lengths,
     })

@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
@@ -47,3 +48,15 @@ def order_by(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     if packed.max(initial=0) >> (63 - bits):
         return np.argsort(packed, kind="stable")
     return np.sort(packed << bits | np.arange(len(packed))) & ((1 << bits) - 1)
+
+
+def order_by_id(first: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Like :func:`order_by`, with any ids as the second key.
+
+    Numbering the ids takes a sort of its own, so that is done only if they lie too far apart.
+    """
+    least, greatest = (int(ids.min()), int(ids.max())) if len(ids) else (0, 0)
+    keys = (int(first.max(initial=0)) + 1) * (greatest - least + 1)
+    if keys >> (63 - len(ids).bit_length()):
+        return order_by(first, pd.factorize(ids, sort=True)[0])
+    return order_by(first, ids - least)

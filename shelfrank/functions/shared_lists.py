@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 
 from shelfrank.functions.adjacency import entries_of
-from shelfrank.functions.runs import flatten, order_by, places, run_starts
+from shelfrank.functions.runs import flatten, order_by, order_by_id, places, run_starts
 
 # Tasks receive these functions by value, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -132,14 +132,13 @@ class _Block:
         """The whole score of every item that a reader meets, by reader and then by item."""
         items, values = map(np.concatenate, zip(*self._entries))
         readers, starts, lengths, weights = map(np.concatenate, zip(*self._reads))
-        codes, items = pd.factorize(items, sort=True)
         entry = starts.repeat(lengths) + places(lengths)
-        reader, code = readers.repeat(lengths), codes[entry]
-        order = order_by(reader, code)
-        reader, code = reader[order], code[order]
-        runs = run_starts(reader, code)
+        reader, item = readers.repeat(lengths), items[entry]
+        order = order_by_id(reader, item)
+        reader, item = reader[order], item[order]
+        runs = run_starts(reader, item)
         score = np.add.reduceat((values[entry] * weights.repeat(lengths))[order], runs)
-        reader, item = reader[runs], items[code[runs]]
+        reader, item = reader[runs], item[runs]
 
         counts = np.bincount(reader, minlength=len(self.ids))
         firsts = counts.cumsum() - counts
