@@ -17,10 +17,11 @@ def favorites(pairs: DataFrame, n: int) -> DataFrame:
     return top_n(pairs, ["visitorid"], _by_preference(), n, "favorite_rank")
 
 
-def build_profiles(pairs: DataFrame) -> DataFrame:
+def build_profiles(pairs: DataFrame, written: bool = False) -> DataFrame:
     """Complete pair totals, all of them, each with its ``favorite_rank``.
 
     Every row also tells how many items its visitor ``touched`` and when they were ``last_seen_ms``.
+    Pairs already ``written`` out are not copied for a robot's sake.
     """
 
     def describe(rows: DataFrame, visitors: Groups) -> DataFrame:
@@ -28,7 +29,7 @@ def build_profiles(pairs: DataFrame) -> DataFrame:
         overall = {"touched": F.count("*"), "last_seen_ms": F.max("last_ms")}
         return visitors.with_aggregates(ranked, overall)
 
-    return by_group_size(pairs, ["visitorid"], describe)
+    return by_group_size(pairs, ["visitorid"], describe, written=written)
 
 
 def leading(profiles: DataFrame, n: int) -> DataFrame:

@@ -160,7 +160,7 @@ def _serve_paired(
     """The moments' profiles and related items, from all the signals before each."""
     earlier = signals.join(moments, "visitorid").where("timestamp_ms < contact_ms")
     pairs = pair_totals(earlier, "moment").withColumn("visitorid", F.col("moment")).drop("moment")
-    profiles = materialize(build_profiles(materialize(pairs, "served")), "profiles")
+    profiles = materialize(build_profiles(materialize(pairs, "served"), written=True), "profiles")
     return profiles, strongest_related(profiles, model.neighbors, model.settings)
 
 

@@ -138,9 +138,8 @@ class ItemModel:
     def search_log(self, visitors: DataFrame, totals: DataFrame) -> Retrieval:
         """Search for ``visitors`` as they stand at the end of a log with these pair totals."""
         served = join_skewed(totals.where(has_ids()), visitors, "visitorid", "left_semi")
-        profiles = materialize_step(
-            totals.sparkSession, lambda: build_profiles(materialize(served, "served")), "profiles"
-        )
+        build = partial(build_profiles, materialize(served, "served"), written=True)
+        profiles = materialize_step(totals.sparkSession, build, "profiles")
         return self.search(visitors, profiles, F.lit(latest_time(totals).first()[0]).cast("long"))
 
     def offer(
@@ -317,7 +316,7 @@ def _serve(
         spark,
         learn_graph,
         learn_items,
-        lambda: materialize_step(spark, partial(build_profiles, served), "profiles"),
+        lambda: materialize_step(spark, partial(build_profiles, served, written=True), "profiles"),
         lambda: latest_time(by_item).first()[0],
     )
     model = ItemModel(items, popular, neighbors, settings)
