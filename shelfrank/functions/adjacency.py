@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 from shelfrank.functions.packing import pack, pack_ids, unpack, unpack_ids
-from shelfrank.functions.runs import as_lists, flatten, order_by, order_by_id, places, run_starts
+from shelfrank.functions.runs import as_lists, count_pairs, flatten, order_by, places, run_starts
 
 # Tasks receive these functions by value, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -64,15 +64,38 @@ def unpack_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from _with_entries(chunks, PACKED, _plain(*entries_of(chunks))).to_batches()
 
 
+def up_to_guard(pairs: pa.Table, robot_guard: int) -> pa.Table:
+    """Of each visitor's distinct pairs, no more than it takes to tell a robot."""
+    visitor, _ = pd.factorize(pairs["visitorid"].to_numpy())
+    order = order_by(visitor, np.zeros_like(visitor))
+    return pairs.take(order[places(np.bincount(visitor)) <= robot_guard])
+
+
+def linking_sets(pairs: pa.Table, robot_guard: int) -> pa.Table:
+    """The sorted ``items`` of each visitor who has several and is no robot."""
+    visitor, _ = pd.factorize(pairs["visitorid"].to_numpy())
+    visitor, items, _ = count_pairs(visitor, pairs["itemid"].to_numpy())
+    sizes = np.bincount(visitor)
+    links = (sizes > 1) & (sizes <= robot_guard)
+    items, sizes = items[links[visitor]], sizes[links]
+    return pa.table({"items": as_lists(items, sizes.cumsum() - sizes)})
+
+
+def set_copies(sets: pa.Table, but_for: Sequence[int] = ()) -> pa.Table:
+    """Pack each set's lists and repeat it per ``item_id`` of its ``items``, ``but_for`` some."""
+    items, sizes = flatten(sets["items"])
+    packed = {"items": pack_ids(items, sizes)}
+    if "since" in sets.column_names:
+        packed["since"] = pack(*flatten(sets["since"]))
+    is_due = ~np.isin(items, np.array(but_for, np.int64))
+    copies = _with_entries(sets, [*packed], packed).take(np.arange(len(sets)).repeat(sizes)[is_due])
+    return copies.append_column("item_id", pa.array(items[is_due]))
+
+
 def sets_by_item(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pack the lists of each set, and repeat it for every ``item_id`` among its ``items``."""
+    """The :func:`set_copies` of each batch."""
     for sets in map(pa.table, batches):
-        items, sizes = flatten(sets["items"])
-        packed = {"items": pack_ids(items, sizes)}
-        if "since" in sets.column_names:
-            packed["since"] = pack(*flatten(sets["since"]))
-        copies = _with_entries(sets, [*packed], packed).take(np.arange(len(sets)).repeat(sizes))
-        yield from copies.append_column("item_id", pa.array(items)).to_batches()
+        yield from set_copies(sets).to_batches()
 
 
 def asked_for(block: pa.Table) -> pa.Table:
@@ -86,10 +109,7 @@ def _count(
     owners: np.ndarray, owner: np.ndarray, met: np.ndarray, chunk_entries: int, packed: bool
 ) -> pa.Table:
     """Count what each of ``owners``, named by its position, has ``met``, and cut the lists."""
-    order = order_by_id(owner, met)
-    runs = run_starts(owner[order], met[order])
-    owner, other = owner[order[runs]], met[order[runs]]
-    strength = np.diff(runs, append=len(order))
+    owner, other, strength = count_pairs(owner, met)
     order = order_by(owner, strength.max(initial=0) - strength)
 
     chunk = places(np.bincount(owner)) // chunk_entries

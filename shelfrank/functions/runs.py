@@ -60,3 +60,21 @@ def order_by_id(first: np.ndarray, ids: np.ndarray) -> np.ndarray:
     if keys >> (63 - len(ids).bit_length()):
         return order_by(first, pd.factorize(ids, sort=True)[0])
     return order_by(first, ids - least)
+
+
+def count_pairs(first: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of a position and an id, in order, and how often each occurs.
+
+    A pair is sorted as one integer and read back from that, so no order has to be applied.
+    """
+    least, greatest = (int(ids.min()), int(ids.max())) if len(ids) else (0, 0)
+    bits = (greatest - least).bit_length()
+    if bits + int(first.max(initial=0)).bit_length() > 62:
+        codes, known = pd.factorize(ids, sort=True)
+        first, codes, counts = count_pairs(first, codes)
+        return first, known[codes], counts
+    keys = first.astype(np.int64, copy=False) << bits | (ids - least)
+    keys.sort()
+    runs = run_starts(keys)
+    keys = keys[runs]
+    return keys >> bits, (keys & ((1 << bits) - 1)) + least, np.diff(runs, append=len(ids))

@@ -21,12 +21,16 @@ from shelfrank.functions.adjacency import (
     PACKED,
     PACKED_CHUNKS,
     asked_for,
+    linking_sets,
     neighbor_chunks,
     pack_chunks,
     period_chunks,
+    set_copies,
     sets_by_item,
     unpack_chunks,
+    up_to_guard,
 )
+from shelfrank.functions.parcels import make_parcels, open_parcels
 from shelfrank.operators.cooccurrence import EDGE, growing_sets, item_sets
 from shelfrank.operators.groups import max_group_rows
 from shelfrank.operators.neighbor_lists import CHUNK_ENTRIES, index_edges, plan_reads
@@ -41,6 +45,8 @@ from shelfrank.sources.scratch import materialize
 UNPLANNED_TASKS = 300
 # Item sets counted in one go.
 BLOCK_SETS = 10_000
+# Pairs gathered into item sets in one go.
+BLOCK_PAIRS = 100_000
 # An item set takes as much of a task's memory as about this many plain rows.
 SET_ROWS = 4
 
@@ -77,6 +83,42 @@ def _count_in_blocks(
     return blocks.applyInArrow(count, schema)
 
 
+def _gather_in_parcels(pairs: DataFrame, n_pairs: int, robot_guard: int) -> DataFrame:
+    """The item sets that make links. Of a robot, each parcel has just enough pairs to tell."""
+    send = partial(
+        make_parcels,
+        key="visitorid",
+        n_blocks=n_pairs // BLOCK_PAIRS + 1,
+        prepare=partial(up_to_guard, robot_guard=robot_guard),
+    )
+    ids = pairs.selectExpr("bigint(visitorid) AS visitorid", "bigint(itemid) AS itemid").dropna()
+    parcels = ids.mapInArrow(send, "block long, visitorid array<long>, itemid array<long>")
+    return spread(parcels, "block", n_pairs * SET_ROWS).groupBy("block").applyInArrow(
+        lambda block: linking_sets(open_parcels(block), robot_guard), "items array<long>"
+    )
+
+
+def _count_in_parcels(
+    sets: DataFrame,
+    n_pairs: int,
+    wanted: DataFrame | None,
+    hot: DataFrame | None,
+    count: Callable[[pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Like :func:`_count_in_blocks` for all but the ``hot`` items, with far fewer rows shuffled."""
+    # There are few of these, as each has more pairs than a task is given of one group.
+    hot_ids = [] if hot is None else [row.item_id for row in hot.collect()]
+    send = partial(make_parcels, key="item_id", n_blocks=n_pairs // BLOCK_SETS + 1)
+    layout = "block long, items array<binary>, item_id array<long>"
+    parcels = sets.mapInArrow(partial(send, prepare=partial(set_copies, but_for=hot_ids)), layout)
+    if wanted is not None:
+        asks = wanted.dropna().selectExpr("binary(NULL) AS items", "item_id")
+        parcels = parcels.union(asks.mapInArrow(send, layout))
+    blocks = spread(parcels, "block", n_pairs * SET_ROWS).groupBy("block")
+    return blocks.applyInArrow(lambda block: count(open_parcels(block)), schema)
+
+
 def _hot_lists(
     sets: DataFrame, hot: DataFrame, wanted: DataFrame | None, packed: bool
 ) -> DataFrame:
@@ -107,8 +149,6 @@ def index_neighbors(
     per ``itemid`` as ``audiences`` if it is known. ``may_pack`` lets a large graph hold its entries
     as byte strings, which the searches of this module read much faster than arrays.
     """
-    sets = item_sets(pairs, robot_guard).where(F.size("items").between(2, robot_guard))
-    sets = sets.selectExpr("CAST(items AS array<bigint>) AS items")
     wanted = None if only is None else _item_ids(only)
     n_pairs, hot = _find_hot_items(audiences or pairs.groupBy("itemid").count())
     is_large = n_pairs > max_group_rows(pairs.sparkSession)
@@ -118,17 +158,16 @@ def index_neighbors(
         return neighbor_chunks(asked_for(block) if is_selective else block, CHUNK_ENTRIES, packed)
 
     is_selective, schema = wanted is not None, PACKED_CHUNKS if packed else CHUNKS
-    if hot is not None:
-        sets = materialize(sets, "item-sets")
-    if is_large:
-        met = sets.mapInArrow(sets_by_item, "items binary, item_id long")
-    else:
+    if not is_large:
+        sets = item_sets(pairs, robot_guard).where(F.size("items").between(2, robot_guard))
+        sets = sets.selectExpr("CAST(items AS array<bigint>) AS items")
         met = sets.withColumn("item_id", F.explode("items"))
-    if hot is None:
         return _count_in_blocks(met, n_pairs, wanted, count, schema)
-    met = join_skewed(met, hot, "item_id", "left_anti")
-    ordinary = _count_in_blocks(met, n_pairs, wanted, count, schema)
-    return ordinary.unionByName(_hot_lists(sets, hot, wanted, packed))
+    sets = _gather_in_parcels(pairs, n_pairs, robot_guard)
+    if hot is not None:
+        sets = materialize(sets, "item-sets")
+    ordinary = _count_in_parcels(sets, n_pairs, wanted, hot, count, schema)
+    return ordinary if hot is None else ordinary.unionByName(_hot_lists(sets, hot, wanted, packed))
 
 
 def index_periods(

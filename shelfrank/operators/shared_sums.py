@@ -86,9 +86,11 @@ def _add_up(visitors: DataFrame, lists: DataFrame, n: int, n_tasks: int) -> Data
     lists = lists.selectExpr("item_id", *(PACKED if PACKED[0] in lists.columns else plain))
     # Stored lists are far smaller than in memory, so their size must not get them broadcast.
     copies = join_skewed(lists.hint("merge"), wanted.distinct(), "item_id")
+    # Arrow's writer goes back over a run of null arrays for every row that it adds to the run.
+    empty = {name: F.array() for name in ("items", "values", "barred") if name not in lists.columns}
     return (
         visitors.drop("n_long")
-        .unionByName(copies, allowMissingColumns=True)
+        .unionByName(copies.withColumns(empty), allowMissingColumns=True)
         .repartitionById(n_tasks, "task")
         .sortWithinPartitions("block", "item_id")
         .mapInArrow(partial(best_sums, n=n), "visitorid long, itemid long, score double, rank int")
