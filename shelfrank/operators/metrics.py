@@ -32,9 +32,18 @@ REPORT_LINES = (
 METRICS = [column for column, _, _ in REPORT_LINES]
 
 
-def mark_hits(lists: DataFrame, truth: DataFrame) -> DataFrame:
-    """Attach as ``earned`` the ``margin`` that ``truth`` has for the pair; null marks a miss."""
-    return lists.join(truth.select(*PAIR, F.col("margin").alias("earned")), PAIR, "left")
+def mark_hits(lists: DataFrame, truth: DataFrame, by_visitor: bool = False) -> DataFrame:
+    """Attach as ``earned`` the ``margin`` that ``truth`` has for the pair; null marks a miss.
+
+    Short lists that are partitioned ``by_visitor`` stay where they are, and only the truth moves.
+    """
+    truth = truth.select(*PAIR, F.col("margin").alias("earned"))
+    if not by_visitor:
+        return lists.join(truth, PAIR, "left")
+    # Spark would take equal items for a second join key, and shuffle the lists by both.
+    is_hit = F.expr("visitorid = _buyer AND itemid >= _bought AND itemid <= _bought")
+    marked = lists.join(truth.toDF("_buyer", "_bought", "earned"), is_hit, "left")
+    return marked.drop("_buyer", "_bought")
 
 
 def combinations(spark: SparkSession, **values: Iterable) -> DataFrame:

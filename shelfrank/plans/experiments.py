@@ -35,11 +35,11 @@ def sweep_alpha(run: Holdout, alphas: Sequence[float] = ALPHAS) -> DataFrame:
     at the precision of a report.
     """
     settings = run.settings
-    measured = with_standing(
-        metrics.mark_hits(run.recommendations.behavioral_lists(), run.truth),
-        VISITORS,
-        settings.high_margin_quantile,
-    )
+    marked = metrics.mark_hits(run.recommendations.behavioral_lists(), run.truth, by_visitor=True)
+    marked = VISITORS.with_aggregates(marked, {"list_hits": F.count("earned")})
+    # A list without a hit scores 0 in every order, so its first row stands for all of it.
+    marked = marked.where("list_hits > 0 OR behavioral_rank = 1")
+    measured = with_standing(marked, VISITORS, settings.high_margin_quantile)
     # A null alpha gives null scores, which leaves the behavioral order: the base of the lift.
     swept = measured.withColumn("alpha", F.explode(F.lit([None, *map(float, alphas)])))
     score = decision_score(F.col("alpha"), settings.high_margin_bonus)
