@@ -16,6 +16,7 @@ from shelfrank.config import DEFAULTS, check_test_ratio
 from shelfrank.functions.events import LOG_COLUMNS, has_ids, has_valid_time, is_purchase
 from shelfrank.operators.groups import by_group_size, first_n
 from shelfrank.operators.signals import PAIR
+from shelfrank.sources.scratch import materialize
 from shelfrank.sources.tables import require_columns
 
 # Valid times have 45 bits, which a search fixes in at most three passes of 15.
@@ -94,13 +95,19 @@ def split_time(purchases: DataFrame, test_ratio: float = DEFAULTS.test_ratio) ->
     return positions[0].time_ms if positions else None
 
 
-def split_by_time(events: DataFrame, test_ratio: float = DEFAULTS.test_ratio) -> Split:
+def split_by_time(
+    events: DataFrame, test_ratio: float = DEFAULTS.test_ratio, write_purchases: bool = False
+) -> Split:
     """Hold out the latest ``test_ratio`` of the purchases and train on all events before them.
 
     Purchases tied at the split time all train. A log without purchases is split by position.
+    With ``write_purchases``, one pass over the log serves both the search for the split time and
+    all readers of the test rows.
     """
     log = timed_log(events)
     purchases = log.where(is_purchase())
+    if write_purchases:
+        purchases = materialize(purchases, "purchases")
     cut_ms = split_time(purchases, test_ratio)
     if cut_ms is None:
         return split_by_position(log, test_ratio)

@@ -118,7 +118,7 @@ def hold_out(
 
     ``max_visitors`` restricts a quick look to the visitors who buy first.
     """
-    split = split_by_time(events, settings.test_ratio)
+    split = split_by_time(events, settings.test_ratio, write_purchases=True)
     if max_visitors is not None:
         panel = first_visitors(split.test, max_visitors)
         split = Split(split.train, split.test.join(panel, "visitorid", "left_semi"))

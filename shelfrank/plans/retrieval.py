@@ -37,7 +37,7 @@ from shelfrank.operators.signals import (
 )
 from shelfrank.session import side_by_side
 from shelfrank.shuffle_files import releasing_shuffles
-from shelfrank.shuffles import ROWS_PER_TASK, join_skewed, spread
+from shelfrank.shuffles import ROWS_PER_TASK, join_skewed, sieved, spread
 from shelfrank.sources.scratch import materialize, materialize_all, materialize_step
 from shelfrank.sources.stored import publish_all, read_published
 
@@ -235,7 +235,8 @@ def retrieve(
     ``everyone`` promises that they include all visitors of the log, which spares selecting them.
     """
     spark, pairs = totals.sparkSession, totals.where(has_ids())
-    served = pairs if everyone else join_skewed(pairs, visitors, "visitorid", "left_semi")
+    likely = sieved(pairs, visitors, "visitorid")
+    served = pairs if everyone else join_skewed(likely, visitors, "visitorid", "left_semi")
 
     by_item, served = side_by_side(
         spark,

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 2_000_000
 MAX_PARTITIONS = 200_000
+# The most 64-bit words in a sieve of ids, which makes a broadcast of a few megabytes.
+SIEVE_WORDS = 1 << 17
 
 
 def join_skewed(
@@ -26,6 +28,19 @@ def join_skewed(
     return rows.join(per_key.withColumns(identities), keys, how).withColumns(identities)
 
 
+def sieved(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """All rows whose id in ``key`` is among the members', and a few more, without a shuffle.
+
+    Each member sets one bit in a sieve of bounded size. A full sieve only lets more rows through.
+    """
+    hashed = F.xxhash64(F.col(key).try_cast("long"))
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    sieve = members.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(sieve), is_set, "left_semi")
+
+
 def expanded(rows: DataFrame) -> DataFrame:
     """Keep rows that come from exploded arrays from being broadcast in their next join.
 
