@@ -65,11 +65,14 @@ def in_both_orders(lists: DataFrame) -> DataFrame:
     return stack(lists, "list_order", "position", ORDERS)
 
 
-def score_lists(marked: DataFrame, keys: Sequence[str], k: int | Column) -> DataFrame:
+def score_lists(
+    marked: DataFrame, keys: Sequence[str], k: int | Column, extra: Sequence[Column] = ()
+) -> DataFrame:
     """Score the first ``k`` positions of each list, one list per ``keys`` and visitor.
 
     Precision divides by ``k`` even for a shorter list. NDCG compares with the best order of the
-    hits that the list holds, so it measures ordering and not coverage.
+    hits that the list holds, so it measures ordering and not coverage. Any ``extra`` aggregates of
+    a list's rows follow its scores.
     """
     cutoff = F.lit(k)
     is_hit = F.col("earned").isNotNull() & (F.col("position") <= cutoff)
@@ -91,6 +94,7 @@ def score_lists(marked: DataFrame, keys: Sequence[str], k: int | Column) -> Data
         share(F.lit(1.0), F.min(F.when(is_hit, F.col("position")))).alias("reciprocal_rank"),
         total(F.col("earned")).alias("margin_yield"),
         total(F.col("earned") * attention).alias("position_weighted_yield"),
+        *extra,
     )
 
 
@@ -99,8 +103,9 @@ def summarize(
     keys: Sequence[str],
     every: DataFrame | None = None,
     audience: Column | None = None,
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
-    """Roll list scores up into ``visitor_count`` and the six metrics.
+    """Roll list scores up into ``visitor_count``, the six metrics and any ``extra`` aggregates.
 
     ``every`` lists key values that get a row of zeros even without lists. Rates are means over
     the visitors with a list, or over ``audience`` visitors if those without one count as misses.
@@ -120,6 +125,7 @@ def summarize(
         mean("reciprocal_rank").alias("mrr"),
         F.coalesce(F.sum("margin_yield"), F.lit(0.0)).alias("margin_yield"),
         F.coalesce(F.sum("position_weighted_yield"), F.lit(0.0)).alias("position_weighted_yield"),
+        *extra,
     )
 
 

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfrank.config import DEFAULTS, Settings, Weights
-from shelfrank.functions.scores import lift_percent, reported
+from shelfrank.functions.scores import comparable, lift_percent, reported
 from shelfrank.operators import metrics
 from shelfrank.operators.candidates import MARGIN, SOURCES, most_profitable_nearby
 from shelfrank.operators.decision import boosted_score, decision_score, reorder, with_standing
@@ -17,10 +19,9 @@ from shelfrank.operators.groups import Groups, with_overall
 from shelfrank.operators.metrics import BASELINE, DECISION, METRICS
 from shelfrank.operators.ranking import FEATURES, assemble_features
 from shelfrank.plans.holdout import Holdout, hold_out
-from shelfrank.plans.recommend import VISITORS, Recommendations, decide
+from shelfrank.plans.recommend import VISITORS, Recommendations
 from shelfrank.plans.scenarios import Scenario, evaluate_scenarios
 from shelfrank.shuffles import spread
-from shelfrank.sources.scratch import materialize
 
 ALPHAS = (0.0, 0.05, 0.15, 0.25, 0.3, 0.5, 1.0)
 
@@ -121,41 +122,49 @@ def try_margin_source(run: Holdout, catalog: DataFrame) -> DataFrame:
     return evaluate_scenarios(widened, run.truth, scenarios).withColumnRenamed("name", "sources")
 
 
+def _contenders(pools: DataFrame, scores: Iterable[Column], is_listed: Column) -> DataFrame:
+    """The listed rows, and all that pass one of them by some score. No other can enter a list."""
+    keys = {f"_floor{number}": comparable(score) for number, score in enumerate(scores)}
+    floors = {floor: F.min(F.when(is_listed, key)) for floor, key in keys.items()}
+    may_enter = reduce(or_, (key > F.col(floor) for floor, key in keys.items()), is_listed)
+    return VISITORS.with_aggregates(pools, floors).where(may_enter).drop(*floors)
+
+
 def compare_scoring_variants(run: Holdout) -> DataFrame:
     """Set the reorder-only rule against bolder formulas that pick their own list from the pool.
 
     ``swapped_in`` counts the listed rows that relevance alone would not have shown.
     """
     settings = run.settings
-    pools = metrics.mark_hits(run.recommendations.ranked_pools(), run.truth)
-    pools = materialize(
-        pools.select("visitorid", "behavioral_rank", "behavioral_score", "margin", "earned"),
-        "pools",
+    is_relevant, margin = F.col("behavioral_rank") <= settings.top_k, F.col("normalized_margin")
+    standard = decision_score(settings.alpha, settings.high_margin_bonus)
+    pools = metrics.mark_hits(run.recommendations.ranked_pools(), run.truth, by_visitor=True)
+
+    # Quantiles skip nulls, so without the other rows' margins a list is measured against itself.
+    listed = pools.withColumns(
+        {"pool_margin": F.col("margin"), "margin": F.when(is_relevant, F.col("margin"))}
+    )
+    pools = with_standing(listed, VISITORS, settings.high_margin_quantile).withColumns(
+        {"list_score": standard, "margin": F.col("pool_margin")}
     )
-    margin = F.col("normalized_margin")
-    formulas = {
-        "full_pool": decision_score(settings.alpha, settings.high_margin_bonus),
+    measured = with_standing(pools, VISITORS, settings.high_margin_quantile)
+
+    # Null scores leave the behavioral order.
+    careful = {BASELINE: F.lit(None), "reorder_only": F.when(is_relevant, F.col("list_score"))}
+    bold = {
+        "full_pool": standard,
         "squared": boosted_score(1.0 + margin * margin, high_margin_bonus=1.3),
         "defensive": boosted_score(0.7 + 0.3 * margin, high_margin_bonus=1.0),
     }
-    measured = with_standing(pools, VISITORS, settings.high_margin_quantile)
-    bold = reorder(
-        metrics.stack(measured, "variant", "score", formulas),
-        Groups("visitorid", "variant"),
-        F.col("score"),
-        "behavioral_rank",
-    ).withColumnRenamed("decision_rank", "position")
-
-    is_relevant = F.col("behavioral_rank") <= settings.top_k
-    orders = {BASELINE: "behavioral_rank", "reorder_only": "decision_rank"}
-    reordered = decide(pools.where(is_relevant), VISITORS, settings.alpha, settings)
-    careful = metrics.stack(reordered, "variant", "position", orders)
-
-    columns = ["variant", "visitorid", "position", "behavioral_rank", "earned"]
-    lists = bold.where(F.col("position") <= settings.top_k).select(*columns)
-    lists = materialize(lists.union(careful.select(*columns)), "lists")
-    scores = metrics.score_lists(lists, ["variant"], settings.top_k)
-    every = metrics.combinations(lists.sparkSession, variant=[*orders, *formulas])
-    swaps = lists.groupBy("variant").agg(F.count_if(~is_relevant).alias("swapped_in"))
-    summary = metrics.summarize(scores, ["variant"], every).join(swaps, "variant", "left")
-    return summary.fillna(0).select("variant", "swapped_in", *METRICS)
+    contenders = _contenders(measured, bold.values(), is_relevant)
+    scored = metrics.stack(contenders, "variant", "score", careful | bold)
+    scored = scored.where(is_relevant | F.col("variant").isin(*bold))
+    lists = reorder(scored, Groups("visitorid", "variant"), F.col("score"), "behavioral_rank")
+    lists = lists.withColumnRenamed("decision_rank", "position")
+
+    swaps = F.count_if(~is_relevant & (F.col("position") <= settings.top_k)).alias("swapped_in")
+    scores = metrics.score_lists(lists, ["variant"], settings.top_k, [swaps])
+    every = metrics.combinations(lists.sparkSession, variant=[*careful, *bold])
+    all_swaps = F.coalesce(F.sum("swapped_in"), F.lit(0)).alias("swapped_in")
+    summary = metrics.summarize(scores, ["variant"], every, extra=[all_swaps])
+    return summary.select("variant", "swapped_in", *METRICS)
