@@ -45,7 +45,7 @@ class PurchaseModel:
     def fit(cls, run: Holdout, terms: Mapping[str, str] = BEHAVIORAL_TERMS) -> PurchaseModel:
         """Fit to every pool row of a run. Unless both outcomes occur, the model has no terms."""
         features = F.array(*(F.expr(term).cast("double") for term in terms.values()))
-        examples = mark_hits(run.recommendations.scaled_pools(), run.truth).select(
+        examples = mark_hits(run.recommendations.scaled_pools(), run.truth, by_visitor=True).select(
             F.col("earned").isNotNull().cast("double").alias("label"), features.alias("features")
         )
         examples = materialize(examples, "examples")
