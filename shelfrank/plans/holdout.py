@@ -53,7 +53,7 @@ class Holdout:
 
     def evaluation(self) -> Evaluation:
         """The run's lists with their hits marked."""
-        marked = metrics.mark_hits(self.recommendations.lists(), self.truth)
+        marked = metrics.mark_hits(self.recommendations.lists(), self.truth, by_visitor=True)
         return Evaluation(marked, self.settings.top_k)
 
     def telemetry(self) -> DataFrame:
