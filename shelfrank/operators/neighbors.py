@@ -35,7 +35,7 @@ from shelfrank.operators.cooccurrence import EDGE, growing_sets, item_sets
 from shelfrank.operators.groups import max_group_rows
 from shelfrank.operators.neighbor_lists import CHUNK_ENTRIES, index_edges, plan_reads
 from shelfrank.operators.profiles import leading
-from shelfrank.operators.shared_sums import shared_sums
+from shelfrank.operators.shared_sums import shared_sums, write_readers
 from shelfrank.operators.vector_sums import Workload, top_sums
 from shelfrank.session import side_by_side
 from shelfrank.shuffles import join_skewed, spread
@@ -243,10 +243,11 @@ def _search(
     degrees = index.groupBy("item_id").agg(F.sum("entries").alias("entries"))
     seeds = seeds_of(profiles, settings).withColumn("weight", F.lit(1.0))
     sized = join_skewed(seeds, degrees, "item_id", "left")
-    if not is_packed and (work := Workload.measure(sized)).entries <= unplanned:
+    readers = write_readers(sized, n)
+    if not is_packed and (work := Workload.of_readers(readers)).entries <= unplanned:
         return kept(whole(seeds, profiles, work) if quality == 1 else planned(seeds, profiles))
 
-    found, *rest = shared_sums(sized, index, profiles, n, max_held=unplanned)
+    found, *rest = shared_sums(sized, index, profiles, n, max_held=unplanned, readers=readers)
     work = Workload.measure(rest[0])
     if not work.entries:
         return found

@@ -19,7 +19,7 @@ from shelfrank.functions.shared_lists import HELD, best_sums
 from shelfrank.operators.groups import LargeGroups, max_group_rows
 from shelfrank.shuffle_files import releasing_shuffles
 from shelfrank.shuffles import join_skewed
-from shelfrank.sources.scratch import materialize, materialize_all, materialize_in_waves
+from shelfrank.sources.scratch import materialize, materialize_in_waves
 
 # A list is long beyond this many entries.
 LONG_LIST = 4096
@@ -43,23 +43,35 @@ class SharedSums(NamedTuple):
 
 
 def _readers(seeds: DataFrame, n: int) -> DataFrame:
-    """Per visitor: their ``seeds``, longest list first, and the ``load`` of entries to add up."""
+    """Per visitor: their ``seeds``, longest list first, and the ``load`` of entries to add up.
+
+    The first ``n_lists`` seeds have a list, and the first ``n_long`` a long one.
+    """
     is_long = F.col("entries") > LONG_LIST
     seed = F.struct("entries", F.col("item_id").cast("long").alias("item_id"), "weight")
     read = F.when(is_long, n + F.col("touched")).otherwise(F.col("entries"))
-    return seeds.where("entries > 0").groupBy("visitorid").agg(
+    return seeds.groupBy("visitorid").agg(
         F.sort_array(F.collect_list(seed), False).alias("seeds"),
+        F.count_if(F.col("entries") > 0).cast("int").alias("n_lists"),
         F.count_if(is_long).cast("int").alias("n_long"),
         F.sum("entries").alias("entries"),
+        F.max("touched").alias("touched"),
         (F.sum(read) + F.max("touched")).alias("load"),
     )
 
 
+def write_readers(seeds: DataFrame, n: int) -> DataFrame:
+    """Write out a row per visitor that stands in for their ``seeds`` in all steps of a search."""
+    with releasing_shuffles(seeds.sparkSession):
+        return materialize(_readers(seeds, n), "readers")
+
+
 def _in_blocks(readers: DataFrame, profiles: DataFrame) -> DataFrame:
     """Give each visitor a ``block``, and their touched items as ``barred``."""
     bounded = profiles.where(F.col("touched") <= max_group_rows(profiles.sparkSession))
     barred = bounded.groupBy("visitorid").agg(F.collect_list("itemid").alias("barred"))
-    lined_up = readers.join(barred, "visitorid").selectExpr(
+    listed = readers.withColumn("seeds", F.slice("seeds", 1, "n_lists"))
+    lined_up = listed.join(barred, "visitorid").selectExpr(
         "bigint(visitorid) AS visitorid", "load", "n_long", "seeds.item_id AS items",
         "CAST(seeds.weight AS array<double>) AS values", "CAST(barred AS array<bigint>) AS barred",
     )
@@ -98,7 +110,12 @@ def _add_up(visitors: DataFrame, lists: DataFrame, n: int, n_tasks: int) -> Data
 
 
 def shared_sums(
-    seeds: DataFrame, lists: DataFrame, profiles: DataFrame, n: int, max_held: int = MAX_HELD
+    seeds: DataFrame,
+    lists: DataFrame,
+    profiles: DataFrame,
+    n: int,
+    max_held: int = MAX_HELD,
+    readers: DataFrame | None = None,
 ) -> SharedSums:
     """Each visitor's ``n`` best untouched items by ``score`` and ``rank``, ties by item id.
 
@@ -106,11 +123,10 @@ def shared_sums(
     items its visitor ``touched``. A list may be cut into several rows of ``items`` and positive
     ``values``, which may be packed. Visitors are handed back if they are too heavy for a block, if
     their task might hold over ``max_held`` entries, or if their long lists are too flat to be
-    searched by their heads.
+    searched by their heads. Pass the result of :func:`write_readers` as ``readers`` if it is known.
     """
     spark, max_held = seeds.sparkSession, min(max_held, MAX_HELD)
-    with releasing_shuffles(spark):
-        readers = materialize(_readers(seeds, n), "readers")
+    readers = (readers or write_readers(seeds, n)).where("n_lists > 0")
     long_lists = readers.select(F.inline(F.slice("seeds", 1, "n_long"))).drop("weight").distinct()
     held = long_lists.agg(F.sum("entries")).first()[0] or 0
     fits = (F.col("load") <= max_group_rows(spark)) & (F.col("entries") <= max_held)
@@ -128,8 +144,7 @@ def shared_sums(
 
     given_up = sums.where("itemid IS NULL").select("visitorid")
     left = materialize(readers.where(~fits).select("visitorid").union(given_up), "unserved")
-    seeds, profiles = materialize_all(
-        seeds=join_skewed(seeds, left, "visitorid", "left_semi"),
-        profiles=join_skewed(profiles, left, "visitorid", "left_semi"),
-    )
+    unserved = join_skewed(readers, left, "visitorid", "left_semi")
+    seeds = materialize(unserved.select("visitorid", "touched", F.inline("seeds")), "seeds")
+    profiles = join_skewed(profiles, left, "visitorid", "left_semi")
     return SharedSums(sums.where("itemid IS NOT NULL"), seeds, profiles)

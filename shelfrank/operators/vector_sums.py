@@ -31,9 +31,14 @@ class Workload(NamedTuple):
     @classmethod
     def measure(cls, seeds: DataFrame) -> Workload:
         """Total the ``entries`` of the seeds' vectors and the items that visitors ``touched``."""
-        load = F.coalesce(F.sum("entries"), F.lit(0)) + F.max("touched")
-        loads = seeds.groupBy("visitorid").agg(load.alias("load"))
-        limit = max_group_rows(seeds.sparkSession)
+        totals = F.sum("entries").alias("entries"), F.max("touched").alias("touched")
+        return cls.of_readers(seeds.groupBy("visitorid").agg(*totals))
+
+    @classmethod
+    def of_readers(cls, readers: DataFrame) -> Workload:
+        """Like :meth:`measure`, from one row per visitor."""
+        loads = readers.selectExpr("visitorid", "nvl(entries, 0) + touched AS load")
+        limit = max_group_rows(readers.sparkSession)
         # Visitors times degree can exceed 64 bits.
         overall = loads.agg(F.sum(F.col("load").cast("double")), F.max("load"))
         total, heaviest = (value or 0 for value in overall.first())
