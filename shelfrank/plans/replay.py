@@ -5,6 +5,9 @@ Most buyers have few, and each is paired with the signals before it. A robot has
 and a long history, so its moments get only the few rows of the history that can shape their lists,
 and those with equal seeds share one search. Such a search knows only its seeds; the history is
 looked up for just the items that it finds.
+
+Every moment follows the split, so a pair's signals up to the split count as a single one: the total
+from which the frozen lists were made. Only the later signals are taken from the log again.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from shelfrank.operators.signals import PAIR, identified_signals, pair_totals, t
 from shelfrank.operators.split import Split, split_by_time, truth_pairs
 from shelfrank.plans.holdout import hold_out_split
 from shelfrank.plans.recommend import Recommendations
-from shelfrank.plans.retrieval import ItemModel
+from shelfrank.plans.retrieval import ItemModel, Retrieval
 from shelfrank.session import side_by_side
 from shelfrank.shuffles import join_skewed
 from shelfrank.sources.scratch import materialize, materialize_all, scratch_path
@@ -38,9 +41,16 @@ DEEPENING = 16
 PAIRED_MOMENTS = 32
 
 
-def _first_contacts(signals: DataFrame, split: Split) -> DataFrame:
-    """For each held-out purchase, the pair's first signal after the split, as ``contact_ms``."""
-    later = signals.where(F.col("timestamp_ms") > split.train.agg(F.max("timestamp_ms")).scalar())
+def _later_signals(events: DataFrame, frozen: Retrieval) -> DataFrame:
+    """The signals that the visitors of a ``frozen`` search gave after the last one it knows."""
+    signals = identified_signals(events, frozen.model.settings.event_weights)
+    later = signals.where(frozen.now_ms.isNull() | (F.col("timestamp_ms") > frozen.now_ms))
+    later = later.select(*PAIR, "timestamp_ms", "interaction_weight")
+    return join_skewed(later, frozen.visitors, "visitorid", "left_semi")
+
+
+def _first_contacts(later: DataFrame, split: Split) -> DataFrame:
+    """For each held-out purchase, the first of its pair's ``later`` signals, as ``contact_ms``."""
     firsts = later.groupBy(*PAIR).agg(F.min("timestamp_ms").alias("contact_ms"))
     return firsts.join(truth_pairs(split.test.where(is_purchase())), PAIR)
 
@@ -128,9 +138,8 @@ def _related(
     """
     best = partial(top_n, order=[F.desc("score"), "itemid"], n=model.settings.n_per_source)
     seeds = seeds_of(profiles, model.settings).groupBy(F.col("visitorid").alias("moment"))
-    seeded = moments.join(
-        seeds.agg(F.sort_array(F.collect_list("item_id")).alias("seeds")), "moment"
-    )
+    seeds = seeds.agg(F.sort_array(F.collect_list("item_id")).alias("seeds"))
+    seeded = materialize(moments.join(seeds, "moment"), "seeded")
     searches = seeded.groupBy("visitorid", "seeds").agg(
         F.min("moment").alias("search"), F.min("number").alias("first"),
         F.max("number").alias("last"),
@@ -146,6 +155,7 @@ def _related(
     asking = join_skewed(seeded, searches, ["visitorid", "seeds"]).selectExpr(
         "moment", "search", "last - number AS length"
     )
+    asking = materialize(asking, "asking")
     offered = summarize_prefixes(meanwhile, asking, "search", best).unionByName(
         join_skewed(asking, fresh, "search"), allowMissingColumns=True
     )
@@ -176,38 +186,41 @@ def _serve_summarized(
 def _serve(signals: DataFrame, moments: DataFrame, model: ItemModel) -> tuple[DataFrame, DataFrame]:
     """The profiles and related items of all moments, each made the way that suits its visitor."""
     spark = signals.sparkSession
-    buyers = moments.groupBy("visitorid").agg(
-        F.count("*").alias("n_moments"), F.min("contact_ms").alias("first_contact_ms")
+    buyers = signals.unionByName(moments, allowMissingColumns=True).groupBy("visitorid").agg(
+        F.count("timestamp_ms").alias("n_signals"),
+        F.count("contact_ms").alias("n_moments"),
+        F.min("contact_ms").alias("first_contact_ms"),
     )
-    own = materialize(join_skewed(signals, materialize(buyers, "buyers"), "visitorid"), "signals")
-    busy = own.groupBy("visitorid", "n_moments").count().where(
-        f"n_moments > {PAIRED_MOMENTS} OR n_moments * count > {max_group_rows(spark)}"
+    busy = buyers.where(
+        f"n_moments > {PAIRED_MOMENTS} OR n_moments * n_signals > {max_group_rows(spark)}"
     )
-    busy = materialize(busy.select("visitorid"), "busy-buyers")
+    busy = materialize(busy.select("visitorid", "first_contact_ms"), "busy-buyers")
     if busy.isEmpty():
-        return _serve_paired(own, moments, model)
+        return _serve_paired(signals, moments, model)
 
     def share(how: str) -> list[DataFrame]:
-        return [join_skewed(rows, busy, "visitorid", how) for rows in (own, moments)]
+        return [join_skewed(rows, busy, "visitorid", how) for rows in (signals, moments)]
 
     paired, summarized = side_by_side(
         spark,
         partial(_serve_paired, *share("left_anti"), model),
-        partial(_serve_summarized, *share("left_semi"), model),
+        partial(_serve_summarized, *share("inner"), model),
     )
     return tuple(first.unionByName(second) for first, second in zip(paired, summarized))
 
 
-def _live_ranks(events: DataFrame, split: Split, model: ItemModel) -> DataFrame:
-    signals = identified_signals(events, model.settings.event_weights)
-    signals = signals.select(*PAIR, "timestamp_ms", "interaction_weight")
-    contacts = materialize(_first_contacts(signals, split), "contacts")
+def _live_ranks(events: DataFrame, split: Split, frozen: Retrieval) -> DataFrame:
+    model, later = frozen.model, materialize(_later_signals(events, frozen), "signals")
+    contacts = materialize(_first_contacts(later, split), "contacts")
     numbered = rank_rows(
         contacts.drop("itemid").distinct(), ["visitorid"], ["contact_ms"], "number"
     )
     moments = materialize(numbered.withColumn("moment", F.monotonically_increasing_id()), "moments")
 
-    profiles, related = _serve(signals, moments, model)
+    earlier = frozen.profiles.selectExpr(
+        *PAIR, "last_ms AS timestamp_ms", f"{PREFERENCE} AS interaction_weight"
+    )
+    profiles, related = _serve(earlier.unionByName(later), moments, model)
     served = moments.selectExpr("moment AS visitorid")
     offers = model.offer(served, profiles, F.col("last_seen_ms"), related)
     ranks = Recommendations(offers, model.settings).lists().selectExpr(
@@ -227,17 +240,15 @@ def replay_purchases(
     first contact with the item after the split, with item statistics frozen there. A rank is null
     if the item is not in that list. A log without purchases gives no rows.
     """
-    spark, split = events.sparkSession, split_by_time(events, settings.test_ratio)
+    spark = events.sparkSession
+    split = split_by_time(events, settings.test_ratio, write_purchases=True)
     totals = materialize(pair_totals(to_signals(split.train, settings.event_weights)), "pairs")
     path = scratch_path(spark, "item-model")
     ItemModel.of_totals(totals, catalog, settings, may_pack=True).save(path)
     model = ItemModel.load(spark, path)
 
-    live, run = side_by_side(
-        spark,
-        partial(_live_ranks, events, split, model),
-        partial(hold_out_split, split, catalog, settings, totals, model),
-    )
+    run = hold_out_split(split, catalog, settings, totals, model)
+    live = _live_ranks(events, split, run.recommendations.retrieval)
     frozen = run.recommendations.lists().selectExpr(*PAIR, "decision_rank AS frozen_decision_rank")
     return live.join(frozen, PAIR, "left").select(
         *PAIR, "contact_ms", "frozen_decision_rank", "live_behavioral_rank", "live_decision_rank"
