Divide rolling_backtest's tables by fold once

Symptom: Each fold of rolling_backtest read the shared tables in full to find its own rows.
Evidence: On 4.3M events the pair totals were scanned 6 times (12.6M rows), the graphs of all folds 16 times (6.8M rows) and the catalog 8 times.
Fix: Collect the held-out purchases and pick out the buyers' pairs once for all folds, and give each fold's graph its own files, made in smaller tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2297 -> 2348 s, shuffle 8.68 -> 8.60 GB, spill 0.00 -> 0.00 GB, read 14.66 -> 7.14 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 334 -> 334 MB; at 6 GB of input CPU 9446 -> 9480 s, shuffle 61.68 -> 63.85 GB, spill 8.43 -> 6.58 GB, read 112.04 -> 52.08 GB, longest task 85 -> 87 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 2549 -> 2639 s, shuffle 8.02 -> 7.93 GB, spill 0.00 -> 0.00 GB, read 13.22 -> 7.52 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -39,7 +39,7 @@ from shelfrank.operators.shared_sums import shared_sums, write_readers
 from shelfrank.operators.vector_sums import Workload, top_sums
 from shelfrank.session import side_by_side
 from shelfrank.shuffles import join_skewed, spread
-from shelfrank.sources.scratch import materialize
+from shelfrank.sources.scratch import materialize, materialize_apart
 
 # Up to this many tasks' worth of entries, reading whole lists is faster than planning not to.
 UNPLANNED_TASKS = 300
@@ -71,16 +71,18 @@ def _count_in_blocks(
     wanted: DataFrame | None,
     count: Callable[[pa.Table], pa.Table],
     schema: str,
+    n_graphs: int = 1,
 ) -> DataFrame:
     """Send each item the sets that hold it, and count, rank and cut its list in a single step.
 
     The ``wanted`` items travel along with the sets, which a join would shuffle a second time.
+    A task that makes the lists of several graphs is given that many times fewer sets.
     """
     if wanted is not None:
         met = met.unionByName(wanted, allowMissingColumns=True)
     block = F.pmod(F.xxhash64("item_id"), F.lit(n_pairs // BLOCK_SETS + 1))
-    blocks = spread(met.withColumn("block", block), "block", n_pairs * SET_ROWS).groupBy("block")
-    return blocks.applyInArrow(count, schema)
+    blocks = spread(met.withColumn("block", block), "block", n_pairs * SET_ROWS * n_graphs)
+    return blocks.groupBy("block").applyInArrow(count, schema)
 
 
 def _gather_in_parcels(pairs: DataFrame, n_pairs: int, robot_guard: int) -> DataFrame:
@@ -195,11 +197,12 @@ def index_periods(
         reduce(DataFrame.union, asks),
         lambda block: period_chunks(block, n_periods, CHUNK_ENTRIES, packed),
         f"{PACKED_CHUNKS if packed else CHUNKS}, period int",
+        n_periods,
     )
-    lists = materialize(lists, "neighbors")
+    by_period = materialize_apart(lists, "period", n_periods, "neighbors")
 
     def graph(period: int) -> DataFrame:
-        ordinary = lists.where(F.col("period") == period).drop("period")
+        ordinary = by_period[period]
         if hot is None:
             return ordinary
         so_far = sets.where(F.col("until") > period).selectExpr(

@@ -155,9 +155,9 @@ def split_by_position(events: DataFrame, test_ratio: float = DEFAULTS.test_ratio
     )
 
 
-def truth_pairs(test: DataFrame) -> DataFrame:
+def truth_pairs(test: DataFrame, *also_by: str) -> DataFrame:
     """The distinct visitor-item pairs of the held-out rows: what lists should have foreseen."""
-    return test.where(has_ids()).select(*PAIR).distinct()
+    return test.where(has_ids()).select(*PAIR, *also_by).distinct()
 
 
 def first_visitors(test: DataFrame, n: int) -> DataFrame:

@@ -25,7 +25,7 @@ from shelfrank.operators.split import (
 from shelfrank.plans.recommend import LIST_COLUMNS, Recommendations
 from shelfrank.plans.retrieval import ItemModel, retrieve, retrieve_periods
 from shelfrank.session import side_by_side
-from shelfrank.sources.scratch import materialize
+from shelfrank.sources.scratch import materialize, materialize_apart
 
 
 @dataclass(frozen=True)
@@ -160,7 +160,8 @@ def hold_out_periods(
 ) -> list[Holdout]:
     """A run at each of the ascending times ``cuts_ms``, tested on the purchases up to the next.
 
-    The validly timed ``log`` is totalled once, by the first run that may see each event.
+    The validly timed ``log`` is totalled once, by the first run that may see each event. The truth
+    is collected once too, by the run that is tested on each purchase.
     """
     time = F.col("timestamp_ms")
     splits = [
@@ -169,16 +170,20 @@ def hold_out_periods(
     ]
     first_run = sum(((time > cut).cast("int") for cut in cuts_ms), F.lit(0))
     signals = to_signals(splits[-1].train, settings.event_weights).withColumn("period", first_run)
-    totals, *truths = side_by_side(
+    tested = purchases.where(time > cuts_ms[0]).withColumn("period", first_run - 1)
+    totals, (truth, buyers) = side_by_side(
         log.sparkSession,
         partial(materialize, pair_totals(signals, "period"), "pairs"),
-        *(partial(_collect_truth, split, catalog) for split in splits),
+        partial(_collect_truth, Split(splits[0].train, tested), catalog, "period"),
     )
-    found = retrieve_periods(totals, catalog, [visitors for _, visitors in truths], settings)
+    truths = materialize_apart(truth, "period", len(splits), "truths")
+    found = retrieve_periods(totals, catalog, buyers, len(splits), settings)
 
     def run(period: int) -> Holdout:
-        so_far = add_totals(totals.where(F.col("period") <= period))
-        return Holdout(splits[period], so_far, *truths[period], Recommendations.of(found[period]))
+        so_far, own = add_totals(totals.where(F.col("period") <= period)), found[period]
+        return Holdout(
+            splits[period], so_far, truths[period], own.visitors, Recommendations.of(own)
+        )
 
     return [run(period) for period in range(len(splits))]
 
@@ -201,6 +206,8 @@ def hold_out_twice(
     return hold_out_periods(log, purchases, [earlier_ms, cut_ms], catalog, settings)
 
 
-def _collect_truth(split: Split, catalog: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    truth = materialize(with_margin(truth_pairs(split.test), catalog), "truth")
-    return truth, materialize(truth.select("visitorid").distinct(), "visitors")
+def _collect_truth(
+    split: Split, catalog: DataFrame | None, *also_by: str
+) -> tuple[DataFrame, DataFrame]:
+    truth = materialize(with_margin(truth_pairs(split.test, *also_by), catalog), "truth")
+    return truth, materialize(truth.select("visitorid", *also_by).distinct(), "visitors")

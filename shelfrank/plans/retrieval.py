@@ -6,7 +6,7 @@ many times over, so those of a large audience can be taken in waves.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -255,22 +255,25 @@ def retrieve(
 def retrieve_periods(
     totals: DataFrame,
     catalog: DataFrame | None,
-    audiences: Sequence[DataFrame],
+    audiences: DataFrame,
+    n_periods: int,
     settings: Settings = DEFAULTS,
 ) -> list[Retrieval]:
-    """What :func:`retrieve` finds for each of ``audiences`` from the log up to its period's end.
+    """What :func:`retrieve` finds for each period's audience from the log up to the period's end.
 
-    The written-out pair ``totals`` are kept apart by ``period``, which counts from 0. Items are
-    totalled and linked once for all periods; only the audiences' own pairs are added up for each.
+    The pair ``totals`` and the distinct visitors in ``audiences`` are written out and kept apart by
+    ``period``, which counts from 0. Items are totalled and linked, and the audiences' own pairs
+    picked out, once for all periods.
     """
-    spark, pairs, periods = totals.sparkSession, totals.where(has_ids()), range(len(audiences))
+    spark, pairs, periods = totals.sparkSession, totals.where(has_ids()), range(n_periods)
+    visitors = [audiences.where(F.col("period") == period).drop("period") for period in periods]
 
     def so_far(name: str, period: int) -> Column:
         return F.when(F.col("period") <= period, F.col(name))
 
-    def select_served(period: int) -> DataFrame:
-        known = pairs.where(F.col("period") <= period)
-        own = join_skewed(known, audiences[period], "visitorid", "left_semi")
+    def select_served(picked: DataFrame, period: int) -> DataFrame:
+        known = picked.where(F.col("period") <= period)
+        own = join_skewed(known, visitors[period], "visitorid", "left_semi")
         return materialize(add_totals(own), "served")
 
     by_item = totals.groupBy("itemid").agg(
@@ -278,11 +281,13 @@ def retrieve_periods(
         *(F.sum(so_far("user_preference_score", p)).alias(f"weight{p}") for p in periods),
         *(F.max(so_far("last_ms", p)).alias(f"last_ms{p}") for p in periods),
     )
-    by_item, *served = side_by_side(
+    likely = sieved(pairs, audiences, "visitorid")
+    by_item, picked = side_by_side(
         spark,
         partial(materialize, by_item, "item-totals"),
-        *(partial(select_served, period) for period in periods),
+        partial(materialize, join_skewed(likely, audiences, "visitorid", "left_semi"), "picked"),
     )
+    served = side_by_side(spark, *(partial(select_served, picked, period) for period in periods))
     seeds = [favorites(own, settings.seed_count) for own in served]
     graphs = index_periods(pairs, settings.robot_guard, seeds, by_item)
 
@@ -291,7 +296,7 @@ def retrieve_periods(
             "itemid", f"weight{period} AS weight", f"last_ms{period} AS last_ms"
         )
         return _serve(
-            audiences[period], served[period], known, lambda: graphs[period], catalog, settings
+            visitors[period], served[period], known, lambda: graphs[period], catalog, settings
         )
 
     return side_by_side(spark, *(partial(serve, period) for period in periods))

@@ -118,6 +118,21 @@ def materialize_all(**tables: DataFrame) -> list[DataFrame]:
     return side_by_side(spark, *(partial(materialize, rows, name) for name, rows in tables.items()))
 
 
+def materialize_apart(rows: DataFrame, key: str, count: int, label: str) -> list[DataFrame]:
+    """Compute ``rows`` now and return ``count`` frames, one for each value of ``key`` from 0.
+
+    Each frame has its own files, so reading it doesn't scan the rows of the others.
+    """
+    spark, schema = rows.sparkSession, rows.drop(key).schema
+    path = scratch_path(spark, label)
+    rows.write.partitionBy(key).parquet(path)
+    folders = [Folder(spark, f"{path}/{key}={value}") for value in range(count)]
+    # Spark makes no folder for a value without rows.
+    for folder in folders:
+        folder.create()
+    return [spark.read.schema(schema).parquet(folder.path) for folder in folders]
+
+
 def materialize_step(spark: SparkSession, step: Callable[[], DataFrame], label: str) -> DataFrame:
     """Materialize what ``step`` returns, and remove the scratch tables that it made on the way."""
     path = scratch_path(spark, label)
